@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 ColumnLike = Column | str
 
-WORD = r"[\p{L}\p{N}_]+"
+WORD_CHARACTERS = r"\p{L}\p{N}_"
+WORD = f"[{WORD_CHARACTERS}]+"
 
 # State codes that clients write differently from the CRM.
 STATE_SPELLINGS = {"USA_REM": "REMOTE"}
@@ -58,6 +59,12 @@ def contains_any(text: ColumnLike, needles: Iterable[str]) -> Column:
     return F.coalesce(reduce(or_, tests, F.lit(False)), F.lit(False))
 
 
+def has_two_runs(text: ColumnLike, characters: str) -> Column:
+    """Whether `text` has two separate runs of a regex class of `characters`; false for null."""
+    pattern = f"[{characters}][^{characters}]++[{characters}]"
+    return F.coalesce(as_column(text).rlike(pattern), F.lit(False))
+
+
 def recode(
     value: ColumnLike, mapping: Mapping[str, str], otherwise: ColumnLike | None = None
 ) -> Column:

@@ -20,7 +20,7 @@ def requisitions(feed_b: DataFrame) -> DataFrame:
     """One row per requisition, with its `terms` and, if its rows agree on one, its class."""
     stated = F.lower("classification")
     is_exempt = F.when(stated == "exempt", True).when(stated.isin("nonexempt", "non-exempt"), False)
-    grouped = feed_b.dropna(subset="requisition_number").groupBy("requisition_number").agg(
+    grouped = feed_b.where(F.isnotnull("requisition_number")).groupBy("requisition_number").agg(
         F.when(F.min(is_exempt) == F.max(is_exempt), F.max(is_exempt)).alias("known_exempt"),
         F.min("export_date").alias("first_export"),
         latest_values([TITLE, GRADE, *CATEGORIES]).alias("latest"),

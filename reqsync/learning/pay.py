@@ -22,7 +22,7 @@ def requisitions(feed_a: DataFrame, pay_limits: Sequence[float] = PAY_LIMITS) ->
     """One row per requisition, with its `terms` and its greatest plausible pay."""
     plausible = F.when(F.col("pay").between(*pay_limits), F.col("pay"))
     grouped = (
-        feed_a.dropna(subset="job_req_id")
+        feed_a.where(F.isnotnull("job_req_id"))
         .withColumn("pay", range_midpoint("salary_range"))
         .groupBy("job_req_id")
         .agg(

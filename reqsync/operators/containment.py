@@ -1,34 +1,52 @@
 """Turn "contains" and "ends with" into equi-joins.
 
 Spark runs a join on `contains` as a nested loop over all pairs. Cutting each searched text into
-its pieces instead makes the work linear in the number of texts. Only the lengths that some needle
-has are cut, so one very long text costs its length times that of a short list.
+its pieces instead makes the work linear in the number of texts. A piece is cut only if some needle
+has its length and some needle its first character. Both sets are tiny however many needles there
+are, and they keep one very long text from giving a quadratic number of pieces.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reqsync.operators.tuning import spread
+
 
 def _per_needle_length(rows: DataFrame, text: str, needles: DataFrame, needle: str) -> DataFrame:
-    lengths = needles.agg(F.collect_set(F.length(needle))).scalar()
+    outline = F.struct(
+        F.collect_set(F.length(needle)).alias("lengths"),
+        F.concat_ws("", F.collect_set(F.left(needle, F.lit(1)))).alias("initials"),
+    )
     return (
-        rows.withColumn("_lengths", lengths)
-        .select(*rows.columns, F.explode_outer("_lengths").alias("_length"))
+        spread(rows)
+        .withColumn("_needles", needles.agg(outline).scalar())
+        .withColumn("_initials", F.col("_needles.initials"))
+        .withColumn("_length", F.explode_outer("_needles.lengths"))
         .where(F.col("_length") <= F.length(text))
     )
 
 
+def _could_be_needle(piece: Column) -> Column:
+    return F.col("_initials").contains(F.left(piece, F.lit(1)))
+
+
 def with_substrings(rows: DataFrame, text: str, needles: DataFrame, needle: str) -> DataFrame:
-    """Repeat each row per distinct piece of `text`, named `needle`, that is as long as a needle."""
+    """Repeat each row per distinct piece of `text`, named `needle`, that `needles` might hold."""
     starts = F.sequence(F.lit(1), F.length(text) - F.col("_length") + 1)
-    pieces = F.transform(starts, lambda start: F.substr(text, start, "_length"))
-    return _per_needle_length(rows, text, needles, needle).select(
-        *rows.columns, F.explode(F.array_distinct(pieces)).alias(needle)
+    piece = F.substr(text, "_start", "_length")
+    return (
+        _per_needle_length(rows, text, needles, needle)
+        .withColumn("_start", F.explode(starts))
+        .where(_could_be_needle(piece) & (F.position(piece, text) == F.col("_start")))
+        .select(*rows.columns, piece.alias(needle))
     )
 
 
 def with_suffixes(rows: DataFrame, text: str, needles: DataFrame, needle: str) -> DataFrame:
-    """Repeat each row per ending of `text`, named `needle`, that is as long as a needle."""
-    return _per_needle_length(rows, text, needles, needle).select(
-        *rows.columns, F.right(text, "_length").alias(needle)
+    """Repeat each row per ending of `text`, named `needle`, that `needles` might hold."""
+    ending = F.right(text, "_length")
+    return (
+        _per_needle_length(rows, text, needles, needle)
+        .where(_could_be_needle(ending))
+        .select(*rows.columns, ending.alias(needle))
     )

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reqsync.operators.shape import without_nulls
+
 Keys = str | Sequence[str]
 
 _KEY_HASH = "_key_hash"
@@ -35,14 +37,9 @@ def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left") -> Da
     return rows.join(table, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
 
 
-def never_broadcast(table: DataFrame) -> DataFrame:
-    """Mark a join side that was exploded, which Spark's size estimate does not account for."""
-    return table.hint("merge")
-
-
 def distinct_keys(rows: DataFrame, on: Keys) -> DataFrame:
     """Each key once. Keys with a null part are left out, since they match nothing."""
-    return rows.select(*key_list(on)).dropna().distinct()
+    return without_nulls(rows.select(*key_list(on))).distinct()
 
 
 def keep_keys(rows: DataFrame, keys: DataFrame, on: Keys) -> DataFrame:

@@ -7,16 +7,26 @@ from pyspark.sql import functions as F
 
 from reqsync.functions.classify import first_label
 from reqsync.functions.keys import KEY_RULES, feed_key, key_rule_name, strict_number
+from reqsync.layouts import KEY_COLUMNS
 from reqsync.operators.containment import with_substrings
-from reqsync.operators.joins import distinct_keys, flag_keys, lookup, never_broadcast
-from reqsync.operators.shape import fill_defaults, map_columns
+from reqsync.operators.joins import distinct_keys, flag_keys, lookup
+from reqsync.operators.shape import fill_defaults, map_columns, without_nulls
+from reqsync.operators.tuning import evaluated_once, never_broadcast
+from reqsync.workspace import materialize
 
 LEDGER_KEY = "client_req_number"
 
 
 def ledger_keys(ledger: DataFrame, feed: str, name: str = "req_number") -> DataFrame:
     """One row per ledger row whose key is valid for `feed`, in the form that feed compares."""
-    return ledger.select(KEY_RULES[feed].of_ledger(LEDGER_KEY).alias(name)).dropna()
+    key = evaluated_once(KEY_RULES[feed].of_ledger(LEDGER_KEY))
+    return without_nulls(ledger.select(key.alias(name)))
+
+
+def with_req_number(rows: DataFrame, feed: str) -> DataFrame:
+    """Add a feed's key, in its comparable form, as `req_number`; null if it is not valid."""
+    key = KEY_RULES[feed].of_feed(KEY_COLUMNS[feed])
+    return rows.withColumn("req_number", evaluated_once(key))
 
 
 def split_numeric_keys(rows: DataFrame, column: str = LEDGER_KEY) -> tuple[DataFrame, DataFrame]:
@@ -49,9 +59,9 @@ def reconcile_contains(
     contain it, itself included, among the rows with the same `within` values. A key that another
     contains may be a cut-off copy of it, so it is shadowed instead of new.
     """
-    keys = distinct_keys(feed, [*within, key])
+    keys = materialize(distinct_keys(feed, [*within, key]))
     longer = (
-        with_substrings(keys.withColumnRenamed(key, "container"), "container", feed, key)
+        with_substrings(keys.withColumnRenamed(key, "container"), "container", keys, key)
         .where(F.col(key) != F.col("container"))
         .groupBy(*within, key)
         .agg((F.count("*") + 1).alias("feed_hits"))

@@ -15,8 +15,10 @@ from reqsync.functions.classify import first_label
 from reqsync.functions.names import before_comma, listed_given_name, listed_surname
 from reqsync.functions.text import ColumnLike, contains_any, empty_to_null, trailing_word
 from reqsync.operators.containment import with_substrings, with_suffixes
-from reqsync.operators.joins import distinct_keys, lookup, never_broadcast
+from reqsync.operators.joins import distinct_keys, keep_keys, lookup
 from reqsync.operators.shape import fill_defaults, map_columns
+from reqsync.operators.tuning import never_broadcast
+from reqsync.workspace import materialize
 
 NameToken = Callable[[ColumnLike], Column]
 
@@ -138,15 +140,13 @@ def match_employees(
     sheet = map_columns(
         employees, "employee_id", first=F.lower("first_name"), last=F.lower("last_name")
     )
-    hits = lookup(
-        never_broadcast(with_substrings(sheet, "last", keyed, "surname_key")),
-        distinct_keys(keyed, "surname_key"), "surname_key", "inner",
+    by_first_name = materialize(
+        keep_keys(with_substrings(sheet, "last", keyed, "surname_key"), keyed, "surname_key")
+        .groupBy("surname_key", "first")
+        .agg(F.count("*").alias("lines"), F.min("employee_id").alias("employee_id"))
     )
-    by_surname = hits.groupBy("surname_key").agg(
-        F.count("*").alias("surname_matches"), F.min("employee_id").alias("surname_id")
-    )
-    by_first_name = hits.groupBy("surname_key", "first").agg(
-        F.count("*").alias("lines"), F.min("employee_id").alias("employee_id")
+    by_surname = by_first_name.groupBy("surname_key").agg(
+        F.sum("lines").alias("surname_matches"), F.min("employee_id").alias("surname_id")
     )
     by_both = (
         with_substrings(by_first_name, "first", keyed, "given_key")

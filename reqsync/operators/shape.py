@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from functools import reduce
+from operator import and_
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -62,6 +63,11 @@ def suppress_owner(
     return override_when(rows, [(contains_any(name, needles), dict.fromkeys(targets, fill))])
 
 
+def without_nulls(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows with a value in `columns`, or in all. Unlike `dropna`, this reaches the scan."""
+    return rows.where(reduce(and_, map(F.isnotnull, columns or rows.columns)))
+
+
 def filter_not_in(rows: DataFrame, column: str, values: Iterable) -> DataFrame:
     """Apply a deny-list. Unlike SQL's NOT IN, it keeps the rows where `column` is null."""
     return rows.where(F.col(column).isNull() | ~F.col(column).isin(list(values)))

@@ -12,7 +12,7 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reqsync.operators.joins import never_broadcast
+from reqsync.operators.tuning import never_broadcast, spread
 
 MAX_EDITS = 2
 SEGMENTS = 8
@@ -41,7 +41,8 @@ def _remainders(names: DataFrame, name: str, growths: tuple[int, ...]) -> DataFr
         between(cut(second + 1), known_length, grown_first + grown_second),
     )
     return (
-        names.select(name, _literal_rows(combinations(range(SEGMENTS), MAX_EDITS), "i", "j"))
+        spread(names.select(name))
+        .select(name, _literal_rows(combinations(range(SEGMENTS), MAX_EDITS), "i", "j"))
         .select("*", _literal_rows(product(growths, repeat=MAX_EDITS), "grown_i", "grown_j"))
         .select(name, remainder.alias("remainder"))
     )

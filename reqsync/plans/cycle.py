@@ -82,7 +82,7 @@ class DailyCycle:
         if done == through:
             return
         decided = materialize(self._decide(self.batches().where(_within("run_date", done, through))))
-        rejects = decided.dropna(subset="reason")
+        rejects = decided.where(F.isnotnull("reason"))
         run_together(
             decided.sparkSession,
             lambda: load_records(self._first_loads(decided), f"{self.output}/jobs", ["req_number"]),

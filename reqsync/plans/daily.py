@@ -2,64 +2,38 @@
 
 import logging
 import threading
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reqsync.layouts import EXPORTS
+from reqsync.layouts import EXPORTS, FEED_OF_JOB
 from reqsync.operators.reconcile import LEDGER_KEY
 from reqsync.operators.shape import append_by_name, map_columns
-from reqsync.plans.feed_a import draft_feed_a
-from reqsync.plans.feed_b import draft_feed_b, draft_retired_feed_b
-from reqsync.plans.feed_c import draft_feed_c
 from reqsync.plans.fetch import Fetched, fetch_feed, read_fetched
 from reqsync.plans.load import Crm, load_feed
-from reqsync.plans.publish import Draft, publish, read_review_files
+from reqsync.plans.prepare import Lookups, prepare_job
+from reqsync.plans.publish import read_review_files
 from reqsync.settings import FeedSettings
 from reqsync.sinks.journal import Journal
 from reqsync.sinks.loader import LOADED, SKIPPED
 from reqsync.sinks.tables import read_stored, replace_table
 from reqsync.sources.scan import OK
-from reqsync.sources.tables import empty_table, read_table
-from reqsync.workspace import list_names, run_together
+from reqsync.sources.tables import empty_table
+from reqsync.workspace import run_together
 
 log = logging.getLogger(__name__)
 
-# The feed whose exports each job prepares.
-FEED_OF_JOB = {"a": "a", "b": "b", "b0": "b", "c": "c"}
-
 _FIGURES = (
     "inboxes", "unusable_files", "rows_read", "rejected_rows", "batch_rows", "warnings",
     "loaded_rows", "skipped_rows", "failed_rows",
 )
 
 
-@dataclass(frozen=True)
-class Lookups:
-    """The tables that the jobs consult. One that no configured job needs may be left out."""
-
-    users: DataFrame | None = None
-    contacts: DataFrame | None = None
-    annual_bands: DataFrame | None = None
-    hourly_bands: DataFrame | None = None
-    employees: DataFrame | None = None
-    coach_map: DataFrame | None = None
-
-
-def read_lookups(spark: SparkSession, data_dir: str) -> Lookups:
-    """The lookup tables that `data_dir` has, under their usual names."""
-    names = ("crm_users", "crm_contacts", "pay_bands_b", "pay_bands_c", "employees", "coach_map")
-    present = list_names(spark, data_dir)
-    return Lookups(
-        *(read_table(spark, data_dir, n) if f"{n}.parquet" in present else None for n in names)
-    )
-
-
 @dataclass(frozen=True)
 class DailyRun:
     """One day's work on the inboxes in `files`, for the jobs named in `settings`.
@@ -97,22 +71,30 @@ class DailyRun:
         return errors
 
     def _run_job(self, job: str, load: bool) -> None:
-        spark, feed, account = self.files.sparkSession, FEED_OF_JOB[job], self.settings[job].crm
+        feed = FEED_OF_JOB[job]
         self._once(f"fetch_{feed}", lambda: fetch_feed(self.files, feed, self._staging(feed)))
-        fetched = read_fetched(spark, self._staging(feed))
-        crm = Crm(
-            fetched.ledger, self.lookups.users, self.lookups.contacts, f"{self.output}/crm",
-            self._contacts_lock,
+        fetched = read_fetched(self.files.sparkSession, self._staging(feed))
+        directory = self.lookups.require("crm_users", "crm_contacts")
+        crm = Crm(fetched.ledger, *directory, f"{self.output}/crm", self._contacts_lock)
+        self._once(f"publish_{job}", lambda: self._publish(job, fetched, crm))
+        if load and self.settings[job].crm is not None:
+            self._once(f"load_{job}", lambda: self._load(job, crm))
+
+    def _publish(self, job: str, fetched: Fetched, crm: Crm) -> None:
+        feed, folder = FEED_OF_JOB[job], f"{self.output}/{job}"
+        rows = map_columns(
+            fetched.reconcilable, *EXPORTS[feed].columns, export_date=F.lit(self.run_date)
         )
-        folder = f"{self.output}/{job}"
-        self._once(f"publish_{job}", lambda: publish(self._draft(job, fetched, crm), folder))
-        if load and account is not None:
-            reviewed = partial(read_review_files, spark, job, folder, self.run_date)
-            self._once(
-                f"load_{job}", lambda: load_feed(feed, reviewed(), crm, account, self.run_date)
-            )
+        loaded_since = crm.loaded_keys(feed).select(F.col("req_number").cast("string"))
+        ledger = crm.ledger.select(LEDGER_KEY).union(loaded_since)
+        prepare_job(job, rows, ledger, self.lookups, self.settings[job], folder, [self.run_date])
 
-    def _once(self, step: str, action) -> None:
+    def _load(self, job: str, crm: Crm) -> None:
+        spark, feed = self.files.sparkSession, FEED_OF_JOB[job]
+        reviewed = read_review_files(spark, job, f"{self.output}/{job}", self.run_date)
+        load_feed(feed, reviewed, crm, self.settings[job].crm, self.run_date)
+
+    def _once(self, step: str, action: Callable[[], object]) -> None:
         if not self._is_done(step):
             action()
             self._journal.mark(step, self.run_date)
@@ -127,22 +109,6 @@ class DailyRun:
     def _staging(self, feed: str) -> str:
         return f"{self.output}/staging/{self.run_date}/{feed}"
 
-    def _draft(self, job: str, fetched: Fetched, crm: Crm) -> Draft:
-        feed, settings, tables = FEED_OF_JOB[job], self.settings[job], self.lookups
-        rows = map_columns(
-            fetched.reconcilable, *EXPORTS[feed].columns, export_date=F.lit(self.run_date)
-        )
-        loaded_since = crm.loaded_keys(feed).select(F.col("req_number").cast("string"))
-        ledger = crm.ledger.select(LEDGER_KEY).union(loaded_since)
-        if job == "a":
-            return draft_feed_a(rows, ledger, settings)
-        if job == "b":
-            return draft_feed_b(rows, ledger, tables.users, tables.annual_bands, settings)
-        if job == "b0":
-            sheets = (tables.employees, tables.coach_map, tables.annual_bands)
-            return draft_retired_feed_b(rows, ledger, *sheets, settings)
-        return draft_feed_c(rows, ledger, tables.hourly_bands, settings)
-
     def _report(self, errors: Mapping[str, str]) -> DataFrame:
         spark = self.files.sparkSession
         counts = ", ".join(f"{name} long" for name in _FIGURES)
@@ -162,7 +128,7 @@ class DailyRun:
             F.max("error").alias("error"),
         )
 
-    def _figures(self, job: str):
+    def _figures(self, job: str) -> Iterator[DataFrame]:
         """The counts that the job's finished steps have stored, whichever attempt ran them."""
         spark, feed = self.files.sparkSession, FEED_OF_JOB[job]
 

@@ -1,6 +1,6 @@
 """Feed A: requisitions with numeric keys, a free-text location and a free-text salary range."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, replace
 from datetime import date
 
@@ -11,38 +11,37 @@ from reqsync.functions.classify import OPEN, all_labels
 from reqsync.functions.keys import strict_number
 from reqsync.functions.names import alias_contains
 from reqsync.functions.numbers import range_midpoint
-from reqsync.functions.text import parse_location
+from reqsync.functions.text import WORD_CHARACTERS, has_two_runs, parse_location
 from reqsync.functions.titles import job_label
 from reqsync.layouts import BATCH_A_COLUMNS, CSV, EXPORTS
 from reqsync.operators.joins import new_records
 from reqsync.operators.quality import check_range
-from reqsync.operators.reconcile import LEDGER_KEY, ledger_keys, split_numeric_keys
+from reqsync.operators.reconcile import LEDGER_KEY, ledger_keys, split_numeric_keys, with_req_number
 from reqsync.operators.shape import add_constants, append_by_name, filter_days, map_columns
 from reqsync.plans.fetch import KEYED_LEDGER, fetch_feed
 from reqsync.plans.ledger import set_aside_keys
 from reqsync.plans.publish import Draft, Published, publish, run_outcome
 from reqsync.settings import PAY_LIMITS, FeedASettings
 from reqsync.sinks.tables import read_stored, replace_partitions, replace_table
-from reqsync.workspace import run_together
+from reqsync.workspace import materialize, run_together
 
 
 def open_rows(feed: DataFrame) -> DataFrame:
     """The open requisitions, with their key as `req_number`; null if it is not a number."""
-    rows = feed.where(F.col("requisition_status") == OPEN)
-    return rows.withColumn("req_number", strict_number("job_req_id"))
+    return with_req_number(feed.where(F.col("requisition_status") == OPEN), "a")
 
 
 def unloaded_rows(feed: DataFrame, known: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The open requisitions with a `req_number` that `known` lacks."""
-    return new_records(open_rows(feed).dropna(subset="req_number"), known, [*within, "req_number"])
+    return new_records(open_rows(feed).where(F.isnotnull("req_number")), known, [*within, "req_number"])
 
 
 def faults() -> Column:
     """Everything that keeps a row from being prepared; empty for a sound row."""
     tests = {
         "bad_key": strict_number("job_req_id").isNull(),
-        "bad_location": parse_location("job_location")["state_area"].isNull(),
-        "bad_salary": range_midpoint("salary_range").isNull(),
+        "bad_location": ~has_two_runs("job_location", WORD_CHARACTERS),
+        "bad_salary": ~has_two_runs("salary_range", "0-9"),
         "no_recruiter": F.col("recruiter").isNull(),
     }
     return all_labels(tests)
@@ -51,9 +50,11 @@ def faults() -> Column:
 def draft_feed_a(feed: DataFrame, ledger: DataFrame, settings: FeedASettings) -> Draft:
     """The cleaned open requisitions that the ledger lacks. Repeated rows stay."""
     unloaded = new_records(open_rows(feed), ledger_keys(ledger, "a"), "req_number")
+    judged = materialize(unloaded.withColumn("reason", faults()))
+    is_sound = F.col("reason") == ""
     location = parse_location("job_location")
     rows = map_columns(
-        unloaded.where(faults() == ""),
+        judged.where(is_sound),
         "hiring_manager",
         run_date="export_date",
         client_req_number="req_number",
@@ -71,7 +72,7 @@ def draft_feed_a(feed: DataFrame, ledger: DataFrame, settings: FeedASettings) ->
         job="a",
         feed=feed,
         rows=add_constants(rows, asdict(settings.stamps)).select("run_date", *BATCH_A_COLUMNS),
-        rejects=map_columns(unloaded, *feed.columns, reason=faults()).where(F.col("reason") != ""),
+        rejects=judged.where(~is_sound).select(*feed.columns, "reason"),
         row_cap=settings.row_cap,
         excluded_keys=settings.excluded_keys,
         count_warnings=lambda batch: map_columns(
@@ -87,13 +88,13 @@ def prepare_feed_a(
     ledger: DataFrame,
     settings: FeedASettings,
     output: str,
-    run_dates: Iterable[date] | None = None,
+    run_dates: Sequence[date] | None = None,
 ) -> Published:
     """Publish the batch of each export date in `run_dates`, or of all, as dated CSV."""
     draft = draft_feed_a(filter_days(feed, "export_date", run_dates), ledger, settings)
     published, _ = run_together(
         feed.sparkSession,
-        lambda: publish(draft, output),
+        lambda: publish(draft, output, run_dates),
         lambda: set_aside_keys(ledger, f"{output}/ledger"),
     )
     return published

@@ -4,7 +4,7 @@ The current job takes owners and coaches from the CRM's users. The retired one t
 hand-kept sheets, and is kept so that the two can be compared.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict
 from datetime import date
 
@@ -22,7 +22,7 @@ from reqsync.operators.compare import compare_versions
 from reqsync.operators.enrich import apply_sites, lookup_band, lookup_mapping, price_by_grade
 from reqsync.operators.joins import flag_keys, new_records
 from reqsync.operators.quality import stage_counts
-from reqsync.operators.reconcile import ledger_keys
+from reqsync.operators.reconcile import ledger_keys, with_req_number
 from reqsync.operators.resolve import filter_roster, resolve_employee, resolve_owner
 from reqsync.operators.shape import (
     add_constants,
@@ -43,6 +43,11 @@ from reqsync.workspace import materialize
 BLANK = " "
 NO_GRADE = "NO DATA"
 
+# The cells that the two jobs derive by different rules.
+DIVERGING_CELLS = (
+    "job_owner", "coach", "pay_grade", "salary_low", "salary_high", "fte", "record_type",
+)
+
 
 def _unloaded(
     feed: DataFrame, ledger: DataFrame, settings: FeedBSettings, pay_grade: Column, fte: Column
@@ -51,10 +56,10 @@ def _unloaded(
     recent = filter_recent(
         feed.where(classify.is_open_state()), "creation_date", "export_date", settings.look_back_days
     )
-    keyed = recent.withColumn("req_number", lenient_number("requisition_number"))
+    keyed = with_req_number(recent, "b")
     manager = join_fields(["hiring_manager_first_name", "hiring_manager_last_name"], " ")
     cells = map_columns(
-        new_records(keyed.dropna(subset="req_number"), ledger_keys(ledger, "b"), "req_number"),
+        new_records(keyed.where(F.isnotnull("req_number")), ledger_keys(ledger, "b"), "req_number"),
         "recruiter", "business_unit", "position_number", "department_name", "creation_date",
         "salary_grade", "requisition_type",
         run_date="export_date",
@@ -73,8 +78,12 @@ def _unloaded(
 
 
 def _keyless(feed: DataFrame) -> DataFrame:
-    rows = feed.where(lenient_number("requisition_number").isNull())
-    return rows.withColumn("reason", F.lit("bad_key"))
+    """Enough of each row without a usable key for the client to find it."""
+    return map_columns(
+        feed.where(lenient_number("requisition_number").isNull()),
+        "export_date", "requisition_number", "job_requisition_id", "requisition_title", "recruiter",
+        reason=F.lit("bad_key"),
+    )
 
 
 def draft_feed_b(
@@ -105,11 +114,11 @@ def prepare_feed_b(
     bands: DataFrame,
     settings: FeedBSettings,
     output: str,
-    run_dates: Iterable[date] | None = None,
+    run_dates: Sequence[date] | None = None,
 ) -> Published:
     """Publish the batch of each export date in `run_dates`, or of all, as a dated workbook."""
     feed = filter_days(feed, "export_date", run_dates)
-    return publish(draft_feed_b(feed, ledger, users, bands, settings), output)
+    return publish(draft_feed_b(feed, ledger, users, bands, settings), output, run_dates)
 
 
 def with_mapped_coaches(rows: DataFrame, coach_map: DataFrame) -> DataFrame:
@@ -148,23 +157,23 @@ def prepare_retired_feed_b(
     bands: DataFrame,
     settings: FeedBSettings,
     output: str,
-    run_dates: Iterable[date] | None = None,
+    run_dates: Sequence[date] | None = None,
 ) -> Published:
     """Publish the retired job's batch of each export date in `run_dates`, or of all, as CSV."""
     feed = filter_days(feed, "export_date", run_dates)
-    return publish(draft_retired_feed_b(feed, ledger, employees, coach_map, bands, settings), output)
+    draft = draft_retired_feed_b(feed, ledger, employees, coach_map, bands, settings)
+    return publish(draft, output, run_dates)
 
 
 def compare_jobs(current: Draft, retired: Draft) -> DataFrame:
     """One row per requisition that only one job offers, and per field on which they disagree."""
     key = ["run_date", "client_req_number"]
-    fields = [c for c in BATCH_B_COLUMNS if c in RETIRED_BATCH_B_COLUMNS and c not in key]
     both = append_by_name(
         draft.rows.withColumn("is_current", F.lit(draft is current)) for draft in (current, retired)
     )
     in_both = F.col("in_old") & F.col("in_new")
     kinds = {"differs": in_both, "only_current": F.col("in_new")}
-    differences = compare_versions(both, F.col("is_current"), key, fields)
+    differences = compare_versions(both, F.col("is_current"), key, DIVERGING_CELLS)
     return map_columns(
         differences.where(in_both | (F.col("field_name") == "job_owner")),
         export_date="run_date",

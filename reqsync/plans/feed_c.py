@@ -1,6 +1,6 @@
 """Feed C: one row per application, with text keys and hourly pay bands."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import date
 
@@ -83,7 +83,7 @@ def draft_feed_c(
         job="c",
         feed=feed,
         rows=batch.distinct(),
-        rejects=rejects.dropna(subset="reason"),
+        rejects=rejects.where(F.isnotnull("reason")),
         row_cap=settings.row_cap,
         count_warnings=_count_duplicates,
     )
@@ -95,11 +95,11 @@ def prepare_feed_c(
     bands: DataFrame,
     settings: FeedCSettings,
     output: str,
-    run_dates: Iterable[date] | None = None,
+    run_dates: Sequence[date] | None = None,
 ) -> Published:
     """Publish the batch of each export date in `run_dates`, or of all, as dated CSV."""
     feed = filter_days(feed, "export_date", run_dates)
-    return publish(draft_feed_c(feed, ledger, bands, settings), output)
+    return publish(draft_feed_c(feed, ledger, bands, settings), output, run_dates)
 
 
 def price_requisitions(feed: DataFrame, bands: DataFrame, settings: FeedCSettings) -> DataFrame:

@@ -10,11 +10,17 @@ from reqsync.functions.keys import KEY_RULES, lenient_number, prefix_key, strict
 from reqsync.layouts import KEY_COLUMNS
 from reqsync.operators.graphs import chain_roots
 from reqsync.operators.joins import flag_keys, key_difference, lookup
-from reqsync.operators.reconcile import LEDGER_KEY, ledger_keys, overlap_counts, split_numeric_keys
+from reqsync.operators.reconcile import (
+    LEDGER_KEY,
+    ledger_keys,
+    overlap_counts,
+    split_numeric_keys,
+    with_req_number,
+)
 from reqsync.operators.shape import append_by_name, map_columns
 from reqsync.settings import LOOK_BACK_DAYS
 from reqsync.sinks.tables import replace_table
-from reqsync.workspace import materialize, run_together
+from reqsync.workspace import materialize
 
 
 def key_forms(ledger: DataFrame) -> DataFrame:
@@ -31,27 +37,23 @@ def key_forms(ledger: DataFrame) -> DataFrame:
 def set_aside_keys(ledger: DataFrame, output: str) -> DataFrame:
     """Store the jobs whose key is not a number, and return the stored counts before and after."""
     _, set_aside = split_numeric_keys(ledger)
-    counts = ledger.agg(
-        F.count("*").alias("ledger_rows"), F.count(strict_number(LEDGER_KEY)).alias("numeric_rows")
-    ).withColumn("set_aside_rows", F.col("ledger_rows") - F.col("numeric_rows"))
-    stored_counts, _ = run_together(
-        ledger.sparkSession,
-        lambda: replace_table(counts, f"{output}/counts"),
-        lambda: replace_table(set_aside, f"{output}/set_aside"),
+    stored = replace_table(set_aside, f"{output}/set_aside")
+    before, removed = F.count("*"), stored.agg(F.count("*")).scalar()
+    counts = ledger.agg(before.alias("ledger_rows")).withColumns(
+        {"set_aside_rows": removed, "numeric_rows": F.col("ledger_rows") - removed}
     )
-    return stored_counts
+    return replace_table(counts, f"{output}/counts")
 
 
 def _feed_keys(name: str, feed: DataFrame) -> DataFrame:
-    key = KEY_RULES[name].of_feed(KEY_COLUMNS[name])
-    return map_columns(feed, "export_date", req_key=key)
+    return map_columns(with_req_number(feed, name), "export_date", req_key="req_number")
 
 
 def new_keys(feeds: Mapping[str, DataFrame], ledger: DataFrame) -> DataFrame:
     """The distinct keys of each feed that the ledger lacks, whatever their status."""
 
     def of_feed(name: str) -> DataFrame:
-        keys = _feed_keys(name, feeds[name]).dropna(subset="req_key").groupBy("req_key").agg(
+        keys = _feed_keys(name, feeds[name]).where(F.isnotnull("req_key")).groupBy("req_key").agg(
             F.count("*").alias("row_count"), F.min("export_date").alias("first_export")
         )
         return key_difference(keys, ledger_keys(ledger, name, "req_key"), "req_key").select(
@@ -79,7 +81,7 @@ def backlog_age(
 
     The `expired` ones have slipped past the look-back, so the daily job will never offer them.
     """
-    rows = feed_b.withColumn("req_number", lenient_number("requisition_number"))
+    rows = with_req_number(feed_b, "b")
     last_listed = rows.groupBy("req_number").agg(F.max("export_date").alias("export_date"))
     unloaded = key_difference(last_listed, ledger_keys(ledger, "b"), "req_number")
     backlog = lookup(rows.where(is_open_state()), unloaded, ["req_number", "export_date"], "left_semi")
@@ -124,7 +126,8 @@ def stale_jobs(ledger: DataFrame, feed_a: DataFrame) -> DataFrame:
         -F.unix_date("export_date"), F.isnull("requisition_status"), "requisition_status"
     )
     closed = (
-        feed_a.groupBy(strict_number("job_req_id").alias("req_number"))
+        with_req_number(feed_a, "a")
+        .groupBy("req_number")
         .agg(
             F.max("export_date").alias("last_export"),
             F.min(latest_then_least)["requisition_status"].alias("last_status"),
@@ -142,9 +145,10 @@ def stale_jobs(ledger: DataFrame, feed_a: DataFrame) -> DataFrame:
 def family_roots(feed_b: DataFrame, ledger: DataFrame) -> DataFrame:
     """Trace each requisition through its talent-pool parents, and say if the first is loaded."""
     parents = materialize(
-        feed_b.groupBy(lenient_number("requisition_number").alias("node"))
+        with_req_number(feed_b, "b")
+        .groupBy(F.col("req_number").alias("node"))
         .agg(F.min(lenient_number("pipeline_requisition_number")).alias("parent"))
-        .dropna(subset="node")
+        .where(F.isnotnull("node"))
     )
     is_root = F.col("parent").isNull()
     traced = map_columns(

@@ -11,10 +11,11 @@ from reqsync.functions.text import empty_to_null, piece, trailing_word
 from reqsync.operators import resolve
 from reqsync.operators.contacts import contact_ids
 from reqsync.operators.graphs import connected_components, subtree_totals
-from reqsync.operators.joins import distinct_keys, key_difference, lookup, never_broadcast
+from reqsync.operators.joins import distinct_keys, key_difference, lookup
 from reqsync.operators.ranking import first_matches
 from reqsync.operators.shape import map_columns
 from reqsync.operators.spelling import near_names
+from reqsync.operators.tuning import never_broadcast
 from reqsync.plans.load import manager_name
 from reqsync.sinks.contact_book import ContactBook
 from reqsync.sinks.tables import replace_table
@@ -23,7 +24,7 @@ from reqsync.workspace import materialize
 
 def screen_roster(feed_b: DataFrame, users: DataFrame, overrides: Iterable[str]) -> DataFrame:
     """Decide which of the client's recruiters work for the firm, and how many rows that keeps."""
-    recruiters = feed_b.dropna(subset="recruiter").groupBy("recruiter").count()
+    recruiters = feed_b.where(F.isnotnull("recruiter")).groupBy("recruiter").count()
     return map_columns(
         resolve.match_roster(recruiters, users, "recruiter", overrides),
         "recruiter", "surname", "given_name", "surname_matches", "full_matches", "verdict",
@@ -35,7 +36,7 @@ def user_ids(reviewed: DataFrame, users: DataFrame) -> DataFrame:
     """The user that a load would take each owner and coach name to mean, and how surely."""
     names = materialize(
         reviewed.select("feed", F.explode(F.array("record_owner", "coach")).alias("person_name"))
-        .dropna(subset="person_name")
+        .where(F.isnotnull("person_name"))
         .groupBy("feed", "person_name")
         .agg(F.count("*").alias("mentions"))
     )
@@ -71,7 +72,7 @@ def coach_loads(feed_b: DataFrame, coach_map: DataFrame) -> DataFrame:
     the map act as weights, so they never multiply rows.
     """
     assignments = map_columns(
-        feed_b.dropna(subset="requisition_number"),
+        feed_b.where(F.isnotnull("requisition_number")),
         "requisition_number", feed_name=first_two_words("recruiter"),
     ).distinct()
     pairs = coach_map.groupBy("feed_name", "coach").agg(F.count("*").alias("copies"))
@@ -165,7 +166,7 @@ def owner_problems(ledger: DataFrame, users: DataFrame) -> DataFrame:
         open_jobs="open_jobs",
         oldest_loaded_at="oldest_loaded_at",
         other_user_id=F.array_min(F.array_remove("active_ids", F.col("owner_id"))),
-    ).dropna(subset="problem")
+    ).where(F.isnotnull("problem"))
 
 
 def coach_teams(users: DataFrame, ledger: DataFrame) -> DataFrame:

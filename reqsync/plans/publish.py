@@ -11,7 +11,7 @@ Running a day again replaces that day in all four and leaves the other days alon
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,11 +19,10 @@ from pyspark.sql import functions as F
 
 from reqsync import layouts
 from reqsync.functions.classify import first_label
-from reqsync.functions.dates import date_stamp, stamped_date
 from reqsync.operators.joins import keep_keys, new_records
 from reqsync.operators.quality import check_row_cap
-from reqsync.operators.shape import add_constants, append_by_name, filter_not_in, map_columns
-from reqsync.sinks.csv_files import read_csv, write_csv
+from reqsync.operators.shape import append_by_name, filter_not_in, map_columns
+from reqsync.sinks.csv_files import list_csv_files, write_csv
 from reqsync.sinks.review_store import ReviewStore
 from reqsync.sinks.tables import read_stored, replace_partitions, replace_table
 from reqsync.sinks.workbooks import list_workbooks, write_workbooks
@@ -74,12 +73,13 @@ def workbook_title(job: str) -> str:
     return f"Batch {job.upper()}"
 
 
-def publish(draft: Draft, output: str) -> Published:
-    """Write each run's batch, rejects and report. A batch over the row cap is held back whole."""
+def publish(draft: Draft, output: str, run_dates: Sequence[date] | None = None) -> Published:
+    """Write each run's batch, rejects and report. A batch over the row cap is held back whole.
+
+    The runs are the feed's export dates and `run_dates`, even those for which no export came.
+    """
     spark = draft.feed.sparkSession
-    days = draft.feed.groupBy(F.col("export_date").alias("run_date")).agg(
-        F.count("*").alias("rows_read")
-    )
+    days = _rows_per_run(draft.feed, run_dates or ())
 
     def store(rows: DataFrame, table: str) -> DataFrame:
         replace_partitions(rows, f"{output}/{table}", ["run_date"], days)
@@ -110,6 +110,14 @@ def publish(draft: Draft, output: str) -> Published:
     return Published(batch, rejects, keep_keys(runs, days, "run_date"))
 
 
+def _rows_per_run(feed: DataFrame, run_dates: Sequence[date]) -> DataFrame:
+    rows = map_columns(feed, run_date="export_date", is_row=F.lit(True))
+    if run_dates:
+        asked = F.explode(F.lit(list(run_dates)))
+        rows = rows.union(feed.sparkSession.range(1, numPartitions=1).select(asked, F.lit(False)))
+    return rows.groupBy("run_date").agg(F.count_if("is_row").alias("rows_read"))
+
+
 def _run_report(figures: Sequence[DataFrame]) -> DataFrame:
     totals = append_by_name(figures).groupBy("run_date").agg(
         *(F.zeroifnull(F.sum(count)).alias(count) for count in RUN_COUNTS),
@@ -131,20 +139,21 @@ def _write_review_files(job: str, batch: DataFrame, days: DataFrame, folder: str
 def read_review_files(
     spark: SparkSession, job: str, output: str, run_date: date | None = None
 ) -> DataFrame:
-    """A job's review files as people left them, for one day or all, in the shape a load takes."""
-    file_format, columns = REVIEW_FILES[job]
-    folder = f"{output}/review"
+    """A job's review files as people left them, for one day or all, in the shape a load takes.
+
+    Columns may have been moved or added. A file that can no longer be read is an error, since
+    loading the rest would silently lose its jobs.
+    """
+    file_format, _ = REVIEW_FILES[job]
     if file_format == layouts.XLSX:
-        files = list_workbooks(spark, folder, workbook_title(job))
-        if run_date is not None:
-            files = files.where(F.col("run_date") == run_date)
-        rows = scan_files(files, layouts.REVIEW_FILE).records_or_fail
+        files = list_workbooks(spark, f"{output}/review", workbook_title(job))
     else:
-        rows = read_csv(spark, folder, columns).withColumn("run_date", stamped_date("stamp"))
-        if run_date is not None:
-            rows = rows.where(F.col("stamp") == date_stamp(F.lit(run_date)))
-    cells = add_constants(rows, {"feed": job} | dict.fromkeys(layouts.REVIEW_CELLS))
-    return cells.select("feed", "run_date", *layouts.REVIEW_CELLS)
+        files = list_csv_files(spark, f"{output}/review", job)
+    if run_date is not None:
+        files = files.where(F.col("run_date") == run_date)
+    layout = replace(layouts.REVIEW_FILE, formats=(file_format,), required=("client_req_number",))
+    rows = scan_files(files, layout).records_or_fail
+    return map_columns(rows, "run_date", *layouts.REVIEW_CELLS, feed=F.lit(layouts.FEED_OF_JOB[job]))
 
 
 def publish_revisions(reviewed: DataFrame, store: ReviewStore) -> None:

@@ -75,7 +75,7 @@ def recruiter_names(feeds: Mapping[str, DataFrame], clean: Mapping[str, Column])
     """Each feed's recruiters, cleaned by that feed's expression over `recruiter` and split."""
     names = append_by_name(
         map_columns(
-            feed.dropna(subset="recruiter").groupBy("recruiter").count(),
+            feed.where(F.isnotnull("recruiter")).groupBy("recruiter").count(),
             feed=F.lit(name), raw_name="recruiter", clean_name=clean[name], row_count="count",
         )
         for name, feed in feeds.items()
@@ -117,12 +117,12 @@ def listing_changes(feed_a: DataFrame) -> DataFrame:
         for name in TRACKED_FIELDS
     ]
     return (
-        feed_a.dropna(subset="job_req_id")
+        feed_a.where(F.isnotnull("job_req_id"))
         .groupBy("job_req_id", "export_date")
         .agg(F.max(F.struct("received_at", *TRACKED_FIELDS)).alias("listing"))
         .withColumn("previous_export", F.lag("export_date").over(history))
         .withColumn("previous", F.lag("listing").over(history))
-        .dropna(subset="previous_export")
+        .where(F.isnotnull("previous_export"))
         .select("job_req_id", "export_date", F.inline(F.array(*pairs)))
         .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
     )
@@ -158,7 +158,7 @@ def band_gaps(
         lookup(append_by_name(used).dropna(subset=key), bands, key)
         .fillna(0, "band_count")
         .withColumn("problem", first_label(problems))
-        .dropna(subset="problem")
+        .where(F.isnotnull("problem"))
         .groupBy(*key, "problem", "band_count")
         .agg(F.count("*").alias("feed_rows"), F.count_distinct("req_key").alias("requisitions"))
     )

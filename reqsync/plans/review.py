@@ -24,7 +24,7 @@ def edits(reviewed: DataFrame) -> DataFrame:
         .agg(F.min("revision").alias("first"), F.max("revision").alias("last"))
         .where(F.col("first") < F.col("last"))
     )
-    ends = lookup(reviewed.dropna(subset=LEDGER_KEY), span, "batch_id", "inner").where(
+    ends = lookup(reviewed.where(F.isnotnull(LEDGER_KEY)), span, "batch_id", "inner").where(
         F.col("revision").isin(F.col("first"), F.col("last"))
     )
     key = ["batch_id", LEDGER_KEY]

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reqsync.functions.keys import lenient_number
+from reqsync.layouts import DELIVERY_COLUMNS
 from reqsync.operators.joins import keep_keys
+from reqsync.operators.reconcile import with_req_number
 from reqsync.operators.shape import map_columns
 from reqsync.sinks.tables import KeyedTable, replace_table
 from reqsync.workspace import run_together
@@ -31,7 +32,7 @@ class RequisitionState:
 
     def merge(self, delivery: DataFrame, name: str) -> None:
         """Insert the new keys and update the others. Rows without one are set aside by `name`."""
-        rows = delivery.withColumn("req_number", lenient_number("requisition_number"))
+        rows = with_req_number(delivery.select("requisition_number", *DELIVERY_COLUMNS, *_FIELDS), "b")
         has_key = F.col("req_number").isNotNull()
         arrived = map_columns(
             rows.where(has_key), "req_number", "received_at", *_FIELDS,

@@ -5,7 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from reqsync.learning.overtime import learn_overtime_class
+from reqsync.learning.owners import learn_aliases
 from reqsync.learning.pay import learn_pay
+from reqsync.operators.shape import append_by_name, map_columns
 from reqsync.plans import estimates
 from reqsync.queries import read_feeds
 from reqsync.sources.tables import read_table, read_tables
@@ -54,3 +56,14 @@ def learn_missing_pay(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = read_table(spark, data_dir, "feed_a")
     learned = learn_pay(feed, TRAINING_CUTOFF, scratch_path(spark, "pay-model"))
     return learned.predictions.select("job_req_id", "known_pay", "is_training", "estimated_pay")
+
+
+def learn_owner_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likeliest user behind every recruiter and owner name, with how sure that is."""
+    columns = {"feed_a": "recruiter", "feed_b": "recruiter", "reviewed_rows": "record_owner"}
+    mentions = append_by_name(
+        map_columns(read_table(spark, data_dir, table), typed_name=column)
+        for table, column in columns.items()
+    )
+    users = read_table(spark, data_dir, "crm_users")
+    return learn_aliases(mentions, users, scratch_path(spark, "aliases")).aliases

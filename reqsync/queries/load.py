@@ -38,8 +38,7 @@ def load_feed_a(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_feed_b(spark: SparkSession, data_dir: str) -> DataFrame:
     """The jobs loaded from feed B's reviewed batches."""
-    jobs, _ = _load(spark, data_dir, "b")
-    return jobs.select(
+    return _name_new_contacts(*_load(spark, data_dir, "b")).select(
         "req_number", "job_name", "owner_id", "coach_id", "contact_id",
         F.col("budgeted_start_date").alias("start_date"), "position_number", "salary_high",
         "project", "flsa", F.col("record_type_id").alias("record_type"),

@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from reqsync.functions.dates import date_stamp
+from reqsync.functions.dates import date_stamp, stamped_date
 from reqsync.functions.text import empty_to_null
 from reqsync.layouts import display_header
 from reqsync.sinks.tables import replace_partitions
+from reqsync.sources.folder_tree import list_files
 from reqsync.sources.tables import empty_table, scan_csv
 from reqsync.workspace import exists
 
+# A longer day continues in further files, so that each can be opened as a spreadsheet.
+FILE_ROWS = 100_000
+
 _FOLDERS = ("feed", "stamp")
 
 # Spark's defaults would trim spaces, escape with backslashes and rewrite line breaks.
@@ -37,7 +41,8 @@ def write_csv(
     folders = ["feed", date_stamp("run_date").alias("stamp")]
     shown = rows.select(*folders, *(F.col(name).alias(display_header(name)) for name in columns))
     covered = None if runs is None else runs.select(*folders)
-    replace_partitions(shown, root, _FOLDERS, covered, "csv", **_LOSSLESS)
+    options = _LOSSLESS | {"maxRecordsPerFile": FILE_ROWS}
+    replace_partitions(shown, root, _FOLDERS, covered, "csv", **options)
 
 
 def read_csv(spark: SparkSession, root: str, columns: Sequence[str]) -> DataFrame:
@@ -48,3 +53,11 @@ def read_csv(spark: SparkSession, root: str, columns: Sequence[str]) -> DataFram
     return files.select(
         *_FOLDERS, *(empty_to_null(display_header(name)).alias(name) for name in columns)
     )
+
+
+def list_csv_files(spark: SparkSession, root: str, feed: str) -> DataFrame:
+    """One feed's files, with their `run_date`."""
+    files = list_files(spark, f"{root}/feed={feed}", depth=0)
+    return files.where(F.col("file_name").endswith(".csv")).withColumn(
+        "run_date", stamped_date("folder")
+    )

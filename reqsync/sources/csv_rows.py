@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reqsync.layouts import UTF_8, Layout
+from reqsync.operators.tuning import evaluated_once
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _CELL = rf'(?:{_QUOTED}|(?!"))[^,\r\n]*+'
@@ -34,11 +35,6 @@ def _cells(line: Column) -> Column:
     return F.transform(raw, _unquote)
 
 
-def evaluated_once(value: Column) -> Column:
-    """`value`, in a form that the optimizer does not copy into every filter that uses it."""
-    return F.explode(F.array(value))
-
-
 def csv_rows(files: DataFrame, layout: Layout) -> DataFrame:
     """One row per record, or one without `cells` for a file that has none."""
     described = [name for name in files.columns if name != "file_bytes"]

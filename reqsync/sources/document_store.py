@@ -9,7 +9,8 @@ from reqsync.functions.dates import stamped_date
 from reqsync.functions.keys import strict_number
 from reqsync.layouts import BAND_WORKBOOK, LEDGER_EXPORT, REVIEW_FILE, UTF_8
 from reqsync.operators.shape import map_columns
-from reqsync.sources.csv_rows import decoded, evaluated_once
+from reqsync.operators.tuning import evaluated_once
+from reqsync.sources.csv_rows import decoded
 from reqsync.sources.folder_tree import with_content
 from reqsync.sources.routing import is_ledger, newest_files
 from reqsync.sources.scan import OK, Scan, scan_files

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
+from reqsync.operators.tuning import spread
 from reqsync.task_files import open_file_system, ship_with_tasks
 from reqsync.workspace import full_path, materialize
 
@@ -28,20 +29,12 @@ BATCH_BYTES = 16 * 2**20
 _ENTRY_SCHEMA = "relative string, is_file boolean, modified_at timestamp_ntz"
 
 
-def spread(files: DataFrame, key: str) -> DataFrame:
-    """Share rows out among all cores. Their size says little about the work each one causes."""
-    spark = files.sparkSession
-    configured = spark.conf.get("spark.sql.shuffle.partitions")
-    return files.repartition(max(int(configured), spark.sparkContext.defaultParallelism), key)
-
-
 def list_files(spark: SparkSession, root: str, depth: int = SHARED_DEPTH) -> DataFrame:
     """A snapshot of all files under `root`, listed by the executors. No content is read."""
     root = full_path(spark, root)
     entries = spark.sql("SELECT '' AS relative, false AS is_file, NULL::timestamp_ntz AS modified_at")
     for _ in range(depth):
-        listed = entries.mapInArrow(partial(_expand_folders, root, False), _ENTRY_SCHEMA)
-        entries = spread(listed, "relative")
+        entries = spread(entries.mapInArrow(partial(_expand_folders, root, False), _ENTRY_SCHEMA))
     entries = entries.mapInArrow(partial(_expand_folders, root, True), _ENTRY_SCHEMA)
     return materialize(
         entries.where("is_file").select(
@@ -56,7 +49,7 @@ def list_files(spark: SparkSession, root: str, depth: int = SHARED_DEPTH) -> Dat
 
 def with_content(files: DataFrame) -> DataFrame:
     """The files with their `file_bytes`, spread out for decoding."""
-    files = spread(files, "file_id")
+    files = spread(files)
     if "file_bytes" in files.columns:
         return files
     schema = StructType([*files.schema, StructField("file_bytes", BinaryType())])

@@ -9,7 +9,8 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import partial
-from xml.etree.ElementTree import Element, ParseError, fromstring, iterparse
+from typing import NamedTuple
+from xml.etree.ElementTree import Element, ParseError, TreeBuilder, XMLParser, fromstring
 from zipfile import BadZipFile, ZipFile
 
 import pyarrow as pa
@@ -23,10 +24,9 @@ from reqsync.task_files import ship_with_tasks
 # Rows go back to Spark in batches of about this many.
 BATCH_ROWS = 10_000
 
-_ROW_SCHEMA = pa.schema(
+_FILE_SCHEMA = pa.schema({"problem": pa.string(), "header": pa.list_(pa.string())})
+_RECORD_SCHEMA = pa.schema(
     {
-        "problem": pa.string(),
-        "header": pa.list_(pa.string()),
         "record_no": pa.int32(),
         "row_no": pa.int32(),
         "cells": pa.list_(pa.string()),
@@ -34,14 +34,22 @@ _ROW_SCHEMA = pa.schema(
     }
 )
 
+_CHUNK_BYTES = 2**16
 _DAMAGE = (BadZipFile, zlib.error, EOFError, ParseError, LookupError, ValueError, RuntimeError, OSError)
 _ESCAPED_CHARACTER = re.compile("_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
 
 
+class _Workbook(NamedTuple):
+    problem: str | None
+    header: list[str | None] | None
+    records: list[tuple]
+
+
 def workbook_rows(files: DataFrame, layout: Layout) -> DataFrame:
     """One row per record, or one without `cells` for a file that has none."""
     described = [field for field in files.schema if field.name != "file_bytes"]
-    schema = StructType([*described, *from_arrow_schema(_ROW_SCHEMA)])
+    added = from_arrow_schema(pa.unify_schemas([_FILE_SCHEMA, _RECORD_SCHEMA]))
+    schema = StructType([*described, *added])
     return files.mapInArrow(partial(_unpack_files, layout.sheet, layout.banner_rows + 1), schema)
 
 
@@ -49,41 +57,45 @@ def _unpack_files(
     sheet: str | None, header_row: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        described = batch.drop_columns("file_bytes")
-        rows, sources = [], []
-        for index, content in enumerate(batch["file_bytes"]):
-            for row in _records(content.as_py(), sheet, header_row):
-                rows.append(row)
-                sources.append(index)
-                if len(rows) == BATCH_ROWS:
-                    yield _as_batch(described.take(sources), rows)
-                    rows, sources = [], []
-        if rows:
-            yield _as_batch(described.take(sources), rows)
-
-
-def _as_batch(described: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBatch:
-    for field, values in zip(_ROW_SCHEMA, zip(*rows)):
+        files, pending = [], 0
+        for done, content in enumerate(batch["file_bytes"], 1):
+            files.append(_read_workbook(content.as_py(), sheet, header_row))
+            pending += len(files[-1].records)
+            if pending >= BATCH_ROWS or done == batch.num_rows:
+                described = batch.drop_columns("file_bytes").slice(done - len(files), len(files))
+                yield from _as_batches(described, files)
+                files, pending = [], 0
+
+
+def _as_batches(described: pa.RecordBatch, files: list[_Workbook]) -> Iterator[pa.RecordBatch]:
+    for field, values in zip(_FILE_SCHEMA, zip(*files)):
         described = described.append_column(field, pa.array(values, field.type))
-    return described
-
-
-def _records(content: bytes, sheet: str | None, header_row: int) -> list[tuple]:
-    """A file's rows as in `_ROW_SCHEMA`. Damage anywhere in it gives no record at all."""
-    header, records, problem = None, [], None
+    no_record = (None,) * len(_RECORD_SCHEMA)
+    rows = [(at, *record) for at, file in enumerate(files) for record in file.records or [no_record]]
+    for start in range(0, len(rows), BATCH_ROWS):
+        sources, *columns = zip(*rows[start : start + BATCH_ROWS])
+        batch = described.take(list(sources))
+        for field, values in zip(_RECORD_SCHEMA, columns):
+            batch = batch.append_column(field, pa.array(values, field.type))
+        yield batch
+
+
+def _read_workbook(content: bytes, sheet: str | None, header_row: int) -> _Workbook:
+    """Damage anywhere in a file gives no record at all."""
+    header, records = None, []
     try:
         with ZipFile(io.BytesIO(content)) as archive:
             sheet_part, strings_part = _find_parts(archive, sheet)
             if sheet_part is None:
-                return [("no_sheet", None, None, None, None, None)]
+                return _Workbook("no_sheet", None, [])
             for row_no, cells, number_cells in _sheet_rows(archive, sheet_part, strings_part):
                 if row_no == header_row:
                     header = cells
                 elif row_no > header_row and cells:
-                    records.append((None, header, len(records) + 1, row_no, cells, number_cells))
+                    records.append((len(records) + 1, row_no, cells, number_cells))
     except _DAMAGE:
-        header, records, problem = None, [], "unreadable"
-    return records or [(problem, header, None, None, None, None)]
+        return _Workbook("unreadable", None, [])
+    return _Workbook(None, header, records)
 
 
 def _find_parts(archive: ZipFile, sheet: str | None) -> tuple[str | None, str | None]:
@@ -101,28 +113,33 @@ def _find_parts(archive: ZipFile, sheet: str | None) -> tuple[str | None, str |
     return None, strings_part
 
 
-def _elements(archive: ZipFile, part: str, tag: str) -> Iterator[tuple[str, Element]]:
-    """Stream the `tag` elements of a member, each with its namespace prefix."""
-    suffix = "}" + tag
+def _children(archive: ZipFile, part: str, parent_path: str) -> Iterator[Element]:
+    """Stream the children of one element of a member, letting go of each once it is handled."""
+    builder = TreeBuilder()
+    document = builder.start("document", {})
+    parser = XMLParser(target=builder)
     with archive.open(part) as stream:
-        for _, element in iterparse(stream):
-            if element.tag.endswith(suffix):
-                yield element.tag.removesuffix(tag), element
-                element.clear()
+        while chunk := stream.read(_CHUNK_BYTES):
+            parser.feed(chunk)
+            if (parent := document.find(parent_path)) is not None:
+                yield from parent[:-1]
+                del parent[:-1]
+    parser.close()
+    yield from document.iterfind(f"{parent_path}/*")
 
 
-def _string(namespace: str, item: Element | None) -> str:
+def _string(item: Element) -> str:
     """Plain or formatted text, without phonetic hints."""
-    if item is None:
-        return ""
-    runs = [item, *item.findall(namespace + "r")]
-    text = "".join([run.findtext(namespace + "t", "") for run in runs])
+    if len(item) == 1 and item[0].tag.endswith("}t"):
+        text = item[0].text or ""
+    else:
+        text = "".join(run.findtext("{*}t", "") for run in (item, *item.iterfind("{*}r")))
     return _ESCAPED_CHARACTER.sub(lambda code: chr(int(code[1], 16)), text) if "_x" in text else text
 
 
-def _column_index(address: str) -> int:
+def _column_index(letters: str) -> int:
     index = 0
-    for letter in address[:3].rstrip("0123456789"):
+    for letter in letters[:3]:
         index = index * 26 + ord(letter) - ord("A") + 1
     return index - 1
 
@@ -131,26 +148,28 @@ def _sheet_rows(
     archive: ZipFile, sheet_part: str, strings_part: str | None
 ) -> Iterator[tuple[int, list[str | None], list[int]]]:
     """Each row's number, its cells up to the last filled one, and where its numbers stand."""
-    items = _elements(archive, strings_part, "si") if strings_part else ()
-    shared = [_string(namespace, item) for namespace, item in items]
-    row_no = 0
-    for namespace, row in _elements(archive, sheet_part, "row"):
+    shared = list(map(_string, _children(archive, strings_part, "{*}sst"))) if strings_part else []
+    row_no, indexes = 0, {}
+    for row in _children(archive, sheet_part, "{*}worksheet/{*}sheetData"):
         row_no = int(row.get("r", row_no + 1))
+        value_tag, inline_tag = (row.tag.removesuffix("row") + name for name in ("v", "is"))
         cells, number_cells, index = [], [], -1
-        for cell in row.findall(namespace + "c"):
-            address, kind = cell.get("r"), cell.get("t", "n")
-            index = _column_index(address) if address else index + 1
-            value = cell.findtext(namespace + "v")
-            if kind == "inlineStr":
-                value = _string(namespace, cell.find(namespace + "is"))
-            elif value and kind == "s":
+        for cell in row:
+            letters, kind = cell.get("r", "").rstrip("0123456789"), cell.get("t", "n")
+            if letters not in indexes:
+                indexes[letters] = _column_index(letters)
+            index = indexes[letters] if letters else index + 1
+            inline = cell.find(inline_tag)
+            value = cell.findtext(value_tag) if inline is None else _string(inline)
+            if value and kind == "s":
                 value = shared[int(value)]
             elif value and kind == "b":
                 value = "TRUE" if value == "1" else "FALSE"
             elif value and kind == "n":
                 number_cells.append(index)
             if value:
-                cells += [None] * (index - len(cells)) + [value]
+                cells.extend([None] * (index - len(cells)))
+                cells.append(value)
         yield row_no, cells, number_cells
 
 

@@ -46,7 +46,7 @@ class StreamJob(ABC):
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.output}/progress")
-            .foreachBatch(self._write_adaptively)
+            .foreachBatch(self.write)
             .trigger(**trigger)
             .start()
         )
@@ -57,6 +57,3 @@ class StreamJob(ABC):
 
     def keyed_table(self, name: str, keys: Sequence[str], schema: str) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.output}/{name}", keys, StructType.fromDDL(schema))
-
-    def _write_adaptively(self, rows: DataFrame, batch_no: int) -> None:
-        self.write(rows, batch_no)
