@@ -100,13 +100,16 @@ def _population(spellings: DataFrame, users: DataFrame) -> DataFrame:
 def _with_chances(typed: DataFrame, people: DataFrame, user_count: int) -> DataFrame:
     """Add the chance that a stranger has the name's given name, and its surname.
 
-    Strangers are taken to be named like the users.
+    Strangers are taken to be named like the users. A name that only one user has is usually rarer
+    than that count suggests, so counts are discounted as in Ney et al. (1994).
     """
     for part in ("given", "surname"):
         bearers = people.groupBy(part).agg(F.sum("users").alias("bearers"))
+        once, twice = (F.count_if(F.col("bearers") == times) for times in (1, 2))
+        discount = bearers.agg(F.zeroifnull(F.try_divide(once, once + 2 * twice))).scalar()
         letters = F.coalesce(F.length(part), F.lit(NICKNAME_LETTERS))
         unseen = F.greatest(F.pow(LETTER_CHOICES, -letters), F.lit(LEAST_CHANCE))
-        chance = F.zeroifnull("bearers") / user_count + unseen
+        chance = F.zeroifnull(F.col("bearers") - discount) / user_count + unseen
         typed = lookup(typed, bearers, part).withColumn(f"{part}_chance", chance).drop("bearers")
     spare_letters = F.greatest(F.length("given") - NICKNAME_LETTERS, F.lit(0))
     return typed.withColumn("nickname_chance", F.pow(LETTER_CHOICES, -spare_letters))

@@ -1,4 +1,4 @@
-"""Projections and filters. None of them shuffles."""
+"""Projections and filters."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
@@ -82,6 +82,11 @@ def filter_days(rows: DataFrame, column: str, days: Iterable[date] | None) -> Da
     return rows if days is None else rows.where(F.col(column).isin(list(days)))
 
 
+def list_days(rows: DataFrame, column: ColumnLike) -> list[date]:
+    """The distinct dates in `column`. The calendar bounds their number, whatever the row count."""
+    return sorted(day for (day,) in without_nulls(rows.select(column).toDF("day")).distinct().collect())
+
+
 def append_by_name(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, aligned by column name. Missing columns are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)

@@ -12,11 +12,11 @@ from reqsync.functions.titles import job_label
 from reqsync.operators.joins import lookup
 from reqsync.operators.reconcile import ledger_keys
 from reqsync.operators.resolve import SURNAME_TOKENS, resolve_user
-from reqsync.operators.shape import map_columns
+from reqsync.operators.shape import list_days, map_columns
 from reqsync.plans.feed_a import open_rows, unloaded_rows
 from reqsync.sinks.journal import Journal
 from reqsync.sinks.loader import load_records
-from reqsync.sinks.tables import read_stored, replace_partitions
+from reqsync.sinks.tables import read_stored, replace_days, replace_partitions
 from reqsync.workspace import materialize, run_together
 
 _BATCH_SCHEMA = "run_date date, req_number long, job_name string, record_owner string"
@@ -82,11 +82,11 @@ class DailyCycle:
         if done == through:
             return
         decided = materialize(self._decide(self.batches().where(_within("run_date", done, through))))
-        rejects = decided.where(F.isnotnull("reason"))
+        rejects, days = decided.where(F.isnotnull("reason")), list_days(decided, "run_date")
         run_together(
             decided.sparkSession,
             lambda: load_records(self._first_loads(decided), f"{self.output}/jobs", ["req_number"]),
-            lambda: replace_partitions(rejects, f"{self.output}/rejects", ["run_date"], decided),
+            lambda: replace_days(rejects, f"{self.output}/rejects", days),
         )
         self._journal.mark("loaded", through)
 

@@ -17,12 +17,18 @@ from reqsync.layouts import BATCH_A_COLUMNS, CSV, EXPORTS
 from reqsync.operators.joins import new_records
 from reqsync.operators.quality import check_range
 from reqsync.operators.reconcile import LEDGER_KEY, ledger_keys, split_numeric_keys, with_req_number
-from reqsync.operators.shape import add_constants, append_by_name, filter_days, map_columns
+from reqsync.operators.shape import (
+    add_constants,
+    append_by_name,
+    filter_days,
+    list_days,
+    map_columns,
+)
 from reqsync.plans.fetch import KEYED_LEDGER, fetch_feed
 from reqsync.plans.ledger import set_aside_keys
 from reqsync.plans.publish import Draft, Published, publish, run_outcome
 from reqsync.settings import PAY_LIMITS, FeedASettings
-from reqsync.sinks.tables import read_stored, replace_partitions, replace_table
+from reqsync.sinks.tables import replace_days, replace_table
 from reqsync.workspace import materialize, run_together
 
 
@@ -126,13 +132,13 @@ def prepare_inboxes(files: DataFrame, output: str) -> DataFrame:
         job_name=job_label("external_title", "req_number"),
         recruiter="recruiter",
     )
-    days = map_columns(fetched.report.where(F.col("file_role") == "feed"), run_date=run_date)
-    run_together(
+    days = list_days(fetched.report.where(F.col("file_role") == "feed"), run_date)
+    published, _ = run_together(
         files.sparkSession,
-        lambda: replace_partitions(batches, f"{output}/batches", ["run_date"], days.dropna()),
+        lambda: replace_days(batches, f"{output}/batches", days),
         lambda: replace_table(set_aside, f"{output}/set_aside"),
     )
-    return read_stored(files.sparkSession, f"{output}/batches", batches.schema)
+    return published
 
 
 def quarantine(feed: DataFrame, output: str) -> DataFrame:

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reqsync.functions.classify import OPEN, first_label, is_open_state
-from reqsync.functions.keys import KEY_RULES, lenient_number, prefix_key, strict_number
-from reqsync.layouts import KEY_COLUMNS
+from reqsync.functions.keys import lenient_number, prefix_key, strict_number
 from reqsync.operators.graphs import chain_roots
 from reqsync.operators.joins import flag_keys, key_difference, lookup
 from reqsync.operators.reconcile import (

@@ -19,15 +19,15 @@ from pyspark.sql import functions as F
 
 from reqsync import layouts
 from reqsync.functions.classify import first_label
-from reqsync.operators.joins import keep_keys, new_records
+from reqsync.operators.joins import new_records
 from reqsync.operators.quality import check_row_cap
-from reqsync.operators.shape import append_by_name, filter_not_in, map_columns
+from reqsync.operators.shape import append_by_name, filter_not_in, list_days, map_columns
 from reqsync.sinks.csv_files import list_csv_files, write_csv
 from reqsync.sinks.review_store import ReviewStore
-from reqsync.sinks.tables import read_stored, replace_partitions, replace_table
+from reqsync.sinks.tables import replace_days, replace_table
 from reqsync.sinks.workbooks import list_workbooks, write_workbooks
 from reqsync.sources.scan import scan_files
-from reqsync.workspace import materialize, run_together
+from reqsync.workspace import run_together
 
 # The format and the columns of each job's review files.
 REVIEW_FILES = {
@@ -76,64 +76,54 @@ def workbook_title(job: str) -> str:
 def publish(draft: Draft, output: str, run_dates: Sequence[date] | None = None) -> Published:
     """Write each run's batch, rejects and report. A batch over the row cap is held back whole.
 
-    The runs are the feed's export dates and `run_dates`, even those for which no export came.
+    The runs are `run_dates`, even those for which no export came, or else all the feed's days.
     """
     spark = draft.feed.sparkSession
-    days = _rows_per_run(draft.feed, run_dates or ())
-
-    def store(rows: DataFrame, table: str) -> DataFrame:
-        replace_partitions(rows, f"{output}/{table}", ["run_date"], days)
-        return read_stored(spark, f"{output}/{table}", rows.schema)
-
-    days, *stored = run_together(
+    days = list_days(draft.feed, "export_date") if run_dates is None else run_dates
+    dated_rejects = draft.rejects.withColumnRenamed("export_date", "run_date")
+    audited, rejects = run_together(
         spark,
-        lambda: materialize(days),
-        lambda: store(draft.rows, "audit"),
-        lambda: store(draft.rejects.withColumnRenamed("export_date", "run_date"), "rejects"),
+        lambda: replace_days(draft.rows, f"{output}/audit", days),
+        lambda: replace_days(dated_rejects, f"{output}/rejects", days),
     )
-    audited, rejects = (keep_keys(table, days, "run_date") for table in stored)
-    batch = filter_not_in(audited, "client_req_number", draft.excluded_keys)
-    sizes = check_row_cap(batch, draft.row_cap, ["run_date"])
-    if draft.row_cap is not None:
-        batch = new_records(batch, sizes.where("is_blocked"), "run_date")
+    offered = filter_not_in(audited, "client_req_number", draft.excluded_keys)
+    sizes = check_row_cap(offered, draft.row_cap, ["run_date"])
+    batch = filter_not_in(offered, "run_date", list_days(sizes.where("is_blocked"), "run_date"))
     figures = [
-        days.withColumn("warnings", F.lit(0)),
-        rejects.groupBy("run_date").agg(F.count("*").alias("rejected_rows")),
+        map_columns(draft.feed, run_date="export_date", rows_read=F.lit(1)),
+        map_columns(rejects, "run_date", rejected_rows=F.lit(1)),
         sizes.withColumnRenamed("row_count", "batch_rows"),
         *([draft.count_warnings(audited)] if draft.count_warnings else []),
     ]
     runs, _ = run_together(
         spark,
-        lambda: store(_run_report(figures), "runs"),
+        lambda: replace_days(_run_report(days, figures), f"{output}/runs", days),
         lambda: _write_review_files(draft.job, batch, days, f"{output}/review"),
     )
-    return Published(batch, rejects, keep_keys(runs, days, "run_date"))
-
+    return Published(batch, rejects, runs)
 
-def _rows_per_run(feed: DataFrame, run_dates: Sequence[date]) -> DataFrame:
-    rows = map_columns(feed, run_date="export_date", is_row=F.lit(True))
-    if run_dates:
-        asked = F.explode(F.lit(list(run_dates)))
-        rows = rows.union(feed.sparkSession.range(1, numPartitions=1).select(asked, F.lit(False)))
-    return rows.groupBy("run_date").agg(F.count_if("is_row").alias("rows_read"))
 
-
-def _run_report(figures: Sequence[DataFrame]) -> DataFrame:
-    totals = append_by_name(figures).groupBy("run_date").agg(
-        *(F.zeroifnull(F.sum(count)).alias(count) for count in RUN_COUNTS),
+def _run_report(days: Sequence[date], figures: Sequence[DataFrame]) -> DataFrame:
+    every_day = map_columns(
+        figures[0].sparkSession.range(1, numPartitions=1),
+        run_date=F.explode(F.lit(list(days)).cast("array<date>")),
+        **dict.fromkeys(RUN_COUNTS, F.lit(0)),
+    )
+    totals = append_by_name([every_day, *figures]).groupBy("run_date").agg(
+        *(F.sum(count).alias(count) for count in RUN_COUNTS),
         F.bool_or("is_blocked").alias("is_blocked"),
     )
     outcome = F.when(F.col("is_blocked"), "blocked").otherwise(run_outcome("batch_rows", "warnings"))
     return map_columns(totals, "run_date", *RUN_COUNTS, outcome=outcome)
 
 
-def _write_review_files(job: str, batch: DataFrame, days: DataFrame, folder: str) -> None:
+def _write_review_files(job: str, batch: DataFrame, days: Sequence[date], folder: str) -> None:
     file_format, columns = REVIEW_FILES[job]
     if file_format == layouts.XLSX:
         write_workbooks(batch, folder, workbook_title(job), columns, days)
     else:
-        batch, days = (table.withColumn("feed", F.lit(job)) for table in (batch, days))
-        write_csv(batch, folder, columns, days)
+        runs = [(job, day) for day in days]
+        write_csv(batch.withColumn("feed", F.lit(job)), folder, columns, runs)
 
 
 def read_review_files(

@@ -1,6 +1,7 @@
 """Dated CSV review files: one file set per feed and day, in `feed=<feed>/stamp=<yyyyMMdd>`."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,16 +32,16 @@ _LOSSLESS = {
 
 
 def write_csv(
-    rows: DataFrame, root: str, columns: Sequence[str], runs: DataFrame | None = None
+    rows: DataFrame, root: str, columns: Sequence[str], runs: Iterable[tuple[str, date]] = ()
 ) -> None:
     """Write `columns` under their display headers, replacing the files of the same days.
 
-    `rows` and `runs` have `feed` and `run_date`. A run without rows writes nothing, but empties
-    the files of an earlier attempt.
+    `rows` have a `feed` and a `run_date`. Of the feeds and days in `runs`, one without rows writes
+    nothing, but empties the files of an earlier attempt.
     """
     folders = ["feed", date_stamp("run_date").alias("stamp")]
     shown = rows.select(*folders, *(F.col(name).alias(display_header(name)) for name in columns))
-    covered = None if runs is None else runs.select(*folders)
+    covered = [(feed, f"{day:%Y%m%d}") for feed, day in runs]
     options = _LOSSLESS | {"maxRecordsPerFile": FILE_ROWS}
     replace_partitions(shown, root, _FOLDERS, covered, "csv", **options)
 

@@ -1,7 +1,8 @@
 """Parquet tables in folders. Each table has one writer at a time."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 from pyspark.sql.types import StructType
 
+from reqsync.operators.shape import filter_days
 from reqsync.sources.tables import empty_table
 from reqsync.workspace import exists, list_names
 
@@ -48,24 +50,29 @@ def replace_partitions(
     rows: DataFrame,
     path: str,
     by: Sequence[str],
-    covered: DataFrame | None = None,
+    covered: Iterable[tuple] = (),
     file_format: str = "parquet",
     **options: Any,
 ) -> None:
     """Replace the partitions that `rows` has, and leave the others.
 
-    `covered` lists the partitions, typically days, that this run is responsible for. One that
-    held rows before and gets none now is emptied, so no stale batch stays behind.
+    `covered` lists the partitions that this run is responsible for. One that held rows before and
+    gets none now is emptied, so no stale batch stays behind.
     """
     spark = rows.sparkSession
-    is_rerun = exists(spark, path)
+    folders = {values: "/".join([path, *map("{}={}".format, by, values)]) for values in covered}
+    earlier = {values for values, folder in folders.items() if exists(spark, folder)}
     writer = _writer(rows, by).option("partitionOverwriteMode", "dynamic")
     writer.save(path, file_format, "overwrite", **options)
-    if is_rerun and covered is not None:
-        for partition in covered.select(*by).subtract(rows.select(*by)).collect():
-            folder = "/".join([path, *(f"{name}={partition[name]}" for name in by)])
-            if exists(spark, folder):
-                rows.drop(*by).limit(0).write.save(folder, file_format, "overwrite", **options)
+    if earlier:
+        for values in earlier - set(map(tuple, rows.select(*by).distinct().collect())):
+            rows.drop(*by).limit(0).write.save(folders[values], file_format, "overwrite", **options)
+
+
+def replace_days(rows: DataFrame, path: str, days: Sequence[date]) -> DataFrame:
+    """Make `rows` the content of `days` in a table arranged by `run_date`; return those days."""
+    replace_partitions(rows, path, ["run_date"], [(day,) for day in days])
+    return filter_days(read_stored(rows.sparkSession, path, rows.schema), "run_date", days)
 
 
 @dataclass(frozen=True)
@@ -84,17 +91,18 @@ class KeyedTable:
     schema: StructType
     full_every: int = 16
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Insert or replace `rows`, which have one row per key. A known `version` is skipped."""
+    def upsert(self, rows: DataFrame, version: int | None = None) -> bool:
+        """Insert or replace `rows`, one per key. Returns false if `version` is there already."""
         live = self._live_versions()
         latest = max(live, default=-1)
         version = latest + 1 if version is None else version
         if version <= latest:
-            return
+            return False
         rows = rows.select(*self.schema.names)
         if live and version % self.full_every == 0:
             rows = self._newest(self._history(live).union(rows.withColumn("version", F.lit(version))))
         replace_table(rows, self._folder(version))
+        return True
 
     def read(self) -> DataFrame:
         live = self._live_versions()

@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 
 from reqsync.layouts import UTF_8
 
+# Without the second option, the reader swallows a NUL character that stands before a quote.
+_DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -25,12 +28,11 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def scan_csv(
-    spark: SparkSession, path: str, schema: StructType, encoding: str = UTF_8, **options: Any
+    spark: SparkSession, path: str, schema: StructType, encoding: str = UTF_8
 ) -> DataFrame:
     """Read CSV files of one layout. A header that differs from `schema` is an error."""
-    return spark.read.options(**options).csv(
-        path, schema, encoding=encoding, header=True, enforceSchema=False, multiLine=True, escape='"'
-    )
+    reader = spark.read.options(**_DOUBLED_QUOTES, multiLine=True, encoding=encoding)
+    return reader.csv(path, schema, header=True, enforceSchema=False)
 
 
 def sql_lookup(rows: DataFrame, name: str, query: str, args: Mapping[str, Any]) -> DataFrame:

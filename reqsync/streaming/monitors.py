@@ -23,7 +23,9 @@ class _Monitor(StreamJob):
         self.table = self.keyed_table("current", self.KEYS, self.SCHEMA)
 
     def write(self, rows: DataFrame, batch_no: int) -> None:
-        self.table.upsert(rows, batch_no)
+        if not self.table.upsert(rows, batch_no):
+            # The table has this micro-batch, but the state store gets it only if it is computed.
+            rows.write.format("noop").mode("append").save()
 
     def read(self) -> DataFrame:
         return self.table.read()
