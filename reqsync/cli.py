@@ -17,8 +17,10 @@ from reqsync.plans.prepare import prepare_job, read_lookups
 from reqsync.plans.publish import read_review_files
 from reqsync.queries.catalog import QUERIES
 from reqsync.settings import read_settings
-from reqsync.sources.folder_tree import list_files
+from reqsync.sources.folder_tree import list_files, stream_files
+from reqsync.sources.routing import EXPORT_NAMES
 from reqsync.sources.tables import read_tables
+from reqsync.streaming.intake import ExportFileIntake
 
 SHOWN_ROWS = 50
 
@@ -48,7 +50,8 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     account = args.settings[args.feed].crm
     if account is None:
         raise ValueError(f"the settings give feed {args.feed} no CRM account")
-    crm = Crm(*read_tables(spark, args.data, "job_ledger", "crm_users", "crm_contacts"), args.output)
+    snapshots = read_tables(spark, args.data, "job_ledger", "crm_users", "crm_contacts")
+    crm = Crm(*snapshots, args.output)
     reviewed = read_review_files(spark, args.feed, args.published, args.run_date)
     return load_feed(args.feed, reviewed, crm, account, args.run_date).counts
 
@@ -59,6 +62,13 @@ def _inboxes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return batches.groupBy("run_date").count().orderBy("run_date")
 
 
+def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Stage the feed A exports that have landed since the last time, each once."""
+    job = ExportFileIntake(spark, args.output)
+    job.catch_up(stream_files(spark, args.store, f"*{EXPORT_NAMES['a']}*"))
+    return job.read()
+
+
 def _cycle(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Publish and load the days of feed A that are due."""
     feed, ledger, users = read_tables(spark, args.data, "feed_a", "job_ledger", "crm_users")
@@ -106,6 +116,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--published", required=True, help="the --output of prepare")
     load.add_argument("--run-date", help="default: all days as one load", **day)
     command("inboxes", _inboxes, "--store", "--output")
+    command("watch", _watch, "--store", "--output")
     command("cycle", _cycle, "--data", "--output").add_argument("--through", **day)
     query = command("query", _query, "--data")
     query.add_argument("name", choices=QUERIES, metavar="NAME")
@@ -121,7 +132,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, query in QUERIES.items():
             print(f"{name:30} {query.__doc__.splitlines()[0]}")
         return 0
-    spark = SparkSession.builder.appName("reqsync").config("spark.ui.enabled", "false").getOrCreate()
+    builder = SparkSession.builder.appName("reqsync").config("spark.ui.enabled", "false")
+    spark = builder.getOrCreate()
     report = args.run(spark, args)
     report.show(SHOWN_ROWS, truncate=60)
     return int(args.command == "daily" and not report.where(F.col("status") == "failed").isEmpty())

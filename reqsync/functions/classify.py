@@ -36,10 +36,13 @@ def all_labels(tests: Mapping[str, Column]) -> Column:
     return F.concat_ws(",", *(F.when(test, label) for label, test in tests.items()))
 
 
-def is_open_state(
-    phase: ColumnLike = "current_phase", state: ColumnLike = "current_state"
-) -> Column:
-    phase, state = as_column(phase), as_column(state)
+def is_open(feed: str) -> Column:
+    """Whether a row of `feed` lists its requisition as open. Each client says so differently."""
+    if feed == "a":
+        return F.col("requisition_status") == OPEN
+    if feed == "c":
+        return F.col("job_requisition").contains(OPEN_MARK)
+    phase, state = F.col("current_phase"), F.col("current_state")
     return reduce(or_, ((phase == name) & state.isin(*OPEN_STATES[name]) for name in OPEN_STATES))
 
 

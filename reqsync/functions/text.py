@@ -35,7 +35,8 @@ def drop_commas(text: ColumnLike) -> Column:
 
 def join_fields(parts: Sequence[ColumnLike], separator: str) -> Column:
     """Join `parts`; null if any of them is null."""
-    return reduce(lambda left, right: F.concat(left, F.lit(separator), right), map(as_column, parts))
+    first, *others = map(as_column, parts)
+    return F.concat(first, *(F.concat(F.lit(separator), part) for part in others))
 
 
 def piece(text: ColumnLike, position: int) -> Column:

@@ -35,7 +35,8 @@ def requisitions(feed_b: DataFrame) -> DataFrame:
 def predict_exempt(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add `exempt_probability` and `predicted_exempt` to the result of `requisitions`."""
     scored = model.transform(rows)
-    probability = vector_to_array("probability")[1] if "probability" in scored.columns else F.lit(0.0)
+    is_fitted = "probability" in scored.columns
+    probability = vector_to_array("probability")[1] if is_fitted else F.lit(0.0)
     return map_columns(
         scored, *rows.columns, exempt_probability=probability, predicted_exempt=probability >= 0.5
     )
@@ -46,7 +47,9 @@ def learn_overtime_class(feed_b: DataFrame, cutoff: date, output: str) -> Learne
     rows = materialize(
         requisitions(feed_b).withColumn("is_training", is_training("known_exempt", cutoff))
     )
-    training = map_columns(rows.where("is_training"), "terms", label=F.col("known_exempt").cast("double"))
+    training = map_columns(
+        rows.where("is_training"), "terms", label=F.col("known_exempt").cast("double")
+    )
     estimator = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-3, family="binomial")
     predictions = predict_exempt(fit_and_store(training, estimator, f"{output}/model"), rows)
     is_right = F.col("predicted_exempt") == F.col("known_exempt")

@@ -135,7 +135,9 @@ def _explanations(population: DataFrame) -> DataFrame:
         for name, v in variations.items()
     ]
     directory = (
-        people.select("weight", "users", "user", F.inline(F.array(*by_user)).alias("variation", "keys"))
+        people.select(
+            "weight", "users", "user", F.inline(F.array(*by_user)).alias("variation", "keys")
+        )
         .withColumn("key", F.explode("keys"))
         .groupBy("variation", "key")
         .agg(*fitting)
@@ -175,7 +177,8 @@ def _learn_shares(explanations: DataFrame) -> dict[str, float]:
     for _ in range(MAX_ITERATIONS):
         weighted = names.select(*((F.zeroifnull(k) * shares[k]).alias(k) for k in kinds))
         totalled = weighted.withColumn("total", sum(map(F.col, kinds)))
-        means = totalled.agg(*(F.zeroifnull(F.avg(F.try_divide(k, "total"))) for k in kinds)).first()
+        parts = [F.try_divide(kind, "total") for kind in kinds]
+        means = totalled.agg(*(F.zeroifnull(F.avg(part)) for part in parts)).first()
         before, shares = shares, dict(zip(kinds, means))
         if all(abs(shares[kind] - before[kind]) < TOLERANCE for kind in kinds):
             break

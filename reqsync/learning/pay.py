@@ -50,7 +50,9 @@ def learn_pay(feed_a: DataFrame, cutoff: date, output: str) -> Learned:
 
     Grade, title and region each change pay by a factor, so the model is linear in its logarithm.
     """
-    rows = materialize(requisitions(feed_a).withColumn("is_training", is_training("known_pay", cutoff)))
+    rows = materialize(
+        requisitions(feed_a).withColumn("is_training", is_training("known_pay", cutoff))
+    )
     known = rows.where("is_training")
     estimator = LinearRegression(regParam=0.001, maxIter=30, tol=1e-3, solver="l-bfgs")
     training = map_columns(known, "terms", label=F.log("known_pay"))

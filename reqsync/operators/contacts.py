@@ -3,50 +3,51 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reqsync.functions.text import ColumnLike, as_column, piece
-from reqsync.operators.joins import key_difference, lookup
-from reqsync.operators.shape import map_columns
+from reqsync.functions.classify import first_label
+from reqsync.functions.text import ColumnLike, piece
+from reqsync.operators.joins import lookup
+from reqsync.operators.shape import map_columns, without_nulls
+
+CREATED = "created"
 
 # New contacts are numbered above this, clear of the ids that the CRM hands out itself.
 RESERVED_IDS = 10**12
 
-# New names are dealt into this many series of ids, which are numbered independently.
+# Names are dealt into this many series of ids, which are numbered independently of each other.
 ID_SERIES = 2**16
 
 
-def contact_ids(contacts: DataFrame) -> DataFrame:
-    """The least `contact_id` of each lower-cased full name, `name_key`."""
-    return contacts.groupBy(F.lower("full_name").alias("name_key")).agg(
-        F.min("contact_id").alias("contact_id")
-    )
-
-
-def link_contacts(rows: DataFrame, contacts: DataFrame, name: ColumnLike) -> DataFrame:
-    """Add the `contact_id` of `name`, ignoring case; null if there is no such contact."""
-    keyed = rows.withColumn("name_key", F.lower(name))
-    return lookup(keyed, contact_ids(contacts), "name_key").drop("name_key")
-
-
-def missing_contacts(rows: DataFrame, contacts: DataFrame, name: ColumnLike) -> DataFrame:
-    """One new contact for each name of at least two words that `contacts` lacks.
+def match_contacts(rows: DataFrame, contacts: DataFrame, name: ColumnLike) -> DataFrame:
+    """One row per lower-cased name, `name_key`, with its `outcome` and `contact_id`.
 
-    The contact keeps the whole name, so that a longer name is found the next time. Its id is
-    greater than every id in `contacts` and depends only on the data, not on its partitioning.
+    A name is `found` under the least id that has it. Otherwise a contact is `created` if the name
+    has two words, and the lookup has `failed` if not. A new contact keeps the whole name, so that
+    a longer one is found the next time. Its id is greater than every id in `contacts` and depends
+    only on the data, not on its partitioning.
     """
-    names = (
-        rows.select(as_column(name).alias("full_name"))
-        .where((piece("full_name", 1) != "") & (piece("full_name", 2) != ""))
-        .groupBy(F.lower("full_name").alias("name_key"))
-        .agg(F.min("full_name").alias("full_name"))
+    key = F.lower("full_name").alias("name_key")
+    names = without_nulls(map_columns(rows, full_name=name)).groupBy(key).agg(
+        F.count("*").alias("mentions"), F.min("full_name").alias("full_name")
     )
-    known = contacts.select(F.lower("full_name").alias("name_key"))
+    existing = contacts.groupBy(key).agg(F.min("contact_id").alias("existing_id"))
+    first, last = piece("full_name", 1), piece("full_name", 2)
+    has_two_words = (first != "") & (last != "")
+    outcomes = {"found": F.isnotnull("existing_id"), CREATED: has_two_words}
     series = F.pmod(F.xxhash64("name_key"), F.lit(ID_SERIES))
     place = F.row_number().over(Window.partitionBy(series).orderBy("name_key")).cast("long")
     highest = F.greatest(contacts.agg(F.max("contact_id")).scalar(), F.lit(RESERVED_IDS))
+    new_id = highest + place * ID_SERIES + series
     return map_columns(
-        key_difference(names, known, "name_key"),
-        "full_name",
-        contact_id=highest + place * ID_SERIES + series,
-        first_name=piece("full_name", 1),
-        last_name=piece("full_name", 2),
+        names.join(existing, "name_key", "left"),
+        *names.columns,
+        first_name=first,
+        last_name=last,
+        outcome=first_label(outcomes, "failed"),
+        contact_id=F.coalesce("existing_id", F.when(has_two_words, new_id)),
     )
+
+
+def link_contacts(rows: DataFrame, matches: DataFrame, name: ColumnLike) -> DataFrame:
+    """Add the `contact_id` that `match_contacts` gave each row's `name`."""
+    keyed = rows.withColumn("name_key", F.lower(name))
+    return lookup(keyed, matches.select("name_key", "contact_id"), "name_key").drop("name_key")

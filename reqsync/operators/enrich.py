@@ -6,7 +6,7 @@ shows the conflict in review; a missing key leaves the row in place with nulls.
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reqsync.functions.classify import first_label
@@ -37,7 +37,7 @@ def apply_sites(rows: DataFrame, sites: Iterable[Site]) -> DataFrame:
     return override_when(add_constants(rows, {"project": None, "regional_area": None}), rules)
 
 
-def _annual_band():
+def _annual_band() -> Column:
     """Jobs are advertised from a band's minimum to its midpoint, not to its maximum."""
     return F.struct(
         "band_order",
@@ -81,7 +81,8 @@ def lookup_fallback(
 ) -> DataFrame:
     """Where `value` is null, take it from the first row of `table` that matches `key` alone."""
     first = table.groupBy(key).agg(F.min_by(value, order).alias("fallback"))
-    return lookup(rows, first, key).withColumn(value, F.coalesce(value, "fallback")).drop("fallback")
+    filled = lookup(rows, first, key).withColumn(value, F.coalesce(value, "fallback"))
+    return filled.drop("fallback")
 
 
 def price_by_grade_and_class(

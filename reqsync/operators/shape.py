@@ -84,7 +84,8 @@ def filter_days(rows: DataFrame, column: str, days: Iterable[date] | None) -> Da
 
 def list_days(rows: DataFrame, column: ColumnLike) -> list[date]:
     """The distinct dates in `column`. The calendar bounds their number, whatever the row count."""
-    return sorted(day for (day,) in without_nulls(rows.select(column).toDF("day")).distinct().collect())
+    days = without_nulls(map_columns(rows, day=column)).distinct()
+    return sorted(row.day for row in days.collect())
 
 
 def append_by_name(tables: Iterable[DataFrame]) -> DataFrame:

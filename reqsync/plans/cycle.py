@@ -81,7 +81,8 @@ class DailyCycle:
         done, through = map(self._journal.last_day, ("loaded", "published"))
         if done == through:
             return
-        decided = materialize(self._decide(self.batches().where(_within("run_date", done, through))))
+        published = self.batches().where(_within("run_date", done, through))
+        decided = materialize(self._decide(published))
         rejects, days = decided.where(F.isnotnull("reason")), list_days(decided, "run_date")
         run_together(
             decided.sparkSession,
@@ -131,4 +132,5 @@ class DailyCycle:
     def _first_loads(decided: DataFrame) -> DataFrame:
         job = F.struct(F.col("run_date").alias("load_date"), "job_name", "owner_id")
         loadable = decided.where(F.col("reason").isNull())
-        return loadable.groupBy("req_number").agg(F.min(job).alias("job")).select("req_number", "job.*")
+        earliest = loadable.groupBy("req_number").agg(F.min(job).alias("job"))
+        return earliest.select("req_number", "job.*")

@@ -59,29 +59,41 @@ class DailyRun:
         errors = {job: error for attempt in attempts for job, error in attempt.items()}
         return replace_table(self._report(errors), f"{self.output}/reports/{self.run_date}")
 
-    def _run_feed(self, feed: str, load: bool) -> dict[str, str]:
-        """Run the feed's jobs, and return the error of each that fails."""
-        errors = {}
-        for job in (job for job in self.settings if FEED_OF_JOB[job] == feed):
-            try:
-                self._run_job(job, load)
-            except Exception as error:
-                log.exception("job %s failed on %s", job, self.run_date)
-                errors[job] = f"{type(error).__name__}: {error}".splitlines()[0]
-        return errors
-
-    def _run_job(self, job: str, load: bool) -> None:
-        feed = FEED_OF_JOB[job]
-        self._once(f"fetch_{feed}", lambda: fetch_feed(self.files, feed, self._staging(feed)))
-        fetched = read_fetched(self.files.sparkSession, self._staging(feed))
+    def _run_feed(self, feed: str, load: bool) -> dict[str, str | None]:
+        """Fetch the feed, run its jobs, and return each job's error, if any."""
+        jobs = [job for job in self.settings if FEED_OF_JOB[job] == feed]
+        fetch = partial(fetch_feed, self.files, feed, self._staging(feed))
+        if error := self._attempt(f"fetch_{feed}", fetch):
+            return dict.fromkeys(jobs, error)
+        runs = (partial(self._run_job, job, load) for job in jobs)
+        return dict(zip(jobs, run_together(self.files.sparkSession, *runs)))
+
+    def _run_job(self, job: str, load: bool) -> str | None:
+        error = self._attempt(f"publish_{job}", partial(self._publish, job))
+        if error or not load or self.settings[job].crm is None:
+            return error
+        return self._attempt(f"load_{job}", partial(self._load, job))
+
+    def _attempt(self, step: str, action: Callable[[], object]) -> str | None:
+        """Do a step unless it is done already, and return its error, if any."""
+        if self._is_done(step):
+            return None
+        try:
+            action()
+        except Exception as error:
+            log.exception("%s failed for %s", step, self.run_date)
+            return f"{step}: {type(error).__name__}: {error}".splitlines()[0]
+        self._journal.mark(step, self.run_date)
+        return None
+
+    def _crm(self, fetched: Fetched) -> Crm:
         directory = self.lookups.require("crm_users", "crm_contacts")
-        crm = Crm(fetched.ledger, *directory, f"{self.output}/crm", self._contacts_lock)
-        self._once(f"publish_{job}", lambda: self._publish(job, fetched, crm))
-        if load and self.settings[job].crm is not None:
-            self._once(f"load_{job}", lambda: self._load(job, crm))
+        return Crm(fetched.ledger, *directory, f"{self.output}/crm", self._contacts_lock)
 
-    def _publish(self, job: str, fetched: Fetched, crm: Crm) -> None:
+    def _publish(self, job: str) -> None:
         feed, folder = FEED_OF_JOB[job], f"{self.output}/{job}"
+        fetched = read_fetched(self.files.sparkSession, self._staging(feed))
+        crm = self._crm(fetched)
         rows = map_columns(
             fetched.reconcilable, *EXPORTS[feed].columns, export_date=F.lit(self.run_date)
         )
@@ -89,16 +101,12 @@ class DailyRun:
         ledger = crm.ledger.select(LEDGER_KEY).union(loaded_since)
         prepare_job(job, rows, ledger, self.lookups, self.settings[job], folder, [self.run_date])
 
-    def _load(self, job: str, crm: Crm) -> None:
+    def _load(self, job: str) -> None:
         spark, feed = self.files.sparkSession, FEED_OF_JOB[job]
+        crm = self._crm(read_fetched(spark, self._staging(feed)))
         reviewed = read_review_files(spark, job, f"{self.output}/{job}", self.run_date)
         load_feed(feed, reviewed, crm, self.settings[job].crm, self.run_date)
 
-    def _once(self, step: str, action: Callable[[], object]) -> None:
-        if not self._is_done(step):
-            action()
-            self._journal.mark(step, self.run_date)
-
     def _is_done(self, step: str) -> bool:
         return self._journal.is_done(step, self.run_date)
 
@@ -109,7 +117,7 @@ class DailyRun:
     def _staging(self, feed: str) -> str:
         return f"{self.output}/staging/{self.run_date}/{feed}"
 
-    def _report(self, errors: Mapping[str, str]) -> DataFrame:
+    def _report(self, errors: Mapping[str, str | None]) -> DataFrame:
         spark = self.files.sparkSession
         counts = ", ".join(f"{name} long" for name in _FIGURES)
         schema = f"job string, status string, outcome string, error string, {counts}"
@@ -118,7 +126,7 @@ class DailyRun:
             status = "loaded" if self._is_done(f"load_{job}") else "published"
             state = spark.sql(
                 "SELECT :status AS status, :error AS error",
-                {"status": "failed" if job in errors else status, "error": errors.get(job)},
+                {"status": "failed" if errors[job] else status, "error": errors[job]},
             )
             parts += [rows.withColumn("job", F.lit(job)) for rows in (state, *self._figures(job))]
         return append_by_name(parts).groupBy("job", F.lit(self.run_date).alias("run_date")).agg(

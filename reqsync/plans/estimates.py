@@ -66,10 +66,10 @@ def pay_quantiles(reviewed: DataFrame) -> DataFrame:
     )
 
 
-def summarize_ledger(ledger: DataFrame, path: str) -> DataFrame:
+def summarize_ledger(ledger: DataFrame, output: str) -> DataFrame:
     """Store a Bloom filter of the ledger's numeric keys."""
     summary = build_key_filter(ledger_keys(ledger, "a"), "req_number", ledger.count())
-    return replace_table(summary, path)
+    return replace_table(summary, f"{output}/key_filter")
 
 
 def screen_keys(feed_a: DataFrame, ledger_summary: DataFrame) -> DataFrame:
@@ -96,7 +96,9 @@ def frequent_values(rows: DataFrame, fields: Sequence[str], share: float = 0.01)
     return (
         rows.agg(F.array(*summaries).alias("fields"))
         .select(F.inline("fields"))
-        .select("field_name", F.inline("top").alias("field_value", "estimated_rows"), "non_null_rows")
+        .select(
+            "field_name", F.inline("top").alias("field_value", "estimated_rows"), "non_null_rows"
+        )
         .where(F.col("field_value").isNotNull())
         .where(F.col("estimated_rows") >= F.col("non_null_rows") * cut)
     )

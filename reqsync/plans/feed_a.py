@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reqsync.functions.classify import OPEN, all_labels
+from reqsync.functions.classify import all_labels, is_open
 from reqsync.functions.keys import strict_number
 from reqsync.functions.names import alias_contains
 from reqsync.functions.numbers import range_midpoint
@@ -34,12 +34,13 @@ from reqsync.workspace import materialize, run_together
 
 def open_rows(feed: DataFrame) -> DataFrame:
     """The open requisitions, with their key as `req_number`; null if it is not a number."""
-    return with_req_number(feed.where(F.col("requisition_status") == OPEN), "a")
+    return with_req_number(feed.where(is_open("a")), "a")
 
 
 def unloaded_rows(feed: DataFrame, known: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The open requisitions with a `req_number` that `known` lacks."""
-    return new_records(open_rows(feed).where(F.isnotnull("req_number")), known, [*within, "req_number"])
+    keyed = open_rows(feed).where(F.isnotnull("req_number"))
+    return new_records(keyed, known, [*within, "req_number"])
 
 
 def faults() -> Column:
@@ -154,7 +155,7 @@ def quarantine(feed: DataFrame, output: str) -> DataFrame:
 
 
 def report_runs(
-    feed: DataFrame, ledger: DataFrame, path: str, pay_limits: Sequence[float] = PAY_LIMITS
+    feed: DataFrame, ledger: DataFrame, output: str, pay_limits: Sequence[float] = PAY_LIMITS
 ) -> DataFrame:
     """Store each export's outcome before rejects and exclusions, without preparing a batch."""
     unloaded = unloaded_rows(feed, ledger_keys(ledger, "a"))
@@ -167,4 +168,5 @@ def report_runs(
     )
     days = feed.groupBy("export_date").agg(F.count("*").alias("rows_read"))
     counts = days.join(pay, "export_date", "left").fillna(0)
-    return replace_table(counts.withColumn("outcome", run_outcome("new_rows", "pay_warnings")), path)
+    report = counts.withColumn("outcome", run_outcome("new_rows", "pay_warnings"))
+    return replace_table(report, f"{output}/run_report")

@@ -53,13 +53,12 @@ def _unloaded(
     feed: DataFrame, ledger: DataFrame, settings: FeedBSettings, pay_grade: Column, fte: Column
 ) -> DataFrame:
     """The recent open requisitions that the ledger lacks, with the cells that both jobs share."""
-    recent = filter_recent(
-        feed.where(classify.is_open_state()), "creation_date", "export_date", settings.look_back_days
-    )
-    keyed = with_req_number(recent, "b")
+    still_open = feed.where(classify.is_open("b"))
+    recent = filter_recent(still_open, "creation_date", "export_date", settings.look_back_days)
+    keyed = with_req_number(recent, "b").where(F.isnotnull("req_number"))
     manager = join_fields(["hiring_manager_first_name", "hiring_manager_last_name"], " ")
     cells = map_columns(
-        new_records(keyed.where(F.isnotnull("req_number")), ledger_keys(ledger, "b"), "req_number"),
+        new_records(keyed, ledger_keys(ledger, "b"), "req_number"),
         "recruiter", "business_unit", "position_number", "department_name", "creation_date",
         "salary_grade", "requisition_type",
         run_date="export_date",
@@ -102,7 +101,9 @@ def draft_feed_b(
     rows = filter_roster(rows, users, "roster_name", settings.roster_overrides).withColumns(
         {"job_owner": F.coalesce("owner.full_name", "short_name"), "coach": F.col("owner.coach")}
     )
-    rows = suppress_owner(rows, "short_name", settings.blanked_owners, ["job_owner", "coach"], BLANK)
+    rows = suppress_owner(
+        rows, "short_name", settings.blanked_owners, ["job_owner", "coach"], BLANK
+    )
     batch = price_by_grade(rows, bands).select("run_date", *BATCH_B_COLUMNS).distinct()
     return Draft("b", feed, batch, _keyless(feed), settings.row_cap)
 
@@ -123,7 +124,9 @@ def prepare_feed_b(
 
 def with_mapped_coaches(rows: DataFrame, coach_map: DataFrame) -> DataFrame:
     """The distinct rows, each once per line of the coach map that names its `job_owner`."""
-    return lookup_mapping(rows.drop("coach").distinct(), coach_map, "job_owner", "feed_name", "coach")
+    return lookup_mapping(
+        rows.drop("coach").distinct(), coach_map, "job_owner", "feed_name", "coach"
+    )
 
 
 def draft_retired_feed_b(
@@ -142,7 +145,9 @@ def draft_retired_feed_b(
     rows = _unloaded(allowed, ledger, settings, trailing_word("salary_grade", NO_GRADE), fte)
     rows = rows.withColumn("job_owner", owner)
     rows = suppress_owner(rows, "recruiter", settings.blanked_owners, ["job_owner"], None)
-    rows = resolve_employee(rows, employees, "job_owner", piece("job_owner", 1), piece("job_owner", 2))
+    rows = resolve_employee(
+        rows, employees, "job_owner", piece("job_owner", 1), piece("job_owner", 2)
+    )
     columns = ["run_date", *RETIRED_BATCH_B_COLUMNS]
     priced = lookup_band(rows, bands).select("*", "exact_band.*").select(*columns)
     batch = with_mapped_coaches(priced, coach_map).select(*columns)
@@ -221,7 +226,7 @@ def count_stages(
     tested = map_columns(
         feed, "export_date",
         req_number=lenient_number("requisition_number"),
-        is_open=classify.is_open_state(),
+        is_open=classify.is_open("b"),
         is_recent=classify.is_recent("creation_date", "export_date", look_back_days),
         has_comma=F.col("recruiter").contains(","),
     )

@@ -7,13 +7,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reqsync.functions.classify import OPEN_MARK, first_label, group_flag
+from reqsync.functions.classify import first_label, group_flag, is_open
 from reqsync.functions.names import strip_name_id
 from reqsync.functions.text import leading_code, recode
 from reqsync.functions.titles import coded_title, job_label
 from reqsync.layouts import BATCH_C_COLUMNS, FEED_C_COLUMNS
 from reqsync.operators.enrich import HOURLY_EXEMPT, price_by_grade_and_class
-from reqsync.operators.joins import lookup
+from reqsync.operators.joins import lookup, new_records
 from reqsync.operators.quality import check_unique, drop_conflicting, flag_conflicting
 from reqsync.operators.reconcile import ledger_keys, reconcile_contains
 from reqsync.operators.shape import (
@@ -22,6 +22,7 @@ from reqsync.operators.shape import (
     filter_days,
     filter_not_in,
     map_columns,
+    without_nulls,
 )
 from reqsync.plans.publish import Draft, Published, publish
 from reqsync.settings import FeedCSettings
@@ -42,7 +43,9 @@ def _manager_flag(settings: FeedCSettings) -> Column:
 
 def _count_duplicates(batch: DataFrame) -> DataFrame:
     checked = check_unique(batch, "client_req_number", BATCH_C_COLUMNS, ["run_date"])
-    return map_columns(checked, "run_date", warnings=F.col("distinct_rows") - F.col("distinct_keys"))
+    return map_columns(
+        checked, "run_date", warnings=F.col("distinct_rows") - F.col("distinct_keys")
+    )
 
 
 def draft_feed_c(
@@ -54,7 +57,7 @@ def draft_feed_c(
     """
     feed = bind_columns(feed, FEED_C_COLUMNS)
     is_ours = F.col("recruiter").isin(list(settings.recruiters))
-    taken = feed.where(F.col("job_requisition").contains(OPEN_MARK) & is_ours)
+    taken = feed.where(is_open("c") & is_ours)
     requisitions = materialize(taken.select("export_date", *REQUISITION_COLUMNS).distinct())
     verdicts = reconcile_contains(requisitions, ledger_keys(ledger, "c", KEY), KEY, ["export_date"])
     judged = materialize(lookup(requisitions, verdicts, ["export_date", KEY]))
@@ -74,7 +77,9 @@ def draft_feed_c(
         job_class_id=leading_code("job_class"),
     ).withColumn("hiring_manager", _manager_flag(settings))
     priced = price_by_grade_and_class(cells, bands, settings.non_exempt_classes)
-    kept = drop_conflicting(priced, ["run_date", "client_req_number"], F.col("flsa") == HOURLY_EXEMPT)
+    kept = drop_conflicting(
+        priced, ["run_date", "client_req_number"], F.col("flsa") == HOURLY_EXEMPT
+    )
     batch = add_constants(kept, asdict(settings.stamps)).select("run_date", *BATCH_C_COLUMNS)
 
     reasons = {"no_key": F.col(KEY).isNull(), "shadowed_key": F.col("verdict") == "shadowed"}
@@ -102,6 +107,29 @@ def prepare_feed_c(
     return publish(draft_feed_c(feed, ledger, bands, settings), output, run_dates)
 
 
+def unlisted_recruiters(
+    feed: DataFrame, ledger: DataFrame, users: DataFrame, settings: FeedCSettings
+) -> DataFrame:
+    """The recruiters named like an active user whom the hand-kept list lacks.
+
+    The job passes over their open, unloaded requisitions without a word, so they are counted here.
+    """
+    others = filter_not_in(feed.where(is_open("c")), "recruiter", settings.recruiters)
+    missed = (
+        new_records(without_nulls(others, KEY), ledger_keys(ledger, "c", KEY), KEY)
+        .groupBy("recruiter")
+        .agg(
+            F.count_distinct(KEY).alias("missed_requisitions"),
+            F.max("export_date").alias("last_export"),
+        )
+    )
+    staff = users.where("is_active").groupBy(F.lower("full_name").alias("name_key")).agg(
+        F.min("user_id").alias("user_id")
+    )
+    named = missed.withColumn("name_key", F.lower(strip_name_id("recruiter")))
+    return lookup(named, staff, "name_key", "inner").drop("name_key")
+
+
 def price_requisitions(feed: DataFrame, bands: DataFrame, settings: FeedCSettings) -> DataFrame:
     """Each distinct requisition, grade and class with its annual pay and overtime class."""
     graded = map_columns(feed, KEY, "compensation_grade", job_class_id=leading_code("job_class"))

@@ -5,7 +5,7 @@
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reqsync.functions.dates import parse_timestamp
@@ -39,9 +39,9 @@ class Fetched:
         return new_records(self.export, self.report.where(F.col("verdict") != OK), "folder")
 
 
-def stage_scan(scan: Scan, path: str) -> Scan:
+def stage_scan(scan: Scan, staging: str, table: str) -> Scan:
     """Decode once into a table that replaces earlier content and also lists the refused files."""
-    return Scan(replace_table(scan.rows, path))
+    return Scan(replace_table(scan.rows, f"{staging}/{table}"))
 
 
 def fetch_feed(
@@ -58,14 +58,13 @@ def fetch_feed(
     """
     inbox = files.where(in_inbox(feed))
 
-    def stage(role, layout, table):
-        chosen = newest_files(inbox.where(role))
-        return lambda: stage_scan(scan_files(chosen, layout), f"{staging}/{table}")
+    def stage(role: Column, layout: Layout, table: str) -> Scan:
+        return stage_scan(scan_files(newest_files(inbox.where(role)), layout), staging, table)
 
     exports, ledgers = run_together(
         files.sparkSession,
-        stage(is_export([feed]), export_layout or EXPORTS[feed], "export"),
-        stage(is_ledger(), ledger_layout, "ledger"),
+        lambda: stage(is_export([feed]), export_layout or EXPORTS[feed], "export"),
+        lambda: stage(is_ledger(), ledger_layout, "ledger"),
     )
     verdicts = append_by_name(
         scan.files.select("folder", F.lit(role).alias("file_role"), "verdict", "record_count")
@@ -94,7 +93,7 @@ def check_exports(files: DataFrame) -> DataFrame:
 
 def snapshot_directory(files: DataFrame, output: str) -> DataFrame:
     """Store each folder's distinct active users, and list the pages that are broken."""
-    users = stage_scan(scan_directory(files), f"{output}/pages").records.where("is_active")
+    users = stage_scan(scan_directory(files), output, "pages").records.where("is_active")
     columns = ("folder", "user_id", "full_name", "first_name", "last_name", "coach")
     return replace_table(users.select(*columns).distinct(), f"{output}/active_users")
 
@@ -111,8 +110,9 @@ def stage_typed_feed_b(feed: DataFrame, staging: str) -> DataFrame:
         {name: parse(source) for name, (parse, source) in coercions.items()}
     )
     lost = [F.isnull(name) & F.isnotnull(source) for name, (_, source) in coercions.items()]
+    manager_names = ["hiring_manager_first_name", "hiring_manager_last_name"]
     derived = {
-        "hiring_manager": join_fields(["hiring_manager_first_name", "hiring_manager_last_name"], " "),
+        "hiring_manager": join_fields(manager_names, " "),
         "req_status": join_fields(["current_phase", "current_state"], " - "),
         "bad_cells": sum(is_lost.cast("int") for is_lost in lost),
     }

@@ -5,18 +5,20 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reqsync.functions.classify import OPEN, first_label, is_open_state
-from reqsync.functions.keys import lenient_number, prefix_key, strict_number
+from reqsync.functions.classify import OPEN, first_label, is_open
+from reqsync.functions.keys import KEY_RULES, lenient_number, prefix_key, strict_number
+from reqsync.layouts import KEY_COLUMNS
 from reqsync.operators.graphs import chain_roots
-from reqsync.operators.joins import flag_keys, key_difference, lookup
+from reqsync.operators.joins import distinct_keys, flag_keys, key_difference, lookup
 from reqsync.operators.reconcile import (
     LEDGER_KEY,
     ledger_keys,
     overlap_counts,
+    reconcile_contains,
     split_numeric_keys,
     with_req_number,
 )
-from reqsync.operators.shape import append_by_name, map_columns
+from reqsync.operators.shape import append_by_name, map_columns, without_nulls
 from reqsync.settings import LOOK_BACK_DAYS
 from reqsync.sinks.tables import replace_table
 from reqsync.workspace import materialize
@@ -37,8 +39,8 @@ def set_aside_keys(ledger: DataFrame, output: str) -> DataFrame:
     """Store the jobs whose key is not a number, and return the stored counts before and after."""
     _, set_aside = split_numeric_keys(ledger)
     stored = replace_table(set_aside, f"{output}/set_aside")
-    before, removed = F.count("*"), stored.agg(F.count("*")).scalar()
-    counts = ledger.agg(before.alias("ledger_rows")).withColumns(
+    removed = stored.agg(F.count("*")).scalar()
+    counts = ledger.agg(F.count("*").alias("ledger_rows")).withColumns(
         {"set_aside_rows": removed, "numeric_rows": F.col("ledger_rows") - removed}
     )
     return replace_table(counts, f"{output}/counts")
@@ -73,6 +75,13 @@ def overlap(feeds: Mapping[str, DataFrame], ledger: DataFrame) -> DataFrame:
     return append_by_name(map(of_feed, feeds))
 
 
+def contained_ids(feed_c: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Whether each of feed C's ids is known, new or shadowed, over all its exports."""
+    key = KEY_COLUMNS["c"]
+    ids = materialize(distinct_keys(feed_c, key))
+    return reconcile_contains(ids, ledger_keys(ledger, "c", key), key)
+
+
 def backlog_age(
     feed_b: DataFrame, ledger: DataFrame, look_back_days: int = LOOK_BACK_DAYS
 ) -> DataFrame:
@@ -83,7 +92,9 @@ def backlog_age(
     rows = with_req_number(feed_b, "b")
     last_listed = rows.groupBy("req_number").agg(F.max("export_date").alias("export_date"))
     unloaded = key_difference(last_listed, ledger_keys(ledger, "b"), "req_number")
-    backlog = lookup(rows.where(is_open_state()), unloaded, ["req_number", "export_date"], "left_semi")
+    backlog = lookup(
+        rows.where(is_open("b")), unloaded, ["req_number", "export_date"], "left_semi"
+    )
     today = feed_b.agg(F.max("export_date")).scalar()
     age = F.col("age")
     bands = {
@@ -100,10 +111,31 @@ def backlog_age(
     )
 
 
+def load_delays(feeds: Mapping[str, DataFrame], ledger: DataFrame) -> DataFrame:
+    """Per feed, how many days after it was first listed as open each requisition was loaded.
+
+    `days_to_load` is 0 for one that was loaded by then, and null for one that still waits.
+    """
+
+    def of_feed(name: str) -> DataFrame:
+        rows = without_nulls(_feed_keys(name, feeds[name].where(is_open(name))))
+        listed = rows.groupBy("req_key").agg(F.min("export_date").alias("listed"))
+        loaded = ledger.groupBy(KEY_RULES[name].of_ledger(LEDGER_KEY).alias("req_key")).agg(
+            F.min("loaded_at").cast("date").alias("loaded")
+        )
+        delay = F.datediff("loaded", F.least("listed", "loaded"))
+        return map_columns(
+            listed.join(loaded, "req_key", "left"), feed=F.lit(name), days_to_load=delay
+        )
+
+    delays = append_by_name(map(of_feed, feeds))
+    return delays.groupBy("feed", "days_to_load").agg(F.count("*").alias("requisitions"))
+
+
 def double_loads(ledger: DataFrame) -> DataFrame:
     """The requisitions with several jobs, also under different spellings of their key."""
-    is_text = F.col("feed") == "c"
-    key = F.when(is_text, prefix_key(LEDGER_KEY)).otherwise(lenient_number(LEDGER_KEY).cast("string"))
+    number = lenient_number(LEDGER_KEY).cast("string")
+    key = F.when(F.col("feed") == "c", prefix_key(LEDGER_KEY)).otherwise(number)
     return (
         ledger.withColumn("req_key", key)
         .where(F.col("feed").isNotNull() & (F.col("req_key") != ""))
@@ -120,7 +152,7 @@ def double_loads(ledger: DataFrame) -> DataFrame:
 
 def stale_jobs(ledger: DataFrame, feed_a: DataFrame) -> DataFrame:
     """The open jobs whose requisition was no longer open when the client last listed it."""
-    last_open = F.max(F.when(F.col("requisition_status") == OPEN, F.col("export_date")))
+    last_open = F.max(F.when(is_open("a"), F.col("export_date")))
     latest_then_least = F.struct(
         -F.unix_date("export_date"), F.isnull("requisition_status"), "requisition_status"
     )

@@ -7,6 +7,7 @@ with a reason while the rest go on, and running a load again adds nothing.
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from datetime import date
+from functools import partial
 from threading import Lock
 
 from pyspark.sql import Column, DataFrame
@@ -22,7 +23,13 @@ from reqsync.operators.contacts import link_contacts
 from reqsync.operators.joins import flag_keys
 from reqsync.operators.reconcile import LEDGER_KEY, flag_known, ledger_keys
 from reqsync.operators.resolve import SURNAME_TOKENS, resolve_user
-from reqsync.operators.shape import add_constants, build_payload, fill_defaults, map_columns
+from reqsync.operators.shape import (
+    add_constants,
+    append_by_name,
+    build_payload,
+    fill_defaults,
+    map_columns,
+)
 from reqsync.settings import CrmAccount
 from reqsync.sinks import loader
 from reqsync.sinks.contact_book import ContactBook
@@ -123,6 +130,30 @@ def job_records(feed: str, lines: DataFrame, account: CrmAccount) -> DataFrame:
     return stamped.select(*RECORD_FIELDS[feed])
 
 
+def decide_load(feed: str, batches: DataFrame, known: DataFrame, users: DataFrame) -> DataFrame:
+    """Each distinct line of the feed's batches with its ids and `outcome`. Nothing is loaded."""
+    lines = loader.collapse_copies(batches.where(F.col("feed") == feed), REVIEW_CELLS)
+    lines = materialize(lines.withColumn("req_number", KEY_RULES[feed].of_feed(LEDGER_KEY)))
+    lines = loader.flag_conflicts(lines, ["req_number"])
+    lines = flag_keys(lines, known, "req_number", "in_ledger")
+    people = {"owner_id": "record_owner"} | ({"coach_id": "coach"} if feed == "b" else {})
+    lines = resolve_user(lines, users, SURNAME_TOKENS[feed], **people)
+    checks = {"no_name": F.isnull("job_name"), "no_owner": F.isnull("owner_id")}
+    return loader.decide(lines, "req_number", checks)
+
+
+def preflight(batches: DataFrame, ledger: DataFrame, users: DataFrame) -> DataFrame:
+    """The lines of all feeds that a load would reject, while there is time to correct them."""
+
+    def rejects(feed: str) -> DataFrame:
+        decided = decide_load(feed, batches, ledger_keys(ledger, feed), users)
+        lines = loader.rejected(decided).withColumn("feed", F.lit(feed))
+        return lines.select("feed", *REVIEW_CELLS, "copies", "reason")
+
+    per_feed = run_together(batches.sparkSession, *(partial(rejects, feed) for feed in KEY_RULES))
+    return append_by_name(per_feed)
+
+
 def load_feed(
     feed: str, batches: DataFrame, crm: Crm, account: CrmAccount, run_date: date | None = None
 ) -> Loaded:
@@ -133,24 +164,16 @@ def load_feed(
     stop anywhere and be run again.
     """
     spark = batches.sparkSession
-    rows = batches.where(F.col("feed") == feed)
     if run_date is not None:
-        rows = rows.where(F.col("run_date") == run_date)
-    key = KEY_RULES[feed].of_feed(LEDGER_KEY)
-    lines = materialize(loader.collapse_copies(rows, REVIEW_CELLS).withColumn("req_number", key))
-
+        batches = batches.where(F.col("run_date") == run_date)
     known = ledger_keys(crm.ledger, feed).union(crm.loaded_keys(feed))
-    lines = flag_keys(loader.flag_conflicts(lines, ["req_number"]), known, "req_number", "in_ledger")
-    people = {"owner_id": "record_owner"} | ({"coach_id": "coach"} if feed == "b" else {})
-    lines = resolve_user(lines, crm.users, SURNAME_TOKENS[feed], **people)
-    checks = {"no_name": F.col("job_name").isNull(), "no_owner": F.col("owner_id").isNull()}
-    decided = materialize(loader.decide(lines, "req_number", checks))
+    decided = materialize(decide_load(feed, batches, known, crm.users))
 
     def insert_jobs() -> DataFrame:
         accepted = loader.accepted(decided)
         with crm.contacts_lock:
-            crm.contact_book.add_missing(accepted, MANAGER_CELLS[feed])
-        linked = link_contacts(accepted, crm.contact_book.read(), MANAGER_CELLS[feed])
+            matches = crm.contact_book.get_or_create(accepted, MANAGER_CELLS[feed])
+        linked = link_contacts(accepted, matches, MANAGER_CELLS[feed])
         records = job_records(feed, linked, account)
         loader.load_records(records, crm.jobs_path(feed), ["req_number"])
         return read_stored(spark, crm.jobs_path(feed), records.schema)

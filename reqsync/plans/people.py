@@ -9,7 +9,7 @@ from reqsync.functions.classify import OPEN, first_label
 from reqsync.functions.names import before_comma, first_two_words, folded
 from reqsync.functions.text import empty_to_null, piece, trailing_word
 from reqsync.operators import resolve
-from reqsync.operators.contacts import contact_ids
+from reqsync.operators.contacts import CREATED
 from reqsync.operators.graphs import connected_components, subtree_totals
 from reqsync.operators.joins import distinct_keys, key_difference, lookup
 from reqsync.operators.ranking import first_matches
@@ -77,6 +77,7 @@ def coach_loads(feed_b: DataFrame, coach_map: DataFrame) -> DataFrame:
     ).distinct()
     pairs = coach_map.groupBy("feed_name", "coach").agg(F.count("*").alias("copies"))
     lines = coach_map.groupBy("feed_name").agg(F.count("*").alias("lines"))
+    multiplied = F.when(F.col("lines") > 1, F.col("copies")).otherwise(0)
     return (
         lookup(assignments, lookup(pairs, lines, "feed_name", "inner"), "feed_name")
         .groupBy("coach")
@@ -84,31 +85,21 @@ def coach_loads(feed_b: DataFrame, coach_map: DataFrame) -> DataFrame:
             F.sum(F.coalesce("copies", F.lit(1))).alias("mapped_rows"),
             F.count_distinct("requisition_number").alias("requisitions"),
             F.count_distinct("feed_name").alias("recruiters"),
-            F.sum(F.when(F.col("lines") > 1, F.col("copies")).otherwise(0)).alias("multiplied_rows"),
+            F.sum(multiplied).alias("multiplied_rows"),
         )
     )
 
 
 def get_or_create_contacts(reviewed: DataFrame, book: ContactBook) -> DataFrame:
     """Add the missing hiring managers to `book`, and say for each name what became of it."""
-    names = materialize(
-        map_columns(reviewed, name=manager_name())
-        .dropna()
-        .groupBy(F.lower("name").alias("name_key"))
-        .agg(F.count("*").alias("mentions"), F.min("name").alias("name"))
-    )
-    book.add_missing(names, "name")
-    existing = contact_ids(book.snapshot).toDF("name_key", "existing_id")
-    created = contact_ids(book.created()).toDF("name_key", "new_id")
-    is_new = F.col("existing_id").isNull() & F.col("new_id").isNotNull()
+    is_new = F.col("outcome") == CREATED
     return map_columns(
-        names.join(existing, "name_key", "left").join(created, "name_key", "left"),
-        "name_key", "mentions",
-        outcome=first_label({"found": F.col("existing_id").isNotNull(), "created": is_new}, "failed"),
-        existing_id="existing_id",
+        book.get_or_create(reviewed, manager_name()),
+        "name_key", "mentions", "outcome",
+        existing_id=F.when(~is_new, F.col("contact_id")),
         new_first=F.when(is_new, piece("name_key", 1)),
         new_last=F.when(is_new, piece("name_key", 2)),
-        contact_id=F.coalesce("existing_id", "new_id"),
+        contact_id="contact_id",
     )
 
 
@@ -171,8 +162,10 @@ def owner_problems(ledger: DataFrame, users: DataFrame) -> DataFrame:
 
 def coach_teams(users: DataFrame, ledger: DataFrame) -> DataFrame:
     """Each user's team, at any depth of the coaching hierarchy, and its open jobs."""
-    ids = users.groupBy(F.lower("full_name").alias("name_key")).agg(F.min("user_id").alias("parent"))
-    jobs = ledger.where(F.col("job_status") == OPEN).groupBy(F.col("owner_id").alias("node")).count()
+    name_key = F.lower("full_name").alias("name_key")
+    ids = users.groupBy(name_key).agg(F.min("user_id").alias("parent"))
+    open_jobs = ledger.where(F.col("job_status") == OPEN)
+    jobs = open_jobs.groupBy(F.col("owner_id").alias("node")).count()
     coached = lookup(map_columns(users, node="user_id", name_key=F.lower("coach")), ids, "name_key")
     nodes = map_columns(
         coached.join(jobs, "node", "left"),
@@ -207,13 +200,13 @@ def contact_survivors(contacts: DataFrame) -> DataFrame:
     )
 
 
-def merge_contacts(contacts: DataFrame, ledger: DataFrame, ledger_copy: str) -> DataFrame:
+def merge_contacts(contacts: DataFrame, ledger: DataFrame, output: str) -> DataFrame:
     """Write a ledger whose jobs point to the survivors, and describe each contact's group."""
     survivors = materialize(contact_survivors(contacts))
     repointed = lookup(ledger, survivors, "contact_id").withColumn(
         "contact_id", F.coalesce("survivor_id", "contact_id")
     )
-    merged = replace_table(repointed.select(*ledger.columns), ledger_copy)
+    merged = replace_table(repointed.select(*ledger.columns), f"{output}/ledger")
     jobs = merged.groupBy(F.col("contact_id").alias("survivor_id")).agg(
         F.count("*").alias("group_jobs")
     )

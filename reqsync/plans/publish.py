@@ -113,7 +113,8 @@ def _run_report(days: Sequence[date], figures: Sequence[DataFrame]) -> DataFrame
         *(F.sum(count).alias(count) for count in RUN_COUNTS),
         F.bool_or("is_blocked").alias("is_blocked"),
     )
-    outcome = F.when(F.col("is_blocked"), "blocked").otherwise(run_outcome("batch_rows", "warnings"))
+    unless_blocked = run_outcome("batch_rows", "warnings")
+    outcome = F.when(F.col("is_blocked"), "blocked").otherwise(unless_blocked)
     return map_columns(totals, "run_date", *RUN_COUNTS, outcome=outcome)
 
 
@@ -143,7 +144,9 @@ def read_review_files(
         files = files.where(F.col("run_date") == run_date)
     layout = replace(layouts.REVIEW_FILE, formats=(file_format,), required=("client_req_number",))
     rows = scan_files(files, layout).records_or_fail
-    return map_columns(rows, "run_date", *layouts.REVIEW_CELLS, feed=F.lit(layouts.FEED_OF_JOB[job]))
+    return map_columns(
+        rows, "run_date", *layouts.REVIEW_CELLS, feed=F.lit(layouts.FEED_OF_JOB[job])
+    )
 
 
 def publish_revisions(reviewed: DataFrame, store: ReviewStore) -> None:
@@ -154,8 +157,8 @@ def publish_revisions(reviewed: DataFrame, store: ReviewStore) -> None:
         revision = reviewed.where(F.col("revision") > revision).agg(F.min("revision")).first()[0]
 
 
-def publish_within_cap(rows: DataFrame, store: ReviewStore, row_cap: int, report: str) -> DataFrame:
+def publish_within_cap(rows: DataFrame, store: ReviewStore, row_cap: int, output: str) -> DataFrame:
     """Publish the batches of up to `row_cap` rows, and store each batch's size and `is_blocked`."""
-    sizes = replace_table(check_row_cap(rows, row_cap, ["batch_id"]), report)
+    sizes = replace_table(check_row_cap(rows, row_cap, ["batch_id"]), f"{output}/batch_sizes")
     store.publish(new_records(rows, sizes.where("is_blocked"), "batch_id"))
     return sizes

@@ -89,7 +89,9 @@ def pay_by_location(feed_a: DataFrame) -> DataFrame:
     """The advertised pay of the distinct offers in each area and state."""
     offers = feed_a.select("job_req_id", "job_location", "salary_range").distinct()
     return (
-        map_columns(offers, place=parse_location("job_location"), pay=range_midpoint("salary_range"))
+        map_columns(
+            offers, place=parse_location("job_location"), pay=range_midpoint("salary_range")
+        )
         .groupBy("place.regional_area", "place.state_area")
         .agg(
             F.count("*").alias("offers"),

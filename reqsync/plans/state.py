@@ -32,7 +32,9 @@ class RequisitionState:
 
     def merge(self, delivery: DataFrame, name: str) -> None:
         """Insert the new keys and update the others. Rows without one are set aside by `name`."""
-        rows = with_req_number(delivery.select("requisition_number", *DELIVERY_COLUMNS, *_FIELDS), "b")
+        rows = with_req_number(
+            delivery.select("requisition_number", *DELIVERY_COLUMNS, *_FIELDS), "b"
+        )
         has_key = F.col("req_number").isNotNull()
         arrived = map_columns(
             rows.where(has_key), "req_number", "received_at", *_FIELDS,
@@ -50,7 +52,9 @@ class RequisitionState:
         run_together(
             delivery.sparkSession,
             lambda: self._table.upsert(merged),
-            lambda: replace_table(rows.where(~has_key), f"{self._output}/set_aside/delivery={name}"),
+            lambda: replace_table(
+                rows.where(~has_key), f"{self._output}/set_aside/delivery={name}"
+            ),
         )
 
     def read(self) -> DataFrame:

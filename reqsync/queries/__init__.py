@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reqsync.layouts import KEY_COLUMNS
 from reqsync.settings import read_settings
-from reqsync.sources.tables import read_table
+from reqsync.sources.tables import read_tables
 
 _HERE = Path(__file__).parent
 
@@ -19,7 +19,8 @@ SETTINGS = read_settings(_HERE / "settings.toml")
 
 
 def read_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {feed: read_table(spark, data_dir, f"feed_{feed}") for feed in KEY_COLUMNS}
+    tables = read_tables(spark, data_dir, *(f"feed_{feed}" for feed in KEY_COLUMNS))
+    return dict(zip(KEY_COLUMNS, tables))
 
 
 def expected_sql() -> dict[str, str]:

@@ -19,7 +19,9 @@ TRAINING_CUTOFF = date(2024, 11, 18)
 
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct requisitions and recruiters per export and to date, from stored daily sketches."""
-    summaries = estimates.summarize_exports(read_feeds(spark, data_dir), scratch_path(spark, "days"))
+    summaries = estimates.summarize_exports(
+        read_feeds(spark, data_dir), scratch_path(spark, "days")
+    )
     return estimates.distinct_to_date(summaries)
 
 

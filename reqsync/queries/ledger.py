@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reqsync.layouts import KEY_COLUMNS
-from reqsync.operators.reconcile import LEDGER_KEY, ledger_keys, probe_keys, reconcile_contains
+from reqsync.operators.reconcile import LEDGER_KEY, probe_keys
 from reqsync.plans import ledger as audits
 from reqsync.queries import read_feeds
 from reqsync.sources.tables import read_table, read_tables
@@ -29,8 +29,7 @@ def feed_ledger_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_contained_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each feed C id is known, new, or shadowed by a longer id that contains it."""
-    feed, ledger = read_tables(spark, data_dir, "feed_c", "job_ledger")
-    return reconcile_contains(feed, ledger_keys(ledger, "c", KEY_COLUMNS["c"]), KEY_COLUMNS["c"])
+    return audits.contained_ids(*read_tables(spark, data_dir, "feed_c", "job_ledger"))
 
 
 def probe_reviewed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +46,12 @@ def unloaded_backlog_age(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.backlog_age(*read_tables(spark, data_dir, "feed_b", "job_ledger"))
 
 
+def days_to_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each feed's open requisitions wait before they reach the CRM."""
+    feeds, ledger = read_feeds(spark, data_dir), read_table(spark, data_dir, "job_ledger")
+    return audits.load_delays(feeds, ledger)
+
+
 def double_loaded_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requisitions that were loaded more than once."""
     return audits.double_loads(read_table(spark, data_dir, "job_ledger"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reqsync.operators.joins import lookup
 from reqsync.operators.ranking import latest_revisions
 from reqsync.operators.shape import map_columns
-from reqsync.plans.load import BulkLoad, Crm, job_payloads, load_feed
+from reqsync.plans.load import BulkLoad, Crm, job_payloads, load_feed, preflight
 from reqsync.queries import SETTINGS
 from reqsync.sinks.delivery import FolderWriter, deliver
 from reqsync.sources.tables import read_table, read_tables
@@ -23,7 +23,9 @@ def _load(spark: SparkSession, data_dir: str, feed: str) -> tuple[DataFrame, Crm
 
 def _name_new_contacts(jobs: DataFrame, crm: Crm) -> DataFrame:
     """Show a contact that the load created by its name, in `new_contact`, instead of its id."""
-    created = map_columns(crm.contact_book.created(), "contact_id", new_contact=F.lower("full_name"))
+    created = map_columns(
+        crm.contact_book.created(), "contact_id", new_contact=F.lower("full_name")
+    )
     existing_id = F.when(F.col("new_contact").isNull(), F.col("contact_id"))
     return lookup(jobs, created, "contact_id").withColumn("contact_id", existing_id)
 
@@ -53,6 +55,14 @@ def load_feed_c(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def preflight_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reviewed lines that the next load would reject, and why."""
+    reviewed, *snapshots = read_tables(spark, data_dir, "reviewed_rows", "job_ledger", "crm_users")
+    return preflight(latest_revisions(reviewed), *snapshots).select(
+        "feed", "client_req_number", "job_name", "record_owner", "copies", "reason"
+    )
+
+
 def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per feed and outcome of a bulk load that stops after its first feed and resumes."""
     reviewed, ledger = read_tables(spark, data_dir, "reviewed_rows", "job_ledger")
@@ -66,7 +76,7 @@ def deliver_job_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     output = full_path(spark, scratch_path(spark, "delivery"))
     reviewed = latest_revisions(read_table(spark, data_dir, "reviewed_rows"))
     writer = FolderWriter(f"{output}/payloads", required=("client_req_number", "job_name"))
-    receipts = deliver(job_payloads(reviewed, SETTINGS["b"].crm), writer, f"{output}/receipts")
+    receipts = deliver(job_payloads(reviewed, SETTINGS["b"].crm), writer, output)
     return map_columns(
         receipts.withColumn("members", F.map_values(F.from_json("payload", "map<string,string>"))),
         "batch_id", "client_req_number", "record_variant", "payload",

@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from reqsync.operators.shape import append_by_name
 from reqsync.plans import people
 from reqsync.plans.feed_b import assign_owners
+from reqsync.plans.feed_c import unlisted_recruiters
+from reqsync.queries import SETTINGS
 from reqsync.sinks.contact_book import ContactBook
 from reqsync.sources.tables import read_table, read_tables, sql_lookup
 from reqsync.workspace import scratch_path
@@ -30,6 +32,12 @@ def screen_recruiter_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     return people.screen_roster(feed, users, ROSTER_OVERRIDES)
 
 
+def unlisted_recruiters_feed_c(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The firm's people whose feed C requisitions are missed because its list lacks them."""
+    tables = read_tables(spark, data_dir, "feed_c", "job_ledger", "crm_users")
+    return unlisted_recruiters(*tables, SETTINGS["c"])
+
+
 def resolve_owner_and_coach(spark: SparkSession, data_dir: str) -> DataFrame:
     """The owner and coach of every feed B row."""
     feed, users = read_tables(spark, data_dir, "feed_b", "crm_users")

@@ -12,7 +12,7 @@ from reqsync.plans.prepare import read_lookups
 from reqsync.plans.publish import Published
 from reqsync.queries import SETTINGS
 from reqsync.sources.tables import read_table, read_tables
-from reqsync.workspace import scratch_path
+from reqsync.workspace import run_together, scratch_path
 
 
 def _main_columns(published: Published, *columns: str) -> DataFrame:
@@ -65,13 +65,14 @@ def prepare_feed_c(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_current_with_retired(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requisitions and fields on which feed B's current and retired jobs differ."""
-    feed, ledger, users, employees, coach_map, bands = read_tables(
-        spark, data_dir, "feed_b", "job_ledger", "crm_users", "employees", "coach_map", "pay_bands_b"
-    )
-    return feed_b.compare_jobs(
-        feed_b.draft_feed_b(feed, ledger, users, bands, SETTINGS["b"]),
-        feed_b.draft_retired_feed_b(feed, ledger, employees, coach_map, bands, SETTINGS["b0"]),
+    feed, ledger, users = read_tables(spark, data_dir, "feed_b", "job_ledger", "crm_users")
+    *sheets, bands = read_tables(spark, data_dir, "employees", "coach_map", "pay_bands_b")
+    drafts = run_together(
+        spark,
+        lambda: feed_b.draft_feed_b(feed, ledger, users, bands, SETTINGS["b"]),
+        lambda: feed_b.draft_retired_feed_b(feed, ledger, *sheets, bands, SETTINGS["b0"]),
     )
+    return feed_b.compare_jobs(*drafts)
 
 
 def daily_cycle_feed_a(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +99,9 @@ def daily_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_feed_a(spark: SparkSession, data_dir: str) -> DataFrame:
     """The malformed rows of feed A, each with all its faults."""
-    faulty = feed_a.quarantine(read_table(spark, data_dir, "feed_a"), scratch_path(spark, "checked"))
+    faulty = feed_a.quarantine(
+        read_table(spark, data_dir, "feed_a"), scratch_path(spark, "checked")
+    )
     return faulty.select(
         "export_date", "job_req_id", "job_location", "salary_range", "recruiter", "reasons"
     )

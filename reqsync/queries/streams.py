@@ -17,7 +17,7 @@ def stream_intake_new_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     job = RequisitionIntake(
         spark, scratch_path(spark, "intake"), lambda: read_table(spark, data_dir, "job_ledger")
     )
-    return replay(read_table(spark, data_dir, "feed_a").select(*job.COLUMNS), "received_at", job)
+    return replay(read_table(spark, data_dir, "feed_a"), "received_at", job)
 
 
 def stream_inbox_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def stream_create_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     reviewed, contacts = read_tables(spark, data_dir, "reviewed_rows", "crm_contacts")
     job = ContactIntake(spark, scratch_path(spark, "contact-intake"), contacts)
     return map_columns(
-        replay(reviewed.select(*job.COLUMNS), "saved_at", job),
+        replay(reviewed, "saved_at", job),
         name_key=F.lower("full_name"),
         first_name=F.lower("first_name"),
         last_name=F.lower("last_name"),
@@ -42,16 +42,16 @@ def stream_create_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_export_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per feed B export and business unit, late rows included."""
     job = ExportCounts(spark, scratch_path(spark, "export-counts"))
-    return replay(read_table(spark, data_dir, "feed_b").select(*job.COLUMNS), "received_at", job)
+    return replay(read_table(spark, data_dir, "feed_b"), "received_at", job)
 
 
 def stream_latest_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest revision of every review batch, with its pre-load checks."""
     job = LatestBatches(spark, scratch_path(spark, "latest-batches"))
-    return replay(read_table(spark, data_dir, "reviewed_rows").select(*job.COLUMNS), "saved_at", job)
+    return replay(read_table(spark, data_dir, "reviewed_rows"), "saved_at", job)
 
 
 def stream_collapse_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current row of every feed C requisition, kept while applications arrive."""
     job = CurrentRequisitions(spark, scratch_path(spark, "current-requisitions"))
-    return replay(read_table(spark, data_dir, "feed_c").select(*job.COLUMNS), "received_at", job)
+    return replay(read_table(spark, data_dir, "feed_c"), "received_at", job)

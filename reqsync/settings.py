@@ -103,4 +103,6 @@ def _with_parts(values: dict) -> dict:
         "crm": lambda table: CrmAccount(**table),
         "sites": lambda tables: tuple(Site(**table) for table in tables),
     }
-    return values | {name: build(values[name]) for name, build in builders.items() if name in values}
+    return values | {
+        name: build(values[name]) for name, build in builders.items() if name in values
+    }

@@ -3,10 +3,12 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reqsync.functions.text import ColumnLike
-from reqsync.operators.contacts import missing_contacts
+from reqsync.operators.contacts import CREATED, match_contacts
 from reqsync.sinks.tables import append_rows, read_stored
+from reqsync.workspace import materialize
 
 CONTACT_COLUMNS = ("contact_id", "full_name", "first_name", "last_name")
 
@@ -25,6 +27,8 @@ class ContactBook:
     def read(self) -> DataFrame:
         return self.snapshot.select(*CONTACT_COLUMNS).union(self.created())
 
-    def add_missing(self, rows: DataFrame, name: ColumnLike) -> None:
-        """Create the contacts that the names in `rows` lack. Doing it again creates nothing."""
-        append_rows(missing_contacts(rows, self.read(), name), self.path)
+    def get_or_create(self, rows: DataFrame, name: ColumnLike) -> DataFrame:
+        """Store the contacts that the names in `rows` lack, and return every name's match."""
+        matches = materialize(match_contacts(rows, self.read(), name))
+        append_rows(matches.where(F.col("outcome") == CREATED).select(*CONTACT_COLUMNS), self.path)
+        return matches

@@ -18,7 +18,7 @@ from reqsync.task_files import create_file, ship_with_tasks
 PayloadWriter = Callable[[Sequence[tuple[str, str]]], Sequence[str | None]]
 
 
-def deliver(rows: DataFrame, writer: PayloadWriter, receipts_path: str) -> DataFrame:
+def deliver(rows: DataFrame, writer: PayloadWriter, output: str) -> DataFrame:
     """Pass every row's `payload` to `writer` on the executors, and return the stored receipts.
 
     A refusal is recorded in `refusal` and affects no other row. An exception fails the task, which
@@ -28,12 +28,16 @@ def deliver(rows: DataFrame, writer: PayloadWriter, receipts_path: str) -> DataF
     keyed = rows.withColumn("delivery_key", F.sha2("payload", 256))
     schema = StructType(list(keyed.schema)).add("refusal", "string")
     answered = keyed.mapInArrow(partial(_hand_over, writer), schema)
-    return replace_table(answered.withColumn("delivered", F.col("refusal").isNull()), receipts_path)
+    receipts = answered.withColumn("delivered", F.isnull("refusal"))
+    return replace_table(receipts, f"{output}/receipts")
 
 
-def _hand_over(writer: PayloadWriter, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _hand_over(
+    writer: PayloadWriter, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        refusals = writer(list(zip(batch["delivery_key"].to_pylist(), batch["payload"].to_pylist())))
+        keys, payloads = batch["delivery_key"].to_pylist(), batch["payload"].to_pylist()
+        refusals = writer(list(zip(keys, payloads)))
         yield batch.append_column("refusal", pa.array(refusals, pa.string()))
 
 
@@ -55,7 +59,8 @@ class FolderWriter:
             if refusal is None
         ).encode()
         if content:
-            with create_file(f"{self.folder}/{hashlib.sha256(content).hexdigest()}.jsonl") as stream:
+            name = hashlib.sha256(content).hexdigest()
+            with create_file(f"{self.folder}/{name}.jsonl") as stream:
                 stream.write(content)
         return refusals
 

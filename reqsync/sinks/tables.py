@@ -16,6 +16,9 @@ from reqsync.workspace import exists, list_names
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
+# Matches every name but those of Spark's `part-` files and hidden markers.
+_NOT_TABLE_FILES = "{[!p_.],p[!a],pa[!r],par[!t],part[!-]}*"
+
 
 def _writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
     """Rebalancing merges small partitions into few files and splits a large one among tasks."""
@@ -37,7 +40,12 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
-    """Make `rows` the table's content, and return the table."""
+    """Make `rows` the table's content, and return the table.
+
+    A folder that holds anything but a table is refused, so a wrong path costs nobody their files.
+    """
+    if foreign := list_names(rows.sparkSession, path, _NOT_TABLE_FILES):
+        raise FileExistsError(f"{path} is not a table: it holds {foreign[0]}")
     _writer(rows, ()).mode("overwrite").parquet(path)
     return read_stored(rows.sparkSession, path, rows.schema)
 
@@ -100,7 +108,8 @@ class KeyedTable:
             return False
         rows = rows.select(*self.schema.names)
         if live and version % self.full_every == 0:
-            rows = self._newest(self._history(live).union(rows.withColumn("version", F.lit(version))))
+            changes = rows.withColumn("version", F.lit(version))
+            rows = self._newest(self._history(live).union(changes))
         replace_table(rows, self._folder(version))
         return True
 
@@ -115,7 +124,7 @@ class KeyedTable:
         return f"{self.path}/version={version}"
 
     def _live_versions(self) -> list[int]:
-        names = [name for name in list_names(self.spark, self.path) if name.startswith("version=")]
+        names = list_names(self.spark, self.path, "version=*")
         live = []
         for version in sorted((int(name.partition("=")[2]) for name in names), reverse=True):
             if is_complete(self.spark, self._folder(version)):

@@ -45,7 +45,9 @@ def csv_rows(files: DataFrame, layout: Layout) -> DataFrame:
     filled = F.array_remove(F.slice("lines", layout.banner_rows + 1, below_banner), "")
     return (
         files.select(*described, lines.alias("lines"))
-        .withColumns({"problem": F.when(~is_whole, "unreadable"), "lines": F.when(is_whole, filled)})
+        .withColumns(
+            {"problem": F.when(~is_whole, "unreadable"), "lines": F.when(is_whole, filled)}
+        )
         .select(
             *described, "problem",
             _cells(F.get("lines", 0)).alias("header"),

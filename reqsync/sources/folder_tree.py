@@ -1,9 +1,9 @@
 """A folder tree as a table of files.
 
 Jobs take dropped files as rows of `file_id`, `folder`, `file_name` and `modified_at`, with either
-the content in `file_bytes` or a `path` to it. Spark's own binary source does not fit: it hides
-empty files, so an older export would silently stand in for an empty one, and it reads every
-version although only the newest is wanted.
+the content in `file_bytes` or a `path` to it. Spark's own binary source does not fit a
+fetch: it hides empty files, so an older export would silently stand in for an empty one, and it
+reads every version although only the newest is wanted.
 """
 
 from collections.abc import Iterator
@@ -12,7 +12,7 @@ from functools import partial
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
@@ -32,19 +32,35 @@ _ENTRY_SCHEMA = "relative string, is_file boolean, modified_at timestamp_ntz"
 def list_files(spark: SparkSession, root: str, depth: int = SHARED_DEPTH) -> DataFrame:
     """A snapshot of all files under `root`, listed by the executors. No content is read."""
     root = full_path(spark, root)
-    entries = spark.sql("SELECT '' AS relative, false AS is_file, NULL::timestamp_ntz AS modified_at")
+    entries = spark.range(1, numPartitions=1).selectExpr(
+        "'' AS relative", "false AS is_file", "NULL::timestamp_ntz AS modified_at"
+    )
     for _ in range(depth):
         entries = spread(entries.mapInArrow(partial(_expand_folders, root, False), _ENTRY_SCHEMA))
     entries = entries.mapInArrow(partial(_expand_folders, root, True), _ENTRY_SCHEMA)
-    return materialize(
-        entries.where("is_file").select(
-            F.xxhash64("relative").alias("file_id"),
-            F.regexp_extract("relative", r"(?s)\A/(.*)/", 1).alias("folder"),
-            F.substring_index("relative", "/", -1).alias("file_name"),
-            "modified_at",
-            F.concat(F.lit(root), "relative").alias("path"),
-        )
+    path = F.concat(F.lit(root), "relative").alias("path")
+    return materialize(entries.where("is_file").select(*_identity(), "modified_at", path))
+
+
+def stream_files(spark: SparkSession, root: str, name_glob: str = "*") -> DataFrame:
+    """The files that land under `root`, each path once. Spark passes over empty ones."""
+    root = full_path(spark, root)
+    landed = (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length long, content binary")
+        .options(recursiveFileLookup=True, pathGlobFilter=name_glob, maxFileAge="36500d")
+        .load(root)
+        .withColumn("relative", F.substr("path", F.lit(len(root) + 1)))
     )
+    return landed.select(*_identity(), F.col("content").alias("file_bytes"))
+
+
+def _identity() -> list[Column]:
+    return [
+        F.xxhash64("relative").alias("file_id"),
+        F.regexp_extract("relative", r"(?s)\A/(.*)/", 1).alias("folder"),
+        F.substring_index("relative", "/", -1).alias("file_name"),
+    ]
 
 
 def with_content(files: DataFrame) -> DataFrame:

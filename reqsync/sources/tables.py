@@ -1,6 +1,7 @@
 """Tables that Spark reads natively."""
 
 from collections.abc import Mapping
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reqsync.layouts import UTF_8
+from reqsync.workspace import run_together
 
 # Without the second option, the reader swallows a NUL character that stands before a quote.
 _DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -18,7 +20,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, name) for name in names]
+    return run_together(spark, *(partial(read_table, spark, data_dir, name) for name in names))
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

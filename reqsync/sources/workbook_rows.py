@@ -35,7 +35,9 @@ _RECORD_SCHEMA = pa.schema(
 )
 
 _CHUNK_BYTES = 2**16
-_DAMAGE = (BadZipFile, zlib.error, EOFError, ParseError, LookupError, ValueError, RuntimeError, OSError)
+_DAMAGE = (
+    BadZipFile, zlib.error, EOFError, ParseError, LookupError, ValueError, RuntimeError, OSError
+)
 _ESCAPED_CHARACTER = re.compile("_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
 
 
@@ -71,7 +73,9 @@ def _as_batches(described: pa.RecordBatch, files: list[_Workbook]) -> Iterator[p
     for field, values in zip(_FILE_SCHEMA, zip(*files)):
         described = described.append_column(field, pa.array(values, field.type))
     no_record = (None,) * len(_RECORD_SCHEMA)
-    rows = [(at, *record) for at, file in enumerate(files) for record in file.records or [no_record]]
+    rows = [
+        (at, *record) for at, file in enumerate(files) for record in file.records or [no_record]
+    ]
     for start in range(0, len(rows), BATCH_ROWS):
         sources, *columns = zip(*rows[start : start + BATCH_ROWS])
         batch = described.take(list(sources))
@@ -134,7 +138,9 @@ def _string(item: Element) -> str:
         text = item[0].text or ""
     else:
         text = "".join(run.findtext("{*}t", "") for run in (item, *item.iterfind("{*}r")))
-    return _ESCAPED_CHARACTER.sub(lambda code: chr(int(code[1], 16)), text) if "_x" in text else text
+    if "_x" in text:
+        return _ESCAPED_CHARACTER.sub(lambda code: chr(int(code[1], 16)), text)
+    return text
 
 
 def _column_index(letters: str) -> int:

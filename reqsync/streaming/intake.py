@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reqsync.functions.classify import OPEN
+from reqsync.functions.classify import is_open
 from reqsync.functions.keys import strict_number
 from reqsync.functions.titles import job_label
 from reqsync.layouts import EXPORTS
@@ -32,9 +32,9 @@ class RequisitionIntake(StreamJob):
     `read_ledger` is called for every micro-batch, so jobs loaded by others count as well.
     """
 
-    COLUMNS = (
-        "job_req_id", "external_title", "requisition_status", "recruiter", "export_date",
-        "received_at",
+    input_schema = (
+        "job_req_id string, external_title string, requisition_status string, recruiter string,"
+        " export_date date, received_at timestamp_ntz"
     )
     _JOBS = "req_number long, export_date date, job_name string, recruiter string"
 
@@ -68,44 +68,44 @@ class RequisitionIntake(StreamJob):
 class ContactIntake(StreamJob):
     """Creates a contact for each hiring manager in reviewed rows who has none yet."""
 
-    COLUMNS = ("feed", "contact", "hiring_manager", "saved_at")
+    input_schema = "feed string, contact string, hiring_manager string"
 
     def __init__(self, spark: SparkSession, output: str, contacts: DataFrame):
         super().__init__(spark, output)
         self._book = ContactBook(contacts, f"{output}/contacts")
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return map_columns(stream, manager=manager_name())
-
     def write(self, rows: DataFrame, batch_no: int) -> None:
-        self._book.add_missing(rows, "manager")
+        self._book.get_or_create(rows, manager_name())
 
     def read(self) -> DataFrame:
         return self._book.created()
 
 
 class ExportFileIntake(StreamJob):
-    """Stages the records of every feed A export that lands, and keeps totals per inbox."""
+    """Stages the records of every feed A export that lands, and keeps totals per inbox.
+
+    The stream is one of file rows or, for a folder tree, `folder_tree.stream_files`.
+    """
 
+    input_schema = "file_id long, folder string, file_name string, file_bytes binary"
     _LAYOUT = replace(EXPORTS["a"], required=("job_req_id", "requisition_status"))
+    _TOTALS = (
+        "folder string, export_files long, refused_files long, record_count long, open_keys long"
+    )
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self._totals = self.keyed_table(
-            "totals",
-            ["folder"],
-            "folder string, export_files long, refused_files long, record_count long, open_keys long",
-        )
+        self._totals = self.keyed_table("totals", ["folder"], self._TOTALS)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.where(is_export(["a"]))
 
     def write(self, rows: DataFrame, batch_no: int) -> None:
-        path = f"{self.output}/staging/batch_no={batch_no}"
-        arrived = stage_scan(scan_files(rows, self._LAYOUT), path).rows
+        scan = scan_files(rows, self._LAYOUT)
+        arrived = stage_scan(scan, f"{self.output}/staging", f"batch_no={batch_no}").rows
         is_ok = F.col("verdict") == OK
         is_first = F.coalesce("record_no", F.lit(1)) == 1
-        open_key = F.when(is_ok & (F.col("requisition_status") == OPEN), F.col("job_req_id"))
+        open_key = F.when(is_ok & is_open("a"), F.col("job_req_id"))
         totals = keep_keys(self.staged().rows, arrived, "folder").groupBy("folder").agg(
             F.count_if(is_first).alias("export_files"),
             F.count_if(~is_ok).alias("refused_files"),

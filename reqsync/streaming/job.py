@@ -11,11 +11,6 @@ from pyspark.sql.types import StructType
 from reqsync.sinks.tables import KeyedTable
 
 
-def read_deliveries(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
-    """The Parquet files that land in `inbox`, as a stream with a declared schema."""
-    return spark.readStream.schema(schema).parquet(inbox)
-
-
 class StreamJob(ABC):
     """A job that keeps its tables and its progress under `output`.
 
@@ -23,12 +18,17 @@ class StreamJob(ABC):
     No job sets a watermark: a row counts however late it comes.
     """
 
+    input_schema: str
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
         self.output = output
 
+    def read_inbox(self, inbox: str) -> DataFrame:
+        """The Parquet files that land in `inbox`, as a stream with the job's declared schema."""
+        return self.spark.readStream.schema(self.input_schema).parquet(inbox)
+
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream
 

@@ -3,24 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reqsync.functions.classify import OPEN_MARK, is_open_state
-from reqsync.operators.shape import append_by_name, map_columns
+from reqsync.functions.classify import is_open
+from reqsync.operators.shape import append_by_name, map_columns, without_nulls
 from reqsync.settings import ROW_CAP
 from reqsync.streaming.job import StreamJob
 
 
 class _Monitor(StreamJob):
-    """Keeps a table of `SCHEMA` with one row per `KEYS`, from a stream that has `COLUMNS`."""
-
-    COLUMNS: tuple[str, ...]
-    KEYS: tuple[str, ...]
-    SCHEMA: str
+    """Keeps a table of `table_schema` with one row per `keys`."""
 
+    keys: tuple[str, ...]
+    table_schema: str
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.table = self.keyed_table("current", self.KEYS, self.SCHEMA)
+        self.table = self.keyed_table("current", self.keys, self.table_schema)
 
     def write(self, rows: DataFrame, batch_no: int) -> None:
         if not self.table.upsert(rows, batch_no):
@@ -34,17 +32,20 @@ class _Monitor(StreamJob):
 class ExportCounts(_Monitor):
     """Totals per feed B export and business unit, which late rows keep correcting."""
 
-    COLUMNS = ("export_date", "business_unit", "current_phase", "current_state", "received_at")
-    KEYS = ("export_date", "business_unit")
-    SCHEMA = (
+    input_schema = (
+        "export_date date, business_unit string, current_phase string, current_state string,"
+        " received_at timestamp_ntz"
+    )
+    keys = ("export_date", "business_unit")
+    table_schema = (
         "export_date date, business_unit string, row_count long, open_rows long, late_rows long,"
         " last_received_at timestamp_ntz"
     )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.groupBy(*self.KEYS).agg(
+        return stream.groupBy(*self.keys).agg(
             F.count("*").alias("row_count"),
-            F.count_if(is_open_state()).alias("open_rows"),
+            F.count_if(is_open("b")).alias("open_rows"),
             F.count_if(F.col("received_at").cast("date") > F.col("export_date")).alias("late_rows"),
             F.max("received_at").alias("last_received_at"),
         )
@@ -53,9 +54,12 @@ class ExportCounts(_Monitor):
 class LatestBatches(_Monitor):
     """The pre-load checks of each review batch's newest revision, in whatever order rows come."""
 
-    COLUMNS = ("batch_id", "revision", "saved_at", "client_req_number", "record_owner")
-    KEYS = ("batch_id",)
-    SCHEMA = (
+    input_schema = (
+        "batch_id long, revision int, saved_at timestamp_ntz, client_req_number string,"
+        " record_owner string"
+    )
+    keys = ("batch_id",)
+    table_schema = (
         "batch_id long, revision int, saved_at timestamp_ntz, row_count long, keyless_rows long,"
         " ownerless_rows long, over_cap boolean"
     )
@@ -93,21 +97,23 @@ class CurrentRequisitions(_Monitor):
     requisition is spread over all partitions instead of forming one set.
     """
 
-    COLUMNS = ("job_requisition_id", "job_requisition", "candidate_id", "export_date", "received_at")
-    KEYS = ("job_requisition_id",)
-    SCHEMA = (
+    input_schema = (
+        "job_requisition_id string, job_requisition string, candidate_id string, export_date date"
+    )
+    keys = ("job_requisition_id",)
+    table_schema = (
         "job_requisition_id string, first_export date, last_export date, is_open boolean,"
         " source_rows long, candidates long"
     )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        is_open = F.coalesce(F.col("job_requisition").contains(OPEN_MARK), F.lit(False))
         listings = map_columns(
-            stream.dropna(subset=list(self.KEYS)), *self.KEYS, "export_date", is_open=is_open
+            without_nulls(stream, *self.keys), *self.keys, "export_date",
+            is_open=F.coalesce(is_open("c"), F.lit(False)),
         )
-        first_applications = stream.select(*self.KEYS, "candidate_id").dropna().dropDuplicates()
+        first_applications = without_nulls(stream.select(*self.keys, "candidate_id")).distinct()
         last_open = F.max(F.when(F.col("is_open"), F.col("export_date")))
-        return append_by_name([listings, first_applications]).groupBy(*self.KEYS).agg(
+        return append_by_name([listings, first_applications]).groupBy(*self.keys).agg(
             F.min("export_date").alias("first_export"),
             F.max("export_date").alias("last_export"),
             last_open.eqNullSafe(F.max("export_date")).alias("is_open"),

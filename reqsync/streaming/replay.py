@@ -4,21 +4,25 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reqsync.sinks.tables import append_rows
-from reqsync.streaming.job import StreamJob, read_deliveries
+from reqsync.streaming.job import StreamJob
 
 DELIVERIES = 3
 
 
-def split_by_arrival(table: DataFrame, arrived: str, count: int = DELIVERIES) -> Iterator[DataFrame]:
-    """All rows, in `count` equal spans of the `arrived` time. Equal times stay together."""
-    first, last = table.agg(F.min(arrived), F.max(arrived)).first()
+def split_by_arrival(
+    table: DataFrame, arrived: str, count: int = DELIVERIES
+) -> Iterator[DataFrame]:
+    """All rows, in `count` deliveries of about equal size. Equal times stay together."""
+    shares = [delivery / count for delivery in range(1, count + 1)]
+    ends = table.agg(F.percentile_approx(arrived, shares, 100).cast("array<string>")).first()[0]
     remaining = table
-    for span in range(1, count if first is not None else 1):
-        end = F.lit(str(first + (last - first) * span / count)).cast(table.schema[arrived].dataType)
+    for text in (ends or [])[:-1]:
+        end = F.lit(text).cast(table.schema[arrived].dataType)
         yield remaining.where(F.col(arrived) <= end)
-        remaining = table.where((F.col(arrived) > end) | F.col(arrived).isNull())
+        remaining = table.where((F.col(arrived) > end) | F.isnull(arrived))
     yield remaining
 
 
@@ -29,6 +33,6 @@ def replay(table: DataFrame, arrived: str, job: StreamJob, count: int = DELIVERI
     """
     inbox = f"{job.output}/inbox"
     for delivery in split_by_arrival(table, arrived, count):
-        append_rows(delivery, inbox)
-        job.catch_up(read_deliveries(job.spark, inbox, table.schema))
+        append_rows(delivery.to(StructType.fromDDL(job.input_schema)), inbox)
+        job.catch_up(job.read_inbox(inbox))
     return job.read()

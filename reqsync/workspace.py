@@ -32,12 +32,10 @@ def full_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Names directly inside `folder`; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The names in `folder` that match a glob `pattern`; none if the folder does not exist."""
+    file_system, location = _locate(spark, f"{folder}/{pattern}")
+    return [status.getPath().getName() for status in file_system.globStatus(location) or ()]
 
 
 def touch(spark: SparkSession, path: str) -> None:

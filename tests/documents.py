@@ -33,7 +33,10 @@ class File(NamedTuple):
 
 
 def file_table(spark: SparkSession, *files: File) -> DataFrame:
-    schema = "file_id long, folder string, file_name string, file_bytes binary, modified_at timestamp_ntz"
+    schema = (
+        "file_id long, folder string, file_name string, file_bytes binary,"
+        " modified_at timestamp_ntz"
+    )
     return table(spark, schema, [(at, *file) for at, file in enumerate(files)])
 
 
@@ -111,7 +114,9 @@ def read_workbook_bytes(content: bytes, tab: str | None = None) -> dict[int, lis
     links = find("xl/_rels/workbook.xml.rels", "Relationship")
     targets = {link.getAttribute("Id"): "xl/" + link.getAttribute("Target") for link in links}
     has_strings = "xl/sharedStrings.xml" in archive.namelist()
-    strings = [text(item, "t") for item in find("xl/sharedStrings.xml", "si")] if has_strings else []
+    strings = [
+        text(item, "t") for item in find("xl/sharedStrings.xml", "si")
+    ] if has_strings else []
     rows: dict[int, list] = {}
     for cell in find(targets[tabs[0].getAttribute("r:id")], "c") if tabs else ():
         letters, number = re.fullmatch(r"(\D+)(\d+)", cell.getAttribute("r")).groups()
@@ -134,4 +139,6 @@ def export_bytes(feed: str, *rows: dict) -> bytes:
 
 
 def ledger_bytes(*keys: str) -> bytes:
-    return csv_bytes([["Job Name", "Client Req Number"], *(["Café", key] for key in keys)], "latin-1")
+    return csv_bytes(
+        [["Job Name", "Client Req Number"], *(["Café", key] for key in keys)], "latin-1"
+    )

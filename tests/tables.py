@@ -55,7 +55,9 @@ def column(spark: SparkSession, schema: str, values) -> DataFrame:
 
 def feed(spark: SparkSession, name: str, *rows: dict) -> DataFrame:
     layout = EXPORTS[name]
-    types = [f"{c} {'timestamp_ntz' if c in layout.timestamps else 'string'}" for c in layout.columns]
+    types = [
+        f"{c} {'timestamp_ntz' if c in layout.timestamps else 'string'}" for c in layout.columns
+    ]
     filled = [{"export_date": MONDAY} | USUAL_CELLS[name] | row for row in rows]
     timed = [{"received_at": datetime.combine(row["export_date"], time(6))} | row for row in filled]
     return table(spark, ", ".join([*types, "export_date date, received_at timestamp_ntz"]), timed)
@@ -72,8 +74,8 @@ def reviewed(spark: SparkSession, *rows: dict) -> DataFrame:
         "record_owner": "Ada Vale",
     }
     cells = ", ".join(f"{cell} string" for cell in REVIEW_CELLS)
-    schema = f"batch_id long, revision int, feed string, run_date date, saved_at timestamp_ntz, {cells}"
-    return table(spark, schema, [usual | row for row in rows])
+    batch = "batch_id long, revision int, feed string, run_date date, saved_at timestamp_ntz"
+    return table(spark, f"{batch}, {cells}", [usual | row for row in rows])
 
 
 def ledger(spark: SparkSession, *keys: str | None) -> DataFrame:
@@ -105,7 +107,9 @@ def contacts(spark: SparkSession, *names: str) -> DataFrame:
 def annual_bands(spark: SparkSession, *bands: tuple) -> DataFrame:
     """Each band is its grade, minimum and midpoint."""
     schema = "band_order long, sg string, min_pay decimal(12,2), mid_pay decimal(12,2)"
-    rows = [(at, sg, *(pay and Decimal(pay) for pay in pays)) for at, (sg, *pays) in enumerate(bands)]
+    rows = [
+        (at, sg, *(pay and Decimal(pay) for pay in pays)) for at, (sg, *pays) in enumerate(bands)
+    ]
     return table(spark, schema, rows)
 
 

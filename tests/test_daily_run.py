@@ -48,7 +48,9 @@ def options(spark, tmp_path, output) -> dict[str, str]:
     for name, rows in stored.items():
         rows.write.parquet(f"{tmp_path}/data/{name}.parquet")
     (tmp_path / "settings").write_text(SETTINGS)
-    return {name: str(tmp_path / name) for name in ("store", "data", "settings")} | {"output": output}
+    return {
+        name: str(tmp_path / name) for name in ("store", "data", "settings")
+    } | {"output": output}
 
 
 def run(command: str, options: dict[str, str], *names: str) -> int:
@@ -64,7 +66,7 @@ def test_two_days_with_an_edit_a_failure_and_a_restart(spark, options, output):
         report("2024-11-04", "status", "batch_rows", "error"),
         [
             ("a", "published", 2, None), ("b", "published", 1, None),
-            ("c", "failed", 0, "LookupError: missing lookup tables: pay_bands_c"),
+            ("c", "failed", 0, "publish_c: LookupError: missing lookup tables: pay_bands_c"),
         ],
     )
 
@@ -94,12 +96,17 @@ def test_prepare_and_load_as_separate_commands(spark, options, output):
 
 
 @pytest.mark.parametrize(
-    "command, source, table",
-    [("fetch c", "store", "export"), ("inboxes", "store", "batches"), ("cycle", "data", "jobs")],
+    "command, source, table, rows",
+    [
+        ("fetch c", "store", "export", 2),
+        ("inboxes", "store", "batches", 2),
+        ("watch", "store", "staging", 3),
+        ("cycle", "data", "jobs", 2),
+    ],
 )
-def test_single_commands(spark, options, output, command, source, table):
+def test_single_commands(spark, options, output, command, source, table, rows):
     assert run(command, options, source, "output") == 0
-    assert spark.read.parquet(f"{output}/{table}").count() == 2
+    assert spark.read.parquet(f"{output}/{table}").count() == rows
 
 
 def test_queries_can_be_listed_and_saved(spark, options, output, capsys):

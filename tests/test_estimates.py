@@ -37,7 +37,9 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
 
 
 def test_later_totals_need_only_the_stored_summaries(spark, output):
-    estimates.summarize_exports({"a": feed(spark, "a", {"job_req_id": "1"}, {"job_req_id": ""}, {})}, output)
+    estimates.summarize_exports(
+        {"a": feed(spark, "a", {"job_req_id": "1"}, {"job_req_id": ""}, {})}, output
+    )
     tuesday = feed(spark, "a", *({"job_req_id": key, "export_date": TUESDAY} for key in "122"))
     totals = estimates.distinct_to_date(estimates.summarize_exports({"a": tuesday}, output))
     assert_same_rows(totals, [("a", MONDAY, 3, 2, 2, 1), ("a", TUESDAY, 3, 2, 3, 1)])
@@ -60,7 +62,7 @@ def test_the_ledger_summary_is_small_and_never_calls_a_loaded_key_new(spark, out
     count = 200_000
     ledger = spark.range(count).select((F.col("id") * 2).cast("string").alias("client_req_number"))
     summary = estimates.summarize_ledger(ledger, output)
-    assert sum(path.stat().st_size for path in Path(output).iterdir()) < 3 * count
+    assert sum(path.stat().st_size for path in Path(output).rglob("*")) < 3 * count
     export = spark.range(2 * count).select(F.col("id").cast("string").alias("job_req_id"))
     screened = estimates.screen_keys(export, summary).where("surely_new")
     assert screened.where("req_number % 2 = 0").isEmpty()
@@ -86,17 +88,25 @@ def test_frequent_values_are_found_among_many_rare_ones(spark):
 
 
 def test_the_overtime_model_beats_the_default_and_serves_later_exports(spark, data_dir, output):
-    learned = overtime.learn_overtime_class(read_table(spark, data_dir, "feed_b"), TRAINING_CUTOFF, output)
+    learned = overtime.learn_overtime_class(
+        read_table(spark, data_dir, "feed_b"), TRAINING_CUTOFF, output
+    )
     held_out = learned.predictions.where("NOT is_training AND known_exempt IS NOT NULL").collect()
     accuracy = sum(row.predicted_exempt == row.known_exempt for row in held_out) / len(held_out)
     assert accuracy == learned.report.first().accuracy >= 0.85
-    unseen = feed(spark, "b", {"requisition_number": "1", "requisition_title": None, "grade_code": "?"})
-    scored = overtime.predict_exempt(PipelineModel.load(f"{output}/model"), overtime.requisitions(unseen))
+    unseen = feed(
+        spark, "b", {"requisition_number": "1", "requisition_title": None, "grade_code": "?"}
+    )
+    scored = overtime.predict_exempt(
+        PipelineModel.load(f"{output}/model"), overtime.requisitions(unseen)
+    )
     assert 0 <= scored.first().exempt_probability <= 1
 
 
 def test_the_pay_model_halves_the_error_and_serves_later_exports(spark, data_dir, output):
-    report = pay.learn_pay(read_table(spark, data_dir, "feed_a"), TRAINING_CUTOFF, output).report.first()
+    report = pay.learn_pay(
+        read_table(spark, data_dir, "feed_a"), TRAINING_CUTOFF, output
+    ).report.first()
     assert report.mean_error <= report.mean_error_of_median / 2
     unseen = feed(spark, "a", {"job_req_id": "1", "external_title": None, "job_region": "Moon"})
     scored = pay.predict_pay(PipelineModel.load(f"{output}/model"), pay.requisitions(unseen))
@@ -109,14 +119,18 @@ def test_models_answer_with_little_or_nothing_to_learn_from(spark, output):
     for cutoff, is_exempt, estimate in ((MONDAY, False, 180_000), (TUESDAY, True, 90_000)):
         classes = overtime.learn_overtime_class(exempt, cutoff, f"{output}/overtime").predictions
         assert values(classes, "predicted_exempt") == [is_exempt]
-        assert round(pay.learn_pay(priced, cutoff, f"{output}/pay").predictions.first().estimated_pay) == estimate
+        assert round(
+            pay.learn_pay(priced, cutoff, f"{output}/pay").predictions.first().estimated_pay
+        ) == estimate
 
 
 def made_up_staff(rng: random.Random):
-    """Made-up users, and the true user and the kind of each name typed for them or for strangers."""
+    """Made-up users, and typed names of theirs and of strangers with the true user and kind."""
 
     def word(syllables: int) -> str:
-        return "".join(rng.choice("bdfgklmnprstvz") + rng.choice("aeiou") for _ in range(syllables)).title()
+        return "".join(
+            rng.choice("bdfgklmnprstvz") + rng.choice("aeiou") for _ in range(syllables)
+        ).title()
 
     common_given_names = [word(3) for _ in range(25)]
     people = [(rng.choice(common_given_names) if n >= 20 else word(4), word(4)) for n in range(400)]
@@ -128,7 +142,9 @@ def made_up_staff(rng: random.Random):
             "nickname": f"{given[:3]} {surname}",
             "typo": f"{given} {surname[:at]}x{surname[at + 1 :]}",
         }
-        kind, name = ("former", f"{given} {word(4)}") if user_id < 20 else rng.choice([*variants.items()])
+        kind, name = ("former", f"{given} {word(4)}") if user_id < 20 else rng.choice(
+            [*variants.items()]
+        )
         typed |= {f"{given} {surname}": (user_id, "exact"), name: (user_id, kind)}
     return [(n, " ".join(name), *name, True, None) for n, name in enumerate(people)], typed
 

@@ -38,7 +38,9 @@ def test_chain_roots(spark, parents):
     parents = parents | {5000: 5001}
     paths = [walk(parents, node) for node, parent in parents.items() if parent is not None]
     expected = [
-        (path[0], path[-1], len(path) - 1) if parents.get(path[-1]) is None else (path[0], None, None)
+        (path[0], path[-1], len(path) - 1) if parents.get(path[-1]) is None else (
+            path[0], None, None
+        )
         for path in paths
     ]
     assert_same_rows(chain_roots(table(spark, "node long, parent long", parents.items())), expected)

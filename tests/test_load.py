@@ -27,7 +27,9 @@ def stop(*_):
 
 @pytest.fixture
 def crm(spark, output):
-    return Crm(ledger(spark, "009"), tables.users(spark), tables.contacts(spark, "Hal Moor"), output)
+    return Crm(
+        ledger(spark, "009"), tables.users(spark), tables.contacts(spark, "Hal Moor"), output
+    )
 
 
 def test_every_row_is_accounted_for_and_a_second_run_adds_nothing(spark, crm):
@@ -45,7 +47,9 @@ def test_every_row_is_accounted_for_and_a_second_run_adds_nothing(spark, crm):
     (new_id,) = values(crm.contact_book.created(), "contact_id")
     assert len(loaded.jobs.columns) == 15
     assert_same_rows(
-        loaded.jobs.select("req_number", "owner_id", "contact_id", "salary_high", "account_id", "coach_id"),
+        loaded.jobs.select(
+            "req_number", "owner_id", "contact_id", "salary_high", "account_id", "coach_id"
+        ),
         [(1, 1, new_id, 79250, "ACC", 2), (2, 1, 1, None, "ACC", 2)],
     )
     assert dict(loaded.counts.collect()) == {
@@ -53,7 +57,9 @@ def test_every_row_is_accounted_for_and_a_second_run_adds_nothing(spark, crm):
     }
     again = load_feed("a", rows, crm, ACCOUNT)
     assert (again.jobs.count(), crm.contact_book.created().count()) == (2, 1)
-    assert values(again.rejects, "reason") == ["conflict", "conflict", "no_key", "no_name", "no_owner"]
+    assert values(again.rejects, "reason") == [
+        "conflict", "conflict", "no_key", "no_name", "no_owner"
+    ]
     assert dict(again.counts.collect())["known"] == 5
 
 
@@ -67,8 +73,13 @@ def test_one_day_of_feed_b_loads_in_two_variants(spark, crm):
     jobs = load_feed("b", rows, crm, ACCOUNT, MONDAY).jobs
     assert len(jobs.columns) == 22
     assert_same_rows(
-        jobs.select("req_number", "coach_id", "budgeted_start_date", "project", "flsa", "record_type_id"),
-        [(1, 2, date(2024, 3, 5), " ", "Non-Exempt", "RT_1"), (2, None, date(1901, 1, 1), "North", None, "RT_2")],
+        jobs.select(
+            "req_number", "coach_id", "budgeted_start_date", "project", "flsa", "record_type_id"
+        ),
+        [
+            (1, 2, date(2024, 3, 5), " ", "Non-Exempt", "RT_1"),
+            (2, None, date(1901, 1, 1), "North", None, "RT_2"),
+        ],
     )
 
 
@@ -80,16 +91,26 @@ def test_a_load_stopped_between_contacts_and_jobs_links_them_later(spark, crm, m
     jobs = load_feed("c", rows, crm, ACCOUNT).jobs
     (new_id,) = values(crm.contact_book.created(), "contact_id")
     assert len(jobs.columns) == 17
-    assert_same_rows(jobs.select("req_number", "contact_id", "salary_high"), [("R1", new_id, 41600.5)])
+    assert_same_rows(
+        jobs.select("req_number", "contact_id", "salary_high"), [("R1", new_id, 41600.5)]
+    )
 
 
 def test_a_resumed_bulk_load_counts_jobs_that_the_ledger_has_since_picked_up(spark, output):
-    rows = reviewed(spark, line("1"), line("1"), line("2", feed="b"), line("x", feed="z"), line("x"))
+    rows = reviewed(
+        spark, line("1"), line("1"), line("2", feed="b"), line("x", feed="z"), line("x")
+    )
     next(BulkLoad(rows, ledger(spark), output).steps())
     assert values(spark.read.parquet(f"{output}/jobs"), "req_key") == ["1"]
     assert_same_rows(
         BulkLoad(rows, ledger(spark, "1"), output).run(),
-        [("a", "loaded", 1), ("a", "copy", 1), ("a", "no_key", 1), ("b", "loaded", 1), ("z", "loaded", 1)],
+        [
+            ("a", "loaded", 1),
+            ("a", "copy", 1),
+            ("a", "no_key", 1),
+            ("b", "loaded", 1),
+            ("z", "loaded", 1),
+        ],
     )
     assert values(spark.read.parquet(f"{output}/rejects"), "reason") == ["no_key"]
 
@@ -98,27 +119,39 @@ def test_a_resumed_bulk_load_counts_jobs_that_the_ledger_has_since_picked_up(spa
 def three_days(spark):
     """Key 1 can load at once, key 2 only from Tuesday, and key 3 never."""
     rows = [
-        {"job_req_id": key, "export_date": day, "recruiter": "Zed Fox" if key == "3" else "Ada Vale"}
+        {
+            "job_req_id": key,
+            "export_date": day,
+            "recruiter": "Zed Fox" if key == "3" else "Ada Vale",
+        }
         for day in (MONDAY, TUESDAY, WEDNESDAY)
         for key in ("1", "2", "3", "9")
     ]
     return feed(spark, "a", *rows, {"job_req_id": "2", "external_title": "Cook"})
 
 
-HISTORY = [(1, 1, MONDAY, "Clerk - 1", 1), (2, 2, TUESDAY, "Clerk - 2", 1), (3, 3, None, None, None)]
+HISTORY = [
+    (1, 1, MONDAY, "Clerk - 1", 1), (2, 2, TUESDAY, "Clerk - 2", 1), (3, 3, None, None, None)
+]
 
 
-@pytest.mark.parametrize("runs", [[None], [MONDAY, TUESDAY, TUESDAY, WEDNESDAY]], ids=["at once", "daily"])
+@pytest.mark.parametrize(
+    "runs", [[None], [MONDAY, TUESDAY, TUESDAY, WEDNESDAY]], ids=["at once", "daily"]
+)
 def test_catching_up_equals_running_day_by_day(spark, output, three_days, runs):
     cycle = DailyCycle(ledger(spark, "9"), tables.users(spark), output)
     for through in runs:
         cycle.run(three_days, through)
     assert_same_rows(cycle.history(), HISTORY)
     assert values(cycle.offers(three_days), "req_number") == [3, 3, 3]
-    assert values(spark.read.parquet(f"{output}/rejects"), "reason") == ["conflict"] + ["no_owner"] * 3
+    assert values(
+        spark.read.parquet(f"{output}/rejects"), "reason"
+    ) == ["conflict"] + ["no_owner"] * 3
 
 
-def test_a_cycle_stopped_before_noting_its_load_loads_nothing_twice(spark, output, three_days, monkeypatch):
+def test_a_cycle_stopped_before_noting_its_load_loads_nothing_twice(
+    spark, output, three_days, monkeypatch
+):
     cycle = DailyCycle(ledger(spark, "9"), tables.users(spark), output)
     cycle.publish(three_days, MONDAY)
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):

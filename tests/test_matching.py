@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reqsync.functions.text import piece, trailing_word
 from reqsync.operators import resolve
-from reqsync.operators.contacts import missing_contacts
+from reqsync.operators.contacts import match_contacts
 from reqsync.operators.reconcile import reconcile_contains
 from reqsync.operators.spelling import near_names
 from reqsync.plans.people import get_or_create_contacts
@@ -33,8 +33,12 @@ def edit_distance(left: str, right: str) -> int:
 
 
 def test_the_roster_needs_a_sole_surname_or_a_full_match(spark):
-    names = ["Vale, Zed", "REED, bo Q", "Reed, Cy", "Fox, Al", "Reed, Zed", "Moss, Di", "Al Fox", None]
-    kept = resolve.filter_roster(column(spark, "name string", names), tables.users(spark), "name", ["Fox"])
+    names = [
+        "Vale, Zed", "REED, bo Q", "Reed, Cy", "Fox, Al", "Reed, Zed", "Moss, Di", "Al Fox", None
+    ]
+    kept = resolve.filter_roster(
+        column(spark, "name string", names), tables.users(spark), "name", ["Fox"]
+    )
     assert values(kept, "name") == sorted(names[:4])
 
 
@@ -52,7 +56,15 @@ def test_owners_resolve_only_to_one_user(spark):
 
 
 def test_users_resolve_by_full_name_and_else_by_ending(spark):
-    ids = {"cy reed": 3, "Zed Reed": 2, "Zed Ale": 1, "Di Moss": 5, "Zed %": None, "Zed ": None, None: None}
+    ids = {
+        "cy reed": 3,
+        "Zed Reed": 2,
+        "Zed Ale": 1,
+        "Di Moss": 5,
+        "Zed %": None,
+        "Zed ": None,
+        None: None,
+    }
     rows = column(spark, "name string", ids)
     resolved = resolve.resolve_user(rows, tables.users(spark), trailing_word, user_id="name")
     assert_same_rows(resolved, ids.items())
@@ -130,15 +142,17 @@ def test_each_missing_name_gets_one_contact_once(spark, output):
             ("eve  lund", 1, "failed", None, None, None),
         ],
     )
-    assert_same_rows(get_or_create_contacts(rows, book), first)
+    second = get_or_create_contacts(rows, book)
+    assert bag(second, "name_key", "contact_id") == bag(first, "name_key", "contact_id")
+    assert values(second, "outcome") == ["failed"] * 2 + ["found"] * 3
     assert values(book.created(), "full_name") == ["Eve Lund", "Jo Ann Pike"]
 
 
 def test_contact_ids_are_unused_and_ignore_partitioning(spark, without_coalescing):
     names = spark.range(20_000).select(F.format_string("Made Up%d", "id").alias("name"))
     existing = tables.contacts(spark, "Hal Moor").withColumn("contact_id", F.lit(10**15))
-    created = bag(missing_contacts(names, existing, "name"), "contact_id", "full_name")
+    created = bag(match_contacts(names, existing, "name"), "contact_id", "full_name")
     ids = {contact_id for contact_id, _ in created}
     assert len(ids) == 20_000 and min(ids) > 10**15
-    again = missing_contacts(names.repartition(3), existing, "name")
+    again = match_contacts(names.repartition(3), existing, "name")
     assert bag(again, "contact_id", "full_name") == created

@@ -40,14 +40,18 @@ def test_columns_bind_by_position_and_another_count_is_an_error(spark):
 
 
 def test_a_deny_list_keeps_nulls(spark):
-    assert values(shape.filter_not_in(column(spark, "k long", [1, 2, None]), "k", [1]), "k") == [2, None]
+    assert values(
+        shape.filter_not_in(column(spark, "k long", [1, 2, None]), "k", [1]), "k"
+    ) == [2, None]
 
 
 def test_the_look_back_includes_its_first_day_and_the_future(spark):
     today = datetime(2024, 11, 4, 23)
     created = [today - timedelta(101), today - timedelta(100), today + timedelta(1), None]
     rows = column(spark, "created timestamp_ntz", created)
-    assert values(shape.filter_recent(rows, "created", F.lit(today.date()), 100), "created") == created[1:3]
+    assert values(
+        shape.filter_recent(rows, "created", F.lit(today.date()), 100), "created"
+    ) == created[1:3]
 
 
 def test_overrides_read_the_input_and_the_last_match_wins(spark):
@@ -60,12 +64,16 @@ def test_overrides_read_the_input_and_the_last_match_wins(spark):
 def test_payloads_spell_out_nulls_and_omit_members(spark):
     rows = table(spark, "a string, b string", [('say "hi"', None), ("pool", "x")])
     payloads = rows.select(shape.build_payload(["a", "b"], {"b": F.col("a") == "pool"})).collect()
-    assert [json.loads(text) for (text,) in payloads] == [{"a": 'say "hi"', "b": None}, {"a": "pool"}]
+    assert [json.loads(text) for (text,) in payloads] == [
+        {"a": 'say "hi"', "b": None}, {"a": "pool"}
+    ]
 
 
 def test_probing_needs_one_of_the_key_columns(spark):
     with pytest.raises(ValueError, match="key columns"):
-        reconcile.probe_keys(tables.ledger(spark), {"users": tables.users(spark)}, ["client_req_number"])
+        reconcile.probe_keys(
+            tables.ledger(spark), {"users": tables.users(spark)}, ["client_req_number"]
+        )
 
 
 def test_annual_bands_multiply_on_exact_matches_and_retry_by_value(spark):
@@ -75,9 +83,13 @@ def test_annual_bands_multiply_on_exact_matches_and_retry_by_value(spark):
     )
     grades = [("3", None), ("7", None), ("11", "North Campus"), (None, "North Campus"), ("9", "X")]
     site = Site("North Campus", "North", grade_aliases={"11": "11E"})
-    rows = enrich.apply_sites(table(spark, "pay_grade string, business_unit string", grades), [site])
+    rows = enrich.apply_sites(
+        table(spark, "pay_grade string, business_unit string", grades), [site]
+    )
     assert_same_rows(
-        enrich.price_by_grade(rows, bands).select("pay_grade", "matched_by", "salary_low", "salary_high"),
+        enrich.price_by_grade(rows, bands).select(
+            "pay_grade", "matched_by", "salary_low", "salary_high"
+        ),
         [
             ("3", "numeric", 2, 4), ("7", "exact", 1, None), ("7", "exact", 2, 4),
             ("11ENorth", "exact", 5, 6), (None, "none", None, None), ("9", "none", None, None),
@@ -93,7 +105,9 @@ def test_hourly_bands_fall_back_to_the_first_of_the_grade(spark):
     pairs = [("G1", "K9"), ("G1", "K1"), ("G1", "K2"), ("G2", "K9")]
     rows = table(spark, "compensation_grade string, job_class_id string", pairs)
     assert_same_rows(
-        enrich.price_by_grade_and_class(rows, bands, ["K2"]).select("rate_source", "salary_high", "flsa"),
+        enrich.price_by_grade_and_class(rows, bands, ["K2"]).select(
+            "rate_source", "salary_high", "flsa"
+        ),
         [
             ("grade", 41600, "NON-EXEMPT"), ("band", 41600, "EXEMPT"),
             ("band", 62400, "NON-EXEMPT"), ("none", None, "NON-EXEMPT"),
@@ -102,7 +116,9 @@ def test_hourly_bands_fall_back_to_the_first_of_the_grade(spark):
 
 
 def test_a_losing_row_goes_only_if_another_remains(spark):
-    rows = table(spark, "k int, loses boolean", [(1, True), (1, False), (2, True), (3, True), (3, True)])
+    rows = table(
+        spark, "k int, loses boolean", [(1, True), (1, False), (2, True), (3, True), (3, True)]
+    )
     kept = quality.drop_conflicting(rows, ["k"], F.col("loses"))
     assert_same_rows(kept, [(1, False), (2, True), (3, True), (3, True)])
 
@@ -120,7 +136,9 @@ def test_the_row_cap_blocks_only_above_it(spark):
 
 def test_identical_copies_raise_no_duplicate_warning(spark):
     lines = [(1, "k", "x"), (1, "k", "x"), (2, None, "x"), (2, None, "y")]
-    checked = quality.check_unique(table(spark, "b int, k string, v string", lines), "k", ["v"], ["b"])
+    checked = quality.check_unique(
+        table(spark, "b int, k string, v string", lines), "k", ["v"], ["b"]
+    )
     assert_same_rows(checked, [(1, 2, 1, 1, False), (2, 2, 2, 1, True)])
 
 

@@ -35,7 +35,9 @@ def csv_lines(output: str) -> list[dict[str, str]]:
 def sheets(spark):
     """The retired job's payroll sheet, coach map and bands."""
     return (
-        table(spark, "employee_id long, first_name string, last_name string", [(70, "Ada", "Vale Jr")]),
+        table(
+            spark, "employee_id long, first_name string, last_name string", [(70, "Ada", "Vale Jr")]
+        ),
         table(spark, "feed_name string, coach string", [("Ada Vale", "Bo"), ("Ada Vale", "Bo")]),
         tables.annual_bands(spark, ("12", "100.50", "201.50")),
     )
@@ -65,7 +67,8 @@ def test_feed_a_publishes_a_stamped_batch_with_rejects_and_a_report(spark, outpu
     assert not list(Path(output).glob("review/*/stamp=20241105"))
     assert values(published.rejects, "reason") == ["bad_key,bad_location"]
     assert_same_rows(
-        published.runs, [(MONDAY, 5, 1, 1, 1, "ready_with_warning"), (TUESDAY, 1, 0, 0, 0, "none_new")]
+        published.runs,
+        [(MONDAY, 5, 1, 1, 1, "ready_with_warning"), (TUESDAY, 1, 0, 0, 0, "none_new")]
     )
     assert_same_rows(spark.read.parquet(f"{output}/ledger/counts"), [(2, 1, 1)])
 
@@ -73,7 +76,9 @@ def test_feed_a_publishes_a_stamped_batch_with_rejects_and_a_report(spark, outpu
 def test_running_a_day_again_replaces_that_day_alone(spark, output):
     export = feed(spark, "a", {"job_req_id": "1"}, {"job_req_id": "2", "export_date": TUESDAY})
     prepare_feed_a(export, ledger(spark), FeedASettings(), output)
-    again = prepare_feed_a(export, ledger(spark, "1", "2"), FeedASettings(), output, [MONDAY, WEDNESDAY])
+    again = prepare_feed_a(
+        export, ledger(spark, "1", "2"), FeedASettings(), output, [MONDAY, WEDNESDAY]
+    )
     assert values(again.runs, "outcome") == ["none_new", "none_new"]
     assert values(read_review_files(spark, "a", output), "client_req_number") == ["2"]
 
@@ -82,14 +87,23 @@ def test_feed_b_publishes_a_workbook(spark, output):
     north = {"business_unit": "North Campus", "grade_code": "11.0", "classification": "Nonexempt"}
     export = feed(
         spark, "b",
-        *[{"requisition_number": "1.0", "requisition_type": "Pipeline", "per_diem": "Yes", **north}] * 2,
+        *[
+            {
+                "requisition_number": "1.0",
+                "requisition_type": "Pipeline",
+                "per_diem": "Yes",
+                **north,
+            }
+        ] * 2,
         {"requisition_number": "2", "recruiter": "Fox, Al Q"},
         {"requisition_number": "3", "recruiter": "Reed, Bo"},
         {"requisition_number": "4", "recruiter": "Moss, Di"},
         {"requisition_number": "5", "creation_date": datetime(2024, 7, 26)},
         {"requisition_number": "6-A"},
     )
-    settings = FeedBSettings(STAMPS, sites=[NORTH], roster_overrides=["Fox"], blanked_owners=["Reed"])
+    settings = FeedBSettings(
+        STAMPS, sites=[NORTH], roster_overrides=["Fox"], blanked_owners=["Reed"]
+    )
     bands = tables.annual_bands(spark, ("11ENorth", "100.50", "201.50"))
     published = prepare_feed_b(export, ledger(spark), tables.users(spark), bands, settings, output)
     content = Path(output, "review", "Batch B - 11.4.24.xlsx").read_bytes()
@@ -113,7 +127,9 @@ def test_feed_b_publishes_a_workbook(spark, output):
 
 def test_the_row_cap_holds_back_a_whole_day(spark, output, sheets):
     days = (MONDAY, MONDAY, TUESDAY)
-    export = feed(spark, "b", *({"requisition_number": str(n), "export_date": d} for n, d in enumerate(days)))
+    export = feed(
+        spark, "b", *({"requisition_number": str(n), "export_date": d} for n, d in enumerate(days))
+    )
     published = prepare_feed_b(
         export, ledger(spark), tables.users(spark), sheets[2], FeedBSettings(row_cap=1), output
     )
@@ -123,18 +139,27 @@ def test_the_row_cap_holds_back_a_whole_day(spark, output, sheets):
 
 def test_an_export_with_a_column_missing_is_refused(spark, sheets):
     with pytest.raises(ValueError, match="43 columns"):
-        draft_retired_feed_b(feed(spark, "b").drop("job_type"), ledger(spark), *sheets, FeedBSettings())
+        draft_retired_feed_b(
+            feed(spark, "b").drop("job_type"), ledger(spark), *sheets, FeedBSettings()
+        )
 
 
 def test_the_retired_job_repeats_a_row_per_line_of_the_coach_map(spark, output, sheets):
     recruiters = ("Ada Vale Q", "Bo Reed", "Di Moss", None)
-    export = feed(spark, "b", *({"requisition_number": str(n), "recruiter": r} for n, r in enumerate(recruiters)))
+    export = feed(
+        spark,
+        "b",
+        *({"requisition_number": str(n), "recruiter": r} for n, r in enumerate(recruiters)),
+    )
     settings = FeedBSettings(STAMPS, denied_recruiters=["Bo Reed"], blanked_owners=["Moss"])
     prepare_retired_feed_b(export, ledger(spark), *sheets, settings, output)
     lines = csv_lines(output)
     assert len(lines[0]) == 25
     assert_same_rows(
-        ([line[h] for h in ("Client Req Number", "Job Owner", "Emp ID", "Coach")] for line in lines),
+        (
+            [line[h] for h in ("Client Req Number", "Job Owner", "Emp ID", "Coach")]
+            for line in lines
+        ),
         [("0", "Ada Vale", "70", "Bo")] * 2 + [("2", "", "", ""), ("3", "", "", "")],
     )
 
@@ -171,7 +196,9 @@ def test_feed_c_collapses_applications_and_warns_of_what_stays_double(spark, out
         {"job_requisition_id": "R5", "job_requisition": "R5 Open Heart Nurse (Filled)"},
         {"job_requisition_id": None},
     )
-    bands = tables.hourly_bands(spark, ("G1", "K1", "$40", "EXEMPT"), ("G1", "K1", "$20", "NON-EXEMPT"))
+    bands = tables.hourly_bands(
+        spark, ("G1", "K1", "$40", "EXEMPT"), ("G1", "K1", "$20", "NON-EXEMPT")
+    )
     settings = FeedCSettings(
         STAMPS,
         recruiters=["Ada Vale (1)[C]"],
@@ -191,7 +218,8 @@ def test_feed_c_collapses_applications_and_warns_of_what_stays_double(spark, out
     )
     assert values(published.rejects, "reason") == ["no_key", "shadowed_key"]
     assert_same_rows(
-        published.runs.select("run_date", "outcome"), [(MONDAY, "ready_with_warning"), (TUESDAY, "ready")]
+        published.runs.select("run_date", "outcome"),
+        [(MONDAY, "ready_with_warning"), (TUESDAY, "ready")]
     )
 
 

@@ -46,7 +46,9 @@ def records(file, banner_rows: int = 0, encoding: str = "utf-8-sig") -> list[dic
         rows = list(read_workbook_bytes(file.file_bytes).values())
     else:
         rows = [row for row in read_csv_bytes(file.file_bytes, encoding)[banner_rows:] if row]
-    return [defaultdict(lambda: None, ((h, c) for h, c in zip(rows[0], row) if c)) for row in rows[1:]]
+    return [
+        defaultdict(lambda: None, ((h, c) for h, c in zip(rows[0], row) if c)) for row in rows[1:]
+    ]
 
 
 def read_export(file, feed: str) -> tuple[str, list[dict]]:
@@ -94,8 +96,12 @@ def test_fetching_workbooks(query, files, feed):
 
 
 def test_check_export_layouts(query, files):
-    read = [(f.file_id, feed, *read_export(f, feed)) for feed in EXPORTS for f in exports(files, feed)]
-    expected = [(*file, verdict, len(rows) if verdict == "ok" else None) for *file, verdict, rows in read]
+    read = [
+        (f.file_id, feed, *read_export(f, feed)) for feed in EXPORTS for f in exports(files, feed)
+    ]
+    expected = [
+        (*file, verdict, len(rows) if verdict == "ok" else None) for *file, verdict, rows in read
+    ]
     assert_same_rows(query("check_export_layouts"), expected)
 
 
@@ -143,14 +149,21 @@ def test_scan_band_workbooks(query, files):
         sheet = read_workbook_bytes(file.file_bytes, "Main")
         for row_no in sheet.keys() - {1}:
             band = dict(zip(sheet[1], sheet[row_no]))
-            pay = [float(band[h]) if isinstance(band.get(h), Number) else None for h in ("MIN", "MID", "MAX")]
+            pay = [
+                float(band[h]) if isinstance(band.get(h), Number) else None
+                for h in ("MIN", "MID", "MAX")
+            ]
             expected.append((file.file_id, row_no, band.get("SG"), *pay))
     assert_same_rows(query("scan_band_workbooks"), expected)
 
 
 def test_scan_directory_pages(query, files):
     expected = {
-        (file.folder, number(user["Id"]), *map(user.get, ("Name", "FirstName", "LastName", "Coach")))
+        (
+            file.folder,
+            number(user["Id"]),
+            *map(user.get, ("Name", "FirstName", "LastName", "Coach")),
+        )
         for file in named(files, "directory/")
         if file.file_bytes.rstrip().endswith((b"]}", b"]\n}"))
         for user in json.loads(file.file_bytes)["records"]
@@ -179,7 +192,9 @@ def test_scan_review_files(query, files):
 def test_contacts_in_batch_and_as_a_stream(spark, data_dir, query):
     lines = read_table(spark, data_dir, "reviewed_rows").collect()
     managers = [line.contact if line.feed == "c" else line.hiring_manager for line in lines]
-    contacts = sorted(read_table(spark, data_dir, "crm_contacts").select("contact_id", "full_name").collect())
+    contacts = sorted(
+        read_table(spark, data_dir, "crm_contacts").select("contact_id", "full_name").collect()
+    )
     existing = {name.lower(): contact_id for contact_id, name in reversed(contacts)}
     expected = []
     for name, mentions in Counter(name.lower() for name in managers if name is not None).items():
@@ -204,7 +219,9 @@ def test_deliver_job_payloads(spark, data_dir, query):
         "account_manager_id": "MANAGER_B", "primary_secondary": "Primary",
     }
     expected = []
-    for line in (line for line in lines if line.feed == "b" and line.revision == highest[line.batch_id]):
+    for line in (
+        line for line in lines if line.feed == "b" and line.revision == highest[line.batch_id]
+    ):
         is_pool = line.record_type == "Pipeline"
         omitted = ("contact", "job_family", "flsa") if is_pool else ("contact", "job_family")
         record = {cell: line[cell] for cell in REVIEW_CELLS if cell not in omitted} | constants
@@ -219,7 +236,10 @@ def test_deliver_job_payloads(spark, data_dir, query):
 
 
 def test_the_daily_run_accounts_for_every_published_row(spark, data_root):
-    report = {row.job: row for row in QUERIES["daily_run_all_feeds"](spark, f"{data_root}/sf0.01").collect()}
+    report = {
+        row.job: row
+        for row in QUERIES["daily_run_all_feeds"](spark, f"{data_root}/sf0.01").collect()
+    }
     statuses = {job: row.status for job, row in report.items()}
     assert statuses == {"a": "loaded", "b": "loaded", "b0": "published", "c": "loaded"}
     for row in map(report.get, "abc"):

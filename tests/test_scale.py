@@ -33,9 +33,13 @@ def executed_plan(capsys):
     return explain
 
 
-@pytest.mark.parametrize("join", [keep_keys, new_records, lambda *sides: flag_keys(*sides, "found")])
+@pytest.mark.parametrize(
+    "join", [keep_keys, new_records, lambda *sides: flag_keys(*sides, "found")]
+)
 def test_a_key_with_a_third_of_the_rows_is_split_among_tasks(spark, executed_plan, join):
-    rows = spark.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS k", "md5(id::string) AS v")
+    rows = spark.range(90_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 0, id) AS k", "md5(id::string) AS v"
+    )
     keys = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS k")
     with configured(spark, AS_IF_LARGE):
         joined = join(rows, keys, "k")
@@ -57,7 +61,9 @@ def test_matching_needs_neither_nested_loops_nor_python(spark, data_root, execut
 
 
 def test_routing_reads_no_file_content(spark, data_root, executed_plan):
-    assert "file_bytes" not in executed_plan(QUERIES["route_drop_files"](spark, f"{data_root}/sf0.001"))
+    assert "file_bytes" not in executed_plan(
+        QUERIES["route_drop_files"](spark, f"{data_root}/sf0.001")
+    )
 
 
 def test_filters_and_column_choices_reach_the_scan(spark, data_root, executed_plan):

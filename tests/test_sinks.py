@@ -10,7 +10,7 @@ from reqsync.layouts import REVIEW_FILE
 from reqsync.sinks.csv_files import list_csv_files, read_csv, write_csv
 from reqsync.sinks.delivery import FolderWriter, deliver
 from reqsync.sinks.review_store import ReviewStore
-from reqsync.sinks.tables import KeyedTable, replace_days
+from reqsync.sinks.tables import KeyedTable, replace_days, replace_table
 from reqsync.sinks.workbooks import list_workbooks, write_workbooks
 from reqsync.sources.scan import scan_files
 from tests import documents as docs
@@ -25,7 +25,9 @@ def awkward_lines(extra: str) -> list[dict]:
     rng = random.Random(1)
     pieces = [*'a0 ,"\n\r\t\\#<&\'é🌙', "\r\n", '""', "_x000D_", "_x005F_", "&amp;", *extra]
     texts = ["".join(rng.choices(pieces, k=rng.randint(0, 5))) for _ in range(600)] + [None] * 20
-    return [{cell: rng.choice(texts) for cell in CELLS} for _ in range(800)] + [dict.fromkeys(CELLS)]
+    return [
+        {cell: rng.choice(texts) for cell in CELLS} for _ in range(800)
+    ] + [dict.fromkeys(CELLS)]
 
 
 def test_csv_files_read_back_without_loss(spark, output):
@@ -43,7 +45,9 @@ def test_csv_files_read_back_without_loss(spark, output):
 
 def test_writing_csv_again_replaces_only_its_own_days(spark, output):
     days = (MONDAY, TUESDAY, WEDNESDAY)
-    write_csv(reviewed(spark, *({"run_date": day, "job_name": "old"} for day in days)), output, CELLS)
+    write_csv(
+        reviewed(spark, *({"run_date": day, "job_name": "old"} for day in days)), output, CELLS
+    )
     runs = [("a", MONDAY), ("a", TUESDAY), ("c", MONDAY)]
     write_csv(reviewed(spark, {"job_name": "new"}), output, CELLS, runs)
     stored = read_csv(spark, output, CELLS).select("stamp", "job_name")
@@ -65,12 +69,16 @@ def test_workbook_cells_have_their_types(spark, output):
     rows = table(spark, schema, [(MONDAY, "007", 1.5, datetime(2024, 11, 4, 12))])
     write_workbooks(rows, output, "Batch", rows.columns[1:])
     sheet = docs.read_workbook_bytes(Path(output, "Batch - 11.4.24.xlsx").read_bytes())
-    assert sheet == {1: ["State/Area", "Salary High", "Creation Date"], 2: ["007", "1.5", "45600.5"]}
+    assert sheet == {
+        1: ["State/Area", "Salary High", "Creation Date"], 2: ["007", "1.5", "45600.5"]
+    }
     assert [isinstance(cell, docs.Number) for cell in sheet[2]] == [False, True, True]
 
 
 def test_a_long_day_continues_and_leaves_nothing_stale_when_it_shrinks(spark, output):
-    first = reviewed(spark, *[{}] * 5, {"run_date": TUESDAY}, {"run_date": WEDNESDAY}).repartition(3)
+    first = reviewed(
+        spark, *[{}] * 5, {"run_date": TUESDAY}, {"run_date": WEDNESDAY}
+    ).repartition(3)
     manifest = write_workbooks(first, output, "Batch", CELLS, sheet_rows=2)
     assert_same_rows(
         manifest.where(F.col("run_date") == MONDAY).drop("run_date"),
@@ -81,7 +89,19 @@ def test_a_long_day_continues_and_leaves_nothing_stale_when_it_shrinks(spark, ou
     )
     write_workbooks(reviewed(spark, {"job_name": "new"}), output, "Batch", CELLS, [TUESDAY], 2)
     records = scan_files(list_workbooks(spark, output, "Batch"), REVIEW_FILE).records_or_fail
-    assert_same_rows(records.select("run_date", "job_name"), [(MONDAY, "new"), (WEDNESDAY, "Clerk")])
+    assert_same_rows(
+        records.select("run_date", "job_name"), [(MONDAY, "new"), (WEDNESDAY, "Clerk")]
+    )
+
+
+@pytest.mark.parametrize("name", ["notes.txt", "payroll.xlsx", "partners"])
+def test_a_folder_with_other_files_is_never_replaced(spark, output, name):
+    replace_table(spark.range(1), output)
+    assert replace_table(spark.range(2), output).count() == 2
+    Path(output, name).write_text("keep")
+    with pytest.raises(FileExistsError, match=name):
+        replace_table(spark.range(1), output)
+    assert Path(output, name).read_text() == "keep"
 
 
 def test_a_day_that_comes_out_empty_is_cleared(spark, output):
@@ -113,7 +133,11 @@ def test_a_keyed_table_ignores_repeated_and_unfinished_versions(spark, output):
     keyed.upsert(rows(("a", None), (None, 2)), 1)
     keyed.upsert(rows(("a", 9)), 1)
     with pytest.raises(Exception, match="stopped"):
-        keyed.upsert(spark.range(1).select(F.lit("b").alias("k"), F.raise_error("stopped").cast("int").alias("v")))
+        keyed.upsert(
+            spark.range(1).select(
+                F.lit("b").alias("k"), F.raise_error("stopped").cast("int").alias("v")
+            )
+        )
     assert_same_rows(keyed.read(), [("a", None), (None, 2), ("b", 1)])
     keyed.upsert(rows(("c", 3)))
     keyed.upsert(rows(("c", 4)))

@@ -37,7 +37,9 @@ def test_csv_cells_survive_whatever_they_hold(spark):
 
 
 def test_csv_columns_bind_by_header_under_any_banner(spark):
-    contents = [b'"A, b"\n\nY,Z,X\n2,z,1\n\n,,\n5" pipe', b"\nX,Y\nX,Y\n3,4,surplus\n", b"a\nb\nX,Y\n"]
+    contents = [
+        b'"A, b"\n\nY,Z,X\n2,z,1\n\n,,\n5" pipe', b"\nX,Y\nX,Y\n3,4,surplus\n", b"a\nb\nX,Y\n"
+    ]
     files = file_table(spark, *(File("f", "n", content) for content in contents))
     scan = scan_files(files, Layout((CSV,), HEADERS, required=("x", "y"), banner_rows=2))
     expected = [("1", "2"), (None, None), (None, '5" pipe'), ("3", "4")]
@@ -55,17 +57,22 @@ def test_workbook_cells_of_every_kind(spark):
         '<row r="1"><c r="B1" t="s"><v>0</v></c><c r="AB1" t="str"><f>"Y"</f><v>Y</v></c></row>'
         '<row r="4"><c r="B4" t="s"><v>1</v></c><c r="AB4"><v>0012.50</v></c></row>'
         '<row r="5"><c r="B5" t="s"><v>2</v></c><c r="C5" s="1"/></row>'
-        '<row><c/><c t="inlineStr"><is><t>a_x000D_b &lt;</t></is></c><c r="AB6" t="b"><v>1</v></c></row>'
+        '<row><c/><c t="inlineStr"><is><t>a_x000D_b &lt;</t></is></c>'
+        '<c r="AB6" t="b"><v>1</v></c></row>'
     )
     content = docs.package({"First": rows, "Other": docs.sheet_xml([["X"], ["no"]])}, strings)
-    records = scan_files(file_table(spark, File("f", "n", content)), Layout((XLSX,), HEADERS)).records
+    records = scan_files(
+        file_table(spark, File("f", "n", content)), Layout((XLSX,), HEADERS)
+    ).records
     expected = [(1, 4, "bold and not ", "0012.50"), (2, 6, "a\rb <", "TRUE")]
     assert_same_rows(records.select("record_no", "row_no", "x", "y"), expected)
 
 
 def test_a_sheet_longer_than_one_batch(spark):
     content = docs.workbook_bytes([["X"], *([n] for n in range(25_000))])
-    scan = scan_files(file_table(spark, File("f", "n", content)), Layout((XLSX,), HEADERS, numbers=("x",)))
+    scan = scan_files(
+        file_table(spark, File("f", "n", content)), Layout((XLSX,), HEADERS, numbers=("x",))
+    )
     assert values(scan.records, "x") == list(range(25_000))
 
 
@@ -88,7 +95,9 @@ def test_every_export_gets_a_verdict(spark):
         ("c", docs.export_bytes("c", {}), "ok", 1),
         ("c", docs.workbook_bytes([]), "wrong_columns", None),
     ]
-    files = (File(f"inbox/{feed}/1", "Requisit Output REC - ", content) for feed, content, *_ in cases)
+    files = (
+        File(f"inbox/{feed}/1", "Requisit Output REC - ", content) for feed, content, *_ in cases
+    )
     verdicts = check_exports(file_table(spark, *files)).select("file_id", "verdict", "record_count")
     assert_same_rows(verdicts, [(at, *case[2:]) for at, case in enumerate(cases)])
 
@@ -132,7 +141,9 @@ def test_only_whole_valid_directory_pages_count(spark):
         "sound": page, "no users": b'{"records": []}', "cut": page[:-1], "trailing": page + b"}",
         "quotes": page.replace(b'"', b"'"), "encoding": page.replace(b"x", b"\xff"), "empty": b"",
     }
-    scan = scan_directory(file_table(spark, *(File("directory/1", *page) for page in pages.items())))
+    scan = scan_directory(
+        file_table(spark, *(File("directory/1", *page) for page in pages.items()))
+    )
     assert_same_rows(
         scan.records.select("user_id", "full_name", "is_active"),
         [(1, " Éva", True), (None, None, False), (None, None, False)],
@@ -146,7 +157,10 @@ def test_one_days_review_file_can_be_asked_for(spark):
         return File("review/b/1", name, content, modified_at)
 
     files = file_table(
-        spark, batch("11.5.24.xlsx", "1"), batch("1.5.24.xlsx", "2"), batch("1.5.24 (1).xlsx", "3", LATER)
+        spark,
+        batch("11.5.24.xlsx", "1"),
+        batch("1.5.24.xlsx", "2"),
+        batch("1.5.24 (1).xlsx", "3", LATER)
     )
     records = scan_reviewed(files, date(2024, 1, 5)).records
     assert_same_rows(records.select("client_req_number", "record_owner"), [("3", "Ada")])
@@ -154,7 +168,9 @@ def test_one_days_review_file_can_be_asked_for(spark):
 
 def test_fetching_a_folder_tree_reports_gaps_and_replaces_the_staging(spark, tmp_path, output):
     def export(site: str, name: str, key: str, modified_at: datetime) -> File:
-        return File(f"inbox/a/{site}", name, docs.export_bytes("a", {"job_req_id": key}), modified_at)
+        return File(
+            f"inbox/a/{site}", name, docs.export_bytes("a", {"job_req_id": key}), modified_at
+        )
 
     store = docs.drop_into(
         tmp_path / "the 100% störe",
@@ -184,6 +200,8 @@ def test_plain_csv_files_in_another_encoding(spark, tmp_path):
 
 def test_sql_parameters_are_data_and_the_view_is_replaced(spark):
     query, hostile = "SELECT name FROM staff WHERE name = :name", "x' OR 'a' = 'a"
-    assert sql_lookup(column(spark, "name string", ["Ada"]), "staff", query, {"name": hostile}).isEmpty()
+    assert sql_lookup(
+        column(spark, "name string", ["Ada"]), "staff", query, {"name": hostile}
+    ).isEmpty()
     found = sql_lookup(column(spark, "name string", [hostile]), "staff", query, {"name": hostile})
     assert values(found, "name") == [hostile]

@@ -6,8 +6,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from reqsync.sinks.tables import append_rows
+from reqsync.sources.folder_tree import stream_files
 from reqsync.streaming.intake import ContactIntake, ExportFileIntake, RequisitionIntake
-from reqsync.streaming.job import read_deliveries
 from reqsync.streaming.monitors import CurrentRequisitions, ExportCounts, LatestBatches
 from reqsync.streaming.replay import split_by_arrival
 from tests import documents as docs
@@ -27,7 +27,7 @@ def run_with_crashes(job, *deliveries):
 
     for delivery in deliveries:
         append_rows(delivery, f"{job.output}/inbox")
-        stream = read_deliveries(job.spark, f"{job.output}/inbox", delivery.schema)
+        stream = job.read_inbox(f"{job.output}/inbox")
         job.write = write_and_crash
         with pytest.raises(StreamingQueryException, match="InterruptedError"):
             job.catch_up(stream)
@@ -71,6 +71,15 @@ def test_export_files_are_staged_once(spark, output):
     assert values(job.staged().refused, "verdict") == ["empty"]
 
 
+def test_exports_are_taken_from_a_folder_tree_as_they_land(spark, tmp_path, output):
+    job = ExportFileIntake(spark, output)
+    for key, modified_at in (("1", datetime(2024, 11, 4)), ("2", datetime(2023, 1, 1))):
+        export = docs.export_bytes("a", {"job_req_id": key})
+        file = File("inbox/a/site 1", f"Requisitions ({key}).csv", export, modified_at)
+        job.catch_up(stream_files(spark, docs.drop_into(tmp_path / "the store", file)))
+    assert_same_rows(job.read(), [("inbox/a/site 1", 2, 0, 2, 2)])
+
+
 def test_late_rows_correct_a_days_totals(spark, output):
     late = feed(spark, "b", {"received_at": datetime(2024, 11, 30), "current_state": None})
     totals = run_with_crashes(ExportCounts(spark, output), feed(spark, "b", {}, {}), late)
@@ -81,7 +90,12 @@ def test_an_older_revision_never_replaces_a_newer_one(spark, output):
     current = run_with_crashes(
         LatestBatches(spark, output, row_cap=1),
         reviewed(spark, {"revision": 2}, {"batch_id": 2, "revision": 2}, *[{"batch_id": 3}] * 2),
-        reviewed(spark, {"revision": 2, "record_owner": " "}, *[{"batch_id": 2}] * 2, {"batch_id": 3, "revision": 2}),
+        reviewed(
+            spark,
+            {"revision": 2, "record_owner": " "},
+            *[{"batch_id": 2}] * 2,
+            {"batch_id": 3, "revision": 2},
+        ),
     )
     assert_same_rows(
         current.select("batch_id", "revision", "row_count", "ownerless_rows", "over_cap"),
@@ -91,7 +105,12 @@ def test_an_older_revision_never_replaces_a_newer_one(spark, output):
 
 def test_candidates_count_once_and_a_late_row_does_not_reopen(spark, output):
     def application(candidate, day, title="R1 Clerk (Open)"):
-        return {"job_requisition_id": "R1", "candidate_id": candidate, "export_date": day, "job_requisition": title}
+        return {
+            "job_requisition_id": "R1",
+            "candidate_id": candidate,
+            "export_date": day,
+            "job_requisition": title,
+        }
 
     current = run_with_crashes(
         CurrentRequisitions(spark, output),
