@@ -5,17 +5,17 @@ folder, which lasts as long as the application. Where SQL can state a query's re
 `sql/<query>.sql` does so for DuckDB, and the tests hold the two against each other.
 """
 
-from pathlib import Path
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reqsync.layouts import KEY_COLUMNS
-from reqsync.settings import read_settings
+from reqsync.settings import parse_settings
 from reqsync.sources.tables import read_tables
 
-_HERE = Path(__file__).parent
+_HERE = resources.files(__name__)
 
-SETTINGS = read_settings(_HERE / "settings.toml")
+SETTINGS = parse_settings((_HERE / "settings.toml").read_text("utf-8"))
 
 
 def read_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -25,4 +25,5 @@ def read_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def expected_sql() -> dict[str, str]:
     """The SQL statement of each query that has one, by the name of the query's function."""
-    return {path.stem: path.read_text("utf-8") for path in sorted(_HERE.glob("sql/*.sql"))}
+    statements = sorted((_HERE / "sql").iterdir(), key=lambda file: file.name)
+    return {file.name.removesuffix(".sql"): file.read_text("utf-8") for file in statements}

@@ -90,8 +90,12 @@ SETTINGS_TYPES = {"a": FeedASettings, "b": FeedBSettings, "b0": FeedBSettings, "
 
 
 def read_settings(path: str | Path) -> dict[str, FeedSettings]:
-    """Read a TOML file with one table per feed job. A misspelt name is an error."""
-    tables = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+    return parse_settings(Path(path).read_text("utf-8"))
+
+
+def parse_settings(text: str) -> dict[str, FeedSettings]:
+    """Parse TOML with one table per feed job. A misspelt name is an error."""
+    tables = tomllib.loads(text)
     if unknown := sorted(tables.keys() - SETTINGS_TYPES.keys()):
         raise ValueError(f"unknown feed jobs {unknown}; expected {list(SETTINGS_TYPES)}")
     return {job: SETTINGS_TYPES[job](**_with_parts(values)) for job, values in tables.items()}
