@@ -21,6 +21,7 @@ from reqsync.operators.shape import append_by_name, map_columns
 from reqsync.operators.spelling import near_names
 from reqsync.operators.tuning import never_broadcast
 from reqsync.sinks.tables import replace_table
+from reqsync.sources.tables import one_row
 from reqsync.workspace import materialize
 
 STRANGER = "stranger"
@@ -223,7 +224,7 @@ def learn_aliases(
     best = _best_users(explanations, shares[F.col("variation")])
     aliases = lookup(spellings, best, "name").drop("name").fillna(0, "probability")
     aliases = aliases.withColumn("is_match", F.col("probability") >= min_probability)
-    model = users.sparkSession.range(1).select(F.explode(shares).alias("variation", "share"))
+    model = one_row(users.sparkSession).select(F.explode(shares).alias("variation", "share"))
     return LearnedAliases(
         replace_table(aliases, f"{output}/aliases"), replace_table(model, f"{output}/shares")
     )

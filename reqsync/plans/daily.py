@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reqsync.functions.classify import first_label
 from reqsync.layouts import EXPORTS, FEED_OF_JOB
 from reqsync.operators.reconcile import LEDGER_KEY
-from reqsync.operators.shape import append_by_name, map_columns
+from reqsync.operators.shape import add_constants, append_by_name, map_columns
 from reqsync.plans.fetch import Fetched, fetch_feed, read_fetched
 from reqsync.plans.load import Crm, load_feed
 from reqsync.plans.prepare import Lookups, prepare_job
@@ -23,7 +24,7 @@ from reqsync.sinks.journal import Journal
 from reqsync.sinks.loader import LOADED, SKIPPED
 from reqsync.sinks.tables import read_stored, replace_table
 from reqsync.sources.scan import OK
-from reqsync.sources.tables import empty_table
+from reqsync.sources.tables import one_row
 from reqsync.workspace import run_together
 
 log = logging.getLogger(__name__)
@@ -118,24 +119,33 @@ class DailyRun:
         return f"{self.output}/staging/{self.run_date}/{feed}"
 
     def _report(self, errors: Mapping[str, str | None]) -> DataFrame:
-        spark = self.files.sparkSession
-        counts = ", ".join(f"{name} long" for name in _FIGURES)
-        schema = f"job string, status string, outcome string, error string, {counts}"
-        parts = [empty_table(spark, StructType.fromDDL(schema))]
-        for job in self.settings:
-            status = "loaded" if self._is_done(f"load_{job}") else "published"
-            state = spark.sql(
-                "SELECT :status AS status, :error AS error",
-                {"status": "failed" if errors[job] else status, "error": errors[job]},
-            )
-            parts += [rows.withColumn("job", F.lit(job)) for rows in (state, *self._figures(job))]
-        return append_by_name(parts).groupBy("job", F.lit(self.run_date).alias("run_date")).agg(
-            F.max("status").alias("status"),
+        """A job's `status` is `failed`, `published`, `loaded` or, with rejects, `rows_failed`."""
+        parts = append_by_name(
+            rows.withColumn("job", F.lit(job))
+            for job in self.settings
+            for rows in (self._state(job, errors[job]), *self._figures(job))
+        )
+        statuses = {
+            "failed": F.count("error") > 0,
+            "rows_failed": F.sum("failed_rows") > 0,
+            "loaded": F.bool_or("is_loaded"),
+        }
+        return parts.groupBy("job", F.lit(self.run_date).alias("run_date")).agg(
+            first_label(statuses, "published").alias("status"),
             F.max("outcome").alias("outcome"),
-            *(F.zeroifnull(F.sum(name)).alias(name) for name in _FIGURES),
+            *(F.sum(name).alias(name) for name in _FIGURES),
             F.max("error").alias("error"),
         )
 
+    def _state(self, job: str, error: str | None) -> DataFrame:
+        """One row for the job, so that it is reported even if none of its steps finished."""
+        row = map_columns(
+            one_row(self.files.sparkSession),
+            is_loaded=F.lit(self._is_done(f"load_{job}")),
+            **dict.fromkeys(_FIGURES, F.lit(0)),
+        )
+        return add_constants(row, {"error": error, "outcome": None})
+
     def _figures(self, job: str) -> Iterator[DataFrame]:
         """The counts that the job's finished steps have stored, whichever attempt ran them."""
         spark, feed = self.files.sparkSession, FEED_OF_JOB[job]

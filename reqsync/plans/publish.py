@@ -27,6 +27,7 @@ from reqsync.sinks.review_store import ReviewStore
 from reqsync.sinks.tables import replace_days, replace_table
 from reqsync.sinks.workbooks import list_workbooks, write_workbooks
 from reqsync.sources.scan import scan_files
+from reqsync.sources.tables import one_row
 from reqsync.workspace import run_together
 
 # The format and the columns of each job's review files.
@@ -105,7 +106,7 @@ def publish(draft: Draft, output: str, run_dates: Sequence[date] | None = None)
 
 def _run_report(days: Sequence[date], figures: Sequence[DataFrame]) -> DataFrame:
     every_day = map_columns(
-        figures[0].sparkSession.range(1, numPartitions=1),
+        one_row(figures[0].sparkSession),
         run_date=F.explode(F.lit(list(days)).cast("array<date>")),
         **dict.fromkeys(RUN_COUNTS, F.lit(0)),
     )
@@ -151,10 +152,8 @@ def read_review_files(
 
 def publish_revisions(reviewed: DataFrame, store: ReviewStore) -> None:
     """Publish saved revisions in the order of their numbers, each replacing the one before."""
-    revision = reviewed.agg(F.min("revision")).first()[0]
-    while revision is not None:
+    for (revision,) in sorted(reviewed.select("revision").distinct().collect()):
         store.publish(reviewed.where(F.col("revision") == revision))
-        revision = reviewed.where(F.col("revision") > revision).agg(F.min("revision")).first()[0]
 
 
 def publish_within_cap(rows: DataFrame, store: ReviewStore, row_cap: int, output: str) -> DataFrame:

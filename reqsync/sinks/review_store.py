@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reqsync.operators.joins import lookup
-from reqsync.sinks.tables import KeyedTable, append_rows, read_stored
+from reqsync.sinks.tables import KeyedTable, partitioned_writer, read_stored
 
 
 class ReviewStore:
@@ -31,7 +31,7 @@ class ReviewStore:
         """Create or replace the batches in `rows`, and clear those `batch_ids` that have none."""
         token = F.lit(uuid.uuid4().hex)
         stored = rows.select(*self._columns, token.alias("publication"))
-        append_rows(stored, self._rows_path, ["feed", "run_date"])
+        partitioned_writer(stored, ["feed", "run_date"]).mode("append").parquet(self._rows_path)
         batches = rows.select("batch_id")
         if batch_ids is not None:
             batches = batches.union(batch_ids.select("batch_id"))

@@ -1,5 +1,6 @@
 """Parquet tables in folders. Each table has one writer at a time."""
 
+import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -20,11 +21,9 @@ _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _NOT_TABLE_FILES = "{[!p_.],p[!a],pa[!r],par[!t],part[!-]}*"
 
 
-def _writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+def partitioned_writer(rows: DataFrame, by: Sequence[str]) -> DataFrameWriter:
     """Rebalancing merges small partitions into few files and splits a large one among tasks."""
-    if partition_by:
-        return rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
-    return rows.write.option(_MARK_SUCCESS, "true")
+    return rows.hint("rebalance", *by).write.partitionBy(*by)
 
 
 def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -46,12 +45,17 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """
     if foreign := list_names(rows.sparkSession, path, _NOT_TABLE_FILES):
         raise FileExistsError(f"{path} is not a table: it holds {foreign[0]}")
-    _writer(rows, ()).mode("overwrite").parquet(path)
+    rows.write.option(_MARK_SUCCESS, "true").mode("overwrite").parquet(path)
     return read_stored(rows.sparkSession, path, rows.schema)
 
 
-def append_rows(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    _writer(rows, partition_by).mode("append").parquet(path)
+def append_rows(rows: DataFrame, path: str) -> None:
+    """Add `rows` to a table, in a folder of their own.
+
+    Appending to a shared folder would also commit the files that a killed write left pending
+    there, and so repeat the rows that a restart writes again.
+    """
+    rows.write.parquet(f"{path}/write_id=w{uuid.uuid4().hex}")
 
 
 def replace_partitions(
@@ -70,7 +74,7 @@ def replace_partitions(
     spark = rows.sparkSession
     folders = {values: "/".join([path, *map("{}={}".format, by, values)]) for values in covered}
     earlier = {values for values, folder in folders.items() if exists(spark, folder)}
-    writer = _writer(rows, by).option("partitionOverwriteMode", "dynamic")
+    writer = partitioned_writer(rows, by).option("partitionOverwriteMode", "dynamic")
     writer.save(path, file_format, "overwrite", **options)
     if earlier:
         for values in earlier - set(map(tuple, rows.select(*by).distinct().collect())):

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from reqsync.operators.tuning import spread
+from reqsync.sources.tables import one_row
 from reqsync.task_files import open_file_system, ship_with_tasks
 from reqsync.workspace import full_path, materialize
 
@@ -32,7 +33,7 @@ _ENTRY_SCHEMA = "relative string, is_file boolean, modified_at timestamp_ntz"
 def list_files(spark: SparkSession, root: str, depth: int = SHARED_DEPTH) -> DataFrame:
     """A snapshot of all files under `root`, listed by the executors. No content is read."""
     root = full_path(spark, root)
-    entries = spark.range(1, numPartitions=1).selectExpr(
+    entries = one_row(spark).selectExpr(
         "'' AS relative", "false AS is_file", "NULL::timestamp_ntz AS modified_at"
     )
     for _ in range(depth):

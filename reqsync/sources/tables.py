@@ -23,6 +23,11 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return run_together(spark, *(partial(read_table, spark, data_dir, name) for name in names))
 
 
+def one_row(spark: SparkSession) -> DataFrame:
+    """A row to select constants from."""
+    return spark.range(1, numPartitions=1)
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer recognises and removes from joins and unions."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]

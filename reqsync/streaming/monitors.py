@@ -1,13 +1,18 @@
 """Streams that keep running figures in Spark's state store and upsert the changed ones."""
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from reqsync.functions.classify import is_open
 from reqsync.operators.shape import append_by_name, map_columns, without_nulls
 from reqsync.settings import ROW_CAP
 from reqsync.streaming.job import StreamJob
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class _Monitor(StreamJob):
     """Keeps a table of `table_schema` with one row per `keys`."""
@@ -20,6 +25,20 @@ class _Monitor(StreamJob):
         super().__init__(spark, output)
         self.table = self.keyed_table("current", self.keys, self.table_schema)
 
+    def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
+        """Start with one state partition per core; the query keeps that number for good.
+
+        The session's own number is a ceiling for adaptive execution to merge down from. State
+        partitions are never merged, and every micro-batch pays for each of them.
+        """
+        settings = stream.sparkSession.conf
+        ceiling = settings.get(_SHUFFLE_PARTITIONS)
+        settings.set(_SHUFFLE_PARTITIONS, self.spark.sparkContext.defaultParallelism)
+        try:
+            return super().start(stream, **trigger)
+        finally:
+            settings.set(_SHUFFLE_PARTITIONS, ceiling)
+
     def write(self, rows: DataFrame, batch_no: int) -> None:
         if not self.table.upsert(rows, batch_no):
             # The table has this micro-batch, but the state store gets it only if it is computed.

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reqsync.sinks.tables import append_rows
 from reqsync.streaming.job import StreamJob
 
 DELIVERIES = 3
@@ -33,6 +32,6 @@ def replay(table: DataFrame, arrived: str, job: StreamJob, count: int = DELIVERI
     """
     inbox = f"{job.output}/inbox"
     for delivery in split_by_arrival(table, arrived, count):
-        append_rows(delivery.to(StructType.fromDDL(job.input_schema)), inbox)
+        delivery.to(StructType.fromDDL(job.input_schema)).write.mode("append").parquet(inbox)
         job.catch_up(job.read_inbox(inbox))
     return job.read()

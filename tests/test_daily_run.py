@@ -77,7 +77,11 @@ def test_two_days_with_an_edit_a_failure_and_a_restart(spark, options, output):
     assert run("daily --run-date 2024-11-04", options) == 0
     assert_same_rows(
         report("2024-11-04", "status", "inboxes", "rows_read", "loaded_rows", "failed_rows"),
-        [("a", "loaded", 1, 3, 1, 1), ("b", "loaded", 1, 1, 1, 0), ("c", "loaded", 1, 2, 1, 0)],
+        [
+            ("a", "rows_failed", 1, 3, 1, 1),
+            ("b", "loaded", 1, 1, 1, 0),
+            ("c", "loaded", 1, 2, 1, 0),
+        ],
     )
     assert values(spark.read.parquet(f"{output}/crm/contacts"), "full_name") == ["Hal Moor"]
 

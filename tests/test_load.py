@@ -1,4 +1,5 @@
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -96,6 +97,18 @@ def test_a_load_stopped_between_contacts_and_jobs_links_them_later(spark, crm, m
     )
 
 
+def test_files_left_by_a_killed_write_never_become_jobs(spark, output):
+    records = spark.range(3)
+    loader.load_records(records, output, ["id"])
+    # Put the files back where Spark keeps them between a task's commit and the job's.
+    for path in list(Path(output).rglob("part-*")):
+        pending = path.parent / "_temporary" / "0" / "task_1_0001_m_000000"
+        pending.mkdir(parents=True, exist_ok=True)
+        path.rename(pending / path.name)
+    loader.load_records(records, output, ["id"])
+    assert values(spark.read.parquet(output), "id") == [0, 1, 2]
+
+
 def test_a_resumed_bulk_load_counts_jobs_that_the_ledger_has_since_picked_up(spark, output):
     rows = reviewed(
         spark, line("1"), line("1"), line("2", feed="b"), line("x", feed="z"), line("x")

@@ -240,9 +240,9 @@ def test_the_daily_run_accounts_for_every_published_row(spark, data_root):
         row.job: row
         for row in QUERIES["daily_run_all_feeds"](spark, f"{data_root}/sf0.01").collect()
     }
-    statuses = {job: row.status for job, row in report.items()}
-    assert statuses == {"a": "loaded", "b": "loaded", "b0": "published", "c": "loaded"}
+    assert report["b0"].status == "published"
     for row in map(report.get, "abc"):
+        assert row.status == ("rows_failed" if row.failed_rows else "loaded")
         assert row.batch_rows == row.loaded_rows + row.skipped_rows + row.failed_rows
     # The sample's ledger files hold every requisition that feed C's exports have open.
     assert [report[job].loaded_rows > 0 for job in "abc"] == [True, True, False]

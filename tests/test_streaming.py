@@ -5,7 +5,6 @@ from datetime import datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from reqsync.sinks.tables import append_rows
 from reqsync.sources.folder_tree import stream_files
 from reqsync.streaming.intake import ContactIntake, ExportFileIntake, RequisitionIntake
 from reqsync.streaming.monitors import CurrentRequisitions, ExportCounts, LatestBatches
@@ -26,7 +25,7 @@ def run_with_crashes(job, *deliveries):
         raise InterruptedError
 
     for delivery in deliveries:
-        append_rows(delivery, f"{job.output}/inbox")
+        delivery.write.mode("append").parquet(f"{job.output}/inbox")
         stream = job.read_inbox(f"{job.output}/inbox")
         job.write = write_and_crash
         with pytest.raises(StreamingQueryException, match="InterruptedError"):
