@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reqsync.functions.classify import first_label
 from reqsync.functions.text import empty_to_null, join_fields, trailing_word
 from reqsync.operators.joins import lookup
 from reqsync.operators.shape import append_by_name, map_columns
@@ -116,54 +117,58 @@ def _with_chances(typed: DataFrame, people: DataFrame, user_count: int) -> DataF
     return typed.withColumn("nickname_chance", F.pow(LETTER_CHOICES, -spare_letters))
 
 
-def _explanations(population: DataFrame) -> DataFrame:
-    """One row per typed name and variation that could have produced it.
+def _fitting_users() -> list[Column]:
+    """Aggregates: the summed `weight` of a group's users, and the `best` single one."""
+    ranked = F.struct((-F.col("weight") / F.col("users")).alias("rank"), "user")
+    return [F.sum("weight").alias("weight"), F.min(ranked).alias("best")]
 
-    `likelihood` sums over the users that fit, and `user_likelihood` is the likeliest one's part.
-    """
-    people, activity = population.where("users > 0"), F.col("mentions") + F.col("users")
-    user_count, total = people.agg(F.sum("users"), F.sum(activity)).first()
-    typed = materialize(_with_chances(population.where("mentions > 0"), people, user_count or 1))
-    people = people.withColumn("weight", activity / (total or 1))
-    fitting = [
-        F.sum("weight").alias("weight"),
-        F.min(F.struct((-F.col("weight") / F.col("users")).alias("rank"), "user")).alias("best"),
-    ]
-    variations = _variations()
-    by_user = [F.struct(F.lit(name), v.user_keys.alias("keys")) for name, v in variations.items()]
-    by_name = [
-        F.struct(F.lit(name), v.typed_key.alias("key"), v.chance.alias("chance"))
-        for name, v in variations.items()
-    ]
+
+def _by_variation(typed: DataFrame, people: DataFrame) -> DataFrame:
+    of_users, of_names = [], []
+    for name, variation in _variations().items():
+        of_users.append(F.struct(F.lit(name), variation.user_keys.alias("keys")))
+        key, chance = variation.typed_key.alias("key"), variation.chance.alias("chance")
+        of_names.append(F.struct(F.lit(name), key, chance))
     directory = (
-        people.select(
-            "weight", "users", "user", F.inline(F.array(*by_user)).alias("variation", "keys")
-        )
+        people.select("*", F.inline(F.array(*of_users)).alias("variation", "keys"))
         .withColumn("key", F.explode("keys"))
         .groupBy("variation", "key")
-        .agg(*fitting)
-    )
-    keyed = lookup(
-        typed.select("name", F.inline(F.array(*by_name)).alias("variation", "key", "chance")),
-        never_broadcast(directory), ["variation", "key"], "inner",
+        .agg(*_fitting_users())
     )
-    known = people.withColumnRenamed("name", "known")
-    edits = F.col("edit_distance")
-    mistyped = (
-        lookup(near_names(typed.where("users = 0"), "name", known, "known"), known, "known")
+    keyed = typed.select("name", F.inline(F.array(*of_names)).alias("variation", "key", "chance"))
+    return lookup(keyed, never_broadcast(directory), ["variation", "key"], "inner")
+
+
+def _by_typos(typed: DataFrame, people: DataFrame) -> DataFrame:
+    known, edits = people.withColumnRenamed("name", "known"), F.col("edit_distance")
+    return (
+        lookup(near_names(typed, "name", known, "known"), known, "known")
         .groupBy("name", "edit_distance")
-        .agg(*fitting)
-        .withColumn("variation", F.coalesce(*(F.when(edits == n, TYPOS[n]) for n in TYPOS)))
+        .agg(*_fitting_users())
+        .withColumn("variation", first_label({name: edits == n for n, name in TYPOS.items()}))
         .withColumn("chance", F.pow(F.length("name") * SLIPS_PER_LETTER, -edits))
     )
+
+
+def _explanations(population: DataFrame) -> DataFrame:
+    """One row per typed name and variation that could have produced it.
+
+    `likelihood` sums over the users that fit, and `user_likelihood` is the likeliest one's part.
+    """
+    people, activity = population.where("users > 0"), F.col("mentions") + F.col("users")
+    user_count, total = people.agg(F.sum("users"), F.sum(activity)).first()
+    people = people.withColumn("weight", activity / (total or 1))
+    typed = materialize(_with_chances(population.where("mentions > 0"), people, user_count or 1))
+    unknown = typed.where("users = 0")
     strangers = map_columns(
-        typed.where("users = 0"), "name",
+        unknown, "name",
         variation=F.lit(STRANGER),
         chance=F.col("given_chance") * F.col("surname_chance"),
         weight=F.lit(1.0),
     )
     return map_columns(
-        append_by_name([keyed, mistyped, strangers]), "name", "variation",
+        append_by_name([_by_variation(typed, people), _by_typos(unknown, people), strangers]),
+        "name", "variation",
         likelihood=F.col("chance") * F.col("weight"),
         user_likelihood=-F.col("chance") * F.col("best.rank"),
         user="best.user",
@@ -228,3 +233,10 @@ def learn_aliases(
     return LearnedAliases(
         replace_table(aliases, f"{output}/aliases"), replace_table(model, f"{output}/shares")
     )
+
+
+def apply_aliases(rows: DataFrame, aliases: DataFrame, name: str) -> DataFrame:
+    """Replace each `name` that has a sure match by the user's own, for instance before a load."""
+    matches = map_columns(aliases.where("is_match"), **{name: "typed_name", "alias": "full_name"})
+    renamed = lookup(rows, matches, name).withColumn(name, F.coalesce("alias", name))
+    return renamed.select(*rows.columns)

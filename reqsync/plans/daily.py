@@ -16,7 +16,7 @@ from reqsync.layouts import EXPORTS, FEED_OF_JOB
 from reqsync.operators.reconcile import LEDGER_KEY
 from reqsync.operators.shape import add_constants, append_by_name, map_columns
 from reqsync.plans.fetch import Fetched, fetch_feed, read_fetched
-from reqsync.plans.load import Crm, load_feed
+from reqsync.plans.load import Crm, load_feed, load_report_path
 from reqsync.plans.prepare import Lookups, prepare_job
 from reqsync.plans.publish import read_review_files
 from reqsync.settings import FeedSettings
@@ -163,9 +163,9 @@ class DailyRun:
             yield spark.read.parquet(f"{self.output}/{job}/runs/run_date={self.run_date}")
         if self._is_done(f"load_{job}"):
             outcome, rows = F.col("outcome"), F.col("row_count")
-            path = f"{self.output}/crm/loads/{feed}/{self.run_date}/counts"
+            report = load_report_path(f"{self.output}/crm", feed, self.run_date)
             yield map_columns(
-                read(path, "outcome string, row_count long"),
+                read(f"{report}/counts", "outcome string, row_count long"),
                 loaded_rows=F.when(outcome == LOADED, rows),
                 skipped_rows=F.when(outcome.isin(*SKIPPED), rows),
                 failed_rows=F.when(~outcome.isin(LOADED, *SKIPPED), rows),

@@ -91,6 +91,11 @@ class Loaded:
     counts: DataFrame
 
 
+def load_report_path(crm_root: str, feed: str, run_date: date | None) -> str:
+    """The folder with the `rejects` and `counts` of a load."""
+    return f"{crm_root}/loads/{feed}/{run_date or 'all'}"
+
+
 def manager_name() -> Column:
     """The hiring manager, in reviewed rows of mixed feeds."""
     return F.when(F.col("feed") == "c", F.col("contact")).otherwise(F.col("hiring_manager"))
@@ -178,7 +183,7 @@ def load_feed(
         loader.load_records(records, crm.jobs_path(feed), ["req_number"])
         return read_stored(spark, crm.jobs_path(feed), records.schema)
 
-    report = f"{crm.root}/loads/{feed}/{run_date or 'all'}"
+    report = load_report_path(crm.root, feed, run_date)
     tables = run_together(
         spark,
         insert_jobs,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reqsync.layouts import KEY_COLUMNS
 from reqsync.learning import overtime, pay
-from reqsync.learning.owners import learn_aliases
+from reqsync.learning.owners import apply_aliases, learn_aliases
 from reqsync.plans import estimates
 from reqsync.queries import read_feeds
 from reqsync.queries.catalog import QUERIES
@@ -160,3 +160,5 @@ def test_learned_aliases_find_the_true_users_and_leave_strangers(spark, output):
         scores[kind][answers[name] == user_id] += 1
     accuracy = {kind: score[True] / score.total() for kind, score in scores.items()}
     assert min(accuracy.values()) >= 0.9, accuracy
+    corrected = [name if user is None else staff[user][1] for name, user in answers.items()]
+    assert_same_rows(apply_aliases(mentions, aliases, "typed_name"), zip([*corrected, " ", None]))
