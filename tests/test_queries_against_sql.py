@@ -1,5 +1,7 @@
 """Every query that has a SQL statement returns exactly what DuckDB makes of that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from reqsync.queries import expected_sql
@@ -9,10 +11,24 @@ from tests.support import assert_same_rows, duck
 STATEMENTS = expected_sql()
 
 
+@pytest.fixture(scope="module")
+def results(spark, data_dir, request):
+    """The selected queries, run a few at a time, since one alone leaves most cores idle."""
+
+    def run(name: str):
+        result = QUERIES[name](spark, data_dir)
+        return result.columns, result.collect()
+
+    tests = [test for test in request.session.items if test.module is request.module]
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
+def test_query_matches_its_sql(results, data_dir, name):
+    columns, rows = results[name].result()
     with duck(data_dir) as connection:
         expected = connection.sql(STATEMENTS[name])
-        assert result.columns == expected.columns
-        assert_same_rows(result, expected.fetchall())
+        assert columns == expected.columns
+        assert_same_rows(rows, expected.fetchall())
