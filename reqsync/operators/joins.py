@@ -58,6 +58,15 @@ def flag_keys(rows: DataFrame, keys: DataFrame, on: Keys, flag: str) -> DataFram
     return lookup(rows, marked, on).withColumn(flag, F.col(flag).isNotNull())
 
 
+def flag_among_many(rows: DataFrame, keys: DataFrame, on: Keys, flag: str) -> DataFrame:
+    """`flag_keys` for a batch against a history of `keys`. `rows` is read twice.
+
+    The history is cut down to the batch's keys before it is aggregated, and is not shuffled at all
+    when those are few enough to broadcast.
+    """
+    return flag_keys(rows, keep_keys(keys, rows, on), on, flag)
+
+
 def key_difference(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
     """`new_records` for a `left` with one row per key, whose partitioning the join can reuse."""
     return left.join(distinct_keys(right, on), key_list(on), "left_anti")

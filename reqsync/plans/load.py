@@ -20,7 +20,7 @@ from reqsync.functions.numbers import to_amount, to_whole
 from reqsync.functions.text import recode
 from reqsync.layouts import REVIEW_CELLS
 from reqsync.operators.contacts import link_contacts
-from reqsync.operators.joins import flag_keys
+from reqsync.operators.joins import flag_among_many
 from reqsync.operators.reconcile import LEDGER_KEY, flag_known, ledger_keys
 from reqsync.operators.resolve import SURNAME_TOKENS, resolve_user
 from reqsync.operators.shape import (
@@ -140,7 +140,7 @@ def decide_load(feed: str, batches: DataFrame, known: DataFrame, users: DataFram
     lines = loader.collapse_copies(batches.where(F.col("feed") == feed), REVIEW_CELLS)
     lines = materialize(lines.withColumn("req_number", KEY_RULES[feed].of_feed(LEDGER_KEY)))
     lines = loader.flag_conflicts(lines, ["req_number"])
-    lines = flag_keys(lines, known, "req_number", "in_ledger")
+    lines = flag_among_many(lines, known, "req_number", "in_ledger")
     people = {"owner_id": "record_owner"} | ({"coach_id": "coach"} if feed == "b" else {})
     lines = resolve_user(lines, users, SURNAME_TOKENS[feed], **people)
     checks = {"no_name": F.isnull("job_name"), "no_owner": F.isnull("owner_id")}
@@ -238,8 +238,8 @@ class BulkLoad:
         spark, path = self.rows.sparkSession, f"{self.output}/decisions"
         if is_complete(spark, path):
             return spark.read.parquet(path)
-        lines = loader.collapse_copies(self.rows, ["feed", *REVIEW_CELLS])
-        lines = loader.flag_conflicts(materialize(flag_known(lines, self.ledger)), self.KEY)
+        lines = materialize(loader.collapse_copies(self.rows, ["feed", *REVIEW_CELLS]))
+        lines = loader.flag_conflicts(flag_known(lines, self.ledger), self.KEY)
         checks = {"no_name": F.col("job_name").isNull()}
         return replace_table(loader.decide(lines, "req_key", checks), path)
 

@@ -27,8 +27,15 @@ class ContactBook:
     def read(self) -> DataFrame:
         return self.snapshot.select(*CONTACT_COLUMNS).union(self.created())
 
+    def add_missing(self, rows: DataFrame, name: ColumnLike) -> None:
+        """Store the contacts that the names in `rows` lack. Doing it again creates nothing."""
+        self._store(match_contacts(rows, self.read(), name))
+
     def get_or_create(self, rows: DataFrame, name: ColumnLike) -> DataFrame:
-        """Store the contacts that the names in `rows` lack, and return every name's match."""
+        """Like `add_missing`, but returns every name's match."""
         matches = materialize(match_contacts(rows, self.read(), name))
-        append_rows(matches.where(F.col("outcome") == CREATED).select(*CONTACT_COLUMNS), self.path)
+        self._store(matches)
         return matches
+
+    def _store(self, matches: DataFrame) -> None:
+        append_rows(matches.where(F.col("outcome") == CREATED).select(*CONTACT_COLUMNS), self.path)

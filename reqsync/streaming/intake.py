@@ -75,7 +75,7 @@ class ContactIntake(StreamJob):
         self._book = ContactBook(contacts, f"{output}/contacts")
 
     def write(self, rows: DataFrame, batch_no: int) -> None:
-        self._book.get_or_create(rows, manager_name())
+        self._book.add_missing(rows, manager_name())
 
     def read(self) -> DataFrame:
         return self._book.created()

@@ -1,6 +1,7 @@
 """Sketches against exact answers, and models against data that they have not seen."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from pathlib import Path
 
@@ -58,6 +59,38 @@ def test_quantiles_are_pay_values_of_nearly_the_right_rank(spark):
         assert result[name].is_integer() and abs(result[name] - quantile * count) <= 0.01 * count
 
 
+def test_quantiles_of_the_sample_batches(spark, data_dir):
+    lines = read_table(spark, data_dir, "reviewed_rows").collect()
+    highest = dict(sorted((line.batch_id, line.revision) for line in lines))
+    groups = defaultdict(list)
+    for line in lines:
+        amount = re.fullmatch(
+            r"-?[0-9]{1,15}(\.[0-9]+)?", (line.salary_high or "").replace(",", "")
+        )
+        if amount and line.pay_grade is not None and line.revision == highest[line.batch_id]:
+            groups[line.feed, line.pay_grade].append(float(amount[0]))
+    result = QUERIES["approx_pay_quantiles"](spark, data_dir).collect()
+    assert_same_rows((row[:3] for row in result), ((*key, len(groups[key])) for key in groups))
+    for row in result:
+        ranked, n = list(enumerate(sorted(groups[row[:2]]), 1)), row.priced_rows
+        for name, q in estimates.QUANTILES.items():
+            assert row[name] in [
+                value for rank, value in ranked if abs(rank - q * n) <= n / 100 + 1
+            ]
+
+
+def test_screening_the_sample_feed(spark, data_dir):
+    def numbers(name: str, key: str) -> Counter:
+        keys = values(read_table(spark, data_dir, name), key)
+        return Counter(int(text) for text in keys if re.fullmatch("[0-9]{1,18}", text or ""))
+
+    listed, loaded = numbers("feed_a", "job_req_id"), numbers("job_ledger", "client_req_number")
+    result = QUERIES["approx_new_key_screen"](spark, data_dir).collect()
+    assert_same_rows((row[:2] for row in result), listed.items())
+    new, surely_new = listed.keys() - loaded.keys(), {key for key, _, sure in result if sure}
+    assert surely_new <= new and len(surely_new) >= 0.98 * len(new)
+
+
 def test_the_ledger_summary_is_small_and_never_calls_a_loaded_key_new(spark, output):
     count = 200_000
     ledger = spark.range(count).select((F.col("id") * 2).cast("string").alias("client_req_number"))
@@ -87,6 +120,38 @@ def test_frequent_values_are_found_among_many_rare_ones(spark):
         assert abs(row.estimated_rows - cells.count(row.field_value)) <= 100
 
 
+def test_frequent_values_of_the_sample_feed(spark, data_dir):
+    result = QUERIES["approx_frequent_values"](spark, data_dir).collect()
+    rows = read_table(spark, data_dir, "feed_c").collect()
+    for field in ("job_requisition_id", "recruiter", "hiring_manager", "candidate_id"):
+        exact = Counter(row[field] for row in rows if row[field] is not None)
+        total = exact.total()
+        found = {row.field_value: row for row in result if row.field_name == field}
+        assert {value for value, count in exact.items() if count >= total / 100} <= found.keys()
+        for value, row in found.items():
+            assert row.non_null_rows == total
+            assert abs(row.estimated_rows - exact[value]) <= total / 200 <= exact[value]
+
+
+def test_only_requisitions_with_one_class_and_an_early_listing_train(spark, output):
+    def listing(key, stated, day=MONDAY):
+        return {"requisition_number": key, "classification": stated, "export_date": day}
+
+    export = feed(
+        spark, "b",
+        listing("1", None), listing("1", "EXEMPT", TUESDAY),
+        listing("2", "Nonexempt"), listing("2", "non-exempt"), listing("2", "TBD"),
+        listing("3", "Exempt"), listing("3", "Nonexempt"),
+        listing("4", "Exempt", TUESDAY),
+        listing(None, "Exempt"),
+    )
+    predictions = overtime.learn_overtime_class(export, TUESDAY, output).predictions
+    assert_same_rows(
+        predictions.select("requisition_number", "known_exempt", "is_training"),
+        [("1", True, True), ("2", False, True), ("3", None, False), ("4", True, False)],
+    )
+
+
 def test_the_overtime_model_beats_the_default_and_serves_later_exports(spark, data_dir, output):
     learned = overtime.learn_overtime_class(
         read_table(spark, data_dir, "feed_b"), TRAINING_CUTOFF, output
