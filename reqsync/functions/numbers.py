@@ -32,6 +32,14 @@ def to_whole(text: ColumnLike, max_digits: int | None = None) -> Column:
     return F.substring_index(decimal, ".", 1).try_cast("long")
 
 
+def plain_digits(number: ColumnLike) -> Column:
+    """A number as text, without the exponent that Spark prints from ten million upwards."""
+    text = as_column(number).cast("string")
+    fixed = as_column(number).try_cast("decimal(38,6)").cast("string")
+    spelt_out = F.when(text.contains("E"), F.regexp_replace(fixed, r"(?<!\.)0{1,5}\z", ""))
+    return F.when(spelt_out.cast("double") == as_column(number), spelt_out).otherwise(text)
+
+
 def round_half_even(amount: ColumnLike) -> Column:
     return F.bround(amount, 0).try_cast("long")
 

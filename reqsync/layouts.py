@@ -139,6 +139,10 @@ BATCH_C_COLUMNS = (
     "regional_area", "state_area", "salary_high", "flsa", "hiring_manager", "record_type", "coach",
 )
 
+# A longer day continues in further files. A sheet could hold 1,048,575 rows, but such a file is
+# hard to open and would be one task's work to write and to read.
+REVIEW_FILE_ROWS = 100_000
+
 # Display headers that are not simply the column's name in title case.
 IRREGULAR_HEADERS = {
     "employee_id": "Emp ID",

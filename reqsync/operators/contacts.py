@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from reqsync.functions.classify import first_label
 from reqsync.functions.text import ColumnLike, piece
-from reqsync.operators.joins import lookup
+from reqsync.operators.joins import keep_keys, lookup
 from reqsync.operators.shape import map_columns, without_nulls
+from reqsync.operators.tuning import evaluated_once
 
 CREATED = "created"
 
@@ -29,7 +30,12 @@ def match_contacts(rows: DataFrame, contacts: DataFrame, name: ColumnLike) -> Da
     names = without_nulls(map_columns(rows, full_name=name)).groupBy(key).agg(
         F.count("*").alias("mentions"), F.min("full_name").alias("full_name")
     )
-    existing = contacts.groupBy(key).agg(F.min("contact_id").alias("existing_id"))
+    keyed_contacts = contacts.withColumn("name_key", evaluated_once(F.lower("full_name")))
+    existing = (
+        keep_keys(keyed_contacts, names, "name_key")
+        .groupBy("name_key")
+        .agg(F.min("contact_id").alias("existing_id"))
+    )
     first, last = piece("full_name", 1), piece("full_name", 2)
     has_two_words = (first != "") & (last != "")
     outcomes = {"found": F.isnotnull("existing_id"), CREATED: has_two_words}

@@ -5,12 +5,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reqsync.functions.keys import strict_number
 from reqsync.functions.numbers import to_amount
 from reqsync.operators.key_filter import build_key_filter, flag_absent
 from reqsync.operators.ranking import latest_revisions
-from reqsync.operators.reconcile import ledger_keys
-from reqsync.operators.shape import append_by_name, map_columns
+from reqsync.operators.reconcile import ledger_keys, with_req_number
+from reqsync.operators.shape import append_by_name, map_columns, without_nulls
 from reqsync.plans.requisitions import in_common_columns
 from reqsync.sinks.tables import KeyedTable, replace_table
 
@@ -56,9 +55,8 @@ def distinct_to_date(summaries: DataFrame) -> DataFrame:
 
 def pay_quantiles(reviewed: DataFrame) -> DataFrame:
     """Percentiles of the reviewed pay per feed and grade."""
-    priced = map_columns(
-        latest_revisions(reviewed), "feed", "pay_grade", pay=to_amount("salary_high")
-    ).dropna()
+    current = latest_revisions(reviewed)
+    priced = without_nulls(map_columns(current, "feed", "pay_grade", pay=to_amount("salary_high")))
     quantiles = F.percentile_approx("pay", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return priced.groupBy("feed", "pay_grade").agg(
         F.count("*").alias("priced_rows"),
@@ -74,7 +72,7 @@ def summarize_ledger(ledger: DataFrame, output: str) -> DataFrame:
 
 def screen_keys(feed_a: DataFrame, ledger_summary: DataFrame) -> DataFrame:
     """Mark the keys that are `surely_new`; only the others need checking against the ledger."""
-    keys = map_columns(feed_a, req_number=strict_number("job_req_id")).dropna()
+    keys = without_nulls(with_req_number(feed_a, "a"), "req_number")
     counted = keys.groupBy("req_number").agg(F.count("*").alias("row_count"))
     return flag_absent(counted, ledger_summary, "req_number", "surely_new")
 

@@ -13,7 +13,7 @@ from reqsync.operators.contacts import CREATED
 from reqsync.operators.graphs import connected_components, subtree_totals
 from reqsync.operators.joins import distinct_keys, key_difference, lookup
 from reqsync.operators.ranking import first_matches
-from reqsync.operators.shape import map_columns
+from reqsync.operators.shape import map_columns, without_nulls
 from reqsync.operators.spelling import near_names
 from reqsync.operators.tuning import never_broadcast
 from reqsync.plans.load import manager_name
@@ -105,7 +105,7 @@ def get_or_create_contacts(reviewed: DataFrame, book: ContactBook) -> DataFrame:
 
 def spelling_suggestions(reviewed: DataFrame, users: DataFrame) -> DataFrame:
     """For each owner name that matches nobody, the nearest active users within two edits."""
-    owners = map_columns(reviewed, owner_key=folded("record_owner")).dropna()
+    owners = without_nulls(map_columns(reviewed, owner_key=folded("record_owner")))
     mentioned = owners.groupBy("owner_key").agg(F.count("*").alias("mentions"))
     directory = map_columns(users, owner_key=folded("full_name"))
     unmatched = materialize(key_difference(mentioned, directory, "owner_key"))

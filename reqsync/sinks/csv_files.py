@@ -8,16 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from reqsync.functions.dates import date_stamp, stamped_date
+from reqsync.functions.numbers import plain_digits
 from reqsync.functions.text import empty_to_null
-from reqsync.layouts import display_header
+from reqsync.layouts import REVIEW_FILE_ROWS, display_header
 from reqsync.sinks.tables import replace_partitions
 from reqsync.sources.folder_tree import list_files
 from reqsync.sources.tables import empty_table, scan_csv
 from reqsync.workspace import exists
 
-# A longer day continues in further files, so that each can be opened as a spreadsheet.
-FILE_ROWS = 100_000
-
 _FOLDERS = ("feed", "stamp")
 
 # Spark's defaults would trim spaces, escape with backslashes and rewrite line breaks.
@@ -40,9 +38,11 @@ def write_csv(
     nothing, but empties the files of an earlier attempt.
     """
     folders = ["feed", date_stamp("run_date").alias("stamp")]
-    shown = rows.select(*folders, *(F.col(name).alias(display_header(name)) for name in columns))
+    types = dict(rows.dtypes)
+    cells = [plain_digits(name) if types[name] == "double" else name for name in columns]
+    shown = rows.select(*folders, *cells).toDF(*_FOLDERS, *map(display_header, columns))
     covered = [(feed, f"{day:%Y%m%d}") for feed, day in runs]
-    options = _LOSSLESS | {"maxRecordsPerFile": FILE_ROWS}
+    options = _LOSSLESS | {"maxRecordsPerFile": REVIEW_FILE_ROWS}
     replace_partitions(shown, root, _FOLDERS, covered, "csv", **options)
 
 

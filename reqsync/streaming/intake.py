@@ -13,13 +13,12 @@ from reqsync.functions.titles import job_label
 from reqsync.layouts import EXPORTS
 from reqsync.operators.joins import keep_keys, key_difference
 from reqsync.operators.reconcile import ledger_keys
-from reqsync.operators.shape import map_columns
+from reqsync.operators.shape import map_columns, without_nulls
 from reqsync.plans.feed_a import open_rows
 from reqsync.plans.fetch import stage_scan
 from reqsync.plans.load import manager_name
 from reqsync.sinks.contact_book import ContactBook
-from reqsync.sinks.loader import load_records
-from reqsync.sinks.tables import read_stored, replace_table
+from reqsync.sinks.tables import append_rows, read_stored, replace_table
 from reqsync.sources.routing import is_export
 from reqsync.sources.scan import OK, Scan, scan_files
 from reqsync.streaming.job import StreamJob
@@ -44,20 +43,19 @@ class RequisitionIntake(StreamJob):
 
     def write(self, rows: DataFrame, batch_no: int) -> None:
         arrival = F.struct("received_at", "export_date", "external_title", "recruiter")
-        first_rows = (
-            open_rows(rows)
-            .dropna(subset=["req_number", "external_title"])
-            .groupBy("req_number")
-            .agg(F.min(arrival).alias("first"))
-        )
+        offered = without_nulls(open_rows(rows), "req_number", "external_title")
+        first_rows = offered.groupBy("req_number").agg(F.min(arrival).alias("first"))
+        history = ledger_keys(self._read_ledger(), "a").union(self.read().select("req_number"))
+        # A small micro-batch is broadcast here, so that the history is scanned but not shuffled.
+        known = keep_keys(history, offered, "req_number")
         jobs = map_columns(
-            key_difference(first_rows, ledger_keys(self._read_ledger(), "a"), "req_number"),
+            key_difference(first_rows, known, "req_number"),
             "req_number",
             export_date="first.export_date",
             job_name=job_label("first.external_title", "req_number"),
             recruiter="first.recruiter",
         )
-        load_records(jobs, f"{self.output}/jobs", ["req_number"])
+        append_rows(jobs, f"{self.output}/jobs")
         keyless = rows.where(strict_number("job_req_id").isNull())
         replace_table(keyless, f"{self.output}/rejects/batch_no={batch_no}")
 

@@ -114,9 +114,8 @@ def read_workbook_bytes(content: bytes, tab: str | None = None) -> dict[int, lis
     links = find("xl/_rels/workbook.xml.rels", "Relationship")
     targets = {link.getAttribute("Id"): "xl/" + link.getAttribute("Target") for link in links}
     has_strings = "xl/sharedStrings.xml" in archive.namelist()
-    strings = [
-        text(item, "t") for item in find("xl/sharedStrings.xml", "si")
-    ] if has_strings else []
+    items = find("xl/sharedStrings.xml", "si") if has_strings else []
+    strings = [text(item, "t") for item in items]
     rows: dict[int, list] = {}
     for cell in find(targets[tabs[0].getAttribute("r:id")], "c") if tabs else ():
         letters, number = re.fullmatch(r"(\D+)(\d+)", cell.getAttribute("r")).groups()

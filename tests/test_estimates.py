@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 from pathlib import Path
 
+import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
@@ -169,9 +170,8 @@ def test_the_overtime_model_beats_the_default_and_serves_later_exports(spark, da
 
 
 def test_the_pay_model_halves_the_error_and_serves_later_exports(spark, data_dir, output):
-    report = pay.learn_pay(
-        read_table(spark, data_dir, "feed_a"), TRAINING_CUTOFF, output
-    ).report.first()
+    export = read_table(spark, data_dir, "feed_a")
+    report = pay.learn_pay(export, TRAINING_CUTOFF, output).report.first()
     assert report.mean_error <= report.mean_error_of_median / 2
     unseen = feed(spark, "a", {"job_req_id": "1", "external_title": None, "job_region": "Moon"})
     scored = pay.predict_pay(PipelineModel.load(f"{output}/model"), pay.requisitions(unseen))
@@ -184,18 +184,16 @@ def test_models_answer_with_little_or_nothing_to_learn_from(spark, output):
     for cutoff, is_exempt, estimate in ((MONDAY, False, 180_000), (TUESDAY, True, 90_000)):
         classes = overtime.learn_overtime_class(exempt, cutoff, f"{output}/overtime").predictions
         assert values(classes, "predicted_exempt") == [is_exempt]
-        assert round(
-            pay.learn_pay(priced, cutoff, f"{output}/pay").predictions.first().estimated_pay
-        ) == estimate
+        amounts = pay.learn_pay(priced, cutoff, f"{output}/pay").predictions
+        assert values(amounts, "estimated_pay") == [pytest.approx(estimate)]
 
 
 def made_up_staff(rng: random.Random):
     """Made-up users, and typed names of theirs and of strangers with the true user and kind."""
 
     def word(syllables: int) -> str:
-        return "".join(
-            rng.choice("bdfgklmnprstvz") + rng.choice("aeiou") for _ in range(syllables)
-        ).title()
+        sounds = (rng.choice("bdfgklmnprstvz") + rng.choice("aeiou") for _ in range(syllables))
+        return "".join(sounds).title()
 
     common_given_names = [word(3) for _ in range(25)]
     people = [(rng.choice(common_given_names) if n >= 20 else word(4), word(4)) for n in range(400)]

@@ -157,9 +157,8 @@ def test_catching_up_equals_running_day_by_day(spark, output, three_days, runs):
         cycle.run(three_days, through)
     assert_same_rows(cycle.history(), HISTORY)
     assert values(cycle.offers(three_days), "req_number") == [3, 3, 3]
-    assert values(
-        spark.read.parquet(f"{output}/rejects"), "reason"
-    ) == ["conflict"] + ["no_owner"] * 3
+    rejects = spark.read.parquet(f"{output}/rejects")
+    assert values(rejects, "reason") == ["conflict"] + ["no_owner"] * 3
 
 
 def test_a_cycle_stopped_before_noting_its_load_loads_nothing_twice(

@@ -40,18 +40,16 @@ def test_columns_bind_by_position_and_another_count_is_an_error(spark):
 
 
 def test_a_deny_list_keeps_nulls(spark):
-    assert values(
-        shape.filter_not_in(column(spark, "k long", [1, 2, None]), "k", [1]), "k"
-    ) == [2, None]
+    kept = shape.filter_not_in(column(spark, "k long", [1, 2, None]), "k", [1])
+    assert values(kept, "k") == [2, None]
 
 
 def test_the_look_back_includes_its_first_day_and_the_future(spark):
     today = datetime(2024, 11, 4, 23)
     created = [today - timedelta(101), today - timedelta(100), today + timedelta(1), None]
     rows = column(spark, "created timestamp_ntz", created)
-    assert values(
-        shape.filter_recent(rows, "created", F.lit(today.date()), 100), "created"
-    ) == created[1:3]
+    kept = shape.filter_recent(rows, "created", F.lit(today.date()), 100)
+    assert values(kept, "created") == created[1:3]
 
 
 def test_overrides_read_the_input_and_the_last_match_wins(spark):

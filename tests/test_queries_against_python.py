@@ -19,14 +19,15 @@ HEADERS_A = [header for (header,) in FEED_A_HEADERS.values()]
 
 
 @pytest.fixture(scope="module")
-def files(spark, data_dir):
-    rows = read_table(spark, data_dir, "drop_files").collect()
+def files(spark, data_root):
+    rows = read_table(spark, f"{data_root}/sf0.01", "drop_files").collect()
     return sorted(rows, key=lambda file: (file.modified_at, file.file_name, file.file_id))
 
 
 @pytest.fixture
-def query(spark, data_dir):
-    return lambda name: QUERIES[name](spark, data_dir)
+def query(spark, data_root):
+    """Runs a query over `files`. The copy of the tables with odd rows has the same files."""
+    return lambda name: QUERIES[name](spark, f"{data_root}/sf0.01")
 
 
 def named(files, folder: str, text: str = "") -> list:
@@ -189,7 +190,7 @@ def test_scan_review_files(query, files):
     assert_same_rows(query("scan_review_files"), expected)
 
 
-def test_contacts_in_batch_and_as_a_stream(spark, data_dir, query):
+def test_contacts_in_batch_and_as_a_stream(spark, data_dir):
     lines = read_table(spark, data_dir, "reviewed_rows").collect()
     managers = [line.contact if line.feed == "c" else line.hiring_manager for line in lines]
     contacts = sorted(
@@ -202,7 +203,8 @@ def test_contacts_in_batch_and_as_a_stream(spark, data_dir, query):
         outcome = "found" if name in existing else "created" if first and last else "failed"
         parts = (first, last) if outcome == "created" else (None, None)
         expected.append((name, mentions, outcome, existing.get(name), *parts))
-    batch, stream = query("get_or_create_contacts"), query("stream_create_contacts")
+    batch = QUERIES["get_or_create_contacts"](spark, data_dir)
+    stream = QUERIES["stream_create_contacts"](spark, data_dir)
     assert_same_rows(batch.drop("contact_id"), expected)
     created = [(row[0], *row[4:]) for row in expected if row[2] == "created"]
     assert_same_rows(stream.drop("contact_id"), created)
@@ -211,7 +213,7 @@ def test_contacts_in_batch_and_as_a_stream(spark, data_dir, query):
         assert len(unused) == len(created)
 
 
-def test_deliver_job_payloads(spark, data_dir, query):
+def test_deliver_job_payloads(spark, data_dir):
     lines = read_table(spark, data_dir, "reviewed_rows").collect()
     highest = dict(sorted((line.batch_id, line.revision) for line in lines))
     constants = {
@@ -230,7 +232,7 @@ def test_deliver_job_payloads(spark, data_dir, query):
             frozenset(record.items()), 22 - is_pool, list(record.values()).count(None),
             None not in (line.client_req_number, line.job_name),
         ))
-    receipts = query("deliver_job_payloads").collect()
+    receipts = QUERIES["deliver_job_payloads"](spark, data_dir).collect()
     parsed = [(*row[:3], frozenset(json.loads(row.payload).items()), *row[4:]) for row in receipts]
     assert_same_rows(parsed, expected)
 

@@ -25,9 +25,8 @@ def awkward_lines(extra: str) -> list[dict]:
     rng = random.Random(1)
     pieces = [*'a0 ,"\n\r\t\\#<&\'é🌙', "\r\n", '""', "_x000D_", "_x005F_", "&amp;", *extra]
     texts = ["".join(rng.choices(pieces, k=rng.randint(0, 5))) for _ in range(600)] + [None] * 20
-    return [
-        {cell: rng.choice(texts) for cell in CELLS} for _ in range(800)
-    ] + [dict.fromkeys(CELLS)]
+    lines = [{cell: rng.choice(texts) for cell in CELLS} for _ in range(800)]
+    return [*lines, dict.fromkeys(CELLS)]
 
 
 def test_csv_files_read_back_without_loss(spark, output):
@@ -76,9 +75,8 @@ def test_workbook_cells_have_their_types(spark, output):
 
 
 def test_a_long_day_continues_and_leaves_nothing_stale_when_it_shrinks(spark, output):
-    first = reviewed(
-        spark, *[{}] * 5, {"run_date": TUESDAY}, {"run_date": WEDNESDAY}
-    ).repartition(3)
+    days = [MONDAY] * 5 + [TUESDAY, WEDNESDAY]
+    first = reviewed(spark, *({"run_date": day} for day in days)).repartition(3)
     manifest = write_workbooks(first, output, "Batch", CELLS, sheet_rows=2)
     assert_same_rows(
         manifest.where(F.col("run_date") == MONDAY).drop("run_date"),

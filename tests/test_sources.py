@@ -61,9 +61,8 @@ def test_workbook_cells_of_every_kind(spark):
         '<c r="AB6" t="b"><v>1</v></c></row>'
     )
     content = docs.package({"First": rows, "Other": docs.sheet_xml([["X"], ["no"]])}, strings)
-    records = scan_files(
-        file_table(spark, File("f", "n", content)), Layout((XLSX,), HEADERS)
-    ).records
+    files = file_table(spark, File("f", "n", content))
+    records = scan_files(files, Layout((XLSX,), HEADERS)).records
     expected = [(1, 4, "bold and not ", "0012.50"), (2, 6, "a\rb <", "TRUE")]
     assert_same_rows(records.select("record_no", "row_no", "x", "y"), expected)
 
@@ -200,8 +199,7 @@ def test_plain_csv_files_in_another_encoding(spark, tmp_path):
 
 def test_sql_parameters_are_data_and_the_view_is_replaced(spark):
     query, hostile = "SELECT name FROM staff WHERE name = :name", "x' OR 'a' = 'a"
-    assert sql_lookup(
-        column(spark, "name string", ["Ada"]), "staff", query, {"name": hostile}
-    ).isEmpty()
+    found = sql_lookup(column(spark, "name string", ["Ada"]), "staff", query, {"name": hostile})
+    assert found.isEmpty()
     found = sql_lookup(column(spark, "name string", [hostile]), "staff", query, {"name": hostile})
     assert values(found, "name") == [hostile]
