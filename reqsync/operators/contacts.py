@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from reqsync.functions.classify import first_label
 from reqsync.functions.text import ColumnLike, piece
-from reqsync.operators.joins import keep_keys, lookup
+from reqsync.operators.joins import lookup
 from reqsync.operators.shape import map_columns, without_nulls
-from reqsync.operators.tuning import evaluated_once
 
 CREATED = "created"
 
@@ -30,11 +29,11 @@ def match_contacts(rows: DataFrame, contacts: DataFrame, name: ColumnLike) -> Da
     names = without_nulls(map_columns(rows, full_name=name)).groupBy(key).agg(
         F.count("*").alias("mentions"), F.min("full_name").alias("full_name")
     )
-    keyed_contacts = contacts.withColumn("name_key", evaluated_once(F.lower("full_name")))
+    # The semi-join lets Spark skip the other contacts while scanning, if the names are few.
     existing = (
-        keep_keys(keyed_contacts, names, "name_key")
-        .groupBy("name_key")
+        contacts.groupBy(key)
         .agg(F.min("contact_id").alias("existing_id"))
+        .join(names, "name_key", "left_semi")
     )
     first, last = piece("full_name", 1), piece("full_name", 2)
     has_two_words = (first != "") & (last != "")

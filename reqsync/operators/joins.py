@@ -26,7 +26,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left") -> Da
     Adaptive execution splits a hot join partition only if both sides come straight from a shuffle
     and nothing downstream relies on the join's partitioning. A table that was just aggregated by
     the key, or a grouping by the key afterwards, would thus leave the hot key in one task.
-    Joining on the key's hash as well gives the join shuffles of its own, so it can always be split.
+    Joining on the key's hash as well gives the join shuffles of its own, so that it can be split.
+    Spark judges by compressed size, so collapse `rows` first if they are little more than the key.
     """
     keys = key_list(on)
     for key in keys:
@@ -58,13 +59,13 @@ def flag_keys(rows: DataFrame, keys: DataFrame, on: Keys, flag: str) -> DataFram
     return lookup(rows, marked, on).withColumn(flag, F.col(flag).isNotNull())
 
 
-def flag_among_many(rows: DataFrame, keys: DataFrame, on: Keys, flag: str) -> DataFrame:
-    """`flag_keys` for a batch against a history of `keys`. `rows` is read twice.
+def shared_keys(history: DataFrame, batch: DataFrame, on: Keys) -> DataFrame:
+    """The distinct keys of a long `history` that `batch` has too.
 
-    The history is cut down to the batch's keys before it is aggregated, and is not shuffled at all
-    when those are few enough to broadcast.
+    If the batch's keys are few enough to broadcast, Spark applies them while scanning and the
+    history is not shuffled. Otherwise its repeated keys collapse before the shuffle.
     """
-    return flag_keys(rows, keep_keys(keys, rows, on), on, flag)
+    return distinct_keys(history, on).join(distinct_keys(batch, on), key_list(on), "left_semi")
 
 
 def key_difference(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:

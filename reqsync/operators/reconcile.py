@@ -9,7 +9,7 @@ from reqsync.functions.classify import first_label
 from reqsync.functions.keys import KEY_RULES, feed_key, key_rule_name, strict_number
 from reqsync.layouts import KEY_COLUMNS
 from reqsync.operators.containment import with_substrings
-from reqsync.operators.joins import distinct_keys, flag_among_many, flag_keys, lookup
+from reqsync.operators.joins import distinct_keys, flag_keys, lookup, shared_keys
 from reqsync.operators.shape import fill_defaults, map_columns, without_nulls
 from reqsync.operators.tuning import evaluated_once, never_broadcast
 
@@ -46,7 +46,8 @@ def flag_known(rows: DataFrame, ledger: DataFrame, key: str = LEDGER_KEY) -> Dat
     ]
     keyed = rows.withColumns({"key_rule": key_rule_name("feed"), "req_key": feed_key("feed", key)})
     known = ledger.select(F.inline(F.array(*forms)))
-    return flag_among_many(keyed, known, ["key_rule", "req_key"], "in_ledger").drop("key_rule")
+    on = ["key_rule", "req_key"]
+    return flag_keys(keyed, shared_keys(known, keyed, on), on, "in_ledger").drop("key_rule")
 
 
 def reconcile_contains(

@@ -20,7 +20,7 @@ from reqsync.functions.numbers import to_amount, to_whole
 from reqsync.functions.text import recode
 from reqsync.layouts import REVIEW_CELLS
 from reqsync.operators.contacts import link_contacts
-from reqsync.operators.joins import flag_among_many
+from reqsync.operators.joins import flag_keys, shared_keys
 from reqsync.operators.reconcile import LEDGER_KEY, flag_known, ledger_keys
 from reqsync.operators.resolve import SURNAME_TOKENS, resolve_user
 from reqsync.operators.shape import (
@@ -139,8 +139,9 @@ def decide_load(feed: str, batches: DataFrame, known: DataFrame, users: DataFram
     """Each distinct line of the feed's batches with its ids and `outcome`. Nothing is loaded."""
     lines = loader.collapse_copies(batches.where(F.col("feed") == feed), REVIEW_CELLS)
     lines = materialize(lines.withColumn("req_number", KEY_RULES[feed].of_feed(LEDGER_KEY)))
+    known = shared_keys(known, lines, "req_number")
     lines = loader.flag_conflicts(lines, ["req_number"])
-    lines = flag_among_many(lines, known, "req_number", "in_ledger")
+    lines = flag_keys(lines, known, "req_number", "in_ledger")
     people = {"owner_id": "record_owner"} | ({"coach_id": "coach"} if feed == "b" else {})
     lines = resolve_user(lines, users, SURNAME_TOKENS[feed], **people)
     checks = {"no_name": F.isnull("job_name"), "no_owner": F.isnull("owner_id")}

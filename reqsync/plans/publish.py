@@ -28,7 +28,7 @@ from reqsync.sinks.tables import replace_days, replace_table
 from reqsync.sinks.workbooks import list_workbooks, write_workbooks
 from reqsync.sources.scan import scan_files
 from reqsync.sources.tables import one_row
-from reqsync.workspace import run_together
+from reqsync.workspace import materialize, run_together
 
 # The format and the columns of each job's review files.
 REVIEW_FILES = {
@@ -158,6 +158,7 @@ def publish_revisions(reviewed: DataFrame, store: ReviewStore) -> None:
 
 def publish_within_cap(rows: DataFrame, store: ReviewStore, row_cap: int, output: str) -> DataFrame:
     """Publish the batches of up to `row_cap` rows, and store each batch's size and `is_blocked`."""
+    rows = materialize(rows)
     sizes = replace_table(check_row_cap(rows, row_cap, ["batch_id"]), f"{output}/batch_sizes")
     store.publish(new_records(rows, sizes.where("is_blocked"), "batch_id"))
     return sizes

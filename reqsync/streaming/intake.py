@@ -11,7 +11,7 @@ from reqsync.functions.classify import is_open
 from reqsync.functions.keys import strict_number
 from reqsync.functions.titles import job_label
 from reqsync.layouts import EXPORTS
-from reqsync.operators.joins import keep_keys, key_difference
+from reqsync.operators.joins import keep_keys, key_difference, shared_keys
 from reqsync.operators.reconcile import ledger_keys
 from reqsync.operators.shape import map_columns, without_nulls
 from reqsync.plans.feed_a import open_rows
@@ -46,8 +46,7 @@ class RequisitionIntake(StreamJob):
         offered = without_nulls(open_rows(rows), "req_number", "external_title")
         first_rows = offered.groupBy("req_number").agg(F.min(arrival).alias("first"))
         history = ledger_keys(self._read_ledger(), "a").union(self.read().select("req_number"))
-        # A small micro-batch is broadcast here, so that the history is scanned but not shuffled.
-        known = keep_keys(history, offered, "req_number")
+        known = shared_keys(history, offered, "req_number")
         jobs = map_columns(
             key_difference(first_rows, known, "req_number"),
             "req_number",

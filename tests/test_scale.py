@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reqsync import workspace
-from reqsync.operators.joins import flag_keys, keep_keys, new_records
+from reqsync.operators.joins import flag_keys, keep_keys, new_records, shared_keys
 from reqsync.queries.catalog import QUERIES
 from reqsync.sinks.review_store import ReviewStore
 from tests.support import configured
@@ -60,6 +60,13 @@ def test_matching_needs_neither_nested_loops_nor_python(spark, data_root, execut
     assert not re.search("NestedLoop|Cartesian|Python|MapInArrow", plan)
 
 
+def test_a_small_batch_filters_a_long_history_before_its_shuffle(spark, executed_plan):
+    history, batch = (spark.range(size).selectExpr("id * 2 AS k") for size in (3_000_000, 5))
+    plan = executed_plan(shared_keys(history, batch, "k"))
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)", plan)
+    assert shuffled and max(map(float, shuffled)) <= 5
+
+
 def test_routing_reads_no_file_content(spark, data_root, executed_plan):
     assert "file_bytes" not in executed_plan(
         QUERIES["route_drop_files"](spark, f"{data_root}/sf0.001")
