@@ -160,5 +160,7 @@ def publish_within_cap(rows: DataFrame, store: ReviewStore, row_cap: int, output
     """Publish the batches of up to `row_cap` rows, and store each batch's size and `is_blocked`."""
     rows = materialize(rows)
     sizes = replace_table(check_row_cap(rows, row_cap, ["batch_id"]), f"{output}/batch_sizes")
-    store.publish(new_records(rows, sizes.where("is_blocked"), "batch_id"))
+    # Knowing how few these are, Spark drops their many rows at the scan instead of shuffling them.
+    blocked = materialize(sizes.where("is_blocked"))
+    store.publish(new_records(rows, blocked, "batch_id"))
     return sizes
