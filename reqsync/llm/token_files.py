@@ -11,18 +11,18 @@ sequence to the next; only the last sequence is padded. A row of a shard has:
     doc_ends        the position just after the end id of each of them
 """
 
-import os
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
-from reqsync.llm.arrays import as_binary, as_lists, flat_lists, owners_of
+from reqsync.llm.arrays import as_binary, as_lists, flat_lists, offsets_of, owners_of
 from reqsync.llm.columns import text_or_empty
 from reqsync.llm.tasks import PerWorker, chunk_slices
 from reqsync.llm.vocabularies import read_vocabulary, works_word_by_word
@@ -31,7 +31,7 @@ from reqsync.task_files import create_file, open_file_system
 from reqsync.workspace import full_path
 
 PADDING_ID = 0
-TEXTS_PER_CALL = 1024
+WORDS_PER_CALL = 64
 
 SHARD_COLUMNS = "shard int, file string, n_documents long, n_sequences long, n_tokens long"
 DOCUMENT_COLUMNS = "doc_id long, start long, input_ids binary"
@@ -134,29 +134,37 @@ class _Encoder:
     """Turns texts into one array of ids and the positions at which the documents end."""
 
     def __init__(self, definition: bytes, end_id: int):
-        # Spark already runs one task per core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = end_id
         greatest_id = max(end_id, *self._tokenizer.get_vocab().values())
-        self._list_type = pa.list_(pa.uint16() if greatest_id < 1 << 16 else pa.uint32())
-        self._memo = WordMemo(self._encode) if works_word_by_word(self._tokenizer) else None
+        self._id_type = pa.uint16() if greatest_id < 1 << 16 else pa.uint32()
+        self._memo = WordMemo(self._encode_words) if works_word_by_word(self._tokenizer) else None
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        lists = self._memo.joined_lists(*split_words(texts)) if self._memo else self._encode(texts)
+        if self._memo:
+            lists = self._memo.joined_lists(*split_words(texts))
+        else:
+            encoded = (self._encode(text).ids for text in texts.to_pylist())
+            lists = pa.array(encoded, pa.list_(self._id_type))
         ids, offsets = flat_lists(lists)
         ends = offsets[1:]
         return np.insert(ids.to_numpy(), ends, self._end_id), ends + np.arange(1, len(ends) + 1)
 
-    def _encode(self, texts: pa.Array) -> pa.Array:
-        parts = []
-        for start in range(0, len(texts), TEXTS_PER_CALL):
-            some = texts[start : start + TEXTS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], self._list_type))
-        return pa.chunked_array(parts, self._list_type).combine_chunks()
+    def _encode(self, text: str) -> Encoding:
+        return self._tokenizer.encode(text, add_special_tokens=False)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Encode a line of words per call, and give each token to the word in which it starts."""
+        word_starts = offsets_of(pc.utf8_length(words).to_numpy() + 1)
+        words, ids, token_starts = words.to_numpy(zero_copy_only=False), [], []
+        for first in range(0, len(words), WORDS_PER_CALL):
+            encoding = self._encode(" ".join(words[first : first + WORDS_PER_CALL]))
+            line_start = int(word_starts[first])
+            ids += encoding.ids
+            token_starts += [line_start + start for start, _ in encoding.offsets]
+        return as_lists(pa.array(ids, self._id_type), np.searchsorted(token_starts, word_starts))
 
 
 def _pack(
