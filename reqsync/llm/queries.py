@@ -1,5 +1,7 @@
 """The corpus operators with their production settings, bound to a folder of Parquet tables."""
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,10 @@ END_ID = 1
 CONTEXT_TOKENS = 2048
 TOXIC_FROM = 0.3
 
+TEXT_WITHOUT_BOILERPLATE_SQL = (
+    resources.files(__package__).joinpath("text_without_boilerplate.sql").read_text("utf-8")
+)
+
 
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files and report each one's place, length and checksum there."""
