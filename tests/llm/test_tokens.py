@@ -7,7 +7,6 @@ from itertools import accumulate, product
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.errors import AnalysisException
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -69,7 +68,7 @@ def test_missing_and_repeated_ids_are_all_stored_but_a_data_set_only_once(
     docs = table(spark, "doc_id long, text string", [(7, "b"), (7, "a"), (7, "a"), (None, "c")])
     write_token_files(docs, output, word_tokenizer, 1, 2)
     expected = as_stored([None, 7, 7, 7], library_ids(word_tokenizer, "caab"))
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(FileExistsError, match="already exists"):
         write_token_files(docs.limit(1), output, word_tokenizer, 1)
     assert_same_rows(read_token_files(spark, output), expected)
 
