@@ -30,8 +30,8 @@ def using(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def count_below(ascending: Column, value: Column) -> Column:
-    """How many elements of a sorted array are less than `value`, by binary search."""
-    highest_bit = F.length(F.bin(F.size(ascending))) - 1
+    """How many elements of a sorted array are less than `value`; 0 for a null array."""
+    highest_bit = F.length(F.bin(F.coalesce(F.array_size(ascending), F.lit(0)))) - 1
 
     def advance(count: Column, bit: Column) -> Column:
         further = count + F.call_function("shiftleft", F.lit(1), bit)
