@@ -19,7 +19,7 @@ class BlockMaxIndex:
     def __init__(self, terms: np.ndarray, weights: np.ndarray, offsets: np.ndarray, n_terms: int):
         self._n_vectors = len(offsets) - 1
         vectors = owners_of(offsets)
-        blocks = _blocks_by_heaviest_term(terms, weights, offsets)[vectors]
+        blocks = _blocks_by_main_term(terms, weights, offsets)[vectors]
         order = np.lexsort((blocks, terms))
         terms, blocks = terms[order], blocks[order]
         self._vectors, self._weights = vectors[order], weights[order]
@@ -64,10 +64,12 @@ class BlockMaxIndex:
         return touched, products[touched]
 
 
-def _blocks_by_heaviest_term(
-    terms: np.ndarray, weights: np.ndarray, offsets: np.ndarray
-) -> np.ndarray:
-    """Each vector's block. Vectors that resemble each other share one, which tightens its bound."""
-    by_weight = np.lexsort((-weights, owners_of(offsets)))
-    heaviest = np.append(terms[by_weight], 0)[offsets[:-1]]
-    return np.argsort(np.argsort(heaviest, kind="stable")) // BLOCK_SIZE
+def _blocks_by_main_term(terms: np.ndarray, weights: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Each vector's block. Vectors that resemble each other share one, which tightens its bound.
+
+    They are sorted by the entry that sets them apart most, being heavy and not in every vector.
+    """
+    distinction = weights * np.log(len(offsets) / np.bincount(terms)[terms])
+    ranked = np.lexsort((-distinction, owners_of(offsets)))
+    main_entries = [np.append(part[ranked], 0)[offsets[:-1]] for part in (weights, terms)]
+    return np.argsort(np.lexsort(main_entries)) // BLOCK_SIZE

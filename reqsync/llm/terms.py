@@ -1,7 +1,8 @@
 """Terms of texts for TF-IDF: choosing those that tell a label, and counting them in a corpus.
 
-A term is a whole run of letters, or five adjacent characters of a word, in lower case and with
-spaces at the word's borders. The latter carry a cue over to inflections and compounds.
+A term is a whole run of letters, its first five to seven letters, or any five adjacent characters
+of it, in lower case and with spaces at its borders. The parts carry a cue over to inflections and
+compounds.
 """
 
 import math
@@ -13,26 +14,38 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reqsync.llm.arrays import as_lists, flat_lists, owners_of
+from reqsync.llm.arrays import as_lists, flat_lists, owners_of, run_sums
 from reqsync.llm.tasks import PerWorker, chunk_slices
 from reqsync.llm.words import Characters, WordMemo, spaced_letters, split_words
+from reqsync.workspace import materialize
 
 NGRAM_LENGTH = 5
+STEM_LENGTHS = (5, 6, 7)
 
-# How many times likelier a term must be in a marked text than in another.
+# How many times likelier a term must be in a word of a marked text than in one of another.
 MIN_LIFT = 4
 
 
 class TermCounter:
-    """Turns texts into sparse vectors: lists of positions in `vocabulary`, and of their counts."""
+    """Turns texts into sparse vectors over `vocabulary`.
+
+    Gives each text's `terms` as positions, their `counts`, and its `other_words`, which have none.
+    """
+
+    COLUMNS = "terms array<int>, counts array<int>, other_words long"
 
     def __init__(self, vocabulary: Sequence[str]):
         self._vocabulary = pa.array(vocabulary, pa.string())
         self._memo = WordMemo(self._known_terms)
 
     def __call__(self, texts: pa.Array) -> list[pa.Array]:
-        terms, counts, offsets = _tally(self._memo.joined_lists(*split_words(texts)))
-        return [as_lists(terms, offsets), as_lists(counts, offsets)]
+        words, offsets = split_words(texts)
+        word_terms, positions = self._memo.look_up(words)
+        occurrences, word_offsets = flat_lists(word_terms.take(positions))
+        is_other = (np.diff(word_offsets) == 0) & (pc.binary_length(words).to_numpy() > 0)
+        other_words = pa.array(run_sums(is_other, offsets))
+        terms, counts, offsets = _tally(as_lists(occurrences, word_offsets[offsets]))
+        return [as_lists(terms, offsets), as_lists(counts, offsets), other_words]
 
     def _known_terms(self, words: pa.Array) -> pa.Array:
         terms, owners = _terms_of(words)
@@ -43,35 +56,36 @@ class TermCounter:
 def telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
     """The terms that go with `label` 1 among the examples' `text`, at most the `max_terms` surest.
 
-    A term must be `MIN_LIFT` times as common there, and its likelihood-ratio statistic must reach
-    twice the logarithm of the number of examples, which few chance associations do.
+    Each distinct word of a text is one trial, so a line that is repeated proves nothing. A term
+    must be `MIN_LIFT` times as common among the marked trials, and its likelihood-ratio statistic
+    must reach twice the logarithm of their number, which few chance associations do.
     """
-    total, marked = examples.agg(F.count("*"), F.sum("label")).first()
-    if not marked or marked == total:
-        return []
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in chunk_slices(batch["text"]):
                 yield _count_by_label(batch["text"][chunk], batch["label"][chunk].to_numpy())
 
-    holders, hits = F.sum("holders"), F.sum("hits")
-    statistic = 2 * (
-        _log_likelihood(hits, holders)
-        + _log_likelihood(marked - hits, total - holders)
-        - _log_likelihood(F.lit(marked), F.lit(total))
-    )
-    lifted = hits / marked >= MIN_LIFT * (holders - hits) / (total - marked)
-    chosen = (
+    trials, hits = F.col("trials"), F.col("hits")
+    counts = materialize(
         examples.select("text", "label")
-        .mapInArrow(count, "term string, holders long, hits long")
+        .mapInArrow(count, "term string, trials long, hits long")
         .groupBy("term")
-        .agg(statistic.alias("statistic"), lifted.alias("lifted"))
-        .where(F.col("lifted") & (F.col("statistic") >= 2 * math.log(total)))
-        .orderBy(F.desc("statistic"), "term")
-        .limit(max_terms)
+        .agg(F.sum(trials).alias("trials"), F.sum(hits).alias("hits"))
+        .where(hits > 0)
     )
-    return sorted(row.term for row in chosen.collect())
+    total, marked = counts.where(F.isnull("term")).select(trials, hits).first() or (0, 0)
+    if marked == total:
+        return []
+    statistic = 2 * (
+        _log_likelihood(hits, trials)
+        + _log_likelihood(marked - hits, total - trials)
+        - _log_likelihood(F.lit(marked), F.lit(total))
+    )
+    lifted = hits / marked >= MIN_LIFT * (trials - hits) / (total - marked)
+    chosen = counts.where(lifted & (statistic >= 2 * math.log(marked)))
+    surest = chosen.orderBy(statistic.desc(), "term").limit(max_terms)
+    return sorted(row.term for row in surest.collect())
 
 
 def inverse_document_frequencies(texts: DataFrame, vocabulary: Sequence[str]) -> np.ndarray:
@@ -84,7 +98,7 @@ def inverse_document_frequencies(texts: DataFrame, vocabulary: Sequence[str]) ->
         for batch in batches:
             holders[size] += len(batch)
             for chunk in chunk_slices(batch["text"]):
-                terms, _ = counter.get()(batch["text"][chunk])
+                terms, *_ = counter.get()(batch["text"][chunk])
                 holders += np.bincount(terms.flatten().to_numpy(), minlength=size + 1)
         cells = np.flatnonzero(holders)
         yield pa.record_batch({"cell": cells, "holders": holders[cells]})
@@ -111,11 +125,16 @@ def _terms_of(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
     windows = np.stack([characters.codes[starts + n] for n in range(NGRAM_LENGTH)], axis=1)
     ngrams = pa.array(windows.view(f"<U{NGRAM_LENGTH}").ravel(), pa.string())
     runs, offsets = split_words(letters)
+    lengths, run_owners = pc.utf8_length(runs).to_numpy(), owners_of(offsets)
+    spaced = pc.binary_join_element_wise("", runs, "", " ")
     # With its two spaces, a run of this length is an n-gram already.
-    wanted = ~np.isin(pc.utf8_length(runs).to_numpy(), (0, NGRAM_LENGTH - 2))
-    whole = pc.binary_join_element_wise("", runs.filter(wanted), "", " ")
-    owners = np.concatenate([characters.owners[starts], owners_of(offsets)[wanted]])
-    return pa.concat_arrays([*pa.chunked_array(ngrams).chunks, whole]), owners
+    whole = ~np.isin(lengths, (0, NGRAM_LENGTH - 2))
+    terms = [*pa.chunked_array(ngrams).chunks, spaced.filter(whole)]
+    owners = [characters.owners[starts], run_owners[whole]]
+    for n in STEM_LENGTHS:
+        terms.append(pc.utf8_slice_codeunits(spaced.filter(lengths >= n), 0, n + 1))
+        owners.append(run_owners[lengths >= n])
+    return pa.concat_arrays(terms), np.concatenate(owners)
 
 
 def _by_owner(values: np.ndarray, owners: np.ndarray, n_owners: int) -> pa.Array:
@@ -133,20 +152,25 @@ def _tally(lists: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _count_by_label(texts: pa.Array, labels: np.ndarray) -> pa.RecordBatch:
-    """Per term, the texts that hold it and how many of those are marked."""
+    """Per term, the distinct words of texts that hold it, and how many of those are marked.
+
+    Every word holds the null term.
+    """
     words, offsets = split_words(texts)
     words = words.dictionary_encode()
-    held_words, _, offsets = _tally(as_lists(words.indices, offsets))
+    held, _, offsets = _tally(as_lists(words.indices, offsets))
     terms, owners = _terms_of(words.dictionary)
     terms = terms.dictionary_encode()
-    by_word = _by_owner(terms.indices.to_numpy(), owners, len(words.dictionary))
-    occurrences, word_offsets = flat_lists(by_word.take(held_words))
-    held, _, offsets = _tally(as_lists(occurrences, word_offsets[offsets]))
-    in_marked = held[labels[owners_of(offsets)] == 1]
+
+    def per_term(trials: np.ndarray) -> np.ndarray:
+        per_word = np.bincount(trials, minlength=len(words.dictionary))
+        counts = np.bincount(terms.indices.to_numpy(), per_word[owners])
+        return np.append(counts, len(trials)).astype(np.int64)
+
     return pa.record_batch(
         {
-            "term": terms.dictionary,
-            "holders": np.bincount(held, minlength=len(terms.dictionary)),
-            "hits": np.bincount(in_marked, minlength=len(terms.dictionary)),
+            "term": pa.concat_arrays([terms.dictionary, pa.nulls(1, pa.string())]),
+            "trials": per_term(held),
+            "hits": per_term(held[labels[owners_of(offsets)] == 1]),
         }
     )

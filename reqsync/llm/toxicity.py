@@ -1,9 +1,10 @@
 """Toxicity scores from the nearest labelled examples by exact TF-IDF cosine.
 
 Over all words, the nearest texts are those on the same subject, whatever their tone. The vectors
-therefore span only the terms that the labels single out. The neighbours vote with their squared
-cosine, and Platt scaling, fitted on examples that had no say in the choice of terms, turns the
-vote into a probability.
+therefore span the terms that the labels single out, and pool all other words in one further term,
+so that a stray cue in a long text lies far from a text that is full of them. The neighbours vote
+with their squared cosine, and Platt scaling, fitted on examples that had no say in the choice of
+terms, turns the vote into a probability.
 """
 
 from collections.abc import Iterator
@@ -12,12 +13,12 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reqsync.llm.arrays import flat_lists, owners_of, run_sums
+from reqsync.llm.arrays import flat_lists, offsets_of, owners_of, run_sums
 from reqsync.llm.block_max import BlockMaxIndex
-from reqsync.llm.columns import text_or_empty
+from reqsync.llm.columns import text_or_empty, using
 from reqsync.llm.tasks import PerWorker, with_results
 from reqsync.llm.terms import TermCounter, inverse_document_frequencies, telling_terms
 from reqsync.workspace import materialize
@@ -30,8 +31,9 @@ CALIBRATION_SHARE = 5
 # The base rate votes like one neighbour with a cosine of 0.5.
 BASE_RATE_WEIGHT = 0.25
 
-# The index is broadcast, at up to 48 bytes a posting.
-MAX_POSTINGS = 4_000_000
+# An example is recognised by this many of its runs of words: those with the least hashes.
+MARKS_PER_EXAMPLE = 8
+WORDS_PER_MARK = 4
 
 
 @dataclass(frozen=True)
@@ -59,31 +61,34 @@ def fit_toxicity_model(
     neighbours: int = 10,
     max_examples: int = 40_000,
     max_terms: int = 50_000,
+    max_postings: int = 4_000_000,
     doc_id: str = "doc_id",
     text: str = "text",
     label: str = "toxic",
 ) -> ToxicityModel:
     """Index the `docs` that `labels` marks 0 or 1, with document frequencies from all `docs`.
 
-    `max_examples` bounds the labelled documents that are used, chosen by a hash of their id, and
-    `max_terms` the vocabulary. Labels that are null, or have no id or no document, are ignored; an
-    id with both labels is toxic. Equal texts count as one example in the index. With no labels
-    every score is 0.5, and with one class it is that class's smoothed rate.
+    The model is broadcast. `max_examples` bounds the labelled documents that it learns from and
+    `max_postings`, of up to 48 bytes each, those in its index; both choose by a hash of the id.
+    `max_terms` bounds the vocabulary.
+
+    Labels that are null, or have no id or no document, are ignored; an id with both labels is
+    toxic. Copies of a text, exact or near, count as one example, and so do rows that share an id.
+    With no labels every score is 0.5, and with one class it is that class's smoothed rate.
     """
-    texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), text_or_empty(text).alias("text"))
-    marks = labels.select(F.col(doc_id).cast("long"), F.col(label).cast("int")).toDF("doc_id", "label")
-    examples = materialize(
-        texts.join(F.broadcast(_bounded_sample(marks, max_examples)), "doc_id")
-        .groupBy("text")
-        .agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label"))
-        .withColumn("calibrates", F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_SHARE)) == 0)
+    key = F.col(doc_id).cast("long").alias("doc_id")
+    texts = docs.select(key, text_or_empty(text).alias("text"))
+    labels = labels.select(key, F.col(label).cast("int").alias("label"))
+    sample = _bounded_sample(labels, max_examples)
+    labelled = texts.join(F.broadcast(sample), "doc_id").groupBy("doc_id", "label")
+    examples = _originals(materialize(labelled.agg(F.min("text").alias("text")))).withColumn(
+        "calibrates", F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_SHARE)) == 0
     )
     vocabulary = telling_terms(examples.where(~F.col("calibrates")), max_terms)
     idf = inverse_document_frequencies(texts.select("text"), vocabulary)
-    columns = "terms array<int>, counts array<int>"
-    counted = with_results(examples, F.col("text"), columns, TermCounter, vocabulary)
+    counted = with_results(examples, F.col("text"), TermCounter.COLUMNS, TermCounter, vocabulary)
     vectors = materialize(counted.drop("text"))
-    model = _index_examples(vectors, vocabulary, idf, neighbours)
+    model = _index_examples(vectors, vocabulary, idf, neighbours, max_postings)
     return _calibrate(model, vectors.where("calibrates"))
 
 
@@ -99,41 +104,76 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     return with_results(docs, text_or_empty(text), columns, _Scorer, model)
 
 
-def _bounded_sample(marks: DataFrame, max_examples: int) -> DataFrame:
-    usable = marks.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
+def _bounded_sample(labels: DataFrame, max_examples: int) -> DataFrame:
+    usable = labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
     # Thinning first keeps the final choice small however many partitions the labels have.
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(max(usable.count(), 1)))
-    drawn = usable.where(draw < 2 * max_examples).groupBy("doc_id").agg(F.max("label").alias("label"))
-    return drawn.orderBy(draw, "doc_id").limit(max_examples)
+    drawn = usable.where(draw < 2 * max_examples).groupBy("doc_id")
+    return drawn.agg(F.max("label").alias("label")).orderBy(draw, "doc_id").limit(max_examples)
+
+
+def _originals(examples: DataFrame) -> DataFrame:
+    """The examples that are the first of their label to bear half of their marks.
+
+    A toxic text that was copied many times would otherwise make all of its words look telling.
+    """
+
+    def runs(words: Column) -> Column:
+        return F.transform(words, lambda _, at: F.xxhash64(F.slice(words, at + 1, WORDS_PER_MARK)))
 
+    hashes = F.sort_array(F.array_distinct(using(F.split("text", " "), runs)))
+    first_bearers = (
+        examples.select("doc_id", "label", F.slice(hashes, 1, MARKS_PER_EXAMPLE).alias("marks"))
+        .withColumn("mark", F.explode_outer("marks"))
+        .groupBy("label", "mark")
+        .agg(F.min(F.struct("doc_id", F.size("marks").alias("n_marks"))).alias("first"))
+    )
+    owned = first_bearers.groupBy("first.doc_id", "first.n_marks").count()
+    kept = materialize(owned.where(F.col("count") * 2 >= F.col("n_marks")).select("doc_id"))
+    return examples.join(F.broadcast(kept), "doc_id", "left_semi")
+
+
+def _counted(vectors: pa.RecordBatch | pa.Table) -> list[pa.Array]:
+    """What `TermCounter` gave for the stored `vectors`."""
+    columns = vectors.select(["terms", "counts", "other_words"]).columns
+    return [pa.chunked_array(column).combine_chunks() for column in columns]
 
-def _unit_vectors(terms: pa.Array, counts: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Terms, TF-IDF weights with logarithmic counts, and the offsets of each vector."""
+
+def _unit_vectors(counted: list[pa.Array], idf: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Terms, TF-IDF weights with the square root of the count, and the offsets of each vector.
+
+    A vector that has any term ends with that of the other words, whose IDF is 1.
+    """
+    terms, counts, other_words = counted
     terms, offsets = flat_lists(terms)
-    terms = terms.to_numpy()
-    weights = (1 + np.log(counts.flatten().to_numpy())) * idf[terms]
+    terms, other_words = terms.to_numpy(), other_words.to_numpy()
+    weights = np.sqrt(counts.flatten().to_numpy()) * idf[terms]
+    pooling = (np.diff(offsets) > 0) & (other_words > 0)
+    terms = np.insert(terms, offsets[1:][pooling], len(idf))
+    weights = np.insert(weights, offsets[1:][pooling], np.sqrt(other_words[pooling]))
+    offsets = offsets + offsets_of(pooling)
     norms = np.sqrt(run_sums(weights**2, offsets, float))
     return terms, weights / norms[owners_of(offsets)], offsets
 
 
-def _search(model: ToxicityModel, terms: pa.Array, counts: pa.Array, k: int) -> Iterator[tuple]:
-    terms, weights, offsets = _unit_vectors(terms, counts, model.idf)
+def _search(model: ToxicityModel, counted: list[pa.Array], k: int) -> Iterator[tuple]:
+    terms, weights, offsets = _unit_vectors(counted, model.idf)
     for start, stop in pairwise(offsets):
         yield model.index.nearest(terms[start:stop], weights[start:stop], k)
 
 
 def _index_examples(
-    vectors: DataFrame, vocabulary: list[str], idf: np.ndarray, neighbours: int
+    vectors: DataFrame, vocabulary: list[str], idf: np.ndarray, neighbours: int, max_postings: int
 ) -> ToxicityModel:
-    total, toxic, postings = vectors.agg(F.count("*"), F.sum("label"), F.sum(F.size("terms"))).first()
-    if (postings or 0) > MAX_POSTINGS:
-        raise ValueError("the index is too large to broadcast: lower max_examples or max_terms")
-    stored = vectors.where(F.size("terms") > 0).toArrow().sort_by("doc_id")
-    terms, counts = stored["terms"].combine_chunks(), stored["counts"].combine_chunks()
+    total, toxic = vectors.agg(F.count("*"), F.sum("label")).first()
+    # This window sees no more rows than there are examples.
+    postings_so_far = F.sum(F.size("terms") + 1).over(Window.orderBy(F.xxhash64("doc_id")))
+    ranked = vectors.where(F.size("terms") > 0).withColumn("postings", postings_so_far)
+    stored = ranked.where(F.col("postings") <= max_postings).toArrow().sort_by("doc_id")
     return ToxicityModel(
         vocabulary,
         idf,
-        BlockMaxIndex(*_unit_vectors(terms, counts, idf), len(vocabulary)),
+        BlockMaxIndex(*_unit_vectors(_counted(stored), idf), len(vocabulary) + 1),
         stored["doc_id"].to_numpy(),
         stored["label"].to_numpy(),
         base_rate=((toxic or 0) + 1) / (total + 2),
@@ -148,7 +188,7 @@ def _calibrate(model: ToxicityModel, vectors: DataFrame) -> ToxicityModel:
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             voters, votes = shared.get(), []
-            found = _search(voters, batch["terms"], batch["counts"], voters.neighbours + 1)
+            found = _search(voters, _counted(batch), voters.neighbours + 1)
             for own_id, (examples, cosines) in zip(batch["doc_id"].to_numpy(), found):
                 others = np.flatnonzero(voters.example_ids[examples] != own_id)[: voters.neighbours]
                 votes.append(voters.vote(examples[others], cosines[others]))
@@ -189,7 +229,7 @@ class _Scorer:
 
     def __call__(self, texts: pa.Array) -> list:
         model, votes, evidence = self._model, [], []
-        for examples, cosines in _search(model, *self._counter(texts), model.neighbours):
+        for examples, cosines in _search(model, self._counter(texts), model.neighbours):
             votes.append(model.vote(examples, cosines))
             shown = model.example_ids[examples], model.labels[examples], np.minimum(cosines, 1)
             evidence.append(list(zip(*(column.tolist() for column in shown))))

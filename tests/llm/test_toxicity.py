@@ -60,17 +60,20 @@ def test_evidence_is_the_nearest_by_plain_tf_idf(spark, corpus, model):
     def terms(text: str) -> Counter:
         padded = [f" {word} " for word in re.findall("[a-z]+", text)]
         grams = [word[at : at + 5] for word in padded for at in range(len(word) - 4)]
+        stems = [word[:n] for word in padded for n in (6, 7, 8) if len(word) > n]
         whole = [word for word in padded if len(word) != 5]
-        return Counter(term for term in grams + whole if term in known)
+        return Counter(term for term in grams + stems + whole if term in known)
 
-    def unit_vector(counts: Counter) -> dict:
-        idf = {term: 1 + math.log(601 / (1 + holders[term])) for term in counts}
-        weights = {term: (1 + math.log(count)) * idf[term] for term, count in counts.items()}
+    def unit_vector(text: str) -> dict:
+        counts = terms(text)
+        weights = {t: counts[t] ** 0.5 * (1 + math.log(601 / (1 + holders[t]))) for t in counts}
+        if weights:
+            weights["other words"] = sum(not terms(word) for word in text.split()) ** 0.5
         return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
 
     known = set(model.vocabulary)
     holders = Counter(term for text in corpus for term in terms(text))
-    vectors = [unit_vector(terms(text)) for text in corpus]
+    vectors = list(map(unit_vector, corpus))
     for row in score_toxicity(documents(spark, corpus).where("doc_id >= 400"), model).collect():
         own = vectors[row.doc_id]
         cosines = [sum(own[t] * other.get(t, 0) for t in own) for other in vectors[:400]]
@@ -96,6 +99,32 @@ def test_examples_are_bounded_and_odd_labels_are_ignored(spark, corpus):
     assert bounded.labels.tolist() == (bounded.example_ids % 5 == 0).tolist()
 
 
+def test_the_index_keeps_to_its_bound_on_postings(spark, corpus, model):
+    marks = labels(spark, [(n, int(n % 5 == 0)) for n in range(400)])
+    bounded = fit_toxicity_model(documents(spark, corpus), marks, max_postings=200)
+    assert set() < set(bounded.example_ids) < set(model.example_ids)
+    assert len(bounded.index._weights) <= 200
+
+
+def test_near_copies_of_one_rude_text_do_not_taint_its_other_words(spark, corpus, model):
+    rng = random.Random(3)
+    copies = [f"{corpus[0]} {prose(rng, 2)}" for _ in range(200)]
+    marks = labels(spark, [(n, int(n % 5 == 0 or n >= 400)) for n in range(600)])
+    crowded = fit_toxicity_model(documents(spark, corpus[:400] + copies), marks)
+    assert crowded.vocabulary == model.vocabulary
+
+
+def test_a_cue_that_clean_texts_have_now_and_then_counts_by_its_density(spark):
+    rng = random.Random(4)
+    texts = [
+        " ".join([prose(rng, 60), *["woxchump"] * (4 if n % 5 == 0 else n % 9 == 1)])
+        for n in range(900)
+    ]
+    docs, marks = documents(spark, texts), labels(spark, [(n, int(n % 5 == 0)) for n in range(700)])
+    scores = by_id(score_toxicity(docs, fit_toxicity_model(docs, marks)), "toxicity")
+    assert [score >= 0.3 for score in scores[700:]] == [n % 5 == 0 for n in range(700, 900)]
+
+
 @pytest.mark.parametrize("label, low, high", [(None, 0.5, 0.5), (0, 0, 0.1), (1, 0.9, 1)])
 def test_with_fewer_than_two_classes_all_texts_score_alike(spark, corpus, label, low, high):
     docs = documents(spark, corpus[:30])
