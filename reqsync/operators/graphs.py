@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reqsync.operators.joins import lookup
 from reqsync.operators.shape import map_columns
-from reqsync.workspace import materialize
+from reqsync.workspace import materialize, supersede
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = map_columns(edges, high=F.greatest(*edges.columns), low=F.least(*edges.columns))
     links = materialize(links.where(F.col("high") != F.col("low")).distinct())
     while not _forms_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = supersede(links, _small_star(_large_star(links)))
     return map_columns(links, node="high", root="low")
 
 
@@ -77,7 +77,7 @@ def chain_roots(parents: DataFrame) -> DataFrame:
             depth=F.col("depth") + F.coalesce("ahead.depth", F.lit(0)),
             ended=F.coalesce("ahead.ended", F.lit(True)),
         )
-        state = materialize(state.where("ended").unionByName(advanced))
+        state = supersede(state, state.where("ended").unionByName(advanced))
         unfinished_before, unfinished = unfinished, state.where(~F.col("ended")).count()
     ended = F.col("ended")
     return map_columns(
@@ -129,7 +129,7 @@ def _sum_by_doubling(nodes: DataFrame, weights: Sequence[str]) -> DataFrame:
             in_loop=F.col("below").isNotNull(),
             **{t: F.try_add(t, F.coalesce(f"below.{t}", F.lit(0))) for t in totals},
         )
-        state = materialize(step)
+        state = supersede(state, step)
         landings, unsettled = (
             state.where("in_loop").agg(F.count("*"), F.count_if("least_fell")).first()
         )

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scratch_roots: dict[tuple[str, str], str] = {}
+_scratch_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _scratch_lock = threading.Lock()
 
 
@@ -76,7 +78,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "step")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    with _scratch_lock:
+        _scratch_tables[table] = path
+    return table
+
+
+def supersede(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """`materialize(rows)`, and then free `table`, so that a loop keeps only its latest step.
+
+    Only a scratch table that `materialize` made in this application is ever removed.
+    """
+    successor = materialize(rows)
+    with _scratch_lock:
+        path = _scratch_tables.pop(table, None)
+    if path is not None:
+        file_system, location = _locate(table.sparkSession, path)
+        file_system.delete(location, True)
+    return successor
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
