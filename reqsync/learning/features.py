@@ -14,6 +14,13 @@ from reqsync.functions.text import WORD
 # Terms are hashed into this many weights, so a model's size does not depend on the data.
 FEATURE_COUNT = 2**14
 
+# A fit runs until it meets its tolerance. One that has not after this many steps is an error.
+MAX_ITERATIONS = 1000
+
+
+class NotConverged(RuntimeError):
+    """A fit used up its iterations."""
+
 
 @dataclass(frozen=True)
 class Learned:
@@ -45,5 +52,12 @@ def fit_and_store(training: DataFrame, estimator: Estimator, path: str) -> Pipel
     """Fit a model from `terms` to `label`. With nothing to learn from, it predicts nothing."""
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURE_COUNT)
     model = Pipeline(stages=[hashing] if training.isEmpty() else [hashing, estimator]).fit(training)
+    if iterations(model) >= estimator.getMaxIter():
+        raise NotConverged(f"{type(estimator).__name__} took over {iterations(model)} iterations")
     model.write().overwrite().save(path)
     return model
+
+
+def iterations(model: PipelineModel) -> int:
+    """How many steps a model that was just fitted took."""
+    return model.stages[-1].summary.totalIterations if len(model.stages) > 1 else 0

@@ -8,7 +8,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reqsync.learning.features import Learned, fit_and_store, is_training, latest_values, terms
+from reqsync.learning.features import (
+    MAX_ITERATIONS,
+    Learned,
+    fit_and_store,
+    is_training,
+    iterations,
+    latest_values,
+    terms,
+)
 from reqsync.operators.shape import map_columns
 from reqsync.sinks.tables import replace_table
 from reqsync.workspace import materialize
@@ -50,12 +58,16 @@ def learn_overtime_class(feed_b: DataFrame, cutoff: date, output: str) -> Learne
     training = map_columns(
         rows.where("is_training"), "terms", label=F.col("known_exempt").cast("double")
     )
-    estimator = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-3, family="binomial")
-    predictions = predict_exempt(fit_and_store(training, estimator, f"{output}/model"), rows)
+    estimator = LogisticRegression(
+        regParam=0.01, maxIter=MAX_ITERATIONS, tol=1e-3, family="binomial"
+    )
+    model = fit_and_store(training, estimator, f"{output}/model")
+    predictions = predict_exempt(model, rows)
     is_right = F.col("predicted_exempt") == F.col("known_exempt")
     report = predictions.where(~F.col("is_training")).agg(
         F.count("known_exempt").alias("held_out"),
         F.avg(is_right.cast("double")).alias("accuracy"),
         F.avg((~F.col("known_exempt")).cast("double")).alias("accuracy_of_default"),
+        F.lit(iterations(model)).alias("iterations"),
     )
     return Learned(predictions, replace_table(report, f"{output}/report"))

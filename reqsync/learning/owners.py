@@ -3,8 +3,9 @@
 A typed name is taken to be either a stranger's or some user's under one *variation*, such as a
 nickname or a typo. How well a variation explains a name follows from the data: busy users are named
 more often, and sharing a rare given name says more than sharing a common one. How often each
-variation occurs is learned by expectation maximisation, as in Winkler, "Using the EM Algorithm for
-Weight Computation in the Fellegi-Sunter Model of Record Linkage" (1988).
+variation occurs, and how often its names come back on further requisitions, is learned by
+expectation maximisation, as in Winkler, "Using the EM Algorithm for Weight Computation in the
+Fellegi-Sunter Model of Record Linkage" (1988).
 
 Users who would explain a name equally are summed up before the join, so a name is never paired
 with all the bearers of a common surname.
@@ -17,8 +18,9 @@ from pyspark.sql import functions as F
 
 from reqsync.functions.classify import first_label
 from reqsync.functions.text import empty_to_null, join_fields, trailing_word
+from reqsync.learning.features import MAX_ITERATIONS, NotConverged
 from reqsync.operators.joins import lookup
-from reqsync.operators.shape import append_by_name, map_columns
+from reqsync.operators.shape import append_by_name, map_columns, without_nulls
 from reqsync.operators.spelling import near_names
 from reqsync.operators.tuning import never_broadcast
 from reqsync.sinks.tables import replace_table
@@ -28,8 +30,14 @@ from reqsync.workspace import materialize
 STRANGER = "stranger"
 TYPOS = {1: "typo", 2: "two_typos"}
 
-# A nickname shares this many first letters with the given name.
-NICKNAME_LETTERS = 3
+# A surname under an unrelated given name may be a relative's, so it is only ever a suggestion.
+OTHER_GIVEN_NAME = "other_given_name"
+
+# A nickname is at least this share of the other names by which a given name's bearers go.
+NICKNAME_SHARE = 0.1
+
+# A missing given name is about as likely as an unseen one of this length.
+MISSING_NAME_LETTERS = 3
 
 # A letter can be mistyped in about this many ways: replaced, dropped or preceded by another.
 SLIPS_PER_LETTER = 52
@@ -38,8 +46,7 @@ SLIPS_PER_LETTER = 52
 LETTER_CHOICES = 10.0
 LEAST_CHANCE = 1e-100
 
-MAX_ITERATIONS = 30
-TOLERANCE = 1e-3
+TOLERANCE = 1e-4
 
 
 @dataclass(frozen=True)
@@ -53,7 +60,7 @@ class Variation:
 
 @dataclass(frozen=True)
 class LearnedAliases:
-    """The stored alias table, and the learned share of each variation."""
+    """The stored alias table, and each variation's learned `share` and `recurrence`."""
 
     aliases: DataFrame
     shares: DataFrame
@@ -61,17 +68,21 @@ class LearnedAliases:
 
 def _variations() -> dict[str, Variation]:
     name, given, surname = F.col("name"), F.col("given"), F.col("surname")
-    short = join_fields([F.left(given, F.lit(NICKNAME_LETTERS)), surname], " ")
+    both_parts = join_fields([given, surname], " ")
+    lengths = F.when(F.length(given) > 2, F.sequence(F.lit(2), F.length(given) - 1))
+    short_forms = F.transform(lengths, lambda n: join_fields([F.left(given, n), surname], " "))
     halves = F.transform(F.split(surname, "-"), lambda half: join_fields([given, half], " "))
     return {
         "same_name": Variation(name, F.array(name), F.lit(1.0)),
-        "nickname": Variation(short, F.array(short), F.col("nickname_chance")),
+        "shortened": Variation(both_parts, short_forms, F.lit(0.5)),
         "surname_only": Variation(F.when(given.isNull(), surname), F.array(surname), F.lit(1.0)),
-        "other_given_name": Variation(
+        OTHER_GIVEN_NAME: Variation(
             F.when(given.isNotNull(), surname), F.array(surname), F.col("given_chance")
         ),
         "half_surname": Variation(name, F.when(surname.contains("-"), halves), F.lit(0.5)),
-        "former_surname": Variation(given, F.array(given), F.col("surname_chance")),
+        "former_surname": Variation(
+            F.when(name == both_parts, given), F.array(given), F.col("surname_chance")
+        ),
     }
 
 
@@ -88,11 +99,15 @@ def _with_parts(names: DataFrame) -> DataFrame:
 
 
 def _population(spellings: DataFrame, users: DataFrame) -> DataFrame:
-    """Every plain name with its `mentions`, its `users`, and of those the likeliest `user`."""
+    """Every plain name with its `mentions`, its `users`, and of those the likeliest `user`.
+
+    `doublings` is 0 for a name on one requisition, 1 for up to three, 2 for up to seven and so on.
+    """
     user = F.struct((~F.col("is_active")).alias("is_inactive"), "user_id", "full_name")
     directory = map_columns(users, name=plain_name("full_name"), user=user)
     names = append_by_name([spellings, directory]).where(F.isnotnull("name")).groupBy("name").agg(
         F.zeroifnull(F.sum("mentions")).alias("mentions"),
+        F.zeroifnull(F.floor(F.log2(F.sum("requisitions")))).alias("doublings"),
         F.count("user").alias("users"),
         F.min("user").alias("user"),
     )
@@ -109,12 +124,11 @@ def _with_chances(typed: DataFrame, people: DataFrame, user_count: int) -> DataF
         bearers = people.groupBy(part).agg(F.sum("users").alias("bearers"))
         once, twice = (F.count_if(F.col("bearers") == times) for times in (1, 2))
         discount = bearers.agg(F.zeroifnull(F.try_divide(once, once + 2 * twice))).scalar()
-        letters = F.coalesce(F.length(part), F.lit(NICKNAME_LETTERS))
+        letters = F.coalesce(F.length(part), F.lit(MISSING_NAME_LETTERS))
         unseen = F.greatest(F.pow(LETTER_CHOICES, -letters), F.lit(LEAST_CHANCE))
         chance = F.zeroifnull(F.col("bearers") - discount) / user_count + unseen
         typed = lookup(typed, bearers, part).withColumn(f"{part}_chance", chance).drop("bearers")
-    spare_letters = F.greatest(F.length("given") - NICKNAME_LETTERS, F.lit(0))
-    return typed.withColumn("nickname_chance", F.pow(LETTER_CHOICES, -spare_letters))
+    return typed
 
 
 def _fitting_users() -> list[Column]:
@@ -150,6 +164,34 @@ def _by_typos(typed: DataFrame, people: DataFrame) -> DataFrame:
     )
 
 
+def _by_nicknames(unknown: DataFrame, people: DataFrame) -> DataFrame:
+    """Learn pairs like `bob` for `robert` from their recurring under several surnames.
+
+    Only surnames whose users all have one given name are evidence. A pair's first sighting does
+    not count, so that no name vouches for itself.
+    """
+    sole_given = F.when(F.min("given") == F.max("given"), F.min("given")).alias("given")
+    telling = without_nulls(people.groupBy("surname").agg(sole_given))
+    typed = map_columns(without_nulls(unknown, "given"), "name", "surname", nickname="given")
+    pairs = materialize(
+        lookup(typed, telling, "surname", "inner")
+        .groupBy("given", "nickname")
+        .agg(F.count_distinct("surname").alias("sightings"))
+    )
+    totals = pairs.groupBy("given").agg(F.sum("sightings").alias("total"))
+    share = (F.col("sightings") - 1) / F.col("total")
+    nicknames = lookup(pairs, totals, "given").where(share >= NICKNAME_SHARE)
+    directory = (
+        lookup(people, nicknames, "given", "inner")
+        .withColumn("weight", F.col("weight") * share)
+        .groupBy("nickname", "surname")
+        .agg(*_fitting_users())
+    )
+    return lookup(typed, directory, ["nickname", "surname"], "inner").withColumns(
+        {"variation": F.lit("nickname"), "chance": F.lit(1.0)}
+    )
+
+
 def _explanations(population: DataFrame) -> DataFrame:
     """One row per typed name and variation that could have produced it.
 
@@ -166,29 +208,43 @@ def _explanations(population: DataFrame) -> DataFrame:
         chance=F.col("given_chance") * F.col("surname_chance"),
         weight=F.lit(1.0),
     )
+    found = append_by_name(
+        [_by_variation(typed, people), _by_typos(unknown, people), _by_nicknames(unknown, people)]
+    )
     return map_columns(
-        append_by_name([_by_variation(typed, people), _by_typos(unknown, people), strangers]),
-        "name", "variation",
+        lookup(append_by_name([found, strangers]), typed.select("name", "doublings"), "name"),
+        "name", "variation", "doublings",
         likelihood=F.col("chance") * F.col("weight"),
         user_likelihood=-F.col("chance") * F.col("best.rank"),
         user="best.user",
     )
 
 
-def _learn_shares(explanations: DataFrame) -> dict[str, float]:
+def _prior(share: Column | float, recurrence: Column | float) -> Column:
+    """The chance of a variation, and of one of its names doubling as often as this one has."""
+    return F.pow(recurrence, F.col("doublings")) * (share * (1 - recurrence))
+
+
+def _learn_model(explanations: DataFrame) -> DataFrame:
     """Each iteration is one pass that hands every name out among its explanations."""
-    kinds = [*_variations(), *TYPOS.values(), STRANGER]
-    names = materialize(explanations.groupBy("name").pivot("variation", kinds).sum("likelihood"))
-    shares = dict.fromkeys(kinds, 1 / len(kinds))
-    for _ in range(MAX_ITERATIONS):
-        weighted = names.select(*((F.zeroifnull(k) * shares[k]).alias(k) for k in kinds))
-        totalled = weighted.withColumn("total", sum(map(F.col, kinds)))
-        parts = [F.try_divide(kind, "total") for kind in kinds]
-        means = totalled.agg(*(F.zeroifnull(F.avg(part)) for part in parts)).first()
-        before, shares = shares, dict(zip(kinds, means))
-        if all(abs(shares[kind] - before[kind]) < TOLERANCE for kind in kinds):
-            break
-    return shares
+    kinds = [*_variations(), *TYPOS.values(), "nickname", STRANGER]
+    per_name = explanations.groupBy("name", "doublings").pivot("variation", kinds)
+    names = materialize(per_name.sum("likelihood").drop("name").fillna(0))
+    # Per variation: the share of names that it explains, and their doublings as a share of names.
+    shares = doublings = [1 / len(kinds)] * len(kinds)
+    for iteration in range(1, MAX_ITERATIONS + 1):
+        recurrences = [more and more / (share + more) for share, more in zip(shares, doublings)]
+        model = list(zip(kinds, shares, recurrences))
+        weighted = names.withColumns({kind: F.col(kind) * _prior(*rest) for kind, *rest in model})
+        parts = [f"try_divide({kind}, {' + '.join(kinds)})" for kind in kinds]
+        means = [f"zeroifnull(avg({part} * {by}))" for by in ("1", "doublings") for part in parts]
+        found = weighted.selectExpr(*means).first()
+        if all(abs(new - old) < TOLERANCE for new, old in zip(found, [*shares, *doublings])):
+            rows = F.array(*(F.struct(*map(F.lit, (*row, iteration))) for row in model))
+            columns = ("variation", "share", "recurrence", "iterations")
+            return one_row(names.sparkSession).select(F.inline(rows).alias(*columns))
+        shares, doublings = found[: len(kinds)], found[len(kinds) :]
+    raise NotConverged(f"the variations took over {MAX_ITERATIONS} iterations")
 
 
 def _best_users(explanations: DataFrame, share: Column) -> DataFrame:
@@ -216,23 +272,24 @@ def learn_aliases(
     """Store the likeliest user for every distinct `typed_name` in `mentions`.
 
     `is_match` marks those sure enough to be used unseen; the others are suggestions for review.
+    Mentions that share a `requisition` are one occasion; without that column, each is its own.
     """
+    is_keyed = "requisition" in mentions.columns
+    occasions = F.count_distinct("requisition") if is_keyed else F.count("*")
     spellings = materialize(
         mentions.where(F.isnotnull("typed_name"))
         .groupBy("typed_name")
-        .agg(F.count("*").alias("mentions"))
+        .agg(F.count("*").alias("mentions"), occasions.alias("requisitions"))
         .withColumn("name", plain_name("typed_name"))
     )
     explanations = materialize(_explanations(materialize(_population(spellings, users))))
-    learned = _learn_shares(explanations)
-    shares = F.create_map(*(F.lit(item) for pair in learned.items() for item in pair))
-    best = _best_users(explanations, shares[F.col("variation")])
+    model = replace_table(_learn_model(explanations), f"{output}/shares")
+    prior = _prior(F.col("share"), F.col("recurrence"))
+    best = _best_users(lookup(explanations, model, "variation"), prior)
     aliases = lookup(spellings, best, "name").drop("name").fillna(0, "probability")
-    aliases = aliases.withColumn("is_match", F.col("probability") >= min_probability)
-    model = one_row(users.sparkSession).select(F.explode(shares).alias("variation", "share"))
-    return LearnedAliases(
-        replace_table(aliases, f"{output}/aliases"), replace_table(model, f"{output}/shares")
-    )
+    is_sure = (F.col("probability") >= min_probability) & (F.col("variation") != OTHER_GIVEN_NAME)
+    aliases = aliases.withColumn("is_match", F.coalesce(is_sure, F.lit(False)))
+    return LearnedAliases(replace_table(aliases, f"{output}/aliases"), model)
 
 
 def apply_aliases(rows: DataFrame, aliases: DataFrame, name: str) -> DataFrame:

@@ -9,7 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reqsync.functions.numbers import range_midpoint
-from reqsync.learning.features import Learned, fit_and_store, is_training, latest_values, terms
+from reqsync.learning.features import (
+    MAX_ITERATIONS,
+    Learned,
+    fit_and_store,
+    is_training,
+    iterations,
+    latest_values,
+    terms,
+)
 from reqsync.operators.shape import map_columns
 from reqsync.settings import PAY_LIMITS
 from reqsync.sinks.tables import replace_table
@@ -54,13 +62,15 @@ def learn_pay(feed_a: DataFrame, cutoff: date, output: str) -> Learned:
         requisitions(feed_a).withColumn("is_training", is_training("known_pay", cutoff))
     )
     known = rows.where("is_training")
-    estimator = LinearRegression(regParam=0.001, maxIter=30, tol=1e-3, solver="l-bfgs")
+    estimator = LinearRegression(regParam=0.001, maxIter=MAX_ITERATIONS, tol=1e-3, solver="l-bfgs")
     training = map_columns(known, "terms", label=F.log("known_pay"))
-    predictions = predict_pay(fit_and_store(training, estimator, f"{output}/model"), rows)
+    model = fit_and_store(training, estimator, f"{output}/model")
+    predictions = predict_pay(model, rows)
     median = known.agg(F.percentile_approx("known_pay", 0.5)).scalar()
     report = predictions.where(~F.col("is_training")).withColumn("median", median).agg(
         F.count("known_pay").alias("held_out"),
         F.avg(F.abs(F.col("estimated_pay") - F.col("known_pay"))).alias("mean_error"),
         F.avg(F.abs(F.col("median") - F.col("known_pay"))).alias("mean_error_of_median"),
+        F.lit(iterations(model)).alias("iterations"),
     )
     return Learned(predictions, replace_table(report, f"{output}/report"))

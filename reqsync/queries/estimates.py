@@ -62,10 +62,14 @@ def learn_missing_pay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_owner_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likeliest user behind every recruiter and owner name, with how sure that is."""
-    columns = {"feed_a": "recruiter", "feed_b": "recruiter", "reviewed_rows": "record_owner"}
+    columns = {
+        "feed_a": ("recruiter", "job_req_id"),
+        "feed_b": ("recruiter", "requisition_number"),
+        "reviewed_rows": ("record_owner", "client_req_number"),
+    }
     mentions = append_by_name(
-        map_columns(read_table(spark, data_dir, table), typed_name=column)
-        for table, column in columns.items()
+        map_columns(read_table(spark, data_dir, table), typed_name=name, requisition=key)
+        for table, (name, key) in columns.items()
     )
     users = read_table(spark, data_dir, "crm_users")
     return learn_aliases(mentions, users, scratch_path(spark, "aliases")).aliases

@@ -4,13 +4,15 @@ import random
 import re
 from collections import Counter, defaultdict
 from pathlib import Path
+from statistics import mean, median
 
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from reqsync.layouts import KEY_COLUMNS
-from reqsync.learning import overtime, pay
+from reqsync.learning import overtime, owners, pay
+from reqsync.learning.features import NotConverged
 from reqsync.learning.owners import apply_aliases, learn_aliases
 from reqsync.plans import estimates
 from reqsync.queries import read_feeds
@@ -171,8 +173,25 @@ def test_the_overtime_model_beats_the_default_and_serves_later_exports(spark, da
 
 def test_the_pay_model_halves_the_error_and_serves_later_exports(spark, data_dir, output):
     export = read_table(spark, data_dir, "feed_a")
-    report = pay.learn_pay(export, TRAINING_CUTOFF, output).report.first()
-    assert report.mean_error <= report.mean_error_of_median / 2
+    learned = pay.learn_pay(export, TRAINING_CUTOFF, output)
+    amounts, first_listed = defaultdict(list), {}
+    for row in export.where("job_req_id IS NOT NULL").orderBy(F.desc("export_date")).collect():
+        first_listed[row.job_req_id] = row.export_date
+        found = (re.findall(form, row.salary_range or "") for form in ("[0-9]+,[0-9]+", "[0-9]+"))
+        ends = next((texts[:2] for texts in found if len(texts) > 1), [])
+        if 60_000 <= (middle := sum(int(end.replace(",", "")) for end in ends) / 2) <= 300_000:
+            amounts[row.job_req_id].append(middle)
+    rows = learned.predictions.collect()
+    assert {row.job_req_id: (row.known_pay, row.is_training) for row in rows} == {
+        key: (max(amounts[key], default=None), bool(amounts[key]) and day < TRAINING_CUTOFF)
+        for key, day in first_listed.items()
+    }
+    usual = median(row.known_pay for row in rows if row.is_training)
+    held_out = [row for row in rows if row.known_pay and not row.is_training]
+    error = mean(abs(row.estimated_pay - row.known_pay) for row in held_out)
+    assert error <= mean(abs(usual - row.known_pay) for row in held_out) / 2
+    report = learned.report.first()
+    assert report.mean_error == pytest.approx(error) and report.iterations > 0
     unseen = feed(spark, "a", {"job_req_id": "1", "external_title": None, "job_region": "Moon"})
     scored = pay.predict_pay(PipelineModel.load(f"{output}/model"), pay.requisitions(unseen))
     assert 30_000 < scored.first().estimated_pay < 300_000
@@ -188,6 +207,15 @@ def test_models_answer_with_little_or_nothing_to_learn_from(spark, output):
         assert values(amounts, "estimated_pay") == [pytest.approx(estimate)]
 
 
+def test_a_fit_that_runs_out_of_iterations_is_an_error(spark, data_root, output, monkeypatch):
+    monkeypatch.setattr(pay, "MAX_ITERATIONS", 2)
+    with pytest.raises(NotConverged):
+        pay.learn_pay(read_table(spark, f"{data_root}/sf0.001", "feed_a"), TRAINING_CUTOFF, output)
+    monkeypatch.setattr(owners, "MAX_ITERATIONS", 1)
+    with pytest.raises(NotConverged):
+        learn_aliases(column(spark, "typed_name string", ["Ada Vale"]), tables.users(spark), output)
+
+
 def made_up_staff(rng: random.Random):
     """Made-up users, and typed names of theirs and of strangers with the true user and kind."""
 
@@ -202,7 +230,8 @@ def made_up_staff(rng: random.Random):
         at = rng.randrange(1, len(surname))
         variants = {
             "listed": f"{surname.upper()}, {given} Q",
-            "nickname": f"{given[:3]} {surname}",
+            "shortened": f"{given[: rng.randint(2, 4)]} {surname}",
+            "nickname": f"{given[::-1]} {surname}",
             "typo": f"{given} {surname[:at]}x{surname[at + 1 :]}",
         }
         kind, name = ("former", f"{given} {word(4)}") if user_id < 20 else rng.choice(
@@ -225,3 +254,16 @@ def test_learned_aliases_find_the_true_users_and_leave_strangers(spark, output):
     assert min(accuracy.values()) >= 0.9, accuracy
     corrected = [name if user is None else staff[user][1] for name, user in answers.items()]
     assert_same_rows(apply_aliases(mentions, aliases, "typed_name"), zip([*corrected, " ", None]))
+
+
+def test_the_samples_former_surname_is_learned_and_other_given_names_are_not(spark, data_root):
+    rows = QUERIES["learn_owner_matching"](spark, f"{data_root}/sf0.01").collect()
+    answers = {row.typed_name: row.full_name if row.is_match else None for row in rows}
+    expected = {
+        "Sabra Ostrey": "Sabra Kelvane", "Ostrey, Sabra K": "Sabra Kelvane",
+        "Sab Kelvane": "Sabra Kelvane", "Ilsa Quxrrin": "Ilsa Quorrin",
+        "Quorrin, Joric": None, "Unassigned": None,
+    }
+    assert {name: answers[name] for name in expected} == expected
+    former = {row.full_name for row in rows if row.is_match and row.variation == "former_surname"}
+    assert former == {"Sabra Kelvane"}
