@@ -12,6 +12,7 @@ from reqsync.operators.reconcile import ledger_keys, with_req_number
 from reqsync.operators.shape import append_by_name, map_columns, without_nulls
 from reqsync.plans.requisitions import in_common_columns
 from reqsync.sinks.tables import KeyedTable, replace_table
+from reqsync.workspace import materialize
 
 # 2**14 registers keep the standard error of a distinct count under 1%.
 SKETCH_BITS = 14
@@ -20,8 +21,12 @@ SKETCH_BITS = 14
 QUANTILE_ACCURACY = 1000
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
-# A frequent value's count is off by at most 3.5 / TRACKED_VALUES of all rows.
+# A frequent value's count is off by at most 3.5 / TRACKED_VALUES + 1 / PASSED_VALUES of all rows.
 TRACKED_VALUES = 6000
+PASSED_VALUES = 3000
+
+# No task merges the sketches of more input tasks than this.
+SKETCHES_PER_MERGE = 32
 
 
 def _distinct_sketch(column: str) -> Column:
@@ -80,23 +85,28 @@ def screen_keys(feed_a: DataFrame, ledger_summary: DataFrame) -> DataFrame:
 def frequent_values(rows: DataFrame, fields: Sequence[str], share: float = 0.01) -> DataFrame:
     """The values that fill at least `share` of a field, found in one pass with bounded memory.
 
-    The cut lies at three quarters of `share`, so that the sketch's error cannot hide one.
+    Sketches are merged in small groups, and the groups' leading values are then added up by value.
+    The cut lies at three quarters of `share`, so that the error cannot hide one.
     """
-    cut = share * 0.75
     summaries = [
         F.struct(
             F.lit(name).alias("field_name"),
-            F.expr(f"approx_top_k(`{name}`, {int(1 / cut) + 2}, {TRACKED_VALUES})").alias("top"),
+            F.expr(f"approx_top_k(`{name}`, {PASSED_VALUES}, {TRACKED_VALUES})").alias("top"),
             F.count(name).alias("non_null_rows"),
         )
         for name in fields
     ]
-    return (
-        rows.agg(F.array(*summaries).alias("fields"))
+    groups = materialize(
+        rows.select(*fields, F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE).alias("_group"))
+        .groupBy("_group")
+        .agg(F.array(*summaries).alias("fields"))
         .select(F.inline("fields"))
-        .select(
-            "field_name", F.inline("top").alias("field_value", "estimated_rows"), "non_null_rows"
-        )
-        .where(F.col("field_value").isNotNull())
-        .where(F.col("estimated_rows") >= F.col("non_null_rows") * cut)
+    )
+    totals = groups.groupBy("field_name").agg(F.sum("non_null_rows").alias("non_null_rows"))
+    return (
+        without_nulls(groups.select("field_name", F.inline("top").alias("field_value", "rows")))
+        .groupBy("field_name", "field_value")
+        .agg(F.sum("rows").alias("estimated_rows"))
+        .join(F.broadcast(totals), "field_name")
+        .where(F.col("estimated_rows") >= F.col("non_null_rows") * share * 0.75)
     )
