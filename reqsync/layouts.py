@@ -1,7 +1,9 @@
 """The columns of every file that the jobs read or write."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
+
+from reqsync.task_files import ship_with_tasks
 
 CSV = "csv"
 XLSX = "xlsx"
@@ -9,6 +11,10 @@ UTF_8 = "UTF-8"
 LATIN_1 = "ISO-8859-1"
 
 
+class Refused(Exception):
+    """A file gives no records. The message is its verdict."""
+
+
 @dataclass(frozen=True)
 class Layout:
     """How the cells of a dropped file become columns.
@@ -16,7 +22,8 @@ class Layout:
     With `headers`, each column binds to the first of its headers that the file has, and a file
     that lacks a `required` column is refused. Without, `positions` names the cells from left to
     right, and a header of any other width is refused. Columns are text, except for `numbers` and
-    `timestamps`, which only number cells fill.
+    `timestamps`, which only number cells fill. In `dates`, a number cell reads as yyyy-MM-dd.
+    CSV is read in the first of `encodings` in which the whole file is valid.
     """
 
     formats: tuple[str, ...]
@@ -25,14 +32,33 @@ class Layout:
     positions: tuple[str, ...] = ()
     numbers: tuple[str, ...] = ()
     timestamps: tuple[str, ...] = ()
+    dates: tuple[str, ...] = ()
     banner_rows: int = 0
-    encoding: str = UTF_8
+    encodings: tuple[str, ...] = (UTF_8,)
     sheet: str | None = None
 
     @property
     def columns(self) -> tuple[str, ...]:
         return self.positions or tuple(self.headers)
 
+    @property
+    def typed_columns(self) -> tuple[str, ...]:
+        return self.numbers + self.timestamps + self.dates
+
+    def places(self, header: Sequence[str | None]) -> list[int | None]:
+        """Where each column stands under a file's `header`, from 0; None if it is absent."""
+        if self.positions:
+            if len(header) != len(self.positions):
+                raise Refused("wrong_columns")
+            return list(range(len(header)))
+        found = {
+            column: next((header.index(text) for text in texts if text in header), None)
+            for column, texts in self.headers.items()
+        }
+        if any(found[column] is None for column in self.required):
+            raise Refused("wrong_columns")
+        return list(found.values())
+
 
 # The columns that say which run a feed row belongs to and when it arrived.
 DELIVERY_COLUMNS = ("export_date", "received_at")
@@ -92,7 +118,7 @@ LEDGER_EXPORT = Layout(
         "job_name": ("Job Name",),
         "job_owner": ("Job Owner",),
     },
-    encoding=LATIN_1,
+    encodings=(LATIN_1,),
 )
 
 BAND_WORKBOOK = Layout(
@@ -103,6 +129,35 @@ BAND_WORKBOOK = Layout(
     sheet="Main",
 )
 
+
+def _sheet(file_format: str, tab: str | None = None, **headers: str) -> Layout:
+    bound = {column: (header,) for column, header in headers.items()}
+    return Layout((file_format,), bound, required=tuple(headers), sheet=tab)
+
+
+# The hand-kept sheets: the text by which each is recognised in a file name, and its layout.
+LOOKUP_SHEETS = {
+    "bands_b": (
+        "Salary Grades",
+        _sheet(XLSX, "Main", grade="SG", min_pay="MIN", mid_pay="MID", max_pay="MAX"),
+    ),
+    "bands_c": (
+        "Hourly Rates",
+        _sheet(
+            CSV, grade="Compensation Grade", job_class_id="Job Class ID",
+            min_pay="MIN", mid_pay="MID", max_pay="MAX", flsa="FLSA",
+        ),
+    ),
+    "employees": (
+        "Employee IDs",
+        _sheet(XLSX, employee_id="Employee ID", first_name="FirstName", last_name="LastName"),
+    ),
+    "coach_map": (
+        "Coach Map",
+        _sheet(XLSX, full_name="Full Name", feed_name="Feed Name", coach="Coach"),
+    ),
+}
+
 # The cells of a reviewed line, which people may edit and the loads read.
 REVIEW_CELLS = (
     "client_req_number", "job_name", "record_owner", "contact", "hiring_manager", "coach",
@@ -139,9 +194,8 @@ BATCH_C_COLUMNS = (
     "regional_area", "state_area", "salary_high", "flsa", "hiring_manager", "record_type", "coach",
 )
 
-# A longer day continues in further files. A sheet could hold 1,048,575 rows, but such a file is
-# hard to open and would be one task's work to write and to read.
-REVIEW_FILE_ROWS = 100_000
+# The most rows that a sheet holds below its header.
+SHEET_ROWS = 1_048_575
 
 # Display headers that are not simply the column's name in title case.
 IRREGULAR_HEADERS = {
@@ -163,3 +217,8 @@ REVIEW_FILE = Layout(
     {cell: (display_header(cell),) for cell in REVIEW_CELLS}
     | {"record_owner": ("Record Owner", "Job Owner")},
 )
+
+# Spreadsheet programs save CSV as Latin-1, and turn a date that is retyped into a number cell.
+SAVED_REVIEW_FILE = replace(REVIEW_FILE, encodings=(UTF_8, LATIN_1), dates=("budgeted_start_date",))
+
+ship_with_tasks(__name__)

@@ -3,8 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Spark does not cut a table into tasks of less than about this size.
+LEAST_TASK_BYTES = 4 * 2**20
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Share rows out among all cores, ahead of a step that costs far more than their size suggests.
 
     Left alone, adaptive execution would merge such small input into a single task.
@@ -12,6 +15,13 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """`spread`, unless the rows are enough for Spark to fill all cores by cutting them by size."""
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return spread(rows) if size < cores * LEAST_TASK_BYTES else rows
+
+
 def never_broadcast(table: DataFrame) -> DataFrame:
     """Mark a join side that was exploded, which its size estimate does not account for."""
     return table.hint("merge")

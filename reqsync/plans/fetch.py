@@ -4,20 +4,23 @@
 """
 
 from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reqsync.functions.classify import first_label
 from reqsync.functions.dates import parse_timestamp
 from reqsync.functions.keys import lenient_number
 from reqsync.functions.numbers import to_number
 from reqsync.functions.text import join_fields
-from reqsync.layouts import EXPORTS, FEED_B_COLUMNS, LEDGER_EXPORT, Layout
+from reqsync.layouts import EXPORTS, FEED_B_COLUMNS, LEDGER_EXPORT, SAVED_REVIEW_FILE, Layout
 from reqsync.operators.joins import new_records
 from reqsync.operators.reconcile import LEDGER_KEY
 from reqsync.operators.shape import append_by_name, bind_columns
+from reqsync.settings import FileNames
 from reqsync.sinks.tables import replace_table
-from reqsync.sources.document_store import scan_directory
+from reqsync.sources.document_store import scan_directory, scan_reviewed
 from reqsync.sources.routing import in_inbox, inbox_manifest, is_export, is_ledger, newest_files
 from reqsync.sources.scan import OK, Scan, scan_files
 from reqsync.workspace import run_together
@@ -33,6 +36,12 @@ class Fetched:
     ledger: DataFrame
     report: DataFrame
 
+    @property
+    def inboxes(self) -> DataFrame:
+        """Each `folder`, and whether it `is_usable`: its export and its ledger are both sound."""
+        is_usable = F.bool_and(F.col("verdict") == OK)
+        return self.report.groupBy("folder").agg(is_usable.alias("is_usable"))
+
     @property
     def reconcilable(self) -> DataFrame:
         """The exports of inboxes with a sound ledger. Without one, every key would look new."""
@@ -48,6 +57,7 @@ def fetch_feed(
     files: DataFrame,
     feed: str,
     staging: str,
+    names: FileNames = FileNames(),
     export_layout: Layout | None = None,
     ledger_layout: Layout = KEYED_LEDGER,
 ) -> Fetched:
@@ -63,14 +73,14 @@ def fetch_feed(
 
     exports, ledgers = run_together(
         files.sparkSession,
-        lambda: stage(is_export([feed]), export_layout or EXPORTS[feed], "export"),
-        lambda: stage(is_ledger(), ledger_layout, "ledger"),
+        lambda: stage(is_export(feed, names), export_layout or EXPORTS[feed], "export"),
+        lambda: stage(is_ledger(names), ledger_layout, "ledger"),
     )
     verdicts = append_by_name(
         scan.files.select("folder", F.lit(role).alias("file_role"), "verdict", "record_count")
         for role, scan in (("feed", exports), ("ledger", ledgers))
     )
-    report = inbox_manifest(inbox).join(verdicts, ["folder", "file_role"], "left")
+    report = inbox_manifest(inbox, names).join(verdicts, ["folder", "file_role"], "left")
     stored = replace_table(report.fillna("missing", "verdict"), f"{staging}/report")
     return Fetched(exports.records, ledgers.records, stored)
 
@@ -83,10 +93,17 @@ def read_fetched(spark: SparkSession, staging: str) -> Fetched:
     return Fetched(Scan(export).records, Scan(ledger).records, report)
 
 
+def fetch_reviewed(files: DataFrame, staging: str, run_date: date | None = None) -> Scan:
+    """Stage the newest file of each day in every folder under `review/<feed>/`, with its `feed`."""
+    feeds = {feed: F.col("folder").startswith(f"review/{feed}/") for feed in EXPORTS}
+    saved = files.withColumn("feed", first_label(feeds)).where(F.isnotnull("feed"))
+    return stage_scan(scan_reviewed(saved, run_date, SAVED_REVIEW_FILE), staging, "reviewed")
+
+
 def check_exports(files: DataFrame) -> DataFrame:
     """The `verdict` and `record_count` of every export, old versions included."""
     return append_by_name(
-        scan_files(files.where(is_export([feed])), layout).files.withColumn("feed", F.lit(feed))
+        scan_files(files.where(is_export(feed)), layout).files.withColumn("feed", F.lit(feed))
         for feed, layout in EXPORTS.items()
     )
 

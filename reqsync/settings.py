@@ -9,6 +9,17 @@ LOOK_BACK_DAYS = 100
 ROW_CAP = 500
 PAY_LIMITS = (60_000, 300_000)
 
+# The text by which each feed's export is usually recognised in a file name.
+EXPORT_NAMES = {"a": "Requisit", "b": "Output", "c": "REC - "}
+
+
+@dataclass(frozen=True)
+class FileNames:
+    """A file plays a role if its name contains any of these texts. No `export` means the usual."""
+
+    export: Sequence[str] = ()
+    ledger: Sequence[str] = ("report1",)
+
 
 @dataclass(frozen=True)
 class Stamps:
@@ -55,6 +66,7 @@ class FeedSettings:
     """Settings that every feed has. A feed without `crm` is published but never loaded."""
 
     stamps: Stamps = Stamps()
+    file_names: FileNames = FileNames()
     crm: CrmAccount | None = None
     owner_aliases: Mapping[str, str] = field(default_factory=dict)
     row_cap: int | None = None
@@ -104,6 +116,7 @@ def parse_settings(text: str) -> dict[str, FeedSettings]:
 def _with_parts(values: dict) -> dict:
     builders = {
         "stamps": lambda table: Stamps(**table),
+        "file_names": lambda table: FileNames(**table),
         "crm": lambda table: CrmAccount(**table),
         "sites": lambda tables: tuple(Site(**table) for table in tables),
     }

@@ -1,64 +1,89 @@
-"""Split CSV content that arrives in a column into rows and cells, inside the JVM.
+"""Stream the records of one CSV file, a block at a time.
 
-Spark's CSV reader takes neither content from a column nor banner lines, and expects every file
-to have the same columns in the same order.
+Spark's CSV reader takes neither content from a column nor banner lines, expects every file to have
+the same columns in the same order, and does not notice a file that breaks off inside quotes.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from reqsync.layouts import UTF_8, Layout
-from reqsync.operators.tuning import evaluated_once
-
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_CELL = rf'(?:{_QUOTED}|(?!"))[^,\r\n]*+'
-_LINE = rf"\G({_CELL}(?:,{_CELL})*+)(?:\r\n|\n|\r)"
-
-# Appended as a last line. Splitting stops short of it if a file breaks off inside quotes.
-_END_MARK = "\x03"
-
-
-def decoded(encoding: str) -> Column:
-    """`file_bytes` as text; null if it is not valid in `encoding`."""
-    if encoding != UTF_8:
-        return F.decode("file_bytes", encoding)
-    return F.ltrim(F.try_validate_utf8(F.col("file_bytes").cast("string")), F.lit("\uFEFF"))
-
-
-def _unquote(cell: Column) -> Column:
-    inner = F.regexp_replace(cell, r'\A"((?:[^"]++|"")*+)"', "$1")
-    return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
-
-
-def _cells(line: Column) -> Column:
-    raw = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CELL}),"), 1)
-    return F.transform(raw, _unquote)
-
-
-def csv_rows(files: DataFrame, layout: Layout) -> DataFrame:
-    """One row per record, or one without `cells` for a file that has none."""
-    described = [name for name in files.columns if name != "file_bytes"]
-    marked = F.concat(decoded(layout.encoding), F.lit(f"\n{_END_MARK}\n"))
-    lines = evaluated_once(F.regexp_extract_all(marked, F.lit(_LINE), 1))
-    is_whole = F.try_element_at("lines", F.lit(-1)).eqNullSafe(_END_MARK)
-    below_banner = F.greatest(F.size("lines") - layout.banner_rows - 1, F.lit(0))
-    filled = F.array_remove(F.slice("lines", layout.banner_rows + 1, below_banner), "")
-    return (
-        files.select(*described, lines.alias("lines"))
-        .withColumns(
-            {"problem": F.when(~is_whole, "unreadable"), "lines": F.when(is_whole, filled)}
-        )
-        .select(
-            *described, "problem",
-            _cells(F.get("lines", 0)).alias("header"),
-            F.slice("lines", 2, F.size("lines")).alias("records"),
-        )
-        .select(*described, "problem", "header", F.posexplode_outer("records").alias("at", "line"))
-        .select(
-            *described, "problem", "header",
-            (F.col("at") + 1).alias("record_no"),
-            F.lit(None).cast("int").alias("row_no"),
-            evaluated_once(_cells(F.col("line"))).alias("cells"),
-            F.lit(None).cast("array<int>").alias("number_cells"),
-        )
-    )
+import csv
+import io
+import re
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import suppress
+from itertools import islice
+
+import pyarrow as pa
+from pyarrow import csv as arrow_csv
+
+from reqsync.layouts import UTF_8, Layout, Refused
+from reqsync.task_files import ship_with_tasks
+
+BLOCK_CHARACTERS = 2**20
+
+# Text that ends outside quotes. A quote opens a cell only at the cell's start.
+_QUOTES_CLOSED = re.compile(r'(?:[^"]++|(?<=[^,\r\n])"|"(?:[^"]++|"")*+")*+')
+
+
+def csv_rows(open_file: Callable[[], pa.NativeFile], layout: Layout) -> Iterator[pa.RecordBatch]:
+    """The layout's columns of every record. Cells that a line lacks are null, surplus ones ignored.
+
+    The file is checked to its end first, so that a damaged one is refused before any record.
+    """
+
+    def open_text(encoding: str) -> io.TextIOBase:
+        codec = "utf-8-sig" if encoding == UTF_8 else encoding
+        return io.TextIOWrapper(open_file(), codec, newline="")
+
+    encoding = next((name for name in layout.encodings if _is_whole(open_text(name))), None)
+    if encoding is None:
+        raise Refused("unreadable")
+    csv.field_size_limit(2**31 - 1)
+    with open_text(encoding) as text:
+        below_banner = islice(csv.reader(iter(text.readline, "")), layout.banner_rows, None)
+        header = next(filter(None, below_banner), [])
+        places, block = layout.places(header), []
+        for stretch, in_quotes in _stretches(text):
+            block.append(stretch)
+            if not in_quotes:
+                yield pa.record_batch(_parse("".join(block), len(header), places), layout.columns)
+                block = []
+
+
+def _stretches(text: io.TextIOBase) -> Iterator[tuple[str, bool]]:
+    """Runs of whole lines, and whether each ends inside a quoted cell."""
+    in_quotes = False
+    while stretch := text.read(0 if in_quotes else BLOCK_CHARACTERS) + text.readline():
+        in_quotes = not _QUOTES_CLOSED.fullmatch(f'"{stretch}' if in_quotes else stretch)
+        yield stretch, in_quotes
+
+
+def _is_whole(text: io.TextIOBase) -> bool:
+    with text, suppress(UnicodeDecodeError):
+        is_closed = True
+        for _, in_quotes in _stretches(text):
+            is_closed = not in_quotes
+        return is_closed
+    return False
+
+
+def _parse(block: str, width: int, places: Sequence[int | None]) -> list[pa.Array]:
+    """Arrow's parser is the faster by far, but wants lines of one width and no NUL characters."""
+    if "\0" not in block:
+        names = [str(place) for place in range(width)]
+        with suppress(pa.ArrowInvalid):
+            # The blank line keeps a leading U+FEFF from being dropped as a byte order mark.
+            content = f"\n{block}".encode()
+            table = arrow_csv.read_csv(
+                pa.BufferReader(content),
+                arrow_csv.ReadOptions(
+                    use_threads=False, block_size=len(content), column_names=names
+                ),
+                arrow_csv.ParseOptions(newlines_in_values=True),
+                arrow_csv.ConvertOptions(column_types=dict.fromkeys(names, pa.string())),
+            )
+            absent = pa.nulls(len(table), pa.string())
+            return [absent if at is None else table[at].combine_chunks() for at in places]
+    lines = [dict(enumerate(row)) for row in csv.reader(io.StringIO(block, newline="")) if row]
+    return [pa.array([line.get(at) for line in lines], pa.string()) for at in places]
+
+
+ship_with_tasks(__name__)

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from reqsync.functions.dates import stamped_date
 from reqsync.functions.keys import strict_number
-from reqsync.layouts import BAND_WORKBOOK, LEDGER_EXPORT, REVIEW_FILE, UTF_8
+from reqsync.layouts import BAND_WORKBOOK, LEDGER_EXPORT, REVIEW_FILE, Layout
 from reqsync.operators.shape import map_columns
 from reqsync.operators.tuning import evaluated_once
-from reqsync.sources.csv_rows import decoded
 from reqsync.sources.folder_tree import with_content
 from reqsync.sources.routing import is_ledger, newest_files
 from reqsync.sources.scan import OK, Scan, scan_files
@@ -37,21 +36,24 @@ def scan_bands(files: DataFrame) -> Scan:
     return Scan(rows.withColumn("sg", grade).drop("sg_number"))
 
 
-def scan_reviewed(files: DataFrame, run_date: date | None = None) -> Scan:
+def scan_reviewed(
+    files: DataFrame, run_date: date | None = None, layout: Layout = REVIEW_FILE
+) -> Scan:
     """The newest review file of each folder and day, or of `run_date` alone.
 
     The day is the date of the stamp in the file's name; files without one are ignored.
     """
     dated = files.withColumn("run_date", stamped_date("file_name"))
     wanted = F.col("run_date").isNotNull() if run_date is None else F.col("run_date") == run_date
-    return scan_files(newest_files(dated.where(wanted), ["folder", "run_date"]), REVIEW_FILE)
+    return scan_files(newest_files(dated.where(wanted), ["folder", "run_date"]), layout)
 
 
 def scan_directory(files: DataFrame) -> Scan:
     """The users on the JSON result pages in `directory/`, without the paging fields."""
     pages = with_content(files.where(F.col("folder").startswith("directory/")))
+    text = F.ltrim(F.try_validate_utf8(F.col("file_bytes").cast("string")), F.lit("\uFEFF"))
     # The parser ignores text after a value, but not once the value is a member of an object.
-    wrapped = F.concat(F.lit('{"page":'), decoded(UTF_8), F.lit(',"is_whole":true}'))
+    wrapped = F.concat(F.lit('{"page":'), text, F.lit(',"is_whole":true}'))
     parsed = evaluated_once(F.from_json(wrapped, _WRAPPED_PAGE, _STRICT_JSON))
     is_sound = F.col("parsed.is_whole") & F.col("parsed.damage").isNull()
     users = pages.select("folder", "file_name", "file_id", parsed.alias("parsed")).select(

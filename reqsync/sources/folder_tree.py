@@ -1,78 +1,103 @@
 """A folder tree as a table of files.
 
 Jobs take dropped files as rows of `file_id`, `folder`, `file_name` and `modified_at`, with either
-the content in `file_bytes` or a `path` to it. Spark's own binary source does not fit a
-fetch: it hides empty files, so an older export would silently stand in for an empty one, and it
-reads every version although only the newest is wanted.
+the content in `file_bytes` or a `path` to it and its `file_size`. Spark's own binary source does
+not fit: it hides empty files, so an older export would silently stand in for an empty one, it
+reads every version although only the newest is wanted, and as a stream it misses a file that is
+saved again under the same name.
 """
 
-from collections.abc import Iterator
-from datetime import UTC
+from collections.abc import Callable, Iterator
+from datetime import UTC, datetime
 from functools import partial
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow.fs import FileInfo, FileSelector
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from reqsync.operators.tuning import spread
+from reqsync.layouts import Refused
+from reqsync.operators.tuning import spread, spread_if_small
 from reqsync.sources.tables import one_row
 from reqsync.task_files import open_file_system, ship_with_tasks
-from reqsync.workspace import full_path, materialize
+from reqsync.workspace import exists, full_path, materialize
 
 # Folders down to this depth, such as `inbox/a/site_1`, are shared out among the tasks.
 SHARED_DEPTH = 3
 
-# Tasks hand file content back to Spark in batches of about this size.
-BATCH_BYTES = 16 * 2**20
+# A task is dealt files of about this size in all.
+TASK_BYTES = 128 * 2**20
 
-_ENTRY_SCHEMA = "relative string, is_file boolean, modified_at timestamp_ntz"
+_ENTRY_SCHEMA = "relative string, is_file boolean, modified_at timestamp_ntz, file_size long"
 
 
-def list_files(spark: SparkSession, root: str, depth: int = SHARED_DEPTH) -> DataFrame:
-    """A snapshot of all files under `root`, listed by the executors. No content is read."""
+def list_files(
+    spark: SparkSession, root: str, depth: int = SHARED_DEPTH, missing_ok: bool = False
+) -> DataFrame:
+    """A snapshot of all files under `root`, listed by the executors. No content is read.
+
+    A file that is saved again gets a new `file_id`. A `root` that does not exist is an error, so
+    that a mistyped path does not look like a quiet day.
+    """
+    if not (missing_ok or exists(spark, root)):
+        raise FileNotFoundError(f"there is no folder {root}")
     root = full_path(spark, root)
-    entries = one_row(spark).selectExpr(
-        "'' AS relative", "false AS is_file", "NULL::timestamp_ntz AS modified_at"
-    )
+    entries = one_row(spark).selectExpr("'' AS relative", "false AS is_file")
+    entries = entries.to(StructType.fromDDL(_ENTRY_SCHEMA))
     for _ in range(depth):
         entries = spread(entries.mapInArrow(partial(_expand_folders, root, False), _ENTRY_SCHEMA))
     entries = entries.mapInArrow(partial(_expand_folders, root, True), _ENTRY_SCHEMA)
-    path = F.concat(F.lit(root), "relative").alias("path")
-    return materialize(entries.where("is_file").select(*_identity(), "modified_at", path))
+    return materialize(
+        entries.where("is_file").select(
+            F.xxhash64("relative", "modified_at", "file_size").alias("file_id"),
+            F.regexp_extract("relative", r"(?s)\A/(.*)/", 1).alias("folder"),
+            F.substring_index("relative", "/", -1).alias("file_name"),
+            "modified_at",
+            F.concat(F.lit(root), "relative").alias("path"),
+            "file_size",
+        )
+    )
 
 
-def stream_files(spark: SparkSession, root: str, name_glob: str = "*") -> DataFrame:
-    """The files that land under `root`, each path once. Spark passes over empty ones."""
-    root = full_path(spark, root)
-    landed = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length long, content binary")
-        .options(recursiveFileLookup=True, pathGlobFilter=name_glob, maxFileAge="36500d")
-        .load(root)
-        .withColumn("relative", F.substr("path", F.lit(len(root) + 1)))
-    )
-    return landed.select(*_identity(), F.col("content").alias("file_bytes"))
+def deal_files(files: DataFrame) -> DataFrame:
+    """Share files out among tasks by their size. Content in a large table stays where it is."""
+    if "file_bytes" in files.columns:
+        return spread_if_small(files)
+    total = files.agg(F.sum("file_size")).first()[0] or 0
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.repartition(max(cores, total // TASK_BYTES))
 
 
-def _identity() -> list[Column]:
-    return [
-        F.xxhash64("relative").alias("file_id"),
-        F.regexp_extract("relative", r"(?s)\A/(.*)/", 1).alias("folder"),
-        F.substring_index("relative", "/", -1).alias("file_name"),
-    ]
+def file_opener(files: pa.RecordBatch, at: int) -> Callable[[], pa.NativeFile]:
+    """Inside a task: a function that opens the file in row `at`, wherever its content is."""
+    if "file_bytes" in files.column_names:
+        return partial(pa.BufferReader, files["file_bytes"][at].as_buffer() or b"")
+    listed = (files[column][at].as_py() for column in ("path", "modified_at", "file_size"))
+    return partial(_open_listed, *listed)
 
 
 def with_content(files: DataFrame) -> DataFrame:
-    """The files with their `file_bytes`, spread out for decoding."""
-    files = spread(files)
+    """The files with their `file_bytes`, for formats whose files are small by nature."""
+    files = deal_files(files)
     if "file_bytes" in files.columns:
         return files
     schema = StructType([*files.schema, StructField("file_bytes", BinaryType())])
     return files.mapInArrow(_read_files, schema)
 
 
+def _modified_at(entry: FileInfo) -> datetime | None:
+    return entry.mtime and entry.mtime.astimezone(UTC).replace(tzinfo=None)
+
+
+def _open_listed(path: str, modified_at: datetime, file_size: int) -> pa.NativeFile:
+    file_system, location = open_file_system(path)
+    entry = file_system.get_file_info(location)
+    if not entry.is_file or entry.size != file_size or _modified_at(entry) > modified_at:
+        raise Refused("changed")
+    return file_system.open_input_stream(location, compression=None)
+
+
 def _expand_folders(
     root: str, recursive: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -89,7 +114,8 @@ def _expand_folders(
                 {
                     "relative": child.path.removeprefix(base),
                     "is_file": child.is_file,
-                    "modified_at": child.mtime and child.mtime.astimezone(UTC).replace(tzinfo=None),
+                    "modified_at": _modified_at(child),
+                    "file_size": child.size,
                 }
                 for child in file_system.get_file_info(selector)
                 if not child.base_name.startswith(".")
@@ -99,16 +125,11 @@ def _expand_folders(
 
 def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        contents, size = [], 0
-        for done, path in enumerate(batch["path"].to_pylist(), 1):
+        for at, path in enumerate(batch["path"].to_pylist()):
             file_system, location = open_file_system(path)
-            with file_system.open_input_file(location) as stream:
-                contents.append(stream.read())
-            size += len(contents[-1])
-            if size >= BATCH_BYTES or done == batch.num_rows:
-                files = batch.slice(done - len(contents), len(contents))
-                yield files.append_column("file_bytes", pa.array(contents, pa.binary()))
-                contents, size = [], 0
+            with file_system.open_input_file(location) as file:
+                content = pa.array([file.read()], pa.binary())
+            yield batch.slice(at, 1).append_column("file_bytes", content)
 
 
 ship_with_tasks(__name__)

@@ -1,22 +1,37 @@
-"""Read many dropped CSV files and workbooks into one table. A bad file never fails the job."""
+"""Read many dropped CSV files and workbooks into one table. A bad file never fails the job.
 
+A task streams each of its files through the reader of its format. Records travel to Spark in lists,
+so that a file's own columns are not repeated for every record on the way.
+"""
+
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import accumulate
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from reqsync.functions.dates import from_serial
 from reqsync.functions.text import empty_to_null
-from reqsync.layouts import CSV, XLSX, Layout
-from reqsync.operators.shape import append_by_name, map_columns
+from reqsync.layouts import CSV, XLSX, Layout, Refused
+from reqsync.operators.shape import map_columns
 from reqsync.sources.csv_rows import csv_rows
-from reqsync.sources.folder_tree import with_content
-from reqsync.sources.workbook_rows import workbook_rows
+from reqsync.sources.folder_tree import deal_files, file_opener
+from reqsync.sources.workbook_rows import SHEET_FIELDS, workbook_rows
+from reqsync.task_files import ship_with_tasks
 
 OK = "ok"
 ZIP_SIGNATURE = bytes.fromhex("504B0304")
 FILE_COLUMNS = ("folder", "file_name", "file_id", "file_format", "verdict")
 
+# Records go back to Spark in batches of about this size.
+BATCH_BYTES = 2**20
+
 _READERS = {CSV: csv_rows, XLSX: workbook_rows}
 
 
@@ -45,7 +60,8 @@ class Scan:
     def files(self) -> DataFrame:
         """Each file's `verdict` and, if that is `ok`, its `record_count`.
 
-        The other verdicts are `empty`, `unreadable`, `no_sheet` and `wrong_columns`.
+        The other verdicts are `empty`, `unreadable`, `no_sheet`, `wrong_columns` and, for a file
+        that was removed or saved again after it was listed, `changed`.
         """
         count = F.when(F.col("verdict") == OK, F.count("record_no"))
         return self.rows.groupBy(*FILE_COLUMNS).agg(count.alias("record_count"))
@@ -60,48 +76,98 @@ def scan_files(files: DataFrame, layout: Layout) -> Scan:
 
     Where a layout allows both formats, the content decides, not the extension.
     """
-    files = with_content(files)
-    file_format = F.lit(layout.formats[0])
-    if len(layout.formats) > 1:
-        is_archive = F.substring("file_bytes", 1, len(ZIP_SIGNATURE)) == F.lit(ZIP_SIGNATURE)
-        file_format = F.when(is_archive, XLSX).otherwise(CSV)
-    files = files.withColumns({"file_format": file_format, "file_size": F.length("file_bytes")})
-    rows = append_by_name(
-        _READERS[name](files.where(F.col("file_format") == name), layout) for name in layout.formats
+    described = [field for field in files.schema if field.name != "file_bytes"]
+    schema = StructType([*described, *from_arrow_schema(_piece_schema(layout))])
+    rows = (
+        deal_files(files)
+        .mapInArrow(partial(_decode_files, layout), schema)
+        .select("*", F.posexplode_outer("records").alias("at", "record"))
     )
-    verdict = F.coalesce(
-        F.when(F.col("file_size") == 0, "empty"),
-        "problem",
-        F.when(_header_fits(layout), OK).otherwise("wrong_columns"),
+    return Scan(
+        map_columns(
+            rows, *(field.name for field in described), "file_format", "verdict",
+            record_no=F.col("records_before") + F.col("at") + 1,
+            row_no="record.row_no",
+            **{column: _typed_cell(layout, column) for column in layout.columns},
+        )
     )
-    is_first = F.coalesce("record_no", F.lit(1)) == 1
-    judged = rows.withColumn("verdict", verdict).where((F.col("verdict") == OK) | is_first)
-    described = [name for name in files.columns if name != "file_bytes"]
-    columns = {name: _bound_cell(layout, name) for name in layout.columns}
-    return Scan(map_columns(judged, *described, "verdict", "record_no", "row_no", **columns))
-
-
-def _position(layout: Layout, column: str) -> Column:
-    """Where `column` stands among a row's cells, from 0; null if the header lacks it."""
-    if layout.positions:
-        return F.lit(layout.positions.index(column))
-    found = (F.nullifzero(F.array_position("header", text)) for text in layout.headers[column])
-    return F.coalesce(*found).cast("int") - 1
-
-
-def _header_fits(layout: Layout) -> Column:
-    if layout.positions:
-        return F.size("header") == len(layout.positions)
-    fits = F.lit(True)
-    for column in layout.required:
-        fits &= _position(layout, column).isNotNull()
-    return fits
-
-
-def _bound_cell(layout: Layout, column: str) -> Column:
-    position = _position(layout, column)
-    text = empty_to_null(F.get("cells", position))
-    if column not in layout.numbers + layout.timestamps:
+
+
+def _typed_cell(layout: Layout, column: str) -> Column:
+    text = empty_to_null(f"record.{column}")
+    if column not in layout.typed_columns:
         return text
-    number = F.when(F.array_contains("number_cells", position), text.try_cast("double"))
+    number = F.when(F.array_contains("record.number_cells", column), text.try_cast("double"))
+    if column in layout.dates:
+        return F.coalesce(from_serial(F.floor(number)).cast("date").cast("string"), text)
     return number if column in layout.numbers else from_serial(number)
+
+
+class _Piece(NamedTuple):
+    """Consecutive records of a file, or none for a file that has none."""
+
+    file_format: str
+    verdict: str
+    records_before: int
+    records: pa.StructArray
+
+
+def _record_type(layout: Layout) -> pa.StructType:
+    return pa.struct(dict.fromkeys(layout.columns, pa.string()) | SHEET_FIELDS)
+
+
+def _piece_schema(layout: Layout) -> pa.Schema:
+    types = (pa.string(), pa.string(), pa.int32(), pa.list_(_record_type(layout)))
+    return pa.schema(zip(_Piece._fields, types))
+
+
+def _decode_files(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for files in batches:
+        owners, pieces, size = [], [], 0
+        for at in range(len(files)):
+            for piece in _decode_file(file_opener(files, at), layout):
+                if size >= BATCH_BYTES:
+                    yield _as_batch(files, owners, pieces, layout)
+                    owners, pieces, size = [], [], 0
+                owners.append(at)
+                pieces.append(piece)
+                size += piece.records.nbytes
+        if pieces:
+            yield _as_batch(files, owners, pieces, layout)
+
+
+def _decode_file(open_file: Callable[[], pa.NativeFile], layout: Layout) -> Iterator[_Piece]:
+    record_type = _record_type(layout)
+    file_format, verdict, count = layout.formats[0], OK, 0
+    try:
+        with open_file() as file:
+            signature = file.read(len(ZIP_SIGNATURE))
+        if not signature:
+            raise Refused("empty")
+        if len(layout.formats) > 1:
+            file_format = XLSX if signature == ZIP_SIGNATURE else CSV
+        for batch in filter(len, _READERS[file_format](open_file, layout)):
+            lacking = record_type.fields[batch.num_columns :]
+            columns = [*batch.columns, *(pa.nulls(len(batch), field.type) for field in lacking)]
+            records = pa.StructArray.from_arrays(columns, fields=record_type)
+            yield _Piece(file_format, OK, count, records)
+            count += len(batch)
+    except Refused as refusal:
+        verdict = str(refusal)
+    if not count:
+        yield _Piece(file_format, verdict, 0, pa.array([], record_type))
+
+
+def _as_batch(
+    files: pa.RecordBatch, owners: list[int], pieces: list[_Piece], layout: Layout
+) -> pa.RecordBatch:
+    *described, records = zip(*pieces)
+    offsets = pa.array(accumulate(map(len, records), initial=0), pa.int32())
+    lists = pa.ListArray.from_arrays(offsets, pa.concat_arrays(records))
+    batch = files.select([name for name in files.column_names if name != "file_bytes"]).take(owners)
+    for field, values in zip(_piece_schema(layout), [*described, lists]):
+        batch = batch.append_column(field, pa.array(values, field.type))
+    return batch
+
+
+ship_with_tasks(__name__)

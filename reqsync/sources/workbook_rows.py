@@ -1,38 +1,26 @@
-"""Unpack xlsx workbooks into rows and cells, many files in parallel.
-
-Python only opens the archive and walks one sheet. Binding, typing and checking happen in Spark.
-"""
+"""Stream the records of one sheet of an xlsx workbook."""
 
 import io
 import posixpath
 import re
 import zlib
-from collections.abc import Iterator
-from functools import partial
-from typing import NamedTuple
+from collections.abc import Callable, Iterator
+from itertools import chain, islice
 from xml.etree.ElementTree import Element, ParseError, TreeBuilder, XMLParser, fromstring
 from zipfile import BadZipFile, ZipFile
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
 
-from reqsync.layouts import Layout
+from reqsync.layouts import Layout, Refused
 from reqsync.task_files import ship_with_tasks
 
-# Rows go back to Spark in batches of about this many.
-BATCH_ROWS = 10_000
-
-_FILE_SCHEMA = pa.schema({"problem": pa.string(), "header": pa.list_(pa.string())})
-_RECORD_SCHEMA = pa.schema(
-    {
-        "record_no": pa.int32(),
-        "row_no": pa.int32(),
-        "cells": pa.list_(pa.string()),
-        "number_cells": pa.list_(pa.int32()),
-    }
-)
+BATCH_ROWS = 4096
+
+# So much of a sheet is held back until its end has proved sound. The rest is read a second time.
+HELD_BYTES = 64 * 2**20
+
+# What a workbook tells about a record besides its cells: its row, and which columns hold numbers.
+SHEET_FIELDS = {"row_no": pa.int32(), "number_cells": pa.list_(pa.string())}
 
 _CHUNK_BYTES = 2**16
 _DAMAGE = (
@@ -41,65 +29,50 @@ _DAMAGE = (
 _ESCAPED_CHARACTER = re.compile("_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
 
 
-class _Workbook(NamedTuple):
-    problem: str | None
-    header: list[str | None] | None
-    records: list[tuple]
-
-
-def workbook_rows(files: DataFrame, layout: Layout) -> DataFrame:
-    """One row per record, or one without `cells` for a file that has none."""
-    described = [field for field in files.schema if field.name != "file_bytes"]
-    added = from_arrow_schema(pa.unify_schemas([_FILE_SCHEMA, _RECORD_SCHEMA]))
-    schema = StructType([*described, *added])
-    return files.mapInArrow(partial(_unpack_files, layout.sheet, layout.banner_rows + 1), schema)
-
-
-def _unpack_files(
-    sheet: str | None, header_row: int, batches: Iterator[pa.RecordBatch]
+def workbook_rows(
+    open_file: Callable[[], pa.NativeFile], layout: Layout
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        files, pending = [], 0
-        for done, content in enumerate(batch["file_bytes"], 1):
-            files.append(_read_workbook(content.as_py(), sheet, header_row))
-            pending += len(files[-1].records)
-            if pending >= BATCH_ROWS or done == batch.num_rows:
-                described = batch.drop_columns("file_bytes").slice(done - len(files), len(files))
-                yield from _as_batches(described, files)
-                files, pending = [], 0
-
-
-def _as_batches(described: pa.RecordBatch, files: list[_Workbook]) -> Iterator[pa.RecordBatch]:
-    for field, values in zip(_FILE_SCHEMA, zip(*files)):
-        described = described.append_column(field, pa.array(values, field.type))
-    no_record = (None,) * len(_RECORD_SCHEMA)
-    rows = [
-        (at, *record) for at, file in enumerate(files) for record in file.records or [no_record]
-    ]
-    for start in range(0, len(rows), BATCH_ROWS):
-        sources, *columns = zip(*rows[start : start + BATCH_ROWS])
-        batch = described.take(list(sources))
-        for field, values in zip(_RECORD_SCHEMA, columns):
-            batch = batch.append_column(field, pa.array(values, field.type))
-        yield batch
-
-
-def _read_workbook(content: bytes, sheet: str | None, header_row: int) -> _Workbook:
-    """Damage anywhere in a file gives no record at all."""
-    header, records = None, []
+    """The layout's columns of every row below the header that is not empty.
+
+    Damage anywhere in the sheet refuses the file before any record. Only the compressed archive
+    and its shared strings are held whole.
+    """
+    with open_file() as file:
+        content = file.read()
+    held, size = [], 0
     try:
-        with ZipFile(io.BytesIO(content)) as archive:
-            sheet_part, strings_part = _find_parts(archive, sheet)
-            if sheet_part is None:
-                return _Workbook("no_sheet", None, [])
-            for row_no, cells, number_cells in _sheet_rows(archive, sheet_part, strings_part):
-                if row_no == header_row:
-                    header = cells
-                elif row_no > header_row and cells:
-                    records.append((len(records) + 1, row_no, cells, number_cells))
-    except _DAMAGE:
-        return _Workbook("unreadable", None, [])
-    return _Workbook(None, header, records)
+        for batch in _batches(content, layout):
+            size += batch.nbytes
+            if size <= HELD_BYTES:
+                held.append(batch)
+    except _DAMAGE as damage:
+        raise Refused("unreadable") from damage
+    yield from held
+    if size > HELD_BYTES:
+        yield from islice(_batches(content, layout), len(held), None)
+
+
+def _batches(content: bytes, layout: Layout) -> Iterator[pa.RecordBatch]:
+    record_type = pa.struct(dict.fromkeys(layout.columns, pa.string()) | SHEET_FIELDS)
+    with ZipFile(io.BytesIO(content)) as archive:
+        sheet_part, strings_part = _find_parts(archive, layout.sheet)
+        if sheet_part is None:
+            raise Refused("no_sheet")
+        records = _records(_sheet_rows(archive, sheet_part, strings_part), layout)
+        while some := list(islice(records, BATCH_ROWS)):
+            yield pa.RecordBatch.from_struct_array(pa.array(some, record_type))
+
+
+def _records(rows: Iterator[tuple], layout: Layout) -> Iterator[tuple]:
+    header_row = layout.banner_rows + 1
+    rows = (row for row in rows if row[0] >= header_row and row[1])
+    row_no, cells, _ = first = next(rows, (header_row, {}, ()))
+    if row_no > header_row:
+        rows, cells = chain([first], rows), {}
+    places = layout.places([cells.get(at) for at in range(max(cells, default=-1) + 1)])
+    typed = {column: places[layout.columns.index(column)] for column in layout.typed_columns}
+    for row_no, cells, numbers in rows:
+        yield *map(cells.get, places), row_no, [name for name in typed if typed[name] in numbers]
 
 
 def _find_parts(archive: ZipFile, sheet: str | None) -> tuple[str | None, str | None]:
@@ -144,22 +117,24 @@ def _string(item: Element) -> str:
 
 
 def _column_index(letters: str) -> int:
+    if not re.fullmatch("[A-Z]{0,3}", letters):
+        raise ValueError(f"no sheet has a column {letters}")
     index = 0
-    for letter in letters[:3]:
+    for letter in letters:
         index = index * 26 + ord(letter) - ord("A") + 1
     return index - 1
 
 
 def _sheet_rows(
     archive: ZipFile, sheet_part: str, strings_part: str | None
-) -> Iterator[tuple[int, list[str | None], list[int]]]:
-    """Each row's number, its cells up to the last filled one, and where its numbers stand."""
+) -> Iterator[tuple[int, dict[int, str], list[int]]]:
+    """Each row's number, its filled cells by position, and where its numbers stand."""
     shared = list(map(_string, _children(archive, strings_part, "{*}sst"))) if strings_part else []
     row_no, indexes = 0, {}
     for row in _children(archive, sheet_part, "{*}worksheet/{*}sheetData"):
         row_no = int(row.get("r", row_no + 1))
         value_tag, inline_tag = (row.tag.removesuffix("row") + name for name in ("v", "is"))
-        cells, number_cells, index = [], [], -1
+        cells, number_cells, index = {}, [], -1
         for cell in row:
             letters, kind = cell.get("r", "").rstrip("0123456789"), cell.get("t", "n")
             if letters not in indexes:
@@ -174,8 +149,7 @@ def _sheet_rows(
             elif value and kind == "n":
                 number_cells.append(index)
             if value:
-                cells.extend([None] * (index - len(cells)))
-                cells.append(value)
+                cells[index] = value
         yield row_no, cells, number_cells
 
 

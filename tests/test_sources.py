@@ -2,13 +2,18 @@
 
 import json
 import random
+import tracemalloc
 from datetime import date, datetime
+from functools import partial
 
+import pyarrow as pa
 import pytest
 from pyspark.sql.types import StructType
 
-from reqsync.layouts import CSV, LATIN_1, XLSX, Layout
+from reqsync.layouts import CSV, LATIN_1, XLSX, Layout, Refused
 from reqsync.plans.fetch import check_exports, fetch_feed
+from reqsync.settings import FileNames
+from reqsync.sources import csv_rows, workbook_rows
 from reqsync.sources.document_store import scan_bands, scan_directory, scan_ledgers, scan_reviewed
 from reqsync.sources.folder_tree import list_files
 from reqsync.sources.scan import scan_files
@@ -36,6 +41,31 @@ def test_csv_cells_survive_whatever_they_hold(spark):
     assert_same_rows(records.select("record_no", "x", "y"), expected * len(files))
 
 
+@pytest.mark.parametrize("block_characters", [1, 7, 100, 10_000])
+def test_csv_reads_alike_wherever_its_blocks_end(monkeypatch, block_characters):
+    monkeypatch.setattr(csv_rows, "BLOCK_CHARACTERS", block_characters)
+    rng = random.Random(block_characters)
+    pieces = ["a", " ", ",", '"', "\n", "\r", "\r\n", "é", "﻿", "NULL", "007"]
+    rows = [["".join(rng.choices(pieces, k=rng.randint(0, 6))) for _ in "xy"] for _ in range(300)]
+    content, layout = docs.csv_bytes([["X", "Y"], *rows]), Layout((CSV,), HEADERS)
+    batches = csv_rows.csv_rows(partial(pa.BufferReader, content), layout)
+    assert [list(row.values()) for batch in batches for row in batch.to_pylist()] == rows
+    for damage in (b'"cut,\nshort', b"\xff"):
+        with pytest.raises(Refused, match="unreadable"):
+            next(csv_rows.csv_rows(partial(pa.BufferReader, content + damage), layout))
+
+
+def test_a_large_csv_file_is_never_held_whole(tmp_path):
+    path = tmp_path / "ledger.csv"
+    path.write_bytes(b"X,Y\n" + b'"Clerk, Nights - 100000001",100000001\n' * 1_500_000)
+    tracemalloc.start()
+    sizes = list(map(len, csv_rows.csv_rows(partial(open, path, "rb"), Layout((CSV,), HEADERS))))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert sum(sizes) == 1_500_000 and max(sizes) < 50_000
+    assert peak < path.stat().st_size / 5
+
+
 def test_csv_columns_bind_by_header_under_any_banner(spark):
     contents = [
         b'"A, b"\n\nY,Z,X\n2,z,1\n\n,,\n5" pipe', b"\nX,Y\nX,Y\n3,4,surplus\n", b"a\nb\nX,Y\n"
@@ -75,6 +105,20 @@ def test_a_sheet_longer_than_one_batch(spark):
     assert values(scan.records, "x") == list(range(25_000))
 
 
+def test_a_sheet_too_long_to_hold_is_read_whole_or_not_at_all(monkeypatch):
+    monkeypatch.setattr(workbook_rows, "BATCH_ROWS", 10)
+    monkeypatch.setattr(workbook_rows, "HELD_BYTES", 1000)
+    rows = docs.sheet_xml([["X"], *([n] for n in range(500))])
+
+    def read(sheet: str):
+        open_file = partial(pa.BufferReader, docs.package({"Sheet1": sheet}))
+        return workbook_rows.workbook_rows(open_file, Layout((XLSX,), HEADERS))
+
+    assert [int(x) for batch in read(rows) for x in batch["x"].to_pylist()] == list(range(500))
+    with pytest.raises(Refused, match="unreadable"):
+        next(read(rows + '<row r="502"><c r="AAAA502"><v>1</v></c></row>'))
+
+
 def test_every_export_gets_a_verdict(spark):
     sound_a, sound_b = docs.export_bytes("a", {}, {}), docs.export_bytes("b", {})
     cases = [
@@ -191,6 +235,24 @@ def test_fetching_a_folder_tree_reports_gaps_and_replaces_the_staging(spark, tmp
     assert again.reconcilable.isEmpty()
 
 
+def test_a_role_may_go_by_several_file_names(spark, output):
+    files = file_table(
+        spark,
+        File("inbox/a/1", "Requisitions.csv", docs.export_bytes("a", {"job_req_id": "1"}), EARLIER),
+        File("inbox/a/1", "Openings.csv", docs.export_bytes("a", {"job_req_id": "2"}), LATER),
+        File("inbox/a/1", "Loaded Jobs.csv", docs.ledger_bytes("9")),
+    )
+    names = FileNames(("Requisit", "Openings"), ("report1", "Loaded Jobs"))
+    assert values(fetch_feed(files, "a", output, names).reconcilable, "job_req_id") == ["2"]
+
+
+def test_a_file_that_changes_after_it_was_listed_is_not_read_as_the_listed_one(spark, tmp_path):
+    ledger = File("f", "report1.csv", docs.ledger_bytes("1"), EARLIER)
+    listed = list_files(spark, docs.drop_into(tmp_path, ledger), depth=0)
+    docs.drop_into(tmp_path, ledger._replace(file_bytes=docs.ledger_bytes("2"), modified_at=LATER))
+    assert values(scan_ledgers(listed).files, "verdict") == ["changed"]
+
+
 def test_plain_csv_files_in_another_encoding(spark, tmp_path):
     (tmp_path / "ledger.csv").write_bytes(docs.ledger_bytes("007"))
     schema = StructType.fromDDL("`Job Name` string, `Client Req Number` string")
