@@ -82,10 +82,13 @@ def filter_days(rows: DataFrame, column: str, days: Iterable[date] | None) -> Da
     return rows if days is None else rows.where(F.col(column).isin(list(days)))
 
 
+def count_by_day(rows: DataFrame, column: ColumnLike) -> dict[date, int]:
+    """The rows of each date in `column`. The calendar bounds the result, whatever the row count."""
+    return dict(without_nulls(map_columns(rows, day=column)).groupBy("day").count().collect())
+
+
 def list_days(rows: DataFrame, column: ColumnLike) -> list[date]:
-    """The distinct dates in `column`. The calendar bounds their number, whatever the row count."""
-    days = without_nulls(map_columns(rows, day=column)).distinct()
-    return sorted(row.day for row in days.collect())
+    return sorted(count_by_day(rows, column))
 
 
 def append_by_name(tables: Iterable[DataFrame]) -> DataFrame:

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reqsync.layouts import DELIVERY_COLUMNS
-from reqsync.operators.joins import keep_keys
 from reqsync.operators.reconcile import with_req_number
 from reqsync.operators.shape import map_columns
 from reqsync.sinks.tables import KeyedTable, replace_table
@@ -41,7 +40,7 @@ class RequisitionState:
             first_export="export_date", last_export="export_date",
         )
         merged = (
-            arrived.unionByName(keep_keys(self.read(), arrived, "req_number"))
+            arrived.unionByName(self._table.read(among=arrived))
             .groupBy("req_number")
             .agg(
                 F.min("first_export").alias("first_export"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reqsync.functions.text import ColumnLike
 from reqsync.operators.contacts import CREATED, match_contacts
-from reqsync.sinks.tables import append_rows, read_stored
+from reqsync.sinks.tables import append_rows, read_appended
 from reqsync.workspace import materialize
 
 CONTACT_COLUMNS = ("contact_id", "full_name", "first_name", "last_name")
@@ -22,7 +22,7 @@ class ContactBook:
 
     def created(self) -> DataFrame:
         schema = self.snapshot.select(*CONTACT_COLUMNS).schema
-        return read_stored(self.snapshot.sparkSession, self.path, schema)
+        return read_appended(self.snapshot.sparkSession, self.path, schema)
 
     def read(self) -> DataFrame:
         return self.snapshot.select(*CONTACT_COLUMNS).union(self.created())

@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from reqsync.functions.dates import date_stamp, stamped_date
 from reqsync.functions.numbers import plain_digits
 from reqsync.functions.text import empty_to_null
-from reqsync.layouts import REVIEW_FILE_ROWS, display_header
+from reqsync.layouts import SHEET_ROWS, display_header
 from reqsync.sinks.tables import replace_partitions
 from reqsync.sources.folder_tree import list_files
 from reqsync.sources.tables import empty_table, scan_csv
@@ -34,15 +34,15 @@ def write_csv(
 ) -> None:
     """Write `columns` under their display headers, replacing the files of the same days.
 
-    `rows` have a `feed` and a `run_date`. Of the feeds and days in `runs`, one without rows writes
-    nothing, but empties the files of an earlier attempt.
+    `rows` have a `feed` and a `run_date`. Of the feeds and days in `runs`, one without rows is
+    left without a file, even if an earlier attempt wrote some.
     """
     folders = ["feed", date_stamp("run_date").alias("stamp")]
     types = dict(rows.dtypes)
     cells = [plain_digits(name) if types[name] == "double" else name for name in columns]
     shown = rows.select(*folders, *cells).toDF(*_FOLDERS, *map(display_header, columns))
     covered = [(feed, f"{day:%Y%m%d}") for feed, day in runs]
-    options = _LOSSLESS | {"maxRecordsPerFile": REVIEW_FILE_ROWS}
+    options = _LOSSLESS | {"maxRecordsPerFile": SHEET_ROWS}
     replace_partitions(shown, root, _FOLDERS, covered, "csv", **options)
 
 
@@ -58,7 +58,7 @@ def read_csv(spark: SparkSession, root: str, columns: Sequence[str]) -> DataFram
 
 def list_csv_files(spark: SparkSession, root: str, feed: str) -> DataFrame:
     """One feed's files, with their `run_date`."""
-    files = list_files(spark, f"{root}/feed={feed}", depth=0)
+    files = list_files(spark, f"{root}/feed={feed}", depth=0, missing_ok=True)
     return files.where(F.col("file_name").endswith(".csv")).withColumn(
         "run_date", stamped_date("folder")
     )

@@ -1,33 +1,52 @@
 """Hand JSON payloads to an outside system, such as a CRM's bulk interface."""
 
-import hashlib
 import json
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
+from itertools import groupby
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reqsync.functions.text import ColumnLike
+from reqsync.operators.tuning import spread
+from reqsync.sinks.loader import collapse_copies
 from reqsync.sinks.tables import replace_table
-from reqsync.task_files import create_file, ship_with_tasks
+from reqsync.sources.tables import empty_table
+from reqsync.task_files import create_file, open_file_system, ship_with_tasks
+from reqsync.workspace import exists
 
 # Takes `(key, payload)` pairs. Returns for each None if it was accepted, or else the reason.
 PayloadWriter = Callable[[Sequence[tuple[str, str]]], Sequence[str | None]]
 
+# Keys that agree in this many leading hex digits reach the writer from one task, in order.
+LANE_DIGITS = 2
+
+
+def delivery_key(*parts: ColumnLike) -> Column:
+    """A key in hex that depends on `parts` alone, and so is the same on every attempt."""
+    return F.sha2(F.to_json(F.struct(*parts)), 256).alias("delivery_key")
+
 
 def deliver(rows: DataFrame, writer: PayloadWriter, output: str) -> DataFrame:
     """Pass every row's `payload` to `writer` on the executors, and return the stored receipts.
 
     A refusal is recorded in `refusal` and affects no other row. An exception fails the task, which
-    Spark then retries, so a payload may arrive again. Its `delivery_key` depends only on its
-    content, which lets the receiver ignore the repeat.
+    Spark then retries, so a payload may arrive again under the same `delivery_key`. Rows that
+    bring no key get one from all their columns and their number among equal rows, so a receiver
+    can tell a repeated row from a retry.
     """
-    keyed = rows.withColumn("delivery_key", F.sha2("payload", 256))
-    schema = StructType(list(keyed.schema)).add("refusal", "string")
-    answered = keyed.mapInArrow(partial(_hand_over, writer), schema)
+    if "delivery_key" not in rows.columns:
+        copy_no = F.explode(F.sequence(F.lit(1), "copies"))
+        numbered = collapse_copies(rows, rows.columns).withColumn("copy_no", copy_no)
+        rows = numbered.select(*rows.columns, delivery_key(*rows.columns, "copy_no"))
+    lanes = spread(rows, F.left("delivery_key", F.lit(LANE_DIGITS)))
+    answered = lanes.sortWithinPartitions("delivery_key").mapInArrow(
+        partial(_hand_over, writer), StructType(list(rows.schema)).add("refusal", "string")
+    )
     receipts = answered.withColumn("delivered", F.isnull("refusal"))
     return replace_table(receipts, f"{output}/receipts")
 
@@ -43,30 +62,56 @@ def _hand_over(
 
 @dataclass(frozen=True)
 class FolderWriter:
-    """Stores payloads as JSON lines in `folder`, refusing those with a null `required` member.
+    """Stores payloads as JSON lines in `folder`, once per key however often they come.
 
-    A file is named after its content, so a retry rewrites it rather than adding another.
+    It refuses a record with a null `required` member or a text over its `max_lengths`. A file
+    holds the keys that start with its name; raise `name_digits` to keep the files of a large
+    delivery small.
     """
 
     folder: str
     required: Sequence[str] = ()
+    max_lengths: Mapping[str, int] = field(default_factory=dict)
+    name_digits: int = LANE_DIGITS
+
+    def __post_init__(self) -> None:
+        if self.name_digits < LANE_DIGITS:
+            raise ValueError(f"with under {LANE_DIGITS} name_digits, tasks would share files")
 
     def __call__(self, payloads: Sequence[tuple[str, str]]) -> list[str | None]:
         refusals = [self._refusal(json.loads(payload)) for _, payload in payloads]
-        content = "".join(
-            f'{{"key":"{key}","record":{payload}}}\n'
-            for (key, payload), refusal in zip(payloads, refusals)
-            if refusal is None
-        ).encode()
-        if content:
-            name = hashlib.sha256(content).hexdigest()
-            with create_file(f"{self.folder}/{name}.jsonl") as stream:
-                stream.write(content)
+        accepted = sorted(pair for pair, refusal in zip(payloads, refusals) if refusal is None)
+        for name, pairs in groupby(accepted, lambda pair: pair[0][: self.name_digits]):
+            self._merge(f"{self.folder}/{name}.jsonl", pairs)
         return refusals
 
     def _refusal(self, record: dict) -> str | None:
-        missing = [member for member in self.required if record.get(member) is None]
-        return f"missing {', '.join(missing)}" if missing else None
+        faults = [f"missing {member}" for member in self.required if record.get(member) is None]
+        faults += [
+            f"{member} has over {limit} characters"
+            for member, limit in self.max_lengths.items()
+            if len(record.get(member) or "") > limit
+        ]
+        return ", ".join(faults) or None
+
+    @staticmethod
+    def _merge(path: str, payloads: Iterable[tuple[str, str]]) -> None:
+        file_system, location = open_file_system(path)
+        lines = {}
+        if file_system.get_file_info(location).is_file:
+            with file_system.open_input_file(location) as file:
+                lines = {json.loads(line)["key"]: line for line in file.read().splitlines()}
+        for key, payload in payloads:
+            lines[key] = f'{{"key":"{key}","record":{payload}}}'.encode()
+        with create_file(path) as file:
+            file.write(b"\n".join([*lines.values(), b""]))
+
+
+def read_delivered(spark: SparkSession, folder: str, members: str) -> DataFrame:
+    """The `delivery_key` and the `members`, given in DDL, of what a `FolderWriter` has stored."""
+    schema = StructType().add("key", "string").add("record", StructType.fromDDL(members))
+    lines = spark.read.json(folder, schema) if exists(spark, folder) else empty_table(spark, schema)
+    return lines.select(F.col("key").alias("delivery_key"), "record.*")
 
 
 ship_with_tasks(__name__)

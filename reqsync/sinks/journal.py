@@ -1,4 +1,4 @@
-"""Which steps of which days are finished, so that a restarted job can go on from there."""
+"""Which steps of which runs are finished, so that a restarted job can go on from there."""
 
 from dataclasses import dataclass
 from datetime import date
@@ -10,17 +10,16 @@ from reqsync.workspace import exists, list_names, touch
 
 @dataclass(frozen=True)
 class Journal:
-    """One empty file per finished step and day."""
+    """One empty file per finished step and run. A run is a day, or any name that sorts by time."""
 
     spark: SparkSession
     folder: str
 
-    def mark(self, step: str, day: date) -> None:
-        touch(self.spark, f"{self.folder}/{step}/{day}")
+    def mark(self, step: str, run: date | str) -> None:
+        touch(self.spark, f"{self.folder}/{step}/{run}")
 
-    def is_done(self, step: str, day: date) -> bool:
-        return exists(self.spark, f"{self.folder}/{step}/{day}")
+    def is_done(self, step: str, run: date | str) -> bool:
+        return exists(self.spark, f"{self.folder}/{step}/{run}")
 
-    def last_day(self, step: str) -> date | None:
-        days = list_names(self.spark, f"{self.folder}/{step}")
-        return max(map(date.fromisoformat, days), default=None)
+    def last_run(self, step: str) -> str | None:
+        return max(list_names(self.spark, f"{self.folder}/{step}"), default=None)

@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reqsync.functions.classify import first_label
-from reqsync.operators.joins import flag_keys, new_records
-from reqsync.sinks.tables import append_rows, read_stored
+from reqsync.operators.joins import flag_keys, new_records, shared_keys
+from reqsync.sinks.tables import append_rows, read_appended
 
 LOADED = "loaded"
 KNOWN = "known"
 COPY = "copy"
+NO_KEY = "no_key"
 SKIPPED = (KNOWN, COPY)
 
 
@@ -32,7 +33,7 @@ def decide(lines: DataFrame, key: str, checks: Mapping[str, Column]) -> DataFram
     In order: `no_key`, `known`, `conflict`, the name of a check that holds, and else `loaded`.
     """
     outcomes = {
-        "no_key": F.col(key).isNull(),
+        NO_KEY: F.col(key).isNull(),
         KNOWN: F.col("in_ledger"),
         "conflict": F.col("is_conflict"),
         **checks,
@@ -65,5 +66,5 @@ def outcome_counts(decided: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def load_records(records: DataFrame, target: str, key: Sequence[str]) -> None:
     """Append the `records`, one per key, that `target` lacks. Safe to repeat after a stop."""
-    present = read_stored(records.sparkSession, target, records.schema)
+    present = shared_keys(read_appended(records.sparkSession, target, records.schema), records, key)
     append_rows(new_records(records, present, key).select(*records.columns), target)

@@ -1,6 +1,5 @@
 """Parquet tables in folders. Each table has one writer at a time."""
 
-import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 from pyspark.sql.types import StructType
 
+from reqsync.operators.joins import distinct_keys
 from reqsync.operators.shape import filter_days
 from reqsync.sources.tables import empty_table
 from reqsync.workspace import exists, list_names
@@ -49,13 +49,55 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
     return read_stored(rows.sparkSession, path, rows.schema)
 
 
+def write_partition(rows: DataFrame, path: str, column: str, value: int | str) -> None:
+    """Store `rows` in the folder `<column>=<value>` of a table. No rows make no folder.
+
+    The files are staged apart and then moved into place, so a killed write leaves nothing behind
+    that a later one would commit.
+    """
+    writer = rows.withColumn(column, F.lit(value)).write.partitionBy(column)
+    writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
+
+
 def append_rows(rows: DataFrame, path: str) -> None:
-    """Add `rows` to a table, in a folder of their own.
+    """Add `rows` to an append-only table, as its next numbered write."""
+    latest = max(_live_writes(rows.sparkSession, path), default=0)
+    write_partition(rows, path, "write_no", latest + 1)
+
+
+def read_appended(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """An append-only table as it is now; empty if nothing was written yet."""
+    folders = _live_writes(spark, path).values()
+    return spark.read.schema(schema).parquet(*folders) if folders else empty_table(spark, schema)
+
 
-    Appending to a shared folder would also commit the files that a killed write left pending
-    there, and so repeat the rows that a restart writes again.
+def compact_appended(spark: SparkSession, path: str) -> int:
+    """Copy an append-only table into few files, and return the last `write_no` that they cover.
+
+    `read_appended` opens the copy instead of those writes, which may then be archived. Other
+    programs pass over the copy's hidden folder and go on reading the writes.
     """
-    rows.write.parquet(f"{path}/write_id=w{uuid.uuid4().hex}")
+    live = _live_writes(spark, path)
+    if not live:
+        raise FileNotFoundError(f"{path} is not an append-only table")
+    copy = f"{path}/_compacted/write_no={max(live)}"
+    if copy not in live.values():
+        replace_table(spark.read.parquet(*live.values()).hint("rebalance"), copy)
+    return max(live)
+
+
+def _numbered_folders(spark: SparkSession, path: str, column: str) -> dict[int, str]:
+    """The folders `<column>=<number>` of a table, the latest first."""
+    numbers = (int(name.partition("=")[2]) for name in list_names(spark, path, f"{column}=*"))
+    return {number: f"{path}/{column}={number}" for number in sorted(numbers, reverse=True)}
+
+
+def _live_writes(spark: SparkSession, path: str) -> dict[int, str]:
+    writes = _numbered_folders(spark, path, "write_no")
+    for covered, copy in _numbered_folders(spark, f"{path}/_compacted", "write_no").items():
+        if is_complete(spark, copy):
+            return {covered: copy} | {n: folder for n, folder in writes.items() if n > covered}
+    return writes
 
 
 def replace_partitions(
@@ -69,16 +111,20 @@ def replace_partitions(
     """Replace the partitions that `rows` has, and leave the others.
 
     `covered` lists the partitions that this run is responsible for. One that held rows before and
-    gets none now is emptied, so no stale batch stays behind.
+    gets none now is left without a data file, so no stale batch stays behind.
     """
-    spark = rows.sparkSession
-    folders = {values: "/".join([path, *map("{}={}".format, by, values)]) for values in covered}
-    earlier = {values for values, folder in folders.items() if exists(spark, folder)}
+
+    def data_files(folder: str) -> list[str]:
+        return list_names(rows.sparkSession, folder, "part-*")
+
+    folders = ("/".join([path, *map("{}={}".format, by, values)]) for values in covered)
+    earlier = {folder: names for folder in folders if (names := data_files(folder))}
     writer = partitioned_writer(rows, by).option("partitionOverwriteMode", "dynamic")
     writer.save(path, file_format, "overwrite", **options)
-    if earlier:
-        for values in earlier - set(map(tuple, rows.select(*by).distinct().collect())):
-            rows.drop(*by).limit(0).write.save(folders[values], file_format, "overwrite", **options)
+    for folder, names in earlier.items():
+        # Every write gives its files new names, and a partitioned write of no rows makes none.
+        if data_files(folder) == names:
+            rows.limit(0).write.partitionBy(*by).save(folder, file_format, "overwrite", **options)
 
 
 def replace_days(rows: DataFrame, path: str, days: Sequence[date]) -> DataFrame:
@@ -117,21 +163,23 @@ class KeyedTable:
         replace_table(rows, self._folder(version))
         return True
 
-    def read(self) -> DataFrame:
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those whose key is in `among`, which are picked at the scan."""
         live = self._live_versions()
         if not live:
             return empty_table(self.spark, self.schema)
         history = self._history(live)
-        return self._newest(history) if len(live) > 1 else history.drop("version")
+        if among is not None:
+            history = history.join(distinct_keys(among, self.keys), list(self.keys), "left_semi")
+        return self._newest(history) if len(live) > 1 else history.select(*self.schema.names)
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/version={version}"
 
     def _live_versions(self) -> list[int]:
-        names = list_names(self.spark, self.path, "version=*")
         live = []
-        for version in sorted((int(name.partition("=")[2]) for name in names), reverse=True):
-            if is_complete(self.spark, self._folder(version)):
+        for version, folder in _numbered_folders(self.spark, self.path, "version").items():
+            if is_complete(self.spark, folder):
                 live.append(version)
                 if version % self.full_every == 0:
                     break

@@ -8,13 +8,22 @@ from pyspark.sql import functions as F
 
 from reqsync.layouts import REVIEW_FILE
 from reqsync.sinks.csv_files import list_csv_files, read_csv, write_csv
-from reqsync.sinks.delivery import FolderWriter, deliver
+from reqsync.sinks.delivery import FolderWriter, deliver, read_delivered
 from reqsync.sinks.review_store import ReviewStore
-from reqsync.sinks.tables import KeyedTable, replace_days, replace_table
+from reqsync.sinks.tables import (
+    KeyedTable,
+    append_rows,
+    compact_appended,
+    read_appended,
+    replace_days,
+    replace_table,
+)
 from reqsync.sinks.workbooks import list_workbooks, write_workbooks
+from reqsync.sources.document_store import scan_reviewed
+from reqsync.sources.folder_tree import list_files
 from reqsync.sources.scan import scan_files
 from tests import documents as docs
-from tests.support import assert_same_rows, values
+from tests.support import assert_same_rows, configured, values
 from tests.tables import MONDAY, TUESDAY, WEDNESDAY, column, reviewed, table
 
 CELLS = ("job_name", "coach")
@@ -51,6 +60,9 @@ def test_writing_csv_again_replaces_only_its_own_days(spark, output):
     write_csv(reviewed(spark, {"job_name": "new"}), output, CELLS, runs)
     stored = read_csv(spark, output, CELLS).select("stamp", "job_name")
     assert_same_rows(stored, [("20241104", "new"), ("20241106", "old")])
+    assert [path.parent.name for path in sorted(Path(output).rglob("*.csv"))] == [
+        "stamp=20241104", "stamp=20241106"
+    ]
     assert not Path(output, "feed=c").exists()
 
 
@@ -74,6 +86,14 @@ def test_workbook_cells_have_their_types(spark, output):
     assert [isinstance(cell, docs.Number) for cell in sheet[2]] == [False, True, True]
 
 
+def test_a_day_that_one_sheet_can_hold_is_one_workbook(spark, output):
+    rows = spark.range(100_001).select(F.lit(MONDAY).alias("run_date"), F.col("id").alias("coach"))
+    manifest = write_workbooks(rows, output, "Batch", ["coach"])
+    assert_same_rows(manifest, [("Batch - 11.4.24.xlsx", 100_001, MONDAY)])
+    records = scan_reviewed(list_files(spark, output)).records
+    assert records.select("coach").distinct().count() == 100_001
+
+
 def test_a_long_day_continues_and_leaves_nothing_stale_when_it_shrinks(spark, output):
     days = [MONDAY] * 5 + [TUESDAY, WEDNESDAY]
     first = reviewed(spark, *({"run_date": day} for day in days)).repartition(3)
@@ -81,10 +101,12 @@ def test_a_long_day_continues_and_leaves_nothing_stale_when_it_shrinks(spark, ou
     assert_same_rows(
         manifest.where(F.col("run_date") == MONDAY).drop("run_date"),
         [
-            ("Batch - 11.4.24.xlsx", 2), ("Batch - 11.4.24 part 2.xlsx", 2),
-            ("Batch - 11.4.24 part 3.xlsx", 1),
+            ("Batch - 11.4.24.xlsx", 2), ("part 2/Batch - 11.4.24.xlsx", 2),
+            ("part 3/Batch - 11.4.24.xlsx", 1),
         ],
     )
+    assert values(scan_reviewed(list_files(spark, output)).records, "run_date") == days
+    assert scan_files(list_workbooks(spark, output, "Batch"), REVIEW_FILE).records.count() == 7
     write_workbooks(reviewed(spark, {"job_name": "new"}), output, "Batch", CELLS, [TUESDAY], 2)
     records = scan_files(list_workbooks(spark, output, "Batch"), REVIEW_FILE).records_or_fail
     assert_same_rows(
@@ -143,6 +165,29 @@ def test_a_keyed_table_ignores_repeated_and_unfinished_versions(spark, output):
     assert all("version=3" in path for path in keyed.read().inputFiles())
 
 
+def test_appending_nothing_adds_no_folder_and_compacting_changes_no_row(spark, output):
+    schema = spark.range(0).schema
+    for start, stop in ((0, 2), (2, 2), (2, 4), (4, 6)):
+        append_rows(spark.range(start, stop), output)
+    assert len(list(Path(output).glob("write_no=*"))) == 3
+    assert compact_appended(spark, output) == compact_appended(spark, output) == 3
+    append_rows(spark.range(6, 7), output)
+    assert len(read_appended(spark, output, schema).inputFiles()) == 2
+    for stored in (read_appended(spark, output, schema), spark.read.parquet(output)):
+        assert values(stored, "id") == list(range(7))
+
+
+def test_repeated_rows_are_each_stored_once_however_a_retry_is_divided(spark, tmp_path, output):
+    rows = column(spark, "payload string", ['{"n":0}'] * 4 + [f'{{"n":{n}}}' for n in range(300)])
+    writer = FolderWriter(f"file:{tmp_path}/sent")
+    deliver(rows.limit(200).repartition(4), writer, output)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        receipts = deliver(rows.repartition(3), writer, output)
+    stored = read_delivered(spark, writer.folder, "n int")
+    assert values(stored, "n") == [0] * 4 + list(range(300))
+    assert values(stored, "delivery_key") == values(receipts.distinct(), "delivery_key")
+
+
 def test_a_refused_payload_affects_no_other_and_a_retry_adds_nothing(spark, tmp_path, output):
     rows = column(spark, "payload string", ['{"name":"Éva"}', '{"name":null}', '{"name":"Bo"}'])
     writer = FolderWriter(f"file:{tmp_path}/sent", required=["name"])
