@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reqsync.operators.shape import without_nulls
+from reqsync.workspace import materialize
 
 Keys = str | Sequence[str]
 
@@ -68,6 +69,15 @@ def shared_keys(history: DataFrame, batch: DataFrame, on: Keys) -> DataFrame:
     return distinct_keys(history, on).join(distinct_keys(batch, on), key_list(on), "left_semi")
 
 
+def unseen_records(rows: DataFrame, history: DataFrame, on: Keys) -> DataFrame:
+    """`new_records` against a long `history`, which is first cut down to the keys of `rows`.
+
+    Storing those keys tells Spark how few they are, even if `rows` are one day of a large table.
+    """
+    keys = materialize(distinct_keys(rows, on))
+    return lookup(rows, shared_keys(history, keys, on), on, "left_anti")
+
+
 def key_difference(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
     """`new_records` for a `left` with one row per key, whose partitioning the join can reuse."""
     return left.join(distinct_keys(right, on), key_list(on), "left_anti")

@@ -14,7 +14,7 @@ from reqsync.functions.numbers import range_midpoint
 from reqsync.functions.text import WORD_CHARACTERS, has_two_runs, parse_location
 from reqsync.functions.titles import job_label
 from reqsync.layouts import BATCH_A_COLUMNS, CSV, EXPORTS
-from reqsync.operators.joins import new_records
+from reqsync.operators.joins import unseen_records
 from reqsync.operators.quality import check_range
 from reqsync.operators.reconcile import LEDGER_KEY, ledger_keys, split_numeric_keys, with_req_number
 from reqsync.operators.shape import (
@@ -40,7 +40,7 @@ def open_rows(feed: DataFrame) -> DataFrame:
 def unloaded_rows(feed: DataFrame, known: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The open requisitions with a `req_number` that `known` lacks."""
     keyed = open_rows(feed).where(F.isnotnull("req_number"))
-    return new_records(keyed, known, [*within, "req_number"])
+    return unseen_records(keyed, known, [*within, "req_number"])
 
 
 def faults() -> Column:
@@ -56,7 +56,7 @@ def faults() -> Column:
 
 def draft_feed_a(feed: DataFrame, ledger: DataFrame, settings: FeedASettings) -> Draft:
     """The cleaned open requisitions that the ledger lacks. Repeated rows stay."""
-    unloaded = new_records(open_rows(feed), ledger_keys(ledger, "a"), "req_number")
+    unloaded = unseen_records(open_rows(feed), ledger_keys(ledger, "a"), "req_number")
     judged = materialize(unloaded.withColumn("reason", faults()))
     is_sound = F.col("reason") == ""
     location = parse_location("job_location")
@@ -98,10 +98,10 @@ def prepare_feed_a(
     run_dates: Sequence[date] | None = None,
 ) -> Published:
     """Publish the batch of each export date in `run_dates`, or of all, as dated CSV."""
-    draft = draft_feed_a(filter_days(feed, "export_date", run_dates), ledger, settings)
+    feed = filter_days(feed, "export_date", run_dates)
     published, _ = run_together(
         feed.sparkSession,
-        lambda: publish(draft, output, run_dates),
+        lambda: publish(draft_feed_a(feed, ledger, settings), output, run_dates),
         lambda: set_aside_keys(ledger, f"{output}/ledger"),
     )
     return published

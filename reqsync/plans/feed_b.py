@@ -20,7 +20,7 @@ from reqsync.functions.titles import base_title, job_label, shorten_title
 from reqsync.layouts import BATCH_B_COLUMNS, FEED_B_COLUMNS, RETIRED_BATCH_B_COLUMNS
 from reqsync.operators.compare import compare_versions
 from reqsync.operators.enrich import apply_sites, lookup_band, lookup_mapping, price_by_grade
-from reqsync.operators.joins import flag_keys, new_records
+from reqsync.operators.joins import flag_keys, unseen_records
 from reqsync.operators.quality import stage_counts
 from reqsync.operators.reconcile import ledger_keys, with_req_number
 from reqsync.operators.resolve import filter_roster, resolve_employee, resolve_owner
@@ -58,7 +58,7 @@ def _unloaded(
     keyed = with_req_number(recent, "b").where(F.isnotnull("req_number"))
     manager = join_fields(["hiring_manager_first_name", "hiring_manager_last_name"], " ")
     cells = map_columns(
-        new_records(keyed, ledger_keys(ledger, "b"), "req_number"),
+        unseen_records(keyed, ledger_keys(ledger, "b"), "req_number"),
         "recruiter", "business_unit", "position_number", "department_name", "creation_date",
         "salary_grade", "requisition_type",
         run_date="export_date",
