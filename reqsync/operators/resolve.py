@@ -120,6 +120,8 @@ def resolve_user(rows: DataFrame, users: DataFrame, token: NameToken, **names: s
     matches = match_users(
         distinct_keys(mentioned, "person_name"), users, "person_name", token("person_name")
     )
+    if len(names) > 1:
+        matches = materialize(matches.select("person_name", "user_id"))
     for id_column, name in names.items():
         ids = map_columns(matches, **{name: "person_name", id_column: "user_id"})
         rows = lookup(rows, ids, name)

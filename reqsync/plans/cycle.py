@@ -1,7 +1,8 @@
 """Feed A's prepare, publish and load, run over successive days."""
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,23 +10,35 @@ from pyspark.sql.types import StructType
 
 from reqsync.functions.classify import first_label
 from reqsync.functions.titles import job_label
-from reqsync.operators.joins import lookup
+from reqsync.operators.joins import keep_keys, lookup
 from reqsync.operators.reconcile import ledger_keys
 from reqsync.operators.resolve import SURNAME_TOKENS, resolve_user
-from reqsync.operators.shape import list_days, map_columns
+from reqsync.operators.shape import filter_days, list_days, map_columns
 from reqsync.plans.feed_a import open_rows, unloaded_rows
 from reqsync.sinks.journal import Journal
 from reqsync.sinks.loader import load_records
-from reqsync.sinks.tables import read_stored, replace_days, replace_partitions
+from reqsync.sinks.tables import read_appended, read_stored, replace_partitions, write_partition
 from reqsync.workspace import materialize, run_together
 
 _BATCH_SCHEMA = "run_date date, req_number long, job_name string, record_owner string"
 _JOB_SCHEMA = "req_number long, load_date date, job_name string, owner_id long"
 
 
-def _within(column: str, after: date | None, through: date) -> Column:
-    is_later = F.lit(True) if after is None else F.col(column) > after
-    return is_later & (F.col(column) <= through)
+class _Progress(NamedTuple):
+    """Covers the rows of the exports up to `day` that had arrived by `received`."""
+
+    day: date = date.min
+    received: datetime = datetime.min
+
+    @property
+    def name(self) -> str:
+        return f"{self.day}_{self.received.isoformat(timespec='microseconds').replace(':', '')}"
+
+    def is_past(self, column: str) -> Column:
+        return F.col(column) <= F.lit(self.day.isoformat()).cast("date")
+
+    def has_arrived(self) -> Column:
+        return F.col("received_at") <= F.lit(self.received.isoformat()).cast("timestamp_ntz")
 
 
 @dataclass(frozen=True)
@@ -34,6 +47,9 @@ class DailyCycle:
 
     Whether a key can load on a day depends only on that day's rows. Catching up any number of
     days therefore takes one pass: each key is offered up to the first day on which it can load.
+
+    A row that arrives after its day was published is offered by the next run, still under its own
+    day. It goes into a supplement in `late/`, so the published batch stays as people left it.
     """
 
     ledger: DataFrame
@@ -41,7 +57,7 @@ class DailyCycle:
     output: str
 
     def run(self, feed: DataFrame, through: date | None = None) -> None:
-        """Publish and load the days after the last run, up to `through` or the feed's end."""
+        """Publish and load what has come since the last run, up to `through` or the feed's end."""
         self.publish(feed, through)
         self.load()
 
@@ -57,46 +73,56 @@ class DailyCycle:
         )
 
     def publish(self, feed: DataFrame, through: date | None = None) -> None:
-        """Publish the days that are due, after loading whatever an earlier run left."""
+        """Publish the rows that are due, after loading whatever an earlier run left."""
         self.load()
-        done = self._journal.last_day("published")
-        through = through or feed.agg(F.max("export_date")).first()[0]
-        if through is None or (done is not None and through <= done):
+        done = self._progress("published")
+        reached = self._reach(feed, through, done)
+        if reached == done:
             return
-        due = feed.where(_within("export_date", done, through))
-        offers = materialize(self.offers(due))
+        arrived = feed.where(reached.is_past("export_date") & reached.has_arrived())
+        due = arrived.where(~(done.is_past("export_date") & done.has_arrived()))
+        offers = self.offers(due)
+        if late_days := list_days(due.where(done.is_past("export_date")), "export_date"):
+            # A late row is judged together with the earlier rows of its day and key.
+            earlier = filter_days(arrived, "export_date", late_days).where(done.has_arrived())
+            companions = keep_keys(self.offers(earlier), offers, ["run_date", "req_number"])
+            offers = offers.unionByName(companions)
+        offers = materialize(offers)
         loads = self._first_loads(self._decide(offers)).select("req_number", "load_date")
         is_waiting = F.col("load_date").isNull() | (F.col("run_date") <= F.col("load_date"))
         batches = lookup(offers, loads, "req_number").where(is_waiting).select(*offers.columns)
         keyless = open_rows(due).where(F.col("req_number").isNull())
+        keyless = keyless.withColumnRenamed("export_date", "run_date")
         run_together(
             feed.sparkSession,
-            lambda: replace_partitions(batches, f"{self.output}/batches", ["run_date"]),
-            lambda: replace_partitions(keyless, f"{self.output}/keyless", ["export_date"]),
+            lambda: self._store(batches, "batches", done),
+            lambda: self._store(keyless, "keyless", done),
         )
-        self._journal.mark("published", through)
+        self._journal.mark("published", reached.name)
 
     def load(self) -> None:
-        """Load the published days that are not loaded yet, as their batches now stand."""
-        done, through = map(self._journal.last_day, ("loaded", "published"))
-        if done == through:
+        """Load what is published but not loaded yet, as the batches now stand."""
+        done, reached = map(self._progress, ("loaded", "published"))
+        if done == reached:
             return
-        published = self.batches().where(_within("run_date", done, through))
+        is_due = ~done.is_past("run_date") & reached.is_past("run_date")
+        on_time = self._read("batches").where(is_due)
+        published = on_time.union(self._read(f"late/batches/after={done.name}"))
         decided = materialize(self._decide(published))
-        rejects, days = decided.where(F.isnotnull("reason")), list_days(decided, "run_date")
         run_together(
             decided.sparkSession,
             lambda: load_records(self._first_loads(decided), f"{self.output}/jobs", ["req_number"]),
-            lambda: replace_days(rejects, f"{self.output}/rejects", days),
+            lambda: self._store(decided.where(F.isnotnull("reason")), "rejects", done),
         )
-        self._journal.mark("loaded", through)
+        self._journal.mark("loaded", reached.name)
 
     def batches(self) -> DataFrame:
-        return self._read("batches", _BATCH_SCHEMA)
+        return self._read("batches").union(self._read("late/batches"))
 
     def jobs(self) -> DataFrame:
         """The jobs that this cycle has added to its working copy of the ledger."""
-        return self._read("jobs", _JOB_SCHEMA)
+        schema = StructType.fromDDL(_JOB_SCHEMA)
+        return read_appended(self.ledger.sparkSession, f"{self.output}/jobs", schema)
 
     def history(self) -> DataFrame:
         """Every key ever offered, with the number of batches it was in and its job, if any."""
@@ -109,9 +135,29 @@ class DailyCycle:
     def _journal(self) -> Journal:
         return Journal(self.ledger.sparkSession, f"{self.output}/journal")
 
-    def _read(self, table: str, schema: str) -> DataFrame:
-        path = f"{self.output}/{table}"
-        return read_stored(self.ledger.sparkSession, path, StructType.fromDDL(schema))
+    def _progress(self, step: str) -> _Progress:
+        if (name := self._journal.last_run(step)) is None:
+            return _Progress()
+        day, received = name.split("_")
+        return _Progress(date.fromisoformat(day), datetime.fromisoformat(received))
+
+    @staticmethod
+    def _reach(feed: DataFrame, through: date | None, done: _Progress) -> _Progress:
+        if through is not None:
+            feed = feed.where(F.col("export_date") <= max(through, done.day))
+        day, received = feed.agg(F.max("export_date"), F.max("received_at")).first()
+        return done if day is None else _Progress(*map(max, done, (day, received)))
+
+    def _read(self, table: str) -> DataFrame:
+        schema = StructType.fromDDL(_BATCH_SCHEMA)
+        return read_stored(self.ledger.sparkSession, f"{self.output}/{table}", schema)
+
+    def _store(self, rows: DataFrame, table: str, done: _Progress) -> None:
+        """Write new days in their own folders, and days that were `done` as a supplement."""
+        is_late = done.is_past("run_date")
+        replace_partitions(rows.where(~is_late), f"{self.output}/{table}", ["run_date"])
+        if done != _Progress():
+            write_partition(rows.where(is_late), f"{self.output}/late/{table}", "after", done.name)
 
     def _decide(self, rows: DataFrame) -> DataFrame:
         """One row per day and key, with the `reason` why it cannot load that day, if any."""

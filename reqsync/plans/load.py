@@ -4,11 +4,12 @@ Loads only insert. A key that the CRM holds is skipped, a row that cannot be loa
 with a reason while the rest go on, and running a load again adds nothing.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import partial
 from threading import Lock
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from reqsync.functions.numbers import to_amount, to_whole
 from reqsync.functions.text import recode
 from reqsync.layouts import REVIEW_CELLS
 from reqsync.operators.contacts import link_contacts
-from reqsync.operators.joins import flag_keys, shared_keys
+from reqsync.operators.joins import flag_keys, lookup, shared_keys
 from reqsync.operators.reconcile import LEDGER_KEY, flag_known, ledger_keys
 from reqsync.operators.resolve import SURNAME_TOKENS, resolve_user
 from reqsync.operators.shape import (
@@ -28,17 +29,23 @@ from reqsync.operators.shape import (
     append_by_name,
     build_payload,
     fill_defaults,
+    filter_days,
     map_columns,
 )
+from reqsync.plans.fetch import fetch_reviewed
 from reqsync.settings import CrmAccount
 from reqsync.sinks import loader
 from reqsync.sinks.contact_book import ContactBook
-from reqsync.sinks.tables import is_complete, read_stored, replace_table
+from reqsync.sinks.delivery import PayloadWriter, deliver, delivery_key
+from reqsync.sinks.tables import is_complete, read_appended, replace_table
 from reqsync.workspace import materialize, run_together
 
 # The cell in which each feed's batches name the hiring manager.
 MANAGER_CELLS = {"a": "hiring_manager", "b": "hiring_manager", "c": "contact"}
 
+# Where a line was read from, if it comes from a file. Its reject names that too.
+_ORIGIN = ("folder", "file_name")
+
 _COMMON_FIELDS = (
     "req_number", "owner_id", "job_name", "department_number", "flsa", "contact_id",
     "account_manager_id", "agreement_id", "state_area", "regional_area", "account_id",
@@ -73,14 +80,6 @@ class Crm:
     def contact_book(self) -> ContactBook:
         return ContactBook(self.contacts, f"{self.root}/contacts")
 
-    def jobs_path(self, feed: str) -> str:
-        return f"{self.root}/jobs_{feed}"
-
-    def loaded_keys(self, feed: str) -> DataFrame:
-        """The `req_number` of the feed's jobs that were loaded after the ledger was taken."""
-        schema = ledger_keys(self.ledger, feed).schema
-        return read_stored(self.ledger.sparkSession, self.jobs_path(feed), schema)
-
 
 @dataclass(frozen=True)
 class Loaded:
@@ -91,9 +90,24 @@ class Loaded:
     counts: DataFrame
 
 
-def load_report_path(crm_root: str, feed: str, run_date: date | None) -> str:
-    """The folder with the `rejects` and `counts` of a load."""
-    return f"{crm_root}/loads/{feed}/{run_date or 'all'}"
+def jobs_path(crm_root: str, feed: str) -> str:
+    return f"{crm_root}/jobs_{feed}"
+
+
+def load_report_path(crm_root: str, feed: str, label: date | str | None) -> str:
+    """The folder with the `rejects`, the `counts` and any `receipts` of a load."""
+    return f"{crm_root}/loads/{feed}/{label or 'all'}"
+
+
+def loaded_keys(ledger: DataFrame, crm_root: str, feed: str) -> DataFrame:
+    """The `req_number` of the feed's jobs that were loaded after `ledger` was taken."""
+    schema = ledger_keys(ledger, feed).schema
+    return read_appended(ledger.sparkSession, jobs_path(crm_root, feed), schema)
+
+
+def job_key(feed: str) -> Column:
+    """The key under which a job is sent. It stays the same even if the job's line is edited."""
+    return delivery_key(F.lit(feed).alias("feed"), "req_number")
 
 
 def manager_name() -> Column:
@@ -135,63 +149,172 @@ def job_records(feed: str, lines: DataFrame, account: CrmAccount) -> DataFrame:
     return stamped.select(*RECORD_FIELDS[feed])
 
 
-def decide_load(feed: str, batches: DataFrame, known: DataFrame, users: DataFrame) -> DataFrame:
-    """Each distinct line of the feed's batches with its ids and `outcome`. Nothing is loaded."""
-    lines = loader.collapse_copies(batches.where(F.col("feed") == feed), REVIEW_CELLS)
+@dataclass(frozen=True)
+class Decisions:
+    """A feed's `lines`, distinct within each file, their distinct `variants`, and their `keys`.
+
+    Differing lines of one key are all rejected, so each key has one `outcome` and one owner. The
+    cells are therefore stored once, and all the deciding is done on the narrow table of keys.
+    """
+
+    lines: DataFrame
+    variants: DataFrame
+    keys: DataFrame
+
+    @property
+    def accepted(self) -> DataFrame:
+        ids = [column for column in ("owner_id", "coach_id") if column in self.keys.columns]
+        loadable = loader.accepted(self.keys).select("req_number", *ids)
+        return lookup(self.variants, loadable, "req_number", "inner")
+
+    @property
+    def rejected(self) -> DataFrame:
+        outcomes = self.keys.select("req_number", "outcome", "message")
+        judged = lookup(self.lines, outcomes, "req_number")
+        return loader.rejected(judged.fillna(loader.NO_KEY, "outcome"))
+
+    def with_refusals(self, receipts: DataFrame) -> Self:
+        answered = self.keys.join(receipts.select("req_number", "refusal"), "req_number", "left")
+        outcome = F.when(F.isnotnull("refusal"), "refused").otherwise(F.col("outcome"))
+        keys = answered.withColumns({"outcome": outcome, "message": F.col("refusal")})
+        return replace(self, keys=materialize(keys.drop("refusal")))
+
+
+def decide_load(feed: str, batches: DataFrame, known: DataFrame, users: DataFrame) -> Decisions:
+    """What becomes of each line of the feed's batches. Nothing is loaded."""
+    origin = [column for column in _ORIGIN if column in batches.columns]
+    lines = loader.collapse_copies(batches.where(F.col("feed") == feed), [*origin, *REVIEW_CELLS])
     lines = materialize(lines.withColumn("req_number", KEY_RULES[feed].of_feed(LEDGER_KEY)))
-    known = shared_keys(known, lines, "req_number")
-    lines = loader.flag_conflicts(lines, ["req_number"])
-    lines = flag_keys(lines, known, "req_number", "in_ledger")
+    copies = F.sum("copies").alias("copies")
+    variants = lines.groupBy("req_number", *REVIEW_CELLS).agg(copies) if origin else lines
     people = {"owner_id": "record_owner"} | ({"coach_id": "coach"} if feed == "b" else {})
-    lines = resolve_user(lines, users, SURNAME_TOKENS[feed], **people)
-    checks = {"no_name": F.isnull("job_name"), "no_owner": F.isnull("owner_id")}
-    return loader.decide(lines, "req_number", checks)
+    keys = variants.groupBy("req_number").agg(
+        copies,
+        (F.count("*") > 1).alias("is_conflict"),
+        (F.count("job_name") > 0).alias("has_name"),
+        *(F.min(cell).alias(cell) for cell in (*people.values(), MANAGER_CELLS[feed])),
+    )
+    known = shared_keys(known, lines, "req_number")
+    keys = materialize(flag_keys(keys, known, "req_number", "in_ledger"))
+    is_settled = F.col("in_ledger") | F.col("is_conflict")
+    resolved = resolve_user(keys.where(~is_settled), users, SURNAME_TOKENS[feed], **people)
+    keys = add_constants(append_by_name([resolved, keys.where(is_settled)]), {"message": None})
+    checks = {"no_name": ~F.col("has_name"), "no_owner": F.isnull("owner_id")}
+    return Decisions(lines, variants, materialize(loader.decide(keys, "req_number", checks)))
 
 
 def preflight(batches: DataFrame, ledger: DataFrame, users: DataFrame) -> DataFrame:
     """The lines of all feeds that a load would reject, while there is time to correct them."""
 
     def rejects(feed: str) -> DataFrame:
-        decided = decide_load(feed, batches, ledger_keys(ledger, feed), users)
-        lines = loader.rejected(decided).withColumn("feed", F.lit(feed))
-        return lines.select("feed", *REVIEW_CELLS, "copies", "reason")
+        lines = decide_load(feed, batches, ledger_keys(ledger, feed), users).rejected
+        return lines.select(F.lit(feed).alias("feed"), *REVIEW_CELLS, "copies", "reason")
 
     per_feed = run_together(batches.sparkSession, *(partial(rejects, feed) for feed in KEY_RULES))
     return append_by_name(per_feed)
 
 
+@dataclass(frozen=True)
+class PendingLoad:
+    """A load whose lines are decided and `contacts` created, but whose jobs are not recorded."""
+
+    feed: str
+    account: CrmAccount
+    decisions: Decisions
+    contacts: DataFrame
+    target: str
+    report: str
+
+    def send(self, writer: PayloadWriter) -> Self:
+        """Hand each job to `writer` as JSON, under its `job_key`. Refused jobs become rejects."""
+        # Only a talent-pool record of feed B has no overtime class.
+        omitted = {"flsa": F.isnull("flsa")} if self.feed == "b" else {}
+        payloads = self._records().select(
+            "req_number",
+            job_key(self.feed),
+            build_payload(RECORD_FIELDS[self.feed], omitted).alias("payload"),
+        )
+        receipts = deliver(payloads, writer, self.report)
+        return replace(self, decisions=self.decisions.with_refusals(receipts))
+
+    def commit(self) -> Loaded:
+        """Record the jobs, so that later loads skip them, and store the rejects and the counts."""
+        records, counts = self._records(), loader.outcome_counts(self.decisions.keys)
+        _, *report = run_together(
+            records.sparkSession,
+            lambda: loader.load_records(records, self.target, ["req_number"]),
+            lambda: replace_table(self.decisions.rejected, f"{self.report}/rejects"),
+            lambda: replace_table(counts, f"{self.report}/counts"),
+        )
+        return Loaded(read_appended(records.sparkSession, self.target, records.schema), *report)
+
+    def _records(self) -> DataFrame:
+        linked = link_contacts(self.decisions.accepted, self.contacts, MANAGER_CELLS[self.feed])
+        return job_records(self.feed, linked, self.account)
+
+
+def begin_load(
+    feed: str, batches: DataFrame, crm: Crm, account: CrmAccount, label: date | str | None = None
+) -> PendingLoad:
+    """Decide the feed's lines and create the contacts that they lack. `label` names the report."""
+    known = ledger_keys(crm.ledger, feed).union(loaded_keys(crm.ledger, crm.root, feed))
+    decisions = decide_load(feed, batches, known, crm.users)
+    loadable = loader.accepted(decisions.keys)
+    with crm.contacts_lock:
+        contacts = crm.contact_book.get_or_create(loadable, MANAGER_CELLS[feed])
+    folders = jobs_path(crm.root, feed), load_report_path(crm.root, feed, label)
+    return PendingLoad(feed, account, decisions, contacts, *folders)
+
+
 def load_feed(
-    feed: str, batches: DataFrame, crm: Crm, account: CrmAccount, run_date: date | None = None
+    feed: str,
+    batches: DataFrame,
+    crm: Crm,
+    account: CrmAccount,
+    run_date: date | None = None,
+    writer: PayloadWriter | None = None,
 ) -> Loaded:
-    """Load a feed's reviewed `batches` of `run_date`, or of all days as one load.
+    """Load a feed's reviewed `batches` of `run_date`, or of all days as one load."""
+    return load_feeds({feed: account}, batches, crm, run_date and [run_date], writer)[feed]
+
+
+def load_feeds(
+    accounts: Mapping[str, CrmAccount],
+    batches: DataFrame,
+    crm: Crm,
+    run_dates: Sequence[date] | None = None,
+    writer: PayloadWriter | None = None,
+) -> dict[str, Loaded]:
+    """Load the `batches` of `run_dates`, or all, as one load for each feed that has an account.
 
     `batches` are the rows as people last saved them: `latest_revisions`, `ReviewStore.read` or
-    `read_review_files`. Contacts are created before the jobs that point to them, so a load can
-    stop anywhere and be run again.
+    `read_review_files`. Contacts are created first, then the jobs go to any `writer`, and only
+    then are they recorded. A load can thus stop anywhere and be run again.
     """
-    spark = batches.sparkSession
-    if run_date is not None:
-        batches = batches.where(F.col("run_date") == run_date)
-    known = ledger_keys(crm.ledger, feed).union(crm.loaded_keys(feed))
-    decided = materialize(decide_load(feed, batches, known, crm.users))
-
-    def insert_jobs() -> DataFrame:
-        accepted = loader.accepted(decided)
-        with crm.contacts_lock:
-            matches = crm.contact_book.get_or_create(accepted, MANAGER_CELLS[feed])
-        linked = link_contacts(accepted, matches, MANAGER_CELLS[feed])
-        records = job_records(feed, linked, account)
-        loader.load_records(records, crm.jobs_path(feed), ["req_number"])
-        return read_stored(spark, crm.jobs_path(feed), records.schema)
-
-    report = load_report_path(crm.root, feed, run_date)
-    tables = run_together(
-        spark,
-        insert_jobs,
-        lambda: replace_table(loader.rejected(decided), f"{report}/rejects"),
-        lambda: replace_table(loader.outcome_counts(decided), f"{report}/counts"),
-    )
-    return Loaded(*tables)
+    batches = filter_days(batches, "run_date", run_dates)
+    label = run_dates and "_".join(sorted({str(min(run_dates)), str(max(run_dates))}))
+
+    def load(feed: str) -> Loaded:
+        pending = begin_load(feed, batches, crm, accounts[feed], label)
+        return (pending if writer is None else pending.send(writer)).commit()
+
+    loads = run_together(batches.sparkSession, *(partial(load, feed) for feed in accounts))
+    return dict(zip(accounts, loads))
+
+
+def load_saved_files(
+    accounts: Mapping[str, CrmAccount],
+    files: DataFrame,
+    crm: Crm,
+    run_date: date | None = None,
+    writer: PayloadWriter | None = None,
+) -> tuple[dict[str, Loaded], DataFrame]:
+    """Load the files that people saved under `review/<feed>/`, for one day or all.
+
+    Returns each feed's load and the files that could not be read, which hold up no others.
+    """
+    scan = fetch_reviewed(files, f"{crm.root}/staging/{run_date or 'all'}", run_date)
+    return load_feeds(accounts, scan.records, crm, run_date and [run_date], writer), scan.refused
 
 
 @dataclass(frozen=True)
@@ -226,7 +349,7 @@ class BulkLoad:
         for _ in self.steps():
             pass
         decided = self._decisions()
-        jobs = read_stored(decided.sparkSession, self._jobs_path, decided.select("feed").schema)
+        jobs = read_appended(decided.sparkSession, self._jobs_path, decided.select("feed").schema)
         loaded = jobs.groupBy("feed", F.lit(loader.LOADED).alias("outcome")).count()
         others = loader.outcome_counts(decided, ["feed"]).where(F.col("outcome") != loader.LOADED)
         return others.union(loaded)

@@ -10,7 +10,7 @@ A job's output folder holds, per run date:
 Running a day again replaces that day in all four and leaves the other days alone.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -21,7 +21,13 @@ from reqsync import layouts
 from reqsync.functions.classify import first_label
 from reqsync.operators.joins import new_records
 from reqsync.operators.quality import check_row_cap
-from reqsync.operators.shape import append_by_name, filter_not_in, list_days, map_columns
+from reqsync.operators.shape import (
+    append_by_name,
+    count_by_day,
+    filter_not_in,
+    list_days,
+    map_columns,
+)
 from reqsync.sinks.csv_files import list_csv_files, write_csv
 from reqsync.sinks.review_store import ReviewStore
 from reqsync.sinks.tables import replace_days, replace_table
@@ -80,7 +86,8 @@ def publish(draft: Draft, output: str, run_dates: Sequence[date] | None = None)
     The runs are `run_dates`, even those for which no export came, or else all the feed's days.
     """
     spark = draft.feed.sparkSession
-    days = list_days(draft.feed, "export_date") if run_dates is None else run_dates
+    rows_read = dict.fromkeys(run_dates or (), 0) | count_by_day(draft.feed, "export_date")
+    days = sorted(rows_read)
     dated_rejects = draft.rejects.withColumnRenamed("export_date", "run_date")
     audited, rejects = run_together(
         spark,
@@ -91,27 +98,27 @@ def publish(draft: Draft, output: str, run_dates: Sequence[date] | None = None)
     sizes = check_row_cap(offered, draft.row_cap, ["run_date"])
     batch = filter_not_in(offered, "run_date", list_days(sizes.where("is_blocked"), "run_date"))
     figures = [
-        map_columns(draft.feed, run_date="export_date", rows_read=F.lit(1)),
         map_columns(rejects, "run_date", rejected_rows=F.lit(1)),
         sizes.withColumnRenamed("row_count", "batch_rows"),
         *([draft.count_warnings(audited)] if draft.count_warnings else []),
     ]
     runs, _ = run_together(
         spark,
-        lambda: replace_days(_run_report(days, figures), f"{output}/runs", days),
+        lambda: replace_days(_run_report(rows_read, figures), f"{output}/runs", days),
         lambda: _write_review_files(draft.job, batch, days, f"{output}/review"),
     )
     return Published(batch, rejects, runs)
 
 
-def _run_report(days: Sequence[date], figures: Sequence[DataFrame]) -> DataFrame:
-    every_day = map_columns(
-        one_row(figures[0].sparkSession),
-        run_date=F.explode(F.lit(list(days)).cast("array<date>")),
-        **dict.fromkeys(RUN_COUNTS, F.lit(0)),
+def _run_report(rows_read: Mapping[date, int], figures: Sequence[DataFrame]) -> DataFrame:
+    days = F.lit(list(rows_read)).cast("array<date>")
+    counts = F.lit(list(rows_read.values())).cast("array<long>")
+    every_day = one_row(figures[0].sparkSession).select(
+        F.inline(F.arrays_zip(days, counts)).alias("run_date", "rows_read"),
+        F.lit(0).alias("warnings"),
     )
     totals = append_by_name([every_day, *figures]).groupBy("run_date").agg(
-        *(F.sum(count).alias(count) for count in RUN_COUNTS),
+        *(F.zeroifnull(F.sum(count)).alias(count) for count in RUN_COUNTS),
         F.bool_or("is_blocked").alias("is_blocked"),
     )
     unless_blocked = run_outcome("batch_rows", "warnings")
@@ -143,10 +150,11 @@ def read_review_files(
         files = list_csv_files(spark, f"{output}/review", job)
     if run_date is not None:
         files = files.where(F.col("run_date") == run_date)
-    layout = replace(layouts.REVIEW_FILE, formats=(file_format,), required=("client_req_number",))
+    layout = replace(layouts.SAVED_REVIEW_FILE, required=("client_req_number",))
     rows = scan_files(files, layout).records_or_fail
     return map_columns(
-        rows, "run_date", *layouts.REVIEW_CELLS, feed=F.lit(layouts.FEED_OF_JOB[job])
+        rows, "folder", "file_name", "run_date", *layouts.REVIEW_CELLS,
+        feed=F.lit(layouts.FEED_OF_JOB[job]),
     )
 
 

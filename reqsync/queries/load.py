@@ -5,13 +5,28 @@ from pyspark.sql import functions as F
 
 from reqsync.operators.joins import lookup
 from reqsync.operators.ranking import latest_revisions
-from reqsync.operators.shape import map_columns
-from reqsync.plans.load import BulkLoad, Crm, job_payloads, load_feed, preflight
+from reqsync.operators.shape import append_by_name, map_columns
+from reqsync.plans.load import (
+    BulkLoad,
+    Crm,
+    begin_load,
+    job_key,
+    job_payloads,
+    load_feed,
+    load_feeds,
+    load_saved_files,
+    preflight,
+)
 from reqsync.queries import SETTINGS
-from reqsync.sinks.delivery import FolderWriter, deliver
+from reqsync.sinks.delivery import FolderWriter, deliver, read_delivered
 from reqsync.sources.tables import read_table, read_tables
 from reqsync.workspace import full_path, scratch_path
 
+# The longest job name that the outside CRM takes.
+JOB_NAME_LENGTH = 80
+
+_ACCOUNTS = {feed: SETTINGS[feed].crm for feed in ("a", "b", "c")}
+
 
 def _load(spark: SparkSession, data_dir: str, feed: str) -> tuple[DataFrame, Crm]:
     reviewed, *snapshots = read_tables(
@@ -55,6 +70,58 @@ def load_feed_c(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def load_saved_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The jobs of all feeds, loaded straight from the CSV files and workbooks that people saved."""
+    files, *snapshots = read_tables(
+        spark, data_dir, "annex_files", "job_ledger", "crm_users", "crm_contacts"
+    )
+    crm = Crm(*snapshots, scratch_path(spark, "crm"))
+    loads, _ = load_saved_files(_ACCOUNTS, files, crm)
+    jobs = append_by_name(
+        map_columns(
+            loaded.jobs, "job_name", "owner_id", "contact_id",
+            feed=F.lit(feed),
+            req_key=F.col("req_number").cast("string"),
+            salary_high=F.col("salary_high").cast("double"),
+            start_date="budgeted_start_date" if feed == "b" else F.lit(None).cast("date"),
+        )
+        for feed, loaded in loads.items()
+    )
+    return _name_new_contacts(jobs, crm).select(
+        "feed", "req_key", "job_name", "owner_id", "contact_id", "salary_high", "start_date"
+    )
+
+
+def send_resolved_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What an outside CRM holds of each job, after a run that stops midway and is repeated."""
+    reviewed, *snapshots = read_tables(
+        spark, data_dir, "reviewed_rows", "job_ledger", "crm_users", "crm_contacts"
+    )
+    batches, crm = latest_revisions(reviewed), Crm(*snapshots, scratch_path(spark, "crm"))
+    writer = FolderWriter(scratch_path(spark, "outbox"), max_lengths={"job_name": JOB_NAME_LENGTH})
+    # The first run ends at the worst moment: feed A's jobs are sent, but not yet recorded as sent.
+    begin_load("a", batches, crm, _ACCOUNTS["a"]).send(writer)
+    jobs = append_by_name(
+        rows.select(
+            F.lit(feed).alias("feed"),
+            F.col("req_number").cast("string").alias("req_key"),
+            F.lit(outcome).alias("outcome"),
+            job_key(feed),
+        )
+        for feed, loaded in load_feeds(_ACCOUNTS, batches, crm, writer=writer).items()
+        for outcome, rows in (
+            ("sent", loaded.jobs), ("refused", loaded.rejects.where(F.col("reason") == "refused"))
+        )
+    )
+    members = "job_name string, owner_id long, salary_high double, contact_id long"
+    stored = read_delivered(spark, writer.folder, members)
+    stored = _name_new_contacts(stored.withColumn("has_contact", F.isnotnull("contact_id")), crm)
+    shown = ("job_name", "owner_id", "salary_high", "contact_id", "has_contact")
+    return lookup(jobs, stored, "delivery_key").groupBy("feed", "req_key", "outcome").agg(
+        F.count("has_contact").alias("stored_records"), *(F.max(name).alias(name) for name in shown)
+    )
+
+
 def preflight_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviewed lines that the next load would reject, and why."""
     reviewed, *snapshots = read_tables(spark, data_dir, "reviewed_rows", "job_ledger", "crm_users")

@@ -1,17 +1,23 @@
-from datetime import date
+import json
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from reqsync.plans.cycle import DailyCycle
-from reqsync.plans.load import BulkLoad, Crm, load_feed
+from reqsync.plans.load import BulkLoad, Crm, load_feed, load_saved_files
+from reqsync.plans.publish import read_review_files
 from reqsync.plans.state import RequisitionState
 from reqsync.settings import CrmAccount
 from reqsync.sinks import loader
+from reqsync.sinks.delivery import FolderWriter, read_delivered
 from reqsync.sinks.journal import Journal
 from reqsync.sinks.tables import replace_days
+from reqsync.sources.tables import read_tables
+from tests import documents as docs
 from tests import tables
+from tests.documents import File
 from tests.support import assert_same_rows, values
 from tests.tables import MONDAY, TUESDAY, WEDNESDAY, feed, ledger, reviewed
 
@@ -97,6 +103,66 @@ def test_a_load_stopped_between_contacts_and_jobs_links_them_later(spark, crm, m
     )
 
 
+SAVED_HEADER = ["Client Req Number", "Job Name", "Job Owner", "Budgeted Start Date"]
+RETYPED = [[1, "Clerk", "Ada Vale", datetime(2024, 12, 2, 23)], [2, "Cook", "Ada Vale", "3/5/24"]]
+
+
+def test_review_files_load_as_spreadsheet_programs_save_them(spark, tmp_path, crm):
+    accented = docs.csv_bytes([SAVED_HEADER, [3, "Café", "Ada Vale"]], "latin-1")
+    published = docs.drop_into(
+        tmp_path / "published",
+        File("review", "Batch B - 11.4.24.xlsx", docs.workbook_bytes([SAVED_HEADER, *RETYPED])),
+        File("review/feed=a/stamp=20241104", "part-0.csv", accented),
+    )
+    saved = {name: read_review_files(spark, name, published) for name in "ab"}
+    jobs = {name: load_feed(name, saved[name], crm, ACCOUNT).jobs for name in saved}
+    assert values(jobs["a"], "job_name") == ["Café"]
+    assert values(jobs["b"], "budgeted_start_date") == [date(2024, 3, 5), date(2024, 12, 2)]
+
+
+def test_saved_files_that_are_unreadable_hold_up_no_others_and_rejects_name_theirs(spark, crm):
+    lines = [SAVED_HEADER, [1, "Café", "Ada Vale"], [2, "Cook", "Zed Fox"]]
+    files = docs.file_table(
+        spark,
+        File("review/a/1", "20241104.csv", docs.csv_bytes(lines, "utf-8-sig")),
+        File("review/a/2", "20241104 (1).csv", docs.csv_bytes(lines, "latin-1")),
+        File("review/a/3", "20241104 (2).csv", docs.csv_bytes(lines) + b'3,"cut sho'),
+    )
+    for counts in ({"loaded": 1, "copy": 1, "no_owner": 2}, {"known": 2, "no_owner": 2}):
+        loads, refused = load_saved_files({"a": ACCOUNT}, files, crm)
+        assert dict(loads["a"].counts.collect()) == counts
+        assert values(loads["a"].jobs, "job_name") == ["Café"]
+        assert values(loads["a"].rejects, "file_name") == ["20241104 (1).csv", "20241104.csv"]
+        assert values(refused, "file_name") == ["20241104 (2).csv"]
+
+
+def test_jobs_reach_a_writer_once_despite_a_stop_and_refusals_become_rejects(spark, tmp_path, crm):
+    rows = reviewed(
+        spark,
+        *[line("1", feed="b", job_name="Far too long")] * 2,
+        line("2", feed="b", record_type="Pipeline"),
+        *(line(str(key), feed="b", hiring_manager="Eve Lund") for key in range(9, 40)),
+    )
+    writer = FolderWriter(f"file:{tmp_path}/sent", max_lengths={"job_name": 5})
+
+    def breaks_off(payloads):
+        writer(payloads[:2])
+        raise ConnectionError
+
+    with pytest.raises(Exception, match="ConnectionError"):
+        load_feed("b", rows, crm, ACCOUNT, writer=breaks_off)
+    loaded = load_feed("b", rows, crm, ACCOUNT, writer=writer)
+    assert dict(loaded.counts.collect()) == {"loaded": 31, "known": 1, "refused": 2}
+    assert_same_rows(
+        loaded.rejects.select("req_number", "reason", "message"),
+        [(1, "refused", "job_name has over 5 characters")],
+    )
+    sent = read_delivered(spark, writer.folder, "req_number long, owner_id long, contact_id long")
+    assert_same_rows(sent.drop("delivery_key"), loaded.jobs.select(*sent.columns[1:]))
+    lines = [text for path in (tmp_path / "sent").glob("*.jsonl") for text in path.open()]
+    assert sorted(len(json.loads(text)["record"]) for text in lines) == [21] + [22] * 30
+
+
 def test_files_left_by_a_killed_write_never_become_jobs(spark, output):
     records = spark.range(3)
     loader.load_records(records, output, ["id"])
@@ -161,6 +227,31 @@ def test_catching_up_equals_running_day_by_day(spark, output, three_days, runs):
     assert values(rejects, "reason") == ["conflict"] + ["no_owner"] * 3
 
 
+def test_a_row_that_arrives_after_its_day_was_published_is_still_offered(spark, output, three_days):
+    arrival = {"received_at": datetime(2024, 11, 9)}
+    late = feed(spark, "a", *({"job_req_id": key} | arrival for key in ("1", "3", "4", "TBD")))
+    cycle, at_once = (
+        DailyCycle(ledger(spark, "9"), tables.users(spark), f"{output}/{name}") for name in "xy"
+    )
+    cycle.run(three_days)
+    for job in (cycle, cycle, at_once):
+        job.run(three_days.union(late))
+    assert_same_rows(cycle.history(), [*HISTORY, (4, 1, MONDAY, "Clerk - 4", 1)])
+    assert_same_rows(at_once.history(), cycle.history())
+    assert values(spark.read.parquet(f"{output}/x/late/rejects"), "reason") == ["conflict"]
+    assert values(spark.read.parquet(f"{output}/x/late/keyless"), "job_req_id") == ["TBD"]
+
+
+def test_replaying_the_sample_feed_as_it_arrived_offers_every_key(spark, data_root, output):
+    export, *crm = read_tables(spark, f"{data_root}/sf0.01", "feed_a", "job_ledger", "crm_users")
+    cycle = DailyCycle(*crm, output)
+    unloaded = set(values(cycle.offers(export), "req_number"))
+    for day in ("2024-11-12", "2024-11-21", "2024-11-30", "2025-01-01"):
+        cycle.run(export.where(F.col("received_at") < day))
+    assert values(cycle.history(), "req_number") == sorted(unloaded)
+    assert cycle.offers(export).subtract(cycle.batches()).isEmpty()
+
+
 def test_a_cycle_stopped_before_noting_its_load_loads_nothing_twice(
     spark, output, three_days, monkeypatch
 ):
