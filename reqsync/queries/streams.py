@@ -3,15 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reqsync.operators.shape import map_columns
+from reqsync.operators.shape import append_by_name, map_columns
+from reqsync.settings import FileNames
 from reqsync.sources.routing import is_export
 from reqsync.sources.tables import read_table, read_tables
-from reqsync.streaming.intake import ContactIntake, ExportFileIntake, RequisitionIntake
+from reqsync.streaming.drops import DropIntake, ExportFileIntake
+from reqsync.streaming.intake import ContactIntake, RequisitionIntake
 from reqsync.streaming.monitors import CurrentRequisitions, ExportCounts, LatestBatches
 from reqsync.streaming.replay import replay
 from reqsync.workspace import scratch_path
 
 
+def _cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
 def stream_intake_new_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The jobs appended, once each, as feed A's open requisitions arrive."""
     job = RequisitionIntake(
@@ -22,10 +28,22 @@ def stream_intake_new_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_inbox_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per inbox, kept while feed A's export files land."""
-    exports = read_table(spark, data_dir, "drop_files").where(is_export(["a"]))
+    exports = read_table(spark, data_dir, "drop_files").where(is_export("a"))
     return replay(exports, "modified_at", ExportFileIntake(spark, scratch_path(spark, "files")))
 
 
+def stream_drops_to_new_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The jobs appended, once each, as feed A's exports and ledger files land at all sites."""
+    job = DropIntake(
+        spark,
+        scratch_path(spark, "drops"),
+        lambda: read_table(spark, data_dir, "job_ledger"),
+        FileNames(ledger=("report1", "Loaded Jobs")),
+    )
+    files = append_by_name(read_tables(spark, data_dir, "drop_files", "annex_files"))
+    return replay(job.transform(files), "modified_at", job)
+
+
 def stream_create_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contacts created, once each, as reviewed rows are saved; names in lower case."""
     reviewed, contacts = read_tables(spark, data_dir, "reviewed_rows", "crm_contacts")
@@ -41,17 +59,17 @@ def stream_create_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_export_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per feed B export and business unit, late rows included."""
-    job = ExportCounts(spark, scratch_path(spark, "export-counts"))
+    job = ExportCounts(spark, scratch_path(spark, "export-counts"), _cores(spark))
     return replay(read_table(spark, data_dir, "feed_b"), "received_at", job)
 
 
 def stream_latest_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest revision of every review batch, with its pre-load checks."""
-    job = LatestBatches(spark, scratch_path(spark, "latest-batches"))
+    job = LatestBatches(spark, scratch_path(spark, "latest-batches"), _cores(spark))
     return replay(read_table(spark, data_dir, "reviewed_rows"), "saved_at", job)
 
 
 def stream_collapse_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current row of every feed C requisition, kept while applications arrive."""
-    job = CurrentRequisitions(spark, scratch_path(spark, "current-requisitions"))
+    job = CurrentRequisitions(spark, scratch_path(spark, "current-requisitions"), _cores(spark))
     return replay(read_table(spark, data_dir, "feed_c"), "received_at", job)

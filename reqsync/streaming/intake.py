@@ -1,26 +1,19 @@
-"""Streams that take in new things exactly once: requisitions, contacts and export files."""
+"""Streams that take in new requisitions and new contacts exactly once."""
 
 from collections.abc import Callable
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from reqsync.functions.classify import is_open
 from reqsync.functions.keys import strict_number
 from reqsync.functions.titles import job_label
-from reqsync.layouts import EXPORTS
-from reqsync.operators.joins import keep_keys, key_difference, shared_keys
+from reqsync.operators.joins import key_difference, shared_keys
 from reqsync.operators.reconcile import ledger_keys
 from reqsync.operators.shape import map_columns, without_nulls
 from reqsync.plans.feed_a import open_rows
-from reqsync.plans.fetch import stage_scan
 from reqsync.plans.load import manager_name
 from reqsync.sinks.contact_book import ContactBook
-from reqsync.sinks.tables import append_rows, read_stored, replace_table
-from reqsync.sources.routing import is_export
-from reqsync.sources.scan import OK, Scan, scan_files
+from reqsync.sinks.tables import append_rows, write_partition
 from reqsync.streaming.job import StreamJob
 
 
@@ -56,10 +49,10 @@ class RequisitionIntake(StreamJob):
         )
         append_rows(jobs, f"{self.output}/jobs")
         keyless = rows.where(strict_number("job_req_id").isNull())
-        replace_table(keyless, f"{self.output}/rejects/batch_no={batch_no}")
+        write_partition(keyless, f"{self.output}/rejects", "batch_no", batch_no)
 
     def read(self) -> DataFrame:
-        return read_stored(self.spark, f"{self.output}/jobs", StructType.fromDDL(self._JOBS))
+        return self.appended("jobs", self._JOBS)
 
 
 class ContactIntake(StreamJob):
@@ -76,44 +69,3 @@ class ContactIntake(StreamJob):
 
     def read(self) -> DataFrame:
         return self._book.created()
-
-
-class ExportFileIntake(StreamJob):
-    """Stages the records of every feed A export that lands, and keeps totals per inbox.
-
-    The stream is one of file rows or, for a folder tree, `folder_tree.stream_files`.
-    """
-
-    input_schema = "file_id long, folder string, file_name string, file_bytes binary"
-    _LAYOUT = replace(EXPORTS["a"], required=("job_req_id", "requisition_status"))
-    _TOTALS = (
-        "folder string, export_files long, refused_files long, record_count long, open_keys long"
-    )
-
-    def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output)
-        self._totals = self.keyed_table("totals", ["folder"], self._TOTALS)
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.where(is_export(["a"]))
-
-    def write(self, rows: DataFrame, batch_no: int) -> None:
-        scan = scan_files(rows, self._LAYOUT)
-        arrived = stage_scan(scan, f"{self.output}/staging", f"batch_no={batch_no}").rows
-        is_ok = F.col("verdict") == OK
-        is_first = F.coalesce("record_no", F.lit(1)) == 1
-        open_key = F.when(is_ok & is_open("a"), F.col("job_req_id"))
-        totals = keep_keys(self.staged().rows, arrived, "folder").groupBy("folder").agg(
-            F.count_if(is_first).alias("export_files"),
-            F.count_if(~is_ok).alias("refused_files"),
-            F.count(F.when(is_ok, F.col("record_no"))).alias("record_count"),
-            F.count_distinct(open_key).alias("open_keys"),
-        )
-        self._totals.upsert(totals, batch_no)
-
-    def staged(self) -> Scan:
-        """The `records` and the `refused` files of all micro-batches so far."""
-        return Scan(self.spark.read.parquet(f"{self.output}/staging"))
-
-    def read(self) -> DataFrame:
-        return self._totals.read()

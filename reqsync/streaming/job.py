@@ -8,26 +8,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from reqsync.sinks.tables import KeyedTable
+from reqsync.sinks.tables import KeyedTable, read_appended
 
 
 class StreamJob(ABC):
     """A job that keeps its tables and its progress under `output`.
 
     After a failure Spark hands over the last micro-batch again, so `write` must be idempotent.
-    No job sets a watermark: a row counts however late it comes.
+    No job sets a watermark: a row counts however late it comes. Open a stream of your own in
+    `stream_session`, which has the job's settings.
     """
 
     input_schema: str
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, output: str):
-        self.spark = spark
+        self.spark = self.stream_session = spark
         self.output = output
 
     def read_inbox(self, inbox: str) -> DataFrame:
         """The Parquet files that land in `inbox`, as a stream with the job's declared schema."""
-        return self.spark.readStream.schema(self.input_schema).parquet(inbox)
+        return self.stream_session.readStream.schema(self.input_schema).parquet(inbox)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream
@@ -55,5 +56,8 @@ class StreamJob(ABC):
         """Process everything that has arrived, then stop."""
         self.start(stream, availableNow=True).awaitTermination()
 
+    def appended(self, name: str, schema: str) -> DataFrame:
+        return read_appended(self.spark, f"{self.output}/{name}", StructType.fromDDL(schema))
+
     def keyed_table(self, name: str, keys: Sequence[str], schema: str) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.output}/{name}", keys, StructType.fromDDL(schema))

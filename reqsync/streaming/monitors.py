@@ -1,43 +1,35 @@
 """Streams that keep running figures in Spark's state store and upsert the changed ones."""
 
-from typing import Any
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from reqsync.functions.classify import is_open
 from reqsync.operators.shape import append_by_name, map_columns, without_nulls
 from reqsync.settings import ROW_CAP
 from reqsync.streaming.job import StreamJob
-
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+from reqsync.workspace import materialize
 
 
 class _Monitor(StreamJob):
-    """Keeps a table of `table_schema` with one row per `keys`."""
+    """Keeps a table of `table_schema` with one row per `keys`.
+
+    The state is split into `state_partitions`, by default the session's shuffle partitions, and
+    keeps the number of its first start for good. Every micro-batch pays for each of them.
+    """
 
     keys: tuple[str, ...]
     table_schema: str
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, output: str, state_partitions: int | None = None):
         super().__init__(spark, output)
         self.table = self.keyed_table("current", self.keys, self.table_schema)
-
-    def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
-        """Start with one state partition per core; the query keeps that number for good.
-
-        The session's own number is a ceiling for adaptive execution to merge down from. State
-        partitions are never merged, and every micro-batch pays for each of them.
-        """
-        settings = stream.sparkSession.conf
-        ceiling = settings.get(_SHUFFLE_PARTITIONS)
-        settings.set(_SHUFFLE_PARTITIONS, self.spark.sparkContext.defaultParallelism)
-        try:
-            return super().start(stream, **trigger)
-        finally:
-            settings.set(_SHUFFLE_PARTITIONS, ceiling)
+        if state_partitions is not None:
+            self.stream_session = spark.newSession()
+            for name, value in spark.conf.getAll.items():
+                if spark.conf.isModifiable(name):
+                    self.stream_session.conf.set(name, value)
+            self.stream_session.conf.set("spark.sql.shuffle.partitions", state_partitions)
 
     def write(self, rows: DataFrame, batch_no: int) -> None:
         if not self.table.upsert(rows, batch_no):
@@ -83,8 +75,14 @@ class LatestBatches(_Monitor):
         " ownerless_rows long, over_cap boolean"
     )
 
-    def __init__(self, spark: SparkSession, output: str, row_cap: int = ROW_CAP):
-        super().__init__(spark, output)
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        state_partitions: int | None = None,
+        row_cap: int = ROW_CAP,
+    ):
+        super().__init__(spark, output, state_partitions)
         self._row_cap = row_cap
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -100,8 +98,9 @@ class LatestBatches(_Monitor):
         # A revision only gains rows, so of two figures for it the one with more rows is newer.
         rest = [name for name in rows.columns if name not in ("batch_id", "revision", "row_count")]
         figures = F.struct("revision", "row_count", *rest, "has_changed")
+        arrived = materialize(rows.withColumn("has_changed", F.lit(True)))
         newest = (
-            append_by_name([rows.withColumn("has_changed", F.lit(True)), self.read()])
+            append_by_name([arrived, self.table.read(among=arrived)])
             .groupBy("batch_id")
             .agg(F.max(figures).alias("newest"))
             .select("batch_id", "newest.*")

@@ -8,9 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reqsync import workspace
-from reqsync.operators.joins import flag_keys, keep_keys, new_records, shared_keys
+from reqsync.operators.joins import flag_keys, keep_keys, new_records, shared_keys, unseen_records
+from reqsync.plans.estimates import frequent_values
 from reqsync.queries.catalog import QUERIES
 from reqsync.sinks.review_store import ReviewStore
+from reqsync.sinks.tables import KeyedTable
+from reqsync.sources.document_store import scan_ledgers, scan_reviewed
+from reqsync.sources.tables import read_table
+from reqsync.streaming.drops import ExportFileIntake
+from reqsync.streaming.monitors import LatestBatches
+from tests import documents as docs
 from tests.support import configured
 from tests.tables import MONDAY, TUESDAY, reviewed
 
@@ -33,6 +40,10 @@ def executed_plan(capsys):
     return explain
 
 
+def most_rows_shuffled(plan: str) -> float:
+    return max(map(float, re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)", plan)))
+
+
 @pytest.mark.parametrize(
     "join", [keep_keys, new_records, lambda *sides: flag_keys(*sides, "found")]
 )
@@ -62,9 +73,59 @@ def test_matching_needs_neither_nested_loops_nor_python(spark, data_root, execut
 
 def test_a_small_batch_filters_a_long_history_before_its_shuffle(spark, executed_plan):
     history, batch = (spark.range(size).selectExpr("id * 2 AS k") for size in (3_000_000, 5))
-    plan = executed_plan(shared_keys(history, batch, "k"))
-    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)", plan)
-    assert shuffled and max(map(float, shuffled)) <= 5
+    assert most_rows_shuffled(executed_plan(shared_keys(history, batch, "k"))) <= 5
+
+
+def test_one_day_of_a_large_feed_does_not_shuffle_the_ledger(spark, executed_plan):
+    ledger = spark.range(3_000_000).selectExpr("id * 2 AS k")
+    one_day = spark.range(3_000_000).selectExpr("id AS k").where("k % 100000 = 0")
+    assert most_rows_shuffled(executed_plan(unseen_records(one_day, ledger, "k"))) <= 30
+
+
+def test_a_micro_batch_does_not_shuffle_its_history(spark, output, executed_plan, monkeypatch):
+    def exports(sites: int) -> DataFrame:
+        content = docs.export_bytes("a", *({"job_req_id": str(key)} for key in range(sites)))
+        files = (docs.File(f"inbox/a/{site}", "Requisitions", content) for site in range(sites))
+        return docs.file_table(spark, *files)
+
+    def batches(count: int) -> DataFrame:
+        return reviewed(spark, *({"batch_id": number} for number in range(count)))
+
+    jobs = {ExportFileIntake(spark, output): exports, LatestBatches(spark, output): batches}
+    for job, arrivals in jobs.items():
+        for batch_no in range(2):
+            job.write(job.transform(arrivals(100)), batch_no)
+    plans = []
+    monkeypatch.setattr(KeyedTable, "upsert", lambda _, rows, __: plans.append(executed_plan(rows)))
+    for job, arrivals in jobs.items():
+        job.write(job.transform(arrivals(1)), 2)
+    assert [most_rows_shuffled(plan) <= 3 for plan in plans] == [True, True]
+
+
+def test_no_task_merges_the_sketches_of_all_others(spark):
+    rows = spark.range(10_000, numPartitions=70).selectExpr("string(if(id % 3 = 0, 0, id)) AS v")
+    found = frequent_values(rows, ["v"])
+    assert found.collect() == [("v", "0", 3334, 10_000)]
+    assert spark.read.parquet(*found.inputFiles()).count() == 3
+
+
+def test_file_content_is_scanned_once_and_old_versions_go_before_the_shuffle(
+    spark, data_root, capsys
+):
+    files = read_table(spark, f"{data_root}/sf0.001", "drop_files")
+    scan_ledgers(files).rows.explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
+    scan_reviewed(files).rows.explain()
+    assert re.search("WindowGroupLimit.*Partial", capsys.readouterr().out.rpartition("Exchange")[2])
+
+
+def test_a_loop_keeps_only_its_latest_step_and_removes_nothing_else(spark, output):
+    spark.range(3).write.parquet(output)
+    foreign = spark.read.parquet(output)
+    first = workspace.supersede(foreign, foreign)
+    files = first.inputFiles()
+    assert workspace.supersede(first, first).count() == spark.read.parquet(output).count() == 3
+    assert not any(workspace.exists(spark, path) for path in files)
 
 
 def test_routing_reads_no_file_content(spark, data_root, executed_plan):

@@ -1,14 +1,16 @@
 """Streams under late, split and repeated rows, and a crash after every write."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from reqsync.sources.folder_tree import stream_files
-from reqsync.streaming.intake import ContactIntake, ExportFileIntake, RequisitionIntake
+from reqsync.settings import FileNames
+from reqsync.streaming.drops import DropIntake, ExportFileIntake
+from reqsync.streaming.intake import ContactIntake, RequisitionIntake
 from reqsync.streaming.monitors import CurrentRequisitions, ExportCounts, LatestBatches
-from reqsync.streaming.replay import split_by_arrival
+from reqsync.streaming.replay import replay, split_by_arrival
 from tests import documents as docs
 from tests import tables
 from tests.documents import File
@@ -70,13 +72,52 @@ def test_export_files_are_staged_once(spark, output):
     assert values(job.staged().refused, "verdict") == ["empty"]
 
 
-def test_exports_are_taken_from_a_folder_tree_as_they_land(spark, tmp_path, output):
+def export(day: int, *keys: str, site: str = "1") -> File:
+    rows = ({"job_req_id": key, "external_title": f"Day {day}"} for key in keys)
+    content = docs.export_bytes("a", *rows) if keys else b""
+    return File(f"inbox/a/{site}", "Requisitions.csv", content, datetime(2024, 11, day))
+
+
+def ledger_file(day: int, *keys: str, name: str = "report1.csv") -> File:
+    return File("inbox/a/9", name, docs.ledger_bytes(*keys), datetime(2024, 11, day))
+
+
+def test_in_a_folder_tree_empty_and_resaved_exports_count_once_each(spark, tmp_path, output):
     job = ExportFileIntake(spark, output)
-    for key, modified_at in (("1", datetime(2024, 11, 4)), ("2", datetime(2023, 1, 1))):
-        export = docs.export_bytes("a", {"job_req_id": key})
-        file = File("inbox/a/site 1", f"Requisitions ({key}).csv", export, modified_at)
-        job.catch_up(stream_files(spark, docs.drop_into(tmp_path / "the store", file)))
-    assert_same_rows(job.read(), [("inbox/a/site 1", 2, 0, 2, 2)])
+    first = export(4, "1", site="site 1")
+    drops = [first], [first], [export(3, "1", "2", site="site 1"), export(5, site="2")]
+    for files in drops:
+        job.watch(docs.drop_into(tmp_path / "the store", *files))
+    assert_same_rows(job.read(), [("inbox/a/site 1", 2, 0, 3, 2), ("inbox/a/2", 1, 1, 0, 0)])
+
+
+def test_only_ledgers_that_are_no_newer_than_an_export_hold_its_keys_back(spark, output):
+    files = docs.file_table(
+        spark,
+        export(4, "1", "2", "3", "9", "TBD"), ledger_file(4, "2"), ledger_file(5, "3", "4"),
+        export(6, "1", "4", "5"), export(7, "5"), export(8),
+    )
+    job = DropIntake(spark, output, lambda: tables.ledger(spark, "9"))
+    jobs = run_with_crashes(job, files.where("file_id < 3"), files.where("file_id >= 3"))
+    assert values(jobs, "job_name") == ["Day 4 - 1", "Day 4 - 3", "Day 6 - 5"]
+    assert values(spark.read.parquet(f"{output}/rejects"), "job_req_id") == ["TBD"]
+    assert values(job.staged().refused, "verdict") == ["empty"]
+
+
+def test_one_job_goes_from_a_watched_folder_to_new_jobs(spark, tmp_path, output):
+    names = FileNames(ledger=("report1", "Loaded Jobs"))
+    job = DropIntake(spark, output, lambda: tables.ledger(spark), names)
+    drops = [export(4, "1", "2"), ledger_file(3, "2", name="Loaded Jobs.csv")], [export(5, *"123")]
+    for files in drops:
+        job.watch(docs.drop_into(tmp_path / "store", *files))
+    assert values(job.read(), "job_name") == ["Day 4 - 1", "Day 5 - 3"]
+
+
+def test_the_number_of_state_partitions_is_the_jobs_own(spark, output):
+    job = ExportCounts(spark, output, state_partitions=3)
+    assert replay(feed(spark, "b", {}), "received_at", job, 1).count() == 1
+    assert len(list(Path(output, "progress/state/0").glob("[0-9]*"))) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 def test_late_rows_correct_a_days_totals(spark, output):
