@@ -1,6 +1,7 @@
 """Reconcile, clean, review and load recurring feeds of job requisitions."""
 
 import argparse
+import pkgutil
 from collections.abc import Sequence
 from datetime import date
 
@@ -8,39 +9,77 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reqsync.layouts import EXPORTS, FEED_OF_JOB
+from reqsync.operators.shape import append_by_name
 from reqsync.plans.cycle import DailyCycle
 from reqsync.plans.daily import DailyRun
 from reqsync.plans.feed_a import prepare_inboxes
 from reqsync.plans.fetch import fetch_feed
-from reqsync.plans.load import Crm, load_feed
-from reqsync.plans.prepare import prepare_job, read_lookups
+from reqsync.plans.load import Crm, load_feed, load_saved_files
+from reqsync.plans.lookups import Lookups, fetch_sheets, read_lookups, with_sheets
+from reqsync.plans.prepare import prepare_job
 from reqsync.plans.publish import read_review_files
 from reqsync.queries.catalog import QUERIES
-from reqsync.settings import read_settings
-from reqsync.sources.folder_tree import list_files, stream_files
-from reqsync.sources.routing import EXPORT_NAMES
-from reqsync.sources.tables import read_tables
-from reqsync.streaming.intake import ExportFileIntake
+from reqsync.settings import FileNames, read_settings
+from reqsync.sinks.tables import compact_appended
+from reqsync.sources.folder_tree import list_files
+from reqsync.sources.tables import one_row, read_table, read_tables
+from reqsync.streaming.drops import DropIntake, ExportFileIntake
 
 SHOWN_ROWS = 50
 
+# The exit status of the daily run: that of the first of these that any job reports, or else 0.
+EXIT_STATUSES = {"failed": 1, "blocked": 1, "partial": 3}
+
 _OPTIONS = {
     "--store": {"required": True, "help": "root of the document store, which holds inbox/"},
     "--data": {"required": True, "help": "folder of Parquet tables"},
     "--settings": {"required": True, "type": read_settings, "help": "TOML file of feed settings"},
     "--output": {"required": True, "help": "folder that the job writes to"},
+    "--sheets": {
+        "nargs": 2,
+        "metavar": ("STAGING", "FOLDER"),
+        "help": "use the sheets of one folder, as the command `sheets` staged them",
+    },
+    "--writer": {
+        "type": pkgutil.resolve_name,
+        "metavar": "MODULE:NAME",
+        "help": "function that sends job records to an outside CRM",
+    },
+    "--export-names": {"nargs": "+", "default": (), "help": "texts that mark an export's name"},
+    "--ledger-names": {"nargs": "+", "default": FileNames.ledger, "help": "likewise for ledgers"},
 }
+_NAMES = ("--export-names", "--ledger-names")
+
+
+def _file_names(args: argparse.Namespace) -> FileNames:
+    return FileNames(args.export_names, args.ledger_names)
+
+
+def _lookups(spark: SparkSession, args: argparse.Namespace) -> Lookups:
+    lookups = read_lookups(spark, args.data)
+    return lookups if args.sheets is None else with_sheets(spark, lookups, *args.sheets)
+
+
+def _crm(spark: SparkSession, args: argparse.Namespace) -> Crm:
+    snapshots = read_tables(spark, args.data, "job_ledger", "crm_users", "crm_contacts")
+    return Crm(*snapshots, args.output)
 
 
 def _fetch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Stage the newest export and ledger of each of a feed's inboxes."""
-    return fetch_feed(list_files(spark, args.store), args.feed, args.output).report
+    files = list_files(spark, args.store)
+    return fetch_feed(files, args.feed, args.output, _file_names(args)).report
+
+
+def _sheets(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Stage each site's newest pay band, payroll and coach sheets as lookup tables."""
+    return fetch_sheets(list_files(spark, args.store), args.output).report
 
 
 def _prepare(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Turn a feed table's exports into dated review files."""
     feed, ledger = read_tables(spark, args.data, f"feed_{FEED_OF_JOB[args.job]}", "job_ledger")
-    lookups, settings = read_lookups(spark, args.data), args.settings[args.job]
+    lookups, settings = _lookups(spark, args), args.settings[args.job]
     published = prepare_job(args.job, feed, ledger, lookups, settings, args.output, args.run_date)
     return published.runs.orderBy("run_date")
 
@@ -50,10 +89,20 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     account = args.settings[args.feed].crm
     if account is None:
         raise ValueError(f"the settings give feed {args.feed} no CRM account")
-    snapshots = read_tables(spark, args.data, "job_ledger", "crm_users", "crm_contacts")
-    crm = Crm(*snapshots, args.output)
     reviewed = read_review_files(spark, args.feed, args.published, args.run_date)
-    return load_feed(args.feed, reviewed, crm, account, args.run_date).counts
+    crm = _crm(spark, args)
+    return load_feed(args.feed, reviewed, crm, account, args.run_date, args.writer).counts
+
+
+def _load_saved(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load the files that people saved under review/ in the document store."""
+    configured = {feed: args.settings[feed].crm for feed in EXPORTS if feed in args.settings}
+    accounts = {feed: account for feed, account in configured.items() if account}
+    files, crm = list_files(spark, args.store), _crm(spark, args)
+    loads, refused = load_saved_files(accounts, files, crm, args.run_date, args.writer)
+    counts = [loads[feed].counts.select(F.lit(feed).alias("feed"), "*") for feed in loads]
+    unread = refused.select(F.col("verdict").alias("outcome"), "folder", "file_name")
+    return append_by_name([*counts, unread])
 
 
 def _inboxes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -64,11 +113,26 @@ def _inboxes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Stage the feed A exports that have landed since the last time, each once."""
-    job = ExportFileIntake(spark, args.output)
-    job.catch_up(stream_files(spark, args.store, f"*{EXPORT_NAMES['a']}*"))
+    job = ExportFileIntake(spark, args.output, _file_names(args))
+    job.watch(args.store)
     return job.read()
 
 
+def _intake(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Append a job for each unseen open requisition in the feed A files that have landed."""
+    job = DropIntake(
+        spark, args.output, lambda: read_table(spark, args.data, "job_ledger"), _file_names(args)
+    )
+    job.watch(args.store)
+    return job.read().groupBy("folder").count()
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Copy an append-only table, such as that of a feed's jobs, into few files."""
+    covered = compact_appended(spark, args.table)
+    return one_row(spark).select(F.lit(covered).alias("last_write_no"))
+
+
 def _cycle(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Publish and load the days of feed A that are due."""
     feed, ledger, users = read_tables(spark, args.data, "feed_a", "job_ledger", "crm_users")
@@ -79,8 +143,9 @@ def _cycle(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _daily(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Fetch, prepare, publish, load and report every configured feed."""
-    files, lookups = list_files(spark, args.store), read_lookups(spark, args.data)
-    return DailyRun(files, lookups, args.settings, args.output, args.run_date).run(args.load)
+    files, lookups = list_files(spark, args.store), _lookups(spark, args)
+    daily = DailyRun(files, lookups, args.settings, args.output, args.run_date, args.writer)
+    return daily.run(args.load)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -104,19 +169,25 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
-    daily = command("daily", _daily, "--store", "--data", "--settings", "--output")
+    configured = ("--data", "--settings", "--output")
+    daily = command("daily", _daily, "--store", *configured, "--sheets", "--writer")
     daily.add_argument("--run-date", required=True, **day)
     daily.add_argument("--no-load", dest="load", action="store_false", help="stop for review")
-    command("fetch", _fetch, "--store", "--output").add_argument("feed", choices=EXPORTS)
-    prepare = command("prepare", _prepare, "--data", "--settings", "--output")
+    command("fetch", _fetch, "--store", "--output", *_NAMES).add_argument("feed", choices=EXPORTS)
+    command("sheets", _sheets, "--store", "--output")
+    prepare = command("prepare", _prepare, *configured, "--sheets")
     prepare.add_argument("job", choices=FEED_OF_JOB)
     prepare.add_argument("--run-date", action="append", help="repeatable; default: all", **day)
-    load = command("load", _load, "--data", "--settings", "--output")
+    load = command("load", _load, *configured, "--writer")
     load.add_argument("feed", choices=EXPORTS)
     load.add_argument("--published", required=True, help="the --output of prepare")
     load.add_argument("--run-date", help="default: all days as one load", **day)
+    saved = command("load-saved", _load_saved, "--store", *configured, "--writer")
+    saved.add_argument("--run-date", help="default: all days as one load", **day)
     command("inboxes", _inboxes, "--store", "--output")
-    command("watch", _watch, "--store", "--output")
+    command("watch", _watch, "--store", "--output", *_NAMES)
+    command("intake", _intake, "--store", "--data", "--output", *_NAMES)
+    command("compact", _compact).add_argument("table", help="the table's folder")
     command("cycle", _cycle, "--data", "--output").add_argument("--through", **day)
     query = command("query", _query, "--data")
     query.add_argument("name", choices=QUERIES, metavar="NAME")
@@ -126,7 +197,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and show its report. The status is 1 if a feed of the daily run failed."""
+    """Run one command, show its report and return its exit status."""
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, query in QUERIES.items():
@@ -136,4 +207,5 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = builder.getOrCreate()
     report = args.run(spark, args)
     report.show(SHOWN_ROWS, truncate=60)
-    return int(args.command == "daily" and not report.where(F.col("status") == "failed").isEmpty())
+    statuses = {job.status for job in report.collect()} if args.command == "daily" else ()
+    return next((code for status, code in EXIT_STATUSES.items() if status in statuses), 0)

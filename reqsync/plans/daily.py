@@ -6,23 +6,28 @@ from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
+from itertools import count, takewhile
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reqsync.functions.classify import first_label
 from reqsync.layouts import EXPORTS, FEED_OF_JOB
+from reqsync.operators.joins import new_records
 from reqsync.operators.reconcile import LEDGER_KEY
 from reqsync.operators.shape import add_constants, append_by_name, map_columns
 from reqsync.plans.fetch import Fetched, fetch_feed, read_fetched
-from reqsync.plans.load import Crm, load_feed, load_report_path
-from reqsync.plans.prepare import Lookups, prepare_job
-from reqsync.plans.publish import read_review_files
+from reqsync.plans.load import Crm, begin_load, load_report_path, loaded_keys
+from reqsync.plans.lookups import Lookups
+from reqsync.plans.prepare import prepare_job
+from reqsync.plans.publish import RUN_COUNTS, read_review_files
 from reqsync.settings import FeedSettings
+from reqsync.sinks.delivery import PayloadWriter
 from reqsync.sinks.journal import Journal
 from reqsync.sinks.loader import LOADED, SKIPPED
-from reqsync.sinks.tables import read_stored, replace_table
+from reqsync.sinks.tables import is_complete, read_stored, replace_table
+from reqsync.sources.routing import in_inbox
 from reqsync.sources.scan import OK
 from reqsync.sources.tables import one_row
 from reqsync.workspace import run_together
@@ -35,6 +40,14 @@ _FIGURES = (
 )
 
 
+class UnusableFeed(Exception):
+    """A feed has inboxes, but none with a sound export and a sound ledger."""
+
+
+def _named(name: object, part: int) -> str:
+    return f"{name}" if part == 1 else f"{name}_part{part}"
+
+
 @dataclass(frozen=True)
 class DailyRun:
     """One day's work on the inboxes in `files`, for the jobs named in `settings`.
@@ -42,6 +55,11 @@ class DailyRun:
     Feeds run side by side, and one that fails is reported without stopping the others. Finished
     steps are journalled and not repeated. The run can thus be restarted after a failure, or be run
     with `load=False` in the morning and again once people have edited the review files.
+
+    An inbox that could not be used is fetched again on every attempt. If others were published in
+    the meantime it becomes a further *part* of the day, with review files of its own under
+    `<job>_part2`, so that nobody's edits are overwritten. There is one CRM, so an export is
+    reconciled with all of its feed's ledger files.
     """
 
     files: DataFrame
@@ -49,10 +67,15 @@ class DailyRun:
     settings: Mapping[str, FeedSettings]
     output: str
     run_date: date
+    writer: PayloadWriter | None = None
     _contacts_lock: threading.Lock = field(default_factory=threading.Lock, init=False, repr=False)
 
     def run(self, load: bool = True) -> DataFrame:
-        """Do the steps that are left, and return the stored report with one row per job."""
+        """Do the steps that are left, and return the stored report with one row per job.
+
+        A job's `status` is the first that applies of `failed`, `blocked` by the row cap, `partial`
+        if some inboxes are unusable, `rows_failed` if its load has rejects, `loaded`, `published`.
+        """
         feeds = sorted({FEED_OF_JOB[job] for job in self.settings})
         attempts = run_together(
             self.files.sparkSession, *(partial(self._run_feed, feed, load) for feed in feeds)
@@ -62,51 +85,80 @@ class DailyRun:
 
     def _run_feed(self, feed: str, load: bool) -> dict[str, str | None]:
         """Fetch the feed, run its jobs, and return each job's error, if any."""
-        jobs = [job for job in self.settings if FEED_OF_JOB[job] == feed]
-        fetch = partial(fetch_feed, self.files, feed, self._staging(feed))
-        if error := self._attempt(f"fetch_{feed}", fetch):
+        jobs = sorted(job for job in self.settings if FEED_OF_JOB[job] == feed)
+        if error := self._attempt(f"fetch_{feed}", partial(self._fetch, feed, jobs[0])):
             return dict.fromkeys(jobs, error)
         runs = (partial(self._run_job, job, load) for job in jobs)
         return dict(zip(jobs, run_together(self.files.sparkSession, *runs)))
 
     def _run_job(self, job: str, load: bool) -> str | None:
-        error = self._attempt(f"publish_{job}", partial(self._publish, job))
-        if error or not load or self.settings[job].crm is None:
-            return error
-        return self._attempt(f"load_{job}", partial(self._load, job))
+        actions = {"publish": self._publish}
+        if load and self.settings[job].crm is not None:
+            actions["load"] = self._load
+        for part in self._parts(FEED_OF_JOB[job]):
+            for name, action in actions.items():
+                step = _named(f"{name}_{job}", part)
+                if not self._is_done(step):
+                    if error := self._attempt(step, partial(action, job, part)):
+                        return error
+                    self._journal.mark(step, self.run_date)
+        return None
 
     def _attempt(self, step: str, action: Callable[[], object]) -> str | None:
-        """Do a step unless it is done already, and return its error, if any."""
-        if self._is_done(step):
-            return None
+        """Do a step and return its error, if any."""
         try:
             action()
         except Exception as error:
             log.exception("%s failed for %s", step, self.run_date)
             return f"{step}: {type(error).__name__}: {error}".splitlines()[0]
-        self._journal.mark(step, self.run_date)
         return None
 
-    def _crm(self, fetched: Fetched) -> Crm:
-        directory = self.lookups.require("crm_users", "crm_contacts")
-        return Crm(fetched.ledger, *directory, f"{self.output}/crm", self._contacts_lock)
-
-    def _publish(self, job: str) -> None:
-        feed, folder = FEED_OF_JOB[job], f"{self.output}/{job}"
-        fetched = read_fetched(self.files.sparkSession, self._staging(feed))
-        crm = self._crm(fetched)
+    def _fetch(self, feed: str, job: str) -> None:
+        """Stage the inboxes that no earlier part has used. They are a part if any is usable."""
+        files, earlier = self.files.where(in_inbox(feed)), self._fetched(feed)
+        for fetched in earlier:
+            files = new_records(files, fetched.inboxes.where("is_usable"), "folder")
+        if earlier and files.isEmpty():
+            return
+        part = len(earlier) + 1
+        fetched = fetch_feed(files, feed, self._staging(feed, part), self.settings[job].file_names)
+        inboxes, usable = fetched.inboxes.agg(F.count("*"), F.count_if("is_usable")).first()
+        if usable or not inboxes:
+            self._journal.mark(_named(f"fetch_{feed}", part), self.run_date)
+        elif not earlier:
+            raise UnusableFeed("no inbox has a sound export and a sound ledger")
+
+    def _publish(self, job: str, part: int) -> None:
+        feed, folder = FEED_OF_JOB[job], f"{self.output}/{_named(job, part)}"
+        fetched = self._fetched(feed)
         rows = map_columns(
-            fetched.reconcilable, *EXPORTS[feed].columns, export_date=F.lit(self.run_date)
+            fetched[part - 1].reconcilable, *EXPORTS[feed].columns, export_date=F.lit(self.run_date)
         )
-        loaded_since = crm.loaded_keys(feed).select(F.col("req_number").cast("string"))
-        ledger = crm.ledger.select(LEDGER_KEY).union(loaded_since)
+        ledger = self._ledger(fetched)
+        loaded_since = loaded_keys(ledger, self._crm_root, feed)
+        ledger = ledger.union(loaded_since.select(F.col("req_number").cast("string")))
         prepare_job(job, rows, ledger, self.lookups, self.settings[job], folder, [self.run_date])
 
-    def _load(self, job: str) -> None:
-        spark, feed = self.files.sparkSession, FEED_OF_JOB[job]
-        crm = self._crm(read_fetched(spark, self._staging(feed)))
-        reviewed = read_review_files(spark, job, f"{self.output}/{job}", self.run_date)
-        load_feed(feed, reviewed, crm, self.settings[job].crm, self.run_date)
+    def _load(self, job: str, part: int) -> None:
+        feed, folder = FEED_OF_JOB[job], f"{self.output}/{_named(job, part)}"
+        directory = self.lookups.require("crm_users", "crm_contacts")
+        ledger = self._ledger(self._fetched(feed))
+        crm = Crm(ledger, *directory, self._crm_root, self._contacts_lock)
+        reviewed = read_review_files(self.files.sparkSession, job, folder, self.run_date)
+        label = _named(self.run_date, part)
+        pending = begin_load(feed, reviewed, crm, self.settings[job].crm, label)
+        (pending if self.writer is None else pending.send(self.writer)).commit()
+
+    def _parts(self, feed: str) -> list[int]:
+        return list(takewhile(lambda part: self._is_done(_named(f"fetch_{feed}", part)), count(1)))
+
+    def _fetched(self, feed: str) -> list[Fetched]:
+        spark = self.files.sparkSession
+        return [read_fetched(spark, self._staging(feed, part)) for part in self._parts(feed)]
+
+    @staticmethod
+    def _ledger(parts: list[Fetched]) -> DataFrame:
+        return append_by_name(fetched.ledger.select(LEDGER_KEY) for fetched in parts)
 
     def _is_done(self, step: str) -> bool:
         return self._journal.is_done(step, self.run_date)
@@ -115,18 +167,23 @@ class DailyRun:
     def _journal(self) -> Journal:
         return Journal(self.files.sparkSession, f"{self.output}/journal")
 
-    def _staging(self, feed: str) -> str:
-        return f"{self.output}/staging/{self.run_date}/{feed}"
+    @property
+    def _crm_root(self) -> str:
+        return f"{self.output}/crm"
+
+    def _staging(self, feed: str, part: int) -> str:
+        return f"{self.output}/staging/{self.run_date}/{_named(feed, part)}"
 
     def _report(self, errors: Mapping[str, str | None]) -> DataFrame:
-        """A job's `status` is `failed`, `published`, `loaded` or, with rejects, `rows_failed`."""
         parts = append_by_name(
             rows.withColumn("job", F.lit(job))
             for job in self.settings
-            for rows in (self._state(job, errors[job]), *self._figures(job))
+            for rows in (self._state(job, errors[job]), *self._inboxes(job), *self._figures(job))
         )
         statuses = {
             "failed": F.count("error") > 0,
+            "blocked": F.bool_or(F.col("outcome") == "blocked"),
+            "partial": F.sum("unusable_files") > 0,
             "rows_failed": F.sum("failed_rows") > 0,
             "loaded": F.bool_or("is_loaded"),
         }
@@ -139,34 +196,44 @@ class DailyRun:
 
     def _state(self, job: str, error: str | None) -> DataFrame:
         """One row for the job, so that it is reported even if none of its steps finished."""
+        last_part = max(self._parts(FEED_OF_JOB[job]), default=1)
         row = map_columns(
             one_row(self.files.sparkSession),
-            is_loaded=F.lit(self._is_done(f"load_{job}")),
+            is_loaded=F.lit(self._is_done(_named(f"load_{job}", last_part))),
             **dict.fromkeys(_FIGURES, F.lit(0)),
         )
         return add_constants(row, {"error": error, "outcome": None})
 
-    def _figures(self, job: str) -> Iterator[DataFrame]:
-        """The counts that the job's finished steps have stored, whichever attempt ran them."""
+    def _inboxes(self, job: str) -> Iterator[DataFrame]:
+        """Each inbox's two files, as the latest attempt to fetch them found them."""
         spark, feed = self.files.sparkSession, FEED_OF_JOB[job]
-
-        def read(path: str, schema: str) -> DataFrame:
-            return read_stored(spark, path, StructType.fromDDL(schema))
-
-        if self._is_done(f"fetch_{feed}"):
-            yield map_columns(
-                read(f"{self._staging(feed)}/report", "file_role string, verdict string"),
-                inboxes=(F.col("file_role") == "feed").cast("long"),
-                unusable_files=(F.col("verdict") != OK).cast("long"),
-            )
-        if self._is_done(f"publish_{job}"):
-            yield spark.read.parquet(f"{self.output}/{job}/runs/run_date={self.run_date}")
-        if self._is_done(f"load_{job}"):
-            outcome, rows = F.col("outcome"), F.col("row_count")
-            report = load_report_path(f"{self.output}/crm", feed, self.run_date)
-            yield map_columns(
-                read(f"{report}/counts", "outcome string, row_count long"),
-                loaded_rows=F.when(outcome == LOADED, rows),
-                skipped_rows=F.when(outcome.isin(*SKIPPED), rows),
-                failed_rows=F.when(~outcome.isin(LOADED, *SKIPPED), rows),
+        paths = (f"{self._staging(feed, part)}/report" for part in count(1))
+        reports = [
+            self._read(path, "folder string, file_role string, verdict string", part=F.lit(part))
+            for part, path in enumerate(takewhile(partial(is_complete, spark), paths))
+        ]
+        if reports:
+            yield append_by_name(reports).groupBy("folder", "file_role").agg(
+                (F.col("file_role") == "feed").cast("long").alias("inboxes"),
+                (F.max_by("verdict", "part") != OK).cast("long").alias("unusable_files"),
             )
+
+    def _figures(self, job: str) -> Iterator[DataFrame]:
+        """The counts that the job's finished steps have stored, whichever attempt ran them."""
+        feed, outcome, rows = FEED_OF_JOB[job], F.col("outcome"), F.col("row_count")
+        for part in self._parts(feed):
+            if self._is_done(_named(f"publish_{job}", part)):
+                runs = f"{self.output}/{_named(job, part)}/runs/run_date={self.run_date}"
+                yield self._read(runs, " long, ".join([*RUN_COUNTS, "outcome string"]))
+            if self._is_done(_named(f"load_{job}", part)):
+                report = load_report_path(self._crm_root, feed, _named(self.run_date, part))
+                yield map_columns(
+                    self._read(f"{report}/counts", "outcome string, row_count long"),
+                    loaded_rows=F.when(outcome == LOADED, rows),
+                    skipped_rows=F.when(outcome.isin(*SKIPPED), rows),
+                    failed_rows=F.when(~outcome.isin(LOADED, *SKIPPED), rows),
+                )
+
+    def _read(self, path: str, schema: str, **added: Column) -> DataFrame:
+        stored = read_stored(self.files.sparkSession, path, StructType.fromDDL(schema))
+        return stored.withColumns(added)

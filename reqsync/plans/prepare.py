@@ -1,18 +1,16 @@
 """Prepare any of the feed jobs by name."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, fields
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from reqsync.plans.feed_a import prepare_feed_a
 from reqsync.plans.feed_b import prepare_feed_b, prepare_retired_feed_b
 from reqsync.plans.feed_c import prepare_feed_c
+from reqsync.plans.lookups import Lookups
 from reqsync.plans.publish import Published
 from reqsync.settings import FeedSettings
-from reqsync.sources.tables import read_table
-from reqsync.workspace import list_names
 
 # Each job's function, and the lookup tables that it takes after the feed and the ledger.
 _JOBS = {
@@ -23,30 +21,6 @@ _JOBS = {
 }
 
 
-@dataclass(frozen=True)
-class Lookups:
-    """The tables that the jobs consult. One that no configured job needs may be left out."""
-
-    crm_users: DataFrame | None = None
-    crm_contacts: DataFrame | None = None
-    pay_bands_b: DataFrame | None = None
-    pay_bands_c: DataFrame | None = None
-    employees: DataFrame | None = None
-    coach_map: DataFrame | None = None
-
-    def require(self, *names: str) -> list[DataFrame]:
-        if missing := [name for name in names if getattr(self, name) is None]:
-            raise LookupError(f"missing lookup tables: {', '.join(missing)}")
-        return [getattr(self, name) for name in names]
-
-
-def read_lookups(spark: SparkSession, data_dir: str) -> Lookups:
-    """The lookup tables that `data_dir` has."""
-    present = list_names(spark, data_dir)
-    names = [table.name for table in fields(Lookups) if f"{table.name}.parquet" in present]
-    return Lookups(**{name: read_table(spark, data_dir, name) for name in names})
-
-
 def prepare_job(
     job: str,
     feed: DataFrame,

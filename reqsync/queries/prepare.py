@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reqsync.plans import feed_a, feed_b, feed_c, fetch
 from reqsync.plans.cycle import DailyCycle
 from reqsync.plans.daily import DailyRun
-from reqsync.plans.prepare import read_lookups
+from reqsync.plans.lookups import read_lookups
 from reqsync.plans.publish import Published
 from reqsync.queries import SETTINGS
 from reqsync.sources.tables import read_table, read_tables

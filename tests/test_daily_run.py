@@ -1,16 +1,21 @@
 """The daily run and the command line, from a folder tree to the CRM's tables."""
 
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from reqsync.cli import main
+from reqsync.plans.daily import DailyRun
+from reqsync.plans.lookups import Lookups, fetch_sheets, with_sheets
 from reqsync.queries.catalog import QUERIES
-from reqsync.settings import read_settings
+from reqsync.settings import CrmAccount, FeedASettings, read_settings
+from reqsync.sources.folder_tree import list_files
 from tests import documents as docs
 from tests import tables
 from tests.documents import File
 from tests.support import assert_same_rows, values
+from tests.tables import MONDAY
 
 ACCOUNT = 'crm = { account_id = "ACC", agreement_id = "AGR", account_manager_id = "MGR" }'
 SETTINGS = f"""
@@ -93,6 +98,78 @@ def test_two_days_with_an_edit_a_failure_and_a_restart(spark, options, output):
     assert values(spark.read.parquet(f"{output}/crm/jobs_a"), "req_number") == [1, 2]
 
 
+def export(site: str, *keys: str, hour: int = 6) -> File:
+    content = docs.export_bytes("a", *({"job_req_id": key} for key in keys)) if keys else b""
+    return File(f"inbox/a/{site}", "Requisitions.csv", content, datetime(2024, 11, 4, hour))
+
+
+def ledger_file(site: str, *keys: str) -> File:
+    return File(f"inbox/a/{site}", "report1.csv", docs.ledger_bytes(*keys))
+
+
+def test_corrected_exports_are_picked_up_and_edits_are_kept(spark, tmp_path, output):
+    crm = Lookups(tables.users(spark), tables.contacts(spark, "Hal Moor"))
+    settings = {"a": FeedASettings(crm=CrmAccount("ACC", "AGR", "MGR"))}
+
+    def run_with(*files: File, lookups: Lookups = Lookups(), load: bool = False) -> tuple:
+        listed = list_files(spark, docs.drop_into(tmp_path / "store", *files))
+        report = DailyRun(listed, lookups, settings, output, MONDAY).run(load)
+        return report.select("status", "inboxes", "unusable_files", "batch_rows").first()
+
+    empty = [export("1"), export("2"), ledger_file("1", "9"), ledger_file("2", "8")]
+    assert run_with(*empty) == ("failed", 2, 2, 0)
+    # Key 8 is only in the other inbox's ledger, but there is one CRM.
+    assert run_with(export("1", "1", "8", hour=7)) == ("partial", 2, 1, 1)
+    (batch,) = Path(output).glob("a/review/*/*/*.csv")
+    batch.write_text(batch.read_text().replace("Clerk - 1", "Edited - 1"))
+    assert run_with() == ("partial", 2, 1, 1)
+    assert run_with(export("2", "2", "9", hour=8), lookups=crm, load=True) == ("loaded", 2, 0, 2)
+    jobs = spark.read.parquet(f"{output}/crm/jobs_a")
+    assert values(jobs, "job_name") == ["Clerk - 2", "Edited - 1"]
+
+
+def test_a_store_that_does_not_exist_is_an_error(spark, options):
+    with pytest.raises(FileNotFoundError, match="no folder"):
+        run("daily --run-date 2024-11-04", options | {"store": f"{options['store']}-mistyped"})
+
+
+def band_sheet(site: str, tab: str, mid_pay: float) -> File:
+    rows = docs.sheet_xml([["MID", "SG", "MIN", "MAX"], [mid_pay, 12, 10, 90]])
+    return File(f"lookups/{site}", "Salary Grades.xlsx", docs.package({tab: rows}))
+
+
+def test_the_daily_run_takes_one_sites_sheets_as_its_lookups(spark, tmp_path, options, output):
+    header = ["Compensation Grade", "Job Class ID", "MIN", "MID", "MAX", "FLSA"]
+    rates = docs.csv_bytes([header, ["G1", "K1", "$10", "$20", "$30", "EXEMPT"]])
+    sheets = [band_sheet("1", "Main", 50), band_sheet("2", "Main", 60)]
+    docs.drop_into(tmp_path / "store", *sheets, File("lookups/1", "Hourly Rates.csv", rates))
+    assert run(f"sheets --output {tmp_path}/sheets", options, "store") == 0
+    command = f"daily --run-date 2024-11-04 --no-load --sheets {tmp_path}/sheets lookups/1"
+    assert run(command, options) == 0
+    pay = [values(spark.read.parquet(f"{output}/{job}/audit"), "salary_high") for job in "bc"]
+    assert pay == [[50], [41_600]]
+
+
+def test_a_refused_sheet_is_reported_and_nothing_stands_in_for_it(spark, output):
+    fetch_sheets(docs.file_table(spark, band_sheet("1", "Main", 50)), output)
+    files = docs.file_table(spark, band_sheet("1", "Main", 50), band_sheet("1", "Other", 60))
+    verdicts = dict(fetch_sheets(files, output).report.select("sheet", "verdict").collect())
+    assert verdicts.pop("bands_b") == "no_sheet" and list(verdicts.values()) == ["missing"] * 3
+    stale = Lookups(pay_bands_b=tables.annual_bands(spark))
+    assert with_sheets(spark, stale, output, "lookups/1").pay_bands_b is None
+    with pytest.raises(LookupError, match="lookups/2"):
+        with_sheets(spark, stale, output, "lookups/2")
+
+
+def test_saved_files_are_loaded_from_the_store(spark, tmp_path, options, output):
+    lines = docs.csv_bytes([["Client Req Number", "Job Name", "Record Owner"], [5, "Cook", "Vale"]])
+    saved = [File("review/a/1", f"{stamp}.csv", lines) for stamp in ("20241104", "undated")]
+    docs.drop_into(tmp_path / "store", *saved)
+    assert run("load-saved --run-date 2024-11-04", options) == 0
+    assert main(["compact", f"{output}/jobs_a"]) == 0
+    assert values(spark.read.parquet(f"{output}/jobs_a"), "job_name") == ["Cook"]
+
+
 def test_prepare_and_load_as_separate_commands(spark, options, output):
     assert run("prepare a --run-date 2024-11-04", options, "data", "settings", "output") == 0
     assert run(f"load a --published {output}", options, "data", "settings", "output") == 0
@@ -104,12 +181,13 @@ def test_prepare_and_load_as_separate_commands(spark, options, output):
     [
         ("fetch c", "store", "export", 2),
         ("inboxes", "store", "batches", 2),
-        ("watch", "store", "staging", 3),
+        ("watch", "store", "staging/exports", 3),
+        ("intake", "store data", "jobs", 2),
         ("cycle", "data", "jobs", 2),
     ],
 )
 def test_single_commands(spark, options, output, command, source, table, rows):
-    assert run(command, options, source, "output") == 0
+    assert run(command, options, *source.split(), "output") == 0
     assert spark.read.parquet(f"{output}/{table}").count() == rows
 
 

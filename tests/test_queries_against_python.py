@@ -1,27 +1,41 @@
 """The queries that SQL cannot state, against plain Python over the sample tables."""
 
+import csv
 import json
 import re
 from collections import Counter, defaultdict
+from contextlib import suppress
 from datetime import datetime, timedelta
 from zipfile import BadZipFile
 
+import pyarrow as pa
 import pytest
 
-from reqsync.layouts import EXPORTS, FEED_A_HEADERS, REVIEW_CELLS
+from reqsync.layouts import EXPORTS, FEED_A_HEADERS, LOOKUP_SHEETS, REVIEW_CELLS
+from reqsync.queries import expected_sql
 from reqsync.queries.catalog import QUERIES
 from reqsync.sources.tables import read_table
 from tests.documents import Number, read_csv_bytes, read_workbook_bytes
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, duck
 
 EXPORT_NAMES = {"a": "Requisit", "b": "Output", "c": "REC - "}
+DAMAGE = (BadZipFile, UnicodeDecodeError, csv.Error)
 HEADERS_A = [header for (header,) in FEED_A_HEADERS.values()]
 
 
+def oldest_first(spark, data_dir: str, table: str) -> list:
+    rows = read_table(spark, data_dir, table).collect()
+    return sorted(rows, key=lambda file: (file.modified_at, file.file_name, file.file_id))
+
+
 @pytest.fixture(scope="module")
 def files(spark, data_root):
-    rows = read_table(spark, f"{data_root}/sf0.01", "drop_files").collect()
-    return sorted(rows, key=lambda file: (file.modified_at, file.file_name, file.file_id))
+    return oldest_first(spark, f"{data_root}/sf0.01", "drop_files")
+
+
+@pytest.fixture(scope="module")
+def annex(spark, data_dir):
+    return oldest_first(spark, data_dir, "annex_files")
 
 
 @pytest.fixture
@@ -52,6 +66,12 @@ def records(file, banner_rows: int = 0, encoding: str = "utf-8-sig") -> list[dic
     ]
 
 
+def records_if_sound(file, *options) -> list[dict]:
+    with suppress(*DAMAGE):
+        return records(file, *options)
+    return []
+
+
 def read_export(file, feed: str) -> tuple[str, list[dict]]:
     """The verdict and, if it is `ok`, the records."""
     layout = EXPORTS[feed]
@@ -173,23 +193,133 @@ def test_scan_directory_pages(query, files):
     assert_same_rows(query("scan_directory_pages"), expected)
 
 
-def test_scan_review_files(query, files):
+def newest_reviews(files) -> dict:
     chosen = {}
     for file in named(files, "review/"):
         if stamp := re.search(r"\d{8}|\d+\.\d+\.\d+", file.file_name):
             day = datetime.strptime(stamp[0], "%m.%d.%y" if "." in stamp[0] else "%Y%m%d").date()
             chosen[file.folder, day] = file
+    return chosen
+
+
+def test_scan_review_files(query, files):
     expected = [
         (
             *place, file.file_id, line["Client Req Number"], line["Job Name"],
             line["Record Owner"] or line["Job Owner"], line["Salary High"],
         )
-        for place, file in chosen.items()
+        for place, file in newest_reviews(files).items()
         for line in records(file)
     ]
     assert_same_rows(query("scan_review_files"), expected)
 
 
+def test_fetch_lookup_sheets(spark, data_dir, annex):
+    result, expected = QUERIES["fetch_lookup_sheets"](spark, data_dir), []
+    for sheet, (text, layout) in LOOKUP_SHEETS.items():
+        columns = {header: column for column, (header,) in layout.headers.items()}
+        for folder, file in newest(named(annex, "lookups/", text)).items():
+            with suppress(*DAMAGE):
+                if sheet == "bands_c":
+                    header, *rows = filter(None, read_csv_bytes(file.file_bytes))
+                else:
+                    tab = read_workbook_bytes(file.file_bytes, layout.sheet)
+                    header, *rows = tab.values() or [[]]
+                for line_no, row in enumerate(rows if columns.keys() <= set(header) else [], 1):
+                    cells = {columns.get(name): cell or None for name, cell in zip(header, row)}
+                    expected.append((folder, sheet, line_no, *map(cells.get, result.columns[3:])))
+    assert_same_rows(result, expected)
+
+
+def jobs_by_sql(connection) -> list[dict]:
+    """What the statements of the three loads return."""
+    return [
+        job | {"feed": feed, "req_key": str(job["req_number"])}
+        for feed in "abc"
+        for job in pa.table(connection.sql(expected_sql()[f"load_feed_{feed}"])).to_pylist()
+    ]
+
+
+def test_load_saved_review_files(spark, data_dir, annex):
+    lines = []
+    for (folder, day), file in newest_reviews(annex).items():
+        is_utf8 = file.file_bytes.decode(errors="ignore").encode() == file.file_bytes
+        for record in records_if_sound(file, 0, "utf-8-sig" if is_utf8 else "latin-1"):
+            cells = {re.sub("[ /]", "_", name.lower()): cell for name, cell in record.items()}
+            cells.setdefault("record_owner", cells.get("job_owner"))
+            if isinstance(serial := cells.get("budgeted_start_date"), Number):
+                start = datetime(1899, 12, 30) + timedelta(int(float(serial)))
+                cells["budgeted_start_date"] = f"{start:%Y-%m-%d}"
+            feed = folder.split("/")[1]
+            batch = dict(batch_id=1, revision=1, feed=feed, run_date=day, saved_at=day)
+            lines.append(batch | {cell: cells.get(cell) for cell in REVIEW_CELLS})
+    with duck(data_dir) as connection:
+        connection.from_arrow(pa.Table.from_pylist(lines)).create_view("reviewed_rows")
+        jobs = jobs_by_sql(connection)
+    result = QUERIES["load_saved_review_files"](spark, data_dir)
+    assert_same_rows(result, ([job.get(name) for name in result.columns] for job in jobs))
+    assert {job["feed"] for job in jobs} == set("abc")
+
+
+def test_send_resolved_jobs(spark, data_dir):
+    with duck(data_dir) as connection:
+        jobs = {(job["feed"], job["req_key"]): job for job in jobs_by_sql(connection)}
+    result = QUERIES["send_resolved_jobs"](spark, data_dir).collect()
+    assert sorted(row[:2] for row in result) == sorted(jobs)
+    for row in result:
+        job = jobs[row[:2]]
+        if len(job["job_name"]) > 80:
+            assert row[2:] == ("refused", 0, *[None] * 5)
+            continue
+        shown = ("job_name", "owner_id", "salary_high", "contact_id")
+        assert row[2:-1] == ("sent", 1, *map(job.get, shown))
+        if row.feed != "b":
+            assert row.has_contact == ({job["contact_id"], job["new_contact"]} != {None})
+    assert {row.outcome for row in result} == {"sent", "refused"}
+
+
+def test_stream_drops_to_new_jobs(spark, data_dir, files, annex):
+    ledger = read_table(spark, data_dir, "job_ledger").collect()
+    known, expected = {None, *(number(job.client_req_number) for job in ledger)}, []
+
+    def arrival(file) -> tuple:
+        return file.modified_at, "Requisit" in file.file_name, file.file_id
+
+    for file in sorted(named(files + annex, "inbox/a/"), key=arrival):
+        if re.search("report1|Loaded Jobs", file.file_name):
+            jobs = records_if_sound(file, 0, "latin-1")
+            known |= {number(job["Client Req Number"]) for job in jobs}
+        elif "Requisit" in file.file_name and records_if_sound(file, 2):
+            for record in read_export(file, "a")[1]:
+                key, title = number(record["Job Req ID"]), record["External Title"]
+                if record["Requisition Status"] == "Open" and key not in known:
+                    known.add(key)
+                    name = title and f"{title} - {key}"
+                    expected.append((key, file.folder, file.file_id, name, record["Recruiter"]))
+    assert_same_rows(QUERIES["stream_drops_to_new_jobs"](spark, data_dir), expected)
+
+
+def test_the_comparison_of_feed_bs_jobs_agrees_with_their_statements(spark, data_dir):
+    fields, cells = ("job_owner", "coach", "pay_grade", "salary_low", "salary_high"), []
+    with duck(data_dir) as connection:
+        for name in ("prepare_feed_b", "prepare_retired_feed_b"):
+            cells.append(defaultdict(list))
+            for row in pa.table(connection.sql(expected_sql()[name])).to_pylist():
+                shown = {f: None if row[f] is None else str(row[f]) for f in fields}
+                cells[-1][row["export_date"], row["req_number"]].append(shown)
+    current, retired = map(dict, cells)
+    result = QUERIES["compare_current_with_retired"](spark, data_dir).collect()
+    alone = {"only_current": current.keys() - retired, "only_retired": retired.keys() - current}
+    for kind, keys in alone.items():
+        assert sorted(row[:2] for row in result if row.difference == kind) == sorted(keys)
+    single = {key for key in current.keys() & retired if len(current[key] + retired[key]) == 2}
+    pairs = [(key, f, current[key][0][f], retired[key][0][f]) for key in single for f in fields]
+    assert_same_rows(
+        (row for row in result if row[:2] in single and row.field_name in fields),
+        [(*key, "differs", field, new, old) for key, field, new, old in pairs if new != old],
+    )
+
+
 def test_contacts_in_batch_and_as_a_stream(spark, data_dir):
     lines = read_table(spark, data_dir, "reviewed_rows").collect()
     managers = [line.contact if line.feed == "c" else line.hiring_manager for line in lines]
@@ -237,14 +367,24 @@ def test_deliver_job_payloads(spark, data_dir):
     assert_same_rows(parsed, expected)
 
 
-def test_the_daily_run_accounts_for_every_published_row(spark, data_root):
-    report = {
-        row.job: row
-        for row in QUERIES["daily_run_all_feeds"](spark, f"{data_root}/sf0.01").collect()
-    }
-    assert report["b0"].status == "published"
-    for row in map(report.get, "abc"):
-        assert row.status == ("rows_failed" if row.failed_rows else "loaded")
-        assert row.batch_rows == row.loaded_rows + row.skipped_rows + row.failed_rows
+def test_the_daily_run_reports_what_the_inboxes_hold(query, files):
+    report = {row.job: row for row in query("daily_run_all_feeds").collect()}
+    for feed in "abc":
+        inboxes = {file.folder for file in named(files, f"inbox/{feed}/")}
+        ledgers = newest(named(files, f"inbox/{feed}/", "report1"))
+        read = {f: read_export(file, feed) for f, file in newest(exports(files, feed)).items()}
+        unusable = 2 * len(inboxes) - len(ledgers) - [v for v, _ in read.values()].count("ok")
+        rows = [row for folder in read.keys() & ledgers for row in read[folder][1]]
+        job = report[feed]
+        assert (job.inboxes, job.rows_read) == (len(inboxes), len(rows))
+        assert (job.status, job.unusable_files) == ("partial", unusable)
+        assert job.batch_rows == job.loaded_rows + job.skipped_rows + job.failed_rows
+        if feed == "a":
+            jobs = [job for file in ledgers.values() for job in records(file, 0, "latin-1")]
+            known = {number(job["Client Req Number"]) for job in jobs} - {None}
+            listed = [row["Job Req ID"] for row in rows if row["Requisition Status"] == "Open"]
+            unloaded = [key for key in map(number, listed) if key not in known]
+            assert job.batch_rows + job.rejected_rows == len(unloaded)
+    assert (report["b0"].rows_read, report["b0"].loaded_rows) == (report["b"].rows_read, 0)
     # The sample's ledger files hold every requisition that feed C's exports have open.
     assert [report[job].loaded_rows > 0 for job in "abc"] == [True, True, False]
