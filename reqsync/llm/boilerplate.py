@@ -81,7 +81,8 @@ def _boilerplate_by_host(texts: DataFrame, max_share: float, min_pages: int) ->
         .where(F.col("holders") >= min_pages)
     )
     totals = counts.where(F.col("line") == blank).select("host", "holders", "holders")
-    shares = salted_lookup(counts, totals.toDF("host", "size", "pages"), "host", "size", F.col("line"))
+    totals = totals.toDF("host", "size", "pages")
+    shares = salted_lookup(counts, totals, "host", "size", F.col("line"))
     content = F.when(F.col("line") != blank, F.col("line"))
     return materialize(
         shares.where(F.col("holders") / F.col("pages") > max_share)

@@ -69,7 +69,8 @@ def likeness(first: Column, second: Column) -> Column:
         return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
     cosine = F.try_divide(dot(first, second), F.sqrt(dot(first, first) * dot(second, second)))
-    return F.when(first == second, 1.0).otherwise(F.least(F.greatest(cosine, F.lit(0.0)), F.lit(1.0)))
+    clamped = F.least(F.greatest(cosine, F.lit(0.0)), F.lit(1.0))
+    return F.when(first == second, 1.0).otherwise(clamped)
 
 
 def to_hex(stored: Column) -> Column:

@@ -47,7 +47,8 @@ def parse_piece_model(content: bytes) -> PieceModel:
         "has no byte fallback": kinds.count(BYTE) != 256,
         "has user-defined or unused pieces": USER_DEFINED in kinds or UNUSED in kinds,
         "rewrites text": normalizer.get(CHARACTER_MAP) or normalizer.get(REMOVE_EXTRA_SPACES, 1),
-        "marks spaces otherwise": trainer.get(SPACE_AS_SUFFIX) or not normalizer.get(MARK_SPACES, 1),
+        "puts spaces at the ends of words": trainer.get(SPACE_AS_SUFFIX),
+        "does not mark spaces": not normalizer.get(MARK_SPACES, 1),
     }
     if found := [fault for fault, applies in faults.items() if applies]:
         raise ValueError(f"the model {', '.join(found)}")

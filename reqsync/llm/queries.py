@@ -53,8 +53,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it is too long for one context."""
-    counted = count_tokens(read_table(spark, data_dir, "documents"), vocabulary_path(WORD_TOKENIZER))
-    return counted.select(
+    docs = read_table(spark, data_dir, "documents")
+    return count_tokens(docs, vocabulary_path(WORD_TOKENIZER)).select(
         "doc_id",
         F.octet_length(text_or_empty("text")).cast("long").alias("n_bytes"),
         "n_tokens",

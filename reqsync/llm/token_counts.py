@@ -47,7 +47,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text: str = "text") -> Da
 def count_merges(symbols: list[str], ranks: Mapping[tuple[str, str], int]) -> int:
     """How often the lowest-ranked adjacent pair, the leftmost of equals, can be merged."""
     rank_of, end = ranks.get, len(symbols)
-    heap = [(rank, at) for at, rank in enumerate(map(rank_of, pairwise(symbols))) if rank is not None]
+    pair_ranks = map(rank_of, pairwise(symbols))
+    heap = [(rank, at) for at, rank in enumerate(pair_ranks) if rank is not None]
     heapify(heap)
     # One empty node closes the list at both ends, as positions `end` and -1.
     nodes = [*symbols, None]

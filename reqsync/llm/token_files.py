@@ -110,7 +110,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 yield from _unpack(pa.ipc.open_stream(stream), shard["start"])
 
     manifest = read_manifest(spark, root).select("file", "start")
-    stored = manifest.repartition(max(manifest.count(), 1)).mapInArrow(read_shards, DOCUMENT_COLUMNS)
+    one_per_task = manifest.repartition(max(manifest.count(), 1))
+    stored = one_per_task.mapInArrow(read_shards, DOCUMENT_COLUMNS)
     return stored.withColumn("n_tokens", (F.length("input_ids") / 4).cast("long"))
 
 

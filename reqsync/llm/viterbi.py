@@ -51,7 +51,8 @@ class MergeRule:
 
     def __init__(self, model: PieceModel, table: PieceTable):
         self._table = table
-        self._powers = np.array([pow(HASH_BASE, n, 1 << 64) for n in range(table.longest + 1)], "u8")
+        powers = [pow(HASH_BASE, n, 1 << 64) for n in range(table.longest + 1)]
+        self._powers = np.array(powers, np.uint64)
         shape = (len(table.scores), table.longest)
         self._next_score = np.full(shape, -np.inf, np.float32)
         self._first, self._last = np.zeros(shape, np.int32), np.zeros(shape, np.int32)
@@ -131,7 +132,8 @@ class Segmenter:
             totals = best[end - reach : end][::-1] + table.scores[pieces]
             if self._rule:
                 possible = totals > -np.inf
-                allowed = self._may_follow(last[end - reach : end][::-1][possible], pieces[possible])
+                before = last[end - reach : end][::-1]
+                allowed = self._may_follow(before[possible], pieces[possible])
                 totals[possible] += np.where(allowed, 0, -np.inf)
             choice = totals.argmax(axis=0)
             best[end], last[end] = totals[choice, words], pieces[choice, words]
@@ -147,7 +149,7 @@ class Segmenter:
         return path[1:]
 
     def _may_follow(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The merge rule behind a cache whose slots hold a pair and, in the last bit, its verdict."""
+        """The merge rule behind a cache whose slots hold a pair and, in one bit, its verdict."""
         pairs = left * len(self.table.scores) + right
         slots = pairs.view(np.uint64) * np.uint64(HASH_BASE) >> np.uint64(64 - REMEMBERED_PAIR_BITS)
         verdicts = self._verdicts[slots]

@@ -31,6 +31,7 @@ TEXT = prose(random.Random(1), 30)
 ROWS = [
     *[(1, TEXT, "en", "a", 1)] * 2, (2, TEXT, "de", "a", None), (3, "", "en", None, 0),
     (None, "No id.", None, "a", 6), (4, None, "en", "b", None), (None,) * 5,
+    (5, prose(random.Random(2), 50_000), "en", "b", None),
 ]
 
 # The names of results and of working columns, one in other case and one that needs quoting.
@@ -52,6 +53,10 @@ def pieces_and_back(docs: DataFrame) -> DataFrame:
     return decode_pieces(encode_pieces(docs, model), model)
 
 
+def short_items(docs: DataFrame) -> DataFrame:
+    return docs.where("doc_id IS DISTINCT FROM 5").withColumn("item_id", F.col("doc_id"))
+
+
 def toxicity(docs: DataFrame) -> DataFrame:
     labels = docs.withColumn("toxic", F.col("doc_id") % 2)
     return score_toxicity(docs, fit_toxicity_model(docs, labels))
@@ -67,7 +72,7 @@ OPERATORS = NATIVE | {
     "token counts": lambda docs: count_tokens(docs, vocabulary_path(WORD_TOKENIZER)),
     "pieces": pieces_and_back,
     "toxicity": toxicity,
-    "leaks": lambda docs: find_leaks(docs, docs.withColumn("item_id", F.col("doc_id"))),
+    "leaks": lambda docs: find_leaks(docs, short_items(docs)),
     "groups": group_near_copies,
     "near copies": drop_near_copies,
     "language": lambda docs: identify_language(docs, fit_language_model(docs)),

@@ -32,9 +32,9 @@ def test_a_line_is_boilerplate_only_where_its_share_is_over_the_limit(spark):
 
 
 def test_a_hot_host_and_pages_without_one_against_counting_by_hand(spark):
-    rng = random.Random(1)
+    rng, sites = random.Random(1), ["hot"] * 5 + ["b", "c", None]
     made = [
-        (rng.choice(["hot"] * 5 + ["b", "c", None]), [str(int(rng.expovariate(0.05))) for _ in range(8)])
+        (rng.choice(sites), [str(int(rng.expovariate(0.05))) for _ in range(8)])
         for _ in range(1500)
     ]
     sizes = Counter(site for site, _ in made)
@@ -43,7 +43,8 @@ def test_a_hot_host_and_pages_without_one_against_counting_by_hand(spark):
     with configured(spark, AS_IF_LARGE):
         rows = pages(spark, *((site, "\n".join(lines)) for site, lines in made))
         cleaned = by_id(drop_boilerplate(rows, max_share=0.1), "text")
-    assert cleaned == ["\n".join(x for x in lines if (site, x) not in banned) for site, lines in made]
+    kept = ([line for line in lines if (site, line) not in banned] for site, lines in made)
+    assert cleaned == list(map("\n".join, kept))
 
 
 def test_very_long_pages_of_nothing_but_boilerplate(spark):

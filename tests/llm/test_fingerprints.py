@@ -41,7 +41,9 @@ def test_fingerprints_equal_plain_sums(spark):
 
 
 def test_order_and_spacing_do_not_count_but_repeats_do(spark):
-    pairs = [("a\nb", "b\r\n\n a\n"), (None, " \n"), ("a\nb", "a\nb\nb"), ("a\nb", "a b"), ("a", "")]
+    pairs = [
+        ("a\nb", "b\r\n\n a\n"), (None, " \n"), ("a\nb", "a\nb\nb"), ("a\nb", "a b"), ("a", "")
+    ]
     equal = fingerprint(F.col("a")) == fingerprint(F.col("b"))
     assert of_pairs(spark, pairs, equal) == [True, True, False, False, False]
 

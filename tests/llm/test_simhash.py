@@ -81,8 +81,8 @@ def test_a_third_of_all_rows_as_copies(spark):
 def test_exactly_one_row_of_each_group_stays(spark):
     long = prose(random.Random(1), 3000)
     rows = [
-        (5, long), (3, long + " more"), (None, long), (1, None), (2, " "), (7, "twice"), (7, "twice"),
-        (None, "nameless"), (None, "also nameless"),
+        (5, long), (3, long + " more"), (None, long), (1, None), (2, " "),
+        (7, "twice"), (7, "twice"), (None, "nameless"), (None, "also nameless"),
     ]
     kept = drop_near_copies(table(spark, "doc_id long, text string", rows))
     assert_same_rows(kept, [rows[1], rows[3], *rows[6:]])

@@ -33,7 +33,7 @@ def as_stored(doc_ids, id_lists) -> list[tuple]:
     """Each document's id, start, stored bytes and length."""
     ended = [np.array([*ids, 1], "<u4") for ids in id_lists]
     starts = accumulate(map(len, ended), initial=0)
-    return [(doc_id, at, ids.tobytes(), len(ids)) for doc_id, at, ids in zip(doc_ids, starts, ended)]
+    return [(key, at, ids.tobytes(), len(ids)) for key, at, ids in zip(doc_ids, starts, ended)]
 
 
 @pytest.mark.parametrize("name", TOKENIZERS)
@@ -55,7 +55,8 @@ def test_sequences_and_masks_are_views_of_the_mapped_file(spark, output, word_to
     shard = TokenShard(f"{output}/{listed.file}")
     sequences = {n: shard[n] for n in random.Random(1).sample(range(len(shard)), len(shard))}
     assert pa.total_allocated_bytes() <= allocated
-    assert (listed.n_documents, listed.n_tokens, listed.n_sequences) == (50, len(stream), len(shard))
+    assert (listed.n_documents, listed.n_tokens) == (50, len(stream))
+    assert listed.n_sequences == len(shard)
     for number, (ids, mask) in sequences.items():
         real = stream[16 * number : 16 * number + 16]
         assert ids.tolist() == real + [0] * (16 - len(real))
@@ -83,10 +84,11 @@ def test_ids_and_counts_of_the_sample_documents(spark, data_dir, sample_document
     ids = library_ids(word_tokenizer, texts)
     assert_same_rows(
         queries.stored_token_ids(spark, data_dir),
-        [(doc_id, at, n, zlib.crc32(content)) for doc_id, at, content, n in as_stored(doc_ids, ids)],
+        [(key, at, n, zlib.crc32(content)) for key, at, content, n in as_stored(doc_ids, ids)],
     )
     sizes = zip(doc_ids, (len((text or "").encode()) for text in texts), map(len, ids))
-    assert_same_rows(queries.token_counts(spark, data_dir), [(*row, row[2] > 2048) for row in sizes])
+    counts = [(*row, row[2] > 2048) for row in sizes]
+    assert_same_rows(queries.token_counts(spark, data_dir), counts)
 
 
 @pytest.mark.parametrize("name", TOKENIZERS)

@@ -47,13 +47,14 @@ def test_the_index_finds_the_exact_neighbours_and_skips_most_blocks(monkeypatch)
     offsets = offsets_of(np.count_nonzero(matrix, axis=1))
     index = BlockMaxIndex(terms, matrix[rows, terms], offsets, 40)
     score, scored = index._score, []
-    monkeypatch.setattr(index, "_score", lambda *chosen: scored.append(score(*chosen)) or scored[-1])
+    monkeypatch.setattr(index, "_score", lambda *some: scored.append(score(*some)) or scored[-1])
     for query in matrix[:300]:
         found, products = index.nearest(np.flatnonzero(query), query[query > 0], 5)
         exact = matrix @ query
         best = np.argsort(-exact, kind="stable")[: min(5, np.count_nonzero(exact))]
         assert found.tolist() == best.tolist() and products.tolist() == exact[best].tolist()
-    assert sum(len(vectors) for vectors, _ in scored) < np.count_nonzero(matrix[:300] @ matrix.T) / 2
+    sharing_a_term = np.count_nonzero(matrix[:300] @ matrix.T)
+    assert sum(len(vectors) for vectors, _ in scored) < sharing_a_term / 2
 
 
 def test_evidence_is_the_nearest_by_plain_tf_idf(spark, corpus, model):
