@@ -1,6 +1,10 @@
 """Language identification by multinomial naive Bayes over hashed character n-grams.
 
 The n-grams are taken from the lower-cased letters of each word, with a space at its borders.
+
+Naive Bayes is all but certain of its best language, even for a text in none of them. One further
+class, to which all buckets are equally likely, therefore stands for anything else. It is never
+predicted, but takes the probability of texts that no language explains better than chance does.
 """
 
 from collections import defaultdict
@@ -20,6 +24,9 @@ from reqsync.llm.words import Characters, WordMemo, spaced_letters, split_words
 
 UNDETERMINED = "und"
 
+# The prior odds of a text being in none of the model's languages.
+OTHER_ODDS = 0.01
+
 # The matrix is broadcast: at four bytes a cell this is 128 MB, or 256 languages by default.
 MAX_MODEL_CELLS = 1 << 25
 
@@ -72,7 +79,7 @@ def fit_language_model(
     Each task adds up its own rows, so what is shuffled and collected is bounded by the matrix,
     whose size is checked first. Without such rows the model knows no language.
     """
-    labelled = docs.select(F.col(lang).cast("string").alias("lang"), text_or_empty(text).alias("text"))
+    labelled = docs.select(F.col(lang).cast("string"), text_or_empty(text)).toDF("lang", "text")
     labelled = labelled.where(F.col("lang").isNotNull())
     if labelled.select("lang").distinct().count() * ngrams.buckets > MAX_MODEL_CELLS:
         raise ValueError("too many languages for this many buckets: lower bucket_bits")
@@ -107,9 +114,10 @@ def fit_language_model(
 def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add `lang_pred`, the likeliest language of the whole text, and `lang_score`, its posterior.
 
-    A text that is null or has no letter is `und` with score 0, and so is every text if the model
-    knows no language. Of tied languages the first by name wins. Nothing but the text is read, so
-    repeated rows get equal results, and an empty table stays empty.
+    Gibberish and text in an unknown script score near 0. A text that is null or has no letter is
+    `und` with score 0, and so is every text if the model knows no language. Of tied languages the
+    first by name wins. Nothing but the text is read, so repeated rows get equal results, and an
+    empty table stays empty.
     """
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "lang_score": F.lit(0.0)})
@@ -134,24 +142,26 @@ class _Classifier:
     """Multiplies two sparse matrices, texts by words and words by buckets, with the model's."""
 
     def __init__(self, model: LanguageModel):
-        self._model = model
+        self._languages, self._ngrams = np.array(model.languages, object), model.ngrams
+        by_chance = np.full(model.ngrams.buckets, -np.log(model.ngrams.buckets), np.float32)
+        self._classes = [*model.log_probabilities, by_chance]
+        self._log_priors = np.append(model.log_priors, np.log(OTHER_ODDS))
         self._memo = WordMemo(self._score_words)
 
     def __call__(self, texts: pa.Array) -> list[np.ndarray]:
-        languages = np.array(self._model.languages, object)
         words, offsets = split_words(texts)
         word_scores, positions = self._memo.look_up(words)
-        by_language = word_scores.flatten().to_numpy().reshape(-1, len(languages)).T
-        scores = np.stack([run_sums(column[positions], offsets, float) for column in by_language])
-        scores += self._model.log_priors[:, None]
-        posterior = 1 / np.exp(scores - scores.max(axis=0)).sum(axis=0)
+        by_class = word_scores.flatten().to_numpy().reshape(-1, len(self._classes)).T
+        scores = np.stack([run_sums(column[positions], offsets, float) for column in by_class])
+        scores += self._log_priors[:, None]
+        posteriors = np.exp(scores[:-1] - np.logaddexp.reduce(scores))
         readable = _has_letter(texts)
-        best = np.where(readable, languages[scores.argmax(axis=0)], UNDETERMINED)
-        return [best, np.where(readable, posterior, 0.0)]
+        best = np.where(readable, self._languages[scores[:-1].argmax(axis=0)], UNDETERMINED)
+        return [best, np.where(readable, posteriors.max(axis=0), 0.0)]
 
     def _score_words(self, words: pa.Array) -> pa.Array:
-        scores = np.zeros((len(words), len(self._model.languages)), np.float32)
-        for word, bucket in self._model.ngrams.of(words):
-            for language, log_probabilities in enumerate(self._model.log_probabilities):
-                scores[:, language] += np.bincount(word, log_probabilities[bucket], len(words))
+        scores = np.zeros((len(words), len(self._classes)), np.float32)
+        for word, bucket in self._ngrams.of(words):
+            for column, log_probabilities in enumerate(self._classes):
+                scores[:, column] += np.bincount(word, log_probabilities[bucket], len(words))
         return pa.FixedSizeListArray.from_arrays(pa.array(scores.ravel()), scores.shape[1])

@@ -51,17 +51,29 @@ def test_posteriors_equal_plain_naive_bayes(spark):
     def log_joint(lang: str, text: str) -> float:
         own = [example for label, example in training if label == lang]
         counts = buckets(" ".join(own), ngrams)
-        chances = ((counts[b] + 1) / (counts.total() + 1024) for b in buckets(text, ngrams).elements())
-        return math.log(len(own)) + sum(map(math.log, chances))
+        found = buckets(text, ngrams).elements()
+        chances = ((counts[bucket] + 1) / (counts.total() + 1024) for bucket in found)
+        return math.log(len(own) / len(training)) + sum(map(math.log, chances))
 
     for row in identify_language(documents(spark, texts), model).collect():
         joint = {lang: math.exp(log_joint(lang, row.text)) for lang in letters}
         assert row.lang_pred == max(joint, key=joint.get)
-        assert row.lang_score == pytest.approx(max(joint.values()) / sum(joint.values()), abs=1e-4)
+        total = sum(joint.values()) + 0.01 / 1024 ** buckets(row.text, ngrams).total()
+        assert row.lang_score == pytest.approx(max(joint.values()) / total, abs=1e-4)
+
+
+def test_texts_in_none_of_the_languages_get_one_of_them_but_no_score(spark):
+    rng = random.Random(1)
+    model = fit_language_model(labelled(spark, [("xx", prose(rng, 50_000))]))
+    texts = [prose(rng, 5), "Это предложение написано по-русски", "qwxzjchy" * 20]
+    found = identify_language(documents(spark, texts), model)
+    assert by_id(found, "lang_pred") == ["xx"] * 3
+    assert by_id(found, "lang_score") == pytest.approx([1, 0, 0], abs=1e-3)
 
 
 def test_odd_texts_ties_and_the_end_of_a_long_text(spark):
-    training = [("yy", "aaa"), ("xx", "aaa"), ("zz", "ooo"), (None, "aaa"), ("no", None), ("no", "1")]
+    unusable = [(None, "aaa"), ("no", None), ("no", "1")]
+    training = [("yy", "aaa"), ("xx", "aaa"), ("zz", "ooo"), *unusable]
     model = fit_language_model(labelled(spark, training))
     texts = [None, "", "12 + ́", "aaa", "aaa " * 100_000 + "ooo " * 150_000]
     found = identify_language(documents(spark, texts), model)
