@@ -2,7 +2,8 @@
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of Parquet tables, and works
 on all that the stage before it kept. All but the last return the columns of `documents`, whatever
-other columns they are given, and no rows give no rows.
+other columns they are given. Texts of any length are read whole, nulls in the other columns are
+passed on, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,9 @@ from reqsync.llm.pieces import encode_pieces
 from reqsync.llm.queries import PIECE_MODEL
 from reqsync.llm.simhash import drop_near_copies
 from reqsync.llm.vocabularies import vocabulary_path
+from reqsync.sinks.tables import is_complete, replace_table
 from reqsync.sources.tables import read_table
-from reqsync.workspace import materialize
+from reqsync.workspace import scratch_path
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 MIN_LANGUAGE_SCORE = 0.5
@@ -25,8 +27,9 @@ MIN_LANGUAGE_SCORE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn from the labelled documents and keep those whose likeliest language has even odds.
 
-    Texts that are null or have no letter go, and so does everything if no document is labelled.
-    A missing `lang` is filled with the prediction. Repeated rows all stay.
+    Texts that are null, have no letter or fit none of the languages go, and so does everything if
+    no document is labelled. A missing `lang` is filled with the prediction, which of tied
+    languages is the first by name. Repeated rows stay or go together.
     """
     identified = identify_language(docs, fit_language_model(docs))
     kept = identified.where(F.col("lang_score") >= MIN_LANGUAGE_SCORE)
@@ -34,18 +37,25 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out the lines that a source repeats and count `n_chars` again. Every row stays."""
+    """Take out the lines that a source repeats and count `n_chars` again.
+
+    Every row stays, repeats included. A null text stays null, and one of boilerplate alone is left
+    empty.
+    """
     cleaned = drop_boilerplate(docs).withColumn("n_chars", F.length("text").cast("long"))
     return cleaned.select(*DOCUMENT_COLUMNS)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the least id, of each SimHash group. Blank texts form one group."""
+    """Keep one row, that with the least id, of each SimHash group.
+
+    Null and blank texts form one group, and of repeated rows at most one stays.
+    """
     return drop_near_copies(docs.select(*DOCUMENT_COLUMNS), shingle_words=4, max_distance=4)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item. Null and empty texts hold none."""
+    """Drop every row, repeated or not, that holds a benchmark item. A null or empty text stays."""
     searched = find_leaks(docs, read_table(spark, sf_dir, "benchmark"))
     return searched.where(~F.col("contaminated")).select(*DOCUMENT_COLUMNS)
 
@@ -65,9 +75,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, storing each result as Parquet in the shared folder."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to `documents`, storing each result as Parquet in `<output>/<stage>`.
+
+    A stage that is stored there already is not repeated, so a stopped run can be resumed. Without
+    `output`, the results lie in the shared scratch folder until the application ends.
+    """
+    output = output or scratch_path(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        if not is_complete(spark, f"{output}/{name}"):
+            replace_table(stage(spark, docs, sf_dir), f"{output}/{name}")
+        docs = spark.read.parquet(f"{output}/{name}")
     return docs
