@@ -1,5 +1,6 @@
 import random
 
+import pytest
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
@@ -14,6 +15,7 @@ def test_each_stage_takes_out_its_own_kind_of_fault_and_nothing_else(spark, tmp_
     rng = random.Random(1)
     item, clean = prose(rng, 20), [prose(rng, 2000 if n == 0 else 60) for n in range(40)]
     faulty = {100: "12 345", 101: None, 102: f"{clean[0]} ba", 103: f"{prose(rng, 60)} {item}"}
+    faulty[104] = "Совершенно непонятное предложение"
     texts = {n: f"{text}\nAll rights reserved." for n, text in enumerate(clean)} | faulty
     docs = table(
         spark,
@@ -35,6 +37,19 @@ def test_each_stage_takes_out_its_own_kind_of_fault_and_nothing_else(spark, tmp_
     assert values(decoded, "decoded") == sorted(clean)
 
 
+def test_a_stopped_run_resumes_after_its_last_stored_stage(spark, data_root, output, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    (first, keep), *_, (last, encode) = corpus_pipeline.STAGES
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(first, keep), (last, stop)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, f"{data_root}/sf0.001", output)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(first, stop), (last, encode)])
+    encoded = corpus_pipeline.run(spark, f"{data_root}/sf0.001", output)
+    assert encoded.count() == spark.read.parquet(f"{output}/{first}").count() > 0
+
+
 def test_the_sample_corpus_comes_out_without_copies(spark, data_dir, sample_documents, piece_model):
     result = corpus_pipeline.run(spark, data_dir).toArrow()
     texts = SentencePieceProcessor(model_file=piece_model).decode(result["piece_ids"].to_pylist())
