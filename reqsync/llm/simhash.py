@@ -68,14 +68,20 @@ def drop_near_copies(
     text, any one stays.
     """
     groups = _with_leaders(_fingerprint_rows(docs, shingle_words, doc_id, text), max_distance)
-    row, copy = spare_name("row"), spare_name("copy")
-    leaders = materialize(groups.where(F.col("first") == F.col("leader")).select("leader"))
+    leaders = groups.where(F.col("first") == F.col("leader"))
+    keys, copy = [spare_name("key") for _ in range(3)], spare_name("copy")
+
+    def key_columns(row: Column) -> list[Column]:
+        parts = row.nameless, F.coalesce(row.doc_id, F.lit(0)), row.digest
+        return [part.alias(key) for part, key in zip(parts, keys)]
+
+    # Repeated rows are dropped ahead of the texts' only shuffle, which then serves the join too.
     return (
-        docs.withColumn(row, _row_key(doc_id, text))
-        .join(leaders.toDF(row), row, "left_semi")
-        .withColumn(copy, F.row_number().over(Window.partitionBy(row).orderBy(row)))
+        docs.select("*", *key_columns(_row_key(doc_id, text)))
+        .withColumn(copy, F.row_number().over(Window.partitionBy(*keys).orderBy(*keys)))
         .where(F.col(copy) == 1)
-        .drop(row, copy)
+        .join(materialize(leaders.select(*key_columns(F.col("leader")))), keys)
+        .drop(*keys, copy)
     )
 
 

@@ -86,3 +86,9 @@ def test_exactly_one_row_of_each_group_stays(spark):
     ]
     kept = drop_near_copies(table(spark, "doc_id long, text string", rows))
     assert_same_rows(kept, [rows[1], rows[3], *rows[6:]])
+
+
+def test_dropping_copies_shuffles_the_texts_once(spark, capsys):
+    with configured(spark, AS_IF_LARGE):
+        drop_near_copies(documents(spark, ["one text", "another"])).explain()
+    assert capsys.readouterr().out.count("Exchange") == 2, "one for the texts, one for the keys"
