@@ -45,7 +45,7 @@ def test_csv_cells_survive_whatever_they_hold(spark):
 def test_csv_reads_alike_wherever_its_blocks_end(monkeypatch, block_characters):
     monkeypatch.setattr(csv_rows, "BLOCK_CHARACTERS", block_characters)
     rng = random.Random(block_characters)
-    pieces = ["a", " ", ",", '"', "\n", "\r", "\r\n", "é", "﻿", "NULL", "007"]
+    pieces = ["a", " ", ",", '"', "\n", "\r", "\r\n", "é", "\ufeff", "NULL", "007"]
     rows = [["".join(rng.choices(pieces, k=rng.randint(0, 6))) for _ in "xy"] for _ in range(300)]
     content, layout = docs.csv_bytes([["X", "Y"], *rows]), Layout((CSV,), HEADERS)
     batches = csv_rows.csv_rows(partial(pa.BufferReader, content), layout)
