@@ -27,9 +27,8 @@ from reqsync.llm.columns import text_or_empty
 from reqsync.llm.tasks import PerWorker, chunk_slices
 from reqsync.llm.vocabularies import read_vocabulary, works_word_by_word
 from reqsync.llm.words import WordMemo, split_words
-from reqsync.sinks.tables import is_complete, replace_table
 from reqsync.task_files import create_file, open_file_system
-from reqsync.workspace import full_path
+from reqsync.workspace import exists, full_path
 
 PADDING_ID = 0
 WORDS_PER_CALL = 64
@@ -50,7 +49,7 @@ def write_token_files(
     """Encode every text, append `end_id`, and store the ids in ascending order of `doc_id`.
 
     Returns the manifest: `shard`, `file`, `n_documents`, `n_sequences`, `n_tokens` and `start`, the
-    ids in all earlier shards. A `folder` that holds a finished data set is refused.
+    ids in all earlier shards. A `folder` that already has a manifest is refused.
 
     The texts are shuffled once, by range, and each task streams its range into one shard; a task
     that is run again writes the same file again. A null or empty text is the end id alone, and a
@@ -61,7 +60,7 @@ def write_token_files(
         raise ValueError("sequence_length must be at least 1")
     spark = docs.sparkSession
     root = full_path(spark, folder)
-    if is_complete(spark, f"{root}/manifest"):
+    if exists(spark, f"{root}/manifest"):
         raise FileExistsError(f"a data set already exists in {folder}")
     encoder = PerWorker(spark, _Encoder, read_vocabulary(spark, tokenizer_path), end_id)
 
@@ -87,8 +86,8 @@ def write_token_files(
     )
     # This window sees one row per task, not per document.
     ids_so_far = F.sum("n_tokens").over(Window.orderBy("shard"))
-    manifest = shards.withColumn("start", ids_so_far - F.col("n_tokens"))
-    return replace_table(manifest, f"{root}/manifest")
+    shards.withColumn("start", ids_so_far - F.col("n_tokens")).write.parquet(f"{root}/manifest")
+    return read_manifest(spark, root)
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
