@@ -16,9 +16,9 @@ from reqsync.llm.pieces import encode_pieces
 from reqsync.llm.queries import PIECE_MODEL
 from reqsync.llm.simhash import drop_near_copies
 from reqsync.llm.vocabularies import vocabulary_path
-from reqsync.sinks.tables import is_complete, replace_table
+from reqsync.sinks.tables import is_complete
 from reqsync.sources.tables import read_table
-from reqsync.workspace import scratch_path
+from reqsync.workspace import list_names, scratch_path
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 MIN_LANGUAGE_SCORE = 0.5
@@ -84,7 +84,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     output = output or scratch_path(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        if not is_complete(spark, f"{output}/{name}"):
-            replace_table(stage(spark, docs, sf_dir), f"{output}/{name}")
-        docs = spark.read.parquet(f"{output}/{name}")
+        # Every attempt has its own folder, so what a killed one left is neither used nor removed.
+        attempts = len(list_names(spark, f"{output}/{name}", "attempt=*"))
+        path = f"{output}/{name}/attempt={attempts}"
+        if not is_complete(spark, path):
+            path = f"{output}/{name}/attempt={attempts + 1}"
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
