@@ -30,7 +30,7 @@ def drop_boilerplate(
     Every row is returned, and counts as a page even if it is a repeat or has no text. A line
     counts once per page. A share of exactly `max_share` stays, as do blank lines. A null text
     stays null with no lines, and a page of nothing but boilerplate becomes empty. Pages without a
-    site form one host. `doc_id` only deals out a large host's pages and may be null or repeated.
+    site form one host. `doc_id` only helps to deal out a large host, and may be null or repeated.
 
     Only hashes are shuffled for counting. The pages themselves stay where they are as long as the
     hosts' lists are small enough for Spark to broadcast.
@@ -55,7 +55,7 @@ def drop_boilerplate(
             ),
         )
 
-    joined = salted_lookup(keyed, hosts, host, size, F.col(doc_id))
+    joined = salted_lookup(keyed, hosts, host, size, F.struct(doc_id, F.octet_length(text)))
     return with_fields(joined, using(F.split(text, "\n"), outcome)).drop(host, banned)
 
 

@@ -54,7 +54,7 @@ def write_token_files(
     The texts are shuffled once, by range, and each task streams its range into one shard; a task
     that is run again writes the same file again. A null or empty text is the end id alone, and a
     long one is never cut. Rows without an id come first. Rows that share an id are all written,
-    ordered by text. An empty table gives an empty manifest and no shard.
+    by size and then text, and may span shards. An empty table gives an empty manifest and no shard.
     """
     if sequence_length < 1:
         raise ValueError("sequence_length must be at least 1")
@@ -80,8 +80,8 @@ def write_token_files(
 
     shards = (
         docs.select(F.col(doc_id).cast("long").alias("doc_id"), text_or_empty(text).alias("text"))
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id", "text")
+        .repartitionByRange("doc_id", F.octet_length("text"))
+        .sortWithinPartitions("doc_id", F.octet_length("text"), "text")
         .mapInArrow(write_shard, SHARD_COLUMNS)
     )
     # This window sees one row per task, not per document.

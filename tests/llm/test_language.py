@@ -1,3 +1,5 @@
+"""Language identification. The languages and the gibberish are made up for the tests."""
+
 import math
 import random
 import re

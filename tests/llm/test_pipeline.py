@@ -1,3 +1,5 @@
+"""The corpus pipeline. The documents and the benchmark item are made up for the tests."""
+
 import random
 
 import pytest

@@ -74,6 +74,14 @@ def test_missing_and_repeated_ids_are_all_stored_but_a_data_set_only_once(
     assert_same_rows(read_token_files(spark, output), expected)
 
 
+def test_rows_that_all_share_one_id_are_spread_over_shards(spark, output, word_tokenizer):
+    docs = table(spark, "doc_id long, text string", [(None, "a " * n) for n in range(400)])
+    with configured(spark, AS_IF_LARGE):
+        manifest = write_token_files(docs, output, word_tokenizer, 1)
+    sizes = [shard.n_documents for shard in manifest.collect()]
+    assert sum(sizes) == 400 and max(sizes) < 100
+
+
 def test_an_id_beyond_sixteen_bits_widens_the_file(spark, output, word_tokenizer):
     write_token_files(documents(spark, [""]), output, word_tokenizer, 70_000)
     assert read_token_files(spark, output).first().input_ids == (70_000).to_bytes(4, "little")
