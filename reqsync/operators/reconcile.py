@@ -67,7 +67,7 @@ def reconcile_contains(
         .agg((F.count("*") + 1).alias("feed_hits"))
     )
     loaded = known.groupBy(key).agg(F.count("*").alias("ledger_hits"))
-    loaded = loaded.join(distinct_keys(feed, key), key, "left_semi")
+    loaded = loaded.join(keys.select(key), key, "left_semi")
     hits = lookup(keys.join(never_broadcast(longer), [*within, key], "left"), loaded, key)
     tests = {"known": F.col("ledger_hits") > 0, "shadowed": F.col("feed_hits") > 1}
     return map_columns(
