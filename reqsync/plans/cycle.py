@@ -50,6 +50,7 @@ class DailyCycle:
 
     A row that arrives after its day was published is offered by the next run, still under its own
     day. It goes into a supplement in `late/`, so the published batch stays as people left it.
+    For that, `received_at` must say when a row reached the feed table.
     """
 
     ledger: DataFrame

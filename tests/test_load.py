@@ -1,3 +1,5 @@
+"""Loads and the daily cycle. The damaged files here are made up for the tests."""
+
 import json
 from datetime import date, datetime
 from pathlib import Path
