@@ -5,11 +5,12 @@ which at most one bit differs. Each segment is therefore indexed as it is and wi
 wildcard. A wildcard is written as a cleared bit, so only the set bits need entries of their own.
 Entries with equal keys are joined and their whole fingerprints compared. No link is missed.
 
-Copies collapse to one fingerprint before the search, crowded keys are cut into tiles of bounded
-size, and a task passes on only a spanning forest of the links that it verified.
+Copies collapse to one fingerprint before the search. A crowded key, as all are in a corpus of
+billions, is lengthened by further bits, and what is crowded even then is cut into tiles of bounded
+size. A task passes on only a spanning forest of the links that it verified.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import islice, repeat
 
 import numpy as np
@@ -109,7 +110,7 @@ def spanning_links(
             yield _join_and_verify(entries, max_distance)
 
     return (
-        _tile_crowded_keys(_index_entries(fingerprints, max_distance), slice_entries)
+        _split_crowded_keys(_index_entries(fingerprints, max_distance), max_distance, slice_entries)
         .repartition("key")
         .sortWithinPartitions("key", "has_wildcard")
         .mapInArrow(link, "fingerprint long, linked long")
@@ -150,19 +151,19 @@ def _with_leaders(rows: DataFrame, max_distance: int) -> DataFrame:
     return lookup(rooted, leaders, "root").drop("root")
 
 
-def _index_entries(fingerprints: DataFrame, max_distance: int) -> DataFrame:
-    """Each `fingerprint` under the `key` of every segment and of its one-wildcard variants."""
+def _mask(positions: Iterable[int]) -> Column:
+    """The long in which exactly these bits are set."""
+    unsigned = sum(1 << int(position) for position in positions)
+    return F.lit(unsigned - (unsigned >> (BITS - 1) << BITS)).cast("long")
 
-    def bits(mask: int) -> Column:
-        return F.lit(mask - (mask >> (BITS - 1) << BITS)).cast("long")
 
-    patterns = []
-    for segment in np.array_split(np.arange(BITS), max_distance // 2 + 1):
-        single_bits = [1 << int(position) for position in segment]
-        patterns += [
-            F.struct(bits(sum(single_bits)).alias("segment"), bits(wildcard).alias("wildcard"))
-            for wildcard in (0, *single_bits)
-        ]
+def _index_entries(fingerprints: DataFrame, max_distance: int) -> DataFrame:
+    """Each `fingerprint` under the `key` of every segment and of its one-wildcard variants."""
+    patterns = [
+        F.struct(_mask(segment).alias("segment"), _mask(wildcard).alias("wildcard"))
+        for segment in np.array_split(np.arange(BITS), max_distance // 2 + 1)
+        for wildcard in ([], *([position] for position in segment))
+    ]
     fingerprint, segment, wildcard = map(F.col, ("fingerprint", "segment", "wildcard"))
     key = F.xxhash64(segment, fingerprint.bitwiseAND(segment).bitwiseXOR(wildcard))
     return (
@@ -172,13 +173,33 @@ def _index_entries(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     )
 
 
-def _tile_crowded_keys(entries: DataFrame, slice_entries: int) -> DataFrame:
-    """Deal a crowded key's entries into slices and give every two slices a key of their own."""
-    crowded = materialize(
-        entries.groupBy("key")
-        .agg(F.ceil(F.count("*") / slice_entries).alias("slices"))
-        .where(F.col("slices") > 1)
+def _split_crowded_keys(entries: DataFrame, max_distance: int, slice_entries: int) -> DataFrame:
+    """Replace keys of over `slice_entries` entries, so that linked entries still share a key.
+
+    Of `max_distance` + 1 interleaved stripes of bits, linked fingerprints agree in at least one.
+    A crowded key is therefore lengthened by each stripe in turn, which parts unrelated entries for
+    a fixed number of copies. Tiling, whose copies grow with the key, is left for dense groups.
+    """
+    stripes = [_mask(range(first, BITS, max_distance + 1)) for first in range(max_distance + 1)]
+    is_crowded, stripe = F.isnotnull("slices"), F.col("stripe")
+    needed = F.when(is_crowded, F.array(*stripes)).otherwise(F.array(_mask([])))
+    striped = (
+        lookup(entries, _crowded_keys(entries, slice_entries), "key")
+        .withColumn("stripe", F.explode(needed))
+        .withColumn("key", F.xxhash64("key", stripe, F.col("fingerprint").bitwiseAND(stripe)))
     )
+    dense = _crowded_keys(striped.where(is_crowded), slice_entries)
+    return _tile_keys(striped.select(*entries.columns), dense)
+
+
+def _crowded_keys(entries: DataFrame, slice_entries: int) -> DataFrame:
+    """Each `key` whose entries fill several `slices`."""
+    sizes = entries.groupBy("key").agg(F.ceil(F.count("*") / slice_entries).alias("slices"))
+    return materialize(sizes.where(F.col("slices") > 1))
+
+
+def _tile_keys(entries: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Deal a crowded key's entries into slices and give every two slices a key of their own."""
     slices = F.coalesce("slices", F.lit(1))
     own = F.pmod(F.xxhash64("fingerprint"), slices)
     other = (own + F.col("step")) % slices

@@ -50,7 +50,7 @@ def test_groups_of_the_sample_documents_against_all_pairs(spark, data_dir, sampl
 
 
 @pytest.mark.parametrize("max_distance, slice_entries", [(4, 4096), (4, 3), (3, 2), (0, 2), (7, 5)])
-def test_no_link_is_lost_however_keys_are_tiled(spark, max_distance, slice_entries):
+def test_no_link_is_lost_however_keys_are_split(spark, max_distance, slice_entries):
     rng = random.Random(max_distance)
     made = [rng.getrandbits(64) for _ in range(12)]
     while len(made) < 500:
@@ -70,6 +70,16 @@ def test_a_dense_group_is_not_expanded_into_all_pairs(spark):
     assert len(links) < 6 * len(dense)
 
 
+def test_unrelated_entries_of_a_crowded_key_are_copied_a_fixed_number_of_times(spark, capsys):
+    rng = random.Random(1)
+    same_first_segment = [rng.getrandbits(41) << 22 for _ in range(3000)]
+    links = spanning_links(column(spark, "fingerprint long", same_first_segment), 4, 16)
+    links.collect()
+    links.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)", capsys.readouterr().out)
+    assert max(map(float, shuffled)) < 35 * len(same_first_segment)
+
+
 def test_a_third_of_all_rows_as_copies(spark):
     rng = random.Random(1)
     texts = [prose(rng, 20) if n % 3 else "The Same  old text again" for n in range(900)]
