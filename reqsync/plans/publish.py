@@ -160,8 +160,7 @@ def read_review_files(
 
 def publish_revisions(reviewed: DataFrame, store: ReviewStore) -> None:
     """Publish saved revisions in the order of their numbers, each replacing the one before."""
-    for (revision,) in sorted(reviewed.select("revision").distinct().collect()):
-        store.publish(reviewed.where(F.col("revision") == revision))
+    store.publish_in_turn(reviewed, "revision")
 
 
 def publish_within_cap(rows: DataFrame, store: ReviewStore, row_cap: int, output: str) -> DataFrame:

@@ -3,12 +3,13 @@
 import uuid
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reqsync.operators.joins import lookup
 from reqsync.sinks.tables import KeyedTable, partitioned_writer, read_stored
+from reqsync.workspace import materialize
 
 
 class ReviewStore:
@@ -30,13 +31,21 @@ class ReviewStore:
     def publish(self, rows: DataFrame, batch_ids: DataFrame | None = None) -> None:
         """Create or replace the batches in `rows`, and clear those `batch_ids` that have none."""
         token = F.lit(uuid.uuid4().hex)
-        stored = rows.select(*self._columns, token.alias("publication"))
-        partitioned_writer(stored, ["feed", "run_date"]).mode("append").parquet(self._rows_path)
+        self._append(rows, token)
         batches = rows.select("batch_id")
         if batch_ids is not None:
             batches = batches.union(batch_ids.select("batch_id"))
         self._current.upsert(batches.distinct().withColumn("publication", token))
 
+    def publish_in_turn(self, rows: DataFrame, by: str) -> None:
+        """`publish` the rows of each value of `by`, ascending, writing all of them in one pass."""
+        token = F.concat_ws("-", F.lit(uuid.uuid4().hex), by)
+        self._append(rows, token)
+        pointers = materialize(rows.select("batch_id", by).distinct())
+        for (value,) in pointers.select(by).distinct().orderBy(by).collect():
+            due = pointers.where(F.col(by).eqNullSafe(value))
+            self._current.upsert(due.withColumn("publication", token))
+
     def read(self, feed: str | None = None, run_date: date | None = None) -> DataFrame:
         """The current rows. Choosing a feed or a day opens only its folders."""
         rows = read_stored(self._spark, self._rows_path, self._stored_schema)
@@ -46,3 +55,7 @@ class ReviewStore:
         current = lookup(rows, self._current.read(), ["batch_id", "publication"], "left_semi")
         # A folder name cannot tell empty text from null, and a feed is never null.
         return current.fillna("", "feed").select(*self._columns)
+
+    def _append(self, rows: DataFrame, token: Column) -> None:
+        stored = rows.select(*self._columns, token.alias("publication"))
+        partitioned_writer(stored, ["feed", "run_date"]).mode("append").parquet(self._rows_path)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reqsync import workspace
 from reqsync.operators.joins import flag_keys, keep_keys, new_records, shared_keys, unseen_records
 from reqsync.plans.estimates import frequent_values
+from reqsync.plans.publish import publish_revisions
 from reqsync.queries.catalog import QUERIES
 from reqsync.sinks.review_store import ReviewStore
 from reqsync.sinks.tables import KeyedTable
@@ -18,7 +19,7 @@ from reqsync.sources.tables import read_table
 from reqsync.streaming.drops import ExportFileIntake
 from reqsync.streaming.monitors import LatestBatches
 from tests import documents as docs
-from tests.support import configured
+from tests.support import assert_same_rows, configured
 from tests.tables import MONDAY, TUESDAY, reviewed
 
 # Makes a small table behave like one that is too large to broadcast.
@@ -146,6 +147,22 @@ def test_reading_one_day_of_the_store_prunes_the_others(spark, output, executed_
     assert re.search(r"PartitionFilters: .*= 2024-11-04", executed_plan(store.read("a", MONDAY)))
 
 
+def test_publishing_reads_its_input_twice_however_many_revisions_there_are(spark, output):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    saved = [{"batch_id": 1, "revision": revision} for revision in (10, None, 2, 1)]
+    rows = reviewed(spark, *saved, {"batch_id": 2, "revision": 2})
+    store = ReviewStore(spark, output, rows.schema)
+    publish_revisions(rows.mapInArrow(counted, rows.schema), store)
+    assert reads.value == 2 * rows.count()
+    assert_same_rows(store.read().select("batch_id", "revision"), [(1, 10), (2, 2)])
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     shared = spark.conf.get(workspace.SHARED_FOLDER_SETTING)
     paths = workspace.materialize(spark.range(3)).inputFiles()
