@@ -39,11 +39,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out the lines that a source repeats and count `n_chars` again.
 
-    Every row stays, repeats included. A null text stays null, and one of boilerplate alone is left
-    empty.
+    Every row stays, repeats included. Copies of a text count as one page, so that they reach the
+    next stage whole and one of them survives it. A null text stays null, and one of boilerplate
+    alone is left empty.
     """
-    cleaned = drop_boilerplate(docs).withColumn("n_chars", F.length("text").cast("long"))
-    return cleaned.select(*DOCUMENT_COLUMNS)
+    cleaned = drop_boilerplate(docs, copies_count_once=True)
+    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*DOCUMENT_COLUMNS)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ def drop_boilerplate(
     pages: DataFrame,
     max_share: float = 0.02,
     min_pages: int = 3,
+    copies_count_once: bool = False,
     site: str = "source",
     doc_id: str = "doc_id",
     text: str = "text",
@@ -31,6 +32,10 @@ def drop_boilerplate(
     counts once per page. A share of exactly `max_share` stays, as do blank lines. A null text
     stays null with no lines, and a page of nothing but boilerplate becomes empty. Pages without a
     site form one host. `doc_id` only helps to deal out a large host, and may be null or repeated.
+    The added columns replace any of their names, and no rows give no rows.
+
+    A page that is copied often enough thus loses all its lines. With `copies_count_once`, a host's
+    pages with the same lines are one page in both counts, which leaves copies to deduplication.
 
     Only hashes are shuffled for counting. The pages themselves stay where they are as long as the
     hosts' lists are small enough for Spark to broadcast.
@@ -39,8 +44,12 @@ def drop_boilerplate(
         raise ValueError("max_share must be above 0 and at most 1")
     host, size, banned = spare_name("host"), spare_name("pages"), spare_name("banned")
     keyed = pages.withColumn(host, F.xxhash64(host_of(F.col(site).cast("string"))))
-    texts = keyed.select(F.col(host).alias("host"), text_or_empty(text).alias("text"))
-    hosts = _boilerplate_by_host(texts, max_share, min_pages).toDF(host, size, banned)
+    hashed = keyed.select(F.col(host).alias("host"), _page_keys(text_or_empty(text)).alias("lines"))
+    if copies_count_once:
+        counted = hashed.groupBy("host", "lines").agg(F.count("*").alias("rows"))
+    else:
+        counted = hashed.withColumn("rows", F.lit(1))
+    hosts = _boilerplate_by_host(counted, max_share, min_pages).toDF(host, size, banned)
 
     def is_banned(key: Column) -> Column:
         return F.get(banned, count_below(F.col(banned), key)).eqNullSafe(key)
@@ -65,32 +74,35 @@ def host_of(site: Column) -> Column:
     return F.regexp_replace(F.lower(host), r"^www\.", "")
 
 
-def _boilerplate_by_host(texts: DataFrame, max_share: float, min_pages: int) -> DataFrame:
-    """Per `host`, its number of `pages` and the sorted keys of its boilerplate `lines`.
+def _boilerplate_by_host(pages: DataFrame, max_share: float, min_pages: int) -> DataFrame:
+    """Per `host`, the `rows` that its pages stand for and the sorted keys of its boilerplate.
 
     The list does not grow with the host: each entry takes up a line on over `max_share` of the
     pages, so there are fewer than the lines of an average page divided by `max_share`.
     """
-    # Every page is given the blank line, whose count thus is the host's number of pages.
-    blank = _line_key(F.lit(""))
-    keys = F.array_union(F.transform(F.split("text", "\n"), _line_key), F.array(blank))
+    is_blank = F.col("line") == _line_key(F.lit(""))
+    # A plain explode would make Spark hash every page again, to test that its list is not empty.
     counts = materialize(
-        texts.select("host", F.explode(keys).alias("line"))
+        pages.select("host", "rows", F.explode_outer("lines").alias("line"))
         .groupBy("host", "line")
-        .agg(F.count("*").alias("holders"))
-        .where(F.col("holders") >= min_pages)
+        .agg(F.count("*").alias("holders"), F.sum("rows").alias("rows"))
+        .where(F.when(is_blank, F.col("rows")).otherwise(F.col("holders")) >= min_pages)
     )
-    totals = counts.where(F.col("line") == blank).select("host", "holders", "holders")
-    totals = totals.toDF("host", "size", "pages")
-    shares = salted_lookup(counts, totals, "host", "size", F.col("line"))
-    content = F.when(F.col("line") != blank, F.col("line"))
+    totals = counts.where(is_blank).select("host", "rows", "holders", "holders")
+    totals = totals.toDF("host", "rows", "size", "pages")
+    shares = salted_lookup(counts.drop("rows"), totals, "host", "size", F.col("line"))
     return materialize(
         shares.where(F.col("holders") / F.col("pages") > max_share)
-        .groupBy("host", "pages")
-        .agg(F.sort_array(F.collect_list(content)).alias("lines"))
+        .groupBy("host", "rows")
+        .agg(F.sort_array(F.collect_list(F.when(~is_blank, F.col("line")))).alias("lines"))
     )
 
 
+def _page_keys(text: Column) -> Column:
+    """The keys of a page's distinct lines and of the blank one, which thus counts the pages."""
+    return F.array_union(F.array(_line_key(F.lit(""))), F.transform(F.split(text, "\n"), _line_key))
+
+
 def _line_key(line: Column) -> Column:
     return F.xxhash64(F.btrim(line, F.lit(PADDING)))
 

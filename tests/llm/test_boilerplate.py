@@ -53,6 +53,22 @@ def test_very_long_pages_of_nothing_but_boilerplate(spark):
     assert by_id(cleaned, "text") == ["", "", "last"]
 
 
+def test_copies_can_count_as_one_page_in_both_counts(spark):
+    texts = [*["Menu\nStory"] * 20, " Menu\n\nStory\r", "Menu\nOne", "Menu\nTwo", None, None]
+    rows = pages(spark, *(("a", text) for text in texts))
+    cleaned = drop_boilerplate(rows, max_share=0.5, copies_count_once=True)
+    assert by_id(cleaned, "text") == [*["Story"] * 20, "\nStory\r", "One", "Two", None, None]
+
+
+@pytest.mark.parametrize("copies_count_once", [False, True])
+def test_a_host_of_nothing_but_copies_is_dealt_out_among_tasks(spark, copies_count_once):
+    rows = pages(spark, *[("mirror", "Same")] * 800)
+    with configured(spark, AS_IF_LARGE):
+        cleaned = drop_boilerplate(rows, copies_count_once=copies_count_once)
+        placed = cleaned.select(F.spark_partition_id(), "text").collect()
+    assert max(Counter(placed).values()) < 300
+
+
 def test_hosts_of_urls(spark):
     sites = {
         "https://WWW.Example.org/a?b": "example.org",

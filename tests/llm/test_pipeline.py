@@ -12,6 +12,8 @@ from tests.llm.texts import prose
 from tests.support import values
 from tests.tables import table
 
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
+
 
 def test_each_stage_takes_out_its_own_kind_of_fault_and_nothing_else(spark, tmp_path, piece_model):
     rng = random.Random(1)
@@ -21,7 +23,7 @@ def test_each_stage_takes_out_its_own_kind_of_fault_and_nothing_else(spark, tmp_
     texts = {n: f"{text}\nAll rights reserved." for n, text in enumerate(clean)} | faulty
     docs = table(
         spark,
-        "doc_id long, text string, lang string, source string, n_chars long",
+        SCHEMA,
         [(n, text, "xx" if n % 2 else None, "site", len(text or "")) for n, text in texts.items()],
     )
     benchmark = table(spark, "item_id long, text string", [(1, item)])
@@ -39,6 +41,16 @@ def test_each_stage_takes_out_its_own_kind_of_fault_and_nothing_else(spark, tmp_
     assert values(decoded, "decoded") == sorted(clean)
 
 
+def test_one_copy_survives_of_a_text_that_fills_a_third_of_its_source(spark, tmp_path):
+    rng = random.Random(1)
+    originals = [f"{prose(rng, 30)}\n{prose(rng, 30)}" for _ in range(20)]
+    texts = [f"{text}\nAll rights reserved." for text in originals + originals[:1] * 10]
+    docs = table(spark, SCHEMA, [(n, t, "xx", "site", len(t)) for n, t in enumerate(texts)])
+    for stage in (corpus_pipeline.remove_boilerplate, corpus_pipeline.remove_near_copies):
+        docs = materialize(stage(spark, docs, str(tmp_path)))
+    assert values(docs, "text") == sorted(originals)
+
+
 def test_a_stopped_run_resumes_after_its_last_stored_stage(spark, data_root, output, monkeypatch):
     def stop(*_):
         raise InterruptedError
