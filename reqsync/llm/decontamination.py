@@ -47,7 +47,8 @@ def find_leaks(
     length in edits away from it. `leaks` lists `item_id` and the least `distance`, ordered by id.
     Items that are null or under `min_item_length` characters are ignored, since clean prose holds
     them by chance; a repeated item counts once. A null or empty text is clean, as is every text
-    if there are no items. Repeated documents get equal results, and no rows give no rows.
+    if there are no items. Repeated documents get equal results, and no rows give no rows. The
+    added columns replace any of their names.
 
     The documents are not shuffled. The items are broadcast in blocks of about `block_characters`,
     and a benchmark of several blocks takes one pass over the documents for each.

@@ -25,7 +25,8 @@ def fingerprint_documents(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add `fingerprint`, an array of 64 integers, without a shuffle.
 
     Texts of any length are hashed whole. A null, empty or blank text has all lanes zero. Equal
-    texts have equal fingerprints, and an empty table stays empty.
+    texts have equal fingerprints, and an empty table stays empty. An earlier `fingerprint` column
+    is replaced.
     """
     return docs.withColumn("fingerprint", fingerprint(text_or_empty(text)))
 

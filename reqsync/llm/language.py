@@ -117,7 +117,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
     Gibberish and text in an unknown script score near 0. A text that is null or has no letter is
     `und` with score 0, and so is every text if the model knows no language. Of tied languages the
     first by name wins. Nothing but the text is read, so repeated rows get equal results, and an
-    empty table stays empty.
+    empty table stays empty. The added columns replace any of their names.
     """
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "lang_score": F.lit(0.0)})

@@ -31,7 +31,7 @@ def encode_pieces(docs: DataFrame, model_path: str, text: str = "text") -> DataF
     The ids are those of the SentencePiece library, without begin and end ids. A character without
     a piece is spelled in bytes. Only a text that holds the space mark U+2581 itself does not come
     back, since the mark decodes as a space. A null or empty text has no ids. Repeated rows get
-    equal results, and an empty table stays empty.
+    equal results, and an empty table stays empty. The added columns replace any of their names.
     """
     model = parse_piece_model(read_vocabulary(docs.sparkSession, model_path))
     columns = "piece_ids array<int>, n_pieces long, round_trip boolean"

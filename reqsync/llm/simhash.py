@@ -66,7 +66,7 @@ def drop_near_copies(
     """Keep exactly one row of each group of `group_near_copies`: the one with the least id.
 
     A row without an id stays only if its whole group has none. Of rows that are equal in id and
-    text, any one stays.
+    text, any one stays. All columns pass through, whatever their names.
     """
     groups = _with_leaders(_fingerprint_rows(docs, shingle_words, doc_id, text), max_distance)
     leaders = groups.where(F.col("first") == F.col("leader"))

@@ -36,7 +36,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text: str = "text") -> Da
 
     No begin or end token is added, and a special token's string inside a text counts as one token.
     A null or empty text has 0. Every row is counted where it lies, whatever its length, so an
-    empty table stays empty and repeated rows get equal counts.
+    empty table stays empty and repeated rows get equal counts. Of equally ranked pairs the leftmost
+    merges first. An earlier `n_tokens` column is replaced.
     """
     definition = read_vocabulary(docs.sparkSession, tokenizer_path)
     if unsupported := _unsupported_settings(json.loads(definition)):

@@ -55,6 +55,7 @@ def write_token_files(
     that is run again writes the same file again. A null or empty text is the end id alone, and a
     long one is never cut. Rows without an id come first. Rows that share an id are all written,
     by size and then text, and may span shards. An empty table gives an empty manifest and no shard.
+    Other columns are ignored, whatever their names.
     """
     if sequence_length < 1:
         raise ValueError("sequence_length must be at least 1")

@@ -98,7 +98,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     Each has its `example_id`, its label `toxic` and its cosine `similarity`; of equally near ones
     the lesser id wins. Only the whole text is read. One that is null, empty or has none of the
     model's terms has no evidence and gets the rate of such texts. Repeated rows get equal
-    results, and an empty table stays empty.
+    results, and an empty table stays empty. The added columns replace any of their names.
     """
     columns = f"toxicity double, evidence {EVIDENCE}"
     return with_results(docs, text_or_empty(text), columns, _Scorer, model)
