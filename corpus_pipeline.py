@@ -13,7 +13,7 @@ from reqsync.llm.boilerplate import drop_boilerplate
 from reqsync.llm.decontamination import find_leaks
 from reqsync.llm.language import fit_language_model, identify_language
 from reqsync.llm.pieces import encode_pieces
-from reqsync.llm.queries import PIECE_MODEL
+from reqsync.llm.queries import PIECE_MODEL, spread_documents
 from reqsync.llm.simhash import drop_near_copies
 from reqsync.llm.vocabularies import vocabulary_path
 from reqsync.sinks.tables import is_complete
@@ -83,7 +83,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     `output`, the results lie in the shared scratch folder until the application ends.
     """
     output = output or scratch_path(spark, "corpus")
-    docs = read_table(spark, sf_dir, "documents")
+    docs = spread_documents(spark, sf_dir)
     for name, stage in STAGES:
         # Every attempt has its own folder, so what a killed one left is neither used nor removed.
         attempts = len(list_names(spark, f"{output}/{name}", "attempt=*"))

@@ -16,7 +16,8 @@ from reqsync.llm.token_counts import count_tokens
 from reqsync.llm.token_files import read_token_files, write_token_files
 from reqsync.llm.toxicity import fit_toxicity_model, score_toxicity
 from reqsync.llm.vocabularies import vocabulary_path
-from reqsync.sources.tables import read_table, read_tables
+from reqsync.operators.tuning import spread_if_small
+from reqsync.sources.tables import read_table
 from reqsync.workspace import scratch_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -30,6 +31,11 @@ TEXT_WITHOUT_BOILERPLATE_SQL = (
 )
 
 
+def spread_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All of `documents`, shared out among the cores if its files are too small to fill them."""
+    return spread_if_small(read_table(spark, data_dir, "documents"))
+
+
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files and report each one's place, length and checksum there."""
     docs, folder = read_table(spark, data_dir, "documents"), scratch_path(spark, "tokens")
@@ -40,7 +46,7 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document, having learned from the labels of those that are not `held_out`."""
-    docs, labels = read_tables(spark, data_dir, "documents", "labels")
+    docs, labels = spread_documents(spark, data_dir), read_table(spark, data_dir, "labels")
     held_out = _id_remainder(4) == 2
     return score_toxicity(docs, fit_toxicity_model(docs, labels.where(~held_out))).select(
         "doc_id",
@@ -53,7 +59,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it is too long for one context."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = spread_documents(spark, data_dir)
     return count_tokens(docs, vocabulary_path(WORD_TOKENIZER)).select(
         "doc_id",
         F.octet_length(text_or_empty("text")).cast("long").alias("n_bytes"),
@@ -64,13 +70,13 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, whether it holds benchmark items, and which."""
-    found = find_leaks(*read_tables(spark, data_dir, "documents", "benchmark"))
+    found = find_leaks(spread_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
     return found.select("doc_id", "contaminated", F.size("leaks").alias("n_leaks"), "leaks")
 
 
 def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's piece ids, and whether decoding them gives its text back."""
-    encoded = encode_pieces(read_table(spark, data_dir, "documents"), vocabulary_path(PIECE_MODEL))
+    encoded = encode_pieces(spread_documents(spark, data_dir), vocabulary_path(PIECE_MODEL))
     return encoded.select("doc_id", "n_pieces", "round_trip", "piece_ids")
 
 
@@ -82,13 +88,13 @@ def text_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash in hex and the least id among its near copies."""
-    groups = group_near_copies(read_table(spark, data_dir, "documents"))
+    groups = group_near_copies(spread_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language, having learned from those that are not `held_out`."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = spread_documents(spark, data_dir)
     held_out = _id_remainder(3) == 1
     return identify_language(docs, fit_language_model(docs.where(~held_out))).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score")
