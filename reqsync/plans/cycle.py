@@ -50,7 +50,8 @@ class DailyCycle:
 
     A row that arrives after its day was published is offered by the next run, still under its own
     day. It goes into a supplement in `late/`, so the published batch stays as people left it.
-    For that, `received_at` must say when a row reached the feed table.
+    For that, `received_at` must say when a row reached the feed table. A row without it counts as
+    having come with its own export.
     """
 
     ledger: DataFrame
@@ -76,6 +77,8 @@ class DailyCycle:
     def publish(self, feed: DataFrame, through: date | None = None) -> None:
         """Publish the rows that are due, after loading whatever an earlier run left."""
         self.load()
+        with_export = F.col("export_date").cast("timestamp_ntz")
+        feed = feed.withColumn("received_at", F.coalesce("received_at", with_export))
         done = self._progress("published")
         reached = self._reach(feed, through, done)
         if reached == done:
