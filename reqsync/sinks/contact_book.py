@@ -1,4 +1,9 @@
-"""A working copy of the CRM's contacts."""
+"""A working copy of the CRM's contacts, which independent loaders share without a lock.
+
+A loader matches its names against the book as it finds it, and adds the missing ones on condition
+that nobody else has added any since. If somebody has, it matches again. Each such setback means
+that another loader got through, and one that dies holds nothing, so nobody waits for anybody.
+"""
 
 from dataclasses import dataclass
 
@@ -7,12 +12,22 @@ from pyspark.sql import functions as F
 
 from reqsync.functions.text import ColumnLike
 from reqsync.operators.contacts import CREATED, match_contacts
-from reqsync.sinks.tables import append_rows, read_appended
+from reqsync.sinks.tables import append_rows, last_write, read_appended
 from reqsync.workspace import materialize
 
 CONTACT_COLUMNS = ("contact_id", "full_name", "first_name", "last_name")
 
 
+@dataclass(frozen=True)
+class Proposal:
+    """The `matches` of the names in `rows`, valid while the book has no write after `seen`."""
+
+    rows: DataFrame
+    name: ColumnLike
+    matches: DataFrame
+    seen: int
+
+
 @dataclass(frozen=True)
 class ContactBook:
     """A `snapshot` of the contacts, which is never changed, plus those created in `path`."""
@@ -27,15 +42,22 @@ class ContactBook:
     def read(self) -> DataFrame:
         return self.snapshot.select(*CONTACT_COLUMNS).union(self.created())
 
-    def add_missing(self, rows: DataFrame, name: ColumnLike) -> None:
-        """Store the contacts that the names in `rows` lack. Doing it again creates nothing."""
-        self._store(match_contacts(rows, self.read(), name))
-
     def get_or_create(self, rows: DataFrame, name: ColumnLike) -> DataFrame:
-        """Like `add_missing`, but returns every name's match."""
-        matches = materialize(match_contacts(rows, self.read(), name))
-        self._store(matches)
-        return matches
-
-    def _store(self, matches: DataFrame) -> None:
-        append_rows(matches.where(F.col("outcome") == CREATED).select(*CONTACT_COLUMNS), self.path)
+        """Store the contacts that the names in `rows` lack, and return every name's match.
+
+        Doing it again creates nothing.
+        """
+        return self.settle(self.propose(rows, name))
+
+    def propose(self, rows: DataFrame, name: ColumnLike) -> Proposal:
+        """Match the names against the book as it is now. Nothing is added."""
+        seen = last_write(self.snapshot.sparkSession, self.path)
+        return Proposal(rows, name, materialize(match_contacts(rows, self.read(), name)), seen)
+
+    def settle(self, proposal: Proposal) -> DataFrame:
+        """Add what is still missing of `proposal`, and return the matches that now hold."""
+        while True:
+            new = proposal.matches.where(F.col("outcome") == CREATED).select(*CONTACT_COLUMNS)
+            if append_rows(new, self.path, after=proposal.seen):
+                return proposal.matches
+            proposal = self.propose(proposal.rows, proposal.name)

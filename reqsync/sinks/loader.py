@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reqsync.functions.classify import first_label
 from reqsync.operators.joins import flag_keys, new_records, shared_keys
-from reqsync.sinks.tables import append_rows, read_appended
+from reqsync.sinks.tables import append_rows, last_write, read_appended
 
 LOADED = "loaded"
 KNOWN = "known"
@@ -65,6 +65,13 @@ def outcome_counts(decided: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def load_records(records: DataFrame, target: str, key: Sequence[str]) -> None:
-    """Append the `records`, one per key, that `target` lacks. Safe to repeat after a stop."""
-    present = shared_keys(read_appended(records.sparkSession, target, records.schema), records, key)
-    append_rows(new_records(records, present, key).select(*records.columns), target)
+    """Append the `records`, one per key, that `target` lacks.
+
+    It is safe to repeat after a stop, and to run while others load into the same target.
+    """
+    spark = records.sparkSession
+    while True:
+        seen = last_write(spark, target)
+        present = shared_keys(read_appended(spark, target, records.schema), records, key)
+        if append_rows(new_records(records, present, key).select(*records.columns), target, seen):
+            return

@@ -1,6 +1,6 @@
-"""Parquet tables in folders. Each table has one writer at a time."""
+"""Parquet tables in folders. Any number of jobs may append; all else takes one at a time."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import Any
@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from reqsync.operators.joins import distinct_keys
 from reqsync.operators.shape import filter_days
 from reqsync.sources.tables import empty_table
-from reqsync.workspace import exists, list_names
+from reqsync.workspace import draft_folder, exists, list_names, rename_if_free
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
@@ -59,16 +59,43 @@ def write_partition(rows: DataFrame, path: str, column: str, value: int | str) -
     writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
 
 
-def append_rows(rows: DataFrame, path: str) -> None:
-    """Add `rows` to an append-only table, as its next numbered write."""
-    latest = max(_live_writes(rows.sparkSession, path), default=0)
-    write_partition(rows, path, "write_no", latest + 1)
-
-
-def read_appended(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def append_rows(
+    rows: DataFrame,
+    path: str,
+    after: int | None = None,
+    by: Sequence[str] = (),
+    save: Callable[[DataFrameWriter, str], None] = DataFrameWriter.parquet,
+) -> bool:
+    """Add `rows` to an append-only table, as its next numbered write. No rows make no write.
+
+    The files are written apart, in folders `by` some columns, and one rename then claims the
+    number. Rows that were worked out from the table give the `last_write` before that as `after`:
+    if another write has come since, nothing is added and the result is false.
+    """
+    spark = rows.sparkSession
+    with draft_folder(spark, path) as draft:
+        writer = rows.withColumn("write_no", F.lit(0)).write.partitionBy("write_no", *by)
+        save(writer, f"{draft}/rows")
+        files = f"{draft}/rows/write_no=0"
+        while exists(spark, files):
+            latest = last_write(spark, path)
+            if after not in (None, latest):
+                return False
+            rename_if_free(spark, files, f"{path}/write_no={latest + 1}")
+    return True
+
+
+def last_write(spark: SparkSession, path: str) -> int:
+    """The number of an append-only table's latest write, or 0."""
+    return max(_live_writes(spark, path), default=0)
+
+
+def read_appended(
+    spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet"
+) -> DataFrame:
     """An append-only table as it is now; empty if nothing was written yet."""
-    folders = _live_writes(spark, path).values()
-    return spark.read.schema(schema).parquet(*folders) if folders else empty_table(spark, schema)
+    folders = list(_live_writes(spark, path).values())
+    return spark.read.load(folders, file_format, schema) if folders else empty_table(spark, schema)
 
 
 def compact_appended(spark: SparkSession, path: str) -> int:

@@ -1,13 +1,16 @@
 """Scratch space on shared storage, and the few file-system questions that jobs ask."""
 
+import os
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 from weakref import WeakKeyDictionary
 
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,10 +37,14 @@ def full_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
-    """The names in `folder` that match a glob `pattern`; none if the folder does not exist."""
+def list_paths(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The paths under `folder` that match a glob `pattern`; none if the folder does not exist."""
     file_system, location = _locate(spark, f"{folder}/{pattern}")
-    return [status.getPath().getName() for status in file_system.globStatus(location) or ()]
+    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+
+
+def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    return [path.rpartition("/")[2] for path in list_paths(spark, folder, pattern)]
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -45,6 +52,42 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+@contextmanager
+def draft_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new hidden folder in `parent`. What has not been moved out of it by the end is dropped."""
+    draft = f"{parent}/.draft-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, draft)
+    file_system.mkdirs(location)
+    try:
+        yield draft
+    finally:
+        file_system.delete(location, True)
+
+
+def rename_if_free(spark: SparkSession, folder: str, target: str) -> bool:
+    """Move a folder that has files to `target`. Returns false if that name is taken.
+
+    Of several processes that try at once, one succeeds wherever renaming is atomic: on POSIX file
+    systems, on HDFS and in stores with a hierarchical namespace.
+    """
+    file_system, source = _locate(spark, full_path(spark, folder))
+    _, destination = _locate(spark, full_path(spark, target))
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    try:
+        # When a local rename fails, Hadoop copies the folder into the one that is in its way.
+        if file_system.getUri().getScheme() == "file":
+            os.rename(source.toUri().getPath(), destination.toUri().getPath())
+        else:
+            files = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+            no_options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 0)
+            files.rename(source, destination, no_options)
+    except (OSError, Py4JJavaError):
+        if not file_system.exists(destination):
+            raise
+        return False
+    return True
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
     context = spark.sparkContext
