@@ -9,17 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reqsync.layouts import EXPORTS, FEED_OF_JOB
-from reqsync.operators.shape import append_by_name
+from reqsync.operators.shape import append_by_name, map_columns
 from reqsync.plans.cycle import DailyCycle
 from reqsync.plans.daily import DailyRun
 from reqsync.plans.feed_a import prepare_inboxes
 from reqsync.plans.fetch import fetch_feed
-from reqsync.plans.load import Crm, load_feed, load_saved_files
+from reqsync.plans.load import Crm, Loaded, load_feed, load_saved_files
 from reqsync.plans.lookups import Lookups, fetch_sheets, read_lookups, with_sheets
 from reqsync.plans.prepare import prepare_job
 from reqsync.plans.publish import read_review_files
 from reqsync.queries.catalog import QUERIES
 from reqsync.settings import FileNames, read_settings
+from reqsync.sinks.delivery import SendPolicy
+from reqsync.sinks.loader import LOADED, SKIPPED
 from reqsync.sinks.tables import compact_appended
 from reqsync.sources.folder_tree import list_files
 from reqsync.sources.tables import one_row, read_table, read_tables
@@ -27,8 +29,9 @@ from reqsync.streaming.drops import DropIntake, ExportFileIntake
 
 SHOWN_ROWS = 50
 
-# The exit status of the daily run: that of the first of these that any job reports, or else 0.
-EXIT_STATUSES = {"failed": 1, "blocked": 1, "partial": 3}
+# The exit status of a command that loads: that of the first of these in its report, or else 0.
+EXIT_STATUSES = {"failed": 1, "blocked": 1, "partial": 3, "rows_failed": 4}
+_LOADING_COMMANDS = ("daily", "load", "load-saved")
 
 _OPTIONS = {
     "--store": {"required": True, "help": "root of the document store, which holds inbox/"},
@@ -45,10 +48,20 @@ _OPTIONS = {
         "metavar": "MODULE:NAME",
         "help": "function that sends job records to an outside CRM",
     },
+    "--passing": {
+        "type": pkgutil.resolve_name,
+        "nargs": "+",
+        "default": SendPolicy.passing,
+        "metavar": "MODULE:NAME",
+        "help": "the writer's errors after which a call is made again",
+    },
+    "--attempts": {"type": int, "default": SendPolicy.max_attempts, "help": "at most, per call"},
+    "--connections": {"type": int, "help": "tasks that send at once; default: one for each core"},
     "--export-names": {"nargs": "+", "default": (), "help": "texts that mark an export's name"},
     "--ledger-names": {"nargs": "+", "default": FileNames.ledger, "help": "likewise for ledgers"},
 }
 _NAMES = ("--export-names", "--ledger-names")
+_SENDING = ("--writer", "--passing", "--attempts", "--connections")
 
 
 def _file_names(args: argparse.Namespace) -> FileNames:
@@ -65,6 +78,15 @@ def _crm(spark: SparkSession, args: argparse.Namespace) -> Crm:
     return Crm(*snapshots, args.output)
 
 
+def _sending(args: argparse.Namespace) -> tuple:
+    return args.writer, SendPolicy(tuple(args.passing), args.attempts, connections=args.connections)
+
+
+def _load_report(feed: str, loaded: Loaded) -> DataFrame:
+    status = F.when(F.col("outcome").isin(LOADED, *SKIPPED), "loaded").otherwise("rows_failed")
+    return loaded.counts.select(F.lit(feed).alias("feed"), status.alias("status"), "*")
+
+
 def _fetch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Stage the newest export and ledger of each of a feed's inboxes."""
     files = list_files(spark, args.store)
@@ -91,7 +113,8 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         raise ValueError(f"the settings give feed {args.feed} no CRM account")
     reviewed = read_review_files(spark, args.feed, args.published, args.run_date)
     crm = _crm(spark, args)
-    return load_feed(args.feed, reviewed, crm, account, args.run_date, args.writer).counts
+    loaded = load_feed(args.feed, reviewed, crm, account, args.run_date, *_sending(args))
+    return _load_report(args.feed, loaded)
 
 
 def _load_saved(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -99,10 +122,9 @@ def _load_saved(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     configured = {feed: args.settings[feed].crm for feed in EXPORTS if feed in args.settings}
     accounts = {feed: account for feed, account in configured.items() if account}
     files, crm = list_files(spark, args.store), _crm(spark, args)
-    loads, refused = load_saved_files(accounts, files, crm, args.run_date, args.writer)
-    counts = [loads[feed].counts.select(F.lit(feed).alias("feed"), "*") for feed in loads]
-    unread = refused.select(F.col("verdict").alias("outcome"), "folder", "file_name")
-    return append_by_name([*counts, unread])
+    loads, refused = load_saved_files(accounts, files, crm, args.run_date, *_sending(args))
+    unread = map_columns(refused, "folder", "file_name", status=F.lit("partial"), outcome="verdict")
+    return append_by_name([*(_load_report(*load) for load in loads.items()), unread])
 
 
 def _inboxes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -144,7 +166,7 @@ def _cycle(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _daily(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Fetch, prepare, publish, load and report every configured feed."""
     files, lookups = list_files(spark, args.store), _lookups(spark, args)
-    daily = DailyRun(files, lookups, args.settings, args.output, args.run_date, args.writer)
+    daily = DailyRun(files, lookups, args.settings, args.output, args.run_date, *_sending(args))
     return daily.run(args.load)
 
 
@@ -170,7 +192,7 @@ def _parser() -> argparse.ArgumentParser:
 
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
     configured = ("--data", "--settings", "--output")
-    daily = command("daily", _daily, "--store", *configured, "--sheets", "--writer")
+    daily = command("daily", _daily, "--store", *configured, "--sheets", *_SENDING)
     daily.add_argument("--run-date", required=True, **day)
     daily.add_argument("--no-load", dest="load", action="store_false", help="stop for review")
     command("fetch", _fetch, "--store", "--output", *_NAMES).add_argument("feed", choices=EXPORTS)
@@ -178,11 +200,11 @@ def _parser() -> argparse.ArgumentParser:
     prepare = command("prepare", _prepare, *configured, "--sheets")
     prepare.add_argument("job", choices=FEED_OF_JOB)
     prepare.add_argument("--run-date", action="append", help="repeatable; default: all", **day)
-    load = command("load", _load, *configured, "--writer")
+    load = command("load", _load, *configured, *_SENDING)
     load.add_argument("feed", choices=EXPORTS)
     load.add_argument("--published", required=True, help="the --output of prepare")
     load.add_argument("--run-date", help="default: all days as one load", **day)
-    saved = command("load-saved", _load_saved, "--store", *configured, "--writer")
+    saved = command("load-saved", _load_saved, "--store", *configured, *_SENDING)
     saved.add_argument("--run-date", help="default: all days as one load", **day)
     command("inboxes", _inboxes, "--store", "--output")
     command("watch", _watch, "--store", "--output", *_NAMES)
@@ -207,5 +229,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = builder.getOrCreate()
     report = args.run(spark, args)
     report.show(SHOWN_ROWS, truncate=60)
-    statuses = {job.status for job in report.collect()} if args.command == "daily" else ()
+    if args.command not in _LOADING_COMMANDS:
+        return 0
+    statuses = {row.status for row in report.select("status").distinct().collect()}
     return next((code for status, code in EXIT_STATUSES.items() if status in statuses), 0)

@@ -1,9 +1,8 @@
 """The daily run: fetch, prepare, check, publish, load and report every configured feed."""
 
 import logging
-import threading
 from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import date
 from functools import partial
 from itertools import count, takewhile
@@ -18,12 +17,12 @@ from reqsync.operators.joins import new_records
 from reqsync.operators.reconcile import LEDGER_KEY
 from reqsync.operators.shape import add_constants, append_by_name, map_columns
 from reqsync.plans.fetch import Fetched, fetch_feed, read_fetched
-from reqsync.plans.load import Crm, begin_load, load_report_path, loaded_keys
+from reqsync.plans.load import Crm, load_report_path, loaded_keys, plan_load
 from reqsync.plans.lookups import Lookups
 from reqsync.plans.prepare import prepare_job
 from reqsync.plans.publish import RUN_COUNTS, read_review_files
 from reqsync.settings import FeedSettings
-from reqsync.sinks.delivery import PayloadWriter
+from reqsync.sinks.delivery import SendPolicy, Writer
 from reqsync.sinks.journal import Journal
 from reqsync.sinks.loader import LOADED, SKIPPED
 from reqsync.sinks.tables import is_complete, read_stored, replace_table
@@ -67,8 +66,8 @@ class DailyRun:
     settings: Mapping[str, FeedSettings]
     output: str
     run_date: date
-    writer: PayloadWriter | None = None
-    _contacts_lock: threading.Lock = field(default_factory=threading.Lock, init=False, repr=False)
+    writer: Writer | None = None
+    policy: SendPolicy = SendPolicy()
 
     def run(self, load: bool = True) -> DataFrame:
         """Do the steps that are left, and return the stored report with one row per job.
@@ -143,11 +142,11 @@ class DailyRun:
         feed, folder = FEED_OF_JOB[job], f"{self.output}/{_named(job, part)}"
         directory = self.lookups.require("crm_users", "crm_contacts")
         ledger = self._ledger(self._fetched(feed))
-        crm = Crm(ledger, *directory, self._crm_root, self._contacts_lock)
+        crm = Crm(ledger, *directory, self._crm_root)
         reviewed = read_review_files(self.files.sparkSession, job, folder, self.run_date)
         label = _named(self.run_date, part)
-        pending = begin_load(feed, reviewed, crm, self.settings[job].crm, label)
-        (pending if self.writer is None else pending.send(self.writer)).commit()
+        planned = plan_load(feed, reviewed, crm, self.settings[job].crm, label)
+        planned.begin().finish(self.writer, self.policy)
 
     def _parts(self, feed: str) -> list[int]:
         return list(takewhile(lambda part: self._is_done(_named(f"fetch_{feed}", part)), count(1)))

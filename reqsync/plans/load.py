@@ -1,14 +1,14 @@
 """Load: from reviewed batches to job records in the CRM.
 
 Loads only insert. A key that the CRM holds is skipped, a row that cannot be loaded is rejected
-with a reason while the rest go on, and running a load again adds nothing.
+with a reason while the rest go on, and running a load again adds nothing. Loads of different
+feeds or days may run at the same time, in one process or in several.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
-from threading import Lock
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -35,8 +35,8 @@ from reqsync.operators.shape import (
 from reqsync.plans.fetch import fetch_reviewed
 from reqsync.settings import CrmAccount
 from reqsync.sinks import loader
-from reqsync.sinks.contact_book import ContactBook
-from reqsync.sinks.delivery import PayloadWriter, deliver, delivery_key
+from reqsync.sinks.contact_book import ContactBook, Proposal
+from reqsync.sinks.delivery import Outage, SendPolicy, Writer, deliver, delivery_key
 from reqsync.sinks.tables import is_complete, read_appended, replace_table
 from reqsync.workspace import materialize, run_together
 
@@ -65,16 +65,12 @@ RECORD_FIELDS = {
 
 @dataclass(frozen=True)
 class Crm:
-    """Snapshots of the CRM, and the folder that holds what loads have added since.
-
-    Loads of different feeds may run at the same time if they share `contacts_lock`.
-    """
+    """Snapshots of the CRM, and the folder that holds what loads have added since."""
 
     ledger: DataFrame
     users: DataFrame
     contacts: DataFrame
     root: str
-    contacts_lock: Lock = field(default_factory=Lock, repr=False)
 
     @property
     def contact_book(self) -> ContactBook:
@@ -89,6 +85,11 @@ class Loaded:
     rejects: DataFrame
     counts: DataFrame
 
+    @property
+    def failed_rows(self) -> int:
+        """How many rows were rejected, by the load's own checks or by the writer."""
+        return loader.rejected(self.counts).agg(F.sum("row_count")).first()[0] or 0
+
 
 def jobs_path(crm_root: str, feed: str) -> str:
     return f"{crm_root}/jobs_{feed}"
@@ -173,11 +174,14 @@ class Decisions:
         judged = lookup(self.lines, outcomes, "req_number")
         return loader.rejected(judged.fillna(loader.NO_KEY, "outcome"))
 
-    def with_refusals(self, receipts: DataFrame) -> Self:
-        answered = self.keys.join(receipts.select("req_number", "refusal"), "req_number", "left")
-        outcome = F.when(F.isnotnull("refusal"), "refused").otherwise(F.col("outcome"))
-        keys = answered.withColumns({"outcome": outcome, "message": F.col("refusal")})
-        return replace(self, keys=materialize(keys.drop("refusal")))
+    def with_receipts(self, receipts: DataFrame) -> Self:
+        """The decisions once each key that was not delivered has the outcome of its receipt."""
+        answers = map_columns(
+            receipts.where(~F.col("delivered")), "req_number", "refusal", answer="outcome"
+        )
+        changes = {"outcome": F.coalesce("answer", "outcome"), "message": F.col("refusal")}
+        answered = self.keys.join(answers, "req_number", "left").withColumns(changes)
+        return replace(self, keys=answered.select(*self.keys.columns))
 
 
 def decide_load(feed: str, batches: DataFrame, known: DataFrame, users: DataFrame) -> Decisions:
@@ -186,21 +190,22 @@ def decide_load(feed: str, batches: DataFrame, known: DataFrame, users: DataFram
     lines = loader.collapse_copies(batches.where(F.col("feed") == feed), [*origin, *REVIEW_CELLS])
     lines = materialize(lines.withColumn("req_number", KEY_RULES[feed].of_feed(LEDGER_KEY)))
     copies = F.sum("copies").alias("copies")
-    variants = lines.groupBy("req_number", *REVIEW_CELLS).agg(copies) if origin else lines
+
+    def variants(rows: DataFrame, *ids: str) -> DataFrame:
+        return rows.groupBy("req_number", *REVIEW_CELLS, *ids).agg(copies) if origin else rows
+
     people = {"owner_id": "record_owner"} | ({"coach_id": "coach"} if feed == "b" else {})
-    keys = variants.groupBy("req_number").agg(
+    resolved = resolve_user(lines, users, SURNAME_TOKENS[feed], **people)
+    keys = variants(resolved, *people).groupBy("req_number").agg(
         copies,
         (F.count("*") > 1).alias("is_conflict"),
         (F.count("job_name") > 0).alias("has_name"),
-        *(F.min(cell).alias(cell) for cell in (*people.values(), MANAGER_CELLS[feed])),
+        *(F.min(column).alias(column) for column in (*people, MANAGER_CELLS[feed])),
     )
-    known = shared_keys(known, lines, "req_number")
-    keys = materialize(flag_keys(keys, known, "req_number", "in_ledger"))
-    is_settled = F.col("in_ledger") | F.col("is_conflict")
-    resolved = resolve_user(keys.where(~is_settled), users, SURNAME_TOKENS[feed], **people)
-    keys = add_constants(append_by_name([resolved, keys.where(is_settled)]), {"message": None})
+    keys = flag_keys(keys, shared_keys(known, lines, "req_number"), "req_number", "in_ledger")
     checks = {"no_name": ~F.col("has_name"), "no_owner": F.isnull("owner_id")}
-    return Decisions(lines, variants, materialize(loader.decide(keys, "req_number", checks)))
+    decided = loader.decide(add_constants(keys, {"message": None}), "req_number", checks)
+    return Decisions(lines, variants(lines), materialize(decided))
 
 
 def preflight(batches: DataFrame, ledger: DataFrame, users: DataFrame) -> DataFrame:
@@ -216,54 +221,81 @@ def preflight(batches: DataFrame, ledger: DataFrame, users: DataFrame) -> DataFr
 
 @dataclass(frozen=True)
 class PendingLoad:
-    """A load whose lines are decided and `contacts` created, but whose jobs are not recorded."""
+    """A load whose lines are decided and contacts created, but whose `records` are not stored."""
 
     feed: str
-    account: CrmAccount
     decisions: Decisions
-    contacts: DataFrame
+    records: DataFrame
     target: str
     report: str
 
-    def send(self, writer: PayloadWriter) -> Self:
-        """Hand each job to `writer` as JSON, under its `job_key`. Refused jobs become rejects."""
+    def finish(self, writer: Writer | None = None, policy: SendPolicy = SendPolicy()) -> Loaded:
+        return (self if writer is None else self.send(writer, policy)).commit()
+
+    def send(self, writer: Writer, policy: SendPolicy = SendPolicy()) -> Self:
+        """Hand each job to `writer` as JSON, under its `job_key`.
+
+        A job that is refused, or over which the writer raises, becomes a reject. An `Outage`
+        rejects nothing: the jobs that got through are recorded, so the next load sends the rest.
+        """
         # Only a talent-pool record of feed B has no overtime class.
         omitted = {"flsa": F.isnull("flsa")} if self.feed == "b" else {}
-        payloads = self._records().select(
-            "req_number",
-            job_key(self.feed),
-            build_payload(RECORD_FIELDS[self.feed], omitted).alias("payload"),
-        )
-        receipts = deliver(payloads, writer, self.report)
-        return replace(self, decisions=self.decisions.with_refusals(receipts))
+        payload = build_payload(RECORD_FIELDS[self.feed], omitted).alias("payload")
+        payloads = self.records.select("*", job_key(self.feed), payload)
+        try:
+            return self._with_receipts(deliver(payloads, writer, self.report, policy))
+        except Outage as outage:
+            self._with_receipts(outage.receipts)._store_records()
+            raise
 
     def commit(self) -> Loaded:
         """Record the jobs, so that later loads skip them, and store the rejects and the counts."""
-        records, counts = self._records(), loader.outcome_counts(self.decisions.keys)
+        spark, counts = self.records.sparkSession, loader.outcome_counts(self.decisions.keys)
         _, *report = run_together(
-            records.sparkSession,
-            lambda: loader.load_records(records, self.target, ["req_number"]),
+            spark,
+            self._store_records,
             lambda: replace_table(self.decisions.rejected, f"{self.report}/rejects"),
             lambda: replace_table(counts, f"{self.report}/counts"),
         )
-        return Loaded(read_appended(records.sparkSession, self.target, records.schema), *report)
+        return Loaded(read_appended(spark, self.target, self.records.schema), *report)
+
+    def _with_receipts(self, receipts: DataFrame) -> Self:
+        sent = receipts.where("delivered").select(*self.records.columns)
+        return replace(self, decisions=self.decisions.with_receipts(receipts), records=sent)
+
+    def _store_records(self) -> None:
+        loader.load_records(self.records, self.target, ["req_number"])
+
+
+@dataclass(frozen=True)
+class PlannedLoad:
+    """A load that has read all it needs, and has written nothing that another could see."""
+
+    feed: str
+    crm: Crm
+    account: CrmAccount
+    decisions: Decisions
+    contacts: Proposal
+    report: str
 
-    def _records(self) -> DataFrame:
-        linked = link_contacts(self.decisions.accepted, self.contacts, MANAGER_CELLS[self.feed])
-        return job_records(self.feed, linked, self.account)
+    def begin(self) -> PendingLoad:
+        """Create the contacts that nobody has created in the meantime, and link the jobs."""
+        matches = self.crm.contact_book.settle(self.contacts)
+        linked = link_contacts(self.decisions.accepted, matches, MANAGER_CELLS[self.feed])
+        records = job_records(self.feed, linked, self.account)
+        target = jobs_path(self.crm.root, self.feed)
+        return PendingLoad(self.feed, self.decisions, records, target, self.report)
 
 
-def begin_load(
+def plan_load(
     feed: str, batches: DataFrame, crm: Crm, account: CrmAccount, label: date | str | None = None
-) -> PendingLoad:
-    """Decide the feed's lines and create the contacts that they lack. `label` names the report."""
+) -> PlannedLoad:
+    """Decide the feed's lines and look up their hiring managers. `label` names the report."""
     known = ledger_keys(crm.ledger, feed).union(loaded_keys(crm.ledger, crm.root, feed))
     decisions = decide_load(feed, batches, known, crm.users)
-    loadable = loader.accepted(decisions.keys)
-    with crm.contacts_lock:
-        contacts = crm.contact_book.get_or_create(loadable, MANAGER_CELLS[feed])
-    folders = jobs_path(crm.root, feed), load_report_path(crm.root, feed, label)
-    return PendingLoad(feed, account, decisions, contacts, *folders)
+    contacts = crm.contact_book.propose(loader.accepted(decisions.keys), MANAGER_CELLS[feed])
+    report = load_report_path(crm.root, feed, label)
+    return PlannedLoad(feed, crm, account, decisions, contacts, report)
 
 
 def load_feed(
@@ -272,10 +304,11 @@ def load_feed(
     crm: Crm,
     account: CrmAccount,
     run_date: date | None = None,
-    writer: PayloadWriter | None = None,
+    writer: Writer | None = None,
+    policy: SendPolicy = SendPolicy(),
 ) -> Loaded:
     """Load a feed's reviewed `batches` of `run_date`, or of all days as one load."""
-    return load_feeds({feed: account}, batches, crm, run_date and [run_date], writer)[feed]
+    return load_feeds({feed: account}, batches, crm, run_date and [run_date], writer, policy)[feed]
 
 
 def load_feeds(
@@ -283,20 +316,21 @@ def load_feeds(
     batches: DataFrame,
     crm: Crm,
     run_dates: Sequence[date] | None = None,
-    writer: PayloadWriter | None = None,
+    writer: Writer | None = None,
+    policy: SendPolicy = SendPolicy(),
 ) -> dict[str, Loaded]:
     """Load the `batches` of `run_dates`, or all, as one load for each feed that has an account.
 
     `batches` are the rows as people last saved them: `latest_revisions`, `ReviewStore.read` or
-    `read_review_files`. Contacts are created first, then the jobs go to any `writer`, and only
-    then are they recorded. A load can thus stop anywhere and be run again.
+    `read_review_files`. Contacts are created first, then the jobs go to any `writer`, which is
+    called as `policy` says, and only then are they recorded. A load can thus stop anywhere and be
+    run again.
     """
     batches = filter_days(batches, "run_date", run_dates)
     label = run_dates and "_".join(sorted({str(min(run_dates)), str(max(run_dates))}))
 
     def load(feed: str) -> Loaded:
-        pending = begin_load(feed, batches, crm, accounts[feed], label)
-        return (pending if writer is None else pending.send(writer)).commit()
+        return plan_load(feed, batches, crm, accounts[feed], label).begin().finish(writer, policy)
 
     loads = run_together(batches.sparkSession, *(partial(load, feed) for feed in accounts))
     return dict(zip(accounts, loads))
@@ -307,14 +341,16 @@ def load_saved_files(
     files: DataFrame,
     crm: Crm,
     run_date: date | None = None,
-    writer: PayloadWriter | None = None,
+    writer: Writer | None = None,
+    policy: SendPolicy = SendPolicy(),
 ) -> tuple[dict[str, Loaded], DataFrame]:
     """Load the files that people saved under `review/<feed>/`, for one day or all.
 
     Returns each feed's load and the files that could not be read, which hold up no others.
     """
     scan = fetch_reviewed(files, f"{crm.root}/staging/{run_date or 'all'}", run_date)
-    return load_feeds(accounts, scan.records, crm, run_date and [run_date], writer), scan.refused
+    loads = load_feeds(accounts, scan.records, crm, run_date and [run_date], writer, policy)
+    return loads, scan.refused
 
 
 @dataclass(frozen=True)

@@ -1,26 +1,38 @@
 """Queries that load reviewed batches into the CRM."""
 
+from contextlib import suppress
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reqsync.functions.classify import first_label
+from reqsync.operators.contacts import CREATED
 from reqsync.operators.joins import lookup
 from reqsync.operators.ranking import latest_revisions
-from reqsync.operators.shape import append_by_name, map_columns
+from reqsync.operators.shape import append_by_name, fill_defaults, map_columns, without_nulls
 from reqsync.plans.load import (
+    MANAGER_CELLS,
     BulkLoad,
     Crm,
-    begin_load,
+    Loaded,
+    PlannedLoad,
     job_key,
     job_payloads,
     load_feed,
     load_feeds,
     load_saved_files,
+    plan_load,
     preflight,
 )
 from reqsync.queries import SETTINGS
-from reqsync.sinks.delivery import FolderWriter, deliver, read_delivered
+from reqsync.queries.unsteady_crm import UnsteadyCrm
+from reqsync.sinks.delivery import FAILED, REFUSED, SENT, Outage, SendPolicy, deliver
+from reqsync.sinks.folder_writer import FolderWriter, read_delivered
+from reqsync.sinks.tables import replace_table
 from reqsync.sources.tables import read_table, read_tables
-from reqsync.workspace import full_path, scratch_path
+from reqsync.workspace import full_path, run_together, scratch_path
 
 # The longest job name that the outside CRM takes.
 JOB_NAME_LENGTH = 80
@@ -28,12 +40,33 @@ JOB_NAME_LENGTH = 80
 _ACCOUNTS = {feed: SETTINGS[feed].crm for feed in ("a", "b", "c")}
 
 
-def _load(spark: SparkSession, data_dir: str, feed: str) -> tuple[DataFrame, Crm]:
+def _batches_and_crm(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Crm]:
     reviewed, *snapshots = read_tables(
         spark, data_dir, "reviewed_rows", "job_ledger", "crm_users", "crm_contacts"
     )
-    crm = Crm(*snapshots, scratch_path(spark, "crm"))
-    return load_feed(feed, latest_revisions(reviewed), crm, SETTINGS[feed].crm).jobs, crm
+    return latest_revisions(reviewed), Crm(*snapshots, scratch_path(spark, "crm"))
+
+
+def _load(spark: SparkSession, data_dir: str, feed: str) -> tuple[DataFrame, Crm]:
+    batches, crm = _batches_and_crm(spark, data_dir)
+    return load_feed(feed, batches, crm, _ACCOUNTS[feed]).jobs, crm
+
+
+def _offered_jobs(loads: dict[str, Loaded]) -> DataFrame:
+    """A row for each job that is recorded as sent, and for each reject that the writer caused."""
+    return append_by_name(
+        rows.select(
+            F.lit(feed).alias("feed"),
+            F.col("req_number").cast("string").alias("req_key"),
+            outcome.alias("outcome"),
+            job_key(feed),
+        )
+        for feed, loaded in loads.items()
+        for outcome, rows in (
+            (F.lit(SENT), loaded.jobs),
+            (F.col("reason"), loaded.rejects.where(F.col("reason").isin(REFUSED, FAILED))),
+        )
+    )
 
 
 def _name_new_contacts(jobs: DataFrame, crm: Crm) -> DataFrame:
@@ -94,25 +127,11 @@ def load_saved_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def send_resolved_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """What an outside CRM holds of each job, after a run that stops midway and is repeated."""
-    reviewed, *snapshots = read_tables(
-        spark, data_dir, "reviewed_rows", "job_ledger", "crm_users", "crm_contacts"
-    )
-    batches, crm = latest_revisions(reviewed), Crm(*snapshots, scratch_path(spark, "crm"))
+    batches, crm = _batches_and_crm(spark, data_dir)
     writer = FolderWriter(scratch_path(spark, "outbox"), max_lengths={"job_name": JOB_NAME_LENGTH})
     # The first run ends at the worst moment: feed A's jobs are sent, but not yet recorded as sent.
-    begin_load("a", batches, crm, _ACCOUNTS["a"]).send(writer)
-    jobs = append_by_name(
-        rows.select(
-            F.lit(feed).alias("feed"),
-            F.col("req_number").cast("string").alias("req_key"),
-            F.lit(outcome).alias("outcome"),
-            job_key(feed),
-        )
-        for feed, loaded in load_feeds(_ACCOUNTS, batches, crm, writer=writer).items()
-        for outcome, rows in (
-            ("sent", loaded.jobs), ("refused", loaded.rejects.where(F.col("reason") == "refused"))
-        )
-    )
+    plan_load("a", batches, crm, _ACCOUNTS["a"]).begin().send(writer)
+    jobs = _offered_jobs(load_feeds(_ACCOUNTS, batches, crm, writer=writer))
     members = "job_name string, owner_id long, salary_high double, contact_id long"
     stored = read_delivered(spark, writer.folder, members)
     stored = _name_new_contacts(stored.withColumn("has_contact", F.isnotnull("contact_id")), crm)
@@ -122,6 +141,59 @@ def send_resolved_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def load_past_failing_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each job ends up if the CRM's client raises errors, after a first run in an outage."""
+    batches, crm = _batches_and_crm(spark, data_dir)
+    client = UnsteadyCrm(scratch_path(spark, "outbox"))
+    policy = SendPolicy(passing=(ConnectionError,), max_attempts=3, first_pause=0.01)
+    with suppress(Outage):
+        load_feeds(_ACCOUNTS, batches, crm, writer=replace(client, is_down=True), policy=policy)
+    jobs = (
+        _offered_jobs(load_feeds(_ACCOUNTS, batches, crm, writer=client, policy=policy))
+        .groupBy("feed", "req_key", "outcome", "delivery_key")
+        .agg(F.count_if(F.col("outcome") != SENT).alias("reject_records"))
+    )
+    stored = read_delivered(spark, client.folder, "job_name string").groupBy("delivery_key").count()
+    return map_columns(
+        jobs.join(stored, "delivery_key", "left"), "feed", "req_key", "outcome",
+        stored_records=F.zeroifnull("count"),
+        reject_records="reject_records",
+    )
+
+
+def load_feeds_concurrently(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hiring manager's jobs and contacts, after three loaders have raced to create them."""
+    batches, crm = _batches_and_crm(spark, data_dir)
+    crm = replace(crm, contacts=replace_table(crm.contacts, f"{crm.root}/directory"))
+
+    def load(planned: PlannedLoad) -> DataFrame:
+        """The stored jobs, each with the manager that its line named."""
+        manager = F.lower(MANAGER_CELLS[planned.feed])
+        named = map_columns(planned.decisions.keys, "req_number", name_key=manager)
+        jobs = planned.begin().commit().jobs.join(named, "req_number")
+        return map_columns(jobs, "name_key", "contact_id", feed=F.lit(planned.feed))
+
+    # The hardest timing: every loader has read the contacts before the first one adds any.
+    plans = run_together(
+        spark, *(partial(plan_load, feed, batches, crm, _ACCOUNTS[feed]) for feed in _ACCOUNTS)
+    )
+    jobs = append_by_name(run_together(spark, *(partial(load, planned) for planned in plans)))
+    managers = without_nulls(jobs, "name_key").groupBy("name_key").agg(
+        *(F.count_if(F.col("feed") == feed).alias(f"jobs_{feed}") for feed in _ACCOUNTS),
+        F.count_distinct("contact_id").alias("linked_contacts"),
+        F.min("contact_id").alias("contact_id"),
+    )
+    name = F.lower("full_name").alias("name_key")
+    existing = crm.contacts.groupBy(name).agg(F.min("contact_id").alias("existing_id"))
+    added = crm.contact_book.created().groupBy(name).agg(F.count("*").alias("added_contacts"))
+    contacts = managers.join(existing, "name_key", "left").join(added, "name_key", "left")
+    outcomes = {"found": F.isnotnull("existing_id"), CREATED: F.col("added_contacts") > 0}
+    return fill_defaults(contacts, {"added_contacts": 0}).select(
+        "name_key", first_label(outcomes, "failed").alias("outcome"), "existing_id",
+        "jobs_a", "jobs_b", "jobs_c", "added_contacts", "linked_contacts", "contact_id",
+    )
+
+
 def preflight_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviewed lines that the next load would reject, and why."""
     reviewed, *snapshots = read_tables(spark, data_dir, "reviewed_rows", "job_ledger", "crm_users")

@@ -1,10 +1,16 @@
-"""Hand JSON payloads to an outside system, such as a CRM's bulk interface."""
-
-import json
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+"""Hand JSON payloads to an outside system, such as a CRM's bulk interface.
+
+A client library answers a call in one of three ways, and each has its own remedy. It may refuse
+single records, which is noted. It may raise over passing trouble, and the call is made again. Or
+it may raise over one bad record without naming it, and the call is halved until that is alone.
+"""
+
+import time
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager, nullcontext
+from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,18 +18,60 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reqsync.functions.text import ColumnLike
-from reqsync.operators.tuning import spread
 from reqsync.sinks.loader import collapse_copies
 from reqsync.sinks.tables import replace_table
-from reqsync.sources.tables import empty_table
-from reqsync.task_files import create_file, open_file_system, ship_with_tasks
-from reqsync.workspace import exists
+from reqsync.task_files import ship_with_tasks
+from reqsync.workspace import materialize, scratch_path
 
 # Takes `(key, payload)` pairs. Returns for each None if it was accepted, or else the reason.
 PayloadWriter = Callable[[Sequence[tuple[str, str]]], Sequence[str | None]]
 
-# Keys that agree in this many leading hex digits reach the writer from one task, in order.
-LANE_DIGITS = 2
+SENT, REFUSED, FAILED, UNSENT = "sent", "refused", "failed", "unsent"
+
+
+class Receiver(ABC):
+    """A writer that needs a session in each task, or a last step once all tasks have ended.
+
+    Both are given `staging`, an empty shared folder that belongs to this one delivery.
+    """
+
+    @abstractmethod
+    def connect(self, staging: str) -> AbstractContextManager[PayloadWriter]:
+        """On an executor: the writer for all calls of one attempt at a task."""
+
+    def commit(self, spark: SparkSession, staging: str) -> None:
+        """Make lasting what the tasks have handed over."""
+
+
+Writer = PayloadWriter | Receiver
+
+
+@dataclass(frozen=True)
+class SendPolicy:
+    """How a writer is called.
+
+    A call brings up to `call_size` payloads. If it raises one of the `passing` errors it is made
+    up to `max_attempts` times, with pauses that double from `first_pause` seconds. `connections`
+    tasks send at once; by default there is one for each core.
+    """
+
+    passing: tuple[type[Exception], ...] = (ConnectionError, TimeoutError)
+    max_attempts: int = 5
+    first_pause: float = 0.5
+    call_size: int = 200
+    connections: int | None = None
+
+    def __post_init__(self) -> None:
+        if self.max_attempts < 1 or self.call_size < 1:
+            raise ValueError("max_attempts and call_size must be at least 1")
+
+
+class Outage(Exception):
+    """Passing trouble has outlasted the attempts. `receipts` say what had got through by then."""
+
+    def __init__(self, message: str, receipts: DataFrame):
+        super().__init__(message)
+        self.receipts = receipts
 
 
 def delivery_key(*parts: ColumnLike) -> Column:
@@ -31,87 +79,105 @@ def delivery_key(*parts: ColumnLike) -> Column:
     return F.sha2(F.to_json(F.struct(*parts)), 256).alias("delivery_key")
 
 
-def deliver(rows: DataFrame, writer: PayloadWriter, output: str) -> DataFrame:
+def deliver(
+    rows: DataFrame, writer: Writer, output: str, policy: SendPolicy = SendPolicy()
+) -> DataFrame:
     """Pass every row's `payload` to `writer` on the executors, and return the stored receipts.
 
-    A refusal is recorded in `refusal` and affects no other row. An exception fails the task, which
-    Spark then retries, so a payload may arrive again under the same `delivery_key`. Rows that
-    bring no key get one from all their columns and their number among equal rows, so a receiver
-    can tell a repeated row from a retry.
+    A receipt is the row with its `outcome`: `sent`, `refused` by the writer, or `failed` if a call
+    with this payload alone raised an error that is not a passing one. `refusal` has the reason,
+    and neither affects another row. In an outage, a task leaves the rest of its rows `unsent` and
+    `Outage` is raised once the receipts are stored.
+
+    A payload may arrive again, always under the same `delivery_key`. Rows that bring no key get
+    one from all their columns and their number among equal rows, so a receiver can tell a
+    repeated row from a retry.
     """
+    spark = rows.sparkSession
+    receiver = writer if isinstance(writer, Receiver) else _Function(writer)
     if "delivery_key" not in rows.columns:
         copy_no = F.explode(F.sequence(F.lit(1), "copies"))
         numbered = collapse_copies(rows, rows.columns).withColumn("copy_no", copy_no)
         rows = numbered.select(*rows.columns, delivery_key(*rows.columns, "copy_no"))
-    lanes = spread(rows, F.left("delivery_key", F.lit(LANE_DIGITS)))
-    answered = lanes.sortWithinPartitions("delivery_key").mapInArrow(
-        partial(_hand_over, writer), StructType(list(rows.schema)).add("refusal", "string")
+    staging = scratch_path(spark, "delivery")
+    connections = policy.connections or spark.sparkContext.defaultParallelism
+    answered = materialize(
+        rows.repartition(connections, "delivery_key").mapInArrow(
+            partial(_hand_over, receiver, staging, policy),
+            StructType(list(rows.schema)).add("outcome", "string").add("refusal", "string"),
+        )
     )
-    receipts = answered.withColumn("delivered", F.isnull("refusal"))
-    return replace_table(receipts, f"{output}/receipts")
-
-
-def _hand_over(
-    writer: PayloadWriter, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keys, payloads = batch["delivery_key"].to_pylist(), batch["payload"].to_pylist()
-        refusals = writer(list(zip(keys, payloads)))
-        yield batch.append_column("refusal", pa.array(refusals, pa.string()))
+    receiver.commit(spark, staging)
+    delivered = F.col("outcome") == SENT
+    receipts = replace_table(answered.withColumn("delivered", delivered), f"{output}/receipts")
+    left = receipts.where(F.col("outcome") == UNSENT)
+    unsent, error = left.agg(F.count("*"), F.min("refusal")).first()
+    if unsent:
+        raise Outage(f"{unsent} unsent after {policy.max_attempts} attempts: {error}", receipts)
+    return receipts
 
 
 @dataclass(frozen=True)
-class FolderWriter:
-    """Stores payloads as JSON lines in `folder`, once per key however often they come.
-
-    It refuses a record with a null `required` member or a text over its `max_lengths`. A file
-    holds the keys that start with its name; raise `name_digits` to keep the files of a large
-    delivery small.
-    """
+class _Function(Receiver):
+    writer: PayloadWriter
+
+    def connect(self, staging: str) -> AbstractContextManager[PayloadWriter]:
+        return nullcontext(self.writer)
+
+
+class Sender:
+    """One task's calls to a writer. After an outage it makes no more."""
+
+    def __init__(self, writer: PayloadWriter, policy: SendPolicy):
+        self._writer, self._policy = writer, policy
+        self._outage: str | None = None
+
+    def send(self, payloads: Sequence[tuple[str, str]]) -> list[tuple[str, str | None]]:
+        """The outcome of each payload, and the reason if it was not sent."""
+        size = self._policy.call_size
+        calls = (payloads[start : start + size] for start in range(0, len(payloads), size))
+        return [answer for call in calls for answer in self._settle(call)]
+
+    def _settle(self, payloads: Sequence[tuple[str, str]]) -> list[tuple[str, str | None]]:
+        if self._outage is not None:
+            return [(UNSENT, self._outage)] * len(payloads)
+        try:
+            refusals = self._call(payloads)
+        except self._policy.passing as error:
+            self._outage = _describe(error)
+            return self._settle(payloads)
+        except Exception as error:
+            if len(payloads) == 1:
+                return [(FAILED, _describe(error))]
+            half = len(payloads) // 2
+            return self._settle(payloads[:half]) + self._settle(payloads[half:])
+        if len(refusals) != len(payloads):
+            raise ValueError(f"the writer answered {len(refusals)} of {len(payloads)} payloads")
+        return [(SENT if refusal is None else REFUSED, refusal) for refusal in refusals]
+
+    def _call(self, payloads: Sequence[tuple[str, str]]) -> Sequence[str | None]:
+        for attempt in range(self._policy.max_attempts - 1):
+            try:
+                return self._writer(payloads)
+            except self._policy.passing:
+                time.sleep(self._policy.first_pause * 2**attempt)
+        return self._writer(payloads)
+
+
+def _describe(error: Exception) -> str:
+    return f"{type(error).__name__}: {error}"
 
-    folder: str
-    required: Sequence[str] = ()
-    max_lengths: Mapping[str, int] = field(default_factory=dict)
-    name_digits: int = LANE_DIGITS
 
-    def __post_init__(self) -> None:
-        if self.name_digits < LANE_DIGITS:
-            raise ValueError(f"with under {LANE_DIGITS} name_digits, tasks would share files")
-
-    def __call__(self, payloads: Sequence[tuple[str, str]]) -> list[str | None]:
-        refusals = [self._refusal(json.loads(payload)) for _, payload in payloads]
-        accepted = sorted(pair for pair, refusal in zip(payloads, refusals) if refusal is None)
-        for name, pairs in groupby(accepted, lambda pair: pair[0][: self.name_digits]):
-            self._merge(f"{self.folder}/{name}.jsonl", pairs)
-        return refusals
-
-    def _refusal(self, record: dict) -> str | None:
-        faults = [f"missing {member}" for member in self.required if record.get(member) is None]
-        faults += [
-            f"{member} has over {limit} characters"
-            for member, limit in self.max_lengths.items()
-            if len(record.get(member) or "") > limit
-        ]
-        return ", ".join(faults) or None
-
-    @staticmethod
-    def _merge(path: str, payloads: Iterable[tuple[str, str]]) -> None:
-        file_system, location = open_file_system(path)
-        lines = {}
-        if file_system.get_file_info(location).is_file:
-            with file_system.open_input_file(location) as file:
-                lines = {json.loads(line)["key"]: line for line in file.read().splitlines()}
-        for key, payload in payloads:
-            lines[key] = f'{{"key":"{key}","record":{payload}}}'.encode()
-        with create_file(path) as file:
-            file.write(b"\n".join([*lines.values(), b""]))
-
-
-def read_delivered(spark: SparkSession, folder: str, members: str) -> DataFrame:
-    """The `delivery_key` and the `members`, given in DDL, of what a `FolderWriter` has stored."""
-    schema = StructType().add("key", "string").add("record", StructType.fromDDL(members))
-    lines = spark.read.json(folder, schema) if exists(spark, folder) else empty_table(spark, schema)
-    return lines.select(F.col("key").alias("delivery_key"), "record.*")
+def _hand_over(
+    receiver: Receiver, staging: str, policy: SendPolicy, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    with receiver.connect(staging) as writer:
+        sender = Sender(writer, policy)
+        for batch in filter(len, batches):
+            keys, payloads = batch["delivery_key"].to_pylist(), batch["payload"].to_pylist()
+            outcomes, refusals = zip(*sender.send(list(zip(keys, payloads))))
+            batch = batch.append_column("outcome", pa.array(outcomes, pa.string()))
+            yield batch.append_column("refusal", pa.array(refusals, pa.string()))
 
 
 ship_with_tasks(__name__)

@@ -10,6 +10,7 @@ from reqsync.plans.daily import DailyRun
 from reqsync.plans.lookups import Lookups, fetch_sheets, with_sheets
 from reqsync.queries.catalog import QUERIES
 from reqsync.settings import CrmAccount, FeedASettings, read_settings
+from reqsync.sinks.delivery import Outage
 from reqsync.sources.folder_tree import list_files
 from tests import documents as docs
 from tests import tables
@@ -79,7 +80,7 @@ def test_two_days_with_an_edit_a_failure_and_a_restart(spark, options, output):
     batch.write_text(batch.read_text().replace('"Clerk - 2","Ada Vale"', '"Clerk - 2","Zed Fox"'))
     bands = tables.hourly_bands(spark, ("G1", "K1", "$20", None))
     bands.write.parquet(f"{options['data']}/pay_bands_c.parquet")
-    assert run("daily --run-date 2024-11-04", options) == 0
+    assert run("daily --run-date 2024-11-04", options) == 4
     assert_same_rows(
         report("2024-11-04", "status", "inboxes", "rows_read", "loaded_rows", "failed_rows"),
         [
@@ -176,6 +177,16 @@ def test_prepare_and_load_as_separate_commands(spark, options, output):
     assert values(spark.read.parquet(f"{output}/jobs_a"), "salary_high") == [90_000, 90_000]
 
 
+def test_the_exit_status_tells_failed_rows_from_an_outage(spark, options, output):
+    assert run("prepare a --run-date 2024-11-04", options, "data", "settings", "output") == 0
+    # As a writer, `int` raises a TypeError on every call.
+    load = f"load a --published {output} --writer builtins:int --attempts 1"
+    with pytest.raises(Outage, match="2 unsent after 1 attempts"):
+        run(f"{load} --passing builtins:TypeError", options, "data", "settings", "output")
+    assert run(load, options, "data", "settings", "output") == 4
+    assert values(spark.read.parquet(f"{output}/loads/a/all/rejects"), "reason") == ["failed"] * 2
+
+
 @pytest.mark.parametrize(
     "command, source, table, rows",
     [

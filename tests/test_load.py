@@ -2,18 +2,20 @@
 
 import json
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from reqsync.plans.cycle import DailyCycle
-from reqsync.plans.load import BulkLoad, Crm, load_feed, load_saved_files
+from reqsync.plans.load import BulkLoad, Crm, load_feed, load_saved_files, plan_load
 from reqsync.plans.publish import read_review_files
 from reqsync.plans.state import RequisitionState
 from reqsync.settings import CrmAccount
 from reqsync.sinks import loader
-from reqsync.sinks.delivery import FolderWriter, read_delivered
+from reqsync.sinks.delivery import Outage, SendPolicy
+from reqsync.sinks.folder_writer import FolderWriter, read_delivered
 from reqsync.sinks.journal import Journal
 from reqsync.sinks.tables import replace_days
 from reqsync.sources.tables import read_tables
@@ -146,13 +148,8 @@ def test_jobs_reach_a_writer_once_despite_a_stop_and_refusals_become_rejects(spa
         *(line(str(key), feed="b", hiring_manager="Eve Lund") for key in range(9, 40)),
     )
     writer = FolderWriter(f"file:{tmp_path}/sent", max_lengths={"job_name": 5})
-
-    def breaks_off(payloads):
-        writer(payloads[:2])
-        raise ConnectionError
-
-    with pytest.raises(Exception, match="ConnectionError"):
-        load_feed("b", rows, crm, ACCOUNT, writer=breaks_off)
+    some = rows.where("client_req_number < '3'")
+    plan_load("b", some, crm, ACCOUNT).begin().send(writer, SendPolicy(connections=3))
     loaded = load_feed("b", rows, crm, ACCOUNT, writer=writer)
     assert dict(loaded.counts.collect()) == {"loaded": 31, "known": 1, "refused": 2}
     assert_same_rows(
@@ -161,10 +158,40 @@ def test_jobs_reach_a_writer_once_despite_a_stop_and_refusals_become_rejects(spa
     )
     sent = read_delivered(spark, writer.folder, "req_number long, owner_id long, contact_id long")
     assert_same_rows(sent.drop("delivery_key"), loaded.jobs.select(*sent.columns[1:]))
-    lines = [text for path in (tmp_path / "sent").glob("*.jsonl") for text in path.open()]
+    lines = [text for path in (tmp_path / "sent").glob("*/part-*") for text in path.open()]
     assert sorted(len(json.loads(text)["record"]) for text in lines) == [21] + [22] * 30
 
 
+def test_an_outage_rejects_nothing_and_the_next_load_sends_what_is_left(spark, tmp_path, crm):
+    rows = reviewed(spark, *(line(str(key), job_name=f"Job {key}") for key in range(10, 30)))
+    inserted = tmp_path / "inserted"
+    inserted.touch()
+
+    def client(goes_down_at: int, payloads):
+        """A made-up CRM client that takes all records of a call or none."""
+        names = [json.loads(payload)["job_name"] for _, payload in payloads]
+        if inserted.read_text().count("\n") >= goes_down_at:
+            raise ConnectionError("no route")
+        if "Job 17" in names:
+            raise ValueError("a field is malformed")
+        inserted.write_text(inserted.read_text() + "".join(f"{name}\n" for name in names))
+        return [None] * len(names)
+
+    policy = SendPolicy(first_pause=0, call_size=4, connections=1)
+    with pytest.raises(Outage, match="no route"):
+        load_feed("a", rows, crm, ACCOUNT, writer=partial(client, 6), policy=policy)
+    assert 6 <= spark.read.parquet(f"{crm.root}/jobs_a").count() < 10
+    assert not Path(crm.root, "loads/a/all/rejects").exists()
+    loaded = load_feed("a", rows, crm, ACCOUNT, writer=partial(client, 99), policy=policy)
+    others = [f"Job {key}" for key in range(10, 30) if key != 17]
+    assert sorted(inserted.read_text().splitlines()) == values(loaded.jobs, "job_name") == others
+    assert_same_rows(
+        loaded.rejects.select("job_name", "reason", "message"),
+        [("Job 17", "failed", "ValueError: a field is malformed")],
+    )
+    assert loaded.failed_rows == 1 and sum(values(loaded.counts, "row_count")) == 20
+
+
 def test_files_left_by_a_killed_write_never_become_jobs(spark, output):
     records = spark.range(3)
     loader.load_records(records, output, ["id"])
@@ -229,6 +256,15 @@ def test_catching_up_equals_running_day_by_day(spark, output, three_days, runs):
     assert values(rejects, "reason") == ["conflict"] + ["no_owner"] * 3
 
 
+@pytest.mark.parametrize("untimed", ["job_req_id = '2'", "true"])
+def test_a_row_without_an_arrival_time_comes_with_its_export(spark, output, three_days, untimed):
+    export = three_days.withColumn("received_at", F.expr(f"if({untimed}, NULL, received_at)"))
+    cycle = DailyCycle(ledger(spark, "9"), tables.users(spark), output)
+    for through in (MONDAY, None):
+        cycle.run(export, through)
+    assert_same_rows(cycle.history(), HISTORY)
+
+
 def test_a_row_that_arrives_after_its_day_was_published_is_still_offered(spark, output, three_days):
     arrival = {"received_at": datetime(2024, 11, 9)}
     late = feed(spark, "a", *({"job_req_id": key} | arrival for key in ("1", "3", "4", "TBD")))

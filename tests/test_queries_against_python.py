@@ -278,6 +278,25 @@ def test_send_resolved_jobs(spark, data_dir):
     assert {row.outcome for row in result} == {"sent", "refused"}
 
 
+def test_load_feeds_concurrently(spark, data_dir):
+    loadable = expected_sql()["load_past_failing_inserts"].rpartition("SELECT feed, req_key")[0]
+    manager = "lower(if(feed = 'c', contact, hiring_manager))"
+    with duck(data_dir) as connection:
+        jobs = Counter(connection.sql(f"{loadable} SELECT {manager}, feed FROM jobs").fetchall())
+        known = connection.sql("SELECT lower(full_name), contact_id FROM crm_contacts").fetchall()
+    existing = dict(sorted(known, reverse=True))
+    result = QUERIES["load_feeds_concurrently"](spark, data_dir).collect()
+    assert sorted(row.name_key for row in result) == sorted({name for name, _ in jobs} - {None})
+    for name, outcome, existing_id, *per_feed, added, linked, contact_id in result:
+        can_create = re.match("[^ ]+ [^ ]", name)
+        assert outcome == ("found" if name in existing else "created" if can_create else "failed")
+        assert existing_id == existing.get(name) and per_feed == [jobs[name, f] for f in "abc"]
+        assert (added, linked) == (outcome == "created", outcome != "failed")
+        assert contact_id == existing_id or outcome == "created"
+    new_ids = [row.contact_id for row in result if row.outcome == "created"]
+    assert 0 < len(new_ids) == len(set(new_ids) - {None, *(id for _, id in known)})
+
+
 def test_stream_drops_to_new_jobs(spark, data_dir, files, annex):
     ledger = read_table(spark, data_dir, "job_ledger").collect()
     known, expected = {None, *(number(job.client_req_number) for job in ledger)}, []
