@@ -9,6 +9,7 @@ CSV = "csv"
 XLSX = "xlsx"
 UTF_8 = "UTF-8"
 LATIN_1 = "ISO-8859-1"
+ZIP_SIGNATURE = bytes.fromhex("504B0304")
 
 
 class Refused(Exception):
@@ -24,6 +25,9 @@ class Layout:
     right, and a header of any other width is refused. Columns are text, except for `numbers` and
     `timestamps`, which only number cells fill. In `dates`, a number cell reads as yyyy-MM-dd.
     CSV is read in the first of `encodings` in which the whole file is valid.
+
+    With `date_cells`, a workbook's number formats and its date system count: a cell that it shows
+    as a date reads as yyyy-MM-dd, followed by any time, in whichever text column it stands.
     """
 
     formats: tuple[str, ...]
@@ -36,6 +40,7 @@ class Layout:
     banner_rows: int = 0
     encodings: tuple[str, ...] = (UTF_8,)
     sheet: str | None = None
+    date_cells: bool = False
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -45,6 +50,12 @@ class Layout:
     def typed_columns(self) -> tuple[str, ...]:
         return self.numbers + self.timestamps + self.dates
 
+    def format_of(self, opening: bytes) -> str:
+        """Where both formats are allowed, a file's first bytes decide, not its extension."""
+        if len(self.formats) == 1:
+            return self.formats[0]
+        return XLSX if opening.startswith(ZIP_SIGNATURE) else CSV
+
     def places(self, header: Sequence[str | None]) -> list[int | None]:
         """Where each column stands under a file's `header`, from 0; None if it is absent."""
         if self.positions:

@@ -64,16 +64,18 @@ def fetch_feed(
     """Stage the newest export and the newest ledger of each of a feed's inboxes.
 
     A missing or refused file is reported and gives no rows. No older file stands in for it, since
-    that would offer stale requisitions as today's.
+    that would offer stale requisitions as today's. Unless `export_layout` says otherwise, a date
+    cell in any column is staged as its date.
     """
     inbox = files.where(in_inbox(feed))
+    export_layout = export_layout or replace(EXPORTS[feed], date_cells=True)
 
     def stage(role: Column, layout: Layout, table: str) -> Scan:
         return stage_scan(scan_files(newest_files(inbox.where(role)), layout), staging, table)
 
     exports, ledgers = run_together(
         files.sparkSession,
-        lambda: stage(is_export(feed, names), export_layout or EXPORTS[feed], "export"),
+        lambda: stage(is_export(feed, names), export_layout, "export"),
         lambda: stage(is_ledger(names), ledger_layout, "ledger"),
     )
     verdicts = append_by_name(

@@ -150,7 +150,7 @@ def read_review_files(
         files = list_csv_files(spark, f"{output}/review", job)
     if run_date is not None:
         files = files.where(F.col("run_date") == run_date)
-    layout = replace(layouts.SAVED_REVIEW_FILE, required=("client_req_number",))
+    layout = replace(layouts.SAVED_REVIEW_FILE, required=("client_req_number",), date_cells=True)
     rows = scan_files(files, layout).records_or_fail
     return map_columns(
         rows, "folder", "file_name", "run_date", *layouts.REVIEW_CELLS,

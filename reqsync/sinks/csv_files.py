@@ -58,7 +58,7 @@ def read_csv(spark: SparkSession, root: str, columns: Sequence[str]) -> DataFram
 
 def list_csv_files(spark: SparkSession, root: str, feed: str) -> DataFrame:
     """One feed's files, with their `run_date`."""
-    files = list_files(spark, f"{root}/feed={feed}", depth=0, missing_ok=True)
+    files = list_files(spark, f"{root}/feed={feed}", missing_ok=True)
     return files.where(F.col("file_name").endswith(".csv")).withColumn(
         "run_date", stamped_date("folder")
     )

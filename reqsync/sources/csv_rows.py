@@ -28,24 +28,38 @@ def csv_rows(open_file: Callable[[], pa.NativeFile], layout: Layout) -> Iterator
 
     The file is checked to its end first, so that a damaged one is refused before any record.
     """
+    whole = (name for name in layout.encodings if _is_whole(open_text(open_file(), name)))
+    if (encoding := next(whole, None)) is None:
+        raise Refused("unreadable")
+    with open_text(open_file(), encoding) as text:
+        header, _ = read_header(text, layout)
+        yield from read_records(text, header, layout)
 
-    def open_text(encoding: str) -> io.TextIOBase:
-        codec = "utf-8-sig" if encoding == UTF_8 else encoding
-        return io.TextIOWrapper(open_file(), codec, newline="")
 
-    encoding = next((name for name in layout.encodings if _is_whole(open_text(name))), None)
-    if encoding is None:
-        raise Refused("unreadable")
+def open_text(file: pa.NativeFile, encoding: str, at_start: bool = True) -> io.TextIOBase:
+    """The bytes as text with their own line ends. A byte order mark counts only `at_start`."""
+    codec = "utf-8-sig" if encoding == UTF_8 and at_start else encoding
+    return io.TextIOWrapper(file, codec, newline="")
+
+
+def read_header(text: io.TextIOBase, layout: Layout) -> tuple[list[str], int]:
+    """The header below the banner, and its number among the lines that are not blank."""
     csv.field_size_limit(2**31 - 1)
-    with open_text(encoding) as text:
-        below_banner = islice(csv.reader(iter(text.readline, "")), layout.banner_rows, None)
-        header = next(filter(None, below_banner), [])
-        places, block = layout.places(header), []
-        for stretch, in_quotes in _stretches(text):
-            block.append(stretch)
-            if not in_quotes:
-                yield pa.record_batch(_parse("".join(block), len(header), places), layout.columns)
-                block = []
+    lines = csv.reader(iter(text.readline, ""))
+    banner = list(filter(None, islice(lines, layout.banner_rows)))
+    return next(filter(None, lines), []), len(banner) + 1
+
+
+def read_records(
+    text: io.TextIOBase, header: Sequence[str], layout: Layout
+) -> Iterator[pa.RecordBatch]:
+    """The records of sound text that starts at a record's border."""
+    places, block = layout.places(header), []
+    for stretch, in_quotes in _stretches(text):
+        block.append(stretch)
+        if not in_quotes:
+            yield pa.record_batch(_parse("".join(block), len(header), places), layout.columns)
+            block = []
 
 
 def _stretches(text: io.TextIOBase) -> Iterator[tuple[str, bool]]:

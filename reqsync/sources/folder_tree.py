@@ -7,57 +7,83 @@ reads every version although only the newest is wanted, and as a stream it misse
 saved again under the same name.
 """
 
+from collections import deque
 from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
 from functools import partial
+from itertools import islice
 
 import pyarrow as pa
-from pyarrow.fs import FileInfo, FileSelector
+from pyarrow.fs import FileInfo, FileSelector, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from reqsync.layouts import Refused
-from reqsync.operators.tuning import spread, spread_if_small
+from reqsync.operators.shape import append_by_name
+from reqsync.operators.tuning import spread_if_small
 from reqsync.sources.tables import one_row
 from reqsync.task_files import open_file_system, ship_with_tasks
 from reqsync.workspace import exists, full_path, materialize
 
-# Folders down to this depth, such as `inbox/a/site_1`, are shared out among the tasks.
-SHARED_DEPTH = 3
+# A task is dealt up to so many folders to list, and goes on into a few of those that it finds.
+DEALT_FOLDERS = 256
+FURTHER_FOLDERS = 16
+BATCH_ENTRIES = 10_000
 
 # A task is dealt files of about this size in all.
 TASK_BYTES = 128 * 2**20
 
-_ENTRY_SCHEMA = "relative string, is_file boolean, modified_at timestamp_ntz, file_size long"
+_ENTRY = pa.schema(
+    {
+        "relative": pa.string(),
+        "is_file": pa.bool_(),
+        "modified_at": pa.timestamp("us"),
+        "file_size": pa.int64(),
+    }
+)
+_ENTRY_SCHEMA = from_arrow_schema(_ENTRY, prefer_timestamp_ntz=True)
 
 
-def list_files(
-    spark: SparkSession, root: str, depth: int = SHARED_DEPTH, missing_ok: bool = False
-) -> DataFrame:
+def list_files(spark: SparkSession, root: str, missing_ok: bool = False) -> DataFrame:
     """A snapshot of all files under `root`, listed by the executors. No content is read.
 
+    A task hands back the folders that it has not listed, and they are shared out again until none
+    is left. However deep or lopsided the tree, a task thus lists a bounded number of folders.
+
     A file that is saved again gets a new `file_id`. A `root` that does not exist is an error, so
     that a mistyped path does not look like a quiet day.
     """
     if not (missing_ok or exists(spark, root)):
         raise FileNotFoundError(f"there is no folder {root}")
-    root = full_path(spark, root)
-    entries = one_row(spark).selectExpr("'' AS relative", "false AS is_file")
-    entries = entries.to(StructType.fromDDL(_ENTRY_SCHEMA))
-    for _ in range(depth):
-        entries = spread(entries.mapInArrow(partial(_expand_folders, root, False), _ENTRY_SCHEMA))
-    entries = entries.mapInArrow(partial(_expand_folders, root, True), _ENTRY_SCHEMA)
-    return materialize(
-        entries.where("is_file").select(
-            F.xxhash64("relative", "modified_at", "file_size").alias("file_id"),
-            F.regexp_extract("relative", r"(?s)\A/(.*)/", 1).alias("folder"),
-            F.substring_index("relative", "/", -1).alias("file_name"),
-            "modified_at",
-            F.concat(F.lit(root), "relative").alias("path"),
-            "file_size",
-        )
-    )
+    root, cores = full_path(spark, root), spark.sparkContext.defaultParallelism
+    frontier, listings = one_row(spark).selectExpr("'' AS relative"), []
+    while True:
+        entries = materialize(frontier.mapInArrow(partial(list_folders, root), _ENTRY_SCHEMA))
+        listings.append(entries.where("is_file"))
+        frontier = entries.where("NOT is_file").select("relative")
+        if not (waiting := frontier.count()):
+            return _describe(root, append_by_name(listings))
+        frontier = frontier.repartition(max(min(waiting, cores), -(-waiting // DEALT_FOLDERS)))
+
+
+def single_file(spark: SparkSession, path: str) -> DataFrame:
+    """One file, as `list_files` would show it if it were alone in its folder."""
+    folder, _, name = full_path(spark, path).rpartition("/")
+    file_system, base = open_file_system(folder)
+    file = file_system.get_file_info(f"{base}/{name}")
+    if not file.is_file:
+        raise FileNotFoundError(f"there is no file {path}")
+    entries = pa.Table.from_pylist([_entry(f"/{name}", file)], _ENTRY)
+    return _describe(folder, spark.createDataFrame(entries, _ENTRY_SCHEMA))
+
+
+def list_folders(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Inside a task: the files of the folders that it lists, and the folders that it leaves."""
+    entries = _walk(root, (folder for batch in batches for folder in batch["relative"].to_pylist()))
+    while some := list(islice(entries, BATCH_ENTRIES)):
+        yield pa.RecordBatch.from_pylist(some, _ENTRY)
 
 
 def deal_files(files: DataFrame) -> DataFrame:
@@ -95,32 +121,38 @@ def _open_listed(path: str, modified_at: datetime, file_size: int) -> pa.NativeF
     entry = file_system.get_file_info(location)
     if not entry.is_file or entry.size != file_size or _modified_at(entry) > modified_at:
         raise Refused("changed")
-    return file_system.open_input_stream(location, compression=None)
+    return file_system.open_input_file(location)
+
+
+def _describe(root: str, entries: DataFrame) -> DataFrame:
+    return entries.select(
+        F.xxhash64("relative", "modified_at", "file_size").alias("file_id"),
+        F.regexp_extract("relative", r"(?s)\A/(.*)/", 1).alias("folder"),
+        F.substring_index("relative", "/", -1).alias("file_name"),
+        "modified_at",
+        F.concat(F.lit(root), "relative").alias("path"),
+        "file_size",
+    )
+
 
+def _entry(relative: str, found: FileInfo) -> dict:
+    return dict(zip(_ENTRY.names, (relative, found.is_file, _modified_at(found), found.size)))
 
-def _expand_folders(
-    root: str, recursive: bool, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+
+def _walk(root: str, dealt: Iterator[str]) -> Iterator[dict]:
     file_system, base = open_file_system(root)
-    for batch in batches:
-        entries = []
-        for entry in batch.to_pylist():
-            if entry["is_file"]:
-                entries.append(entry)
+    queue, further = deque(dealt), FURTHER_FOLDERS
+    while queue:
+        folder = queue.popleft()
+        for child in file_system.get_file_info(FileSelector(base + folder, allow_not_found=True)):
+            relative, is_folder = f"{folder}/{child.base_name}", child.type == FileType.Directory
+            if child.base_name.startswith("."):
                 continue
-            folder = base + entry["relative"]
-            selector = FileSelector(folder, allow_not_found=True, recursive=recursive)
-            entries += [
-                {
-                    "relative": child.path.removeprefix(base),
-                    "is_file": child.is_file,
-                    "modified_at": _modified_at(child),
-                    "file_size": child.size,
-                }
-                for child in file_system.get_file_info(selector)
-                if not child.base_name.startswith(".")
-            ]
-        yield pa.RecordBatch.from_pylist(entries, batch.schema)
+            if is_folder and further:
+                queue.append(relative)
+                further -= 1
+            elif is_folder or child.is_file:
+                yield _entry(relative, child)
 
 
 def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,7 +1,8 @@
 """Read many dropped CSV files and workbooks into one table. A bad file never fails the job.
 
-A task streams each of its files through the reader of its format. Records travel to Spark in lists,
-so that a file's own columns are not repeated for every record on the way.
+A task streams each of its files through the reader of its format, and a large CSV file is shared
+among several. Records travel to Spark in lists, so that a file's own columns are not repeated for
+every record on the way.
 """
 
 from collections.abc import Callable, Iterator
@@ -18,21 +19,24 @@ from pyspark.sql.types import StructType
 
 from reqsync.functions.dates import from_serial
 from reqsync.functions.text import empty_to_null
-from reqsync.layouts import CSV, XLSX, Layout, Refused
-from reqsync.operators.shape import map_columns
+from reqsync.layouts import CSV, XLSX, ZIP_SIGNATURE, Layout, Refused
+from reqsync.operators.shape import append_by_name, map_columns
 from reqsync.sources.csv_rows import csv_rows
+from reqsync.sources.csv_spans import SPAN_BYTES, cut_into_spans, span_rows
 from reqsync.sources.folder_tree import deal_files, file_opener
-from reqsync.sources.workbook_rows import SHEET_FIELDS, workbook_rows
+from reqsync.sources.workbook_rows import DATE_CELL, date_cells, record_type, workbook_rows
 from reqsync.task_files import ship_with_tasks
 
 OK = "ok"
-ZIP_SIGNATURE = bytes.fromhex("504B0304")
 FILE_COLUMNS = ("folder", "file_name", "file_id", "file_format", "verdict")
 
 # Records go back to Spark in batches of about this size.
 BATCH_BYTES = 2**20
 
 _READERS = {CSV: csv_rows, XLSX: workbook_rows}
+_CONTENT_COLUMNS = ("file_bytes", "span")
+
+Opener = Callable[[], pa.NativeFile]
 
 
 def _is_record() -> Column:
@@ -71,28 +75,38 @@ class Scan:
         return self.rows.where(F.col("verdict") != OK).select(*FILE_COLUMNS)
 
 
-def scan_files(files: DataFrame, layout: Layout) -> Scan:
+def scan_files(files: DataFrame, layout: Layout, span_bytes: int = SPAN_BYTES) -> Scan:
     """Decode `files` and bind their cells to `layout`. The files' own columns are kept.
 
-    Where a layout allows both formats, the content decides, not the extension.
+    A listed CSV file of over `span_bytes` is read by one task for about every so many bytes, with
+    the same result. If it changes after some of them have read their part, the scan fails.
     """
-    described = [field for field in files.schema if field.name != "file_bytes"]
-    schema = StructType([*described, *from_arrow_schema(_piece_schema(layout))])
-    rows = (
-        deal_files(files)
-        .mapInArrow(partial(_decode_files, layout), schema)
-        .select("*", F.posexplode_outer("records").alias("at", "record"))
-    )
+    is_large, spans = F.col("file_size") > span_bytes, None
+    if CSV in layout.formats and "file_bytes" not in files.columns:
+        spans = cut_into_spans(files.where(is_large), layout, span_bytes)
+    shares = [deal_files(files)] if spans is None else [deal_files(files.where(~is_large)), spans]
+    rows = _decode(append_by_name(shares), partial(_decode_file, layout), record_type(layout))
     return Scan(
         map_columns(
-            rows, *(field.name for field in described), "file_format", "verdict",
-            record_no=F.col("records_before") + F.col("at") + 1,
+            rows, *rows.drop("record").columns,
             row_no="record.row_no",
             **{column: _typed_cell(layout, column) for column in layout.columns},
         )
     )
 
 
+def scan_date_cells(files: DataFrame) -> Scan:
+    """One record for each cell that any workbook among `files` shows as a date or a time.
+
+    It has `tab_no`, `row_no` and `column_no`, all from 1, the text `header` in row 1 of its column
+    and its `cell_value`. Other files are passed over, whatever their names say.
+    """
+    if "file_bytes" in files.columns:
+        files = files.where(F.startswith("file_bytes", F.lit(ZIP_SIGNATURE)))
+    rows = _decode(deal_files(files), _decode_date_cells, DATE_CELL)
+    return Scan(rows.select(*rows.drop("record").columns, "record.*"))
+
+
 def _typed_cell(layout: Layout, column: str) -> Column:
     text = empty_to_null(f"record.{column}")
     if column not in layout.typed_columns:
@@ -112,60 +126,103 @@ class _Piece(NamedTuple):
     records: pa.StructArray
 
 
-def _record_type(layout: Layout) -> pa.StructType:
-    return pa.struct(dict.fromkeys(layout.columns, pa.string()) | SHEET_FIELDS)
+# Takes a file and any span of it.
+_Decoder = Callable[[Opener, dict | None], Iterator[_Piece]]
 
 
-def _piece_schema(layout: Layout) -> pa.Schema:
-    types = (pa.string(), pa.string(), pa.int32(), pa.list_(_record_type(layout)))
-    return pa.schema(zip(_Piece._fields, types))
+def _decode(files: DataFrame, decoder: _Decoder, record: pa.StructType) -> DataFrame:
+    """The files' own columns with `file_format`, `verdict`, `record_no` and `record`."""
+    types = (pa.string(), pa.string(), pa.int64(), pa.list_(record))
+    pieces, described = pa.schema(zip(_Piece._fields, types)), files.drop(*_CONTENT_COLUMNS).schema
+    schema = StructType([*described, *from_arrow_schema(pieces, prefer_timestamp_ntz=True)])
+    decoded = files.mapInArrow(partial(_decode_files, decoder, pieces), schema)
+    return map_columns(
+        decoded.select("*", F.posexplode_outer("records").alias("at", "record")),
+        *described.names, "file_format", "verdict",
+        record_no=F.col("records_before") + F.col("at") + 1,
+        record="record",
+    )
 
 
-def _decode_files(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decode_files(
+    decoder: _Decoder, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for files in batches:
         owners, pieces, size = [], [], 0
-        for at in range(len(files)):
-            for piece in _decode_file(file_opener(files, at), layout):
+        spans = files["span"].to_pylist() if "span" in files.column_names else [None] * len(files)
+        for at, span in enumerate(spans):
+            for piece in decoder(file_opener(files, at), span):
                 if size >= BATCH_BYTES:
-                    yield _as_batch(files, owners, pieces, layout)
+                    yield _as_batch(files, owners, pieces, schema)
                     owners, pieces, size = [], [], 0
                 owners.append(at)
                 pieces.append(piece)
                 size += piece.records.nbytes
         if pieces:
-            yield _as_batch(files, owners, pieces, layout)
+            yield _as_batch(files, owners, pieces, schema)
 
 
-def _decode_file(open_file: Callable[[], pa.NativeFile], layout: Layout) -> Iterator[_Piece]:
-    record_type = _record_type(layout)
-    file_format, verdict, count = layout.formats[0], OK, 0
+def _decode_file(layout: Layout, open_file: Opener, span: dict | None) -> Iterator[_Piece]:
+    record = record_type(layout)
+    if span is not None:
+        pieces = _pieces(CSV, span_rows(open_file, layout, span), record)
+        return (piece for piece in pieces if len(piece.records) or span["is_first"])
     try:
-        with open_file() as file:
-            signature = file.read(len(ZIP_SIGNATURE))
-        if not signature:
+        if not (opening := _opening(open_file)):
             raise Refused("empty")
-        if len(layout.formats) > 1:
-            file_format = XLSX if signature == ZIP_SIGNATURE else CSV
-        for batch in filter(len, _READERS[file_format](open_file, layout)):
-            lacking = record_type.fields[batch.num_columns :]
-            columns = [*batch.columns, *(pa.nulls(len(batch), field.type) for field in lacking)]
-            records = pa.StructArray.from_arrays(columns, fields=record_type)
-            yield _Piece(file_format, OK, count, records)
-            count += len(batch)
+    except Refused as refusal:
+        return iter([_Piece(layout.formats[0], str(refusal), 0, pa.array([], record))])
+    file_format = layout.format_of(opening)
+    return _pieces(file_format, _counted(_READERS[file_format](open_file, layout)), record)
+
+
+def _decode_date_cells(open_file: Opener, _: None) -> Iterator[_Piece]:
+    try:
+        if _opening(open_file) == ZIP_SIGNATURE:
+            yield from _pieces(XLSX, _counted(date_cells(open_file)), DATE_CELL)
+    except Refused as refusal:
+        yield _Piece(XLSX, str(refusal), 0, pa.array([], DATE_CELL))
+
+
+def _opening(open_file: Opener) -> bytes:
+    with open_file() as file:
+        return file.read(len(ZIP_SIGNATURE))
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    before = 0
+    for batch in batches:
+        yield before, batch
+        before += len(batch)
+
+
+def _pieces(
+    file_format: str, batches: Iterator[tuple[int, pa.RecordBatch]], record: pa.StructType
+) -> Iterator[_Piece]:
+    verdict, has_records = OK, False
+    try:
+        for before, batch in batches:
+            if len(batch):
+                lacking = record.fields[batch.num_columns :]
+                columns = [*batch.columns, *(pa.nulls(len(batch), field.type) for field in lacking)]
+                records = pa.StructArray.from_arrays(columns, fields=record)
+                yield _Piece(file_format, OK, before, records)
+                has_records = True
     except Refused as refusal:
         verdict = str(refusal)
-    if not count:
-        yield _Piece(file_format, verdict, 0, pa.array([], record_type))
+    if not has_records:
+        yield _Piece(file_format, verdict, 0, pa.array([], record))
 
 
 def _as_batch(
-    files: pa.RecordBatch, owners: list[int], pieces: list[_Piece], layout: Layout
+    files: pa.RecordBatch, owners: list[int], pieces: list[_Piece], schema: pa.Schema
 ) -> pa.RecordBatch:
     *described, records = zip(*pieces)
     offsets = pa.array(accumulate(map(len, records), initial=0), pa.int32())
     lists = pa.ListArray.from_arrays(offsets, pa.concat_arrays(records))
-    batch = files.select([name for name in files.column_names if name != "file_bytes"]).take(owners)
-    for field, values in zip(_piece_schema(layout), [*described, lists]):
+    own_columns = [name for name in files.column_names if name not in _CONTENT_COLUMNS]
+    batch = files.select(own_columns).take(owners)
+    for field, values in zip(schema, [*described, lists]):
         batch = batch.append_column(field, pa.array(values, field.type))
     return batch
 

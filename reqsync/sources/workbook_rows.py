@@ -1,11 +1,15 @@
-"""Stream the records of one sheet of an xlsx workbook."""
+"""Stream the records of one sheet of an xlsx workbook, or the date cells of all."""
 
 import io
+import math
 import posixpath
 import re
 import zlib
 from collections.abc import Callable, Iterator
+from datetime import datetime, timedelta
+from functools import partial
 from itertools import chain, islice
+from typing import NamedTuple
 from xml.etree.ElementTree import Element, ParseError, TreeBuilder, XMLParser, fromstring
 from zipfile import BadZipFile, ZipFile
 
@@ -22,6 +26,20 @@ HELD_BYTES = 64 * 2**20
 # What a workbook tells about a record besides its cells: its row, and which columns hold numbers.
 SHEET_FIELDS = {"row_no": pa.int32(), "number_cells": pa.list_(pa.string())}
 
+DATE_CELL = pa.struct(
+    dict.fromkeys(("tab_no", "row_no", "column_no"), pa.int32())
+    | {"header": pa.string(), "cell_value": pa.timestamp("us")}
+)
+
+# Day 0 of the two date systems, and the built-in number formats that show a date or a time.
+_ORIGIN_1900, _ORIGIN_1904 = datetime(1899, 12, 30), datetime(1904, 1, 1)
+_DATE_FORMAT_IDS = {*range(14, 23), *range(45, 48)}
+
+# In a format's code, letters in quotes, in square brackets or after a backslash show no value.
+_FORMAT_LITERALS = re.compile(r'"[^"]*"?|\[[^\]]*\]?|\\.', re.DOTALL)
+
+_TEXT_KINDS = ("s", "str", "inlineStr")
+_NUMBER, _DATE = "n", "date"
 _CHUNK_BYTES = 2**16
 _DAMAGE = (
     BadZipFile, zlib.error, EOFError, ParseError, LookupError, ValueError, RuntimeError, OSError
@@ -29,19 +47,99 @@ _DAMAGE = (
 _ESCAPED_CHARACTER = re.compile("_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
 
 
+def record_type(layout: Layout) -> pa.StructType:
+    return pa.struct(dict.fromkeys(layout.columns, pa.string()) | SHEET_FIELDS)
+
+
 def workbook_rows(
     open_file: Callable[[], pa.NativeFile], layout: Layout
 ) -> Iterator[pa.RecordBatch]:
-    """The layout's columns of every row below the header that is not empty.
+    """The layout's columns of every row below the header that is not empty."""
+    return _all_or_none(open_file, partial(_records, layout), record_type(layout))
+
+
+def date_cells(open_file: Callable[[], pa.NativeFile]) -> Iterator[pa.RecordBatch]:
+    """Every number cell, of any tab, whose format shows a date or a time."""
+    return _all_or_none(open_file, _date_cells, DATE_CELL)
+
+
+def shows_date(format_code: str) -> bool:
+    return bool(re.search("[dmyhsDMYHS]", _FORMAT_LITERALS.sub("", format_code)))
+
+
+class _Row(NamedTuple):
+    """A row's filled `cells` by position, and the `kinds` of those that are not text."""
+
+    number: int
+    cells: dict[int, str]
+    kinds: dict[int, str]
+
+
+class _Workbook:
+    """The `tabs` of an archive in displayed order, and the `origin` of its date system."""
+
+    def __init__(self, archive: ZipFile):
+        self._archive, self._parts, self._parts_by_kind = archive, {}, {}
+        for link in fromstring(archive.read("xl/_rels/workbook.xml.rels")):
+            part = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"])).lstrip("/")
+            self._parts[link.attrib["Id"]] = part
+            self._parts_by_kind[link.attrib["Type"].rpartition("/")[2]] = part
+        book = fromstring(archive.read("xl/workbook.xml"))
+        self.tabs = [
+            {name.rpartition("}")[2]: value for name, value in tab.items()}
+            for tab in book.iterfind("{*}sheets/{*}sheet")
+        ]
+        systems = {settings.get("date1904") for settings in book.iterfind("{*}workbookPr")}
+        self.origin = _ORIGIN_1904 if systems & {"1", "true"} else _ORIGIN_1900
+
+    def read(self, tabs: list[dict], with_dates: bool) -> Iterator[Iterator[_Row]]:
+        """The rows of each of `tabs`. Only `with_dates` are dates told from other numbers."""
+        strings = self._parts_by_kind.get("sharedStrings")
+        shared = list(map(_string, _children(self._archive, strings, "{*}sst"))) if strings else []
+        date_styles = self._date_styles() if with_dates else set()
+        for tab in tabs:
+            yield _sheet_rows(self._archive, self._parts[tab["id"]], shared, date_styles)
+
+    def moment(self, serial: str) -> datetime | None:
+        """A day count as a time, to the nearest second; None outside the years 1 to 9999."""
+        try:
+            return self.origin + timedelta(seconds=math.floor(float(serial) * 86400 + 0.5))
+        except (ValueError, OverflowError):
+            return None
+
+    def _date_styles(self) -> set[str]:
+        if "styles" not in self._parts_by_kind:
+            return set()
+        styles = fromstring(self._archive.read(self._parts_by_kind["styles"]))
+        is_date = dict.fromkeys(_DATE_FORMAT_IDS, True) | {
+            int(custom.attrib["numFmtId"]): shows_date(custom.attrib["formatCode"])
+            for custom in styles.iterfind("{*}numFmts/{*}numFmt")
+        }
+        formats = (int(style.get("numFmtId", 0)) for style in styles.iterfind("{*}cellXfs/{*}xf"))
+        return {str(at) for at, format_id in enumerate(formats) if is_date.get(format_id)}
+
+
+def _all_or_none(
+    open_file: Callable[[], pa.NativeFile],
+    read: Callable[[_Workbook], Iterator[tuple]],
+    row_type: pa.StructType,
+) -> Iterator[pa.RecordBatch]:
+    """What `read` finds, in batches. Damage anywhere in it refuses the file before the first.
 
-    Damage anywhere in the sheet refuses the file before any record. Only the compressed archive
-    and its shared strings are held whole.
+    Only the compressed archive and its shared strings are held whole.
     """
     with open_file() as file:
         content = file.read()
+
+    def batches() -> Iterator[pa.RecordBatch]:
+        with ZipFile(io.BytesIO(content)) as archive:
+            rows = read(_Workbook(archive))
+            while some := list(islice(rows, BATCH_ROWS)):
+                yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
+
     held, size = [], 0
     try:
-        for batch in _batches(content, layout):
+        for batch in batches():
             size += batch.nbytes
             if size <= HELD_BYTES:
                 held.append(batch)
@@ -49,45 +147,51 @@ def workbook_rows(
         raise Refused("unreadable") from damage
     yield from held
     if size > HELD_BYTES:
-        yield from islice(_batches(content, layout), len(held), None)
-
+        yield from islice(batches(), len(held), None)
 
-def _batches(content: bytes, layout: Layout) -> Iterator[pa.RecordBatch]:
-    record_type = pa.struct(dict.fromkeys(layout.columns, pa.string()) | SHEET_FIELDS)
-    with ZipFile(io.BytesIO(content)) as archive:
-        sheet_part, strings_part = _find_parts(archive, layout.sheet)
-        if sheet_part is None:
-            raise Refused("no_sheet")
-        records = _records(_sheet_rows(archive, sheet_part, strings_part), layout)
-        while some := list(islice(records, BATCH_ROWS)):
-            yield pa.RecordBatch.from_struct_array(pa.array(some, record_type))
 
-
-def _records(rows: Iterator[tuple], layout: Layout) -> Iterator[tuple]:
-    header_row = layout.banner_rows + 1
-    rows = (row for row in rows if row[0] >= header_row and row[1])
-    row_no, cells, _ = first = next(rows, (header_row, {}, ()))
+def _records(layout: Layout, book: _Workbook) -> Iterator[tuple]:
+    tab = next((tab for tab in book.tabs if layout.sheet in (None, tab["name"])), None)
+    if tab is None:
+        raise Refused("no_sheet")
+    (rows,), header_row = book.read([tab], layout.date_cells), layout.banner_rows + 1
+    rows = (row for row in rows if row.number >= header_row and row.cells)
+    row_no, cells, _ = first = next(rows, _Row(header_row, {}, {}))
     if row_no > header_row:
         rows, cells = chain([first], rows), {}
     places = layout.places([cells.get(at) for at in range(max(cells, default=-1) + 1)])
     typed = {column: places[layout.columns.index(column)] for column in layout.typed_columns}
-    for row_no, cells, numbers in rows:
-        yield *map(cells.get, places), row_no, [name for name in typed if typed[name] in numbers]
+    for row in rows:
+        numbers = [column for column in typed if row.kinds.get(typed[column]) in (_NUMBER, _DATE)]
+        values = map(row.cells.get, places)
+        if layout.date_cells and (numbers or _DATE in row.kinds.values()):
+            values = map(partial(_dated_value, layout, book, row), layout.columns, places)
+        yield *values, row.number, numbers
+
+
+def _dated_value(
+    layout: Layout, book: _Workbook, row: _Row, column: str, at: int | None
+) -> str | None:
+    """A date as text, or where the column takes day counts, as one of the usual date system."""
+    value, kind = row.cells.get(at), row.kinds.get(at)
+    if kind not in (_NUMBER, _DATE) or column in layout.numbers:
+        return value
+    if column in layout.typed_columns:
+        moment = book.moment(value)
+        return moment and repr((moment - _ORIGIN_1900) / timedelta(days=1))
+    moment = kind == _DATE and book.moment(value)
+    return moment.isoformat(" ").removesuffix(" 00:00:00") if moment else value
 
 
-def _find_parts(archive: ZipFile, sheet: str | None) -> tuple[str | None, str | None]:
-    """The archive members of the named tab, or else the first, and of the shared strings."""
-    parts, strings_part = {}, None
-    for link in fromstring(archive.read("xl/_rels/workbook.xml.rels")):
-        part = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"])).lstrip("/")
-        parts[link.attrib["Id"]] = part
-        if link.attrib["Type"].endswith("/sharedStrings"):
-            strings_part = part
-    for tab in fromstring(archive.read("xl/workbook.xml")).iterfind("{*}sheets/{*}sheet"):
-        attributes = {name.rpartition("}")[2]: value for name, value in tab.items()}
-        if sheet in (None, attributes["name"]):
-            return parts[attributes["id"]], strings_part
-    return None, strings_part
+def _date_cells(book: _Workbook) -> Iterator[tuple]:
+    for tab_no, rows in enumerate(book.read(book.tabs, with_dates=True), 1):
+        headers = {}
+        for row in rows:
+            if row.number == 1:
+                headers = {at: text for at, text in row.cells.items() if at not in row.kinds}
+            for at, kind in row.kinds.items():
+                if kind == _DATE:
+                    yield tab_no, row.number, at + 1, headers.get(at), book.moment(row.cells[at])
 
 
 def _children(archive: ZipFile, part: str, parent_path: str) -> Iterator[Element]:
@@ -126,17 +230,15 @@ def _column_index(letters: str) -> int:
 
 
 def _sheet_rows(
-    archive: ZipFile, sheet_part: str, strings_part: str | None
-) -> Iterator[tuple[int, dict[int, str], list[int]]]:
-    """Each row's number, its filled cells by position, and where its numbers stand."""
-    shared = list(map(_string, _children(archive, strings_part, "{*}sst"))) if strings_part else []
+    archive: ZipFile, part: str, shared: list[str], date_styles: set[str]
+) -> Iterator[_Row]:
     row_no, indexes = 0, {}
-    for row in _children(archive, sheet_part, "{*}worksheet/{*}sheetData"):
+    for row in _children(archive, part, "{*}worksheet/{*}sheetData"):
         row_no = int(row.get("r", row_no + 1))
         value_tag, inline_tag = (row.tag.removesuffix("row") + name for name in ("v", "is"))
-        cells, number_cells, index = {}, [], -1
+        cells, kinds, index = {}, {}, -1
         for cell in row:
-            letters, kind = cell.get("r", "").rstrip("0123456789"), cell.get("t", "n")
+            letters, kind = cell.get("r", "").rstrip("0123456789"), cell.get("t", _NUMBER)
             if letters not in indexes:
                 indexes[letters] = _column_index(letters)
             index = indexes[letters] if letters else index + 1
@@ -146,11 +248,12 @@ def _sheet_rows(
                 value = shared[int(value)]
             elif value and kind == "b":
                 value = "TRUE" if value == "1" else "FALSE"
-            elif value and kind == "n":
-                number_cells.append(index)
             if value:
                 cells[index] = value
-        yield row_no, cells, number_cells
+                if kind not in _TEXT_KINDS:
+                    is_date = kind == _NUMBER and cell.get("s", "0") in date_styles
+                    kinds[index] = _DATE if is_date else kind
+        yield _Row(row_no, cells, kinds)
 
 
 ship_with_tasks(__name__)

@@ -4,11 +4,12 @@ import csv
 import io
 import os
 import re
+from collections.abc import Sequence
 from datetime import UTC, datetime
 from pathlib import Path
 from typing import NamedTuple
 from xml.dom.minidom import parseString
-from xml.sax.saxutils import escape
+from xml.sax.saxutils import escape, quoteattr
 from zipfile import ZipFile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,13 @@ class Number(str):
     """The stored digits of a number cell."""
 
 
+class Styled(NamedTuple):
+    """A number cell with the number of its style."""
+
+    value: float
+    style: int
+
+
 class File(NamedTuple):
     folder: str
     file_name: str
@@ -63,8 +71,13 @@ def read_csv_bytes(content: bytes, encoding: str = "utf-8-sig") -> list[list[str
     return list(csv.reader(io.StringIO(content.decode(encoding), newline=""), strict=True))
 
 
-def package(sheets: dict[str, str], shared_strings: str = "") -> bytes:
-    """A workbook from the XML of each tab's rows. Members are numbered against the tab order."""
+def package(
+    sheets: dict[str, str], shared_strings: str = "", formats: Sequence = (), is_1904: bool = False
+) -> bytes:
+    """A workbook from the XML of each tab's rows. Members are numbered against the tab order.
+
+    Style n has the nth of `formats`, which are the ids of built-in ones or the codes of others.
+    """
     content = io.BytesIO()
     numbers = dict(zip(sheets, range(len(sheets), 0, -1)))
     tabs = "".join(f'<sheet name="{name}" r:id="id{n}"/>' for name, n in numbers.items())
@@ -74,15 +87,31 @@ def package(sheets: dict[str, str], shared_strings: str = "") -> bytes:
             links += f'<Relationship Id="id{n}" Type="{LINKS}/worksheet" Target="tabs/{n}.xml"/>'
             sheet = f'<worksheet xmlns="{MAIN}"><sheetData>{sheets[name]}</sheetData></worksheet>'
             archive.writestr(f"xl/tabs/{n}.xml", sheet)
-        book = f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}"><sheets>{tabs}</sheets></workbook>'
+        if formats:
+            links += f'<Relationship Id="f" Type="{LINKS}/styles" Target="styles.xml"/>'
+            archive.writestr("xl/styles.xml", styles_xml(formats))
+        body = f'<workbookPr date1904="{is_1904:d}"/><sheets>{tabs}</sheets>'
+        book = f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}">{body}</workbook>'
         archive.writestr("xl/workbook.xml", book)
         archive.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{links}</Relationships>")
         archive.writestr("xl/strings.xml", f'<sst xmlns="{MAIN}">{shared_strings}</sst>')
     return content.getvalue()
 
 
+def styles_xml(formats: Sequence) -> str:
+    custom = {code: 164 + n for n, code in enumerate(formats) if isinstance(code, str)}
+    codes = "".join(f'<numFmt numFmtId="{custom[c]}" formatCode={quoteattr(c)}/>' for c in custom)
+    styles = "".join(f'<xf numFmtId="{custom.get(code, code)}"/>' for code in formats)
+    return (
+        f'<styleSheet xmlns="{MAIN}"><numFmts>{codes}</numFmts>'
+        f'<cellStyleXfs><xf numFmtId="14"/></cellStyleXfs><cellXfs>{styles}</cellXfs></styleSheet>'
+    )
+
+
 def sheet_xml(rows) -> str:
     def cell(address: str, value) -> str:
+        if isinstance(value, Styled):
+            return f'<c r="{address}" s="{value.style}"><v>{value.value}</v></c>'
         if isinstance(value, datetime):
             value = (value - datetime(1899, 12, 30)).total_seconds() / 86400
         if isinstance(value, str):

@@ -248,7 +248,7 @@ def test_a_role_may_go_by_several_file_names(spark, output):
 
 def test_a_file_that_changes_after_it_was_listed_is_not_read_as_the_listed_one(spark, tmp_path):
     ledger = File("f", "report1.csv", docs.ledger_bytes("1"), EARLIER)
-    listed = list_files(spark, docs.drop_into(tmp_path, ledger), depth=0)
+    listed = list_files(spark, docs.drop_into(tmp_path, ledger))
     docs.drop_into(tmp_path, ledger._replace(file_bytes=docs.ledger_bytes("2"), modified_at=LATER))
     assert values(scan_ledgers(listed).files, "verdict") == ["changed"]
 
