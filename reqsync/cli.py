@@ -4,26 +4,30 @@ import argparse
 import pkgutil
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reqsync.layouts import EXPORTS, FEED_OF_JOB
-from reqsync.operators.shape import append_by_name, map_columns
+from reqsync.operators.shape import append_by_name, filter_days, map_columns
 from reqsync.plans.cycle import DailyCycle
 from reqsync.plans.daily import DailyRun
 from reqsync.plans.feed_a import prepare_inboxes
-from reqsync.plans.fetch import fetch_feed
+from reqsync.plans.fetch import fetch_feed, stage_scan
+from reqsync.plans.growing_ledger import GrowingLedger
 from reqsync.plans.load import Crm, Loaded, load_feed, load_saved_files
 from reqsync.plans.lookups import Lookups, fetch_sheets, read_lookups, with_sheets
 from reqsync.plans.prepare import prepare_job
 from reqsync.plans.publish import read_review_files
+from reqsync.queries import read_feeds
 from reqsync.queries.catalog import QUERIES
 from reqsync.settings import FileNames, read_settings
 from reqsync.sinks.delivery import SendPolicy
 from reqsync.sinks.loader import LOADED, SKIPPED
 from reqsync.sinks.tables import compact_appended
 from reqsync.sources.folder_tree import list_files
+from reqsync.sources.scan import scan_date_cells
 from reqsync.sources.tables import one_row, read_table, read_tables
 from reqsync.streaming.drops import DropIntake, ExportFileIntake
 
@@ -57,6 +61,7 @@ _OPTIONS = {
     },
     "--attempts": {"type": int, "default": SendPolicy.max_attempts, "help": "at most, per call"},
     "--connections": {"type": int, "help": "tasks that send at once; default: one for each core"},
+    "--buckets": {"type": int, "help": "of a new key set; default: one for each core"},
     "--export-names": {"nargs": "+", "default": (), "help": "texts that mark an export's name"},
     "--ledger-names": {"nargs": "+", "default": FileNames.ledger, "help": "likewise for ledgers"},
 }
@@ -142,13 +147,35 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _intake(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Append a job for each unseen open requisition in the feed A files that have landed."""
-    job = DropIntake(
-        spark, args.output, lambda: read_table(spark, args.data, "job_ledger"), _file_names(args)
-    )
+    whole_ledger = partial(read_table, spark, args.data, "job_ledger")
+    ledger = whole_ledger if args.key_set is None else GrowingLedger(spark, args.key_set)
+    job = DropIntake(spark, args.output, ledger, _file_names(args))
     job.watch(args.store)
     return job.read().groupBy("folder").count()
 
 
+def _dates(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Stage every cell that a workbook in the store shows as a date, and count them per header."""
+    staged = stage_scan(scan_date_cells(list_files(spark, args.store)), args.output, "date_cells")
+    return staged.rows.groupBy("verdict", "header").count().orderBy("verdict", "header")
+
+
+def _start_keys(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Start a stored set of the ledger's keys from one ledger export of any size."""
+    job = GrowingLedger(spark, args.output, args.buckets)
+    job.start_from_export(args.export, args.taken_on)
+    return job.key_set.read().groupBy("feed").count().orderBy("feed")
+
+
+def _reconcile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Add the latest jobs to the stored key set, and store the new keys of each day that is due."""
+    job = GrowingLedger(spark, args.output, args.buckets)
+    feeds, ledger = read_feeds(spark, args.data), read_table(spark, args.data, "job_ledger")
+    days = job.run(feeds, ledger, args.through)
+    new = filter_days(job.new_keys(), "run_date", days)
+    return new.groupBy("run_date", "feed").count().orderBy("run_date", "feed")
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Copy an append-only table, such as that of a feed's jobs, into few files."""
     covered = compact_appended(spark, args.table)
@@ -208,7 +235,16 @@ def _parser() -> argparse.ArgumentParser:
     saved.add_argument("--run-date", help="default: all days as one load", **day)
     command("inboxes", _inboxes, "--store", "--output")
     command("watch", _watch, "--store", "--output", *_NAMES)
-    command("intake", _intake, "--store", "--data", "--output", *_NAMES)
+    intake = command("intake", _intake, "--store", "--output", *_NAMES)
+    ledger = intake.add_mutually_exclusive_group(required=True)
+    ledger.add_argument("--data", help="folder of Parquet tables, whose ledger is read whole")
+    ledger.add_argument("--key-set", help="the --output of reconcile")
+    command("dates", _dates, "--store", "--output")
+    start = command("start-keys", _start_keys, "--output", "--buckets")
+    start.add_argument("export", help="the ledger as a CSV file or a workbook")
+    start.add_argument("--taken-on", required=True, help="the morning it was exported", **day)
+    reconcile = command("reconcile", _reconcile, "--data", "--output", "--buckets")
+    reconcile.add_argument("--through", **day)
     command("compact", _compact).add_argument("table", help="the table's folder")
     command("cycle", _cycle, "--data", "--output").add_argument("--through", **day)
     query = command("query", _query, "--data")

@@ -35,17 +35,22 @@ def split_numeric_keys(rows: DataFrame, column: str = LEDGER_KEY) -> tuple[DataF
     return numeric, rows.where(number.isNull())
 
 
-def flag_known(rows: DataFrame, ledger: DataFrame, key: str = LEDGER_KEY) -> DataFrame:
-    """Add `req_key` and `in_ledger` to rows of mixed feeds, each under its feed's key rule."""
+def ledger_key_forms(rule_column: str) -> Column:
+    """Gives each ledger row once per key rule, with its key in that form as the text `req_key`."""
     forms = [
         F.struct(
-            F.lit(name).alias("key_rule"),
+            F.lit(name).alias(rule_column),
             rule.of_ledger(LEDGER_KEY).cast("string").alias("req_key"),
         )
         for name, rule in KEY_RULES.items()
     ]
+    return F.inline(F.array(*forms))
+
+
+def flag_known(rows: DataFrame, ledger: DataFrame, key: str = LEDGER_KEY) -> DataFrame:
+    """Add `req_key` and `in_ledger` to rows of mixed feeds, each under its feed's key rule."""
     keyed = rows.withColumns({"key_rule": key_rule_name("feed"), "req_key": feed_key("feed", key)})
-    known = ledger.select(F.inline(F.array(*forms)))
+    known = ledger.select(ledger_key_forms("key_rule"))
     on = ["key_rule", "req_key"]
     return flag_keys(keyed, shared_keys(known, keyed, on), on, "in_ledger").drop("key_rule")
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reqsync.layouts import KEY_COLUMNS
 from reqsync.operators.reconcile import LEDGER_KEY, probe_keys
 from reqsync.plans import ledger as audits
+from reqsync.plans.growing_ledger import GrowingLedger
 from reqsync.queries import read_feeds
 from reqsync.sources.tables import read_table, read_tables
 from reqsync.workspace import scratch_path
@@ -22,6 +23,19 @@ def new_keys_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.new_keys(read_feeds(spark, data_dir), read_table(spark, data_dir, "job_ledger"))
 
 
+def reconcile_growing_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys of each export that the ledger lacked that morning, found through a stored key set.
+
+    It takes three runs: the first day, catching up, and the last day.
+    """
+    feeds, ledger = read_feeds(spark, data_dir), read_table(spark, data_dir, "job_ledger")
+    job = GrowingLedger(spark, scratch_path(spark, "growing-ledger"))
+    days = job.due_days(feeds)
+    for through in sorted({*days[:1], *days[-2:]}):
+        job.run(feeds, ledger, through)
+    return job.new_keys().withColumnRenamed("run_date", "export_date")
+
+
 def feed_ledger_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The known keys, new keys and keyless rows of every export."""
     return audits.overlap(read_feeds(spark, data_dir), read_table(spark, data_dir, "job_ledger"))

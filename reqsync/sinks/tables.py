@@ -17,6 +17,9 @@ from reqsync.workspace import draft_folder, exists, list_names, rename_if_free
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
+# Followed by their number, this names a file that marks a table as being in Spark's buckets.
+BUCKETS_MARK = "_buckets-"
+
 # Matches every name but those of Spark's `part-` files and hidden markers.
 _NOT_TABLE_FILES = "{[!p_.],p[!a],pa[!r],par[!t],part[!-]}*"
 
@@ -87,14 +90,14 @@ def append_rows(
 
 def last_write(spark: SparkSession, path: str) -> int:
     """The number of an append-only table's latest write, or 0."""
-    return max(_live_writes(spark, path), default=0)
+    return max(live_writes(spark, path), default=0)
 
 
 def read_appended(
     spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet"
 ) -> DataFrame:
     """An append-only table as it is now; empty if nothing was written yet."""
-    folders = list(_live_writes(spark, path).values())
+    folders = list(live_writes(spark, path).values())
     return spark.read.load(folders, file_format, schema) if folders else empty_table(spark, schema)
 
 
@@ -104,12 +107,19 @@ def compact_appended(spark: SparkSession, path: str) -> int:
     `read_appended` opens the copy instead of those writes, which may then be archived. Other
     programs pass over the copy's hidden folder and go on reading the writes.
     """
-    live = _live_writes(spark, path)
+    live = live_writes(spark, path)
     if not live:
         raise FileNotFoundError(f"{path} is not an append-only table")
+    if list_names(spark, path, f"{BUCKETS_MARK}*"):
+        raise ValueError(f"a copy of {path} would lose its buckets")
     copy = f"{path}/_compacted/write_no={max(live)}"
     if copy not in live.values():
-        replace_table(spark.read.parquet(*live.values()).hint("rebalance"), copy)
+        by = sorted({name.partition("=")[0] for name in list_names(spark, live[max(live)], "*=*")})
+        places = {name: rf"/{name}=([^/]*)/[^/]*\z" for name in by}
+        rows = spark.read.parquet(*live.values(), recursiveFileLookup=True).withColumns(
+            {name: F.regexp_extract("_metadata.file_path", places[name], 1) for name in by}
+        )
+        partitioned_writer(rows, by).option(_MARK_SUCCESS, "true").parquet(copy, "overwrite")
     return max(live)
 
 
@@ -119,7 +129,8 @@ def _numbered_folders(spark: SparkSession, path: str, column: str) -> dict[int,
     return {number: f"{path}/{column}={number}" for number in sorted(numbers, reverse=True)}
 
 
-def _live_writes(spark: SparkSession, path: str) -> dict[int, str]:
+def live_writes(spark: SparkSession, path: str) -> dict[int, str]:
+    """By number, the folders that hold an append-only table: any compacted copy, and later ones."""
     writes = _numbered_folders(spark, path, "write_no")
     for covered, copy in _numbered_folders(spark, f"{path}/_compacted", "write_no").items():
         if is_complete(spark, copy):

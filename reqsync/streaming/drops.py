@@ -1,6 +1,5 @@
 """Streams over the files that land in feed A's inboxes. Each version of a file is read once."""
 
-from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +8,12 @@ from pyspark.sql import functions as F
 from reqsync.functions.classify import is_open
 from reqsync.functions.titles import job_label
 from reqsync.layouts import EXPORTS, Layout
-from reqsync.operators.joins import distinct_keys, key_difference, new_records, shared_keys
-from reqsync.operators.reconcile import ledger_keys, split_numeric_keys
+from reqsync.operators.joins import distinct_keys, key_difference, new_records
+from reqsync.operators.reconcile import split_numeric_keys
 from reqsync.operators.shape import append_by_name, map_columns, without_nulls
 from reqsync.plans.feed_a import open_rows
 from reqsync.plans.fetch import KEYED_LEDGER, stage_scan
+from reqsync.plans.growing_ledger import LedgerSource, loaded_among
 from reqsync.settings import FileNames
 from reqsync.sinks.tables import append_rows, read_appended, write_partition
 from reqsync.sources.folder_tree import list_files
@@ -60,7 +60,7 @@ class ExportFileIntake(FileIntake):
     """Stages the records of every export, and keeps totals per inbox.
 
     The totals are additive, and a table remembers each inbox's open keys, so a micro-batch never
-    reads the records of an earlier one.
+    reads the records of an earlier one, and of the keys only its own ranges.
     """
 
     _LAYOUT = replace(EXPORTS["a"], required=("job_req_id", "requisition_status"))
@@ -71,6 +71,7 @@ class ExportFileIntake(FileIntake):
         super().__init__(spark, output, names)
         columns = ["folder string", *(f"{count} long" for count in self._COUNTS)]
         self._totals = self.keyed_table("totals", ["folder"], ", ".join(columns))
+        self._open = self.ranged_table("open_keys", self._KEY, "folder string, job_req_id string")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.where(is_export("a", self.names))
@@ -78,9 +79,7 @@ class ExportFileIntake(FileIntake):
     def write(self, rows: DataFrame, batch_no: int) -> None:
         scan = self._stage(rows, self._LAYOUT, "exports", batch_no)
         keys = distinct_keys(scan.records.where(is_open("a")), self._KEY)
-        history = self.appended("open_keys", "folder string, job_req_id string")
-        known = shared_keys(history, keys, self._KEY)
-        new_keys = materialize(key_difference(keys, known, self._KEY))
+        new_keys = materialize(key_difference(keys, self._open.matching(keys), self._KEY))
         files = map_columns(
             scan.files, "folder", "record_count",
             export_files=F.lit(1), refused_files=(F.col("verdict") != OK).cast("int"),
@@ -91,7 +90,7 @@ class ExportFileIntake(FileIntake):
         )
         # In this order, a repeated micro-batch finds its totals stored or its keys still new.
         self._totals.upsert(totals, batch_no)
-        append_rows(new_keys, f"{self.output}/open_keys")
+        self._open.append(new_keys)
 
     def read(self) -> DataFrame:
         return self._totals.read()
@@ -100,21 +99,20 @@ class ExportFileIntake(FileIntake):
 class DropIntake(FileIntake):
     """Goes from dropped exports and ledger files to one job per unseen open requisition.
 
-    A key is unseen if `read_ledger` lacks it, and so does every ledger file, of any inbox, that is
-    no newer than the export. The first such record makes the job; a later ledger removes nothing.
+    A key is unseen if `ledger` lacks it, and so does every ledger file, of any inbox, that is no
+    newer than the export. The first such record makes the job; a later ledger removes nothing.
+    Of the jobs and the ledger files' keys so far, a micro-batch reads only its own ranges.
     """
 
     _JOBS = "req_number long, folder string, file_id long, job_name string, recruiter string"
+    _SIGHTINGS = "req_number long, modified_at timestamp_ntz"
 
     def __init__(
-        self,
-        spark: SparkSession,
-        output: str,
-        read_ledger: Callable[[], DataFrame],
-        names: FileNames = FileNames(),
+        self, spark: SparkSession, output: str, ledger: LedgerSource, names: FileNames = FileNames()
     ):
         super().__init__(spark, output, names)
-        self._read_ledger = read_ledger
+        self._ledger, self._jobs = ledger, self.ranged_table("jobs", ["req_number"], self._JOBS)
+        self._sightings = self.ranged_table("ledger_keys", ["req_number"], self._SIGHTINGS)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.where(is_export("a", self.names) | (in_inbox("a") & is_ledger(self.names)))
@@ -125,18 +123,18 @@ class DropIntake(FileIntake):
             lambda: self._first_offers(rows.where(is_export("a", self.names)), batch_no),
             lambda: self._remember_ledgers(rows.where(is_ledger(self.names)), batch_no),
         )
-        history = ledger_keys(self._read_ledger(), "a").union(self.read().select("req_number"))
-        known = shared_keys(history, offers, "req_number")
+        made = self._jobs.matching(offers).select("req_number")
+        known = loaded_among(self._ledger, "a", offers).union(made)
         jobs = map_columns(
             key_difference(self._before_any_ledger(offers), known, "req_number"),
             "req_number", "folder", "file_id",
             job_name=job_label("external_title", "req_number"),
             recruiter="recruiter",
         )
-        append_rows(jobs, f"{self.output}/jobs")
+        self._jobs.append(jobs)
 
     def read(self) -> DataFrame:
-        return self.appended("jobs", self._JOBS)
+        return self._jobs.read()
 
     def _first_offers(self, exports: DataFrame, batch_no: int) -> DataFrame:
         """Each key's first open record. Those without a key go to the rejects."""
@@ -156,15 +154,11 @@ class DropIntake(FileIntake):
         scan = self._stage(ledgers, KEYED_LEDGER, "ledgers", batch_no)
         keys, _ = split_numeric_keys(scan.records)
         sightings = keys.groupBy("req_number").agg(F.min("modified_at").alias("modified_at"))
-        append_rows(self._before_any_ledger(sightings), f"{self.output}/ledger_keys")
+        self._sightings.append(self._before_any_ledger(sightings))
 
     def _before_any_ledger(self, keys: DataFrame) -> DataFrame:
         """Of rows with distinct keys, those older than every ledger file that has their key."""
-        history = self.appended("ledger_keys", "req_number long, modified_at timestamp_ntz")
-        since = (
-            history.join(keys.select("req_number"), "req_number", "left_semi")
-            .groupBy("req_number")
-            .agg(F.min("modified_at").alias("since"))
-        )
+        history = self._sightings.matching(keys)
+        since = history.groupBy("req_number").agg(F.min("modified_at").alias("since"))
         is_earlier = F.isnull("since") | (F.col("modified_at") < F.col("since"))
         return keys.join(since, "req_number", "left").where(is_earlier).drop("since")

@@ -1,19 +1,17 @@
 """Streams that take in new requisitions and new contacts exactly once."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reqsync.functions.keys import strict_number
 from reqsync.functions.titles import job_label
-from reqsync.operators.joins import key_difference, shared_keys
-from reqsync.operators.reconcile import ledger_keys
+from reqsync.operators.joins import key_difference
 from reqsync.operators.shape import map_columns, without_nulls
 from reqsync.plans.feed_a import open_rows
+from reqsync.plans.growing_ledger import LedgerSource, loaded_among
 from reqsync.plans.load import manager_name
 from reqsync.sinks.contact_book import ContactBook
-from reqsync.sinks.tables import append_rows, write_partition
+from reqsync.sinks.tables import write_partition
 from reqsync.streaming.job import StreamJob
 
 
@@ -21,7 +19,8 @@ class RequisitionIntake(StreamJob):
     """Appends one job for each open feed A requisition that the ledger lacks.
 
     A key may return at any time, so the target table is the memory rather than timed state.
-    `read_ledger` is called for every micro-batch, so jobs loaded by others count as well.
+    A micro-batch reads only the ranges of its own keys there. `ledger` is asked for every
+    micro-batch, so jobs loaded by others count as well.
     """
 
     input_schema = (
@@ -30,16 +29,16 @@ class RequisitionIntake(StreamJob):
     )
     _JOBS = "req_number long, export_date date, job_name string, recruiter string"
 
-    def __init__(self, spark: SparkSession, output: str, read_ledger: Callable[[], DataFrame]):
+    def __init__(self, spark: SparkSession, output: str, ledger: LedgerSource):
         super().__init__(spark, output)
-        self._read_ledger = read_ledger
+        self._ledger, self._jobs = ledger, self.ranged_table("jobs", ["req_number"], self._JOBS)
 
     def write(self, rows: DataFrame, batch_no: int) -> None:
         arrival = F.struct("received_at", "export_date", "external_title", "recruiter")
         offered = without_nulls(open_rows(rows), "req_number", "external_title")
         first_rows = offered.groupBy("req_number").agg(F.min(arrival).alias("first"))
-        history = ledger_keys(self._read_ledger(), "a").union(self.read().select("req_number"))
-        known = shared_keys(history, offered, "req_number")
+        made = self._jobs.matching(offered).select("req_number")
+        known = loaded_among(self._ledger, "a", offered).union(made)
         jobs = map_columns(
             key_difference(first_rows, known, "req_number"),
             "req_number",
@@ -47,12 +46,12 @@ class RequisitionIntake(StreamJob):
             job_name=job_label("first.external_title", "req_number"),
             recruiter="first.recruiter",
         )
-        append_rows(jobs, f"{self.output}/jobs")
+        self._jobs.append(jobs)
         keyless = rows.where(strict_number("job_req_id").isNull())
         write_partition(keyless, f"{self.output}/rejects", "batch_no", batch_no)
 
     def read(self) -> DataFrame:
-        return self.appended("jobs", self._JOBS)
+        return self._jobs.read()
 
 
 class ContactIntake(StreamJob):

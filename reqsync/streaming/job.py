@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from reqsync.sinks.tables import KeyedTable, read_appended
+from reqsync.sinks.key_tables import RangedTable
+from reqsync.sinks.tables import KeyedTable
 
 
 class StreamJob(ABC):
@@ -56,8 +57,8 @@ class StreamJob(ABC):
         """Process everything that has arrived, then stop."""
         self.start(stream, availableNow=True).awaitTermination()
 
-    def appended(self, name: str, schema: str) -> DataFrame:
-        return read_appended(self.spark, f"{self.output}/{name}", StructType.fromDDL(schema))
+    def ranged_table(self, name: str, keys: Sequence[str], schema: str) -> RangedTable:
+        return RangedTable(self.spark, f"{self.output}/{name}", keys, StructType.fromDDL(schema))
 
     def keyed_table(self, name: str, keys: Sequence[str], schema: str) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.output}/{name}", keys, StructType.fromDDL(schema))

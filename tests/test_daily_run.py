@@ -195,6 +195,7 @@ def test_the_exit_status_tells_failed_rows_from_an_outage(spark, options, output
         ("watch", "store", "staging/exports", 3),
         ("intake", "store data", "jobs", 2),
         ("cycle", "data", "jobs", 2),
+        ("dates", "store", "date_cells", 2),
     ],
 )
 def test_single_commands(spark, options, output, command, source, table, rows):
