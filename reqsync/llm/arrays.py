@@ -29,6 +29,12 @@ def run_sums(values: np.ndarray, offsets: np.ndarray, dtype=np.int64) -> np.ndar
     return sums
 
 
+def tally(numbers: np.ndarray, owners: np.ndarray, n_owners: int) -> tuple[np.ndarray, ...]:
+    """Each owner's distinct `numbers`, ascending, how often it has them, and its offsets."""
+    cells, counts = np.unique(owners.astype(np.int64) << 32 | numbers, return_counts=True)
+    return cells & 0xFFFFFFFF, counts, np.searchsorted(cells, np.arange(n_owners + 1) << 32)
+
+
 def flat_lists(lists: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All elements of `lists` and the offsets of each list. A null list is empty."""
     return lists.flatten(), offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())

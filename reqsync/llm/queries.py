@@ -10,7 +10,10 @@ from reqsync.llm.chat import rotate_perspectives
 from reqsync.llm.columns import text_or_empty
 from reqsync.llm.decontamination import find_leaks
 from reqsync.llm.language import fit_language_model, identify_language
+from reqsync.llm.mixing import plan_mix, weights_in_turn, word_count
 from reqsync.llm.pieces import encode_pieces
+from reqsync.llm.resampling import draw_highest, fit_importance_model, score_importance
+from reqsync.llm.search import search_documents
 from reqsync.llm.simhash import group_near_copies
 from reqsync.llm.token_counts import count_tokens
 from reqsync.llm.token_files import read_token_files, write_token_files
@@ -18,17 +21,20 @@ from reqsync.llm.toxicity import fit_toxicity_model, score_toxicity
 from reqsync.llm.vocabularies import vocabulary_path
 from reqsync.operators.tuning import spread_if_small
 from reqsync.sources.tables import read_table
-from reqsync.workspace import scratch_path
+from reqsync.workspace import materialize, scratch_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 END_ID = 1
 CONTEXT_TOKENS = 2048
 TOXIC_FROM = 0.3
+SOURCE_WEIGHTS = (5, 2, 1)
 
-TEXT_WITHOUT_BOILERPLATE_SQL = (
-    resources.files(__package__).joinpath("text_without_boilerplate.sql").read_text("utf-8")
-)
+
+def expected_sql() -> dict[str, str]:
+    """The DuckDB statement of each query that has one, by the name of the query's function."""
+    files = (file for file in resources.files(__package__).iterdir() if file.name.endswith(".sql"))
+    return {file.name.removesuffix(".sql"): file.read_text("utf-8") for file in files}
 
 
 def spread_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,5 +112,28 @@ def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     return rotate_perspectives(read_table(spark, data_dir, "conversations"))
 
 
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document is like the benchmark, and its rank if it is in the tenth drawn."""
+    docs = spread_documents(spark, data_dir)
+    model = fit_importance_model(docs, read_table(spark, data_dir, "benchmark"))
+    columns = ("doc_id", "n_features", "weight", "score")
+    scored = score_importance(docs, model).select(*columns, "n_words")
+    return draw_highest(scored).select(*columns, "rank")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that a mix as large as the corpus takes of each document, and its source's aim."""
+    docs = spread_documents(spark, data_dir)
+    sized = materialize(docs.select("doc_id", "source", word_count("text").alias("size")))
+    planned = plan_mix(sized, weights_in_turn(sized, SOURCE_WEIGHTS))
+    return planned.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    docs, items = spread_documents(spark, data_dir), read_table(spark, data_dir, "benchmark")
+    return search_documents(docs, items)
+
+
 def _id_remainder(folds: int) -> Column:
     return F.crc32(text_or_empty("doc_id").cast("binary")) % folds

@@ -1,6 +1,8 @@
 """Running Arrow and numpy code over a column, in chunks of bounded size."""
 
+import ctypes
 import pickle
+import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -37,21 +39,60 @@ class PerWorker:
         return state["built"]
 
 
-def chunk_slices(values: pa.Array) -> Iterator[slice]:
-    """Cut strings or lists into runs of at most `CHUNK_SIZE` bytes or elements.
+def chunk_slices(values: pa.Array, size: int | None = None) -> Iterator[slice]:
+    """Cut strings or lists into runs of at most `size` bytes or elements, by default a chunk.
 
     A longer value is never cut: it is a run of its own.
     """
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
     offsets = offsets_of(measure(values).fill_null(0).to_numpy())
-    start = 0
+    start, size = 0, size or CHUNK_SIZE
     while start < len(values):
-        fitting = int(np.searchsorted(offsets, offsets[start] + CHUNK_SIZE, "right")) - 1
+        fitting = int(np.searchsorted(offsets, offsets[start] + size, "right")) - 1
         stop = max(fitting, start + 1)
         yield slice(start, stop)
         start = stop
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. A worker outlives its task and would keep it."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
+def map_batches(rows: DataFrame, function: Callable, columns: str) -> DataFrame:
+    """`mapInArrow`, after which each task releases its memory."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        release_memory()
+
+    return rows.mapInArrow(run, columns)
+
+
+def sum_counts(rows: DataFrame, source: Column, cells: int, build: Callable) -> np.ndarray:
+    """Add up the `cells` integers that the callable `build()` gives for each chunk of `source`.
+
+    A task passes on one row for each cell at most, and as many are collected.
+    """
+    worker = PerWorker(rows.sparkSession, build)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(cells, np.int64)
+        for batch in batches:
+            for chunk in chunk_slices(batch[0]):
+                counts += worker.get()(batch[0][chunk])
+        filled = np.flatnonzero(counts)
+        yield pa.record_batch({"cell": filled, "n": counts[filled]})
+
+    per_task = map_batches(rows.select(source.alias("source")), count, "cell long, n long")
+    summed = per_task.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    totals = np.zeros(cells, np.int64)
+    totals[summed["cell"].to_numpy()] = summed["n"].to_numpy()
+    return totals
+
+
 def with_results(
     rows: DataFrame, source: Column, columns: str, build: Callable, *arguments
 ) -> DataFrame:

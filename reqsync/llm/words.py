@@ -6,16 +6,40 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from reqsync.llm.arrays import as_lists, flat_code_points, flat_lists, owners_of
+from reqsync.llm.arrays import (
+    as_binary,
+    as_lists,
+    flat_bytes,
+    flat_code_points,
+    flat_lists,
+    offsets_of,
+    owners_of,
+)
 
 REMEMBERED_BYTES = 64 << 20
 
+# For each byte of UTF-8: itself in lower case, or 0 if it is ASCII but neither letter nor digit.
+_WORD_BYTES = bytes(n if n > 127 or chr(n).isalnum() else 0 for n in range(256)).lower()
+
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """What stands between ASCII white space, possibly nothing, and the offsets of each text."""
     return flat_lists(pc.ascii_split_whitespace(texts))
 
 
+def plain_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The runs of a-z, 0-9 and all beyond ASCII once A-Z are lowered, as bytes, and the offsets."""
+    data, offsets = flat_bytes(texts)
+    folded = np.frombuffer(data.tobytes().translate(_WORD_BYTES), np.uint8)
+    in_word = folded != 0
+    goes_on = np.zeros(len(data) + 1, bool)
+    goes_on[1:-1] = in_word[1:] & in_word[:-1]
+    goes_on[offsets] = False
+    firsts, lasts = np.flatnonzero(in_word & ~goes_on[:-1]), np.flatnonzero(in_word & ~goes_on[1:])
+    words = as_binary(folded[in_word], offsets_of(lasts + 1 - firsts))
+    return words, np.searchsorted(firsts, offsets)
+
+
 def spaced_letters(words: pa.Array) -> pa.Array:
     """Each word's letters in lower case, with a space around and between runs of them."""
     padded = pc.binary_join_element_wise("", pc.utf8_lower(words.cast(pa.string())), "", " ")

@@ -15,8 +15,11 @@ from reqsync.llm.chat import rotate_perspectives
 from reqsync.llm.decontamination import find_leaks
 from reqsync.llm.fingerprints import fingerprint_documents
 from reqsync.llm.language import fit_language_model, identify_language
+from reqsync.llm.mixing import plan_mix, repeat_documents, weights_in_turn, word_count
 from reqsync.llm.pieces import decode_pieces, encode_pieces
 from reqsync.llm.queries import PIECE_MODEL, WORD_TOKENIZER
+from reqsync.llm.resampling import draw_highest, fit_importance_model, score_importance
+from reqsync.llm.search import search_documents
 from reqsync.llm.simhash import drop_near_copies, group_near_copies
 from reqsync.llm.token_counts import count_tokens
 from reqsync.llm.token_files import read_token_files, write_token_files
@@ -39,6 +42,8 @@ CLASHING = (
     "fingerprint component_id n_tokens start input_ids leaks contaminated Lang_Pred lang_score"
     " toxicity evidence piece_ids n_pieces round_trip decoded n_lines n_dropped_lines part speaker"
     " host line pages size key row leader label terms count message messages position a.b"
+    " n_words n_features weight score Rank draw slot rest target source_size repeats taken epoch"
+    " item_no next next_text near_next stretch"
 ).split()
 
 
@@ -62,7 +67,18 @@ def toxicity(docs: DataFrame) -> DataFrame:
     return score_toxicity(docs, fit_toxicity_model(docs, labels))
 
 
+def resampled(docs: DataFrame) -> DataFrame:
+    model = fit_importance_model(docs, short_items(docs))
+    return draw_highest(score_importance(docs, model), percent=50)
+
+
+def mixed(docs: DataFrame) -> DataFrame:
+    sized = docs.withColumn("size", word_count("text"))
+    return repeat_documents(plan_mix(sized, weights_in_turn(sized, (5, 2, 1))))
+
+
 NATIVE = {
+    "mix": mixed,
     "fingerprints": fingerprint_documents,
     "boilerplate": drop_boilerplate,
     "chat": partial(rotate_perspectives, conv_id="source", turn="doc_id", speaker="lang"),
@@ -73,6 +89,8 @@ OPERATORS = NATIVE | {
     "pieces": pieces_and_back,
     "toxicity": toxicity,
     "leaks": lambda docs: find_leaks(docs, short_items(docs)),
+    "resampling": resampled,
+    "search": lambda docs: search_documents(docs, short_items(docs)),
     "groups": group_near_copies,
     "near copies": drop_near_copies,
     "language": lambda docs: identify_language(docs, fit_language_model(docs)),

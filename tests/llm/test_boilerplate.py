@@ -20,7 +20,8 @@ def test_the_sample_documents_match_the_sql(spark, data_dir):
     result = queries.text_without_boilerplate(spark, data_dir).collect()
     assert any(row.n_dropped_lines for row in result)
     with duck(data_dir) as connection:
-        assert_same_rows(result, connection.sql(queries.TEXT_WITHOUT_BOILERPLATE_SQL).fetchall())
+        statement = queries.expected_sql()["text_without_boilerplate"]
+        assert_same_rows(result, connection.sql(statement).fetchall())
 
 
 def test_a_line_is_boilerplate_only_where_its_share_is_over_the_limit(spark):

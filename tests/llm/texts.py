@@ -1,6 +1,7 @@
 """Texts for the tests of the corpus operators. All are made up, and some are garbled on purpose."""
 
 import random
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,5 +38,10 @@ def prose(rng: random.Random, words: int, letters: str = "bdfgklmnprstvz") -> st
     return " ".join(word() for _ in range(words))
 
 
+def words_by_pattern(text: str | None) -> list[str]:
+    lowered = (text or "").encode().lower().decode()
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
+
+
 def by_id(rows: DataFrame, column: str) -> list:
     return [row[column] for row in sorted(rows.collect(), key=lambda row: row.doc_id)]
