@@ -1,75 +1,172 @@
-"""Exact nearest neighbours among sparse vectors, through a block-max inverted index.
+"""Exact nearest neighbours among sparse unit vectors, through a block-max inverted index.
 
-The vectors are cut into blocks, and each term's postings remember their greatest weight in every
-block (Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes", 2011). A query
-sums those maxima to an upper bound per block, scores the blocks in descending order of bound, and
-stops when no remaining block can reach the neighbours that it already has.
+The vectors are cut into blocks of similar ones, and each term's postings remember their greatest
+weight in every block (Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes",
+2011). A query sums those maxima to an upper bound per block, scores its most promising block, and
+then only those whose bound reaches the neighbours that it already has. Many queries advance
+together, so the long postings of a block are scored by one matrix product.
 """
 
+from collections.abc import Iterator
+from typing import NamedTuple, Self
+
 import numpy as np
 
-from reqsync.llm.arrays import owners_of, ranges
+from reqsync.llm.arrays import offsets_of, owners_of, ranges, run_sums
 
-BLOCK_SIZE = 32
+BLOCK_SIZE = 256
+QUERIES_AT_ONCE = 512
 
+# Postings that cover at least one in so many vectors of their block are stored as a dense row.
+DENSE_FROM = 16
 
-class BlockMaxIndex:
-    """Indexes vectors of positive weights; vector n has the entries from `offsets[n]` on."""
-
-    def __init__(self, terms: np.ndarray, weights: np.ndarray, offsets: np.ndarray, n_terms: int):
-        self._n_vectors = len(offsets) - 1
-        vectors = owners_of(offsets)
-        blocks = _blocks_by_main_term(terms, weights, offsets)[vectors]
-        order = np.lexsort((blocks, terms))
-        terms, blocks = terms[order], blocks[order]
-        self._vectors, self._weights = vectors[order], weights[order]
-        # A stretch is the postings of one term in one block.
-        starts = np.flatnonzero(np.diff(terms, prepend=-1) | np.diff(blocks, prepend=-1))
-        self._stretch_starts, self._stretch_sizes = starts, np.diff(starts, append=len(terms))
-        self._stretch_blocks = blocks[starts]
-        self._stretch_maxima = np.maximum.reduceat(self._weights, starts)
-        self._term_offsets = np.searchsorted(terms[starts], np.arange(n_terms + 1))
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-        """The `k` vectors with the greatest positive dot product, and the products.
-
-        Of equal products the earlier vector comes first.
-        """
-        first = self._term_offsets[terms]
-        counts = self._term_offsets[terms + 1] - first
-        stretches, factors = ranges(first, counts), np.repeat(weights, counts)
-        blocks = self._stretch_blocks[stretches]
-        bounds = np.bincount(blocks, factors * self._stretch_maxima[stretches])
-        waiting = np.argsort(-bounds)[: np.count_nonzero(bounds)]
-        found, products, at_once = np.zeros(0, np.intp), np.zeros(0), k
-        while len(waiting):
-            opened = np.zeros(len(bounds), bool)
-            opened[waiting[:at_once]] = True
-            chosen = opened[blocks]
-            more, more_products = self._score(stretches[chosen], factors[chosen])
-            found, products = np.append(found, more), np.append(products, more_products)
-            best = np.lexsort((found, -products))[:k]
-            found, products = found[best], products[best]
-            waiting, at_once = waiting[at_once:], at_once * 4
-            if len(found) == k:
-                waiting = waiting[bounds[waiting] >= products[-1]]
-        return found, products
-
-    def _score(self, stretches: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        sizes = self._stretch_sizes[stretches]
-        postings = ranges(self._stretch_starts[stretches], sizes)
-        shares = np.repeat(factors, sizes) * self._weights[postings]
-        products = np.bincount(self._vectors[postings], shares, self._n_vectors)
-        touched = np.flatnonzero(products > 0)
-        return touched, products[touched]
-
-
-def _blocks_by_main_term(terms: np.ndarray, weights: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Each vector's block. Vectors that resemble each other share one, which tightens its bound.
-
-    They are sorted by the entry that sets them apart most, being heavy and not in every vector.
+# On multiples of this, cosines add up without rounding, so no order of terms can break a tie.
+GRID = 2.0**-26
+
+
+class Vectors(NamedTuple):
+    """Vector n has the `terms` and the positive `weights` from `offsets[n]` on."""
+
+    terms: np.ndarray
+    weights: np.ndarray
+    offsets: np.ndarray
+
+    @property
+    def size(self) -> int:
+        return len(self.offsets) - 1
+
+    def take(self, numbers: np.ndarray) -> Self:
+        lengths = np.diff(self.offsets)[numbers]
+        entries = ranges(self.offsets[numbers], lengths)
+        return Vectors(self.terms[entries], self.weights[entries], offsets_of(lengths))
+
+    def only(self, terms: np.ndarray) -> Self:
+        kept = np.isin(self.terms, terms)
+        return Vectors(self.terms[kept], self.weights[kept], offsets_of(kept)[self.offsets])
+
+    def dots(self, numbers: np.ndarray, others: Self) -> np.ndarray:
+        """The product of vector `numbers[n]` with vector n of `others`."""
+        own = owners_of(self.offsets).astype(np.int64) << 32 | self.terms
+        theirs = numbers[owners_of(others.offsets)].astype(np.int64) << 32 | others.terms
+        order = np.argsort(own)
+        cells, weights = np.append(own[order], -1), np.append(self.weights[order], 0)
+        at = np.searchsorted(cells[:-1], theirs)
+        return run_sums((cells[at] == theirs) * weights[at] * others.weights, others.offsets, float)
+
+    def squared_norms(self) -> np.ndarray:
+        return run_sums(self.weights**2, self.offsets, float)
+
+    def normalized(self) -> Self:
+        units = self.weights / np.sqrt(self.squared_norms())[owners_of(self.offsets)]
+        return Vectors(self.terms, np.round(units / GRID) * GRID, self.offsets)
+
+
+class Neighbours(NamedTuple):
+    """Query n has the `vectors` and their `cosines` from `offsets[n]` on, nearest first."""
+
+    vectors: np.ndarray
+    cosines: np.ndarray
+    offsets: np.ndarray
+
+    def first(self, k: int) -> Self:
+        counts = np.minimum(np.diff(self.offsets), k)
+        kept = ranges(self.offsets[:-1], counts)
+        return Neighbours(self.vectors[kept], self.cosines[kept], offsets_of(counts))
+
+
+def similar_blocks(vectors: Vectors, block_size: int = BLOCK_SIZE) -> list[np.ndarray]:
+    """The numbers of each block's vectors. Any grouping is exact, but a close one has tight bounds.
+
+    Groups are halved along the direction in which they vary most, found by power iteration.
     """
-    distinction = weights * np.log(len(offsets) / np.bincount(terms)[terms])
-    ranked = np.lexsort((-distinction, owners_of(offsets)))
-    main_entries = [np.append(part[ranked], 0)[offsets[:-1]] for part in (weights, terms)]
-    return np.argsort(np.lexsort(main_entries)) // BLOCK_SIZE
+    waiting, blocks = [np.arange(vectors.size)], []
+    while waiting:
+        if len(members := waiting.pop()) <= block_size:
+            blocks.append(members)
+            continue
+        terms, weights, offsets = vectors.take(members)
+        along, owners = np.cos(np.arange(len(members))), owners_of(offsets)
+        for _ in range(8):
+            direction = np.bincount(terms, weights * (along - along.mean())[owners])
+            along = run_sums(weights * direction[terms], offsets, float)
+        half = -(-len(members) // (2 * block_size)) * block_size
+        waiting += np.split(members[np.argsort(along, kind="stable")], [half])
+    return blocks
+
+
+class BlockMaxIndex:
+    """Indexes normalized `vectors`, grouped into `blocks`."""
+
+    def __init__(self, vectors: Vectors, blocks: list[np.ndarray]):
+        self._blocks = [_Block(members, vectors.take(members)) for members in blocks]
+
+    def nearest(self, queries: Vectors, k: int) -> Neighbours:
+        """Each query's `k` vectors of greatest positive cosine; of equal ones the earlier first."""
+        starts = np.arange(QUERIES_AT_ONCE, queries.size, QUERIES_AT_ONCE)
+        groups = map(queries.take, np.split(np.arange(queries.size), starts))
+        vectors, cosines, counts = map(np.concatenate, zip(*(self._best(q, k) for q in groups)))
+        return Neighbours(vectors, cosines, offsets_of(counts))
+
+    def _best(self, queries: Vectors, k: int) -> tuple[np.ndarray, ...]:
+        highest = np.zeros((queries.size, k))
+        askers, vectors, cosines = map(np.concatenate, zip(*self._candidates(queries, highest)))
+        kept = np.flatnonzero(cosines >= highest.min(axis=1)[askers])
+        kept = kept[np.lexsort((vectors[kept], -cosines[kept], askers[kept]))]
+        counts = np.bincount(askers[kept], minlength=queries.size)
+        kept = kept[ranges(offsets_of(counts)[:-1], np.minimum(counts, k))]
+        return vectors[kept], cosines[kept], np.minimum(counts, k)
+
+    def _candidates(self, queries: Vectors, highest: np.ndarray) -> Iterator[tuple]:
+        """All pairs that were among a query's `highest` cosines when they were scored."""
+        terms, positions = np.unique(queries.terms, return_inverse=True)
+        queries = queries._replace(terms=positions)
+        places = [block.places(terms) for block in self._blocks]
+        bounds = np.stack([block.bounds(queries, at) for block, at in zip(self._blocks, places)])
+        is_best = np.arange(len(bounds))[:, None] == bounds.argmax(axis=0)
+        for is_due in (is_best, ~is_best):
+            for block, at, bound, due in zip(self._blocks, places, bounds, is_due):
+                askers = np.flatnonzero(due & (bound > 0) & (bound >= highest.min(axis=1)))
+                cosines = block.score(queries.take(askers), at)
+                merged = np.partition(np.hstack([highest[askers], cosines]), cosines.shape[1], 1)
+                highest[askers] = merged[:, cosines.shape[1] :]
+                rows, columns = np.nonzero((cosines >= highest[askers, :1]) & (cosines > 0))
+                yield askers[rows], block.members[columns], cosines[rows, columns]
+
+
+class _Block:
+    """The postings of some vectors by term. One further place stands for all terms they lack."""
+
+    def __init__(self, members: np.ndarray, vectors: Vectors):
+        self.members, owners, weights = members, owners_of(vectors.offsets), vectors.weights
+        terms, places = np.unique(vectors.terms, return_inverse=True)
+        self._terms = np.append(terms, np.iinfo(np.int64).max)
+        self._maxima = np.zeros(len(self._terms))
+        np.maximum.at(self._maxima, places, weights)
+        holders = np.bincount(places, minlength=len(self._terms))
+        is_dense = holders * DENSE_FROM >= max(len(members), 1)
+        # Row 0 stays empty and takes the terms that are not dense.
+        self._rows, dense = np.cumsum(is_dense, dtype=np.int32) * is_dense, is_dense[places]
+        self._dense = np.zeros((is_dense.sum() + 1, len(members)))
+        self._dense[self._rows[places[dense]], owners[dense]] = weights[dense]
+        listed = np.flatnonzero(~dense)[np.argsort(places[~dense], kind="stable")]
+        self._lists = Vectors(owners[listed], weights[listed], offsets_of(holders * ~is_dense))
+
+    def places(self, terms: np.ndarray) -> np.ndarray:
+        found = np.searchsorted(self._terms, terms)
+        return np.where(self._terms[found] == terms, found, len(self._terms) - 1)
+
+    def bounds(self, queries: Vectors, places: np.ndarray) -> np.ndarray:
+        most = queries.weights * self._maxima[places][queries.terms]
+        return run_sums(most, queries.offsets, float)
+
+    def score(self, queries: Vectors, places: np.ndarray) -> np.ndarray:
+        """The cosine of every query with every member."""
+        askers, places = owners_of(queries.offsets), places[queries.terms]
+        spread = np.zeros((queries.size, len(self._dense)))
+        spread[askers, self._rows[places]] = queries.weights
+        cosines = spread @ self._dense
+        holders, weights, offsets = self._lists.take(places)
+        entries = owners_of(offsets)
+        cells = askers[entries] * len(self.members) + holders
+        np.add.at(cosines.ravel(), cells, queries.weights[entries] * weights)
+        return cosines

@@ -16,6 +16,11 @@ def text_or_empty(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
+def text_digest(name: str) -> Column:
+    """A key that equal texts share, and no others."""
+    return F.unhex(F.sha2(text_or_empty(name), 256))
+
+
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """Add the fields of the struct `record` as columns."""
     held = spare_name("record")

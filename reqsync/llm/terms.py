@@ -1,176 +1,121 @@
-"""Terms of texts for TF-IDF: choosing those that tell a label, and counting them in a corpus.
+"""TF-IDF vectors of whole texts, with document frequencies from a whole corpus.
 
-A term is a whole run of letters, its first five to seven letters, or any five adjacent characters
-of it, in lower case and with spaces at its borders. The parts carry a cue over to inflections and
-compounds.
+A term weighs its count times ln((documents + 1) / holders). One that the corpus lacks counts as
+having one holder.
 """
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reqsync.llm.arrays import as_lists, flat_lists, owners_of, run_sums
-from reqsync.llm.tasks import PerWorker, chunk_slices
-from reqsync.llm.words import Characters, WordMemo, spaced_letters, split_words
+from reqsync.llm.arrays import as_lists, flat_lists, offsets_of, owners_of, ranges, tally
+from reqsync.llm.block_max import Vectors
+from reqsync.llm.columns import text_digest
+from reqsync.llm.tasks import chunk_slices, map_batches, with_results
+from reqsync.llm.words import split_words
+from reqsync.operators.joins import lookup
 from reqsync.workspace import materialize
 
-NGRAM_LENGTH = 5
-STEM_LENGTHS = (5, 6, 7)
 
-# How many times likelier a term must be in a word of a marked text than in one of another.
-MIN_LIFT = 4
+@dataclass(frozen=True)
+class Stems:
+    """Every run of letters or digits is a term, in lower case and cut to so many `letters`.
 
-
-class TermCounter:
-    """Turns texts into sparse vectors over `vocabulary`.
-
-    Gives each text's `terms` as positions, their `counts`, and its `other_words`, which have none.
+    Cutting words short stems any language that is written with spaces, so that an example also
+    speaks for the inflections and compounds of its words.
     """
 
-    COLUMNS = "terms array<int>, counts array<int>, other_words long"
-
-    def __init__(self, vocabulary: Sequence[str]):
-        self._vocabulary = pa.array(vocabulary, pa.string())
-        self._memo = WordMemo(self._known_terms)
+    letters: int = 5
 
-    def __call__(self, texts: pa.Array) -> list[pa.Array]:
+    def count(self, texts: pa.Array) -> tuple[pa.Array, Vectors]:
+        """The distinct terms, and each text's counts by their positions."""
         words, offsets = split_words(texts)
-        word_terms, positions = self._memo.look_up(words)
-        occurrences, word_offsets = flat_lists(word_terms.take(positions))
-        is_other = (np.diff(word_offsets) == 0) & (pc.binary_length(words).to_numpy() > 0)
-        other_words = pa.array(run_sums(is_other, offsets))
-        terms, counts, offsets = _tally(as_lists(occurrences, word_offsets[offsets]))
-        return [as_lists(terms, offsets), as_lists(counts, offsets), other_words]
-
-    def _known_terms(self, words: pa.Array) -> pa.Array:
-        terms, owners = _terms_of(words)
-        positions = pc.index_in(terms, self._vocabulary).fill_null(-1).to_numpy()
-        return _by_owner(positions[positions >= 0], owners[positions >= 0], len(words))
-
-
-def telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
-    """The terms that go with `label` 1 among the examples' `text`, at most the `max_terms` surest.
-
-    Each distinct word of a text is one trial, so a line that is repeated proves nothing. A term
-    must be `MIN_LIFT` times as common among the marked trials, and its likelihood-ratio statistic
-    must reach twice the logarithm of their number, which few chance associations do.
+        words = words.dictionary_encode()
+        lowered = pc.utf8_lower(words.dictionary.cast(pa.string()))
+        runs, run_offsets = split_words(pc.replace_substring_regex(lowered, r"[^\pL\pM\pN]+", " "))
+        is_term = pc.binary_length(runs).to_numpy() > 0
+        stems = pc.utf8_slice_codeunits(runs.filter(is_term), 0, self.letters).dictionary_encode()
+        firsts, positions = offsets_of(is_term)[run_offsets], words.indices.to_numpy()
+        lengths = np.diff(firsts)[positions]
+        terms = stems.indices.to_numpy()[ranges(firsts[positions], lengths)]
+        owners = np.repeat(owners_of(offsets), lengths)
+        return stems.dictionary, Vectors(*tally(terms, owners, len(texts)))
+
+    def as_columns(self, texts: pa.Array) -> list[pa.Array]:
+        names, (terms, counts, offsets) = self.count(texts)
+        return [as_lists(names.take(terms), offsets), as_lists(counts, offsets)]
+
+
+@dataclass(frozen=True)
+class TfIdf:
+    """Of so many `documents`, the `holders` of each term of a `vocabulary`."""
+
+    stems: Stems
+    documents: int
+    vocabulary: pa.Array
+    holders: np.ndarray
+
+    def weigh(self, names: pa.Array, counts: Vectors) -> Vectors:
+        """Counts by position in `names` as weights by position in the vocabulary, or -1."""
+        wanted_as = pc.index_in(self.vocabulary, names).fill_null(-1).to_numpy()
+        places = np.full(len(names), -1, np.int32)
+        places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
+        idf = np.log((self.documents + 1) / np.append(self.holders, 1)[places])
+        return Vectors(places[counts.terms], counts.weights * idf[counts.terms], counts.offsets)
+
+
+def with_terms(rows: DataFrame, stems: Stems) -> DataFrame:
+    """Replace `text` by its distinct `terms` and their `counts`."""
+    columns = "terms array<string>, counts array<long>"
+    return with_results(rows, F.col("text"), columns, lambda: stems.as_columns).drop("text")
+
+
+def fit_tf_idf(
+    texts: DataFrame, stems: Stems, needed: DataFrame, max_terms: int
+) -> tuple[TfIdf, DataFrame | None]:
+    """Count the holders of every term of every `text`.
+
+    Up to `max_terms` of them all go into the vocabulary. Beyond that it takes only each `term` of
+    `needed`, and the others come back as a table.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in chunk_slices(batch["text"]):
-                yield _count_by_label(batch["text"][chunk], batch["label"][chunk].to_numpy())
-
-    trials, hits = F.col("trials"), F.col("hits")
-    counts = materialize(
-        examples.select("text", "label")
-        .mapInArrow(count, "term string, trials long, hits long")
-        .groupBy("term")
-        .agg(F.sum(trials).alias("trials"), F.sum(hits).alias("hits"))
-        .where(hits > 0)
-    )
-    total, marked = counts.where(F.isnull("term")).select(trials, hits).first() or (0, 0)
-    if marked == total:
-        return []
-    statistic = 2 * (
-        _log_likelihood(hits, trials)
-        + _log_likelihood(marked - hits, total - trials)
-        - _log_likelihood(F.lit(marked), F.lit(total))
-    )
-    lifted = hits / marked >= MIN_LIFT * (trials - hits) / (total - marked)
-    chosen = counts.where(lifted & (statistic >= 2 * math.log(marked)))
-    surest = chosen.orderBy(statistic.desc(), "term").limit(max_terms)
-    return sorted(row.term for row in surest.collect())
-
-
-def inverse_document_frequencies(texts: DataFrame, vocabulary: Sequence[str]) -> np.ndarray:
-    """Each term's smoothed IDF over every `text`. A task passes on one count per term."""
-    counter, size = PerWorker(texts.sparkSession, TermCounter, vocabulary), len(vocabulary)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The cell after the last term counts texts.
-        holders = np.zeros(size + 1, np.int64)
-        for batch in batches:
-            holders[size] += len(batch)
-            for chunk in chunk_slices(batch["text"]):
-                terms, *_ = counter.get()(batch["text"][chunk])
-                holders += np.bincount(terms.flatten().to_numpy(), minlength=size + 1)
-        cells = np.flatnonzero(holders)
-        yield pa.record_batch({"cell": cells, "holders": holders[cells]})
-
-    partial = texts.mapInArrow(count, "cell long, holders long")
-    cells = partial.groupBy("cell").agg(F.sum("holders").alias("holders")).toArrow()
-    holders = np.zeros(size + 1)
-    holders[cells["cell"].to_numpy()] = cells["holders"]
-    return 1 + np.log((1 + holders[size]) / (1 + holders[:size]))
-
-
-def _log_likelihood(hits: Column, trials: Column) -> Column:
-    def part(count: Column) -> Column:
-        return F.when(count > 0, count * F.log(F.try_divide(count, trials))).otherwise(0.0)
-
-    return part(hits) + part(trials - hits)
-
-
-def _terms_of(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All terms of `words`, and for each the position of its word."""
-    letters = spaced_letters(words)
-    characters = Characters(letters)
-    starts = characters.ngram_starts(NGRAM_LENGTH)
-    windows = np.stack([characters.codes[starts + n] for n in range(NGRAM_LENGTH)], axis=1)
-    ngrams = pa.array(windows.view(f"<U{NGRAM_LENGTH}").ravel(), pa.string())
-    runs, offsets = split_words(letters)
-    lengths, run_owners = pc.utf8_length(runs).to_numpy(), owners_of(offsets)
-    spaced = pc.binary_join_element_wise("", runs, "", " ")
-    # With its two spaces, a run of this length is an n-gram already.
-    whole = ~np.isin(lengths, (0, NGRAM_LENGTH - 2))
-    terms = [*pa.chunked_array(ngrams).chunks, spaced.filter(whole)]
-    owners = [characters.owners[starts], run_owners[whole]]
-    for n in STEM_LENGTHS:
-        terms.append(pc.utf8_slice_codeunits(spaced.filter(lengths >= n), 0, n + 1))
-        owners.append(run_owners[lengths >= n])
-    return pa.concat_arrays(terms), np.concatenate(owners)
-
-
-def _by_owner(values: np.ndarray, owners: np.ndarray, n_owners: int) -> pa.Array:
-    order = np.argsort(owners, kind="stable")
-    return as_lists(values[order], np.searchsorted(owners[order], np.arange(n_owners + 1)))
-
-
-def _tally(lists: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct numbers of each list, ascending, with their counts and the lists' offsets."""
-    numbers, offsets = flat_lists(lists)
-    cells = owners_of(offsets).astype(np.int64) << 32 | numbers.to_numpy()
-    cells, counts = np.unique(cells, return_counts=True)
-    offsets = np.searchsorted(cells, np.arange(len(lists) + 1) << 32)
-    return cells.astype(np.int32), counts.astype(np.int32), offsets
-
-
-def _count_by_label(texts: pa.Array, labels: np.ndarray) -> pa.RecordBatch:
-    """Per term, the distinct words of texts that hold it, and how many of those are marked.
-
-    Every word holds the null term.
+                names, counts = stems.count(batch["text"][chunk])
+                # Every text holds the null term.
+                names = pa.concat_arrays([names, pa.nulls(1, pa.string())])
+                holders = np.append(np.bincount(counts.terms), counts.size)
+                yield pa.record_batch({"term": names, "holders": holders})
+
+    per_chunk = map_batches(texts.select("text"), count, "term string, holders long")
+    counted = materialize(per_chunk.groupBy("term").agg(F.sum("holders").alias("holders")))
+    size, documents = counted.agg(F.count("term"), F.max("holders")).first()
+    shared, others = counted.where(F.isnotnull("term")), None
+    if size > max_terms:
+        needed = needed.distinct()
+        others = materialize(shared.join(needed, "term", "left_anti"))
+        shared = shared.join(needed, "term", "left_semi")
+    table = shared.toArrow().sort_by("term")
+    vocabulary = table["term"].combine_chunks().cast(pa.string())
+    return TfIdf(stems, documents or 1, vocabulary, table["holders"].to_numpy()), others
+
+
+def norm_corrections(texts: DataFrame, tf_idf: TfIdf, others: DataFrame) -> DataFrame:
+    """Per `digest` of a `text`, the `correction` to its squared norm for the terms in `others`.
+
+    `TfIdf.weigh` has taken each of them for a term with one holder.
     """
-    words, offsets = split_words(texts)
-    words = words.dictionary_encode()
-    held, _, offsets = _tally(as_lists(words.indices, offsets))
-    terms, owners = _terms_of(words.dictionary)
-    terms = terms.dictionary_encode()
-
-    def per_term(trials: np.ndarray) -> np.ndarray:
-        per_word = np.bincount(trials, minlength=len(words.dictionary))
-        counts = np.bincount(terms.indices.to_numpy(), per_word[owners])
-        return np.append(counts, len(trials)).astype(np.int64)
-
-    return pa.record_batch(
-        {
-            "term": pa.concat_arrays([terms.dictionary, pa.nulls(1, pa.string())]),
-            "trials": per_term(held),
-            "hits": per_term(held[labels[owners_of(offsets)] == 1]),
-        }
-    )
+    distinct = texts.select(text_digest("text").alias("digest"), "text").dropDuplicates(["digest"])
+    entries = F.inline(F.arrays_zip("terms", "counts")).alias("term", "count")
+    postings = with_terms(distinct, tf_idf.stems).select("digest", entries)
+    held = lookup(postings, others, "term", "inner")
+    true, assumed = (F.ln((tf_idf.documents + 1) / n) for n in (F.col("holders"), F.lit(1)))
+    # Sums of decimals, unlike those of doubles, are the same in any order.
+    change = (F.col("count") ** 2 * (true**2 - assumed**2)).cast("decimal(38,12)")
+    return held.groupBy("digest").agg(F.sum(change).cast("double").alias("correction"))

@@ -1,107 +1,108 @@
 """Toxicity scores from the nearest labelled examples by exact TF-IDF cosine.
 
-Over all words, the nearest texts are those on the same subject, whatever their tone. The vectors
-therefore span the terms that the labels single out, and pool all other words in one further term,
-so that a stray cue in a long text lies far from a text that is full of them. The neighbours vote
-with their squared cosine, and Platt scaling, fitted on examples that had no say in the choice of
-terms, turns the vote into a probability.
+The vectors span all words of whole texts, and the labels play no part in them. `block_max` finds
+the neighbours, and `votes` turns their distances and labels into a probability.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reqsync.llm.arrays import flat_lists, offsets_of, owners_of, run_sums
-from reqsync.llm.block_max import BlockMaxIndex
-from reqsync.llm.columns import text_or_empty, using
-from reqsync.llm.tasks import PerWorker, with_results
-from reqsync.llm.terms import TermCounter, inverse_document_frequencies, telling_terms
+from reqsync.llm.arrays import as_lists, flat_lists, offsets_of, owners_of
+from reqsync.llm.block_max import BlockMaxIndex, Neighbours, Vectors, similar_blocks
+from reqsync.llm.columns import spare_name, text_digest, text_or_empty
+from reqsync.llm.tasks import PerWorker, map_batches, with_results
+from reqsync.llm.terms import Stems, TfIdf, fit_tf_idf, norm_corrections, with_terms
+from reqsync.llm.votes import Voters, fit_voters
+from reqsync.operators.joins import lookup
 from reqsync.workspace import materialize
 
 EVIDENCE = "array<struct<example_id: long, toxic: int, similarity: double>>"
 
-# One text in so many is kept out of the choice of terms and calibrates the votes.
-CALIBRATION_SHARE = 5
-
-# The base rate votes like one neighbour with a cosine of 0.5.
-BASE_RATE_WEIGHT = 0.25
-
-# An example is recognised by this many of its runs of words: those with the least hashes.
-MARKS_PER_EXAMPLE = 8
-WORDS_PER_MARK = 4
-
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    vocabulary: list[str]
-    idf: np.ndarray
-    index: BlockMaxIndex
-    example_ids: np.ndarray
-    labels: np.ndarray
-    base_rate: float
-    neighbours: int
-    slope: float = 1.0
-    intercept: float = 0.0
+    """All is broadcast but `other_terms`, the counts of any terms that the vocabulary lacks."""
 
-    def vote(self, examples: np.ndarray, cosines: np.ndarray) -> float:
-        """The log odds of the weighted share of toxic votes."""
-        weights = cosines**2
-        toxic = weights @ self.labels[examples] + BASE_RATE_WEIGHT * self.base_rate
-        return float(np.log(toxic / (weights.sum() + BASE_RATE_WEIGHT - toxic)))
+    tf_idf: TfIdf
+    example_ids: np.ndarray
+    examples: Vectors
+    blocks: list[np.ndarray]
+    voters: Voters
+    other_terms: DataFrame | None
 
 
 def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
-    neighbours: int = 10,
-    max_examples: int = 40_000,
-    max_terms: int = 50_000,
+    neighbours: int = 50,
+    count_telling: bool = True,
+    stems: Stems = Stems(),
+    max_examples: int = 10_000,
     max_postings: int = 4_000_000,
+    max_broadcast_terms: int = 1_000_000,
     doc_id: str = "doc_id",
     text: str = "text",
     label: str = "toxic",
 ) -> ToxicityModel:
     """Index the `docs` that `labels` marks 0 or 1, with document frequencies from all `docs`.
 
-    The model is broadcast. `max_examples` bounds the labelled documents that it learns from and
-    `max_postings`, of up to 48 bytes each, those in its index; both choose by a hash of the id.
-    `max_terms` bounds the vocabulary.
+    The examples are broadcast, so they are a sample: at most `max_examples` labelled documents
+    with at most `max_postings` entries in all their vectors, chosen by a hash of the id. The terms'
+    frequencies are broadcast too, or joined if they are over `max_broadcast_terms`, which changes
+    no result. Without `count_telling`, a vote depends on the neighbour's distance alone.
 
-    Labels that are null, or have no id or no document, are ignored; an id with both labels is
-    toxic. Copies of a text, exact or near, count as one example, and so do rows that share an id.
-    With no labels every score is 0.5, and with one class it is that class's smoothed rate.
+    Labels that are null, or have no id or no document, are ignored. Rows that share an id or a
+    text are one example, which is toxic if any of them is. With no labels every score is 0.5, and
+    with one class it is that class's smoothed rate.
     """
+    if neighbours < 1:
+        raise ValueError("neighbours must be at least 1")
     key = F.col(doc_id).cast("long").alias("doc_id")
     texts = docs.select(key, text_or_empty(text).alias("text"))
     labels = labels.select(key, F.col(label).cast("int").alias("label"))
     sample = _bounded_sample(labels, max_examples)
-    labelled = texts.join(F.broadcast(sample), "doc_id").groupBy("doc_id", "label")
-    examples = _originals(materialize(labelled.agg(F.min("text").alias("text")))).withColumn(
-        "calibrates", F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_SHARE)) == 0
-    )
-    vocabulary = telling_terms(examples.where(~F.col("calibrates")), max_terms)
-    idf = inverse_document_frequencies(texts.select("text"), vocabulary)
-    counted = with_results(examples, F.col("text"), TermCounter.COLUMNS, TermCounter, vocabulary)
-    vectors = materialize(counted.drop("text"))
-    model = _index_examples(vectors, vocabulary, idf, neighbours, max_postings)
-    return _calibrate(model, vectors.where("calibrates"))
-
-
-def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
-    """Add `toxicity`, a probability, and `evidence`: the nearest examples, nearest first.
+    examples = _examples(texts.join(F.broadcast(sample), "doc_id"), stems, max_postings)
+    needed = examples.select(F.explode("terms").alias("term"))
+    tf_idf, other_terms = fit_tf_idf(texts, stems, needed, max_broadcast_terms)
+    stored = examples.toArrow().sort_by("doc_id")
+    terms = stored["terms"].combine_chunks().flatten().dictionary_encode()
+    counts, offsets = flat_lists(stored["counts"].combine_chunks())
+    counted = Vectors(terms.indices.to_numpy(), counts.to_numpy(), offsets)
+    vectors = tf_idf.weigh(terms.dictionary, counted).normalized()
+    blocks, marks = similar_blocks(vectors), stored["label"].to_numpy()
+    others = _nearest_others(docs.sparkSession, vectors, blocks, neighbours + 1)
+    voters = fit_voters(vectors, counted.weights, marks, others, neighbours, count_telling)
+    return ToxicityModel(tf_idf, stored["doc_id"].to_numpy(), vectors, blocks, voters, other_terms)
+
+
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, shown: int = 10, text: str = "text"
+) -> DataFrame:
+    """Add `toxicity`, a probability, and `evidence`: the `shown` nearest voters, nearest first.
 
     Each has its `example_id`, its label `toxic` and its cosine `similarity`; of equally near ones
-    the lesser id wins. Only the whole text is read. One that is null, empty or has none of the
-    model's terms has no evidence and gets the rate of such texts. Repeated rows get equal
-    results, and an empty table stays empty. The added columns replace any of their names.
+    the lesser id wins. Only the whole text is read. One that is null, empty or shares no term with
+    an example has no evidence and scores by the base rate. Repeated rows get equal results, and an
+    empty table stays empty. The added columns replace any of their names.
     """
-    columns = f"toxicity double, evidence {EVIDENCE}"
-    return with_results(docs, text_or_empty(text), columns, _Scorer, model)
+    norm, digest, correction = map(spare_name, ("norm", "digest", "correction"))
+    columns = f"toxicity double, evidence {EVIDENCE}, {norm} double"
+    shared = replace(model, other_terms=None)
+    scored = with_results(docs, text_or_empty(text), columns, _Scorer, shared, shown)
+    if model.other_terms is None:
+        return scored.drop(norm)
+    # A term that no example has only scales a text's cosines, which changes no rank and no vote.
+    texts = docs.select(text_or_empty(text).alias("text"))
+    corrections = norm_corrections(texts, model.tf_idf, model.other_terms).toDF(digest, correction)
+    scale = F.coalesce(F.sqrt(F.col(norm) / (F.col(norm) + F.col(correction))), F.lit(1.0))
+    evidence = F.transform("evidence", lambda e: e.withField("similarity", e.similarity * scale))
+    corrected = lookup(scored.withColumn(digest, text_digest(text)), corrections, digest)
+    return corrected.withColumn("evidence", evidence).drop(norm, digest, correction)
 
 
 def _bounded_sample(labels: DataFrame, max_examples: int) -> DataFrame:
@@ -112,125 +113,50 @@ def _bounded_sample(labels: DataFrame, max_examples: int) -> DataFrame:
     return drawn.agg(F.max("label").alias("label")).orderBy(draw, "doc_id").limit(max_examples)
 
 
-def _originals(examples: DataFrame) -> DataFrame:
-    """The examples that are the first of their label to bear half of their marks.
-
-    A toxic text that was copied many times would otherwise make all of its words look telling.
-    """
-
-    def runs(words: Column) -> Column:
-        return F.transform(words, lambda _, at: F.xxhash64(F.slice(words, at + 1, WORDS_PER_MARK)))
-
-    hashes = F.sort_array(F.array_distinct(using(F.split("text", " "), runs)))
-    first_bearers = (
-        examples.select("doc_id", "label", F.slice(hashes, 1, MARKS_PER_EXAMPLE).alias("marks"))
-        .withColumn("mark", F.explode_outer("marks"))
-        .groupBy("label", "mark")
-        .agg(F.min(F.struct("doc_id", F.size("marks").alias("n_marks"))).alias("first"))
-    )
-    owned = first_bearers.groupBy("first.doc_id", "first.n_marks").count()
-    kept = materialize(owned.where(F.col("count") * 2 >= F.col("n_marks")).select("doc_id"))
-    return examples.join(F.broadcast(kept), "doc_id", "left_semi")
-
-
-def _counted(vectors: pa.RecordBatch | pa.Table) -> list[pa.Array]:
-    """What `TermCounter` gave for the stored `vectors`."""
-    columns = vectors.select(["terms", "counts", "other_words"]).columns
-    return [pa.chunked_array(column).combine_chunks() for column in columns]
-
-
-def _unit_vectors(counted: list[pa.Array], idf: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Terms, TF-IDF weights with the square root of the count, and the offsets of each vector.
-
-    A vector that has any term ends with that of the other words, whose IDF is 1.
-    """
-    terms, counts, other_words = counted
-    terms, offsets = flat_lists(terms)
-    terms, other_words = terms.to_numpy(), other_words.to_numpy()
-    weights = np.sqrt(counts.flatten().to_numpy()) * idf[terms]
-    pooling = (np.diff(offsets) > 0) & (other_words > 0)
-    terms = np.insert(terms, offsets[1:][pooling], len(idf))
-    weights = np.insert(weights, offsets[1:][pooling], np.sqrt(other_words[pooling]))
-    offsets = offsets + offsets_of(pooling)
-    norms = np.sqrt(run_sums(weights**2, offsets, float))
-    return terms, weights / norms[owners_of(offsets)], offsets
-
-
-def _search(model: ToxicityModel, counted: list[pa.Array], k: int) -> Iterator[tuple]:
-    terms, weights, offsets = _unit_vectors(counted, model.idf)
-    for start, stop in pairwise(offsets):
-        yield model.index.nearest(terms[start:stop], weights[start:stop], k)
-
-
-def _index_examples(
-    vectors: DataFrame, vocabulary: list[str], idf: np.ndarray, neighbours: int, max_postings: int
-) -> ToxicityModel:
-    total, toxic = vectors.agg(F.count("*"), F.sum("label")).first()
+def _examples(labelled: DataFrame, stems: Stems, max_postings: int) -> DataFrame:
+    """One row for each distinct id and text, with its `label`, `terms` and `counts`."""
+    least_id, label = F.min("doc_id").alias("doc_id"), F.max("label").alias("label")
+    by_id = labelled.groupBy("doc_id").agg(F.min("text").alias("text"), label)
+    counted = materialize(with_terms(by_id.groupBy("text").agg(least_id, label), stems))
     # This window sees no more rows than there are examples.
-    postings_so_far = F.sum(F.size("terms") + 1).over(Window.orderBy(F.xxhash64("doc_id")))
-    ranked = vectors.where(F.size("terms") > 0).withColumn("postings", postings_so_far)
-    stored = ranked.where(F.col("postings") <= max_postings).toArrow().sort_by("doc_id")
-    return ToxicityModel(
-        vocabulary,
-        idf,
-        BlockMaxIndex(*_unit_vectors(_counted(stored), idf), len(vocabulary) + 1),
-        stored["doc_id"].to_numpy(),
-        stored["label"].to_numpy(),
-        base_rate=((toxic or 0) + 1) / (total + 2),
-        neighbours=neighbours,
-    )
-
-
-def _calibrate(model: ToxicityModel, vectors: DataFrame) -> ToxicityModel:
-    """Let the other examples vote on each of `vectors`, and fit the votes to the labels."""
-    shared = PerWorker(vectors.sparkSession, lambda: model)
-
-    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            voters, votes = shared.get(), []
-            found = _search(voters, _counted(batch), voters.neighbours + 1)
-            for own_id, (examples, cosines) in zip(batch["doc_id"].to_numpy(), found):
-                others = np.flatnonzero(voters.example_ids[examples] != own_id)[: voters.neighbours]
-                votes.append(voters.vote(examples[others], cosines[others]))
-            yield pa.record_batch({"vote": pa.array(votes, pa.float64()), "label": batch["label"]})
-
-    votes = vectors.mapInArrow(vote, "vote double, label int").toArrow()
-    votes = votes.sort_by([("vote", "ascending"), ("label", "ascending")])
-    slope, intercept = _platt_scaling(votes["vote"].to_numpy(), votes["label"].to_numpy())
-    return replace(model, slope=slope, intercept=intercept)
-
+    so_far = F.sum("postings").over(Window.orderBy(F.xxhash64("doc_id")))
+    sizes = counted.select("doc_id", F.size("terms").alias("postings"))
+    fitting = sizes.withColumn("fits", so_far <= max_postings).where("fits")
+    return counted.join(F.broadcast(fitting), "doc_id", "left_semi")
 
-def _platt_scaling(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Logistic regression by Newton's method, drawn towards leaving the votes as they are."""
-    inputs, unscaled = np.column_stack([votes, np.ones(len(votes))]), np.array([1.0, 0.0])
 
-    def loss(line: np.ndarray) -> float:
-        odds = inputs @ line
-        return np.sum(np.logaddexp(0, odds) - labels * odds) + np.sum((line - unscaled) ** 2) / 2
-
-    line = unscaled
-    while True:
-        chances = _logistic(inputs @ line)
-        gradient = inputs.T @ (chances - labels) + line - unscaled
-        step = np.linalg.solve(inputs.T * (chances * (1 - chances)) @ inputs + np.eye(2), gradient)
-        while loss(line - step) >= loss(line):
-            if np.abs(step := step / 2).max() < 1e-9:
-                return float(line[0]), float(line[1])
-        line = line - step
+def _nearest_others(spark: SparkSession, examples: Vectors, blocks: list, k: int) -> Neighbours:
+    shared = PerWorker(spark, lambda: (examples, BlockMaxIndex(examples, blocks)))
 
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            (indexed, index), own = shared.get(), batch["id"].to_numpy()
+            vectors, cosines, offsets = index.nearest(indexed.take(own), k + 1)
+            is_other = vectors != own[owners_of(offsets)]
+            others = Neighbours(vectors[is_other], cosines[is_other], offsets_of(is_other)[offsets])
+            vectors, cosines, offsets = others.first(k)
+            batch = batch.append_column("vectors", as_lists(vectors, offsets))
+            yield batch.append_column("cosines", as_lists(cosines, offsets))
 
-def _logistic(log_odds: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -log_odds))
+    columns = "id long, vectors array<long>, cosines array<double>"
+    found = map_batches(spark.range(examples.size), search, columns).toArrow().sort_by("id")
+    vectors, offsets = flat_lists(found["vectors"].combine_chunks())
+    cosines, _ = flat_lists(found["cosines"].combine_chunks())
+    return Neighbours(vectors.to_numpy(), cosines.to_numpy(), offsets)
 
 
 class _Scorer:
-    def __init__(self, model: ToxicityModel):
-        self._model, self._counter = model, TermCounter(model.vocabulary)
+    def __init__(self, model: ToxicityModel, shown: int):
+        self._tf_idf, self._ids, self._voters = model.tf_idf, model.example_ids, model.voters
+        self._index = BlockMaxIndex(model.examples, model.blocks)
+        self._shown = min(shown, model.voters.neighbours)
 
     def __call__(self, texts: pa.Array) -> list:
-        model, votes, evidence = self._model, [], []
-        for examples, cosines in _search(model, self._counter(texts), model.neighbours):
-            votes.append(model.vote(examples, cosines))
-            shown = model.example_ids[examples], model.labels[examples], np.minimum(cosines, 1)
-            evidence.append(list(zip(*(column.tolist() for column in shown))))
-        return [_logistic(model.slope * np.array(votes) + model.intercept), evidence]
+        weighed = self._tf_idf.weigh(*self._tf_idf.stems.count(texts))
+        queries = weighed.normalized()
+        found = self._index.nearest(queries, self._voters.neighbours + 1)
+        vectors, cosines, offsets = found.first(self._shown)
+        fields = [self._ids[vectors], self._voters.labels[vectors], np.minimum(cosines, 1)]
+        evidence = pa.StructArray.from_arrays(fields, ["example_id", "toxic", "similarity"])
+        chances = self._voters.chances(queries, found)
+        return [chances, as_lists(evidence, offsets), weighed.squared_norms()]

@@ -2,19 +2,21 @@
 
 import math
 import random
-import re
 import zlib
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+import regex
 
-from reqsync.llm import queries
+from reqsync.llm import block_max, queries
 from reqsync.llm.arrays import offsets_of
-from reqsync.llm.block_max import BlockMaxIndex
+from reqsync.llm.block_max import BlockMaxIndex, Vectors, similar_blocks
+from reqsync.llm.terms import Stems
 from reqsync.llm.toxicity import fit_toxicity_model, score_toxicity
-from tests.llm.texts import by_id, documents, prose
+from tests.llm.texts import by_id, documents, garbled_texts, prose
 from tests.tables import table
 
 RUDE_WORDS = ["quaxhead", "jibwhelp", "woxchump", "yuxweed"]
@@ -44,51 +46,56 @@ def test_the_index_finds_the_exact_neighbours_and_skips_most_blocks(monkeypatch)
     rng = np.random.default_rng(1)
     matrix = rng.integers(1, 9, (3000, 40)) * (rng.random((3000, 40)) < 0.04) / 8
     rows, terms = np.nonzero(matrix)
-    offsets = offsets_of(np.count_nonzero(matrix, axis=1))
-    index = BlockMaxIndex(terms, matrix[rows, terms], offsets, 40)
-    score, scored = index._score, []
-    monkeypatch.setattr(index, "_score", lambda *some: scored.append(score(*some)) or scored[-1])
-    for query in matrix[:300]:
-        found, products = index.nearest(np.flatnonzero(query), query[query > 0], 5)
-        exact = matrix @ query
+    vectors = Vectors(terms, matrix[rows, terms], offsets_of(np.count_nonzero(matrix, axis=1)))
+    vectors = vectors.normalized()
+    matrix[rows, terms], blocks = vectors.weights, similar_blocks(vectors, 32)
+    score, scored = block_max._Block.score, []
+    monkeypatch.setattr(block_max._Block, "score", lambda *a: scored.append(score(*a)) or scored[-1])
+    found = BlockMaxIndex(vectors, blocks).nearest(vectors.take(np.arange(700)), 5)
+    for exact, (start, stop) in zip(matrix[:700] @ matrix.T, pairwise(found.offsets), strict=True):
         best = np.argsort(-exact, kind="stable")[: min(5, np.count_nonzero(exact))]
-        assert found.tolist() == best.tolist() and products.tolist() == exact[best].tolist()
-    sharing_a_term = np.count_nonzero(matrix[:300] @ matrix.T)
-    assert sum(len(vectors) for vectors, _ in scored) < sharing_a_term / 2
-
-
-def test_evidence_is_the_nearest_by_plain_tf_idf(spark, corpus, model):
-    def terms(text: str) -> Counter:
-        padded = [f" {word} " for word in re.findall("[a-z]+", text)]
-        grams = [word[at : at + 5] for word in padded for at in range(len(word) - 4)]
-        stems = [word[:n] for word in padded for n in (6, 7, 8) if len(word) > n]
-        whole = [word for word in padded if len(word) != 5]
-        return Counter(term for term in grams + stems + whole if term in known)
-
-    def unit_vector(text: str) -> dict:
-        counts = terms(text)
-        weights = {t: counts[t] ** 0.5 * (1 + math.log(601 / (1 + holders[t]))) for t in counts}
-        if weights:
-            weights["other words"] = sum(not terms(word) for word in text.split()) ** 0.5
-        return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
-
-    known = set(model.vocabulary)
-    holders = Counter(term for text in corpus for term in terms(text))
-    vectors = list(map(unit_vector, corpus))
-    for row in score_toxicity(documents(spark, corpus).where("doc_id >= 400"), model).collect():
-        own = vectors[row.doc_id]
-        cosines = [sum(own[t] * other.get(t, 0) for t in own) for other in vectors[:400]]
-        shown = [neighbour.similarity for neighbour in row.evidence]
-        assert shown == pytest.approx(sorted(filter(None, cosines), reverse=True)[:10])
-        assert shown == pytest.approx([cosines[found.example_id] for found in row.evidence])
-        assert (row.toxicity >= 0.3) == (row.doc_id % 5 == 0)
+        assert found.vectors[start:stop].tolist() == best.tolist()
+        assert found.cosines[start:stop].tolist() == exact[best].tolist()
+    sharing_a_term = sum((matrix[:700] @ matrix[block].T).any(axis=1).sum() for block in blocks)
+    assert sum(map(len, scored)) < sharing_a_term / 2
+
+
+def plain_vectors(texts: list[str | None], stems: Stems) -> list[dict]:
+    """Unit TF-IDF vectors over a vocabulary of their own."""
+    word = regex.compile(r"[\pL\pM\pN]+")
+    counts = [Counter(w[: stems.letters] for w in word.findall((t or "").lower())) for t in texts]
+    holders = Counter(term for own in counts for term in own)
+    vectors = [{t: n * math.log((len(texts) + 1) / holders[t]) for t, n in c.items()} for c in counts]
+    norms = [math.hypot(*vector.values()) for vector in vectors]
+    return [{t: w / norm for t, w in vector.items()} for vector, norm in zip(vectors, norms)]
+
+
+@pytest.mark.parametrize("stems, most_terms", [(Stems(), 10**6), (Stems(99), 10)])
+def test_evidence_is_the_nearest_by_plain_tf_idf(spark, corpus, stems, most_terms):
+    garbled = [text for text in garbled_texts(60) if not set(text or "") & set("İΣ")]
+    texts = [*corpus[:300], *garbled, prose(random.Random(2), 30_000) + " jibwhelp", corpus[250]]
+    docs, marks = documents(spark, texts), labels(spark, [(n, int(n % 5 == 0)) for n in range(200)])
+    model = fit_toxicity_model(docs, marks, stems=stems, max_broadcast_terms=most_terms)
+    assert len(model.example_ids) == 200 and (model.other_terms is None) == (most_terms > 10)
+    vectors = plain_vectors(texts, stems)
+    for own, evidence in zip(vectors, by_id(score_toxicity(docs, model), "evidence"), strict=True):
+        cosines = [sum(own.get(t, 0) * other[t] for t in other) for other in vectors[:200]]
+        shown = [neighbour.similarity for neighbour in evidence]
+        assert shown == pytest.approx(sorted(filter(None, cosines), reverse=True)[:10], abs=1e-7)
+        assert shown == pytest.approx([cosines[found.example_id] for found in evidence], abs=1e-7)
+
+
+def test_unlabelled_texts_are_told_apart(spark, corpus, model):
+    scores = by_id(score_toxicity(documents(spark, corpus), model), "toxicity")
+    assert [score >= 0.3 for score in scores[400:]] == [n % 5 == 0 for n in range(400, 600)]
 
 
 def test_odd_texts_inflections_and_the_end_of_a_long_text(spark, model):
-    texts = [None, "", "...", "You QUAXHEADS!", prose(random.Random(2), 200_000) + " jibwhelp"]
-    *harmless, inflected, long = by_id(score_toxicity(documents(spark, texts), model), "toxicity")
+    long = prose(random.Random(2), 200_000)
+    docs = documents(spark, [None, "", "...", "You QUAXHEADS!", long, f"{long} jibwhelp"])
+    *harmless, inflected, clean, rude_at_last = by_id(score_toxicity(docs, model), "toxicity")
     assert len(set(harmless)) == 1 and 0 < harmless[0] < 0.1
-    assert min(inflected, long) > 0.5
+    assert inflected > 0.5 and rude_at_last > clean
 
 
 def test_examples_are_bounded_and_odd_labels_are_ignored(spark, corpus):
@@ -96,23 +103,40 @@ def test_examples_are_bounded_and_odd_labels_are_ignored(spark, corpus):
     odd = [(None, 1), (1, None), (2, 7), (900, 1)]
     docs = documents(spark, corpus)
     bounded = fit_toxicity_model(docs.union(docs), labels(spark, marks * 2 + odd), max_examples=150)
-    assert 10 < len(bounded.example_ids) < 60
-    assert bounded.labels.tolist() == (bounded.example_ids % 5 == 0).tolist()
+    assert 149 <= len(bounded.example_ids) <= 150
+    assert bounded.voters.labels.tolist() == (bounded.example_ids % 5 == 0).tolist()
 
 
 def test_the_index_keeps_to_its_bound_on_postings(spark, corpus, model):
     marks = labels(spark, [(n, int(n % 5 == 0)) for n in range(400)])
     bounded = fit_toxicity_model(documents(spark, corpus), marks, max_postings=200)
     assert set() < set(bounded.example_ids) < set(model.example_ids)
-    assert len(bounded.index._weights) <= 200
+    assert len(bounded.examples.weights) <= 200
 
 
-def test_near_copies_of_one_rude_text_do_not_taint_its_other_words(spark, corpus, model):
-    rng = random.Random(3)
-    copies = [f"{corpus[0]} {prose(rng, 2)}" for _ in range(200)]
+def test_exact_copies_are_one_example_and_near_copies_share_their_votes(spark, corpus):
+    copies = [f"{corpus[0]} {corpus[0]} {corpus[0]} {n % 20}" for n in range(200)]
     marks = labels(spark, [(n, int(n % 5 == 0 or n >= 400)) for n in range(600)])
     crowded = fit_toxicity_model(documents(spark, corpus[:400] + copies), marks)
-    assert crowded.vocabulary == model.vocabulary
+    assert crowded.example_ids.tolist() == list(range(420))
+    assert crowded.voters.shares.tolist() == [1 / 21] + [1] * 399 + [1 / 21] * 20
+    telling = crowded.tf_idf.vocabulary.take(crowded.voters.telling).to_pylist()
+    assert telling == sorted(word[:5] for word in RUDE_WORDS)
+
+
+def test_votes_by_distance_alone_equal_counting_the_evidence_by_hand(spark, corpus):
+    docs = documents(spark, corpus)
+    marks = labels(spark, [(n, int(n % 5 == 0)) for n in range(400)])
+    model = fit_toxicity_model(docs, marks, neighbours=5, count_telling=False)
+    vectors, (slope, unused, intercept) = plain_vectors(corpus, Stems()), model.voters.line
+    assert slope > 0 and unused == 0
+    for own, score in zip(vectors[400:], by_id(score_toxicity(docs, model), "toxicity")[400:]):
+        cosines = np.array([sum(own[t] * other.get(t, 0) for t in own) for other in vectors[:400]])
+        nearest = np.argsort(-cosines)[:6]
+        votes = np.sqrt((cosines[nearest] - cosines[nearest[-1]]) / np.ptp(cosines[nearest]))
+        share = (votes @ (nearest % 5 == 0) + 81 / 402) / (votes.sum() + 1)
+        odds = math.exp(intercept) * (share / (1 - share)) ** slope
+        assert score == pytest.approx(odds / (1 + odds), abs=1e-3)
 
 
 def test_a_cue_that_clean_texts_have_now_and_then_counts_by_its_density(spark):
