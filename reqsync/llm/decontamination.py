@@ -5,6 +5,10 @@ unchanged. One Aho-Corasick pass over a text finds the pieces of all items, and
 each hit are verified with the bit-parallel edit distance of Myers ("A Fast Bit-Vector Algorithm
 for Approximate String Matching", 1999). No occurrence within the budget is missed.
 
+Templated items share pieces, so one stock phrase can call up thousands of them. An edit spoils at
+most three trigrams, and an item is verified only if the surroundings hold all the others (Ukkonen,
+"Approximate String-Matching with q-grams and Maximal Matches", 1992), which loses nothing.
+
 Items and texts are compared in lower case, with each run of characters other than letters and
 digits read as one space.
 """
@@ -12,7 +16,8 @@ digits read as one space.
 import sys
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import groupby, pairwise
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
@@ -21,55 +26,68 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reqsync.llm.arrays import flat_code_points, offsets_of, run_sums
-from reqsync.llm.columns import spare_name, text_or_empty
+from reqsync.llm.arrays import flat_code_points, offsets_of, ranges, run_sums
+from reqsync.llm.blocks import Item, item_blocks
+from reqsync.llm.columns import spare_name, text_digest, text_or_empty
 from reqsync.llm.tasks import chunk_slices, with_results
-from reqsync.workspace import materialize
+from reqsync.operators.joins import lookup
+from reqsync.sinks.tables import append_rows, read_appended
+from reqsync.workspace import materialize, scratch_path
 
-LEAKS = "array<struct<item_id: long, distance: int>>"
+LEAKS = "array<struct<item_id: long, distance: int, length: int>>"
 SPACE = ord(" ")
 
 # The automaton of a block takes about fifty times as much memory.
 BLOCK_CHARACTERS = 4 << 20
 
+# The hits in each stretch of so many characters have their trigrams counted together.
+STRETCH = 256
+
 
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
     error_rate: float = 0.06,
-    min_item_length: int = 20,
+    whole_words_below: int = 20,
     block_characters: int = BLOCK_CHARACTERS,
     text: str = "text",
 ) -> DataFrame:
     """Add `leaks`, the items of `benchmark` (`item_id`, `text`) in each text, and `contaminated`.
 
     An item is found if some stretch of the whole text is at most `error_rate` times the item's
-    length in edits away from it. `leaks` lists `item_id` and the least `distance`, ordered by id.
-    Items that are null or under `min_item_length` characters are ignored, since clean prose holds
-    them by chance; a repeated item counts once. A null or empty text is clean, as is every text
-    if there are no items. Repeated documents get equal results, and no rows give no rows. The
-    added columns replace any of their names.
-
-    The documents are not shuffled. The items are broadcast in blocks of about `block_characters`,
-    and a benchmark of several blocks takes one pass over the documents for each.
+    length in edits away from it. One of under `whole_words_below` characters is sought together
+    with the word borders around it. `leaks` lists `item_id`, the least `distance` and the item's
+    `length`, ordered by id; clean prose may hold a very short item by chance.
+
+    An item that is null or has neither letter nor digit is nowhere, and a repeated one counts once.
+    A null or empty text is clean, as is every text if there are no items. Repeated documents get
+    equal results, and no rows give no rows. The added columns replace any of their names.
+
+    The items are broadcast in blocks of about `block_characters`, and each takes one pass over the
+    documents. With one block nothing is shuffled. Of further ones only the hits are stored, and
+    they are joined to the documents at the end.
     """
-    if not 0 <= error_rate < 1 or min_item_length < 1:
-        raise ValueError("error_rate must be from 0 to under 1, and min_item_length at least 1")
-    found, more = spare_name("found"), spare_name("more")
-    docs = docs.withColumn(found, F.array().cast(LEAKS))
-    for number, items in enumerate(_blocks(benchmark, block_characters)):
-        searched = with_results(
-            materialize(docs) if number else docs,
-            text_or_empty(text),
-            f"{more} {LEAKS}",
-            _Matcher,
-            items,
-            error_rate,
-            min_item_length,
-        )
-        docs = searched.withColumn(found, F.array_union(found, more)).drop(more)
-    verdict = {"leaks": F.sort_array(found), "contaminated": F.size(found) > 0}
-    return docs.withColumns(verdict).drop(found)
+    if not 0 <= error_rate < 1:
+        raise ValueError("error_rate must be from 0 to under 1")
+    spark, digest, earlier = docs.sparkSession, spare_name("digest"), spare_name("earlier")
+
+    def search(rows: DataFrame, items: Sequence[Item]) -> DataFrame:
+        matcher = (_Matcher, items, error_rate, whole_words_below)
+        return with_results(rows, text_or_empty(text), f"leaks {LEAKS}", *matcher)
+
+    blocks, path, hits = item_blocks(benchmark, block_characters), scratch_path(spark, "hits"), None
+    found = search(docs, next(blocks, []))
+    for items in blocks:
+        leak = F.explode("leaks").alias("leak")
+        hits = search(docs.select(text), items).select(text_digest(text).alias(digest), leak)
+        append_rows(hits.distinct(), path)
+    if hits is not None:
+        stored = read_appended(spark, path, hits.schema).groupBy(digest)
+        per_text = materialize(stored.agg(F.collect_set("leak").alias(earlier)))
+        merged = F.coalesce(F.array_union("leaks", earlier), "leaks")
+        joined = lookup(found.withColumn(digest, text_digest(text)), per_text, digest)
+        found = joined.withColumn("leaks", merged).drop(digest, earlier)
+    return found.withColumns({"leaks": F.sort_array("leaks"), "contaminated": F.size("leaks") > 0})
 
 
 def least_distance(pattern: str, texts: Iterable[str]) -> int:
@@ -99,17 +117,11 @@ def least_distance(pattern: str, texts: Iterable[str]) -> int:
     return least
 
 
-def _blocks(benchmark: DataFrame, block_characters: int) -> Iterator[list[tuple[int, str]]]:
-    items = benchmark.select(F.col("item_id").cast("long"), text_or_empty("text"))
-    block, size = [], 0
-    for item_id, text in items.toLocalIterator():
-        if block and size + len(text) > block_characters:
-            yield block
-            block, size = [], 0
-        block.append((item_id, text))
-        size += len(text) + 1
-    if block:
-        yield block
+def _trigrams(text: str) -> np.ndarray:
+    """A 16-bit hash of every three adjacent characters. Collisions only let more be verified."""
+    codes, factor = np.frombuffer(text.encode("utf-32-le"), "<u4"), np.uint32(0x9E3779B1)
+    hashes = ((codes[:-2] * factor + codes[1:-1]) * factor + codes[2:]) * factor
+    return (hashes >> 16).astype(np.uint16)
 
 
 def _merged(windows: Iterable[tuple[int, int]]) -> list[list[int]]:
@@ -122,41 +134,74 @@ def _merged(windows: Iterable[tuple[int, int]]) -> list[list[int]]:
     return merged
 
 
+class _Sought(NamedTuple):
+    item_id: int | None
+    pattern: str
+    budget: int
+    length: int
+
+
 class _Matcher:
-    def __init__(self, items: Sequence[tuple[int, str]], error_rate: float, min_length: int):
+    def __init__(self, items: Sequence[Item], error_rate: float, whole_words_below: int):
         codes = np.arange(sys.maxunicode + 1, dtype="<u4")
         self._folded = np.where(np.strings.isalnum(codes.view("<U1")), codes, SPACE)
-        item_ids, texts = zip(*items)
-        self._items = [
-            (item_id, item, int(error_rate * len(item)))
-            for item_id, item in zip(item_ids, self._normalize(pa.array(texts, pa.string())))
-            if len(item) >= min_length
-        ]
-        holders = defaultdict(list)
-        for number, (_, item, budget) in enumerate(self._items):
-            cuts = (len(item) * piece // (budget + 1) for piece in range(budget + 2))
+        texts = self._normalize(pa.array([text for _, text in items], pa.string()))
+        self._items, holders = [], defaultdict(list)
+        for (item_id, _), text in zip(items, texts):
+            if not text:
+                continue
+            pattern = f" {text} " if len(text) < whole_words_below else text
+            budget = int(error_rate * len(text))
+            cuts = (len(pattern) * piece // (budget + 1) for piece in range(budget + 2))
             for start, stop in pairwise(cuts):
-                holders[item[start:stop]].append((number, stop + budget, len(item) - stop + budget))
+                reach = (len(self._items), stop + budget, len(pattern) - stop + budget)
+                holders[pattern[start:stop]].append(reach)
+            self._items.append(_Sought(item_id, pattern, budget, len(text)))
+        # A piece gives the items that it is the whole of, and how far each other reaches around it.
         self._pieces = ahocorasick.Automaton()
         for piece, reaches in holders.items():
-            self._pieces.add_word(piece, reaches)
+            whole = tuple(number for number, *_ in reaches if not self._items[number].budget)
+            parts = np.array([r for r in reaches if self._items[r[0]].budget], np.int32)
+            self._pieces.add_word(piece, (whole, parts))
         self._pieces.make_automaton()
+        trigrams = [_trigrams(item.pattern) for item in self._items]
+        self._trigrams = np.concatenate([_trigrams(""), *trigrams])
+        self._offsets = offsets_of(np.array(list(map(len, trigrams)), np.int64))
+        self._spoilable = 3 * np.array([item.budget for item in self._items])
 
     def __call__(self, texts: pa.Array) -> list[list]:
-        return [[self._leaks(text) if self._items else [] for text in self._normalize(texts)]]
-
-    def _leaks(self, text: str) -> list[tuple[int, int]]:
-        windows = defaultdict(set)
-        for last, reaches in self._pieces.iter(text):
-            for number, back, ahead in reaches:
-                windows[number].add((max(last + 1 - back, 0), last + 1 + ahead))
-        leaks = []
-        for number, around in windows.items():
-            item_id, item, budget = self._items[number]
-            distance = least_distance(item, (text[start:stop] for start, stop in _merged(around)))
-            if distance <= budget:
-                leaks.append((item_id, distance))
-        return leaks
+        padded = (f" {text} " for text in self._normalize(texts))
+        return [[self._leaks(text) if self._items else [] for text in padded]]
+
+    def _leaks(self, text: str) -> list[tuple[int, int, int]]:
+        distances, windows = {}, defaultdict(list)
+        for _, hits in groupby(self._pieces.iter(text), lambda hit: hit[0] // STRETCH):
+            around = []
+            for last, (whole, parts) in hits:
+                distances.update(dict.fromkeys(whole, 0))
+                if len(parts):
+                    around.append(parts * (1, -1, 1) + (0, last + 1, last + 1))
+            for number, *window in self._worth_verifying(text, around) if around else ():
+                windows[number].append(window)
+        for number, places in windows.items():
+            stretches = (text[start:stop] for start, stop in _merged(places))
+            distances[number] = least_distance(self._items[number].pattern, stretches)
+        found = ((self._items[number], distance) for number, distance in distances.items())
+        return list({(item.item_id, d, item.length) for item, d in found if d <= item.budget})
+
+    def _worth_verifying(self, text: str, around: list[np.ndarray]) -> list[list[int]]:
+        """Of rows of item, start and stop, one for each item that lacks few enough trigrams."""
+        numbers, starts, stops = np.maximum(np.concatenate(around), 0).T
+        is_absent = np.ones(1 << 16, bool)
+        is_absent[_trigrams(text[starts.min() : stops.max()])] = False
+        numbers, rows = np.unique(numbers, return_inverse=True)
+        lengths = self._offsets[numbers + 1] - self._offsets[numbers]
+        trigrams = self._trigrams[ranges(self._offsets[numbers], lengths)]
+        passes = run_sums(is_absent[trigrams], offsets_of(lengths)) <= self._spoilable[numbers]
+        first, last = np.full(len(numbers), len(text)), np.zeros(len(numbers), int)
+        np.minimum.at(first, rows, starts)
+        np.maximum.at(last, rows, stops)
+        return np.column_stack([numbers, first, last])[passes].tolist()
 
     def _normalize(self, texts: pa.Array) -> Iterator[str]:
         for chunk in chunk_slices(texts):

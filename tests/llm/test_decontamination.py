@@ -2,13 +2,16 @@
 
 import random
 import re
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from reqsync.llm import queries
+from reqsync.llm import decontamination, queries
 from reqsync.llm.decontamination import find_leaks, least_distance
+from reqsync.workspace import shared_folder
 from tests.llm.texts import by_id, documents, prose
 from tests.tables import table
 
@@ -57,7 +60,10 @@ def test_exactly_the_items_within_the_budget_are_found(spark, block_characters):
         for _ in range(150)
     ]
     distances = [[plain_distance(item, normal(text)) for item in items] for text in texts]
-    expected = [[(n, d) for n, d in enumerate(row) if d <= len(items[n]) / 10] for row in distances]
+    expected = [
+        [(n, d, len(items[n])) for n, d in enumerate(row) if d <= len(items[n]) / 10]
+        for row in distances
+    ]
     found = find_leaks(
         documents(spark, texts), benchmark(spark, enumerate(items)), 0.1, 20, block_characters
     )
@@ -68,9 +74,43 @@ def test_exactly_the_items_within_the_budget_are_found(spark, block_characters):
 def test_case_and_punctuation_hide_nothing_and_odd_items_flag_nothing(spark):
     shouted = "1. WHICH river --\nruns through the town of «Varwick»"
     texts = [shouted, prose(random.Random(1), 200_000) + ITEM, "Which river?", "", None]
-    items = benchmark(spark, [(1, ITEM), (1, ITEM), (None, ITEM), (2, None), (3, ""), (4, "river")])
+    items = benchmark(spark, [(1, ITEM), (1, ITEM), (None, ITEM), (2, None), (3, ""), (4, "?")])
     found = find_leaks(documents(spark, texts), items)
-    assert by_id(found, "leaks") == [[(None, 0), (1, 0)]] * 2 + [[]] * 3
+    assert by_id(found, "leaks") == [[(None, 0, 44), (1, 0, 44)]] * 2 + [[]] * 3
+
+
+def test_short_items_are_found_between_word_borders(spark):
+    items = benchmark(spark, [(1, "Varwick Weir"), (2, "42"), (3, "the Old Salt Road")])
+    texts = ["varwick weir", "At Varwick weirs, 420.", "42: Varwick-Weir!", "On the Olde Salt Road"]
+    found = find_leaks(documents(spark, texts), items)
+    assert by_id(found, "leaks") == [[(1, 0, 12)], [], [(1, 0, 12), (2, 0, 2)], [(3, 1, 17)]]
+
+
+def test_a_stock_phrase_of_many_items_makes_none_of_them_worth_verifying(monkeypatch):
+    rng, verified = random.Random(1), []
+    phrase = "read the following question with care and choose the one best answer"
+    items = [f"{phrase} {prose(rng, rng.randint(15, 40))}" for _ in range(5000)]
+
+    def verify(pattern: str, stretches) -> int:
+        verified.append(pattern)
+        return least_distance(pattern, stretches)
+
+    monkeypatch.setattr(decontamination, "least_distance", verify)
+    matcher = decontamination._Matcher(list(enumerate(items)), 0.06, 20)
+    texts = [f"{prose(rng, 150)} {t} {prose(rng, 150)}" for t in (phrase, edited(rng, items[7], 6))]
+    leak = (7, plain_distance(items[7], normal(texts[1])), len(items[7]))
+    assert matcher(pa.array(texts)) == [[[], [leak]]]
+    assert len(verified) < 5
+
+
+def test_further_blocks_store_their_hits_and_no_text(spark):
+    items, shared = [prose(random.Random(n), 20) for n in range(3)], Path(shared_folder(spark))
+    docs, earlier = documents(spark, [*items, "clean"] * 5), set(shared.rglob("part-*"))
+    found = find_leaks(docs, benchmark(spark, enumerate(items)), block_characters=1)
+    assert by_id(found, "contaminated") == [True, True, True, False] * 5
+    stored = [pq.read_metadata(path) for path in set(shared.rglob("part-*")) - earlier]
+    assert sum(file.num_rows for file in stored) == 4
+    assert not any("text" in file.schema.names for file in stored)
 
 
 @pytest.mark.parametrize("items", [[], [(1, None)]])
@@ -86,6 +126,6 @@ def test_leaks_in_the_sample_documents(spark, data_dir, sample_documents):
     assert 0 < sum(map(bool, found)) < len(found) / 10
     for doc, leaks in zip(sample_documents, found, strict=True):
         text = normal(doc["text"])
-        assert {(item_id, 0) for item_id, item in items.items() if item in text} <= set(leaks)
-        for item_id, distance in leaks:
-            assert plain_distance(items[item_id], text) == distance <= 0.06 * len(items[item_id])
+        assert {(name, 0, len(item)) for name, item in items.items() if item in text} <= set(leaks)
+        for item_id, distance, length in leaks:
+            assert plain_distance(items[item_id], text) == distance <= 0.06 * length
