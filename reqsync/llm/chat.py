@@ -1,11 +1,12 @@
 """Render a dialogue once for every participant, with that participant as the assistant."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reqsync.llm.columns import text_or_empty
 from reqsync.operators.joins import lookup
 from reqsync.operators.ranking import number_rows
+from reqsync.operators.shape import map_columns
 from reqsync.workspace import materialize
 
 # The markers around a message in the ChatML format.
@@ -14,25 +15,27 @@ MESSAGE_START, MESSAGE_END = "<|im_start|>", "<|im_end|>"
 SYSTEM = "system"
 UNKNOWN_SPEAKER = "unknown"
 
+_STRETCH = ["conversation", "stretch"]
+
 
 def rotate_perspectives(
     turns: DataFrame,
-    max_turns: int = 1000,
+    stretch_turns: int = 1000,
     conv_id: str = "conv_id",
     turn: str = "turn",
     speaker: str = "role",
     text: str = "text",
 ) -> DataFrame:
-    """One ChatML example per conversation and participant.
+    """Every turn of every conversation in ChatML, once for each participant of the conversation.
 
     The participant's turns are the assistant's and everyone else is `user name=<speaker>`. The
-    speaker `system` keeps that role and is no participant. Returns `conv_id`, `part`, `speaker`,
-    `n_turns`, the rendered `text`, `turn_mask` (per turn, whether it is trained on) and
-    `loss_spans`: the code points from `start` to before `end` that the participant said, each with
-    its end marker.
+    speaker `system` keeps that role and is no participant. Returns `conv_id`, the participant as
+    `speaker`, the turn's `position` from 0, its `role`, its rendered `text` and its mask `trained`.
 
-    No turn is dropped or cut. A conversation of over `max_turns` turns goes on in further parts,
-    numbered from 0, each rendered for those who speak in it; so no task holds more than a part.
+    In order of position, a participant's texts make up the whole dialogue, however long it is.
+    `start` counts the code points before a turn in it, and those from `loss_start` to before
+    `loss_end` are what the participant said, with the end marker. The work is cut into stretches
+    of `stretch_turns`, which changes no result, so no task holds a long conversation.
 
     Turns are ordered by number, missing numbers last, and ties by speaker and text. Repeated rows
     count once. A null text is empty, a null or blank speaker is `unknown`, and rows without a
@@ -40,8 +43,8 @@ def rotate_perspectives(
     in a name becomes `_`, so neither can forge a message. Other columns are ignored. An empty
     table gives no rows, nor does a conversation in which only the system speaks.
     """
-    if max_turns < 1:
-        raise ValueError("max_turns must be at least 1")
+    if stretch_turns < 1:
+        raise ValueError("stretch_turns must be at least 1")
     name = F.col(speaker).cast("string")
     messages = turns.select(
         F.struct(F.col(conv_id).alias("id")).alias("conversation"),
@@ -52,71 +55,78 @@ def rotate_perspectives(
             text_or_empty(text).alias("text"),
         ).alias("message"),
     )
+    short, long = _in_stretches(messages, stretch_turns)
     participants = F.array_remove(F.array_distinct("messages.speaker"), SYSTEM)
-    views = (
-        _with_parts(messages, max_turns)
-        .groupBy("conversation", "part")
+    viewers = F.when(F.isnull("viewer"), participants).otherwise(F.array("viewer"))
+    shown = (
+        short.unionByName(long)
+        .groupBy(*_STRETCH)
         .agg(F.sort_array(F.collect_set("message")).alias("messages"))
-        .withColumn("speaker", F.explode(participants))
-        .withColumn("shown", F.transform("messages", lambda m: _render(m, F.col("speaker"))))
+        .join(_views_of_stretches(long), _STRETCH, "left")
+        .withColumn("viewer", F.explode(viewers))
+        .select(*_STRETCH, "viewer", "before", F.posexplode("messages").alias("at", "message"))
+        .withColumn("shown", _render(F.col("message"), F.col("message.speaker") == F.col("viewer")))
+        .select(*_STRETCH, "viewer", "before", "at", "shown.*")
     )
-    return views.select(
-        F.col("conversation.id").alias("conv_id"),
-        "part",
-        "speaker",
-        F.size("shown").alias("n_turns"),
-        F.array_join(F.transform("shown", _whole), "").alias("text"),
-        F.col("shown.trained").alias("turn_mask"),
-        _loss_spans(F.col("shown")).alias("loss_spans"),
+    length, start = F.length("text"), F.col("start")
+    so_far = F.sum(length).over(Window.partitionBy(*_STRETCH, "viewer").orderBy("at"))
+    header = len(MESSAGE_START) + F.length("role") + 1
+    return map_columns(
+        shown.withColumn("start", F.zeroifnull("before") + so_far - length),
+        conv_id="conversation.id",
+        speaker="viewer",
+        position=F.col("stretch") * stretch_turns + F.col("at"),
+        **{name: name for name in ("role", "text", "trained", "start")},
+        loss_start=F.when(F.col("trained"), start + header),
+        loss_end=F.when(F.col("trained"), start + length - 1),
     )
 
 
-def _with_parts(messages: DataFrame, max_turns: int) -> DataFrame:
-    """Add `part`. Only the conversations that need several are numbered, across many tasks."""
+def _in_stretches(messages: DataFrame, stretch_turns: int) -> tuple[DataFrame, DataFrame]:
+    """The turns of short conversations and of long ones, each with the number of its `stretch`."""
     sizes = messages.groupBy("conversation").count()
-    long = materialize(sizes.where(F.col("count") > max_turns).select("conversation"))
+    long = materialize(sizes.where(F.col("count") > stretch_turns).select("conversation"))
     whole = lookup(messages, long, "conversation", "left_anti")
     to_cut = lookup(messages, long, "conversation", "left_semi").distinct()
     numbered = number_rows(to_cut, "conversation", "position", ["message"])
-    cut = numbered.withColumn("part", F.floor((F.col("position") - 1) / max_turns))
-    return whole.withColumn("part", F.lit(0).cast("long")).unionByName(cut.drop("position"))
+    cut = numbered.withColumn("stretch", F.floor((F.col("position") - 1) / stretch_turns))
+    return whole.withColumn("stretch", F.lit(0).cast("long")), cut.drop("position")
+
+
+def _views_of_stretches(messages: DataFrame) -> DataFrame:
+    """Per stretch and `viewer`, who may be silent in it, the code points `before` it in that view.
+
+    This prefix sum sees one row for each stretch, and no text.
+    """
+    heard, said = (F.length(_render(F.col("message"), F.lit(own)).text) for own in (False, True))
+    spoken = materialize(
+        messages.groupBy(*_STRETCH, F.col("message.speaker").alias("viewer")).agg(
+            F.sum(heard).alias("heard"), F.sum(said - heard).alias("change")
+        )
+    )
+    viewers = spoken.where(F.col("viewer") != SYSTEM).select("conversation", "viewer").distinct()
+    sizes = spoken.groupBy(*_STRETCH).agg(F.sum("heard").alias("size"))
+    views = lookup(sizes, viewers, "conversation", "inner")
+    size = F.col("size") + F.zeroifnull("change")
+    so_far = F.sum(size).over(Window.partitionBy("conversation", "viewer").orderBy("stretch"))
+    return views.join(spoken, [*_STRETCH, "viewer"], "left").select(
+        *_STRETCH, "viewer", (so_far - size).alias("before")
+    )
 
 
-def _render(message: Column, assistant: Column) -> Column:
-    trained = message.speaker == assistant
+def _render(message: Column, trained: Column) -> Column:
     name = F.regexp_replace(_defused(message.speaker), r"\s+", "_")
     role = (
         F.when(trained, "assistant")
         .when(message.speaker == SYSTEM, SYSTEM)
         .otherwise(F.concat(F.lit("user name="), name))
     )
-    return F.struct(
-        F.concat(F.lit(MESSAGE_START), role, F.lit("\n")).alias("header"),
-        F.concat(_defused(message.text), F.lit(MESSAGE_END)).alias("body"),
-        trained.alias("trained"),
-    )
+    body = F.concat(_defused(message.text), F.lit(f"{MESSAGE_END}\n"))
+    text = F.concat(F.lit(MESSAGE_START), role, F.lit("\n"), body)
+    return F.struct(role.alias("role"), text.alias("text"), trained.alias("trained"))
 
 
 def _defused(text: Column) -> Column:
     for marker in (MESSAGE_START, MESSAGE_END):
         text = F.replace(text, F.lit(marker), F.lit(marker.replace("<", "< ")))
     return text
-
-
-def _whole(shown: Column) -> Column:
-    return F.concat(shown.header, shown.body, F.lit("\n"))
-
-
-def _loss_spans(shown: Column) -> Column:
-    def advance(state: Column, message: Column) -> Column:
-        start = state.position + F.length(message.header)
-        span = F.struct(start.alias("start"), (start + F.length(message.body)).alias("end"))
-        spans = F.when(message.trained, F.array_append(state.spans, span)).otherwise(state.spans)
-        position = state.position + F.length(_whole(message))
-        return F.struct(position.alias("position"), spans.alias("spans"))
-
-    nothing = F.struct(
-        F.lit(0).alias("position"),
-        F.array().cast("array<struct<start: int, end: int>>").alias("spans"),
-    )
-    return F.aggregate(shown, nothing, advance).spans
