@@ -42,7 +42,9 @@ def decode_pieces(rows: DataFrame, model_path: str, ids: str = "piece_ids") -> D
     """Add `decoded`, the text that the array `ids` spells, or null for a null array.
 
     Control ids give nothing, ids that are null or not in the model give the unknown piece, and
-    bytes that are not UTF-8 give U+FFFD.
+    bytes that are not UTF-8 give U+FFFD. An array of any length is decoded whole, and an empty one
+    gives an empty text. Repeated rows get equal results, an empty table stays empty, and an
+    earlier `decoded` column is replaced.
     """
     model = parse_piece_model(read_vocabulary(rows.sparkSession, model_path))
     return with_results(rows, F.col(ids).cast("array<long>"), "decoded string", PieceDecoder, model)

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from reqsync.llm.boilerplate import drop_boilerplate
 from reqsync.llm.chat import rotate_perspectives
 from reqsync.llm.columns import text_or_empty
+from reqsync.llm.comparisons import compare_with_edit
 from reqsync.llm.decontamination import find_leaks
+from reqsync.llm.fingerprints import to_hex
 from reqsync.llm.language import fit_language_model, identify_language
 from reqsync.llm.mixing import plan_mix, weights_in_turn, word_count
 from reqsync.llm.pieces import encode_pieces
@@ -63,6 +65,18 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def edit_report(paired: DataFrame) -> DataFrame:
+    """For rows of `compare_with_next` with an `edited` text: the digests, and how alike they are."""
+    return compare_with_edit(paired).select(
+        "doc_id",
+        F.length(text_or_empty("text")).cast("long").alias("n_chars"),
+        F.sha2(text_or_empty("edited"), 256).alias("edited_sha256"),
+        *(to_hex(F.col(name)).alias(name) for name in ("fingerprint", "edited_fingerprint")),
+        "near_edited",
+        "near_next",
+    )
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it is too long for one context."""
     docs = spread_documents(spark, data_dir)
@@ -108,7 +122,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every conversation rendered once per participant, with the spans to train on."""
+    """Every turn rendered once per participant, with its place and the span to train on."""
     return rotate_perspectives(read_table(spark, data_dir, "conversations"))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from corpus_pipeline import STAGES
 from reqsync.llm.boilerplate import drop_boilerplate
 from reqsync.llm.chat import rotate_perspectives
+from reqsync.llm.comparisons import compare_with_next
 from reqsync.llm.decontamination import find_leaks
 from reqsync.llm.fingerprints import fingerprint_documents
 from reqsync.llm.language import fit_language_model, identify_language
@@ -80,6 +81,7 @@ def mixed(docs: DataFrame) -> DataFrame:
 NATIVE = {
     "mix": mixed,
     "fingerprints": fingerprint_documents,
+    "next documents": compare_with_next,
     "boilerplate": drop_boilerplate,
     "chat": partial(rotate_perspectives, conv_id="source", turn="doc_id", speaker="lang"),
 }
