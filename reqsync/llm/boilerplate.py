@@ -18,6 +18,7 @@ def drop_boilerplate(
     max_share: float = 0.02,
     min_pages: int = 3,
     copies_count_once: bool = False,
+    min_own_share: float = 0.0,
     site: str = "source",
     doc_id: str = "doc_id",
     text: str = "text",
@@ -36,6 +37,9 @@ def drop_boilerplate(
 
     A page that is copied often enough thus loses all its lines. With `copies_count_once`, a host's
     pages with the same lines are one page in both counts, which leaves copies to deduplication.
+    `min_own_share` does so for near copies: a page that would keep less than that share of its
+    characters counts against none of its lines. The article that near copies share then stays,
+    while a footer that other pages have too goes from all. That takes a second count.
 
     Only hashes are shuffled for counting. The pages themselves stay where they are as long as the
     hosts' lists are small enough for Spark to broadcast.
@@ -44,12 +48,17 @@ def drop_boilerplate(
         raise ValueError("max_share must be above 0 and at most 1")
     host, size, banned = spare_name("host"), spare_name("pages"), spare_name("banned")
     keyed = pages.withColumn(host, F.xxhash64(host_of(F.col(site).cast("string"))))
-    hashed = keyed.select(F.col(host).alias("host"), _page_keys(text_or_empty(text)).alias("lines"))
-    if copies_count_once:
-        counted = hashed.groupBy("host", "lines").agg(F.count("*").alias("rows"))
-    else:
-        counted = hashed.withColumn("rows", F.lit(1))
-    hosts = _boilerplate_by_host(counted, max_share, min_pages).toDF(host, size, banned)
+    keys = _page_keys(text_or_empty(text))
+
+    def with_banned(rows: DataFrame, lines: Column, *identity: Column) -> DataFrame:
+        """The pages with their host's boilerplate, counted over these `lines` of `rows`."""
+        hashed = rows.select(F.col(host).alias("host"), lines.alias("lines"), *identity)
+        if copies_count_once:
+            counted = hashed.groupBy(*hashed.columns).agg(F.count("*").alias("rows"))
+        else:
+            counted = hashed.withColumn("rows", F.lit(1))
+        hosts = _boilerplate_by_host(counted, max_share, min_pages).toDF(host, size, banned)
+        return salted_lookup(keyed, hosts, host, size, F.struct(doc_id, F.octet_length(text)))
 
     def is_banned(key: Column) -> Column:
         return F.get(banned, count_below(F.col(banned), key)).eqNullSafe(key)
@@ -64,8 +73,13 @@ def drop_boilerplate(
             ),
         )
 
-    joined = salted_lookup(keyed, hosts, host, size, F.struct(doc_id, F.octet_length(text)))
-    return with_fields(joined, using(F.split(text, "\n"), outcome)).drop(host, banned)
+    joined, cleaned = with_banned(keyed, keys), using(F.split(text, "\n"), outcome)
+    if min_own_share:
+        has_own_text = F.length(cleaned[text]) >= min_own_share * F.length(text)
+        suspects = F.filter(keys, lambda key, at: (at == 0) | is_banned(key))
+        lines = F.when(has_own_text, suspects).otherwise(_page_keys(F.lit("")))
+        joined = with_banned(joined, lines, F.xxhash64(keys).alias("page"))
+    return with_fields(joined, cleaned).drop(host, banned)
 
 
 def host_of(site: Column) -> Column:

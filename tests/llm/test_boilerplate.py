@@ -61,6 +61,17 @@ def test_copies_can_count_as_one_page_in_both_counts(spark):
     assert by_id(cleaned, "text") == [*["Story"] * 20, "\nStory\r", "One", "Two", None, None]
 
 
+@pytest.mark.parametrize("others", [0, 10])
+def test_only_pages_with_text_of_their_own_count_against_a_line(spark, others):
+    copies = [f"A story in\ntwo lines\n{n}" for n in range(30)]
+    own = [f"Another story, number {n}" for n in range(others)]
+    texts = [f"Menu\n{text}" for text in [*copies, *own, "Hi"]]
+    rows = pages(spark, *(("a", text) for text in [*texts, None, ""]))
+    with configured(spark, AS_IF_LARGE):
+        cleaned = by_id(drop_boilerplate(rows, min_own_share=0.5), "text")
+    assert cleaned == [*([*copies, *own, "Hi"] if others else texts), None, ""]
+
+
 @pytest.mark.parametrize("copies_count_once", [False, True])
 def test_a_host_of_nothing_but_copies_is_dealt_out_among_tasks(spark, copies_count_once):
     rows = pages(spark, *[("mirror", "Same")] * 800)
