@@ -16,12 +16,15 @@ from reqsync.llm.pieces import encode_pieces
 from reqsync.llm.queries import PIECE_MODEL, spread_documents
 from reqsync.llm.simhash import drop_near_copies
 from reqsync.llm.vocabularies import vocabulary_path
+from reqsync.operators.shape import append_by_name
 from reqsync.sinks.tables import is_complete
 from reqsync.sources.tables import read_table
-from reqsync.workspace import list_names, scratch_path
+from reqsync.workspace import exists, list_names, scratch_path, touch
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+INPUT_TABLES = ("documents", "benchmark")
 MIN_LANGUAGE_SCORE = 0.5
+MIN_OWN_SHARE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,11 +42,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out the lines that a source repeats and count `n_chars` again.
 
-    Every row stays, repeats included. Copies of a text count as one page, so that they reach the
-    next stage whole and one of them survives it. A null text stays null, and one of boilerplate
-    alone is left empty.
+    Every row stays, repeats included. Copies of a text count as one page, and a page that would
+    lose most of its text counts against none of its lines. Exact and near copies thus reach the
+    next stage with their article, and one of them survives it. A null text stays null, and one of
+    boilerplate alone is left empty.
     """
-    cleaned = drop_boilerplate(docs, copies_count_once=True)
+    cleaned = drop_boilerplate(docs, copies_count_once=True, min_own_share=MIN_OWN_SHARE)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*DOCUMENT_COLUMNS)
 
 
@@ -79,10 +83,14 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to `documents`, storing each result as Parquet in `<output>/<stage>`.
 
-    A stage that is stored there already is not repeated, so a stopped run can be resumed. Without
-    `output`, the results lie in the shared scratch folder until the application ends.
+    A stage that is stored there already is not repeated, so a stopped run can be resumed, but only
+    on the same input files. Without `output`, the results lie in the shared scratch folder until
+    the application ends.
     """
-    output = output or scratch_path(spark, "corpus")
+    if output is None:
+        output = scratch_path(spark, "corpus")
+    else:
+        _tie_to_input(spark, sf_dir, output)
     docs = spread_documents(spark, sf_dir)
     for name, stage in STAGES:
         # Every attempt has its own folder, so what a killed one left is neither used nor removed.
@@ -93,3 +101,15 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
             stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
+
+
+def _tie_to_input(spark: SparkSession, sf_dir: str, output: str) -> None:
+    """Note the paths, sizes and times of the input files, and refuse stages made from others."""
+    facts = [f"_metadata.file_{fact}" for fact in ("path", "size", "modification_time")]
+    files = [read_table(spark, sf_dir, name).select(F.xxhash64(*facts)) for name in INPUT_TABLES]
+    (digest,) = append_by_name(files).toDF("file").distinct().agg(F.bit_xor("file")).first()
+    mark = f"_input-{(digest or 0) % 2**64:016x}"
+    marks = list_names(spark, output, "_input-*")
+    if marks != [mark] and (marks or any(exists(spark, f"{output}/{name}") for name, _ in STAGES)):
+        raise ValueError(f"the stages in {output} were not made from the files now in {sf_dir}")
+    touch(spark, f"{output}/{mark}")
