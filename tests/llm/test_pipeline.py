@@ -51,6 +51,18 @@ def test_one_copy_survives_of_a_text_that_fills_a_third_of_its_source(spark, tmp
     assert values(docs, "text") == sorted(originals)
 
 
+def test_one_whole_article_survives_of_three_near_copies(spark, tmp_path):
+    rng = random.Random(1)
+    originals = ["\n".join(prose(rng, 150) for _ in range(10)) for _ in range(100)]
+    copies = [f"{originals[0]}\n{line}" for line in ("Reposted.", "Mirrored.")]
+    texts = [f"{text}\nAll rights reserved." for text in originals + copies]
+    docs = table(spark, SCHEMA, [(n, t, "xx", "site", len(t)) for n, t in enumerate(texts)])
+    docs = materialize(corpus_pipeline.remove_boilerplate(spark, docs, str(tmp_path)))
+    assert values(docs, "text") == sorted(originals + copies)
+    docs = corpus_pipeline.remove_near_copies(spark, docs, str(tmp_path))
+    assert values(docs, "text") == sorted(originals)
+
+
 def test_a_stopped_run_resumes_after_its_last_stored_stage(spark, data_root, output, monkeypatch):
     def stop(*_):
         raise InterruptedError
@@ -62,6 +74,8 @@ def test_a_stopped_run_resumes_after_its_last_stored_stage(spark, data_root, out
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(first, stop), (last, encode)])
     encoded = corpus_pipeline.run(spark, f"{data_root}/sf0.001", output)
     assert encoded.count() == spark.read.parquet(f"{output}/{first}").count() > 0
+    with pytest.raises(ValueError, match="not made from the files"):
+        corpus_pipeline.run(spark, f"{data_root}/sf0.01", output)
 
 
 def test_the_sample_corpus_comes_out_without_copies(spark, data_dir, sample_documents, piece_model):
