@@ -10,6 +10,7 @@ predicted, but takes the probability of texts that no language explains better t
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from reqsync.llm.arrays import run_sums
 from reqsync.llm.columns import text_or_empty
-from reqsync.llm.tasks import chunk_slices, with_results
+from reqsync.llm.tasks import chunk_slices, map_batches, with_results
 from reqsync.llm.words import Characters, WordMemo, spaced_letters, split_words
 
 UNDETERMINED = "und"
@@ -97,8 +98,8 @@ def fit_language_model(
                 {"lang": pa.repeat(language, len(cells)), "cell": cells, "n": counts[cells]}
             )
 
-    partial = labelled.mapInArrow(count, "lang string, cell long, n double")
-    cells = partial.groupBy("lang", "cell").agg(F.sum("n").alias("n")).toArrow()
+    per_task = map_batches(labelled, count, "lang string, cell long, n double")
+    cells = per_task.groupBy("lang", "cell").agg(F.sum("n").alias("n")).toArrow()
     languages = cells["lang"].unique().sort()
     counts = np.zeros((len(languages), ngrams.buckets + 1))
     counts[pc.index_in(cells["lang"], languages).to_numpy(), cells["cell"].to_numpy()] = cells["n"]
@@ -142,11 +143,11 @@ class _Classifier:
     """Multiplies two sparse matrices, texts by words and words by buckets, with the model's."""
 
     def __init__(self, model: LanguageModel):
-        self._languages, self._ngrams = np.array(model.languages, object), model.ngrams
+        self._languages = np.array(model.languages, object)
         by_chance = np.full(model.ngrams.buckets, -np.log(model.ngrams.buckets), np.float32)
         self._classes = [*model.log_probabilities, by_chance]
         self._log_priors = np.append(model.log_priors, np.log(OTHER_ODDS))
-        self._memo = WordMemo(self._score_words)
+        self._memo = WordMemo(partial(_score_words, model.ngrams, self._classes))
 
     def __call__(self, texts: pa.Array) -> list[np.ndarray]:
         words, offsets = split_words(texts)
@@ -159,9 +160,10 @@ class _Classifier:
         best = np.where(readable, self._languages[scores[:-1].argmax(axis=0)], UNDETERMINED)
         return [best, np.where(readable, posteriors.max(axis=0), 0.0)]
 
-    def _score_words(self, words: pa.Array) -> pa.Array:
-        scores = np.zeros((len(words), len(self._classes)), np.float32)
-        for word, bucket in self._ngrams.of(words):
-            for column, log_probabilities in enumerate(self._classes):
-                scores[:, column] += np.bincount(word, log_probabilities[bucket], len(words))
-        return pa.FixedSizeListArray.from_arrays(pa.array(scores.ravel()), scores.shape[1])
+
+def _score_words(ngrams: Ngrams, classes: list[np.ndarray], words: pa.Array) -> pa.Array:
+    scores = np.zeros((len(words), len(classes)), np.float32)
+    for word, bucket in ngrams.of(words):
+        for column, log_probabilities in enumerate(classes):
+            scores[:, column] += np.bincount(word, log_probabilities[bucket], len(words))
+    return pa.FixedSizeListArray.from_arrays(pa.array(scores.ravel()), scores.shape[1])

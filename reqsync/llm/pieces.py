@@ -1,5 +1,7 @@
 """SentencePiece encoding and decoding of whole tables, without a shuffle."""
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -55,14 +57,13 @@ class PieceEncoder:
 
     def __init__(self, model: PieceModel):
         self._prefix = " " if model.adds_leading_space else ""
-        self._segmenter, self._decoder = Segmenter(model), PieceDecoder(model)
-        byte_ids = model.ids_of(BYTE)
-        self._byte_ids = np.array([byte_ids[f"<0x{byte:02X}>"] for byte in range(256)], np.int32)
+        self._decoder, spellings = PieceDecoder(model), model.ids_of(BYTE)
+        byte_ids = np.array([spellings[f"<0x{byte:02X}>"] for byte in range(256)], np.int32)
         # Two bytes stay together within a character, and if some piece has them side by side.
         self._parted = np.tile(_starts_character(np.arange(256)), (256, 1))
         for piece in map(str.encode, model.ids_of(NORMAL)):
             self._parted[list(piece[:-1]), list(piece[1:])] = False
-        self._memo = WordMemo(self._encode_words)
+        self._memo = WordMemo(partial(_encode_words, Segmenter(model), byte_ids))
 
     def __call__(self, texts: pa.Array) -> list[pa.Array]:
         texts = texts.cast(pa.string())
@@ -79,16 +80,6 @@ class PieceEncoder:
         cuts = np.flatnonzero(borders)
         return as_binary(data, cuts), np.searchsorted(cuts, offsets)
 
-    def _encode_words(self, words: pa.Array) -> pa.Array:
-        table = self._segmenter.table
-        data, offsets = flat_bytes(words)
-        leading = _starts_character(data)
-        pieces = self._segmenter.segment(*flat_code_points(words))[np.cumsum(leading) - 1]
-        spelled = pieces == table.bare
-        emitted = spelled | (leading & (pieces != table.missing))
-        ids = np.where(spelled, self._byte_ids[data], pieces)[emitted]
-        return as_lists(ids, offsets_of(emitted)[offsets])
-
 
 class PieceDecoder:
     def __init__(self, model: PieceModel):
@@ -107,6 +98,16 @@ class PieceDecoder:
         return [pc.if_else(lists.is_valid(), pa.array(texts, pa.string()), None)]
 
 
+def _encode_words(segmenter: Segmenter, byte_ids: np.ndarray, words: pa.Array) -> pa.Array:
+    data, offsets = flat_bytes(words)
+    leading = _starts_character(data)
+    pieces = segmenter.segment(*flat_code_points(words))[np.cumsum(leading) - 1]
+    spelled = pieces == segmenter.table.bare
+    emitted = spelled | (leading & (pieces != segmenter.table.missing))
+    ids = np.where(spelled, byte_ids[data], pieces)[emitted]
+    return as_lists(ids, offsets_of(emitted)[offsets])
+
+
 def _starts_character(data: np.ndarray) -> np.ndarray:
     return data & 0xC0 != 0x80
 

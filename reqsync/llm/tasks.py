@@ -18,7 +18,7 @@ from reqsync.llm.arrays import offsets_of
 from reqsync.llm.columns import with_fields
 
 # Working arrays are some tens of times the size of the text that they are made from.
-CHUNK_SIZE = 4 << 20
+CHUNK_SIZE = 2 << 20
 
 
 class PerWorker:
@@ -105,12 +105,14 @@ def with_results(
     schema = StructType.fromDDL(columns)
     fields = list(to_arrow_type(schema))
 
+    def results_of(values: pa.Array) -> pa.Array:
+        results = zip(worker.get()(values), fields, strict=True)
+        arrays = [pa.array(result, field.type) for result, field in results]
+        return pa.StructArray.from_arrays(arrays, fields=fields)
+
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for chunk in chunk_slices(batch):
-                results = zip(worker.get()(batch[chunk]), fields, strict=True)
-                arrays = [pa.array(result, field.type) for result, field in results]
-                yield pa.StructArray.from_arrays(arrays, fields=fields)
+        yield from (results_of(batch[chunk]) for batch in batches for chunk in chunk_slices(batch))
+        release_memory()
 
     # Spark would otherwise copy the call into a later filter and so run it twice.
     return with_fields(rows, F.arrow_udf(compute, schema).asNondeterministic()(source))

@@ -63,7 +63,8 @@ class WordMemo:
     """Remembers what `compute` made of each word, in Arrow arrays of bounded size.
 
     When it is full it forgets the words that it met last, which are the rarer ones. That costs
-    time and never changes a result.
+    time and never changes a result. `compute` should be no method of the memo's owner: that cycle
+    would keep both in memory after their job.
     """
 
     def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = REMEMBERED_BYTES):
