@@ -14,7 +14,7 @@ import numpy as np
 
 from reqsync.llm.arrays import offsets_of, owners_of, ranges, run_sums
 
-BLOCK_SIZE = 256
+BLOCK_SIZE = 1024
 QUERIES_AT_ONCE = 512
 
 # Postings that cover at least one in so many vectors of their block are stored as a dense row.
@@ -77,7 +77,7 @@ class Neighbours(NamedTuple):
 def similar_blocks(vectors: Vectors, block_size: int = BLOCK_SIZE) -> list[np.ndarray]:
     """The numbers of each block's vectors. Any grouping is exact, but a close one has tight bounds.
 
-    Groups are halved along the direction in which they vary most, found by power iteration.
+    A group is cut near its mean, across the direction in which it varies most.
     """
     waiting, blocks = [np.arange(vectors.size)], []
     while waiting:
@@ -89,8 +89,9 @@ def similar_blocks(vectors: Vectors, block_size: int = BLOCK_SIZE) -> list[np.nd
         for _ in range(8):
             direction = np.bincount(terms, weights * (along - along.mean())[owners])
             along = run_sums(weights * direction[terms], offsets, float)
-        half = -(-len(members) // (2 * block_size)) * block_size
-        waiting += np.split(members[np.argsort(along, kind="stable")], [half])
+        least = max(len(members) // 16, 1)
+        cut = np.clip(np.count_nonzero(along < along.mean()), least, len(members) - least)
+        waiting += np.split(members[np.argsort(along, kind="stable")], [cut])
     return blocks
 
 
@@ -142,6 +143,7 @@ class _Block:
         self._terms = np.append(terms, np.iinfo(np.int64).max)
         self._maxima = np.zeros(len(self._terms))
         np.maximum.at(self._maxima, places, weights)
+        self._squared_norm = vectors.squared_norms().max(initial=0)
         holders = np.bincount(places, minlength=len(self._terms))
         is_dense = holders * DENSE_FROM >= max(len(members), 1)
         # Row 0 stays empty and takes the terms that are not dense.
@@ -156,8 +158,11 @@ class _Block:
         return np.where(self._terms[found] == terms, found, len(self._terms) - 1)
 
     def bounds(self, queries: Vectors, places: np.ndarray) -> np.ndarray:
-        most = queries.weights * self._maxima[places][queries.terms]
-        return run_sums(most, queries.offsets, float)
+        """For long queries the sum of maxima is loose, and the norm of the shared terms helps."""
+        maxima = self._maxima[places][queries.terms]
+        most = run_sums(queries.weights * maxima, queries.offsets, float)
+        shared = run_sums(queries.weights**2 * (maxima > 0), queries.offsets, float)
+        return np.minimum(most, np.sqrt(shared * self._squared_norm) + GRID)
 
     def score(self, queries: Vectors, places: np.ndarray) -> np.ndarray:
         """The cosine of every query with every member."""
