@@ -66,7 +66,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def edit_report(paired: DataFrame) -> DataFrame:
-    """For rows of `compare_with_next` with an `edited` text: the digests, and how alike they are."""
+    """For rows of `compare_with_next` with an `edited` text: its digests and likenesses."""
     return compare_with_edit(paired).select(
         "doc_id",
         F.length(text_or_empty("text")).cast("long").alias("n_chars"),

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reqsync.llm.arrays import as_lists, flat_lists, offsets_of, owners_of, ranges, tally
+from reqsync.llm.arrays import as_lists, offsets_of, owners_of, ranges, tally
 from reqsync.llm.block_max import Vectors
 from reqsync.llm.columns import text_digest
 from reqsync.llm.tasks import chunk_slices, map_batches, with_results

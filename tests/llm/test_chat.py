@@ -21,9 +21,10 @@ def plain_examples(turns) -> list[tuple]:
         conversations[conv_id].add((turn is None, turn or 0, role or "unknown", text or ""))
     examples = []
     for conv_id, messages in conversations.items():
+        in_order = sorted(messages)
         for speaker in {role for *_, role, _ in messages} - {"system"}:
             names = {speaker: "assistant", "system": "system"}
-            shown = [(names.get(who, f"user name={who}"), said) for *_, who, said in sorted(messages)]
+            shown = [(names.get(who, f"user name={who}"), said) for *_, who, said in in_order]
             text = "".join(f"<|im_start|>{role}\n{said}<|im_end|>\n" for role, said in shown)
             mask = tuple(role == "assistant" for role, _ in shown)
             own = tuple(f"{said}<|im_end|>" for role, said in shown if role == "assistant")

@@ -11,9 +11,9 @@ import pyarrow.parquet as pq
 import pytest
 import regex
 
-from reqsync.llm import block_max, queries
+from reqsync.llm import queries
 from reqsync.llm.arrays import offsets_of
-from reqsync.llm.block_max import BlockMaxIndex, Vectors, similar_blocks
+from reqsync.llm.block_max import BlockMaxIndex, Vectors, _Block, similar_blocks
 from reqsync.llm.terms import Stems
 from reqsync.llm.toxicity import fit_toxicity_model, score_toxicity
 from tests.llm.texts import by_id, documents, garbled_texts, prose
@@ -49,8 +49,8 @@ def test_the_index_finds_the_exact_neighbours_and_skips_most_blocks(monkeypatch)
     vectors = Vectors(terms, matrix[rows, terms], offsets_of(np.count_nonzero(matrix, axis=1)))
     vectors = vectors.normalized()
     matrix[rows, terms], blocks = vectors.weights, similar_blocks(vectors, 32)
-    score, scored = block_max._Block.score, []
-    monkeypatch.setattr(block_max._Block, "score", lambda *a: scored.append(score(*a)) or scored[-1])
+    score, scored = _Block.score, []
+    monkeypatch.setattr(_Block, "score", lambda *some: scored.append(score(*some)) or scored[-1])
     found = BlockMaxIndex(vectors, blocks).nearest(vectors.take(np.arange(700)), 5)
     for exact, (start, stop) in zip(matrix[:700] @ matrix.T, pairwise(found.offsets), strict=True):
         best = np.argsort(-exact, kind="stable")[: min(5, np.count_nonzero(exact))]
@@ -65,7 +65,8 @@ def plain_vectors(texts: list[str | None], stems: Stems) -> list[dict]:
     word = regex.compile(r"[\pL\pM\pN]+")
     counts = [Counter(w[: stems.letters] for w in word.findall((t or "").lower())) for t in texts]
     holders = Counter(term for own in counts for term in own)
-    vectors = [{t: n * math.log((len(texts) + 1) / holders[t]) for t, n in c.items()} for c in counts]
+    idf = {term: math.log((len(texts) + 1) / holders[term]) for term in holders}
+    vectors = [{term: own[term] * idf[term] for term in own} for own in counts]
     norms = [math.hypot(*vector.values()) for vector in vectors]
     return [{t: w / norm for t, w in vector.items()} for vector, norm in zip(vectors, norms)]
 
