@@ -31,6 +31,9 @@ HASH_SEED = 42
 SHINGLES_AT_ONCE = 1 << 16
 SLICE_ENTRIES = 4096
 
+# The keys of so many rows to drop are broadcast, at under 100 bytes each.
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 def group_near_copies(
     docs: DataFrame,
@@ -67,23 +70,30 @@ def drop_near_copies(
 
     A row without an id stays only if its whole group has none. Of rows that are equal in id and
     text, any one stays. All columns pass through, whatever their names.
-    """
-    groups = _with_leaders(_fingerprint_rows(docs, shingle_words, doc_id, text), max_distance)
-    leaders = groups.where(F.col("first") == F.col("leader"))
-    keys, copy = [spare_name("key") for _ in range(3)], spare_name("copy")
 
-    def key_columns(row: Column) -> list[Column]:
-        parts = row.nameless, F.coalesce(row.doc_id, F.lit(0)), row.digest
-        return [part.alias(key) for part, key in zip(parts, keys)]
-
-    # Repeated rows are dropped ahead of the texts' only shuffle, which then serves the join too.
-    return (
-        docs.select("*", *key_columns(_row_key(doc_id, text)))
-        .withColumn(copy, F.row_number().over(Window.partitionBy(*keys).orderBy(*keys)))
-        .where(F.col(copy) == 1)
-        .join(materialize(leaders.select(*key_columns(F.col("leader")))), keys)
-        .drop(*keys, copy)
-    )
+    No text is shuffled unless its row is repeated or over `MAX_BROADCAST_KEYS` rows have to go.
+    """
+    rows = _fingerprint_rows(docs, shingle_words, doc_id, text)
+    leaders = _with_leaders(rows, max_distance).where(F.col("first") == F.col("leader"))
+    leaders = leaders.select(F.col("leader").alias("row"), F.lit(True).alias("leads"))
+    counted = rows.groupBy("row").count().join(leaders, "row", "left")
+    surplus = materialize(counted.where(F.isnull("leads") | (F.col("count") > 1)))
+    size, repeated_leaders = surplus.agg(F.count("*"), F.count("leads")).first()
+    key, copy = spare_name("key"), spare_name("copy")
+    keyed = docs.withColumn(key, _row_key(doc_id, text))
+
+    def joined(keys: DataFrame, how: str) -> DataFrame:
+        keys = keys.select(F.col("row").alias(key))
+        if size <= MAX_BROADCAST_KEYS:
+            return keyed.join(F.broadcast(keys), key, how)
+        return lookup(keyed, keys, key, how)
+
+    kept = joined(surplus, "left_anti").drop(key)
+    if not repeated_leaders:
+        return kept
+    number = F.row_number().over(Window.partitionBy(key).orderBy(key))
+    repeats = joined(surplus.where("leads"), "left_semi").withColumn(copy, number)
+    return kept.union(repeats.where(F.col(copy) == 1).drop(key, copy))
 
 
 def simhash(text: bytes, shingle_words: int) -> int:

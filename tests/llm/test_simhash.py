@@ -98,7 +98,12 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert_same_rows(kept, [rows[1], rows[3], *rows[6:]])
 
 
-def test_dropping_copies_shuffles_the_texts_once(spark, capsys):
+@pytest.mark.parametrize("most_keys, shuffles", [(1, 0), (0, 2)])
+def test_texts_are_shuffled_only_if_many_rows_go(spark, capsys, monkeypatch, most_keys, shuffles):
+    monkeypatch.setattr("reqsync.llm.simhash.MAX_BROADCAST_KEYS", most_keys)
+    rows = [(1, "one text"), (None, "one text"), (None, "another")]
     with configured(spark, AS_IF_LARGE):
-        drop_near_copies(documents(spark, ["one text", "another"])).explain()
-    assert capsys.readouterr().out.count("Exchange") == 2, "one for the texts, one for the keys"
+        kept = drop_near_copies(table(spark, "doc_id long, text string", rows))
+        kept.explain()
+        assert_same_rows(kept, rows[::2])
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == shuffles
