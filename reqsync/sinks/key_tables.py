@@ -59,12 +59,11 @@ class RangedTable:
         return distinct_keys(rows, self.keys)
 
     def _scan(self, ranges: Iterable[int]) -> DataFrame:
-        pattern = f"{KEY_RANGE}={{{','.join(map(str, ranges))}}}"
-        folders = [
-            f"{write}/{name}"
-            for write in live_writes(self.spark, self.path).values()
-            for name in list_names(self.spark, write, pattern)
-        ]
+        wanted, folders = {f"{KEY_RANGE}={number}" for number in ranges}, []
+        for write in live_writes(self.spark, self.path).values():
+            names = list_names(self.spark, write, f"{KEY_RANGE}=*")
+            # A write that was appended without ranges may hold any key.
+            folders += [f"{write}/{name}" for name in names if name in wanted] if names else [write]
         if not folders:
             return empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)

@@ -114,7 +114,8 @@ def compact_appended(spark: SparkSession, path: str) -> int:
         raise ValueError(f"a copy of {path} would lose its buckets")
     copy = f"{path}/_compacted/write_no={max(live)}"
     if copy not in live.values():
-        by = sorted({name.partition("=")[0] for name in list_names(spark, live[max(live)], "*=*")})
+        folders = (list_names(spark, write, "*=*") for write in live.values())
+        by = sorted(set.intersection(*({name.split("=")[0] for name in own} for own in folders)))
         places = {name: rf"/{name}=([^/]*)/[^/]*\z" for name in by}
         rows = spark.read.parquet(*live.values(), recursiveFileLookup=True).withColumns(
             {name: F.regexp_extract("_metadata.file_path", places[name], 1) for name in by}

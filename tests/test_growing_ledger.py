@@ -11,7 +11,7 @@ from reqsync.cli import main
 from reqsync.plans.growing_ledger import GrowingLedger, loaded_among
 from reqsync.sinks.journal import Journal
 from reqsync.sinks.key_tables import BucketedTable, RangedTable, key_range
-from reqsync.sinks.tables import compact_appended
+from reqsync.sinks.tables import append_rows, compact_appended
 from reqsync.streaming.drops import DropIntake
 from tests import documents as docs
 from tests.documents import File
@@ -127,6 +127,16 @@ def test_a_compacted_table_keeps_its_ranges(spark, output):
     assert keys.matching(rows.limit(0)).isEmpty()
 
 
+def test_a_write_without_ranges_is_searched_whole(spark, output):
+    rows = column(spark, "k long", [7, 70_000])
+    keys = RangedTable(spark, output, ["k"], rows.schema)
+    append_rows(rows, output)
+    keys.append(rows)
+    assert values(keys.matching(rows.where("k = 7")), "k") == [7, 7]
+    compact_appended(spark, output)
+    assert values(keys.matching(rows.where("k = 7")), "k") == [7, 7]
+
+
 def test_a_small_micro_batch_reads_only_its_own_ranges(spark, output):
     def dropped(day: int, offered, listed) -> DataFrame:
         export = docs.export_bytes("a", *({"job_req_id": key} for key in offered))
