@@ -93,4 +93,5 @@ def _line(key: str, payload: str) -> str:
     return f'{{"key":{json.dumps(key)},"record":{payload.translate(_ONE_LINE)}}}\n'
 
 
-ship_with_tasks(__name__)
+# The class travels whole, and its commit calls on other modules of the package.
+ship_with_tasks(__name__.partition(".")[0])

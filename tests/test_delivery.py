@@ -2,10 +2,13 @@
 
 import json
 import random
+import subprocess
+import sys
 import time
 from pathlib import Path
 
 import pytest
+from pyspark import cloudpickle
 
 from reqsync.sinks.delivery import Outage, Sender, SendPolicy, deliver
 from reqsync.sinks.folder_writer import FolderWriter, read_delivered
@@ -157,3 +160,9 @@ def test_simultaneous_deliveries_of_the_same_keys_store_each_once(spark, tmp_pat
         lambda: deliver(payload_table(spark, 60), writer, f"{output}/2"),
     )
     assert values(read_delivered(spark, writer.folder, "n int"), "n") == list(range(60))
+
+
+def test_a_folder_writer_reaches_executors_that_lack_the_package():
+    script = "import pickle, sys; sys.modules['reqsync'] = None; pickle.load(sys.stdin.buffer)"
+    shipped = cloudpickle.dumps(FolderWriter("outbox"))
+    subprocess.run([sys.executable, "-c", script], input=shipped, check=True)
