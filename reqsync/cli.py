@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reqsync.layouts import EXPORTS, FEED_OF_JOB
+from reqsync.learning.decisions import correct_names, learn_names, read_name_model
 from reqsync.operators.shape import append_by_name, filter_days, map_columns
 from reqsync.plans.cycle import DailyCycle
 from reqsync.plans.daily import DailyRun
@@ -118,6 +119,10 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         raise ValueError(f"the settings give feed {args.feed} no CRM account")
     reviewed = read_review_files(spark, args.feed, args.published, args.run_date)
     crm = _crm(spark, args)
+    if args.names is not None:
+        users, model = read_table(spark, args.data, "crm_users"), read_name_model(spark, args.names)
+        columns = [name for name in ("record_owner", "coach") if name in reviewed.columns]
+        reviewed = correct_names(reviewed, columns, users, model)
     loaded = load_feed(args.feed, reviewed, crm, account, args.run_date, *_sending(args))
     return _load_report(args.feed, loaded)
 
@@ -132,6 +137,13 @@ def _load_saved(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return append_by_name([*(_load_report(*load) for load in loads.items()), unread])
 
 
+def _learn_names(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Learn nicknames and former surnames from the names that people have matched by hand."""
+    decisions, users = read_tables(spark, args.data, "name_reviews", "crm_users")
+    model = learn_names(decisions, users, args.output)
+    return model.precisions.orderBy("variation", "edit_distance")
+
+
 def _inboxes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Publish a batch per feed A inbox, reconciled with that inbox's own ledger."""
     batches = prepare_inboxes(list_files(spark, args.store), args.output)
@@ -231,6 +243,8 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("feed", choices=EXPORTS)
     load.add_argument("--published", required=True, help="the --output of prepare")
     load.add_argument("--run-date", help="default: all days as one load", **day)
+    load.add_argument("--names", help="correct owners and coaches by this --output of learn-names")
+    command("learn-names", _learn_names, "--data", "--output")
     saved = command("load-saved", _load_saved, "--store", *configured, *_SENDING)
     saved.add_argument("--run-date", help="default: all days as one load", **day)
     command("inboxes", _inboxes, "--store", "--output")

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reqsync.learning.decisions import alias_lists, backtest_names, learn_names, match_names
 from reqsync.learning.overtime import learn_overtime_class
 from reqsync.learning.owners import learn_aliases
 from reqsync.learning.pay import learn_pay
@@ -13,7 +14,7 @@ from reqsync.queries import read_feeds
 from reqsync.sources.tables import read_table, read_tables
 from reqsync.workspace import scratch_path
 
-# Requisitions first listed on or after this day are held out from training.
+# Requisitions first listed, and names decided, on or after this day are held out from training.
 TRAINING_CUTOFF = date(2024, 11, 18)
 
 
@@ -60,16 +61,38 @@ def learn_missing_pay(spark: SparkSession, data_dir: str) -> DataFrame:
     return learned.predictions.select("job_req_id", "known_pay", "is_training", "estimated_pay")
 
 
-def learn_owner_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The likeliest user behind every recruiter and owner name, with how sure that is."""
+def _owner_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = {
         "feed_a": ("recruiter", "job_req_id"),
         "feed_b": ("recruiter", "requisition_number"),
         "reviewed_rows": ("record_owner", "client_req_number"),
     }
-    mentions = append_by_name(
+    return append_by_name(
         map_columns(read_table(spark, data_dir, table), typed_name=name, requisition=key)
         for table, (name, key) in columns.items()
     )
-    users = read_table(spark, data_dir, "crm_users")
+
+
+def learn_owner_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likeliest user behind every recruiter and owner name, with how sure that is."""
+    mentions, users = _owner_mentions(spark, data_dir), read_table(spark, data_dir, "crm_users")
     return learn_aliases(mentions, users, scratch_path(spark, "aliases")).aliases
+
+
+def learn_alias_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nicknames and former surnames that follow from the names people matched by hand."""
+    return alias_lists(*read_tables(spark, data_dir, "name_reviews", "crm_users"))
+
+
+def match_owners_by_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user behind every recruiter and owner name, judging by the names matched by hand."""
+    decisions, users = read_tables(spark, data_dir, "name_reviews", "crm_users")
+    model = learn_names(decisions, users, scratch_path(spark, "names"))
+    return match_names(_owner_mentions(spark, data_dir), model)
+
+
+def backtest_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each recent decision on a name, beside the answer that the earlier ones would have given."""
+    decisions, users = read_tables(spark, data_dir, "name_reviews", "crm_users")
+    learned = backtest_names(decisions, users, TRAINING_CUTOFF, scratch_path(spark, "names"))
+    return learned.predictions
