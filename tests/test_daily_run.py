@@ -177,6 +177,19 @@ def test_prepare_and_load_as_separate_commands(spark, options, output):
     assert values(spark.read.parquet(f"{output}/jobs_a"), "salary_high") == [90_000, 90_000]
 
 
+def test_learned_names_let_a_rejected_owner_load(spark, options, output):
+    data, configured = options["data"], ("data", "settings", "output")
+    feed = tables.feed(spark, "a", {"job_req_id": "1", "recruiter": "Ada Holloway"})
+    feed.write.mode("overwrite").parquet(f"{data}/feed_a.parquet")
+    decided = spark.createDataFrame([("Holloway, Ada", 1)] * 12, "typed_name string, user_id long")
+    decided.write.parquet(f"{data}/name_reviews.parquet")
+    assert run(f"learn-names --output {output}-names", options, "data") == 0
+    assert run("prepare a --run-date 2024-11-04", options, *configured) == 0
+    assert run(f"load a --published {output}", options, *configured) == 4
+    assert run(f"load a --published {output} --names {output}-names", options, *configured) == 0
+    assert spark.read.parquet(f"{output}/jobs_a").count() == 1
+
+
 def test_the_exit_status_tells_failed_rows_from_an_outage(spark, options, output):
     assert run("prepare a --run-date 2024-11-04", options, "data", "settings", "output") == 0
     # As a writer, `int` raises a TypeError on every call.
