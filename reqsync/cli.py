@@ -62,12 +62,13 @@ _OPTIONS = {
     },
     "--attempts": {"type": int, "default": SendPolicy.max_attempts, "help": "at most, per call"},
     "--connections": {"type": int, "help": "tasks that send at once; default: one for each core"},
+    "--failures-in-a-row": {"type": int, "help": "at most; more are an outage, not rejects"},
     "--buckets": {"type": int, "help": "of a new key set; default: one for each core"},
     "--export-names": {"nargs": "+", "default": (), "help": "texts that mark an export's name"},
     "--ledger-names": {"nargs": "+", "default": FileNames.ledger, "help": "likewise for ledgers"},
 }
 _NAMES = ("--export-names", "--ledger-names")
-_SENDING = ("--writer", "--passing", "--attempts", "--connections")
+_SENDING = ("--writer", "--passing", "--attempts", "--connections", "--failures-in-a-row")
 
 
 def _file_names(args: argparse.Namespace) -> FileNames:
@@ -85,7 +86,12 @@ def _crm(spark: SparkSession, args: argparse.Namespace) -> Crm:
 
 
 def _sending(args: argparse.Namespace) -> tuple:
-    return args.writer, SendPolicy(tuple(args.passing), args.attempts, connections=args.connections)
+    return args.writer, SendPolicy(
+        tuple(args.passing),
+        args.attempts,
+        connections=args.connections,
+        max_failures_in_a_row=args.failures_in_a_row,
+    )
 
 
 def _load_report(feed: str, loaded: Loaded) -> DataFrame:

@@ -3,12 +3,15 @@
 A client library answers a call in one of three ways, and each has its own remedy. It may refuse
 single records, which is noted. It may raise over passing trouble, and the call is made again. Or
 it may raise over one bad record without naming it, and the call is halved until that is alone.
+
+Trouble with the session is no record's fault. A login is retried like a call, an expired session
+is replaced, and a login that is turned down fails the delivery.
 """
 
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import AbstractContextManager, nullcontext
+from contextlib import AbstractContextManager, ExitStack, nullcontext
 from dataclasses import dataclass
 from functools import partial
 
@@ -28,6 +31,8 @@ PayloadWriter = Callable[[Sequence[tuple[str, str]]], Sequence[str | None]]
 
 SENT, REFUSED, FAILED, UNSENT = "sent", "refused", "failed", "unsent"
 
+_TOO_MANY_FAILURES = "too many failures in a row"
+
 
 class Receiver(ABC):
     """A writer that needs a session in each task, or a last step once all tasks have ended.
@@ -37,7 +42,10 @@ class Receiver(ABC):
 
     @abstractmethod
     def connect(self, staging: str) -> AbstractContextManager[PayloadWriter]:
-        """On an executor: the writer for all calls of one attempt at a task."""
+        """On an executor: the writer for a task's calls, until it raises `SessionExpired`.
+
+        A task that has nothing to send does not connect.
+        """
 
     def commit(self, spark: SparkSession, staging: str) -> None:
         """Make lasting what the tasks have handed over."""
@@ -53,6 +61,10 @@ class SendPolicy:
     A call brings up to `call_size` payloads. If it raises one of the `passing` errors it is made
     up to `max_attempts` times, with pauses that double from `first_pause` seconds. `connections`
     tasks send at once; by default there is one for each core.
+
+    An error that no record causes, such as a withdrawn permission, would make them all fail at
+    about two calls each. If over `max_failures_in_a_row` payloads of a task fail with no answered
+    call between them, that counts as an outage. By default there is no such limit.
     """
 
     passing: tuple[type[Exception], ...] = (ConnectionError, TimeoutError)
@@ -60,14 +72,25 @@ class SendPolicy:
     first_pause: float = 0.5
     call_size: int = 200
     connections: int | None = None
+    max_failures_in_a_row: int | None = None
 
     def __post_init__(self) -> None:
         if self.max_attempts < 1 or self.call_size < 1:
             raise ValueError("max_attempts and call_size must be at least 1")
+        if (self.max_failures_in_a_row or 0) < 0:
+            raise ValueError("max_failures_in_a_row must not be negative")
+
+
+class SessionExpired(Exception):
+    """A receiver's writer raises this to have the call made again in a new session."""
+
+
+class SessionFailed(Exception):
+    """A login was turned down, or an expired session did not close. It fails the task."""
 
 
 class Outage(Exception):
-    """Passing trouble has outlasted the attempts. `receipts` say what had got through by then."""
+    """Trouble has outlasted what the policy allows. `receipts` say what had got through by then."""
 
     def __init__(self, message: str, receipts: DataFrame):
         super().__init__(message)
@@ -113,7 +136,8 @@ def deliver(
     left = receipts.where(F.col("outcome") == UNSENT)
     unsent, error = left.agg(F.count("*"), F.min("refusal")).first()
     if unsent:
-        raise Outage(f"{unsent} unsent after {policy.max_attempts} attempts: {error}", receipts)
+        tried = "" if error.startswith(_TOO_MANY_FAILURES) else f"{policy.max_attempts} attempts: "
+        raise Outage(f"{unsent} unsent after {tried}{error}", receipts)
     return receipts
 
 
@@ -125,12 +149,45 @@ class _Function(Receiver):
         return nullcontext(self.writer)
 
 
+class Session(ExitStack):
+    """A receiver as a writer, which connects at its first call and again after it has expired."""
+
+    def __init__(self, receiver: Receiver, staging: str, policy: SendPolicy):
+        super().__init__()
+        self._receiver, self._staging, self._passing = receiver, staging, policy.passing
+        self._writer: PayloadWriter | None = None
+
+    def __call__(self, payloads: Sequence[tuple[str, str]]) -> Sequence[str | None]:
+        if self._writer is None:
+            self._writer = self._connect()
+        try:
+            return self._writer(payloads)
+        except SessionExpired:
+            self._writer = None
+            raise
+
+    def _connect(self) -> PayloadWriter:
+        try:
+            self.close()
+        except Exception as error:
+            # What was accepted in that session may be lost, so the whole task must be done again.
+            raise SessionFailed(_describe(error)) from error
+        try:
+            return self.enter_context(self._receiver.connect(self._staging))
+        except self._passing:
+            raise
+        except Exception as error:
+            raise SessionFailed(_describe(error)) from error
+
+
 class Sender:
     """One task's calls to a writer. After an outage it makes no more."""
 
     def __init__(self, writer: PayloadWriter, policy: SendPolicy):
         self._writer, self._policy = writer, policy
+        self._passing = (SessionExpired, *policy.passing)
         self._outage: str | None = None
+        self._failures_in_a_row = 0
 
     def send(self, payloads: Sequence[tuple[str, str]]) -> list[tuple[str, str | None]]:
         """The outcome of each payload, and the reason if it was not sent."""
@@ -143,23 +200,34 @@ class Sender:
             return [(UNSENT, self._outage)] * len(payloads)
         try:
             refusals = self._call(payloads)
-        except self._policy.passing as error:
+        except SessionFailed:
+            raise
+        except self._passing as error:
             self._outage = _describe(error)
             return self._settle(payloads)
         except Exception as error:
             if len(payloads) == 1:
-                return [(FAILED, _describe(error))]
+                return [self._blame(_describe(error))]
             half = len(payloads) // 2
             return self._settle(payloads[:half]) + self._settle(payloads[half:])
         if len(refusals) != len(payloads):
             raise ValueError(f"the writer answered {len(refusals)} of {len(payloads)} payloads")
+        self._failures_in_a_row = 0
         return [(SENT if refusal is None else REFUSED, refusal) for refusal in refusals]
 
+    def _blame(self, reason: str) -> tuple[str, str]:
+        """The outcome of a payload over which the writer raised when it came alone."""
+        if self._failures_in_a_row == self._policy.max_failures_in_a_row:
+            self._outage = f"{_TOO_MANY_FAILURES}: {reason}"
+            return UNSENT, self._outage
+        self._failures_in_a_row += 1
+        return FAILED, reason
+
     def _call(self, payloads: Sequence[tuple[str, str]]) -> Sequence[str | None]:
         for attempt in range(self._policy.max_attempts - 1):
             try:
                 return self._writer(payloads)
-            except self._policy.passing:
+            except self._passing:
                 time.sleep(self._policy.first_pause * 2**attempt)
         return self._writer(payloads)
 
@@ -171,7 +239,7 @@ def _describe(error: Exception) -> str:
 def _hand_over(
     receiver: Receiver, staging: str, policy: SendPolicy, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    with receiver.connect(staging) as writer:
+    with Session(receiver, staging, policy) as writer:
         sender = Sender(writer, policy)
         for batch in filter(len, batches):
             keys, payloads = batch["delivery_key"].to_pylist(), batch["payload"].to_pylist()

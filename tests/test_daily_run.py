@@ -196,6 +196,9 @@ def test_the_exit_status_tells_failed_rows_from_an_outage(spark, options, output
     load = f"load a --published {output} --writer builtins:int --attempts 1"
     with pytest.raises(Outage, match="2 unsent after 1 attempts"):
         run(f"{load} --passing builtins:TypeError", options, "data", "settings", "output")
+    with pytest.raises(Outage, match="1 unsent after too many failures in a row: TypeError"):
+        run(f"{load} --connections 1 --failures-in-a-row 1", options, "data", "settings", "output")
+    assert not Path(f"{output}/loads/a/all/rejects").exists()
     assert run(load, options, "data", "settings", "output") == 4
     assert values(spark.read.parquet(f"{output}/loads/a/all/rejects"), "reason") == ["failed"] * 2
 

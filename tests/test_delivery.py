@@ -5,12 +5,22 @@ import random
 import subprocess
 import sys
 import time
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 from pyspark import cloudpickle
 
-from reqsync.sinks.delivery import Outage, Sender, SendPolicy, deliver
+from reqsync.sinks.delivery import (
+    Outage,
+    Receiver,
+    Sender,
+    SendPolicy,
+    Session,
+    SessionExpired,
+    SessionFailed,
+    deliver,
+)
 from reqsync.sinks.folder_writer import FolderWriter, read_delivered
 from reqsync.workspace import run_together
 from tests.support import assert_same_rows, configured, values
@@ -31,6 +41,39 @@ def stored_files(folder: Path) -> dict[Path, tuple]:
     return {path: (path.stat().st_mtime_ns, path.read_bytes()) for path in folder.glob("*/part-*")}
 
 
+def short_sessions(events: list, login_errors=(), logout_error=None) -> Receiver:
+    """A receiver whose sessions take two calls. Each login raises the next of `login_errors`."""
+    errors = list(login_errors)
+
+    class ShortSessions(Receiver):
+        @contextmanager
+        def connect(self, staging):
+            if errors and (error := errors.pop(0)):
+                raise error
+            calls = []
+
+            def write(payloads):
+                calls.append(payloads)
+                if len(calls) > 2:
+                    raise SessionExpired
+                events.extend(key for key, _ in payloads)
+                return [None] * len(payloads)
+
+            events.append("in")
+            yield write
+            if logout_error:
+                raise logout_error
+            events.append("out")
+
+    return ShortSessions()
+
+
+def send_singly(receiver: Receiver, count: int) -> list[tuple]:
+    policy = SendPolicy(max_attempts=3, first_pause=0, call_size=1)
+    with Session(receiver, "staging", policy) as writer:
+        return Sender(writer, policy).send(numbered(count))
+
+
 def test_one_bad_payload_is_found_in_few_calls_and_the_rest_are_sent_once():
     calls, stored = [], []
 
@@ -103,6 +146,46 @@ def test_an_outage_fails_the_delivery_and_says_what_got_through(spark, output):
     assert values(outage.value.receipts, "outcome") == ["sent"] * 6 + ["unsent"] * 4
 
 
+def test_logins_are_retried_and_an_expired_session_is_closed_and_replaced():
+    events = []
+    receiver = short_sessions(events, [TimeoutError(), TimeoutError(), None, ConnectionError()])
+    assert send_singly(receiver, 0) == events == []
+    assert send_singly(receiver, 3) == [("sent", None)] * 3
+    assert events == ["in", "key 0", "key 1", "out", "in", "key 2", "out"]
+
+
+@pytest.mark.parametrize(
+    "login_errors, logout_error",
+    [([ValueError("no")], None), ([None, ValueError("no")], None), ([], TimeoutError("no"))],
+)
+def test_a_refused_login_or_a_failed_logout_is_blamed_on_no_payload(login_errors, logout_error):
+    with pytest.raises(SessionFailed, match="Error: no"):
+        send_singly(short_sessions([], login_errors, logout_error), 3)
+
+
+def test_a_login_that_stays_down_is_an_outage_with_receipts(spark, output):
+    receiver = short_sessions([], [None, None, *[ConnectionError("no route")] * 9])
+    policy = SendPolicy(max_attempts=3, first_pause=0, call_size=2, connections=1)
+    with pytest.raises(Outage, match="3 unsent after 3 attempts: .*no route") as outage:
+        deliver(payload_table(spark, 11), receiver, output, policy)
+    assert values(outage.value.receipts, "outcome") == ["sent"] * 8 + ["unsent"] * 3
+
+
+def test_only_an_unbroken_run_of_failures_ends_the_calls():
+    calls = []
+
+    def client(payloads):
+        calls.append(payloads)
+        numbers = [json.loads(payload)["n"] for _, payload in payloads]
+        if any(n >= 12 or n % 4 < 3 for n in numbers):
+            raise PermissionError("read only")
+        return [None] * len(payloads)
+
+    answers = Sender(client, SendPolicy(max_failures_in_a_row=3)).send(numbered(10_000))
+    expected = ["failed", "failed", "failed", "sent"] * 3 + ["failed"] * 3 + ["unsent"] * 9985
+    assert [outcome for outcome, _ in answers] == expected and len(calls) < 40
+
+
 def test_repeated_rows_are_each_stored_once_however_a_retry_is_divided(spark, tmp_path, output):
     rows = column(spark, "payload string", ['{"n":0}'] * 4 + [f'{{"n":{n}}}' for n in range(300)])
     writer = FolderWriter(f"file:{tmp_path}/sent")
