@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reqsync.layouts import EXPORTS, FEED_OF_JOB
-from reqsync.learning.decisions import correct_names, learn_names, read_name_model
+from reqsync.learning.decisions import NameModel, learn_names, read_name_model
 from reqsync.operators.shape import append_by_name, filter_days, map_columns
 from reqsync.plans.cycle import DailyCycle
 from reqsync.plans.daily import DailyRun
@@ -48,6 +48,7 @@ _OPTIONS = {
         "metavar": ("STAGING", "FOLDER"),
         "help": "use the sheets of one folder, as the command `sheets` staged them",
     },
+    "--names": {"help": "correct owners and coaches by this --output of learn-names"},
     "--writer": {
         "type": pkgutil.resolve_name,
         "metavar": "MODULE:NAME",
@@ -80,9 +81,13 @@ def _lookups(spark: SparkSession, args: argparse.Namespace) -> Lookups:
     return lookups if args.sheets is None else with_sheets(spark, lookups, *args.sheets)
 
 
+def _name_model(spark: SparkSession, args: argparse.Namespace) -> NameModel | None:
+    return None if args.names is None else read_name_model(spark, args.names)
+
+
 def _crm(spark: SparkSession, args: argparse.Namespace) -> Crm:
     snapshots = read_tables(spark, args.data, "job_ledger", "crm_users", "crm_contacts")
-    return Crm(*snapshots, args.output)
+    return Crm(*snapshots, args.output, _name_model(spark, args))
 
 
 def _sending(args: argparse.Namespace) -> tuple:
@@ -125,10 +130,6 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         raise ValueError(f"the settings give feed {args.feed} no CRM account")
     reviewed = read_review_files(spark, args.feed, args.published, args.run_date)
     crm = _crm(spark, args)
-    if args.names is not None:
-        users, model = read_table(spark, args.data, "crm_users"), read_name_model(spark, args.names)
-        columns = [name for name in ("record_owner", "coach") if name in reviewed.columns]
-        reviewed = correct_names(reviewed, columns, users, model)
     loaded = load_feed(args.feed, reviewed, crm, account, args.run_date, *_sending(args))
     return _load_report(args.feed, loaded)
 
@@ -211,7 +212,8 @@ def _cycle(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _daily(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Fetch, prepare, publish, load and report every configured feed."""
     files, lookups = list_files(spark, args.store), _lookups(spark, args)
-    daily = DailyRun(files, lookups, args.settings, args.output, args.run_date, *_sending(args))
+    loading = (*_sending(args), _name_model(spark, args))
+    daily = DailyRun(files, lookups, args.settings, args.output, args.run_date, *loading)
     return daily.run(args.load)
 
 
@@ -237,7 +239,7 @@ def _parser() -> argparse.ArgumentParser:
 
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
     configured = ("--data", "--settings", "--output")
-    daily = command("daily", _daily, "--store", *configured, "--sheets", *_SENDING)
+    daily = command("daily", _daily, "--store", *configured, "--sheets", "--names", *_SENDING)
     daily.add_argument("--run-date", required=True, **day)
     daily.add_argument("--no-load", dest="load", action="store_false", help="stop for review")
     command("fetch", _fetch, "--store", "--output", *_NAMES).add_argument("feed", choices=EXPORTS)
@@ -245,13 +247,12 @@ def _parser() -> argparse.ArgumentParser:
     prepare = command("prepare", _prepare, *configured, "--sheets")
     prepare.add_argument("job", choices=FEED_OF_JOB)
     prepare.add_argument("--run-date", action="append", help="repeatable; default: all", **day)
-    load = command("load", _load, *configured, *_SENDING)
+    load = command("load", _load, *configured, "--names", *_SENDING)
     load.add_argument("feed", choices=EXPORTS)
     load.add_argument("--published", required=True, help="the --output of prepare")
     load.add_argument("--run-date", help="default: all days as one load", **day)
-    load.add_argument("--names", help="correct owners and coaches by this --output of learn-names")
     command("learn-names", _learn_names, "--data", "--output")
-    saved = command("load-saved", _load_saved, "--store", *configured, *_SENDING)
+    saved = command("load-saved", _load_saved, "--store", *configured, "--names", *_SENDING)
     saved.add_argument("--run-date", help="default: all days as one load", **day)
     command("inboxes", _inboxes, "--store", "--output")
     command("watch", _watch, "--store", "--output", *_NAMES)

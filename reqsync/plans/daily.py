@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from reqsync.functions.classify import first_label
 from reqsync.layouts import EXPORTS, FEED_OF_JOB
+from reqsync.learning.decisions import NameModel
 from reqsync.operators.joins import new_records
 from reqsync.operators.reconcile import LEDGER_KEY
 from reqsync.operators.shape import add_constants, append_by_name, map_columns
@@ -58,7 +59,7 @@ class DailyRun:
     An inbox that could not be used is fetched again on every attempt. If others were published in
     the meantime it becomes a further *part* of the day, with review files of its own under
     `<job>_part2`, so that nobody's edits are overwritten. There is one CRM, so an export is
-    reconciled with all of its feed's ledger files.
+    reconciled with all of its feed's ledger files. Any learned `names` are applied by the loads.
     """
 
     files: DataFrame
@@ -68,6 +69,7 @@ class DailyRun:
     run_date: date
     writer: Writer | None = None
     policy: SendPolicy = SendPolicy()
+    names: NameModel | None = None
 
     def run(self, load: bool = True) -> DataFrame:
         """Do the steps that are left, and return the stored report with one row per job.
@@ -142,7 +144,7 @@ class DailyRun:
         feed, folder = FEED_OF_JOB[job], f"{self.output}/{_named(job, part)}"
         directory = self.lookups.require("crm_users", "crm_contacts")
         ledger = self._ledger(self._fetched(feed))
-        crm = Crm(ledger, *directory, self._crm_root)
+        crm = Crm(ledger, *directory, self._crm_root, self.names)
         reviewed = read_review_files(self.files.sparkSession, job, folder, self.run_date)
         label = _named(self.run_date, part)
         planned = plan_load(feed, reviewed, crm, self.settings[job].crm, label)

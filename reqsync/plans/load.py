@@ -20,6 +20,7 @@ from reqsync.functions.keys import KEY_RULES, key_rule_name
 from reqsync.functions.numbers import to_amount, to_whole
 from reqsync.functions.text import recode
 from reqsync.layouts import REVIEW_CELLS
+from reqsync.learning.decisions import NameModel, correct_names
 from reqsync.operators.contacts import link_contacts
 from reqsync.operators.joins import flag_keys, lookup, shared_keys
 from reqsync.operators.reconcile import LEDGER_KEY, flag_known, ledger_keys
@@ -65,12 +66,16 @@ RECORD_FIELDS = {
 
 @dataclass(frozen=True)
 class Crm:
-    """Snapshots of the CRM, and the folder that holds what loads have added since."""
+    """Snapshots of the CRM, and the folder that holds what loads have added since.
+
+    With learned `names`, an owner or a coach is found under a nickname or a former surname too.
+    """
 
     ledger: DataFrame
     users: DataFrame
     contacts: DataFrame
     root: str
+    names: NameModel | None = None
 
     @property
     def contact_book(self) -> ContactBook:
@@ -292,6 +297,9 @@ def plan_load(
 ) -> PlannedLoad:
     """Decide the feed's lines and look up their hiring managers. `label` names the report."""
     known = ledger_keys(crm.ledger, feed).union(loaded_keys(crm.ledger, crm.root, feed))
+    if crm.names is not None:
+        typed = materialize(batches.where(F.col("feed") == feed))
+        batches = correct_names(typed, ["record_owner", "coach"], crm.users, crm.names)
     decisions = decide_load(feed, batches, known, crm.users)
     contacts = crm.contact_book.propose(loader.accepted(decisions.keys), MANAGER_CELLS[feed])
     report = load_report_path(crm.root, feed, label)

@@ -190,6 +190,29 @@ def test_learned_names_let_a_rejected_owner_load(spark, options, output):
     assert spark.read.parquet(f"{output}/jobs_a").count() == 1
 
 
+def test_learned_names_serve_the_daily_run_and_saved_files(spark, tmp_path, options, output):
+    offered = docs.export_bytes("a", {"job_req_id": "1", "recruiter": "Ada Holloway"})
+    header = ["Client Req Number", "Job Name", "Record Owner"]
+    lines = docs.csv_bytes([header, [5, "Cook", "Ada Holloway"], [6, "Cook", "Zed Fox"]])
+    store = docs.drop_into(
+        tmp_path / "renamed",
+        File("inbox/a/1", "Requisitions.csv", offered),
+        File("review/a/1", "20241104.csv", lines),
+        ledger_file("1", "9"),
+    )
+    (tmp_path / "settings").write_text(f"[a]\n{ACCOUNT}")
+    decided = spark.createDataFrame([("Holloway, Ada", 1)] * 12, "typed_name string, user_id long")
+    decided.write.parquet(f"{options['data']}/name_reviews.parquet")
+    assert run(f"learn-names --output {output}-names", options, "data") == 0
+    options |= {"store": store, "names": f"{output}-names", "run-date": "2024-11-04"}
+    assert (run("daily", options), run("load-saved", options)) == (0, 4)
+    for folder, key in (("crm/jobs_a", 1), ("jobs_a", 5)):
+        jobs = spark.read.parquet(f"{output}/{folder}")
+        assert_same_rows(jobs.select("req_number", "owner_id"), [(key, 1)])
+    rejects = spark.read.parquet(f"{output}/loads/a/2024-11-04/rejects")
+    assert_same_rows(rejects.select("file_name", "record_owner"), [("20241104.csv", "Zed Fox")])
+
+
 def test_the_exit_status_tells_failed_rows_from_an_outage(spark, options, output):
     assert run("prepare a --run-date 2024-11-04", options, "data", "settings", "output") == 0
     # As a writer, `int` raises a TypeError on every call.
