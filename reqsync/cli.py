@@ -195,6 +195,12 @@ def _reconcile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return new.groupBy("run_date", "feed").count().orderBy("run_date", "feed")
 
 
+def _repack_keys(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Copy a key set into few files and any number of buckets, for reconcile to go on with."""
+    job = GrowingLedger(spark, args.key_set).repack(args.output, args.buckets)
+    return job.key_set.read().groupBy("feed").count().orderBy("feed")
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Copy an append-only table, such as that of a feed's jobs, into few files."""
     covered = compact_appended(spark, args.table)
@@ -266,6 +272,8 @@ def _parser() -> argparse.ArgumentParser:
     start.add_argument("--taken-on", required=True, help="the morning it was exported", **day)
     reconcile = command("reconcile", _reconcile, "--data", "--output", "--buckets")
     reconcile.add_argument("--through", **day)
+    repack = command("repack-keys", _repack_keys, "--output", "--buckets")
+    repack.add_argument("key_set", help="the --output of reconcile")
     command("compact", _compact).add_argument("table", help="the table's folder")
     command("cycle", _cycle, "--data", "--output").add_argument("--through", **day)
     query = command("query", _query, "--data")

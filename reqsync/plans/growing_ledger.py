@@ -5,8 +5,9 @@ as a stored set, in the form in which each feed compares them and with the day o
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +41,7 @@ class GrowingLedger:
 
     A run appends one write to the set, which appears whole or not at all, and notes its progress
     last. It can thus stop anywhere and be run again. `buckets` is fixed by the first run: choose
-    it so that one task can sort a bucket of the set as large as it will become.
+    it so that one task can sort a bucket, and `repack` the set once it has outgrown that.
     """
 
     spark: SparkSession
@@ -117,10 +118,35 @@ class GrowingLedger:
         """Per feed and `run_date`, each key that was new that day, with its rows in the export."""
         return read_stored(self.spark, f"{self.output}/new_keys", StructType.fromDDL(_NEW_KEYS))
 
+    def repack(self, output: str, buckets: int | None = None) -> Self:
+        """Copy the keys and the progress to `output`, where runs can go on from the same day.
+
+        Every run adds a file to each range and bucket that it touches. The copy has one for each,
+        in a new number of `buckets`. This set stays as it is and keeps the past days' `new_keys`.
+        A copy that was stopped can be made again, but a folder that is in use is refused.
+        """
+        # Progress is read before the keys, so a run in the meantime is repeated and never missed.
+        progress = {step: self._last(step) for step in ("reconciled", "jobs_before")}
+        successor = replace(self, output=output, buckets=buckets)
+        if progress["jobs_before"] is None:
+            raise FileNotFoundError(f"there is no key set in {self.output}")
+        if successor._last("jobs_before") is not None:
+            raise FileExistsError(f"there is a key set in {output} already")
+        if not last_write(self.spark, successor.key_set.path):
+            successor.key_set.append(self.key_set.read())
+        else:
+            successor._store(materialize(self.key_set.read()))
+        for step, day in progress.items():
+            if day is not None:
+                successor._journal.mark(step, day)
+        return successor
+
     def _add_keys(self, jobs: DataFrame, day: Column) -> None:
         keys = without_nulls(jobs.select(ledger_key_forms("feed"), day.alias("since")), "req_key")
-        first = materialize(keys.groupBy(*_KEY).agg(F.min("since").alias("since")))
-        self.key_set.append(self._not_known_before(first, F.col("since") + 1))
+        self._store(materialize(keys.groupBy(*_KEY).agg(F.min("since").alias("since"))))
+
+    def _store(self, keys: DataFrame) -> None:
+        self.key_set.append(self._not_known_before(keys, F.col("since") + 1))
 
     def _not_known_before(self, rows: DataFrame, day: Column) -> DataFrame:
         known = self.key_set.matching(rows).groupBy(*_KEY).agg(F.min("since").alias("known"))

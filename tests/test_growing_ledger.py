@@ -80,6 +80,38 @@ def test_runs_with_a_stop_never_touch_earlier_keys(spark, output, feeds, ledger,
     assert_same_rows(job.reconcile(feeds, [MONDAY]), [key for key in NEW_KEYS if MONDAY in key])
 
 
+def test_a_repacked_key_set_goes_on_from_the_same_day(spark, output, feeds, ledger):
+    old = GrowingLedger(spark, f"{output}/old", buckets=3)
+    old.add_jobs(ledger, before=MONDAY)
+    old.run(feeds, ledger, TUESDAY)
+    earlier, new = contents(old.output), GrowingLedger(spark, f"{output}/new")
+    assert main(["repack-keys", old.output, "--output", new.output, "--buckets", "1"]) == 0
+    assert_same_rows(new.key_set.read(), old.key_set.read())
+    ranges = [path.parent.name for path in contents(new.output)]
+    assert len(set(ranges)) == len(ranges) < len(contents(old.key_set.path))
+    assert new.run(feeds, ledger.where("loaded_at >= '2024-11-05'")) == [WEDNESDAY]
+    assert_same_rows(old.new_keys().union(new.new_keys()), NEW_KEYS)
+    for used in (old, new):
+        with pytest.raises(FileExistsError):
+            old.repack(used.output)
+    assert contents(old.output) == earlier
+
+
+def test_a_stopped_repacking_catches_up_with_later_keys(spark, output, ledger, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    old = GrowingLedger(spark, f"{output}/old", buckets=2)
+    with pytest.raises(FileNotFoundError, match="no key set"):
+        old.repack(f"{output}/new")
+    old.add_jobs(ledger, before=MONDAY)
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(Journal, "mark", stop)
+        old.repack(f"{output}/new", buckets=3)
+    old.add_jobs(ledger, before=WEDNESDAY)
+    assert_same_rows(old.repack(f"{output}/new").key_set.read(), old.key_set.read())
+
+
 def test_the_commands_start_from_an_export_and_a_damaged_one_adds_nothing(
     spark, tmp_path, output, feeds, ledger
 ):
