@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, ExitStack, nullcontext
 from dataclasses import dataclass
 from functools import partial
+from typing import ClassVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,12 +38,15 @@ _TOO_MANY_FAILURES = "too many failures in a row"
 class Receiver(ABC):
     """A writer that needs a session in each task, or a last step once all tasks have ended.
 
-    Both are given `staging`, an empty shared folder that belongs to this one delivery.
+    Both are given `staging`, an empty shared folder that belongs to this one delivery. If the
+    writer raises one of the `expired` errors, the call is made again in a new session.
     """
 
+    expired: ClassVar[tuple[type[Exception], ...]] = ()
+
     @abstractmethod
     def connect(self, staging: str) -> AbstractContextManager[PayloadWriter]:
-        """On an executor: the writer for a task's calls, until it raises `SessionExpired`.
+        """On an executor: the writer for a task's calls, until its session has expired.
 
         A task that has nothing to send does not connect.
         """
@@ -81,8 +85,8 @@ class SendPolicy:
             raise ValueError("max_failures_in_a_row must not be negative")
 
 
-class SessionExpired(Exception):
-    """A receiver's writer raises this to have the call made again in a new session."""
+class _Expired(Exception):
+    """Stands for any of a receiver's `expired` errors, which pass whatever the policy says."""
 
 
 class SessionFailed(Exception):
@@ -162,9 +166,9 @@ class Session(ExitStack):
             self._writer = self._connect()
         try:
             return self._writer(payloads)
-        except SessionExpired:
+        except self._receiver.expired as error:
             self._writer = None
-            raise
+            raise _Expired(_describe(error)) from error
 
     def _connect(self) -> PayloadWriter:
         try:
@@ -185,7 +189,7 @@ class Sender:
 
     def __init__(self, writer: PayloadWriter, policy: SendPolicy):
         self._writer, self._policy = writer, policy
-        self._passing = (SessionExpired, *policy.passing)
+        self._passing = (_Expired, *policy.passing)
         self._outage: str | None = None
         self._failures_in_a_row = 0
 

@@ -1,5 +1,6 @@
 """Handing payloads to a writer. The failing clients here are made up for the tests."""
 
+import importlib
 import json
 import random
 import subprocess
@@ -17,7 +18,6 @@ from reqsync.sinks.delivery import (
     Sender,
     SendPolicy,
     Session,
-    SessionExpired,
     SessionFailed,
     deliver,
 )
@@ -28,6 +28,27 @@ from tests.tables import column
 
 AT_ONCE = SendPolicy(first_pause=0)
 
+ONE_CALL_CLIENT = """
+from contextlib import nullcontext
+from reqsync.sinks.delivery import Receiver
+
+class TokenUsedUp(Exception):
+    pass
+
+class Client(Receiver):
+    expired = (TokenUsedUp,)
+
+    def connect(self, staging):
+        self.has_token = True
+        return nullcontext(self.write)
+
+    def write(self, payloads):
+        if not self.has_token:
+            raise TokenUsedUp
+        self.has_token = False
+        return [None] * len(payloads)
+"""
+
 
 def numbered(count: int) -> list[tuple[str, str]]:
     return [(f"key {n}", f'{{"n":{n}}}') for n in range(count)]
@@ -46,6 +67,8 @@ def short_sessions(events: list, login_errors=(), logout_error=None) -> Receiver
     errors = list(login_errors)
 
     class ShortSessions(Receiver):
+        expired = (EOFError,)
+
         @contextmanager
         def connect(self, staging):
             if errors and (error := errors.pop(0)):
@@ -55,7 +78,7 @@ def short_sessions(events: list, login_errors=(), logout_error=None) -> Receiver
             def write(payloads):
                 calls.append(payloads)
                 if len(calls) > 2:
-                    raise SessionExpired
+                    raise EOFError
                 events.extend(key for key, _ in payloads)
                 return [None] * len(payloads)
 
@@ -171,6 +194,15 @@ def test_a_login_that_stays_down_is_an_outage_with_receipts(spark, output):
     assert values(outage.value.receipts, "outcome") == ["sent"] * 8 + ["unsent"] * 3
 
 
+def test_an_installed_clients_own_error_renews_its_session(spark, tmp_path, output):
+    (tmp_path / "one_call_client.py").write_text(ONE_CALL_CLIENT)
+    spark.sparkContext.addPyFile(f"{tmp_path}/one_call_client.py")
+    client = importlib.import_module("one_call_client").Client()
+    policy = SendPolicy(max_attempts=2, first_pause=0, call_size=2, connections=2)
+    receipts = deliver(payload_table(spark, 20), client, output, policy)
+    assert values(receipts, "outcome") == ["sent"] * 20
+
+
 def test_only_an_unbroken_run_of_failures_ends_the_calls():
     calls = []
 
