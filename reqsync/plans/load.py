@@ -38,8 +38,8 @@ from reqsync.settings import CrmAccount
 from reqsync.sinks import loader
 from reqsync.sinks.contact_book import ContactBook, Proposal
 from reqsync.sinks.delivery import Outage, SendPolicy, Writer, deliver, delivery_key
-from reqsync.sinks.tables import is_complete, read_appended, replace_table
-from reqsync.workspace import materialize, run_together
+from reqsync.sinks.tables import is_complete, read_appended, read_stored, replace_table
+from reqsync.workspace import materialize, run_together, scratch_path
 
 # The cell in which each feed's batches name the hiring manager.
 MANAGER_CELLS = {"a": "hiring_manager", "b": "hiring_manager", "c": "contact"}
@@ -155,6 +155,36 @@ def job_records(feed: str, lines: DataFrame, account: CrmAccount) -> DataFrame:
     return stamped.select(*RECORD_FIELDS[feed])
 
 
+@dataclass(frozen=True)
+class Lines:
+    """The stored lines of some feeds, distinct within each file, with their `copies` and keys."""
+
+    rows: DataFrame
+    origin: Sequence[str]
+
+    @classmethod
+    def store(cls, batches: DataFrame, feeds: Sequence[str]) -> Self:
+        """Go over `batches` once. Several feeds get a folder each, so none reads another's."""
+        spark, feed = batches.sparkSession, F.col("feed")
+        origin = [column for column in _ORIGIN if column in batches.columns]
+        rows = loader.collapse_copies(
+            batches.where(feed.isin(*feeds)), ["feed", *origin, *REVIEW_CELLS]
+        )
+        # The feeds' keys differ in type, so each has a column of its own.
+        for name in feeds:
+            key = F.when(feed == name, KEY_RULES[name].of_feed(LEDGER_KEY))
+            rows = rows.withColumn(f"key_{name}", key)
+        if len(feeds) == 1:
+            return cls(materialize(rows), origin)
+        path = scratch_path(spark, "lines")
+        rows.write.partitionBy("feed").parquet(path)
+        return cls(read_stored(spark, path, rows.schema), origin)
+
+    def of(self, feed: str) -> DataFrame:
+        own = self.rows.where(F.col("feed") == feed)
+        return map_columns(own, *self.origin, *REVIEW_CELLS, "copies", req_number=f"key_{feed}")
+
+
 @dataclass(frozen=True)
 class Decisions:
     """A feed's `lines`, distinct within each file, their distinct `variants`, and their `keys`.
@@ -189,11 +219,12 @@ class Decisions:
         return replace(self, keys=answered.select(*self.keys.columns))
 
 
-def decide_load(feed: str, batches: DataFrame, known: DataFrame, users: DataFrame) -> Decisions:
+def decide_load(
+    feed: str, batches: DataFrame | Lines, known: DataFrame, users: DataFrame
+) -> Decisions:
     """What becomes of each line of the feed's batches. Nothing is loaded."""
-    origin = [column for column in _ORIGIN if column in batches.columns]
-    lines = loader.collapse_copies(batches.where(F.col("feed") == feed), [*origin, *REVIEW_CELLS])
-    lines = materialize(lines.withColumn("req_number", KEY_RULES[feed].of_feed(LEDGER_KEY)))
+    stored = batches if isinstance(batches, Lines) else Lines.store(batches, [feed])
+    lines, origin = stored.of(feed), stored.origin
     copies = F.sum("copies").alias("copies")
 
     def variants(rows: DataFrame, *ids: str) -> DataFrame:
@@ -207,7 +238,8 @@ def decide_load(feed: str, batches: DataFrame, known: DataFrame, users: DataFram
         (F.count("job_name") > 0).alias("has_name"),
         *(F.min(column).alias(column) for column in (*people, MANAGER_CELLS[feed])),
     )
-    keys = flag_keys(keys, shared_keys(known, lines, "req_number"), "req_number", "in_ledger")
+    held = shared_keys(known, lines, "req_number")
+    keys = flag_keys(keys, held, "req_number", "in_ledger", are_distinct=True)
     checks = {"no_name": ~F.col("has_name"), "no_owner": F.isnull("owner_id")}
     decided = loader.decide(add_constants(keys, {"message": None}), "req_number", checks)
     return Decisions(lines, variants(lines), materialize(decided))
@@ -280,28 +312,48 @@ class PlannedLoad:
     crm: Crm
     account: CrmAccount
     decisions: Decisions
-    contacts: Proposal
+    contacts: Proposal | None
     report: str
 
-    def begin(self) -> PendingLoad:
-        """Create the contacts that nobody has created in the meantime, and link the jobs."""
-        matches = self.crm.contact_book.settle(self.contacts)
+    def begin(self, matches: DataFrame | None = None) -> PendingLoad:
+        """Create the contacts that nobody has created in the meantime, and link the jobs.
+
+        A load that was planned without `contacts` is given the `matches` of its managers instead.
+        """
+        if matches is None:
+            matches = self.crm.contact_book.settle(self.contacts)
         linked = link_contacts(self.decisions.accepted, matches, MANAGER_CELLS[self.feed])
         records = job_records(self.feed, linked, self.account)
         target = jobs_path(self.crm.root, self.feed)
         return PendingLoad(self.feed, self.decisions, records, target, self.report)
 
 
+def _corrected_lines(batches: DataFrame, feeds: Sequence[str], crm: Crm) -> Lines:
+    """The feeds' lines, once any learned names are applied."""
+    if crm.names is not None:
+        typed = materialize(batches.where(F.col("feed").isin(*feeds)))
+        batches = correct_names(typed, ["record_owner", "coach"], crm.users, crm.names)
+    return Lines.store(batches, feeds)
+
+
 def plan_load(
-    feed: str, batches: DataFrame, crm: Crm, account: CrmAccount, label: date | str | None = None
+    feed: str,
+    batches: DataFrame | Lines,
+    crm: Crm,
+    account: CrmAccount,
+    label: date | str | None = None,
+    find_contacts: bool = True,
 ) -> PlannedLoad:
-    """Decide the feed's lines and look up their hiring managers. `label` names the report."""
+    """Decide the feed's lines and look up their hiring managers. `label` names the report.
+
+    A caller that plans several feeds can do two steps once for all of them: it passes their
+    `Lines`, which are taken as they are, and turns off `find_contacts` to do that lookup itself.
+    """
     known = ledger_keys(crm.ledger, feed).union(loaded_keys(crm.ledger, crm.root, feed))
-    if crm.names is not None:
-        typed = materialize(batches.where(F.col("feed") == feed))
-        batches = correct_names(typed, ["record_owner", "coach"], crm.users, crm.names)
-    decisions = decide_load(feed, batches, known, crm.users)
-    contacts = crm.contact_book.propose(loader.accepted(decisions.keys), MANAGER_CELLS[feed])
+    lines = batches if isinstance(batches, Lines) else _corrected_lines(batches, [feed], crm)
+    decisions = decide_load(feed, lines, known, crm.users)
+    loadable = loader.accepted(decisions.keys)
+    contacts = crm.contact_book.propose(loadable, MANAGER_CELLS[feed]) if find_contacts else None
     report = load_report_path(crm.root, feed, label)
     return PlannedLoad(feed, crm, account, decisions, contacts, report)
 
@@ -333,14 +385,30 @@ def load_feeds(
     `read_review_files`. Contacts are created first, then the jobs go to any `writer`, which is
     called as `policy` says, and only then are they recorded. A load can thus stop anywhere and be
     run again.
+
+    The feeds share one pass over `batches` and one lookup of their hiring managers, so nothing is
+    written until all of them are decided.
     """
-    batches = filter_days(batches, "run_date", run_dates)
+    if not accounts:
+        return {}
+    spark = batches.sparkSession
+    lines = _corrected_lines(filter_days(batches, "run_date", run_dates), list(accounts), crm)
     label = run_dates and "_".join(sorted({str(min(run_dates)), str(max(run_dates))}))
 
-    def load(feed: str) -> Loaded:
-        return plan_load(feed, batches, crm, accounts[feed], label).begin().finish(writer, policy)
+    def plan(feed: str) -> PlannedLoad:
+        return plan_load(feed, lines, crm, accounts[feed], label, find_contacts=False)
+
+    plans = run_together(spark, *(partial(plan, feed) for feed in accounts))
+    managers = append_by_name(
+        map_columns(loader.accepted(planned.decisions.keys), manager=MANAGER_CELLS[planned.feed])
+        for planned in plans
+    )
+    matches = crm.contact_book.get_or_create(managers, "manager")
+
+    def load(planned: PlannedLoad) -> Loaded:
+        return planned.begin(matches).finish(writer, policy)
 
-    loads = run_together(batches.sparkSession, *(partial(load, feed) for feed in accounts))
+    loads = run_together(spark, *(partial(load, planned) for planned in plans))
     return dict(zip(accounts, loads))
 
 

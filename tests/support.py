@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -31,6 +32,18 @@ def values(rows: DataFrame, column: str) -> list:
     return sorted(found, key=lambda value: (value is None, value))
 
 
+def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """`rows`, and a count that goes up whenever Spark computes one of them."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(counted, rows.schema), reads
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with the folder's tables as views."""
     connection = duckdb.connect()

@@ -1,6 +1,7 @@
 """Loads and the daily cycle. The damaged files here are made up for the tests."""
 
 import json
+from dataclasses import replace
 from datetime import date, datetime
 from functools import partial
 from pathlib import Path
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reqsync.plans.cycle import DailyCycle
-from reqsync.plans.load import BulkLoad, Crm, load_feed, load_saved_files, plan_load
+from reqsync.plans.load import BulkLoad, Crm, load_feed, load_feeds, load_saved_files, plan_load
 from reqsync.plans.publish import read_review_files
 from reqsync.plans.state import RequisitionState
 from reqsync.settings import CrmAccount
@@ -22,7 +23,7 @@ from reqsync.sources.tables import read_tables
 from tests import documents as docs
 from tests import tables
 from tests.documents import File
-from tests.support import assert_same_rows, values
+from tests.support import assert_same_rows, counting_reads, values
 from tests.tables import MONDAY, TUESDAY, WEDNESDAY, feed, ledger, reviewed
 
 ACCOUNT = CrmAccount("ACC", "AGR", "MGR", "RT_1", 2, {"RPO": "RT_1", "Pipeline": "RT_2"})
@@ -107,6 +108,48 @@ def test_a_load_stopped_between_contacts_and_jobs_links_them_later(spark, crm, m
     )
 
 
+def test_feeds_that_load_together_read_batches_and_contacts_no_more_than_one_does(spark, crm):
+    managers = {"hiring_manager": "Eve Lund", "contact": "EVE LUND"}
+    rows = reviewed(spark, *(line("1", feed=name, **managers) for name in "abc"))
+    reads = {}
+    for feeds in ("a", "abc"):
+        batches, batch_reads = counting_reads(rows)
+        contacts, contact_reads = counting_reads(crm.contacts)
+        counted = replace(crm, contacts=contacts, root=f"{crm.root}/{feeds}")
+        loads = load_feeds(dict.fromkeys(feeds, ACCOUNT), batches, counted)
+        reads[feeds] = (batch_reads.value, contact_reads.value)
+        (new_id,) = values(counted.contact_book.created(), "contact_id")
+        assert all(values(loaded.jobs, "contact_id") == [new_id] for loaded in loads.values())
+    assert reads["abc"] == reads["a"]
+
+
+def test_odd_lines_fare_together_as_they_do_feed_by_feed(spark, crm):
+    odd = [
+        line(None), line(""), line("9"), line("2"), line("2", flsa=""), line("3", job_name=None),
+        line("4", record_owner=None), line("5", hiring_manager="", contact="Eve"),
+        *[line("1", hiring_manager="Hal Moor")] * 2,
+    ]
+    rows = reviewed(spark, *(row | {"feed": name} for row in odd for name in ("a", "c", "z", None)))
+    crm = replace(crm, ledger=ledger(spark, "009", "009", "9.0", None))
+    together = load_feeds(dict.fromkeys("abc", ACCOUNT), rows, crm)
+    for name, loaded in together.items():
+        alone = load_feed(name, rows, replace(crm, root=f"{crm.root}/{name}"), ACCOUNT)
+        for part in ("jobs", "rejects", "counts"):
+            assert getattr(loaded, part).dtypes == getattr(alone, part).dtypes
+            assert_same_rows(getattr(loaded, part), getattr(alone, part))
+    assert [loaded.jobs.count() for loaded in together.values()] == [2, 0, 4]
+    assert dict(together["a"].counts.collect()) == {
+        "loaded": 2, "copy": 1, "conflict": 2, "no_name": 1, "no_owner": 1, "known": 1, "no_key": 2,
+    }
+
+
+@pytest.mark.parametrize("feeds", ["", "bc"])
+def test_feeds_without_a_line_load_nothing(spark, crm, feeds):
+    loads = load_feeds(dict.fromkeys(feeds, ACCOUNT), reviewed(spark, line("1")), crm)
+    sizes = {name: (loaded.jobs.count(), loaded.failed_rows) for name, loaded in loads.items()}
+    assert sizes == dict.fromkeys(feeds, (0, 0))
+
+
 SAVED_HEADER = ["Client Req Number", "Job Name", "Job Owner", "Budgeted Start Date"]
 RETYPED = [[1, "Clerk", "Ada Vale", datetime(2024, 12, 2, 23)], [2, "Cook", "Ada Vale", "3/5/24"]]
 
