@@ -328,8 +328,13 @@ class PlannedLoad:
         return PendingLoad(self.feed, self.decisions, records, target, self.report)
 
 
-def _corrected_lines(batches: DataFrame, feeds: Sequence[str], crm: Crm) -> Lines:
-    """The feeds' lines, once any learned names are applied."""
+def lines_to_load(batches: DataFrame | Lines, feeds: Sequence[str], crm: Crm) -> Lines:
+    """The feeds' lines, once any learned names are applied. `Lines` are taken as they are.
+
+    They do not depend on what has been loaded, so a load that is tried again can be given the same.
+    """
+    if isinstance(batches, Lines):
+        return batches
     if crm.names is not None:
         typed = materialize(batches.where(F.col("feed").isin(*feeds)))
         batches = correct_names(typed, ["record_owner", "coach"], crm.users, crm.names)
@@ -347,11 +352,10 @@ def plan_load(
     """Decide the feed's lines and look up their hiring managers. `label` names the report.
 
     A caller that plans several feeds can do two steps once for all of them: it passes their
-    `Lines`, which are taken as they are, and turns off `find_contacts` to do that lookup itself.
+    `lines_to_load`, and turns off `find_contacts` to do that lookup itself.
     """
     known = ledger_keys(crm.ledger, feed).union(loaded_keys(crm.ledger, crm.root, feed))
-    lines = batches if isinstance(batches, Lines) else _corrected_lines(batches, [feed], crm)
-    decisions = decide_load(feed, lines, known, crm.users)
+    decisions = decide_load(feed, lines_to_load(batches, [feed], crm), known, crm.users)
     loadable = loader.accepted(decisions.keys)
     contacts = crm.contact_book.propose(loadable, MANAGER_CELLS[feed]) if find_contacts else None
     report = load_report_path(crm.root, feed, label)
@@ -373,7 +377,7 @@ def load_feed(
 
 def load_feeds(
     accounts: Mapping[str, CrmAccount],
-    batches: DataFrame,
+    batches: DataFrame | Lines,
     crm: Crm,
     run_dates: Sequence[date] | None = None,
     writer: Writer | None = None,
@@ -387,12 +391,14 @@ def load_feeds(
     run again.
 
     The feeds share one pass over `batches` and one lookup of their hiring managers, so nothing is
-    written until all of them are decided.
+    written until all of them are decided. Passing their `lines_to_load` saves that pass too.
     """
     if not accounts:
         return {}
-    spark = batches.sparkSession
-    lines = _corrected_lines(filter_days(batches, "run_date", run_dates), list(accounts), crm)
+    if isinstance(batches, Lines) and run_dates is not None:
+        raise ValueError("stored lines have no run date: pick the days before storing them")
+    lines = lines_to_load(filter_days(batches, "run_date", run_dates), list(accounts), crm)
+    spark = lines.rows.sparkSession
     label = run_dates and "_".join(sorted({str(min(run_dates)), str(max(run_dates))}))
 
     def plan(feed: str) -> PlannedLoad:

@@ -20,6 +20,7 @@ from reqsync.plans.load import (
     PlannedLoad,
     job_key,
     job_payloads,
+    lines_to_load,
     load_feed,
     load_feeds,
     load_saved_files,
@@ -129,9 +130,10 @@ def send_resolved_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """What an outside CRM holds of each job, after a run that stops midway and is repeated."""
     batches, crm = _batches_and_crm(spark, data_dir)
     writer = FolderWriter(scratch_path(spark, "outbox"), max_lengths={"job_name": JOB_NAME_LENGTH})
+    lines = lines_to_load(batches, list(_ACCOUNTS), crm)
     # The first run ends at the worst moment: feed A's jobs are sent, but not yet recorded as sent.
-    plan_load("a", batches, crm, _ACCOUNTS["a"]).begin().send(writer)
-    jobs = _offered_jobs(load_feeds(_ACCOUNTS, batches, crm, writer=writer))
+    plan_load("a", lines, crm, _ACCOUNTS["a"]).begin().send(writer)
+    jobs = _offered_jobs(load_feeds(_ACCOUNTS, lines, crm, writer=writer))
     members = "job_name string, owner_id long, salary_high double, contact_id long"
     stored = read_delivered(spark, writer.folder, members)
     stored = _name_new_contacts(stored.withColumn("has_contact", F.isnotnull("contact_id")), crm)

@@ -10,9 +10,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from reqsync.plans.cycle import DailyCycle
-from reqsync.plans.load import BulkLoad, Crm, load_feed, load_feeds, load_saved_files, plan_load
+from reqsync.plans.load import (
+    BulkLoad,
+    Crm,
+    lines_to_load,
+    load_feed,
+    load_feeds,
+    load_saved_files,
+    plan_load,
+)
 from reqsync.plans.publish import read_review_files
 from reqsync.plans.state import RequisitionState
+from reqsync.queries import load as load_queries
 from reqsync.settings import CrmAccount
 from reqsync.sinks import loader
 from reqsync.sinks.delivery import Outage, SendPolicy
@@ -150,6 +159,29 @@ def test_feeds_without_a_line_load_nothing(spark, crm, feeds):
     assert sizes == dict.fromkeys(feeds, (0, 0))
 
 
+def test_a_load_repeated_on_stored_lines_skips_what_was_loaded_since(spark, crm):
+    rows = reviewed(spark, line("1"), line("1"), line("2", job_name=None), line(None))
+    lines = lines_to_load(rows, ["a", "b"], crm)
+    for counts in ({"loaded": 1, "copy": 1}, {"known": 2}):
+        loaded = load_feeds({"a": ACCOUNT}, lines, crm)["a"]
+        assert dict(loaded.counts.collect()) == counts | {"no_name": 1, "no_key": 1}
+        assert values(loaded.jobs, "req_number") == [1]
+    with pytest.raises(ValueError, match="no run date"):
+        load_feeds({"a": ACCOUNT}, lines, crm, [MONDAY])
+
+
+def test_sending_again_after_a_stop_does_not_read_the_batches_again(spark, crm, monkeypatch):
+    rows = reviewed(spark, line("1"), line("1"), line("2", feed="b"), line(None))
+    batches, reads = counting_reads(rows)
+    monkeypatch.setattr(load_queries, "_batches_and_crm", lambda *_: (batches, crm))
+    sent = load_queries.send_resolved_jobs(spark, "tables")
+    assert_same_rows(
+        sent.select("feed", "req_key", "outcome", "stored_records"),
+        [("a", "1", "sent", 1), ("b", "2", "sent", 1)],
+    )
+    assert reads.value == rows.count()
+
+
 SAVED_HEADER = ["Client Req Number", "Job Name", "Job Owner", "Budgeted Start Date"]
 RETYPED = [[1, "Clerk", "Ada Vale", datetime(2024, 12, 2, 23)], [2, "Cook", "Ada Vale", "3/5/24"]]
 
