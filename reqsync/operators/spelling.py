Shuffle fewer keys when looking for names within two edits

Symptom: suggest_owner_spellings shuffled 123 MB for 12 MB of input.
Evidence: Every unmatched name got 252 join keys and every active user's name 28, whichever list was longer. The unmatched side alone wrote 8,353,044 rows and 99 MB.
Fix: near_names counts both lists and shares the two edits between them, so a name gets 28, 84 or 252 keys, whichever gives the fewest in all. A key still covers three quarters of a name, and no broadcast is added. The active names are stored once, since they are now counted too.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 275 -> 249 s, shuffle 1.82 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 344 -> 302 MB; at 6 GB of input CPU 1015 -> 750 s, shuffle 10.81 -> 7.12 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.27 GB, longest task 31 -> 12 s, peak JVM execution memory of a task 344 -> 336 MB; with hot keys, at 1 GB of input CPU 335 -> 285 s, shuffle 1.82 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 344 -> 302 MB.

@@ -1,10 +1,14 @@
 """Find all pairs of names within two edits of each other, without comparing all pairs.
 
-A known name is cut into `SEGMENTS` stretches. Two edits damage at most two of them, so the rest
-of the name survives, shifted by the characters inserted or deleted. That rest is the join key: a
-known name has one per pair of stretches, and a typed name one per pair and possible shift. The
-key covers three quarters of a name, so a shared given name or surname alone makes no candidate,
-and the number of keys does not grow with a name's length.
+A name is cut into `SEGMENTS` stretches. Two edits damage at most two of them, so the rest of the
+name survives, shifted by the characters inserted or deleted. That rest is the join key: a name has
+one per pair of stretches and possible shift. The key covers three quarters of a name, so a shared
+given name or surname alone makes no candidate, and the number of keys does not grow with a name's
+length.
+
+An edit's shift can be undone on either side, which triples that side's keys. If each side undoes
+one, they meet at the name that lies between the two. So a name has 28, 84 or 252 keys, and the
+edits are shared out in the way that gives the fewest in all.
 """
 
 from itertools import combinations, product
@@ -17,44 +21,57 @@ from reqsync.operators.tuning import never_broadcast, spread
 MAX_EDITS = 2
 SEGMENTS = 8
 
+# By how much an edit changes the length of its stretch.
+_GROWTHS = (-1, 0, 1)
+
 
 def _literal_rows(rows, *names: str) -> Column:
     structs = ", ".join(f"struct{tuple(row)}" for row in rows)
     return F.inline(F.expr(f"array({structs})")).alias(*names)
 
 
-def _remainders(names: DataFrame, name: str, growths: tuple[int, ...]) -> DataFrame:
-    """What is left of `name` without two stretches, if each of them grew by one of `growths`."""
+def _remainders(names: DataFrame, name: str, undone: range) -> DataFrame:
+    """What is left of `name` without two stretches, if those numbered in `undone` were edited."""
     first, second, grown_first, grown_second = map(F.col, ("i", "j", "grown_i", "grown_j"))
-    known_length = F.length(name) - grown_first - grown_second
+    growths = (_GROWTHS if edit in undone else (0,) for edit in range(MAX_EDITS))
+    common_length = F.length(name) - grown_first - grown_second
 
     def cut(segment: Column) -> Column:
-        return F.floor(segment * known_length / SEGMENTS).cast("int")
+        return F.floor(segment * common_length / SEGMENTS).cast("int")
 
     def between(start: Column, end: Column, shift: Column) -> Column:
         return F.substr(name, start + shift + 1, end - start)
 
     remainder = F.xxhash64(
-        known_length, first, second,
+        common_length, first, second,
         between(F.lit(0), cut(first), F.lit(0)),
         between(cut(first + 1), cut(second), grown_first),
-        between(cut(second + 1), known_length, grown_first + grown_second),
+        between(cut(second + 1), common_length, grown_first + grown_second),
     )
     return (
         spread(names.select(name))
         .select(name, _literal_rows(combinations(range(SEGMENTS), MAX_EDITS), "i", "j"))
-        .select("*", _literal_rows(product(growths, repeat=MAX_EDITS), "grown_i", "grown_j"))
+        .select("*", _literal_rows(product(*growths), "grown_i", "grown_j"))
         .select(name, remainder.alias("remainder"))
     )
 
 
+def _edits_undone_in_typed(typed_count: int, known_count: int) -> int:
+    def keys(edits: int) -> int:
+        shifts = len(_GROWTHS)
+        return typed_count * shifts**edits + known_count * shifts ** (MAX_EDITS - edits)
+
+    return min(range(MAX_EDITS + 1), key=keys)
+
+
 def near_names(typed: DataFrame, typed_name: str, known: DataFrame, known_name: str) -> DataFrame:
     """Every pair of a typed and a known name within `MAX_EDITS`, with its `edit_distance`.
 
-    Both inputs should hold each name once.
+    Both inputs should hold each name once. They are counted first, so store any that is costly.
     """
-    candidates = _remainders(typed, typed_name, (-1, 0, 1)).join(
-        never_broadcast(_remainders(known, known_name, (0,))), "remainder"
+    edits = _edits_undone_in_typed(typed.count(), known.count())
+    candidates = _remainders(typed, typed_name, range(edits)).join(
+        never_broadcast(_remainders(known, known_name, range(edits, MAX_EDITS))), "remainder"
     )
     distance = F.levenshtein(typed_name, known_name, MAX_EDITS)
     return (

@@ -109,7 +109,7 @@ def spelling_suggestions(reviewed: DataFrame, users: DataFrame) -> DataFrame:
     mentioned = owners.groupBy("owner_key").agg(F.count("*").alias("mentions"))
     directory = map_columns(users, owner_key=folded("full_name"))
     unmatched = materialize(key_difference(mentioned, directory, "owner_key"))
-    active = (
+    active = materialize(
         users.where("is_active")
         .groupBy(F.lower(F.trim("full_name")).alias("user_key"))
         .agg(F.min("user_id").alias("user_id"), F.count("*").alias("namesakes"))

@@ -1,6 +1,7 @@
 """Name and key matching, by example and against brute force on texts that collide a lot."""
 
 import random
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -127,6 +128,23 @@ def test_no_name_within_two_edits_is_missed(spark, longest):
     assert_same_rows(found, [pair for pair in distances if pair[2] <= 2])
 
 
+@pytest.mark.parametrize("typed_nulls, known_nulls", [(1, 5000), (1, 1), (5000, 1)])
+def test_near_names_do_not_depend_on_which_side_is_larger(spark, typed_nulls, known_nulls):
+    def slips(name: str) -> set[str]:
+        places = product(range(len(name) + 1), ("", "🌙"), (0, 1))
+        return {name[:at] + put + name[at + dropped :] for at, put, dropped in places}
+
+    originals = ["", "a", "bo ré", "abcdefghijklmnopq"]
+    edited = sorted({twice for name in originals for once in slips(name) for twice in slips(once)})
+    distances = ((e, o, edit_distance(e, o)) for e in edited for o in originals)
+    expected = [pair for pair in distances if pair[2] <= 2]
+    typed = column(spark, "t string", [*edited, "a", *[None] * typed_nulls])
+    nulls = [None] * (len(edited) + known_nulls)
+    known = column(spark, "k string", [*originals, "a", *nulls])
+    assert_same_rows(near_names(typed, "t", known, "k"), expected)
+    assert near_names(typed.limit(0), "t", known, "k").isEmpty()
+
+
 def test_each_missing_name_gets_one_contact_once(spark, output):
     managers = ["HAL MOOR", "Eve Lund", "eve lund", "Jo Ann Pike", "Eve", "Eve  Lund", None]
     rows = tables.reviewed(spark, *({"hiring_manager": name} for name in managers))

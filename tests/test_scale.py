@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reqsync import workspace
 from reqsync.operators.joins import flag_keys, keep_keys, new_records, shared_keys, unseen_records
+from reqsync.operators.spelling import near_names
 from reqsync.plans.estimates import frequent_values
 from reqsync.plans.publish import publish_revisions
 from reqsync.queries.catalog import QUERIES
@@ -83,6 +84,19 @@ def test_one_day_of_a_large_feed_does_not_shuffle_the_ledger(spark, executed_pla
     assert most_rows_shuffled(executed_plan(unseen_records(one_day, ledger, "k"))) <= 30
 
 
+@pytest.mark.parametrize(
+    "typed, known, most_keys", [(10, 1000, 28_000), (1000, 1000, 84_000), (1000, 10, 28_000)]
+)
+def test_the_larger_list_of_names_gets_the_fewer_keys(
+    spark, executed_plan, typed, known, most_keys
+):
+    def names(count: int, name: str) -> DataFrame:
+        return spark.range(count).selectExpr(f"left(md5(id::string), 16) AS {name}")
+
+    pairs = near_names(names(typed, "t"), "t", names(known, "k"), "k")
+    assert most_rows_shuffled(executed_plan(pairs)) == most_keys
+
+
 def test_a_micro_batch_does_not_shuffle_its_history(spark, output, executed_plan, monkeypatch):
     def exports(sites: int) -> DataFrame:
         content = docs.export_bytes("a", *({"job_req_id": str(key)} for key in range(sites)))
